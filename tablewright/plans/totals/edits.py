@@ -1,0 +1,29 @@
+"""UPDATE and DELETE on a stored table. Each publishes the table's next version."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+
+from tablewright.operators.constraints import require_keys
+from tablewright.operators.mutations import delete_where, update_where
+from tablewright.sources.table_set import TableSet
+
+
+def update_rows(
+    tables: TableSet, name: str, condition: Column, assignments: Mapping[str, Column]
+) -> DataFrame:
+    """Assign to the rows that match, and return the table as read back."""
+    return _rewrite(tables, name, update_where(tables[name], condition, assignments))
+
+
+def delete_rows(tables: TableSet, name: str, condition: Column) -> DataFrame:
+    """Remove the rows that match, and return the table as read back."""
+    return _rewrite(tables, name, delete_where(tables[name], condition))
+
+
+def _rewrite(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
+    """As in a database, an edit that would break a declared key is refused."""
+    written = tables.replace(tables.specs[name], rows)
+    require_keys(tables, list(tables.specs.values()))
+    tables.publish()
+    return written
