@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import quoted
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack, summarize
 from tablewright.sources.table_spec import TableSpec
 
@@ -61,9 +63,8 @@ def orphans(
     children: DataFrame, columns: Sequence[str], parents: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """The children whose ``columns`` are no parent's ``key``. Any null among the columns passes."""
-    known = parents.select(*key).toDF(*columns)
-    missing = children.dropna(subset=list(columns)).join(known, list(columns), "anti")
-    return missing.select(children.columns)
+    unknown = Lookup(parents.select(*key).toDF(*columns), columns, "anti")
+    return look_up(children.dropna(subset=list(columns)), unknown).select(children.columns)
 
 
 def key_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
@@ -72,28 +73,27 @@ def key_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec])
     ``specs`` must include every parent table. Primary keys and the foreign keys that point at them
     are counted together, so all keys of one type take a single pre-aggregated shuffle and no join.
     """
-    mentions = defaultdict(list)
+    scans = defaultdict(list)
     for spec in specs:
-        table = tables[spec.name]
-        uses = [(columns, parent, spec.name) for columns, parent in spec.foreign_keys]
-        for columns, owner, user in [(spec.key, spec.name, None), *uses]:
-            if not columns:
-                continue
-            parts = [f"_key{position}" for position in range(len(columns))]
+        mentions = defaultdict(list)
+        own = [(spec.key, spec.name, True)] if spec.key else []
+        for columns, owner, holds in [*own, *[(*link, False) for link in spec.foreign_keys]]:
+            parts = ", ".join(f"{quoted(name)} AS part{i}" for i, name in enumerate(columns))
             types = tuple(spec.schema[name].dataType for name in columns)
-            labels = {"table_name": F.lit(owner), "_holds": F.lit(user is None)}
-            mentions[types].append(table.select(*columns).toDF(*parts).dropna().withColumns(labels))
-
-    def violations(keys: DataFrame) -> DataFrame:
-        parts = [name for name in keys.columns if name.startswith("_key")]
-        counted = keys.groupBy("table_name", *parts).agg(F.count_if("_holds").alias("_held"))
-        return counted.where(F.col("_held") != 1).select(
-            "table_name",
-            F.concat_ws(", ", *parts).alias("key_value"),
-            F.when(F.col("_held") == 0, "missing").otherwise("repeated").alias("problem"),
-        )
-
-    return stack(violations(stack(keys)) for keys in mentions.values())
+            mentions[types].append(f"struct({holds} AS holds, '{owner}' AS table_name, {parts})")
+        for types, entries in mentions.items():
+            scans[types].append(tables[spec.name].selectExpr(f"inline(array({', '.join(entries)}))"))
+    return stack(_unless_held_once(stack(frames)) for frames in scans.values())
+
+
+def _unless_held_once(mentions: DataFrame) -> DataFrame:
+    _, table_name, *parts = mentions.columns
+    counted = mentions.groupBy(table_name, *parts).agg(F.count_if("holds").alias("held"))
+    return counted.where(F.col("held") != 1).select(
+        table_name,
+        F.concat_ws(", ", *parts).alias("key_value"),
+        F.when(F.col("held") == 0, "missing").otherwise("repeated").alias("problem"),
+    )
 
 
 def require_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:

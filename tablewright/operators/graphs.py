@@ -7,7 +7,7 @@ shared scratch folder, so plans stay short and a lost executor costs one pass at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack
 from tablewright.sources.scratch import materialize
 
@@ -23,8 +23,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         starts = longest.select("source", F.col("target").alias("middle"))
-        onward = paths.withColumnRenamed("source", "middle")
-        extended = starts.join(onward, "middle").select(
+        onward = Lookup(paths.withColumnRenamed("source", "middle"), ["middle"], "inner")
+        extended = look_up(starts, onward).select(
             "source", "target", (F.col("hops") + reach).alias("hops")
         )
         paths = materialize(
@@ -75,7 +75,7 @@ def _substitute(terms: DataFrame) -> DataFrame:
     unchanged = F.array(term(F.col("target"), F.col("steps")))
     rewritten = F.when(F.col("targets").isNull(), unchanged).otherwise(F.array(known, onward))
     return (
-        lookup(terms, simple, ["target"])
+        look_up(terms, Lookup(simple, ["target"]))
         .select("node", F.inline(rewritten))
         .groupBy("node", "target")
         .agg(F.max("steps").alias("steps"))

@@ -1,33 +1,98 @@
-"""Joins of many rows to a table of members, where one member may own most of the rows."""
+"""Joins of many rows to tables of members, where one member may own a large share of the rows.
+
+A table that Spark estimates to be within ``spark.sql.autoBroadcastJoinThreshold`` is joined as it
+is, and Spark broadcasts it. A larger one must be shuffled, which would send all rows of a hot key
+to one task. So the hot keys are found in a sample and salted: their rows are spread over all
+partitions, and only their members are copied to each. The sample never affects the result.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this share of the rows, so no lookup has more than 100 hot keys.
+HOT_SHARE = 0.01
+
+SAMPLE_FRACTION = 0.01
+
+# Fewer sampled rows than this say nothing about a key's share.
+_MIN_SAMPLED_ROWS = 10
+
+
+class Lookup(NamedTuple):
+    """A join to ``table`` on equally named columns. ``how`` is left, inner, semi or anti."""
+
+    table: DataFrame
+    on: Sequence[str]
+    how: str = "left"
+    match_nulls: bool = False
+
+
+def first_match(members: DataFrame, on: Sequence[str], key: str) -> Lookup:
+    """A lookup of the lowest ``key`` among the matching members, so that rows never multiply."""
+    return Lookup(members.groupBy(*on).agg(F.min(key).alias(key)), on)
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    match_nulls: bool = False,
-) -> DataFrame:
-    """Join ``rows`` to ``table`` in a form whose hot keys adaptive execution can always split.
-
-    Spark broadcasts ``table`` if it measures small. Otherwise it splits oversized partitions, but
-    only if both sides were shuffled for this very join and no later step relies on that shuffle.
-    A table that was just grouped by the same columns breaks that condition, and one task would
-    get all rows of a hot key. Null-safe equality is partitioned on its own expressions, so it
-    always gets its own shuffles. Nulls still match each other only with ``match_nulls``.
+
+def among(table: DataFrame, *on: str) -> Lookup:
+    """A lookup that only keeps the rows whose ``on`` columns occur in ``table``."""
+    return Lookup(table.select(*on), on, "semi")
+
+
+def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Apply the lookups in order. One sample of ``rows``, which has all their keys, serves all."""
+    spark = rows.sparkSession
+    shuffled = [position for position, lookup in enumerate(lookups) if not _is_small(lookup.table)]
+    hot = {}
+    if shuffled and not rows.isStreaming and not _is_small(rows):
+        found = _hot_keys(rows, [lookups[position].on for position in shuffled])
+        hot = {position: keys for position, keys in zip(shuffled, found, strict=True) if keys}
+    if hot:
+        # The input partition is a salt that separates copies, and is the same when a task reruns.
+        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.withColumn("_origin", F.spark_partition_id() % salts)
+    for position, (table, on, how, match_nulls) in enumerate(lookups):
+        if position not in shuffled and not match_nulls:
+            rows = rows.join(table, list(on), how)
+            continue
+        if not match_nulls:
+            table = table.dropna(subset=list(on))
+        if position in hot:
+            is_hot = F.xxhash64(*on).isin(hot[position])
+            copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            rows = rows.withColumn("_salt", F.when(is_hot, F.col("_origin")).otherwise(0))
+            table, on = table.withColumn("_salt", F.explode(copies)), [*on, "_salt"]
+        rows = join_null_safe(rows, table, on, how).drop("_salt")
+    return rows.drop("_origin")
+
+
+def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on equally named columns, with null matching null.
+
+    Adaptive execution can always split this join's oversized partitions, which takes care of keys
+    that are large but not hot. It cannot for a plain join to a table that was just grouped by the
+    same columns, as it needs both sides to be shuffled for the join itself.
     """
-    if not match_nulls:
-        table = table.dropna(subset=list(on))
-    their = {name: f"_their_{name}" for name in on}
-    same = [F.col(name).eqNullSafe(F.col(their[name])) for name in on]
-    return rows.join(table.withColumnsRenamed(their), same, how).drop(*their.values())
+    theirs = {name: f"_their_{name}" for name in on}
+    same = F.expr(" AND ".join(f"`{name}` <=> `{their}`" for name, their in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
+def _is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def first_match(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
-    """Add the lowest ``key`` among the matching members, or null. Rows never multiply."""
-    return lookup(rows, members.groupBy(*on).agg(F.min(key).alias(key)), on)
+def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each of the ``keys``, the hashes of its hot values."""
+    hashes = F.array(*[F.xxhash64(*columns) for columns in keys], F.lit(0))
+    sampled = rows.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes).alias("key", "hash"))
+    # The constant at the end occurs in every row, so the greatest count is the sample's size.
+    most = round(len(keys) / HOT_SHARE) + 1
+    top = sampled.groupBy("key", "hash").count().orderBy(F.desc("count")).take(most)
+    least = max(_MIN_SAMPLED_ROWS, HOT_SHARE * top[0]["count"]) if top else 0
+    return [
+        [value for key, value, count in top if key == position and count >= least]
+        for position in range(len(keys))
+    ]

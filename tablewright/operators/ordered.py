@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import join_null_safe
 from tablewright.sources.scratch import materialize
 
 
@@ -67,7 +67,7 @@ def _with_carry(
         .where(F.col("_carry").isNotNull())
     )
     # Only the first group of a slice can have begun earlier: at most one carry per slice.
-    return lookup(sliced, F.broadcast(carries), [group, "_slice"], match_nulls=True)
+    return join_null_safe(sliced, F.broadcast(carries), [group, "_slice"], "left")
 
 
 def running_total(rows: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import finite, floor_to_multiple, percent
 from tablewright.functions.text import blank_to_null, quoted
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import join_null_safe
 from tablewright.operators.reshape import summarize
+from tablewright.sources.scratch import materialize
 
 # HyperLogLog sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -65,23 +66,20 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Per group, its ``row_count`` and the named quantiles of a decimal, from mergeable sketches.
 
-    Every estimate is an amount that occurs in the group. The sketch works in doubles, so the rare
-    amounts with too many digits for one are restored from the rows.
+    Every estimate is an amount that occurs in the group. The sketch works in doubles, so in the
+    rare case that an estimate has too many digits for one, a second pass restores them.
     """
-    kind = rows.schema[amount].dataType
-    as_double = F.col(amount).cast("double")
+    kind, as_double = rows.schema[amount].dataType, F.col(amount).cast("double")
     sketch = F.percentile_approx(as_double, list(quantiles.values()), QUANTILE_ACCURACY)
-    estimates = rows.groupBy(group).agg(
-        F.count("*").alias("row_count"), *[sketch[i].alias(name) for i, name in enumerate(quantiles)]
-    )
-    long_amounts = (
-        rows.where(F.abs(amount) >= 10 ** (_DOUBLE_DIGITS - kind.scale))
-        .groupBy(group, as_double.alias("_estimate"))
-        .agg(F.min(amount).alias("_exact"))
-    )
-    one_each = estimates.unpivot([group, "row_count"], list(quantiles), "_quantile", "_estimate")
-    restored = lookup(one_each, long_amounts, [group, "_estimate"], match_nulls=True)
-    value = F.coalesce("_exact", F.col("_estimate").try_cast(kind))
-    return restored.groupBy(group, "row_count").agg(
-        *[F.max(F.when(F.col("_quantile") == name, value)).alias(name) for name in quantiles]
-    )
+    named = [sketch[position].alias(name) for position, name in enumerate(quantiles)]
+    estimates = materialize(rows.groupBy(group).agg(F.count("*").alias("row_count"), *named))
+    too_long = 10 ** (_DOUBLE_DIGITS - kind.scale)
+    if estimates.where(F.exists(F.array(*quantiles), lambda x: F.abs(x) >= too_long)).isEmpty():
+        return estimates.withColumns({name: F.col(name).cast(kind) for name in quantiles})
+    long_rows = rows.where(F.abs(amount) >= too_long)
+    exact = materialize(long_rows.groupBy(group, as_double.alias("_double")).agg(F.min(amount)))
+    for name in quantiles:
+        restored = join_null_safe(estimates, exact.toDF(group, name, "_exact"), [group, name], "left")
+        value = F.coalesce("_exact", F.col(name).try_cast(kind))
+        estimates = restored.withColumn(name, value).drop("_exact")
+    return estimates

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.sources.scratch import materialize
+
 
 def top_places(rows: DataFrame, order_by: Sequence[str | Column], places: int) -> DataFrame:
     """The first ``places`` rows, led by their ``place`` from 1. Each task keeps only its best."""
@@ -13,5 +15,9 @@ def top_places(rows: DataFrame, order_by: Sequence[str | Column], places: int) -
 
 
 def tied_for(rows: DataFrame, extreme: Callable[[str], Column], measure: str) -> DataFrame:
-    """Every row whose ``measure`` is the ``extreme`` (``F.max`` or ``F.min``), however many tie."""
+    """Every row whose ``measure`` is the ``extreme``, ``F.max`` or ``F.min``, however many tie.
+
+    The rows are needed twice, so they are written out. Ranking them would take a single task.
+    """
+    rows = materialize(rows)
     return rows.where(F.col(measure) == rows.agg(extreme(measure)).scalar())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import first_label
 from tablewright.operators.constraints import require_keys
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import row_counts, stack
 from tablewright.session import concurrently
 from tablewright.sources.table_set import TableSet
@@ -117,7 +117,7 @@ def authorship_candidates(modules: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _marked(rows: DataFrame, parents: DataFrame, on: list[str]) -> DataFrame:
-    return lookup(rows, parents.select(*on, F.lit(True).alias("_found")), on)
+    return look_up(rows, Lookup(parents.select(*on, F.lit(True).alias("_found")), on))
 
 
 def accepted(candidates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import first_label
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack
 from tablewright.plans.intake.names import parse_names, target
 from tablewright.session import concurrently
@@ -101,9 +101,8 @@ def _judge(store: TableSet, files: DataFrame) -> DataFrame:
             "collision": F.lit(True),
         }
     )
-    holders = smallest.join(stored, "target", "left")
-    judged = lookup(digests(named), holders, ["target"]).withColumn("status", status)
-    return judged.drop("holder", "smallest")
+    holders = Lookup(smallest.join(stored, "target", "left"), ["target"])
+    return look_up(digests(named), holders).withColumn("status", status).drop("holder", "smallest")
 
 
 def _add_documents(store: TableSet, files: DataFrame, winners: DataFrame) -> None:
@@ -135,7 +134,7 @@ def verify(store: Mapping[str, DataFrame], files: DataFrame) -> DataFrame:
     """Compare each valid file's listed size and content with the document at its target."""
     valid = digests(parse_names(files).where(F.col("problem").isNull()))
     stored = stored_documents(store).select("target", "stored_bytes", "stored_sha256")
-    return valid.join(stored, "target", "left").select(
+    return look_up(valid, Lookup(stored, ["target"])).select(
         "file_name",
         "target",
         "stored_bytes",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import day_key
-from tablewright.operators.lookups import first_match, lookup
+from tablewright.operators.lookups import Lookup, among, first_match, look_up
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_CUSTOMER,
@@ -21,40 +21,46 @@ from tablewright.plans.mart.model import (
 DIMENSION_KEYS = ("customer_key", "product_key", "location_key", "time_key")
 
 
-def film_sales(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """One unit per payment for a traceable rental, in the customer's country. Fees are no sales."""
-    countries = customers.select("customer_id", "country").dropna()
+def _rentals(payments: DataFrame) -> DataFrame:
     rentals = payments.where(F.col("rental_id").isNotNull() & F.col("film_id").isNotNull())
-    return rentals.join(countries, "customer_id").select(
-        F.lit(FILM).alias("source_system"),
-        F.col("payment_id").cast("string").alias("source_transaction_id"),
-        F.to_date("payment_date").alias("transaction_date"),
+    return rentals.selectExpr(
+        f"'{FILM}' AS source_system",
+        "CAST(payment_id AS string) AS source_transaction_id",
+        "CAST(payment_date AS date) AS transaction_date",
         "customer_id",
-        F.col("film_id").alias("product_id"),
-        "country",
-        F.lit(1).alias("quantity"),
+        "film_id AS product_id",
+        "1 AS quantity",
         "amount",
     )
 
 
+def _home_country(customers: DataFrame) -> Lookup:
+    return Lookup(customers.select("customer_id", "country").dropna(), ["customer_id"], "inner")
+
+
+def film_sales(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """One unit per payment for a traceable rental, in the customer's country. Fees are no sales."""
+    return look_up(_rentals(payments), _home_country(customers))
+
+
 def music_sales(invoice_lines: DataFrame) -> DataFrame:
     """Every invoice line, in its billing country. Its amount is one unit's price, not the total."""
-    return invoice_lines.select(
-        F.lit(MUSIC).alias("source_system"),
-        F.col("invoice_line_id").cast("string").alias("source_transaction_id"),
-        F.to_date("invoice_date").alias("transaction_date"),
+    return invoice_lines.selectExpr(
+        f"'{MUSIC}' AS source_system",
+        "CAST(invoice_line_id AS string) AS source_transaction_id",
+        "CAST(invoice_date AS date) AS transaction_date",
         "customer_id",
-        F.col("track_id").alias("product_id"),
-        F.col("billing_country").alias("country"),
+        "track_id AS product_id",
+        "billing_country AS country",
         "quantity",
-        F.col("unit_price").alias("amount"),
+        "unit_price AS amount",
     )
 
 
 def all_sales(sources: Sources) -> DataFrame:
     """The sales of both systems, before any dimension is looked up. Works on streams as well."""
     film = film_sales(sources.film_payments, sources.film_customers)
-    return film.unionByName(music_sales(sources.music_invoice_lines))
+    return music_sales(sources.music_invoice_lines).unionByName(film)
 
 
 def with_dimension_keys(
@@ -72,10 +78,11 @@ def with_dimension_keys(
     customers = members(DIM_CUSTOMER.name, "source_customer_id", "customer_id")
     products = members(DIM_PRODUCT.name, "source_product_id", "product_id")
     by_customer = ["customer_id", "source_system"]
-    keyed = lookup(sales, customers.select(*by_customer, "customer_key"), by_customer)
-    keyed = first_match(keyed, products, ["product_id", "source_system"], "product_key")
-    keyed = first_match(
-        keyed, dimensions[DIM_LOCATION.name], ["country", "source_system"], "location_key"
+    keyed = look_up(
+        sales,
+        Lookup(customers.select(*by_customer, "customer_key"), by_customer),
+        first_match(products, ["product_id", "source_system"], "product_key"),
+        first_match(dimensions[DIM_LOCATION.name], ["country", "source_system"], "location_key"),
     )
     day = F.col("transaction_date")
     keyed = keyed.withColumn("time_key", F.when(calendar.covers(day), day_key(day)))
@@ -88,21 +95,21 @@ def loadable_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> D
 
     Source ids stand in for customer_key and product_key, so they are unique only within a system.
     """
-
-    def known(sales: DataFrame, column: str, table: DataFrame, id_column: str) -> DataFrame:
-        return sales.join(table.select(F.col(id_column).alias(column)), column, "semi")
-
-    film = film_sales(sources.film_payments, sources.film_customers)
-    film = known(film, "product_id", sources.films, "film_id")
-    music = music_sales(sources.music_invoice_lines)
-    music = known(music, "customer_id", sources.music_customers, "customer_id")
-    music = known(music, "product_id", sources.music_tracks, "track_id")
-    countries = sources.music_customers.dropna(subset=["address"]).select("country").distinct()
-    music = lookup(music, countries, ["country"], "semi")
     day = F.col("transaction_date")
+    film = look_up(
+        _rentals(sources.film_payments).where(calendar.covers(day)),
+        among(sources.films.withColumnRenamed("film_id", "product_id"), "product_id"),
+        _home_country(sources.film_customers),
+    )
+    countries = sources.music_customers.dropna(subset=["address"]).select("country").distinct()
+    music = look_up(
+        music_sales(sources.music_invoice_lines).where(calendar.covers(day)),
+        among(sources.music_customers, "customer_id"),
+        among(sources.music_tracks.withColumnRenamed("track_id", "product_id"), "product_id"),
+        among(countries, "country"),
+    )
     return (
         film.unionByName(music)
-        .where(calendar.covers(day))
         .withColumnsRenamed({"customer_id": "customer_key", "product_id": "product_key"})
         .withColumns({"time_key": day_key(day), "sale_year": F.year(day)})
     )

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.mart.model import Sources
 from tablewright.sources.inputs import SCHEMAS
 from tablewright.sources.table_spec import TableSpec
@@ -48,7 +49,7 @@ def extract_sources(film: Mapping[str, DataFrame], music: Mapping[str, DataFrame
 
 
 def _with(rows: DataFrame, parent: DataFrame, key: str, *columns: str) -> DataFrame:
-    return rows.join(parent.selectExpr(key, *columns), key, "left")
+    return look_up(rows, Lookup(parent.selectExpr(key, *columns), [key]))
 
 
 def _film_extracts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,11 +77,12 @@ def _music_extracts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     tracks = _with(tables["tracks"], albums, "AlbumId", "artist")
     tracks = _with(tracks, tables["genres"], "GenreId", "Name AS genre")
     tracks = _with(tracks, tables["media_types"], "MediaTypeId", "Name AS media_type")
-    invoices = tables["invoices"].select("InvoiceId", "CustomerId", "InvoiceDate", "BillingCountry")
+    header = ("CustomerId", "InvoiceDate", "BillingCountry")
+    lines = _with(tables["invoice_items"], tables["invoices"], "InvoiceId", *header)
     extracts = {
         "music_customers": tables["customers"],
         "music_tracks": tracks,
-        "music_invoice_lines": tables["invoice_items"].join(invoices, "InvoiceId", "left"),
+        "music_invoice_lines": lines,
     }
     names = {
         "CustomerId": "customer_id",

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.mart.dimensions import CUSTOMER, PRODUCT, calendar_days
 from tablewright.plans.mart.facts import loadable_sales
 from tablewright.plans.mart.model import (
@@ -41,14 +42,12 @@ def flatten(star: Mapping[str, DataFrame]) -> DataFrame:
     """One row per fact, with its country and all calendar, customer and product attributes."""
     sale = ["source_transaction_id", "transaction_date", "country", "quantity", "amount"]
     keys = ["time_key", "customer_key", "product_key"]
-    return (
-        star[SALES_FACTS.name]
-        .select("source_system", *sale, *keys)
-        .join(star[DIM_PRODUCT.name].drop("last_update"), ["product_key", "source_system"])
-        .join(star[DIM_CUSTOMER.name].drop("last_update"), ["customer_key", "source_system"])
-        .join(star[DIM_TIME.name].drop("full_date"), "time_key")
-        .drop("customer_key", "product_key")
-    )
+    return look_up(
+        star[SALES_FACTS.name].select("source_system", *sale, *keys),
+        Lookup(star[DIM_PRODUCT.name].drop("last_update"), ["product_key", "source_system"]),
+        Lookup(star[DIM_CUSTOMER.name].drop("last_update"), ["customer_key", "source_system"]),
+        Lookup(star[DIM_TIME.name].drop("full_date"), ["time_key"]),
+    ).drop("customer_key", "product_key")
 
 
 def replace_wide_sales(target: TableSet, star: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import has_prefix
+from tablewright.operators.lookups import among, look_up
 from tablewright.plans.orders.model import OrderBook
 
 
@@ -45,8 +46,8 @@ def without_orders_since(book: OrderBook, since: date) -> DataFrame:
 
 def latest_order(book: OrderBook) -> DataFrame:
     """The most recent order of a known customer, with their name and country."""
-    orders = book.orders.join(book.customers, "customer_id")
-    return _newest(orders).select("order_id", "customer_name", "country")
+    order = _newest(look_up(book.orders, among(book.customers, "customer_id")))
+    return order.join(book.customers, "customer_id").select("order_id", "customer_name", "country")
 
 
 def key_figures(book: OrderBook, product_prefix: str) -> DataFrame:
@@ -55,12 +56,12 @@ def key_figures(book: OrderBook, product_prefix: str) -> DataFrame:
     They are the newest order, the employees who are on no order, the products whose name has the
     prefix in any case, the countries with an order, and the suppliers that offer a product.
     """
-    sellers = book.lines.join(book.orders, "order_id", "semi").select("employee_id").distinct()
+    sellers = look_up(book.lines, among(book.orders, "order_id")).select("employee_id").distinct()
     buyers = book.orders.select("customer_id").distinct()
     idle = book.employees.join(sellers, "employee_id", "anti")
     prefixed = book.products.where(has_prefix(F.col("product_name"), product_prefix))
     ordering = book.customers.join(buyers, "customer_id", "semi")
-    offers = book.offers.join(book.products, "product_id", "semi")
+    offers = look_up(book.offers, among(book.products, "product_id"))
     figures = {
         "latest_order_id": _newest(book.orders).select("order_id"),
         "employees_without_orders": idle.agg(F.count("*")),

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources.inputs import read_input
 
@@ -40,30 +41,24 @@ def read_order_book(spark: SparkSession, folder: str) -> OrderBook:
         return read_input(spark, folder, name).selectExpr(*columns)
 
     def with_country(rows: DataFrame) -> DataFrame:
-        return rows.join(nations, "nation_id", "left").drop("nation_id")
+        return rows.withColumn("country", F.try_element_at(countries, "nation_id")).drop("nation_id")
 
-    nations = table("nation", "n_nationkey AS nation_id", "n_name AS country")
-    customers = table(
-        "customer", "c_custkey AS customer_id", "c_name AS customer_name", "c_nationkey AS nation_id"
-    )
+    # This layout has 25 nations at any scale. Unlike a join, a map costs nothing where it is unused.
+    nations = table("nation", "struct(n_nationkey, n_name) AS entry")
+    countries = nations.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    customers = table("customer", "c_custkey", "c_name", "c_nationkey")
     sellers = table("supplier", "s_suppkey", "s_name", "s_nationkey", "s_acctbal")
+    parts = table("part", "p_partkey", "p_name", "p_retailprice")
+    orders = table("orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderpriority")
     lines = table("lineitem", "l_orderkey", "l_partkey", "l_suppkey", "l_quantity")
     return OrderBook(
-        customers=with_country(customers),
+        customers=with_country(customers.toDF("customer_id", "customer_name", "nation_id")),
         employees=sellers.toDF("employee_id", "employee_name", "nation_id", "account_balance"),
         suppliers=with_country(
             sellers.drop("s_acctbal").toDF("supplier_id", "supplier_name", "nation_id")
         ),
-        products=table(
-            "part", "p_partkey AS product_id", "p_name AS product_name", "p_retailprice AS price"
-        ),
-        orders=table(
-            "orders",
-            "o_orderkey AS order_id",
-            "o_custkey AS customer_id",
-            "o_orderdate AS order_date",
-            "o_orderpriority AS shipper_name",
-        ),
+        products=parts.toDF("product_id", "product_name", "price"),
+        orders=orders.toDF("order_id", "customer_id", "order_date", "shipper_name"),
         lines=lines.toDF("order_id", "product_id", "employee_id", "quantity"),
         offers=lines.selectExpr("l_suppkey AS supplier_id", "l_partkey AS product_id"),
     )

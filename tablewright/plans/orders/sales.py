@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookups import Lookup, among, look_up
 from tablewright.operators.ranking import tied_for
 from tablewright.plans.orders.model import OrderBook
 
@@ -18,18 +19,23 @@ def _total(name: str) -> Column:
     return F.sum("value").cast("decimal(38,4)").alias(name)
 
 
-def _valued(lines: DataFrame, book: OrderBook) -> DataFrame:
+def _sold_lines(book: OrderBook, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders, each with their columns and its own ``value``."""
     prices = book.products.select("product_id", _exact("price").alias("price"))
-    return lines.join(prices, "product_id").withColumn("value", _exact("quantity") * F.col("price"))
+    lines = look_up(
+        book.lines, Lookup(orders, ["order_id"], "inner"), Lookup(prices, ["product_id"], "inner")
+    )
+    return lines.withColumn("value", _exact("quantity") * F.col("price"))
 
 
-def _sold_lines(book: OrderBook) -> DataFrame:
-    return _valued(book.lines.join(book.orders, "order_id", "semi"), book)
+def _per_employee(book: OrderBook, *figures: Column) -> DataFrame:
+    lines = _sold_lines(book, book.orders.select("order_id"))
+    return lines.groupBy("employee_id").agg(_total("total_revenue"), *figures)
 
 
 def revenue_per_employee(book: OrderBook) -> DataFrame:
     """The total_revenue of each employee_id that has a line; null if no line has a value."""
-    return _sold_lines(book).groupBy("employee_id").agg(_total("total_revenue"))
+    return _per_employee(book)
 
 
 def _named(figures: DataFrame, book: OrderBook) -> DataFrame:
@@ -38,11 +44,7 @@ def _named(figures: DataFrame, book: OrderBook) -> DataFrame:
 
 def employee_sales(book: OrderBook) -> DataFrame:
     """Each selling employee's revenue and distinct orders, highest revenue first."""
-    figures = (
-        _sold_lines(book)
-        .groupBy("employee_id")
-        .agg(_total("total_revenue"), F.count_distinct("order_id").alias("total_orders"))
-    )
+    figures = _per_employee(book, F.count_distinct("order_id").alias("total_orders"))
     return _named(figures, book).orderBy(F.desc("total_revenue"), "employee_id")
 
 
@@ -55,14 +57,15 @@ def top_employee(book: OrderBook) -> DataFrame:
 def spend_in_countries(book: OrderBook, countries: Sequence[str]) -> DataFrame:
     """What the customers in the given countries spent altogether."""
     customers = book.customers.where(F.col("country").isin(*countries))
-    orders = book.orders.join(customers, "customer_id", "semi")
-    return _valued(book.lines.join(orders, "order_id", "semi"), book).agg(_total("total_spent"))
+    orders = look_up(book.orders, among(customers, "customer_id")).select("order_id")
+    return _sold_lines(book, orders).agg(_total("total_spent"))
 
 
 def spending_spread(book: OrderBook) -> DataFrame:
     """The highest and the lowest spending of any country, and their difference."""
-    countries = book.orders.join(book.customers, "customer_id").select("order_id", "country")
-    spending = _valued(book.lines, book).join(countries, "order_id").groupBy("country")
+    countries = Lookup(book.customers.select("customer_id", "country"), ["customer_id"], "inner")
+    orders = look_up(book.orders, countries).select("order_id", "country")
+    spending = _sold_lines(book, orders).groupBy("country")
     highest, lowest = F.max("spend"), F.min("spend")
     return spending.agg(_total("spend")).agg(
         highest.alias("highest_spend"),
@@ -73,12 +76,13 @@ def spending_spread(book: OrderBook) -> DataFrame:
 
 def products_with_most_customers(book: OrderBook) -> DataFrame:
     """All product names tied for the most distinct customers. Namesakes are one product."""
-    counts = (
-        book.lines.join(book.orders, "order_id")
-        .join(book.products, "product_id")
-        .groupBy("product_name")
-        .agg(F.count_distinct("customer_id").alias("customer_count"))
+    lines = look_up(
+        book.lines,
+        Lookup(book.orders.select("order_id", "customer_id"), ["order_id"], "inner"),
+        Lookup(book.products.select("product_id", "product_name"), ["product_id"], "inner"),
     )
+    customers = F.count_distinct("customer_id").alias("customer_count")
+    counts = lines.groupBy("product_name").agg(customers)
     return tied_for(counts, F.max, "customer_count")
 
 

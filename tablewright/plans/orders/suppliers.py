@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import finite
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.ranking import tied_for
 from tablewright.plans.orders.model import OrderBook
@@ -27,15 +28,15 @@ def per_country(book: OrderBook, threshold: int) -> DataFrame:
 
 def _ranges(book: OrderBook) -> DataFrame:
     """Suppliers that share a name are one, and a product they both offer counts once."""
-    offered = book.offers.join(book.suppliers, "supplier_id").select("supplier_name", "product_id")
-    return (
-        offered.distinct()
-        .join(book.products, "product_id")
-        .groupBy("supplier_name")
-        .agg(
-            F.count("*").alias("total_products"),
-            F.avg(finite(F.col("price").cast("double"))).alias("avg_price"),
-        )
+    price = finite(F.col("price").cast("double")).alias("price")
+    offers = look_up(
+        book.offers,
+        Lookup(book.products.select("product_id", price), ["product_id"], "inner"),
+        Lookup(book.suppliers.select("supplier_id", "supplier_name"), ["supplier_id"], "inner"),
+    )
+    products = offers.groupBy("supplier_name", "product_id").agg(F.max("price").alias("price"))
+    return products.groupBy("supplier_name").agg(
+        F.count("*").alias("total_products"), F.avg("price").alias("avg_price")
     )
 
 

@@ -28,6 +28,7 @@ from tablewright.sources.csv_files import read_csv
 from tablewright.sources.inputs import SCHEMAS
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
+from tablewright.sources.table_spec import TableSpec
 
 
 def read_visit_file(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
@@ -35,8 +36,16 @@ def read_visit_file(spark: SparkSession, source: str, multiline: bool = True) ->
     return read_csv(spark, source, SCHEMAS["visit_rows"], multiline)
 
 
+def load_visit_file(
+    spark: SparkSession, source: str, target: str, multiline: bool = True
+) -> TableSet:
+    """Load CSV. It is copied to Parquet first, so each table's job scans only its own columns."""
+    with scratch_scope(spark):
+        return load_visits(materialize(read_visit_file(spark, source, multiline)), target)
+
+
 def load_visits(rows: DataFrame, target: str) -> TableSet:
-    """Replace the database at ``target`` with the normalized form of the flat ``rows``.
+    """Replace the database at ``target`` with the normalized form of the stored flat ``rows``.
 
     Every visit gets one bill and one alcohol row, all three under the same number. Rows that
     cannot load go to ``rejected_visit`` as they arrived, with the reason. Keys follow from the
@@ -46,9 +55,9 @@ def load_visits(rows: DataFrame, target: str) -> TableSet:
     spark = rows.sparkSession
     database = TableSet(spark, target)
     database.clear()
+    cleaned = clean(rows.withColumn("raw", F.struct("*")))
+    rejected = cleaned.select("raw.*", reject_reason().alias("reason")).dropna(subset=["reason"])
     with scratch_scope(spark):
-        cleaned = _clean_once(rows)
-        rejected = cleaned.where(F.col("reason").isNotNull()).select("raw.*", "reason")
         visits, *_ = concurrently(
             spark,
             partial(_number_visits, database, cleaned),
@@ -56,7 +65,7 @@ def load_visits(rows: DataFrame, target: str) -> TableSet:
             *[partial(_write_members, database, cleaned, member) for member in MEMBERS],
         )
 
-        def write(table, *members: Member) -> None:
+        def write(table: TableSpec, *members: Member) -> None:
             database.replace(table, with_member_keys(visits, database, members))
 
         concurrently(
@@ -70,12 +79,6 @@ def load_visits(rows: DataFrame, target: str) -> TableSet:
     return database
 
 
-def _clean_once(rows: DataFrame) -> DataFrame:
-    """Parse the file a single time, into columns that each later step can scan selectively."""
-    cleaned = clean(rows.withColumn("raw", F.struct("*"))).withColumn("reason", reject_reason())
-    return materialize(cleaned.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))))
-
-
 def _write_members(database: TableSet, cleaned: DataFrame, member: Member) -> None:
     table = member_table(cleaned, member)
     database.replace(member.table, table.rows)
@@ -83,8 +86,8 @@ def _write_members(database: TableSet, cleaned: DataFrame, member: Member) -> No
 
 
 def _number_visits(database: TableSet, cleaned: DataFrame) -> DataFrame:
-    details = [name for member in MEMBERS for name in member.attributes if name != member.name]
-    visits = loadable_visits(cleaned).drop("raw", "reason", *details)
+    details = [name for member in MEMBERS for name in member.details]
+    visits = loadable_visits(cleaned).drop("raw", *details)
     numbered = number_rows(visits, ["visit_id"], "visit_key")
     database.counters["visit_key"] = numbered.last
     return numbered.rows.withColumn("billing_key", F.col("visit_key"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import first_match, lookup
+from tablewright.operators.lookups import Lookup, first_match, look_up
 from tablewright.operators.members import distinct_members
 from tablewright.operators.ordered import Numbered
 from tablewright.plans.visits.model import (
@@ -48,12 +48,11 @@ def with_member_keys(
     cleaned: DataFrame, tables: Mapping[str, DataFrame], members: Sequence[Member]
 ) -> DataFrame:
     """Add each member's key: the lowest with the row's name, or else the placeholder's."""
-    keyed = cleaned
-    for member in members:
-        keyed = first_match(keyed, tables[member.table.name], [member.name], member.key)
-        if member.placeholder:
-            keyed = keyed.fillna({member.key: UNKNOWN_KEY})
-    return keyed
+    lookups = [
+        first_match(tables[member.table.name], [member.name], member.key) for member in members
+    ]
+    with_placeholder = [member.key for member in members if member.placeholder]
+    return look_up(cleaned, *lookups).fillna(UNKNOWN_KEY, with_placeholder)
 
 
 def all_matches(cleaned: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,8 +67,9 @@ def all_matches(cleaned: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
         "server": tables["server"].where(F.col(SERVER.key) != UNKNOWN_KEY),
     }
     visits = cleaned.select("visit_id", *[member.identifier for member in members]).distinct()
-    # The joins that can multiply rows come last.
-    for member in reversed(members):
-        keys = candidates[member.table.name].select(member.identifier, member.key)
-        visits = lookup(visits, keys, [member.identifier])
-    return visits.select("visit_id", *[member.key for member in members])
+    # The lookups that can multiply rows come last.
+    lookups = [
+        Lookup(candidates[member.table.name].select(member.identifier, member.key), [member.identifier])
+        for member in reversed(members)
+    ]
+    return look_up(visits, *lookups).select("visit_id", *[member.key for member in members])

@@ -33,6 +33,11 @@ class Member:
         """All columns but the key."""
         return [name for name in self.table.schema.names if name != self.key]
 
+    @property
+    def details(self) -> list[str]:
+        """All columns but the key and the name."""
+        return [name for name in self.attributes if name != self.name]
+
 
 def _lookup(name: str) -> Member:
     columns = f"{name}_key bigint NOT NULL, {name} string NOT NULL"

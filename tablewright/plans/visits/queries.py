@@ -8,7 +8,7 @@ from tablewright.operators.profiling import column_profile
 from tablewright.operators.reshape import stack
 from tablewright.plans.visits import audit, reports
 from tablewright.plans.visits.cleaning import clean, collapse_copies
-from tablewright.plans.visits.load import load_visits, read_visit_file
+from tablewright.plans.visits.load import load_visit_file, load_visits, read_visit_file
 from tablewright.plans.visits.members import (
     all_matches,
     member_table,
@@ -50,16 +50,20 @@ def scratch_database(spark: SparkSession, folder: str) -> TableSet:
     return load_visits(_rows(spark, folder), scratch_path(spark, "visits"))
 
 
-def visits_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat rows after a trip through CSV, unchanged except that empty text is null."""
+def _as_csv(spark: SparkSession, folder: str) -> str:
     path = scratch_path(spark, "visits-csv")
     write_csv(_rows(spark, folder), path)
-    return read_visit_file(spark, path)
+    return path
+
+
+def visits_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat rows after a trip through CSV, unchanged except that empty text is null."""
+    return read_visit_file(spark, _as_csv(spark, folder))
 
 
 def visits_normalize_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the flat rows from CSV into the eight tables, and rejoin the visits from those."""
-    database = load_visits(visits_csv_scan(spark, folder), scratch_path(spark, "visits"))
+    database = load_visit_file(spark, _as_csv(spark, folder), scratch_path(spark, "visits"))
     return reports.visit_listing(LoadedVisits.of(database))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import blank_to_null, first_label
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.members import find_or_create, first_mentions
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.reshape import stack
@@ -111,16 +111,16 @@ def add_visits_by_name(database: TableSet, requests: DataFrame) -> None:
         accepted = accepted.withColumnRenamed("restaurant_name", RESTAURANT.name).drop(
             *[naming.member.key for naming in _NAMINGS]
         )
-        visits, *key_maps = concurrently(
+        visits, *members = concurrently(
             database.spark,
             partial(_number_visits, database, accepted),
             *[partial(_add_members, database, accepted, naming) for naming in _NAMINGS],
         )
-        for naming, keys in zip(_NAMINGS, key_maps, strict=True):
-            visits = lookup(visits, keys, naming.match_on, match_nulls=True)
-            creates = F.col("created_by").eqNullSafe(F.col("request_id"))
-            visits = visits.withColumn(f"new_{naming.member.table.name}", creates).drop("created_by")
-        _append(database, materialize(visits), rejected)
+        creates = {
+            f"new_{name}": F.col(f"{name}_creator").eqNullSafe(F.col("request_id"))
+            for name in (naming.member.table.name for naming in _NAMINGS)
+        }
+        _append(database, materialize(look_up(visits, *members).withColumns(creates)), rejected)
 
 
 def _validate(
@@ -136,11 +136,12 @@ def _validate(
         for log in (STORED_REQUEST, REJECTED_REQUEST)
     )
     fresh = distinct_requests(requests, call_kind).join(seen, "request_id", "anti")
-    for member in keyed:
-        known = database[member.table.name].select(member.key, F.lit(1).alias(f"_{member.key}"))
-        fresh = fresh.join(known, member.key, "left")
     keys = [member.key for member in keyed]
     found = [f"_{key}" for key in keys]
+    known = [
+        Lookup(database[member.table.name].selectExpr(key, f"true AS _{key}"), [key])
+        for member, key in zip(keyed, keys, strict=True)
+    ]
     status = first_label(
         {
             "missing_value": _any_null(*keys, *_ALWAYS_REQUIRED, *also_required),
@@ -148,7 +149,7 @@ def _validate(
             "unknown_key": _any_null(*found),
         }
     )
-    judged = materialize(fresh.withColumn("status", status).drop(*found))
+    judged = materialize(look_up(fresh, *known).withColumn("status", status).drop(*found))
     return judged.where(F.col("status").isNull()), judged.where(F.col("status").isNotNull())
 
 
@@ -156,8 +157,8 @@ def _any_null(*names: str) -> Column:
     return F.greatest(*[F.col(name).isNull() for name in names])
 
 
-def _add_members(database: TableSet, accepted: DataFrame, naming: _Naming) -> DataFrame:
-    """Append the members that no request finds, and return the key of every member named."""
+def _add_members(database: TableSet, accepted: DataFrame, naming: _Naming) -> Lookup:
+    """Append the members that no request finds, and return a lookup of every member named."""
     member, match_on = naming.member, naming.match_on
     keyed = find_or_create(
         first_mentions(accepted, match_on, naming.details, "request_id"),
@@ -170,8 +171,8 @@ def _add_members(database: TableSet, accepted: DataFrame, naming: _Naming) -> Da
     if keyed.last > database.counters[member.key]:
         database.append(member.table, keyed.rows.where("created"))
         database.counters[member.key] = keyed.last
-    created_by = F.when(F.col("created"), F.col("request_id"))
-    return keyed.rows.select(*match_on, member.key, created_by.alias("created_by"))
+    creator = F.when(F.col("created"), F.col("request_id")).alias(f"{member.table.name}_creator")
+    return Lookup(keyed.rows.select(*match_on, member.key, creator), match_on, match_nulls=True)
 
 
 def _number_visits(database: TableSet, accepted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import lookup
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.members import first_mentions
 from tablewright.plans.visits.cleaning import clean, loadable_visits
 from tablewright.plans.visits.model import (
@@ -38,11 +38,12 @@ class LoadedVisits:
 
     def details(self, *members: Member) -> DataFrame:
         """Each visit with its bill and the given members. Without its row, alcohol_bill is null."""
-        rows = self.visits.join(self.tables[BILLING.name], "visit_key")
-        rows = rows.join(self.tables[ALCOHOL_BILLING.name], "billing_key", "left")
-        for member in members:
-            rows = lookup(rows, self.tables[member.table.name], [member.key], "inner")
-        return rows
+        lookups = [Lookup(self.tables[member.table.name], [member.key]) for member in members]
+        of_visit = [lookup for lookup in lookups if lookup.on[0] in VISIT.schema.names]
+        of_bill = [lookup for lookup in lookups if lookup.on[0] in BILLING.schema.names]
+        billed = look_up(self.visits, *of_visit).join(self.tables[BILLING.name], "visit_key")
+        billed = billed.join(self.tables[ALCOHOL_BILLING.name], "billing_key", "left")
+        return look_up(billed, *of_bill)
 
     def newest(self) -> "LoadedVisits":
         """Only the visit that was added last."""
@@ -64,12 +65,16 @@ class FileVisits:
 
     def details(self, *members: Member) -> DataFrame:
         """Each visit with its bill and the given members, whose names stand in for their keys."""
-        rows = self.visits
-        for member in members:
-            if member.placeholder:
-                rows = self._with_first_details(rows, member)
-            rows = rows.withColumn(member.key, F.col(member.name))
-        return rows
+        people = [member for member in members if member.placeholder]
+        own_details = [name for member in people for name in member.details]
+        rows = look_up(self.visits.drop(*own_details), *map(self._first_mentions, people))
+        placeholders = {
+            name: F.when(F.col(member.key).isNull(), value).otherwise(F.col(name))
+            for member in people
+            for name, value in member.placeholder.items()
+        }
+        names_as_keys = {member.key: F.col(member.name) for member in members}
+        return rows.withColumns(placeholders).withColumns(names_as_keys)
 
     def newest(self) -> "FileVisits":
         """Only the visit with the greatest id."""
@@ -82,20 +87,12 @@ class FileVisits:
         visit = self.visits.where(F.col("visit_id") == last["visit_id"]).limit(1)
         return FileVisits(self.cleaned.where(same_customer | same_server), visit)
 
-    def _with_first_details(self, rows: DataFrame, member: Member) -> DataFrame:
-        """Swap a row's own details for those of its name's first mention, or the placeholder's."""
-        details = [name for name in member.attributes if name != member.name]
+    def _first_mentions(self, member: Member) -> Lookup:
+        """A name's first mention is the member that a load would match its visits to."""
         mentions = self.cleaned.dropna(subset=[member.identifier])
-        mentions = mentions.where(F.col(member.name) != UNKNOWN)
-        first = first_mentions(mentions, [member.name], details, "visit_id")
-        matched = lookup(rows.drop(*details), first.withColumnRenamed("visit_id", "_first"), [member.name])
-        unfound = F.col("_first").isNull()
-        return matched.withColumns(
-            {
-                name: F.when(unfound, value).otherwise(F.col(name))
-                for name, value in member.placeholder.items()
-            }
-        ).drop("_first")
+        named = mentions.where(F.col(member.name) != UNKNOWN)
+        first = first_mentions(named, [member.name], member.details, "visit_id")
+        return Lookup(first.withColumnRenamed("visit_id", member.key), [member.name])
 
 
 VisitView = LoadedVisits | FileVisits

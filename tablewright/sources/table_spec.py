@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -40,17 +40,16 @@ class TableSpec:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick and cast the declared columns by name. A null in a NOT NULL column fails the job."""
         supplied = {name.lower() for name in rows.columns}
+        omitted = [name for name in self.schema.names if name.lower() not in supplied]
+        if omitted:
+            rows = rows.withColumns({name: F.lit(self.defaults.get(name)) for name in omitted})
+        return rows.selectExpr([self._typed(column) for column in self.schema])
 
-        def value_of(column: StructField) -> Column:
-            if column.name.lower() in supplied:
-                value = F.col(quoted(column.name)).cast(column.dataType)
-            else:
-                value = F.lit(self.defaults.get(column.name)).cast(column.dataType)
-            if not column.nullable:
-                value = F.coalesce(value, F.raise_error(f"{self.name}.{column.name} is required"))
-            return value.alias(column.name)
-
-        return rows.select([value_of(column) for column in self.schema])
+    def _typed(self, column: StructField) -> str:
+        value = f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})"
+        if not column.nullable:
+            value = f"coalesce({value}, raise_error('{self.name}.{column.name} is required'))"
+        return f"{value} AS {quoted(column.name)}"
 
     def literal_rows(self, spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
         """A few rows that are stated in code, such as a placeholder member."""
@@ -61,5 +60,5 @@ class TableSpec:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets Spark skip any join against it."""
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return spark.range(0).select(nulls).limit(0)
+        nulls = [f"NULL AS {quoted(name)}" for name in self.schema.names]
+        return spark.range(0).selectExpr(nulls).limit(0).to(self.schema.toNullable())
