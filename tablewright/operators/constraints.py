@@ -88,7 +88,7 @@ def key_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec])
 
 def _unless_held_once(mentions: DataFrame) -> DataFrame:
     _, table_name, *parts = mentions.columns
-    counted = mentions.groupBy(table_name, *parts).agg(F.count_if("holds").alias("held"))
+    counted = mentions.dropna().groupBy(table_name, *parts).agg(F.count_if("holds").alias("held"))
     return counted.where(F.col("held") != 1).select(
         table_name,
         F.concat_ws(", ", *parts).alias("key_value"),

@@ -47,6 +47,11 @@ LOAD_COUNTS = f"""{_CATALOG}, authorships AS (
 )
 SELECT table_name, loaded_rows, candidates - loaded_rows AS rejected_rows FROM counts"""
 
+AUTHORSHIPS = f"""{_CATALOG}
+SELECT DISTINCT subject, module_number, title, aid, a.author_name, a.per_diem_rate,
+       ['beginner', 'intermediate', 'advanced'][a.exp_id] AS level
+FROM author_entries JOIN author a USING (aid) JOIN course_modules USING (subject, module_number)"""
+
 DANGLING_PREREQUISITES = f"""{_CATALOG}
 SELECT * FROM listed WHERE prereq_subject IS NOT NULL AND prereq_number IS NOT NULL
 EXCEPT SELECT * FROM edges"""

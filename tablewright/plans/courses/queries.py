@@ -22,6 +22,12 @@ def course_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.load_counts(loaded)
 
 
+def course_authorships(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the five course tables, and list from them who wrote which module."""
+    loaded = catalog.load_catalog(_modules(spark, folder), scratch_path(spark, "courses"))
+    return reports.authorships(loaded)
+
+
 def dangling_prerequisites(spark: SparkSession, folder: str) -> DataFrame:
     """The listed prerequisites that name no module."""
     modules = _modules(spark, folder)

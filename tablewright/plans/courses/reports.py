@@ -1,9 +1,12 @@
 """Questions about authors and prerequisites. The arguments are tables as ``catalog`` loads them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.graphs import depths, transitive_closure
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.courses.catalog import MODULE_KEY, PREREQUISITE_KEY
 
 _SEPARATOR = "; "
@@ -20,6 +23,17 @@ def dearest_author(authors: DataFrame) -> DataFrame:
     return authors.orderBy(F.desc("per_diem_rate"), "aid").limit(1)
 
 
+def authorships(catalog: Mapping[str, DataFrame]) -> DataFrame:
+    """Every module beside each of its authors and their level, from a loaded catalogue."""
+    authors = catalog["author"].join(catalog["experience_level"], "exp_id")
+    listing = look_up(
+        catalog["author_module_mapping"],
+        Lookup(catalog["module"], MODULE_KEY),
+        Lookup(authors, ["aid"]),
+    )
+    return listing.select(*MODULE_KEY, "title", "aid", "author_name", "per_diem_rate", "level")
+
+
 def prerequisites_by_subject(modules: DataFrame, prerequisites: DataFrame) -> DataFrame:
     """What each subject's modules directly require, as a count and as one sorted line of text.
 
@@ -28,7 +42,7 @@ def prerequisites_by_subject(modules: DataFrame, prerequisites: DataFrame) -> Da
     required = prerequisites.groupBy("subject", *PREREQUISITE_KEY).count()
     entries = F.sort_array(F.collect_list(F.struct(*PREREQUISITE_KEY, "count")))
 
-    def mentions(entry):
+    def mentions(entry: Column) -> Column:
         name = F.concat_ws(" ", entry["prereq_subject"], entry["prereq_number"])
         repeats = F.repeat(F.concat(F.lit(_SEPARATOR), name), (entry["count"] - 1).cast("int"))
         return F.concat(name, repeats)

@@ -5,20 +5,51 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.constraints import orphans, repeated_keys
+from tablewright.operators.constraints import max_length, orphans, repeated_keys, rule_violations
 from tablewright.operators.reshape import row_counts, stack
-from tablewright.plans.mart.dimensions import CONFORMED
+from tablewright.plans.mart.dimensions import preview_dimensions
 from tablewright.plans.mart.facts import all_sales, with_dimension_keys
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_LOCATION,
     DIMENSIONS,
+    DROPPED_SALES,
     FILM,
     MUSIC,
     Calendar,
     Sources,
 )
 
+# The widths of the dimensions' text columns in a relational copy of the star. Parquet stores
+# longer values whole, so these are reported and not enforced.
+MAX_LENGTHS = {
+    "dim_location": {
+        "address": 70,
+        "city": 50,
+        "state_province": 40,
+        "postal_code": 10,
+        "country": 50,
+    },
+    "dim_customer": {"first_name": 45, "last_name": 45, "email": 60},
+    "dim_product": {
+        "title": 255,
+        "category_genre": 25,
+        "artist_actor": 100,
+        "language_name": 20,
+        "media_type": 50,
+    },
+}
+
+
+def overlong_values(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dimension and text column, the number of members whose value exceeds its width."""
+    return stack(
+        rule_violations(dimensions[table], [max_length(*width) for width in widths.items()]).select(
+            F.lit(table).alias("table_name"), "column_name", "violations"
+        )
+        for table, widths in MAX_LENGTHS.items()
+    )
+
 
 def load_counts(star: Mapping[str, DataFrame], sources: Sources) -> DataFrame:
     """Each dimension's row count, and the number of countries in each source and in the mart."""
@@ -40,9 +71,18 @@ def repeated_countries(locations: DataFrame) -> DataFrame:
     return repeated_keys(locations, ["country"]).withColumnRenamed("occurrences", "locations")
 
 
+def _trial_load(sources: Sources, calendar: Calendar) -> DataFrame:
+    return with_dimension_keys(all_sales(sources), preview_dimensions(sources), calendar)
+
+
+def dropped_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The sales that a load would drop, with the keys they miss."""
+    dropped = _trial_load(sources, calendar).where(F.col("missing_keys").isNotNull())
+    return DROPPED_SALES.conform(dropped)
+
+
 def missing_key_counts(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Per system: source rows, sales extracted, sales missing each key, dropped and loaded."""
-    dimensions = {dimension.table.name: dimension.preview(sources) for dimension in CONFORMED}
     figures = {
         "extracted": F.count("*"),
         "missing_customer": F.count_if(F.col("customer_key").isNull()),
@@ -53,7 +93,7 @@ def missing_key_counts(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR)
         "loaded": F.count_if(F.col("missing_keys").isNull()),
     }
     outcomes = (
-        with_dimension_keys(all_sales(sources), dimensions, calendar)
+        _trial_load(sources, calendar)
         .groupBy("source_system")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )

@@ -101,7 +101,7 @@ class Dimension(NamedTuple):
         order = ["source_system", "natural_id", *self.variants]
         return self._finish(number_rows(self.members(sources), order, self.key).rows, load_time)
 
-    def preview(self, sources: Sources, load_time: datetime | None = None) -> DataFrame:
+    def preview(self, sources: Sources, load_time: datetime | None) -> DataFrame:
         """The table with source ids standing in for keys, which takes no sort and no write."""
         members = self.members(sources).withColumn(self.key, F.col("natural_id"))
         return self._finish(members, load_time)
@@ -122,6 +122,11 @@ PRODUCT = Dimension(DIM_PRODUCT, product_members, "source_product_id", ["categor
 CONFORMED = (LOCATION, CUSTOMER, PRODUCT)
 
 
+def preview_dimensions(sources: Sources, load_time: datetime | None = None) -> dict[str, DataFrame]:
+    """The ``preview`` of each conformed dimension, by table name."""
+    return {dimension.table.name: dimension.preview(sources, load_time) for dimension in CONFORMED}
+
+
 def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """The time dimension: one row per day of the calendar."""
     offsets = spark.range((calendar.last_day - calendar.first_day).days + 1, numPartitions=1)

@@ -1,5 +1,7 @@
 """The mart results in DuckDB's SQL, over views named after the input tables."""
 
+from tablewright.plans.mart.audit import MAX_LENGTHS
+
 _LOADED_AT = "TIMESTAMP '2026-01-01 00:00:00'"
 
 
@@ -181,6 +183,21 @@ SELECT source_system, source_rows, count(source_transaction_id) AS extracted,
        extracted - dropped AS loaded
 FROM arrived LEFT JOIN keyed USING (source_system) GROUP BY source_system, source_rows"""
 
+DROPPED_SALES = f"""{_STAR}
+SELECT * EXCLUDE (time_key, customer_key, product_key, location_key),
+       concat_ws(',', CASE WHEN customer_key IS NULL THEN 'customer_key' END,
+                      CASE WHEN product_key IS NULL THEN 'product_key' END,
+                      CASE WHEN location_key IS NULL THEN 'location_key' END,
+                      CASE WHEN time_key IS NULL THEN 'time_key' END) AS missing_keys
+FROM keyed WHERE missing_keys <> ''"""
+
+OVERLONG_VALUES = _STAR + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS violations
+    FROM {table} WHERE length({column}) > {width}"""
+    for table, widths in MAX_LENGTHS.items()
+    for column, width in widths.items()
+)
+
 REPEATED_COUNTRIES = f"""{_STAR}
 SELECT country, count(*) AS locations FROM dim_location GROUP BY country HAVING count(*) > 1"""
 

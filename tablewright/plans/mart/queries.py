@@ -121,6 +121,16 @@ def mart_missing_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.missing_key_counts(Sources.read(spark, folder))
 
 
+def mart_dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that do not load, each with the keys it misses."""
+    return audit.dropped_sales(Sources.read(spark, folder))
+
+
+def mart_overlong_values(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each dimension column would not fit a relational copy of the star."""
+    return audit.overlong_values(dimensions.preview_dimensions(Sources.read(spark, folder)))
+
+
 def mart_ambiguous_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The countries that have more than one location."""
     return audit.repeated_countries(dimensions.location_members(Sources.read(spark, folder)))

@@ -59,6 +59,11 @@ def fit_risk_model(patients: DataFrame) -> LogisticRegressionModel | None:
         return regression.fit(weighted.withColumn("features", features))
 
 
+def load_risk_model(model_path: str) -> LogisticRegressionModel:
+    """A model that ``fit_and_score`` saved."""
+    return LogisticRegressionModel.load(model_path)
+
+
 def score(patients: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """The complete records with their ``risk``, which is null if there is no model."""
     if model is None:

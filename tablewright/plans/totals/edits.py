@@ -23,7 +23,7 @@ def delete_rows(tables: TableSet, name: str, condition: Column) -> DataFrame:
 
 def _rewrite(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
     """As in a database, an edit that would break a declared key is refused."""
+    require_keys({**tables, name: rows}, list(tables.specs.values()))
     written = tables.replace(tables.specs[name], rows)
-    require_keys(tables, list(tables.specs.values()))
     tables.publish()
     return written

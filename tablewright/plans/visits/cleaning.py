@@ -1,6 +1,8 @@
 """From the flat file's text to typed values, and the test of whether a row can be a visit."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import (
@@ -74,13 +76,15 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return counted.select("first_visit_id", *VISIT_IDENTITY, "copies")
 
 
+def _parse(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    parsers = {name: _PARSERS.get(name, blank_to_null) for name in columns}
+    return rows.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+
+
 def clean(rows: DataFrame) -> DataFrame:
     """Type every column. Nothing is trimmed or filled in, and what does not parse is null."""
-    parsed = rows.withColumns(
-        {name: _PARSERS.get(name, blank_to_null)(F.col(name)) for name in VISIT_TEXT_COLUMNS}
-    )
     wait = F.col("wait_time")
-    return parsed.withColumns(
+    return _parse(rows, VISIT_TEXT_COLUMNS).withColumns(
         {
             "party_size": F.nullif("party_size", F.lit(PARTY_NOT_RECORDED)),
             "wait_time": F.when(wait < 0, 0).otherwise(wait),
@@ -91,9 +95,11 @@ def clean(rows: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason() -> Column:
-    """Why a cleaned row cannot become a visit, or null if it can."""
-    return first_label({f"no_{name}": F.col(name).isNull() for name in REQUIRED})
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """The flat rows that cannot become visits, as they arrived, with the first ``reason`` why."""
+    reason = first_label({f"no_{name}": F.col(name).isNull() for name in REQUIRED})
+    parsed = _parse(rows.withColumn("raw", F.struct("*")), REQUIRED)
+    return parsed.select("raw.*", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def loadable_visits(cleaned: DataFrame) -> DataFrame:

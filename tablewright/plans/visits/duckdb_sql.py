@@ -161,6 +161,16 @@ FROM keyed k
 LEFT JOIN customers c ON c.customer_name = k.customer_name AND c.customer_name <> 'Unknown'
 LEFT JOIN servers s ON s.server_emp_id = k.server_emp_id AND s.server_key > 1"""
 
+REJECTED_ROWS = f"""{_DATABASE}, reasons AS (
+    SELECT DISTINCT visit_id, CASE
+        WHEN restaurant IS NULL THEN 'no_restaurant' WHEN meal_type IS NULL THEN 'no_meal_type'
+        WHEN payment_method IS NULL THEN 'no_payment_method'
+        WHEN ordered_alcohol IS NULL THEN 'no_ordered_alcohol'
+        WHEN visit_date IS NULL THEN 'no_visit_date' END AS reason
+    FROM cleaned
+)
+SELECT * FROM visit_rows JOIN reasons USING (visit_id) WHERE reason IS NOT NULL"""
+
 DISTINCT_VISITS = f"""{_DATABASE}
 SELECT min(visit_id) AS first_visit_id, restaurant, customer_name, server_emp_id, visit_date,
        visit_time, meal_type, party_size, genders, wait_time, count(*) AS copies
@@ -172,6 +182,12 @@ SELECT restaurant, count(*) AS total_visits, count(DISTINCT customer_name) AS un
        sum(food_bill + alcohol_bill) AS total_revenue
 FROM visits WHERE loyalty_member GROUP BY restaurant ORDER BY total_revenue DESC, restaurant"""
 
+RESTAURANT_REVENUE_OF_ALL_GUESTS = f"""{_DATABASE}
+SELECT restaurant, count(*) AS total_visits, count(DISTINCT customer_name) AS unique_customers,
+       count(DISTINCT customer_name) FILTER (loyalty_member) AS loyalty_customers,
+       sum(food_bill + alcohol_bill) AS total_revenue
+FROM visits GROUP BY restaurant ORDER BY total_revenue DESC, restaurant"""
+
 ANNUAL_REVENUE = f"""{_DATABASE}
 SELECT CAST(year(visit_date) AS INT) AS visit_year, sum(food_bill + alcohol_bill) AS total_revenue,
        {_mean("sum(food_bill + alcohol_bill)")} AS avg_per_party,
@@ -284,6 +300,19 @@ SELECT request_id, status,
 FROM judged WHERE status = 'stored'
 UNION ALL SELECT request_id, status, NULL, NULL, NULL, NULL FROM judged WHERE status <> 'stored'"""
 
+KEYED_REQUEST_MISMATCHES = f"""
+WITH counts AS (
+    SELECT count(DISTINCT request_id) AS compared,
+           count(DISTINCT request_id) FILTER (alcohol_bill < 0) AS alcohol,
+           unnest(['restaurant_key', 'customer_key', 'server_key', 'visit_date', 'meal_type_key',
+                   'payment_method_key', 'party_size', 'wait_time', 'food_bill', 'alcohol_bill',
+                   'tip_amount', 'discount_applied', 'ordered_alcohol']) AS field_name
+    FROM visit_requests
+    WHERE request_id IN (SELECT request_id FROM ({STORED_BY_KEY}) WHERE status = 'stored')
+)
+SELECT field_name, compared, if(field_name = 'alcohol_bill', alcohol, 0) AS mismatches
+FROM counts"""
+
 STORED_BY_NAME = f"""{_NAMED_REQUESTS}
 SELECT request_id, visit_key IS NOT NULL AS stored, visit_key, restaurant_key, customer_key,
        server_key, new_restaurant, new_customer, new_server

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.ordered import number_rows
-from tablewright.plans.visits.cleaning import clean, loadable_visits, reject_reason
+from tablewright.plans.visits.cleaning import clean, loadable_visits, rejected_rows
 from tablewright.plans.visits.members import member_table, with_member_keys
 from tablewright.plans.visits.model import (
     ALCOHOL_BILLING,
@@ -55,13 +55,12 @@ def load_visits(rows: DataFrame, target: str) -> TableSet:
     spark = rows.sparkSession
     database = TableSet(spark, target)
     database.clear()
-    cleaned = clean(rows.withColumn("raw", F.struct("*")))
-    rejected = cleaned.select("raw.*", reject_reason().alias("reason")).dropna(subset=["reason"])
+    cleaned = clean(rows)
     with scratch_scope(spark):
         visits, *_ = concurrently(
             spark,
             partial(_number_visits, database, cleaned),
-            partial(database.replace, REJECTED_VISIT, rejected),
+            lambda: database.replace(REJECTED_VISIT, rejected_rows(rows)),
             *[partial(_write_members, database, cleaned, member) for member in MEMBERS],
         )
 
@@ -87,7 +86,7 @@ def _write_members(database: TableSet, cleaned: DataFrame, member: Member) -> No
 
 def _number_visits(database: TableSet, cleaned: DataFrame) -> DataFrame:
     details = [name for member in MEMBERS for name in member.details]
-    visits = loadable_visits(cleaned).drop("raw", *details)
+    visits = loadable_visits(cleaned).drop(*details)
     numbered = number_rows(visits, ["visit_id"], "visit_key")
     database.counters["visit_key"] = numbered.last
     return numbered.rows.withColumn("billing_key", F.col("visit_key"))

@@ -7,7 +7,7 @@ from tablewright.operators.dependencies import discover_dependencies
 from tablewright.operators.profiling import column_profile
 from tablewright.operators.reshape import stack
 from tablewright.plans.visits import audit, reports
-from tablewright.plans.visits.cleaning import clean, collapse_copies
+from tablewright.plans.visits.cleaning import clean, collapse_copies, rejected_rows
 from tablewright.plans.visits.load import load_visit_file, load_visits, read_visit_file
 from tablewright.plans.visits.members import (
     all_matches,
@@ -25,6 +25,7 @@ from tablewright.plans.visits.model import (
     SERVER,
 )
 from tablewright.plans.visits.requests import (
+    BY_KEY,
     BY_NAME,
     add_visits_by_key,
     add_visits_by_name,
@@ -112,11 +113,24 @@ def compare_written_visits(spark: SparkSession, folder: str) -> DataFrame:
     return audit.compare_with_requests(database, requests, BY_NAME)
 
 
+def compare_keyed_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the requests that give keys, and count per field where the tables differ from them."""
+    database, requests = scratch_database(spark, folder), _requests(spark, folder)
+    add_visits_by_key(database, requests)
+    database.publish()
+    return audit.compare_with_requests(database, requests, BY_KEY)
+
+
 def restaurant_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     """Loyalty members' visits, customers and revenue per restaurant."""
     return reports.restaurant_revenue(FileVisits.of(_rows(spark, folder)))
 
 
+def restaurant_revenue_all_guests(spark: SparkSession, folder: str) -> DataFrame:
+    """All visits, customers and revenue per restaurant, with how many customers are loyal."""
+    return reports.restaurant_revenue(FileVisits.of(_rows(spark, folder)), loyalty_only=False)
+
+
 def annual_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, spend per party and party size for each year."""
     return reports.annual_revenue(FileVisits.of(_rows(spark, folder)))
@@ -142,6 +156,11 @@ def clean_visits(spark: SparkSession, folder: str) -> DataFrame:
     return clean(_rows(spark, folder))
 
 
+def rejected_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat rows that a load would quarantine, each with the reason."""
+    return rejected_rows(_rows(spark, folder))
+
+
 def distinct_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each visit once, with the number of times it was delivered or keyed in."""
     return collapse_copies(_rows(spark, folder))

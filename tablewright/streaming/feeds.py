@@ -4,14 +4,14 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.inputs import SCHEMAS, read_input
+from tablewright.sources.inputs import SCHEMAS, input_path, read_input
 from tablewright.sources.scratch import scratch_path
 
 
-def watch(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in the folder ``path``, with the declared schema of input ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """The files that arrive in an input's own subfolder, read with the input's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(input_path(folder, name))
 
 
 def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
@@ -20,6 +20,7 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> Dat
     The rows are dealt out evenly, so every batch is a parallel read and rows come in no order.
     """
     files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
-    path = scratch_path(spark, name)
-    read_input(spark, folder, name).repartition(batches * files_per_batch).write.parquet(path)
-    return watch(spark, path, name, files_per_batch)
+    dealt = read_input(spark, folder, name).repartition(batches * files_per_batch)
+    arrivals = scratch_path(spark, "arrivals")
+    dealt.write.parquet(input_path(arrivals, name))
+    return watch(spark, arrivals, name, files_per_batch)

@@ -2,11 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,14 +22,18 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    """A small frame. Columns that a mapping leaves out are null."""
-    declared = StructType.fromDDL(schema)
+def _arrow(schema: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:
     records = [
-        dict(row) if isinstance(row, Mapping) else dict(zip(declared.names, row, strict=True))
+        dict(row) if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
         for row in rows
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A small frame. Columns that a mapping leaves out are null."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow(declared, rows), declared)
 
 
 def input_frame(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
@@ -34,6 +41,14 @@ def input_frame(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping])
     return frame(spark, SCHEMAS[name], rows)
 
 
+def deliver(folder: Path, name: str, rows: Iterable[tuple | Mapping]) -> None:
+    """Add one more file to an input table in a folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(_arrow(StructType.fromDDL(SCHEMAS[name]), rows), file)
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return repr(exact), repr(row)
@@ -47,6 +62,23 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def contents(tables: Mapping[str, DataFrame]) -> dict[str, list[tuple]]:
+    """The ``tuples`` of every table."""
+    return {name: tuples(table) for name, table in tables.items()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def name_of(function: Callable) -> str:
+    """A function's name, to label a test case."""
+    return function.__name__
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every input table in the folder."""
     connection = duckdb.connect()
