@@ -35,11 +35,10 @@ def discover_dependencies(
     positions = range(len(columns))
     texts = [f"coalesce({quoted(name)}, '')" for name in columns]
     compared = [f"xxhash64({text})" if fingerprints else text for text in texts]
-    by_determinant = (
-        rows.selectExpr(f"array({', '.join(texts)}) AS texts", *[f"{compared[i]} AS c{i}" for i in positions])
-        .select(F.posexplode("texts").alias("position", "value"), *[f"c{i}" for i in positions])
-        .where(F.col("value") != "")
-    )
+    by_determinant = rows.selectExpr(
+        f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)",
+        *[f"{compared[i]} AS c{i}" for i in positions],
+    ).where(F.col("value") != "")
     by_value = by_determinant.groupBy("position", "value").agg(
         *[F.expr(f"min(c{i}) <> max(c{i}) AS varies{i}") for i in positions]
     )

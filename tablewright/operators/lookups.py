@@ -43,9 +43,9 @@ def among(table: DataFrame, *on: str) -> Lookup:
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Apply the lookups in order. One sample of ``rows``, which has all their keys, serves all."""
     spark = rows.sparkSession
-    shuffled = [position for position, lookup in enumerate(lookups) if not _is_small(lookup.table)]
+    shuffled = [position for position, lookup in enumerate(lookups) if not is_small(lookup.table)]
     hot = {}
-    if shuffled and not rows.isStreaming and not _is_small(rows):
+    if shuffled and not rows.isStreaming and not is_small(rows):
         found = _hot_keys(rows, [lookups[position].on for position in shuffled])
         hot = {position: keys for position, keys in zip(shuffled, found, strict=True) if keys}
     if hot:
@@ -79,7 +79,8 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates that the rows are few enough to broadcast."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

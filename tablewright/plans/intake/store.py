@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import first_label
-from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.lookups import Lookup, is_small, look_up
 from tablewright.operators.reshape import stack
 from tablewright.plans.intake.names import parse_names, target
 from tablewright.session import concurrently
@@ -107,9 +107,15 @@ def _judge(store: TableSet, files: DataFrame) -> DataFrame:
 
 def _add_documents(store: TableSet, files: DataFrame, winners: DataFrame) -> None:
     documents = files.select("file_name", "content").join(winners, "file_name")
-    # Ranges, unlike hashing, keep a folder's documents together and yet divide a very busy day.
-    written = store.append(DOCUMENT, documents.repartitionByRange(*DOCUMENT.key))
-    lost = winners.join(digests(written), ["file_name", "sha256"], "anti").select("file_name").take(5)
+    # Either way a folder gets few files. Rebalancing divides a very busy day among many tasks, but
+    # would leave all the folders of a small run to a single one.
+    if is_small(files):
+        tasks = store.spark.sparkContext.defaultParallelism
+        documents = documents.repartition(tasks, *DOCUMENT.partition_by)
+    else:
+        documents = documents.hint("rebalance", *DOCUMENT.partition_by)
+    written = digests(store.append(DOCUMENT, documents))
+    lost = winners.join(written, ["file_name", "sha256"], "anti").take(5)
     if lost:
         raise VerificationError(f"Not stored intact: {[row.file_name for row in lost]}")
 

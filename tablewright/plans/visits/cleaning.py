@@ -1,8 +1,8 @@
 """From the flat file's text to typed values, and the test of whether a row can be a visit."""
 
-from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import (
@@ -76,33 +76,38 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return counted.select("first_visit_id", *VISIT_IDENTITY, "copies")
 
 
-def _parse(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    parsers = {name: _PARSERS.get(name, blank_to_null) for name in columns}
-    return rows.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+@cache
+def _parsed(name: str) -> Column:
+    return _PARSERS.get(name, blank_to_null)(F.col(name))
 
 
 def clean(rows: DataFrame) -> DataFrame:
-    """Type every column. Nothing is trimmed or filled in, and what does not parse is null."""
-    wait = F.col("wait_time")
-    return _parse(rows, VISIT_TEXT_COLUMNS).withColumns(
+    """Type the file's columns. Nothing is trimmed or filled in, and what does not parse is null."""
+    parsed = rows.withColumns({name: _parsed(name) for name in VISIT_TEXT_COLUMNS})
+    wait, born = F.col("wait_time"), F.col("server_birth_date")
+    return parsed.withColumns(
         {
             "party_size": F.nullif("party_size", F.lit(PARTY_NOT_RECORDED)),
             "wait_time": F.when(wait < 0, 0).otherwise(wait),
-            "server_birth_date": century_back_if_after(
-                F.col("server_birth_date"), F.col("start_date_hired")
-            ),
+            "server_birth_date": century_back_if_after(born, F.col("start_date_hired")),
         }
     )
 
 
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The flat rows that cannot become visits, as they arrived, with the first ``reason`` why."""
-    reason = first_label({f"no_{name}": F.col(name).isNull() for name in REQUIRED})
-    parsed = _parse(rows.withColumn("raw", F.struct("*")), REQUIRED)
-    return parsed.select("raw.*", reason.alias("reason")).where(F.col("reason").isNotNull())
+def with_defaults(cleaned: DataFrame) -> DataFrame:
+    """The cleaned rows with ``DEFAULTS`` for their missing numbers."""
+    return cleaned.fillna(DEFAULTS)
+
+
+def _reject_reason() -> Column:
+    return first_label({f"no_{name}": _parsed(name).isNull() for name in REQUIRED})
 
 
-def loadable_visits(cleaned: DataFrame) -> DataFrame:
-    """The cleaned rows that can become visits, with defaults for their missing numbers."""
-    defaults = {name: F.coalesce(name, F.lit(value)) for name, value in DEFAULTS.items()}
-    return cleaned.dropna(subset=list(REQUIRED)).withColumns(defaults)
+def loadable_rows(rows: DataFrame) -> DataFrame:
+    """The flat rows that can become visits, still unparsed."""
+    return rows.where(_reject_reason().isNull())
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """The other flat rows, each with the first ``reason`` why it cannot."""
+    return rows.withColumn("reason", _reject_reason()).where(F.col("reason").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.ordered import number_rows
-from tablewright.plans.visits.cleaning import clean, loadable_visits, rejected_rows
+from tablewright.plans.visits.cleaning import clean, loadable_rows, rejected_rows, with_defaults
 from tablewright.plans.visits.members import member_table, with_member_keys
 from tablewright.plans.visits.model import (
     ALCOHOL_BILLING,
@@ -59,7 +59,7 @@ def load_visits(rows: DataFrame, target: str) -> TableSet:
     with scratch_scope(spark):
         visits, *_ = concurrently(
             spark,
-            partial(_number_visits, database, cleaned),
+            partial(_number_visits, database, rows),
             lambda: database.replace(REJECTED_VISIT, rejected_rows(rows)),
             *[partial(_write_members, database, cleaned, member) for member in MEMBERS],
         )
@@ -84,9 +84,10 @@ def _write_members(database: TableSet, cleaned: DataFrame, member: Member) -> No
     database.counters[member.key] = table.last
 
 
-def _number_visits(database: TableSet, cleaned: DataFrame) -> DataFrame:
-    details = [name for member in MEMBERS for name in member.details]
-    visits = loadable_visits(cleaned).drop(*details)
-    numbered = number_rows(visits, ["visit_id"], "visit_key")
+def _number_visits(database: TableSet, rows: DataFrame) -> DataFrame:
+    """Numbering reads its input twice, so it gets no members' details and comes before parsing."""
+    no_text = F.lit(None).cast("string")
+    slim = rows.withColumns({name: no_text for member in MEMBERS for name in member.details})
+    numbered = number_rows(loadable_rows(slim), ["visit_id"], "visit_key")
     database.counters["visit_key"] = numbered.last
-    return numbered.rows.withColumn("billing_key", F.col("visit_key"))
+    return with_defaults(clean(numbered.rows)).withColumn("billing_key", F.col("visit_key"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.members import first_mentions
-from tablewright.plans.visits.cleaning import clean, loadable_visits
+from tablewright.plans.visits.cleaning import clean, loadable_rows, with_defaults
 from tablewright.plans.visits.model import (
     ALCOHOL_BILLING,
     BILLING,
@@ -60,8 +60,7 @@ class FileVisits:
     @classmethod
     def of(cls, rows: DataFrame) -> "FileVisits":
         """All visits of the flat rows."""
-        cleaned = clean(rows)
-        return cls(cleaned, loadable_visits(cleaned))
+        return cls(clean(rows), with_defaults(clean(loadable_rows(rows))))
 
     def details(self, *members: Member) -> DataFrame:
         """Each visit with its bill and the given members, whose names stand in for their keys."""
