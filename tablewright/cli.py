@@ -241,6 +241,22 @@ def list_tables(spark: SparkSession, root: str, check_keys: bool = False) -> Dat
     return row_counts(tables) if tables else None
 
 
+@_command
+def compact(spark: SparkSession, root: str, table: str) -> None:
+    """Rewrite a TABLE that many appends have left in small files."""
+    tables = TableSet(spark, root)
+    spec = tables.specs[table]
+    tables.replace(spec, tables[table].hint("rebalance", *spec.partition_by))
+    tables.publish()
+
+
+@_command
+def unused_folders(spark: SparkSession, root: str) -> None:
+    """Print the data folders under ROOT that its latest version does not read."""
+    for folder in TableSet(spark, root).unused_folders():
+        print(folder)
+
+
 @_command
 def drop_tables(spark: SparkSession, root: str) -> None:
     """Publish a version of ROOT without tables. No file is deleted."""

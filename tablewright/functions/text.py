@@ -29,8 +29,3 @@ def has_prefix(text: Column, prefix: str) -> Column:
 def parse_flag(text: Column, word: str) -> Column:
     """True for ``word`` in any ASCII case and false for other text. Null stays null."""
     return matches(text, f"(?i:{re.escape(word)})")
-
-
-def first_label(conditions: dict[str, Column]) -> Column:
-    """The label of the first condition that is true, or null if none is."""
-    return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])

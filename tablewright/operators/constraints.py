@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.functions.text import quoted
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack, summarize
@@ -55,7 +56,7 @@ def rule_violations(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Values of a unique key that repeat, with their ``occurrences``. Nulls never conflict."""
-    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("occurrences"))
+    counted = rows.where(present(*key)).groupBy(*key).agg(F.count("*").alias("occurrences"))
     return counted.where(F.col("occurrences") > 1)
 
 
@@ -64,7 +65,7 @@ def orphans(
 ) -> DataFrame:
     """The children whose ``columns`` are no parent's ``key``. Any null among the columns passes."""
     unknown = Lookup(parents.select(*key).toDF(*columns), columns, "anti")
-    return look_up(children.dropna(subset=list(columns)), unknown).select(children.columns)
+    return look_up(children.where(present(*columns)), unknown)
 
 
 def key_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
@@ -82,7 +83,8 @@ def key_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec])
             types = tuple(spec.schema[name].dataType for name in columns)
             mentions[types].append(f"struct({holds} AS holds, '{owner}' AS table_name, {parts})")
         for types, entries in mentions.items():
-            scans[types].append(tables[spec.name].selectExpr(f"inline(array({', '.join(entries)}))"))
+            one_row_each = f"inline(array({', '.join(entries)}))"
+            scans[types].append(tables[spec.name].selectExpr(one_row_each))
     return stack(_unless_held_once(stack(frames)) for frames in scans.values())
 
 

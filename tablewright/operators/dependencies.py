@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.functions.text import quoted
 
 
@@ -12,7 +13,7 @@ def dependency_violations(
     rows: DataFrame, determinant: str, dependents: Sequence[str]
 ) -> DataFrame:
     """The non-null values of ``determinant`` that occur with several tuples of ``dependents``."""
-    variants = rows.dropna(subset=[determinant]).groupBy(determinant, *dependents).count()
+    variants = rows.where(present(determinant)).groupBy(determinant, *dependents).count()
     values = variants.groupBy(F.col(determinant).alias("determinant_value")).agg(
         F.count("*").alias("variants"), F.sum("count").alias("row_count")
     )

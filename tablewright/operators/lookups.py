@@ -1,17 +1,26 @@
 """Joins of many rows to tables of members, where one member may own a large share of the rows.
 
-A table that Spark estimates to be within ``spark.sql.autoBroadcastJoinThreshold`` is joined as it
-is, and Spark broadcasts it. A larger one must be shuffled, which would send all rows of a hot key
-to one task. So the hot keys are found in a sample and salted: their rows are spread over all
-partitions, and only their members are copied to each. The sample never affects the result.
+"Small" means that Spark estimates a side to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+- A small table is joined as it is, and Spark broadcasts it.
+- With small rows, such as one batch of a stream, the table is first cut down to their keys. It
+  is then scanned but not shuffled.
+- Otherwise both sides are shuffled, which would send all rows of a hot key to one task. So hot
+  keys are found in a sample and salted: their rows are spread over all partitions, and only their
+  members are copied to each. The sample never affects the result.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
+from tablewright.functions.text import quoted
+from tablewright.sources.scratch import materialize
+
 # A key is hot from this share of the rows, so no lookup has more than 100 hot keys.
 HOT_SHARE = 0.01
 
@@ -41,30 +50,38 @@ def among(table: DataFrame, *on: str) -> Lookup:
 
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Apply the lookups in order. One sample of ``rows``, which has all their keys, serves all."""
-    spark = rows.sparkSession
-    shuffled = [position for position, lookup in enumerate(lookups) if not is_small(lookup.table)]
-    hot = {}
-    if shuffled and not rows.isStreaming and not is_small(rows):
-        found = _hot_keys(rows, [lookups[position].on for position in shuffled])
-        hot = {position: keys for position, keys in zip(shuffled, found, strict=True) if keys}
-    if hot:
-        # The input partition is a salt that separates copies, and is the same when a task reruns.
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.withColumn("_origin", F.spark_partition_id() % salts)
-    for position, (table, on, how, match_nulls) in enumerate(lookups):
-        if position not in shuffled and not match_nulls:
-            rows = rows.join(table, list(on), how)
+    """Apply the lookups in order. ``rows`` must have the keys of all, so one sample serves all."""
+    large = {place: lookup.on for place, lookup in enumerate(lookups) if not is_small(lookup.table)}
+    few_rows = bool(large) and is_small(rows)
+    hot = _hot_keys(rows, large) if large and not few_rows else {}
+    # The input partition is a salt that separates even copies, and is the same if a task reruns.
+    joined = rows.withColumn("_origin", F.spark_partition_id()) if hot else rows
+    for place, (table, on, how, match_nulls) in enumerate(lookups):
+        if place not in large and not match_nulls:
+            joined = joined.join(table, list(on), how)
             continue
         if not match_nulls:
-            table = table.dropna(subset=list(on))
-        if position in hot:
-            is_hot = F.xxhash64(*on).isin(hot[position])
-            copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            rows = rows.withColumn("_salt", F.when(is_hot, F.col("_origin")).otherwise(0))
-            table, on = table.withColumn("_salt", F.explode(copies)), [*on, "_salt"]
-        rows = join_null_safe(rows, table, on, how).drop("_salt")
-    return rows.drop("_origin")
+            table = table.where(present(*on))
+        if place in large and few_rows:
+            table = join_null_safe(table, rows.select(*on), on, "semi")
+        if place in hot:
+            joined = _join_salted(joined, table, on, how, hot[place])
+        else:
+            joined = join_null_safe(joined, table, on, how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_origin")]
+    return joined.selectExpr(*map(quoted, rows.columns + added))
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_hashes: list[int]
+) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*on).isin(hot_hashes), partitions).otherwise(1)
+    # Equal numbers of different types hash differently.
+    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    salted = rows.withColumn("_salt", F.col("_origin") % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -85,15 +102,20 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each of the ``keys``, the hashes of its hot values."""
-    hashes = F.array(*[F.xxhash64(*columns) for columns in keys], F.lit(0))
+def measured(table: DataFrame) -> DataFrame:
+    """A table that may be far smaller than Spark estimates, written out so its size is known."""
+    return table if is_small(table) else materialize(table)
+
+
+def _hot_keys(rows: DataFrame, keys: Mapping[int, Sequence[str]]) -> dict[int, list[int]]:
+    """The hashes of the hot values of each of the ``keys`` that has any."""
+    hashes = F.array(F.lit(0), *[F.xxhash64(*columns) for columns in keys.values()])
     sampled = rows.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes).alias("key", "hash"))
-    # The constant at the end occurs in every row, so the greatest count is the sample's size.
-    most = round(len(keys) / HOT_SHARE) + 1
-    top = sampled.groupBy("key", "hash").count().orderBy(F.desc("count")).take(most)
-    least = max(_MIN_SAMPLED_ROWS, HOT_SHARE * top[0]["count"]) if top else 0
-    return [
-        [value for key, value, count in top if key == position and count >= least]
-        for position in range(len(keys))
-    ]
+    counts = sampled.groupBy("key", "hash").count().orderBy(F.desc("count"), "key")
+    # The leading constant is in every row, so the first count is the size of the sample.
+    top = counts.take(1 + round(len(keys) / HOT_SHARE))
+    hot = defaultdict(list)
+    for key, value, count in top[1:]:
+        if count >= max(_MIN_SAMPLED_ROWS, HOT_SHARE * top[0]["count"]):
+            hot[list(keys)[key - 1]].append(value)
+    return hot

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import Lookup, join_null_safe, look_up
+from tablewright.operators.lookups import first_match, look_up
 from tablewright.operators.ordered import Numbered, number_rows
 
 
@@ -40,10 +40,8 @@ def find_or_create(
     A mention takes the lowest key of the members it matches. The others are created, with keys
     that continue from ``after`` in the given order, as if the rows had been stored one by one.
     """
-    # Narrowing the members first means that a small batch scans them but need not shuffle them.
-    mentioned = Lookup(mentions.select(*match_on), match_on, "semi", match_nulls=True)
-    found = look_up(members, mentioned).groupBy(*match_on).agg(F.min(key).alias("_found"))
-    matched = join_null_safe(mentions, found, match_on, "left")
+    found = first_match(members.withColumnRenamed(key, "_found"), match_on, "_found")
+    matched = look_up(mentions, found._replace(match_nulls=True))
     created = F.col("_found").isNull()
     numbered = number_rows(matched, [~created, order], "_next", after).rows
     keyed = numbered.withColumns({key: F.coalesce("_found", "_next"), "created": created})

@@ -79,7 +79,8 @@ def estimate_quantiles(
     long_rows = rows.where(F.abs(amount) >= too_long)
     exact = materialize(long_rows.groupBy(group, as_double.alias("_double")).agg(F.min(amount)))
     for name in quantiles:
-        restored = join_null_safe(estimates, exact.toDF(group, name, "_exact"), [group, name], "left")
+        on = [group, name]
+        restored = join_null_safe(estimates, exact.toDF(*on, "_exact"), on, "left")
         value = F.coalesce("_exact", F.col(name).try_cast(kind))
         estimates = restored.withColumn(name, value).drop("_exact")
     return estimates

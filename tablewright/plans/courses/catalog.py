@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import first_label
+from tablewright.functions.conditions import first_label, present
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import row_counts, stack
@@ -93,7 +93,7 @@ def author_candidates(modules: DataFrame, chosen: DataFrame) -> DataFrame:
     entries = _entries(modules, "authors").select(fields).distinct()
     reason = first_label(
         {
-            "missing_value": F.greatest(*[F.col(name).isNull() for name in fields]),
+            "missing_value": ~present(*fields),
             "unknown_level": ~F.col("exp_id").isin(*LEVELS),
             "repeated_author_id": F.col("_found").isNull(),
         }

@@ -75,7 +75,8 @@ STUDY_LEVELS = f"""{_PATHS}, blocked AS (
 ), open_edges AS (
     SELECT * FROM edges ANTI JOIN blocked USING (subject, module_number)
 ), chains(subject, module_number, level) AS (
-    SELECT subject, module_number, 1 FROM course_modules ANTI JOIN blocked USING (subject, module_number)
+    SELECT subject, module_number, 1
+    FROM course_modules ANTI JOIN blocked USING (subject, module_number)
     UNION
     SELECT e.subject, e.module_number, level + 1
     FROM chains c JOIN open_edges e

@@ -56,9 +56,9 @@ def prerequisites_by_subject(modules: DataFrame, prerequisites: DataFrame) -> Da
 
 
 def _edges(prerequisites: DataFrame) -> DataFrame:
-    required = [F.col(name).alias(key) for name, key in zip(PREREQUISITE_KEY, MODULE_KEY, strict=True)]
-    return prerequisites.select(
-        F.struct(*MODULE_KEY).alias("source"), F.struct(*required).alias("target")
+    return prerequisites.selectExpr(
+        "struct(subject, module_number) AS source",
+        "struct(prereq_subject AS subject, prereq_number AS module_number) AS target",
     )
 
 

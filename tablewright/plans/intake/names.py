@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import first_label
 from tablewright.functions.dates import parse_day_first
-from tablewright.functions.text import first_label
 
 EXTENSIONS = ("xml", "csv", "json")
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import first_label
+from tablewright.functions.conditions import first_label
 from tablewright.operators.lookups import Lookup, is_small, look_up
 from tablewright.operators.reshape import stack
 from tablewright.plans.intake.names import parse_names, target
@@ -65,7 +65,7 @@ def take_in(store: TableSet, files: DataFrame) -> None:
     run_no = store.counters.get("run_no", 0) + 1
     with scratch_scope(store.spark):
         judged = materialize(_judge(store, files)).withColumn("run_no", F.lit(run_no))
-        status = F.col("status")
+        status, reason = F.col("status"), F.coalesce("problem", "status")
         rejected = judged.where(status.isin("invalid", "collision"))
         report = judged.groupBy("run_no", "status").agg(
             F.count("*").alias("files"), F.sum("file_bytes").alias("total_bytes")
@@ -73,7 +73,7 @@ def take_in(store: TableSet, files: DataFrame) -> None:
         concurrently(
             store.spark,
             partial(_add_documents, store, files, judged.where(status == "stored")),
-            partial(store.append, REJECTED_FILE, rejected.withColumn("reason", F.coalesce("problem", status))),
+            partial(store.append, REJECTED_FILE, rejected.withColumn("reason", reason)),
             partial(store.append, RUN_REPORT, report),
         )
     store.counters["run_no"] = run_no
@@ -101,8 +101,8 @@ def _judge(store: TableSet, files: DataFrame) -> DataFrame:
             "collision": F.lit(True),
         }
     )
-    holders = Lookup(smallest.join(stored, "target", "left"), ["target"])
-    return look_up(digests(named), holders).withColumn("status", status).drop("holder", "smallest")
+    judged = look_up(digests(named), Lookup(smallest, ["target"]), Lookup(stored, ["target"]))
+    return judged.withColumn("status", status).drop("holder", "smallest")
 
 
 def _add_documents(store: TableSet, files: DataFrame, winners: DataFrame) -> None:

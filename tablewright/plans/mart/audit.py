@@ -72,7 +72,7 @@ def repeated_countries(locations: DataFrame) -> DataFrame:
 
 
 def _trial_load(sources: Sources, calendar: Calendar) -> DataFrame:
-    return with_dimension_keys(all_sales(sources), preview_dimensions(sources), calendar)
+    return with_dimension_keys(all_sales(sources), preview_dimensions(sources, calendar=calendar))
 
 
 def dropped_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

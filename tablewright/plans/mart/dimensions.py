@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.functions.dates import day_key
 from tablewright.operators.members import first_mentions
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.reshape import stack
 from tablewright.plans.mart.model import (
+    DEFAULT_CALENDAR,
     DIM_CUSTOMER,
     DIM_LOCATION,
     DIM_PRODUCT,
@@ -32,14 +34,14 @@ def location_members(sources: Sources) -> DataFrame:
     """Film addresses, which households share, and the addresses of music customers."""
     details = ["address", "city", "postal_code"]
     film = first_mentions(sources.film_customers, ["address_id", "country"], details, "customer_id")
-    music = sources.music_customers.dropna(subset=["address"])
+    music = sources.music_customers.where(present("address"))
     state = F.col("state_name").alias("state_province")
     return stack(
         [
             film.select(*_origin(FILM, "address_id"), *details, "country"),
             music.select(*_origin(MUSIC, "customer_id"), *details, "country", state),
         ]
-    ).dropna(subset=["country"])
+    ).where(present("country"))
 
 
 def customer_members(sources: Sources) -> DataFrame:
@@ -122,9 +124,12 @@ PRODUCT = Dimension(DIM_PRODUCT, product_members, "source_product_id", ["categor
 CONFORMED = (LOCATION, CUSTOMER, PRODUCT)
 
 
-def preview_dimensions(sources: Sources, load_time: datetime | None = None) -> dict[str, DataFrame]:
-    """The ``preview`` of each conformed dimension, by table name."""
-    return {dimension.table.name: dimension.preview(sources, load_time) for dimension in CONFORMED}
+def preview_dimensions(
+    sources: Sources, load_time: datetime | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> dict[str, DataFrame]:
+    """The calendar and the ``preview`` of each conformed dimension, by table name."""
+    previews = {each.table.name: each.preview(sources, load_time) for each in CONFORMED}
+    return {**previews, DIM_TIME.name: calendar_days(sources.films.sparkSession, calendar)}
 
 
 def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:

@@ -5,13 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.functions.dates import day_key
-from tablewright.operators.lookups import Lookup, among, first_match, look_up
+from tablewright.operators.lookups import Lookup, among, first_match, look_up, measured
+from tablewright.operators.reshape import stack
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_CUSTOMER,
     DIM_LOCATION,
     DIM_PRODUCT,
+    DIM_TIME,
     FILM,
     MUSIC,
     Calendar,
@@ -21,9 +24,9 @@ from tablewright.plans.mart.model import (
 DIMENSION_KEYS = ("customer_key", "product_key", "location_key", "time_key")
 
 
-def _rentals(payments: DataFrame) -> DataFrame:
-    rentals = payments.where(F.col("rental_id").isNotNull() & F.col("film_id").isNotNull())
-    return rentals.selectExpr(
+def _film_sales(payments: DataFrame) -> DataFrame:
+    """One unit per payment for a traceable rental. Fees are no sales."""
+    return payments.where(present("rental_id", "film_id")).selectExpr(
         f"'{FILM}' AS source_system",
         "CAST(payment_id AS string) AS source_transaction_id",
         "CAST(payment_date AS date) AS transaction_date",
@@ -34,16 +37,7 @@ def _rentals(payments: DataFrame) -> DataFrame:
     )
 
 
-def _home_country(customers: DataFrame) -> Lookup:
-    return Lookup(customers.select("customer_id", "country").dropna(), ["customer_id"], "inner")
-
-
-def film_sales(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """One unit per payment for a traceable rental, in the customer's country. Fees are no sales."""
-    return look_up(_rentals(payments), _home_country(customers))
-
-
-def music_sales(invoice_lines: DataFrame) -> DataFrame:
+def _music_sales(invoice_lines: DataFrame) -> DataFrame:
     """Every invoice line, in its billing country. Its amount is one unit's price, not the total."""
     return invoice_lines.selectExpr(
         f"'{MUSIC}' AS source_system",
@@ -57,35 +51,50 @@ def music_sales(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
+def _home_country(film_customers: DataFrame) -> Lookup:
+    located = film_customers.select("customer_id", "country").where(present("country"))
+    return Lookup(located, ["customer_id"], "inner")
+
+
+def booked_sales(sources: Sources) -> DataFrame:
+    """The sales of both systems, those of films still without a country. Works on streams too."""
+    return stack([_music_sales(sources.music_invoice_lines), _film_sales(sources.film_payments)])
+
+
+def with_film_countries(booked: DataFrame, film_customers: DataFrame) -> DataFrame:
+    """Give each film sale its customer's country. One that gets none is not extracted."""
+    is_film = F.col("source_system") == FILM
+    film = look_up(booked.where(is_film).drop("country"), _home_country(film_customers))
+    return booked.where(~is_film).unionByName(film)
+
+
 def all_sales(sources: Sources) -> DataFrame:
-    """The sales of both systems, before any dimension is looked up. Works on streams as well."""
-    film = film_sales(sources.film_payments, sources.film_customers)
-    return music_sales(sources.music_invoice_lines).unionByName(film)
+    """The sales of both systems in one layout, before any dimension is looked up."""
+    return with_film_countries(booked_sales(sources), sources.film_customers)
 
 
-def with_dimension_keys(
-    sales: DataFrame, dimensions: Mapping[str, DataFrame], calendar: Calendar
-) -> DataFrame:
+def with_dimension_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the four keys, and ``missing_keys``: the names of those not found, or null.
 
     A film has a member per category and a country many locations. Taking the lowest key of each
     keeps one row per sale, where a plain join would multiply the revenue.
     """
-
-    def members(table: str, id_column: str, sales_column: str) -> DataFrame:
-        return dimensions[table].withColumn(sales_column, F.col(id_column).cast("bigint"))
-
-    customers = members(DIM_CUSTOMER.name, "source_customer_id", "customer_id")
-    products = members(DIM_PRODUCT.name, "source_product_id", "product_id")
-    by_customer = ["customer_id", "source_system"]
+    customers = dimensions[DIM_CUSTOMER.name].selectExpr(
+        "CAST(source_customer_id AS bigint) AS customer_id", "source_system", "customer_key"
+    )
+    products = dimensions[DIM_PRODUCT.name].selectExpr(
+        "CAST(source_product_id AS bigint) AS product_id", "source_system", "product_key"
+    )
+    days = dimensions[DIM_TIME.name].selectExpr("full_date AS transaction_date", "time_key")
+    locations = dimensions[DIM_LOCATION.name]
+    places = first_match(locations, ["country", "source_system"], "location_key")
     keyed = look_up(
         sales,
-        Lookup(customers.select(*by_customer, "customer_key"), by_customer),
+        Lookup(customers, ["customer_id", "source_system"]),
         first_match(products, ["product_id", "source_system"], "product_key"),
-        first_match(dimensions[DIM_LOCATION.name], ["country", "source_system"], "location_key"),
+        Lookup(measured(places.table), places.on),
+        Lookup(days, ["transaction_date"]),
     )
-    day = F.col("transaction_date")
-    keyed = keyed.withColumn("time_key", F.when(calendar.covers(day), day_key(day)))
     missing = F.concat_ws(",", *[F.when(F.col(key).isNull(), key) for key in DIMENSION_KEYS])
     return keyed.withColumn("missing_keys", F.nullif(missing, F.lit("")))
 
@@ -97,16 +106,16 @@ def loadable_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> D
     """
     day = F.col("transaction_date")
     film = look_up(
-        _rentals(sources.film_payments).where(calendar.covers(day)),
+        _film_sales(sources.film_payments).where(calendar.covers(day)),
         among(sources.films.withColumnRenamed("film_id", "product_id"), "product_id"),
         _home_country(sources.film_customers),
     )
-    countries = sources.music_customers.dropna(subset=["address"]).select("country").distinct()
+    countries = sources.music_customers.where(present("address")).select("country").distinct()
     music = look_up(
-        music_sales(sources.music_invoice_lines).where(calendar.covers(day)),
-        among(sources.music_customers, "customer_id"),
+        _music_sales(sources.music_invoice_lines).where(calendar.covers(day)),
+        among(measured(countries), "country"),
         among(sources.music_tracks.withColumnRenamed("track_id", "product_id"), "product_id"),
-        among(countries, "country"),
+        among(sources.music_customers, "customer_id"),
     )
     return (
         film.unionByName(music)

@@ -47,7 +47,7 @@ def load_star(
 
     concurrently(
         star.spark,
-        lambda: append_sales(star, all_sales(sources), calendar),
+        lambda: append_sales(star, all_sales(sources)),
         lambda: report(LOAD_COUNTS, audit.load_counts(star, sources)),
         lambda: report(REPEATED_COUNTRIES, audit.repeated_countries(star[DIM_LOCATION.name])),
     )
@@ -76,9 +76,7 @@ def replace_dimensions(
         )
 
 
-def append_sales(
-    star: TableSet, sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataFrame:
+def append_sales(star: TableSet, sales: DataFrame) -> DataFrame:
     """Add conformed sales to the star and return the new facts. The caller publishes.
 
     Sales that miss a key go to ``dropped_sales``. Facts are numbered in date order, which also
@@ -88,7 +86,7 @@ def append_sales(
     order = [dropped, "transaction_date", "source_system", "source_transaction_id"]
     last_id = star.counters.get("sales_fact_id", 0)
     with scratch_scope(star.spark):
-        keyed = with_dimension_keys(sales, star, calendar)
+        keyed = with_dimension_keys(sales, star)
         numbered = number_rows(keyed, order, "sales_fact_id", last_id)
         facts = numbered.rows.where(~dropped).withColumn("sale_year", F.year("transaction_date"))
         added, _ = concurrently(

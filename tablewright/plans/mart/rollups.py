@@ -111,7 +111,8 @@ def estimated_customers(facts: DataFrame) -> DataFrame:
 
 def add_to_monthly_revenue(monthly: DataFrame, facts: DataFrame) -> DataFrame:
     """The monthly table with further facts counted in, each in its own month however late."""
-    additions = facts.groupBy(F.trunc("transaction_date", "MONTH").alias("month_start"), *_MARKET).agg(
+    month = F.trunc("transaction_date", "MONTH").alias("month_start")
+    additions = facts.groupBy(month, *_MARKET).agg(
         F.sum("amount").alias("total_revenue"),
         F.sum("quantity").alias("total_units"),
         F.count("*").alias("transaction_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.lookups import Lookup, look_up
-from tablewright.plans.mart.dimensions import calendar_days, preview_dimensions
+from tablewright.plans.mart.dimensions import preview_dimensions
 from tablewright.plans.mart.facts import loadable_sales
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
@@ -32,8 +32,7 @@ def preview_star(
     films = sources.films.withColumn("categories", F.array(F.array_min("categories")))
     return {
         SALES_FACTS.name: loadable_sales(sources, calendar),
-        **preview_dimensions(sources._replace(films=films), load_time),
-        DIM_TIME.name: calendar_days(films.sparkSession, calendar),
+        **preview_dimensions(sources._replace(films=films), load_time, calendar),
     }
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.functions.text import has_prefix
 from tablewright.operators.lookups import among, look_up
 from tablewright.plans.orders.model import OrderBook
@@ -23,7 +24,7 @@ def orders_per_customer(book: OrderBook) -> DataFrame:
 
 def orders_per_shipper(book: OrderBook) -> DataFrame:
     """The number of orders that each shipper delivered, by name."""
-    shipped = book.orders.dropna(subset=["shipper_name"]).groupBy("shipper_name")
+    shipped = book.orders.where(present("shipper_name")).groupBy("shipper_name")
     return shipped.agg(F.count("*").alias("total_orders")).orderBy("shipper_name")
 
 

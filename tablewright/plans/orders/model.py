@@ -41,9 +41,10 @@ def read_order_book(spark: SparkSession, folder: str) -> OrderBook:
         return read_input(spark, folder, name).selectExpr(*columns)
 
     def with_country(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("country", F.try_element_at(countries, "nation_id")).drop("nation_id")
+        country = F.try_element_at(countries, "nation_id")
+        return rows.withColumn("country", country).drop("nation_id")
 
-    # This layout has 25 nations at any scale. Unlike a join, a map costs nothing where it is unused.
+    # This layout has 25 nations at any scale. Unlike a join, a map costs nothing when unused.
     nations = table("nation", "struct(n_nationkey, n_name) AS entry")
     countries = nations.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
     customers = table("customer", "c_custkey", "c_name", "c_nationkey")

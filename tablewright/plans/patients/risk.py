@@ -1,13 +1,11 @@
 """Diabetes risk, learned from the other health characteristics by logistic regression."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import within
 from tablewright.sources.scratch import materialize, scratch_scope
 
 # The values that a complete record may have, in the order of the model's coefficients.
@@ -28,8 +26,7 @@ PENALTY = 0.0005
 
 
 def _complete(patients: DataFrame) -> DataFrame:
-    in_range = [F.col(name).between(*bounds) for name, bounds in FEATURE_RANGES.items()]
-    return patients.where(reduce(and_, in_range))
+    return patients.where(within(FEATURE_RANGES))
 
 
 def _labelled() -> Column:

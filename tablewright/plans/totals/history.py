@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.operators.ordered import previous_value, running_total
 from tablewright.plans.totals.lines import is_snapshot, line_worth, state_after_change
 
@@ -32,7 +33,7 @@ def total_history(changes: DataFrame) -> DataFrame:
     )
     moves = steps.select("change_id", "snapshot", F.inline(F.array(gain, loss)))
     totals = running_total(
-        moves.dropna(subset=["employee_id"]), "employee_id", "change_id", "delta", "total_sold"
+        moves.where(present("employee_id")), "employee_id", "change_id", "delta", "total_sold"
     )
     return totals.where(~F.col("snapshot")).select(
         "change_id",

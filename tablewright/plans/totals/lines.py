@@ -28,10 +28,11 @@ def is_snapshot() -> Column:
 
 
 def state_after_change() -> list[Column]:
-    """The columns of the state that a change leaves its line in. All fields are null unless live."""
+    """The state that a change leaves its line in, as columns. All fields are null unless live."""
     live = (F.col("op") != "delete") & F.col("new_row").isNotNull()
     fields = [F.when(live, F.col("new_row")[name]).alias(name) for name in LINE_FIELDS]
-    return [F.col("line_id"), *fields, F.col("change_id").alias("last_change_id"), live.alias("live")]
+    change = F.col("change_id").alias("last_change_id")
+    return [F.col("line_id"), *fields, change, live.alias("live")]
 
 
 def line_worth() -> Column:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.operators.reshape import stack
 from tablewright.plans.orders.model import OrderBook
 from tablewright.plans.orders.sales import revenue_per_employee
@@ -63,7 +64,7 @@ def _moved(totals: DataFrame, states: DataFrame, changes: DataFrame) -> DataFram
     ]
     return (
         stack(entry.toDF(*totals.columns) for entry in entries)
-        .dropna(subset=["employee_id"])
+        .where(present("employee_id"))
         .groupBy("employee_id")
         .agg(F.sum("total_sold").alias("total_sold"), F.sum("live_lines").alias("live_lines"))
     )

@@ -31,10 +31,9 @@ def employee_totals_maintain(spark: SparkSession, folder: str) -> DataFrame:
     before = tables[EMPLOYEE_TOTAL.name].select("employee_id", F.col("total_sold").alias("before"))
     apply_changes(tables, feed.where(~is_snapshot()))
     tables.publish()
-    return (
-        tables[EMPLOYEE_TOTAL.name]
-        .join(before, "employee_id", "left")
-        .select("employee_id", F.zeroifnull("before").alias("total_before"), "total_sold", "live_lines")
+    after = tables[EMPLOYEE_TOTAL.name].join(before, "employee_id", "left")
+    return after.select(
+        "employee_id", F.zeroifnull("before").alias("total_before"), "total_sold", "live_lines"
     )
 
 

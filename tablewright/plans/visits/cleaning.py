@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import first_label
 from tablewright.functions.dates import (
     century_back_if_after,
     parse_clock_time,
@@ -12,7 +13,7 @@ from tablewright.functions.dates import (
     parse_month_first,
 )
 from tablewright.functions.numbers import parse_amount, parse_integer
-from tablewright.functions.text import blank_to_null, first_label, parse_flag
+from tablewright.functions.text import blank_to_null, parse_flag
 from tablewright.sources.inputs import VISIT_TEXT_COLUMNS
 
 # What the file writes when there was no server, and when nobody counted the party.

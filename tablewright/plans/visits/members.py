@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.operators.lookups import Lookup, first_match, look_up
 from tablewright.operators.members import distinct_members
 from tablewright.operators.ordered import Numbered
@@ -27,7 +28,7 @@ def member_table(cleaned: DataFrame, member: Member) -> Numbered:
     Every row counts, also one that will not load. A name whose details change over time becomes
     several members.
     """
-    mentions = cleaned.dropna(subset=[member.identifier])
+    mentions = cleaned.where(present(member.identifier))
     if member.placeholder is None:
         return distinct_members(mentions, member.attributes, "visit_id", member.key)
     found = distinct_members(mentions, member.attributes, "visit_id", member.key, UNKNOWN_KEY)
@@ -67,9 +68,11 @@ def all_matches(cleaned: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
         "server": tables["server"].where(F.col(SERVER.key) != UNKNOWN_KEY),
     }
     visits = cleaned.select("visit_id", *[member.identifier for member in members]).distinct()
+
+    def matches(member: Member) -> Lookup:
+        keys = candidates[member.table.name].select(member.identifier, member.key)
+        return Lookup(keys, [member.identifier])
+
     # The lookups that can multiply rows come last.
-    lookups = [
-        Lookup(candidates[member.table.name].select(member.identifier, member.key), [member.identifier])
-        for member in reversed(members)
-    ]
-    return look_up(visits, *lookups).select("visit_id", *[member.key for member in members])
+    matched = look_up(visits, *map(matches, reversed(members)))
+    return matched.select("visit_id", *[member.key for member in members])

@@ -1,4 +1,4 @@
-"""Revenue reports on visits. Revenue is food plus alcohol; tips and discounts are not part of it."""
+"""Revenue reports on visits. Revenue is food plus alcohol, without tips or discounts."""
 
 from collections.abc import Mapping
 

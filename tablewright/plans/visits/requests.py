@@ -9,10 +9,11 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import blank_to_null, first_label
+from tablewright.functions.conditions import first_label, present
+from tablewright.functions.text import blank_to_null
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.members import find_or_create, first_mentions
 from tablewright.operators.ordered import number_rows
@@ -135,7 +136,6 @@ def _validate(
         database.read_or_empty(log).select("request_id")
         for log in (STORED_REQUEST, REJECTED_REQUEST)
     )
-    fresh = distinct_requests(requests, call_kind).join(seen, "request_id", "anti")
     keys = [member.key for member in keyed]
     found = [f"_{key}" for key in keys]
     known = [
@@ -144,19 +144,17 @@ def _validate(
     ]
     status = first_label(
         {
-            "missing_value": _any_null(*keys, *_ALWAYS_REQUIRED, *also_required),
+            "missing_value": ~present(*keys, *_ALWAYS_REQUIRED, *also_required),
             "negative_wait": F.col("wait_time") < 0,
-            "unknown_key": _any_null(*found),
+            "unknown_key": ~present(*found),
         }
     )
-    judged = materialize(look_up(fresh, *known).withColumn("status", status).drop(*found))
+    unseen = Lookup(seen, ["request_id"], "anti")
+    fresh = look_up(distinct_requests(requests, call_kind), unseen, *known)
+    judged = materialize(fresh.withColumn("status", status).drop(*found))
     return judged.where(F.col("status").isNull()), judged.where(F.col("status").isNotNull())
 
 
-def _any_null(*names: str) -> Column:
-    return F.greatest(*[F.col(name).isNull() for name in names])
-
-
 def _add_members(database: TableSet, accepted: DataFrame, naming: _Naming) -> Lookup:
     """Append the members that no request finds, and return a lookup of every member named."""
     member, match_on = naming.member, naming.match_on

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.members import first_mentions
 from tablewright.plans.visits.cleaning import clean, loadable_rows, with_defaults
@@ -88,7 +89,7 @@ class FileVisits:
 
     def _first_mentions(self, member: Member) -> Lookup:
         """A name's first mention is the member that a load would match its visits to."""
-        mentions = self.cleaned.dropna(subset=[member.identifier])
+        mentions = self.cleaned.where(present(member.identifier))
         named = mentions.where(F.col(member.name) != UNKNOWN)
         first = first_mentions(named, [member.name], member.details, "visit_id")
         return Lookup(first.withColumnRenamed("visit_id", member.key), [member.name])

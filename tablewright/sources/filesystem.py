@@ -18,6 +18,13 @@ def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """The parent's name and own name of everything that matches a glob."""
+    system, location = locate(spark, pattern)
+    paths = [status.getPath() for status in system.globStatus(location) or []]
+    return [(path.getParent().getName(), path.getName()) for path in paths]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     system, location = locate(spark, path)

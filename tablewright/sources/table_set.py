@@ -87,6 +87,15 @@ class TableSet(Mapping[str, DataFrame]):
         )
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not read: replaced, or left by a stopped job.
+
+        They may be deleted once no job is running and no earlier version is wanted.
+        """
+        used = {folder for folders in self._folders.values() for folder in folders}
+        found = filesystem.names_matching(self.spark, f"{self.root}/*/{_WRITE_ID}=*")
+        return [f"{self.root}/{folder}" for folder in map("/".join, found) if folder not in used]
+
     def _write(self, spec: TableSpec, rows: DataFrame, keep: list[str]) -> DataFrame:
         folder = f"{spec.name}/{_WRITE_ID}=w{uuid4().hex}"
         spec.conform(rows).write.partitionBy(*spec.partition_by).parquet(f"{self.root}/{folder}")

@@ -6,16 +6,11 @@ Their state is the tables they maintain, so none needs a watermark and no row is
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.intake.store import REJECTED_FILE, take_in
-from tablewright.plans.mart.facts import all_sales
+from tablewright.plans.mart.facts import booked_sales, with_film_countries
 from tablewright.plans.mart.load import append_sales
-from tablewright.plans.mart.model import (
-    DEFAULT_CALENDAR,
-    MONTHLY_REVENUE,
-    SALES_FACTS,
-    Calendar,
-    Sources,
-)
+from tablewright.plans.mart.model import MONTHLY_REVENUE, SALES_FACTS, Sources
 from tablewright.plans.mart.rollups import add_to_monthly_revenue
 from tablewright.plans.totals.maintenance import apply_changes
 from tablewright.plans.visits.requests import add_visits_by_name
@@ -37,15 +32,13 @@ def take_in_documents(files: DataFrame, target: str, checkpoint: str) -> DataStr
     """Store arriving files. A name that was rejected before is not rejected a second time."""
 
     def update(store: TableSet, batch: DataFrame) -> None:
-        rejected = store.read_or_empty(REJECTED_FILE)
-        take_in(store, batch.join(rejected, "file_name", "anti"))
+        rejected = store.read_or_empty(REJECTED_FILE).select("file_name")
+        take_in(store, look_up(batch, Lookup(rejected, ["file_name"], "anti")))
 
     return into_tables(files, target, checkpoint, update)
 
 
-def feed_mart(
-    sources: Sources, target: str, checkpoint: str, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataStreamWriter:
+def feed_mart(sources: Sources, target: str, checkpoint: str) -> DataStreamWriter:
     """Add arriving sales to the star at ``target``, and keep its monthly revenue current.
 
     The payments and invoice lines of ``sources`` are streams of sales that the star lacks. Its
@@ -53,9 +46,9 @@ def feed_mart(
     """
 
     def update(star: TableSet, sales: DataFrame) -> None:
-        added = append_sales(star, sales, calendar)
+        added = append_sales(star, with_film_countries(sales, sources.film_customers))
         uncounted = added if MONTHLY_REVENUE.name in star else star[SALES_FACTS.name]
         monthly = add_to_monthly_revenue(star.read_or_empty(MONTHLY_REVENUE), uncounted)
         star.replace(MONTHLY_REVENUE, monthly)
 
-    return into_tables(all_sales(sources), target, checkpoint, update)
+    return into_tables(booked_sales(sources), target, checkpoint, update)

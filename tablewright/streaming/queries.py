@@ -33,7 +33,9 @@ def stream_document_intake(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visits that the requests by name added, after all have streamed into a new database."""
     database, requests = concurrently(
-        spark, lambda: scratch_database(spark, folder), lambda: replay(spark, folder, "visit_requests")
+        spark,
+        lambda: scratch_database(spark, folder),
+        lambda: replay(spark, folder, "visit_requests"),
     )
     drain(jobs.store_visits(requests, database.root, scratch_path(spark, "checkpoint")))
     return request_listing(TableSet(spark, database.root))

@@ -13,8 +13,10 @@ HUGE_ID = 2**63 - 1
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 NAMES = ["Ada", "ada", " Ada", "Bo, Jr.", 'Cy "C"', "D\\e\\", "E\nf", "～", "\U0001f600", ""]
-SHORT_DATES = ["1/2/03", "01/02/03", "12/31/68", "1/1/69", "2/29/00", "2/29/01", "13/1/20", "", None]
-AMOUNTS = ["0", "12.5", "12.50", "-3.0001", "1.23456", "999999999999999.9999", "$5", "1e3", "4\n", None]
+SHORT_DATES = ["1/2/03", "01/02/03", "12/31/68", "1/1/69", "2/29/00"]
+SHORT_DATES += ["2/29/01", "13/1/20", "", None]
+AMOUNTS = ["0", "12.5", "12.50", "-3.0001", "1.23456", "999999999999999.9999"]
+AMOUNTS += ["$5", "1e3", "4\n", None]
 COUNTRIES = ["UPT", "UPT", "upt", "Osk", "Vel", "Wen", "～", "\U0001f600", "", None]
 PRICES = [Decimal("0.99"), Decimal("-4.99"), Decimal("99999999.99"), Decimal("0.00")]
 IDS = [-2, 0, 1, 2, 3, 9, 10, 11, 12, 20, 21, 100, 2**53 + 1, HUGE_ID]

@@ -49,6 +49,20 @@ def test_a_small_table_is_broadcast_without_salting(sales, customers):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_small_batch_cuts_a_large_table_down_before_the_shuffle(spark):
+    table = spark.range(2_000_000).selectExpr("id AS customer", "-id AS balance")
+    batch = frame(spark, "customer bigint", [(7,), (7,), (-1,), (None,)])
+    joined = look_up(batch, Lookup(table, ["customer"]))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert tuples(joined) == [(None, None), (-1, None), (7, -7), (7, -7)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salted_keys_match_across_integer_types(sales, customers):
+    narrow = customers.withColumn("customer", F.col("customer").cast("int"))
+    assert look_up(sales, among(narrow, "customer")).where("customer = 7").count() >= 4_000
+
+
 def test_first_match_never_multiplies_rows(spark):
     members = frame(spark, "name string, key bigint", [("a", 5), ("a", 2), (None, 1)])
     rows = frame(spark, "name string", [("a",), ("a",), ("b",), (None,)])
@@ -64,8 +78,8 @@ def test_members_are_keyed_by_first_appearance(spark):
 
 def test_the_earliest_mention_creates_a_missing_member(spark):
     members = frame(spark, "key bigint, name string", [(1, "old"), (2, None), (3, "old")])
-    rows = [(4, "new", "second"), (3, "new", "first"), (2, "old", ""), (1, "zed", ""), (5, None, "")]
-    requests = frame(spark, "id int, name string, note string", rows)
+    rows = [(4, "new", "second"), (3, "new", "first"), (2, "old", ""), (1, "zed", "")]
+    requests = frame(spark, "id int, name string, note string", [*rows, (5, None, "")])
     mentions = first_mentions(requests, ["name"], ["note"], "id")
     keyed = find_or_create(mentions, members, ["name"], "id", "key", after=3)
     assert tuples(keyed.rows, "key", "name", "note", "created") == [

@@ -42,7 +42,8 @@ def test_estimated_customers_are_close_to_the_exact_counts(spark, folder):
     exact = f"""SELECT time_level, time_key, country, source_system, transaction_count,
         customer_count FROM ({duckdb_sql.TIME_ROLLUP}) WHERE time_level <> 'DAY'"""
     estimated = tuples(queries.approx_customer_rollup(spark, folder))
-    for ours, theirs in zip(estimated, sorted(duckdb_over(folder).sql(exact).fetchall()), strict=True):
+    counted = sorted(duckdb_over(folder).sql(exact).fetchall())
+    for ours, theirs in zip(estimated, counted, strict=True):
         assert ours[:5] == theirs[:5] and ours[5] == pytest.approx(theirs[5], rel=0.03)
 
 
@@ -108,7 +109,7 @@ def test_extracts_are_built_from_the_systems_normalized_tables(spark):
         "language": ("language_id int, name string", [(1, "Oskan")]),
         "category": ("category_id int, name string", [(1, "Drama")]),
         "film_category": ("film_id int, category_id int", [(5, 1)]),
-        "film": ("film_id int, title string, language_id int, length int", [(5, "Dune Sea", 1, 90)]),
+        "film": ("film_id int, title string, language_id int, length int", [(5, "Tides", 1, 90)]),
         "inventory": ("inventory_id int, film_id int", [(6, 5)]),
         "rental": ("rental_id int, inventory_id int, customer_id int", [(7, 6, 4)]),
         "payment": (

@@ -12,7 +12,8 @@ from tests.support import frame, tuples
 
 
 def test_dependencies_are_the_same_with_and_without_fingerprints(spark):
-    rows = [("1", "x", "p", None), ("1", "x", None, ""), ("2", "x", "q", None), ("", "y", "q", None)]
+    rows = [("1", "x", "p", None), ("1", "x", None, ""), ("2", "x", "q", None)]
+    rows.append(("", "y", "q", None))
     table = frame(spark, "id string, name string, `pay.rate` string, blank string", rows)
     found = tuples(discover_dependencies(table, table.columns))
     assert found == tuples(discover_dependencies(table, table.columns, fingerprints=False))

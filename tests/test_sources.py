@@ -113,8 +113,9 @@ def test_a_divided_extract_reads_each_row_once(spark, database, ids):
 
 def test_rental_payments_are_chosen_inside_the_database(spark, database):
     late = datetime(2024, 12, 31, 23, 59, 59)
-    payments = [(2**53 + 1, None, 1, None, Decimal("-0.01"), late), (2, 1, None, 1, Decimal(1), late)]
-    jdbc.append(input_frame(spark, "film_payments", payments), database, "staged")
+    rental = (2**53 + 1, None, 1, None, Decimal("-0.01"), late)
+    fee = (2, 1, None, 1, Decimal(1), late)
+    jdbc.append(input_frame(spark, "film_payments", [rental, fee]), database, "staged")
     columns = "payment_id, customer_id, rental_id, film_id, amount, payment_date"
     jdbc.execute(spark, database, f"CREATE VIEW payment ({columns}) AS SELECT * FROM staged")
     extracted = databases.extract_rental_payments(spark, database, "payment")

@@ -56,7 +56,8 @@ def test_streamed_requests_match_the_batch_up_to_the_numbering_of_new_rows(spark
         created = {row[key] for row in batch if row[f"new_{member}"]}
         assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
         assert all(ours == theirs or {ours, theirs} <= created for ours, theirs in pairs)
-    requests = {row.request_id: row for row in read_input(spark, folder, "visit_requests").collect()}
+    sent = read_input(spark, folder, "visit_requests").collect()
+    requests = {row.request_id: row for row in sent}
     for row in streamed:
         asked = requests[row.request_id]
         for name in ("restaurant_name", "customer_name", "server_name", "visit_date"):

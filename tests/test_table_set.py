@@ -51,6 +51,15 @@ def test_earlier_versions_stay_readable_after_all_tables_are_dropped(tables):
     assert reopened(tables, version=1)["item"].count() == 2
 
 
+def test_only_replaced_and_abandoned_folders_are_unused(spark, tables):
+    tables.append(ITEM, spark.range(2, 3))
+    assert tables.unused_folders() == []
+    (abandoned,) = reopened(tables).unused_folders()
+    assert tuples(spark.read.parquet(abandoned), "id") == [(2,)]
+    tables.replace(ITEM, tables["item"])
+    assert len(tables.unused_folders()) == 2
+
+
 def test_the_slower_of_two_writers_fails(tables):
     other = reopened(tables)
     tables.publish()

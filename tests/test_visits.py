@@ -91,7 +91,7 @@ def extended(spark, awkward, loaded):
 def test_every_row_is_either_loaded_or_quarantined(awkward, rows, loaded):
     assert_matches_sql(loaded["rejected_visit"], duckdb_sql.REJECTED_ROWS, awkward)
     visits = rows.count() - loaded["rejected_visit"].count()
-    assert [loaded[name].count() for name in ("visit", "billing", "alcohol_billing")] == [visits] * 3
+    assert {loaded[name].count() for name in ("visit", "billing", "alcohol_billing")} == {visits}
 
 
 @pytest.mark.usefixtures("as_if_large")
