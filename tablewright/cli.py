@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,10 @@ from tablewright.streaming import jobs
 from tablewright.streaming.feeds import watch
 from tablewright.streaming.sink import drain
 
+_Area = Literal[
+    "visits", "mart", "orders", "totals", "intake", "courses", "patients", "films", "streaming"
+]
+
 _COMMANDS: list[Callable[..., DataFrame | None]] = []
 
 
@@ -45,6 +50,13 @@ def _command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFra
     return function
 
 
+@_command
+def query(spark: SparkSession, area: _Area, name: str, inputs: str) -> DataFrame:
+    """Run the ready-made query NAME of a subject area on the tables in INPUTS."""
+    package = "tablewright.streaming" if area == "streaming" else f"tablewright.plans.{area}"
+    return getattr(import_module(f"{package}.queries"), name)(spark, inputs)
+
+
 @_command
 def load_visits(
     spark: SparkSession, source: str, target: str, single_line: bool = False

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A quote inside a field is doubled. Spark's default escape, the backslash, corrupts backslashes.
+# A quote inside a field is doubled. Spark's default escapes corrupt backslashes and NULs.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -80,6 +80,11 @@ def test_changes_are_applied_once_whether_by_batch_or_by_stream(run, awkward, tm
     assert_matches_sql(totals, totals_sql.CURRENT_TOTALS, awkward)
 
 
+def test_a_ready_made_query_runs_by_name(run, awkward):
+    result = run("query", "mart", "orphan_sales_references", awkward)
+    assert_matches_sql(result, mart_sql.ORPHAN_IDS, awkward)
+
+
 def test_a_column_of_a_csv_file_is_profiled(run, tmp_path):
     (tmp_path / "a.csv").write_text("name,residual.sugar\na,11\nb,12.5\nc,NA\n")
     profile = run("profile", tmp_path / "a.csv", "residual.sugar", 11)

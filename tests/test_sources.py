@@ -47,7 +47,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark):
 def test_any_text_survives_csv(spark, tmp_path):
     # Made-up garbled text, built from the characters that CSV treats specially.
     draw = random.Random(0)
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "NA", "é", "\U0001f600"]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "'", "NA", "é", "\U0001f600"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(3_000)]
     rows = [(text, position, texts[position - 1]) for position, text in enumerate(texts)]
     schema = "first string, position int, last string"
