@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import Passes
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     shortest path of exactly ``reach`` hops, so only those are extended, and when none is left the
     closure is complete.
     """
-    paths = materialize(edges.select("source", "target", F.lit(1).alias("hops")))
+    passes = Passes()
+    paths = passes.advance(edges.select("source", "target", F.lit(1).alias("hops")))
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         starts = longest.select("source", F.col("target").alias("middle"))
@@ -27,7 +28,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         extended = look_up(starts, onward).select(
             "source", "target", (F.col("hops") + reach).alias("hops")
         )
-        paths = materialize(
+        paths = passes.advance(
             paths.unionByName(extended).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         )
         reach *= 2
@@ -42,7 +43,8 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     most one target into the terms that wait on it. That settles leaves and halves chains, and the
     state never outgrows the graph. Once a pass removes no waiting term, all wait on a cycle.
     """
-    terms = materialize(
+    passes = Passes()
+    terms = passes.advance(
         stack(
             [
                 edges.select(F.col("source").alias("node"), "target", F.lit(1).alias("steps")),
@@ -52,7 +54,7 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     waiting_before = None
     while (waiting := terms.where(F.col("target").isNotNull()).count()) not in (0, waiting_before):
-        terms, waiting_before = materialize(_substitute(terms)), waiting
+        terms, waiting_before = passes.advance(_substitute(terms)), waiting
     depth = F.when(F.count("target") == 0, F.max("steps"))
     return terms.groupBy("node").agg(depth.alias("depth"))
 

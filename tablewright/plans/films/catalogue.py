@@ -14,13 +14,12 @@ def per_rating(films: DataFrame) -> DataFrame:
 
 def per_actor(films: DataFrame, surname_prefix: str) -> DataFrame:
     """The number of films of each actor whose surname has the prefix, in any case."""
-    # Repeats are removed within each film's own list, which needs no shuffle.
-    roles = films.select(F.inline(F.array_distinct("actors")))
+    roles = films.select("film_id", F.inline("actors"))
     chosen = F.col("actor_id").isNotNull() & has_prefix(F.col("last_name"), surname_prefix)
     return (
         roles.where(chosen)
         .groupBy("actor_id", "first_name", "last_name")
-        .agg(F.count("*").alias("film_count"))
+        .agg(F.count_distinct("film_id").alias("film_count"))
         .orderBy("last_name", "first_name", "actor_id")
     )
 

@@ -1,4 +1,8 @@
-"""The mart jobs, run on the film and music extracts in a folder."""
+"""The mart jobs, run on the film and music extracts in a folder.
+
+The reports here read ``loadable_sales``. To report from a star that is already loaded, give the
+same functions its fact table, as the ``mart-report`` command does.
+"""
 
 from datetime import datetime
 

@@ -21,12 +21,18 @@ def _by_country_and_year(facts: DataFrame) -> DataFrame:
     return materialize(totals.agg(F.sum("amount").cast("decimal(38,2)").alias("amount")))
 
 
+def leading_countries(facts: DataFrame, year: int | Column, places: int) -> DataFrame:
+    """The place, country and summed amount of the countries with the most revenue in one year."""
+    sales = facts.where(F.col("sale_year") == year).groupBy("country")
+    totals = sales.agg(F.sum("amount").alias("amount"))
+    return top_places(totals, [F.desc("amount"), "country"], places)
+
+
 def headline(facts: DataFrame) -> DataFrame:
     """The years covered, the latest year's revenue, and the two leading countries a year before."""
     yearly = _by_country_and_year(facts)
     latest_year = yearly.agg(F.max("sale_year")).scalar()
-    year_before = yearly.where(F.col("sale_year") == latest_year - 1)
-    leaders = top_places(year_before, [F.desc("amount"), "country"], 2)
+    leaders = leading_countries(yearly, latest_year - 1, places=2)
     podium = leaders.agg(F.sort_array(F.collect_list(F.struct("place", "country", "amount"))))
     years = yearly.groupBy("sale_year").agg(F.sum("amount").alias("amount"))
     span = years.agg(

@@ -89,6 +89,7 @@ VISIT = TableSpec(
     ],
 )
 
+# Every visit has exactly one bill, whose billing_key equals its visit_key.
 BILLING = TableSpec(
     "billing",
     """billing_key bigint NOT NULL, visit_key bigint NOT NULL, payment_method_key bigint NOT NULL,

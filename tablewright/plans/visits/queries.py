@@ -1,4 +1,8 @@
-"""The visit jobs, run on the ``visit_rows`` and ``visit_requests`` tables of a folder."""
+"""The visit jobs, run on the ``visit_rows`` and ``visit_requests`` tables of a folder.
+
+The reports here read the flat rows through ``FileVisits``. To report from a database that is
+already loaded, give the same functions ``LoadedVisits``, as the ``visit-report`` command does.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

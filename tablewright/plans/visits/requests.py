@@ -1,8 +1,9 @@
 """Adding visits to a loaded database from batches of requests.
 
-A request names its restaurant, customer and server either by key or by name. The outcome is that
-of storing the requests one by one in request_id order. Each request ends up in ``stored_request``
-or ``rejected_request``, and one that is already in either is skipped, so a batch can be retried.
+A request names its restaurant, customer and server either by key or by name. Within each kind,
+the outcome is that of storing them one by one in request_id order. Each request ends up in
+``stored_request`` or ``rejected_request``. One that is already in either is skipped, so a batch
+can be retried.
 """
 
 from collections.abc import Mapping

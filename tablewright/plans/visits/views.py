@@ -43,8 +43,9 @@ class LoadedVisits:
         of_visit = [lookup for lookup in lookups if lookup.on[0] in VISIT.schema.names]
         of_bill = [lookup for lookup in lookups if lookup.on[0] in BILLING.schema.names]
         billed = look_up(self.visits, *of_visit).join(self.tables[BILLING.name], "visit_key")
-        billed = billed.join(self.tables[ALCOHOL_BILLING.name], "billing_key", "left")
-        return look_up(billed, *of_bill)
+        # A bill has its visit's number, so both joins share one partitioning.
+        alcohol = self.tables[ALCOHOL_BILLING.name].withColumnRenamed("billing_key", "visit_key")
+        return look_up(billed.join(alcohol, "visit_key", "left"), *of_bill)
 
     def newest(self) -> "LoadedVisits":
         """Only the visit that was added last."""

@@ -9,7 +9,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.sources.filesystem import locate
 
 _paths_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+_own_folders: dict[tuple[str, str | None], str] = {}
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str | None) -> str:
+def _make_own_folder(spark: SparkSession, shared: str | None) -> str:
     if shared:
         folder = f"{shared.rstrip('/')}/tablewright-{uuid4().hex}"
     elif spark.sparkContext.master.startswith("local"):
@@ -40,7 +39,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     Only a local session may leave the setting unset, and then gets a temporary folder.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    path = f"{_own_folder(spark, shared)}/{label}-{uuid4().hex}"
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = _make_own_folder(spark, shared)
+    path = f"{_own_folders[owner]}/{label}-{uuid4().hex}"
     scope = _paths_in_scope.get()
     if scope is not None:
         scope.append(path)
@@ -57,13 +59,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _paths_in_scope.reset(token)
         for path in taken:
-            system, location = locate(spark, path)
-            system.delete(location, True)
+            _free(spark, path)
+
+
+def _free(spark: SparkSession, own_path: str) -> None:
+    system, location = locate(spark, own_path)
+    system.delete(location, True)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class Passes:
+    """Materializes the states of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Write the next state, free the one before it, and return a frame that reads the new."""
+        path = scratch_path(state.sparkSession, "pass")
+        written = _write(state, path)
+        if self._latest:
+            _free(state.sparkSession, self._latest)
+        self._latest = path
+        return written

@@ -17,10 +17,14 @@ def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int) ->
 def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows are dealt out evenly, so every batch is a parallel read and rows come in no order.
+    A table of many files is streamed where it lies. The rows of any other are first dealt out
+    over enough files for every batch to be a parallel read. Rows come in no particular order.
     """
+    table = read_input(spark, folder, name)
+    files = len(table.inputFiles())
     files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
-    dealt = read_input(spark, folder, name).repartition(batches * files_per_batch)
+    if files >= batches * files_per_batch:
+        return watch(spark, folder, name, math.ceil(files / batches))
     arrivals = scratch_path(spark, "arrivals")
-    dealt.write.parquet(input_path(arrivals, name))
+    table.repartition(batches * files_per_batch).write.parquet(input_path(arrivals, name))
     return watch(spark, arrivals, name, files_per_batch)

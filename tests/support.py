@@ -79,13 +79,19 @@ def name_of(function: Callable) -> str:
     return function.__name__
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of every input table in the folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(path.stem)
-    return connection
+def sql_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a DuckDB query over a view of every input table in the folder."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
+
+
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """Only the rows of ``sql_result``."""
+    return sql_result(sql, folder)[1]
 
 
 def _same(ours: object, theirs: object) -> bool:
@@ -96,9 +102,9 @@ def _same(ours: object, theirs: object) -> bool:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool = False) -> None:
     """The result has the columns and rows that DuckDB computes, with ``ordered`` in its order."""
-    expected = duckdb_over(folder).sql(sql)
-    assert result.columns == expected.columns
-    ours, theirs = [tuple(row) for row in result.collect()], expected.fetchall()
+    columns, theirs = sql_result(sql, folder)
+    assert result.columns == columns
+    ours = [tuple(row) for row in result.collect()]
     if not ordered:
         ours.sort(key=_order)
         theirs.sort(key=_order)

@@ -9,7 +9,7 @@ from tablewright.plans.mart.facts import all_sales, loadable_sales
 from tablewright.plans.mart.load import LOAD_COUNTS, REPEATED_COUNTRIES, load_star
 from tablewright.plans.mart.model import Calendar, Sources
 from tablewright.plans.mart.operational import FILM_TABLES, MUSIC_TABLES, extract_sources
-from tests.support import assert_matches_sql, contents, duckdb_over, frame, name_of, tuples
+from tests.support import assert_matches_sql, contents, frame, name_of, sql_rows, tuples
 
 EXPECTED = {
     queries.mart_load: duckdb_sql.SALES_FACTS,
@@ -42,7 +42,7 @@ def test_estimated_customers_are_close_to_the_exact_counts(spark, folder):
     exact = f"""SELECT time_level, time_key, country, source_system, transaction_count,
         customer_count FROM ({duckdb_sql.TIME_ROLLUP}) WHERE time_level <> 'DAY'"""
     estimated = tuples(queries.approx_customer_rollup(spark, folder))
-    counted = sorted(duckdb_over(folder).sql(exact).fetchall())
+    counted = sorted(sql_rows(exact, folder))
     for ours, theirs in zip(estimated, counted, strict=True):
         assert ours[:5] == theirs[:5] and ours[5] == pytest.approx(theirs[5], rel=0.03)
 

@@ -3,6 +3,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from tablewright.sources import jdbc
 from tablewright.sources.clustered import write_clustered
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.folders import read_folder, write_folder
-from tablewright.sources.scratch import scratch_path, scratch_scope
+from tablewright.sources.scratch import Passes, scratch_path, scratch_scope
 from tests.support import frame, input_frame, plan_of, tuples
 
 
@@ -33,6 +34,19 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
     assert before.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    passes = Passes()
+    first = passes.advance(spark.range(3))
+    second = passes.advance(first.selectExpr("id + 1 AS id"))
+    assert tuples(second) == [(1,), (2,), (3,)]
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles())
+
+
+def test_all_sessions_of_an_application_share_one_scratch_folder(spark):
+    paths = [scratch_path(session, "test") for session in (spark, spark.newSession())]
+    assert Path(paths[0]).parent == Path(paths[1]).parent
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark):
     session, context = spark.newSession(), spark.sparkContext
     with (

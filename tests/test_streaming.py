@@ -16,10 +16,18 @@ from tablewright.plans.visits import duckdb_sql as visits_sql
 from tablewright.sources.inputs import read_input
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming import jobs, queries
-from tablewright.streaming.feeds import watch
+from tablewright.streaming.feeds import replay, watch
 from tablewright.streaming.sink import drain
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, deliver, duckdb_over, input_frame, name_of, tuples
+from tests.support import (
+    assert_matches_sql,
+    deliver,
+    input_frame,
+    name_of,
+    sql_result,
+    sql_rows,
+    tuples,
+)
 
 EXPECTED = {
     queries.stream_employee_totals: totals_sql.CURRENT_TOTALS,
@@ -36,7 +44,7 @@ def test_each_target_keeps_one_of_the_files_that_claim_it(spark, folder):
     valid = f"""SELECT target, file_name, content FROM ({intake_sql.FILE_OUTCOMES})
         JOIN intake_files USING (file_name) WHERE target IS NOT NULL"""
     claimants = defaultdict(dict)
-    for target, name, content in duckdb_over(folder).sql(valid).fetchall():
+    for target, name, content in sql_rows(valid, folder):
         claimants[target][name] = sha256(content).hexdigest()
     stored = tuples(queries.stream_document_intake(spark, folder))
     assert [row[0] for row in stored] == sorted(claimants)
@@ -45,8 +53,8 @@ def test_each_target_keeps_one_of_the_files_that_claim_it(spark, folder):
 
 
 def test_streamed_requests_match_the_batch_up_to_the_numbering_of_new_rows(spark, folder):
-    expected = duckdb_over(folder).sql(f"FROM ({visits_sql.STORED_BY_NAME}) WHERE stored")
-    batch = [dict(zip(expected.columns, row, strict=True)) for row in sorted(expected.fetchall())]
+    columns, rows = sql_result(f"FROM ({visits_sql.STORED_BY_NAME}) WHERE stored", folder)
+    batch = [dict(zip(columns, row, strict=True)) for row in sorted(rows)]
     streamed = sorted(queries.stream_new_visits(spark, folder).collect())
     assert [row.request_id for row in streamed] == [row["request_id"] for row in batch]
     assert sorted(row.visit_key for row in streamed) == [row["visit_key"] for row in batch]
@@ -65,6 +73,19 @@ def test_streamed_requests_match_the_batch_up_to_the_numbering_of_new_rows(spark
         assert row.revenue == asked.food_bill + max(asked.alcohol_bill or 0, 0)
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, in_place):
+    files = 3 * spark.sparkContext.defaultParallelism if in_place else 1
+    for file in range(files):
+        deliver(tmp_path, "events", [(number, 0.0) for number in range(file, 900, files)])
+    batches = []
+    writer = replay(spark, str(tmp_path), "events").writeStream
+    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    drain(writer.foreachBatch(lambda batch, _: batches.append(batch.collect())))
+    assert len(batches) == 3
+    assert sorted(row.event_id for batch in batches for row in batch) == list(range(900))
+
+
 @contextmanager
 def stopping(moment):
     """Stop a stream at its next batch, just "before" or just "after" that batch is published."""

@@ -12,7 +12,7 @@ from tablewright.plans.visits.requests import store_requests
 from tablewright.plans.visits.views import FileVisits, LoadedVisits
 from tablewright.sources.inputs import VISIT_TEXT_COLUMNS, read_input
 from tablewright.sources.table_set import TableSet
-from tests.support import assert_matches_sql, contents, duckdb_over, name_of, plan_of, tuples
+from tests.support import assert_matches_sql, contents, name_of, plan_of, sql_rows, tuples
 
 EXPECTED = {
     queries.visits_csv_scan: duckdb_sql.CSV_ROUND_TRIP,
@@ -50,7 +50,7 @@ def test_query_matches_sql(spark, folder, query):
 def test_bill_quantiles_are_real_revenues_near_their_rank(spark, folder):
     revenues = f"""SELECT restaurant, list_sort(list(food_bill + alcohol_bill))
         FROM ({duckdb_sql.VISIT_LISTING}) GROUP BY restaurant"""
-    exact = dict(duckdb_over(folder).sql(revenues).fetchall())
+    exact = dict(sql_rows(revenues, folder))
     estimates = queries.approx_bill_quantiles(spark, folder).collect()
     assert sorted(row.restaurant for row in estimates) == sorted(exact)
     for row in estimates:
