@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from pathlib import Path
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from tablewright.plans.visits.audit import reconcile
 from tablewright.plans.visits.load import load_visit_file, read_visit_file
 from tablewright.plans.visits.views import LoadedVisits
 from tablewright.session import build_session
+from tablewright.sources import jdbc
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.folders import read_folder
 from tablewright.sources.inputs import read_input
@@ -226,6 +228,25 @@ def stream(
         drain(writer)
 
 
+def _database(connection: str) -> jdbc.Database:
+    """A connection is a JSON file, so that its password never appears on a command line."""
+    return jdbc.Database(**json.loads(Path(connection).read_text()))
+
+
+@_command
+def from_database(spark: SparkSession, connection: str, text: str, split_by: str) -> DataFrame:
+    """Run the SQL TEXT inside a database, and read it in ranges of the integer column SPLIT_BY."""
+    return jdbc.extract(spark, _database(connection), text, split_by)
+
+
+@_command
+def to_database(
+    spark: SparkSession, connection: str, parquet: str, table: str, batch_size: int = 500
+) -> None:
+    """Append a PARQUET folder to a database TABLE, by column name."""
+    jdbc.append(spark.read.parquet(parquet), _database(connection), table, batch_size)
+
+
 @_command
 def sql(spark: SparkSession, root: str, text: str, parameters: str = "{}") -> DataFrame:
     """Run SQL over the tables at ROOT, binding markers like :name from a JSON object."""

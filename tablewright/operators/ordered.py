@@ -59,14 +59,17 @@ def _with_carry(
 ) -> DataFrame:
     """Add ``_slice``, and ``_carry``: the group's ``summary`` of each earlier slice, combined."""
     sliced = materialize(_ranges(rows, [group, order]).withColumn("_slice", F.spark_partition_id()))
+    # Only a slice's first and last group can reach beyond it. That bounds both broadcasts by two
+    # rows per slice, and keeps every other group out of the shuffles in between.
+    ends = F.array(F.min(F.struct(group)), F.max(F.struct(group))).alias("_ends")
+    outer_groups = sliced.groupBy("_slice").agg(ends).select(F.inline("_ends"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(group, "_slice")
+        join_null_safe(sliced, F.broadcast(outer_groups), [group], "semi")
+        .groupBy(group, "_slice")
         .agg(summary.alias("_summary"))
         .select(group, "_slice", combine("_summary").over(earlier).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
     )
-    # Only the first group of a slice can have begun earlier: at most one carry per slice.
     return join_null_safe(sliced, F.broadcast(carries), [group, "_slice"], "left")
 
 

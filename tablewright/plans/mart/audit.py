@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.constraints import max_length, orphans, repeated_keys, rule_violations
+from tablewright.functions.conditions import present
+from tablewright.operators.constraints import max_length, repeated_keys, rule_violations
 from tablewright.operators.reshape import row_counts, stack
 from tablewright.plans.mart.dimensions import preview_dimensions
 from tablewright.plans.mart.facts import all_sales, with_dimension_keys
@@ -111,12 +112,11 @@ def orphan_ids(sources: Sources) -> DataFrame:
         "music_customer": (lines, "customer_id", sources.music_customers),
         "track": (lines, "track_id", sources.music_tracks),
     }
-    # Counting first makes the join one row per id, however many sales an id has.
-    return stack(
-        orphans(sales.groupBy(column).count(), [column], parents, [column]).select(
-            F.lit(name).alias("reference_name"),
-            F.col(column).alias("missing_id"),
-            F.col("count").alias("orphan_rows"),
-        )
-        for name, (sales, column, parents) in foreign_keys.items()
-    )
+
+    def unlisted(name: str, sales: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+        # Counting first makes the join one row per id, however many sales an id has.
+        uses = sales.where(present(column)).groupBy(column).agg(F.count("*").alias("orphan_rows"))
+        missing = uses.join(parents, column, "anti").withColumnRenamed(column, "missing_id")
+        return missing.select(F.lit(name).alias("reference_name"), "*")
+
+    return stack(unlisted(name, *link) for name, link in foreign_keys.items())

@@ -9,6 +9,8 @@ which arrives late cannot bring it back.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.conditions import present
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.mutations import latest_per_key
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
@@ -27,6 +29,22 @@ def is_snapshot() -> Column:
     return F.col("op") == "snapshot"
 
 
+def with_employee_and_price(
+    changes: DataFrame, orders: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Complete a feed whose ``new_row`` holds only an order_id, a product_id and a quantity.
+
+    ``orders`` gives each order_id its employee_id, and ``products`` each product_id its price.
+    """
+    completed = look_up(
+        changes.select("*", "new_row.order_id", "new_row.product_id", "new_row.quantity"),
+        Lookup(orders.select("order_id", "employee_id"), ["order_id"]),
+        Lookup(products.select("product_id", "price"), ["product_id"]),
+    )
+    new_row = F.when(present("new_row"), F.struct(*LINE_FIELDS))
+    return completed.withColumn("new_row", new_row).drop("old_row", *LINE_FIELDS)
+
+
 def state_after_change() -> list[Column]:
     """The state that a change leaves its line in, as columns. All fields are null unless live."""
     live = (F.col("op") != "delete") & F.col("new_row").isNotNull()

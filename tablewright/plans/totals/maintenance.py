@@ -54,7 +54,8 @@ def apply_changes(tables: TableSet, changes: DataFrame) -> None:
 
 
 def _moved(totals: DataFrame, states: DataFrame, changes: DataFrame) -> DataFrame:
-    mentioned = F.explode(F.array("old_row.employee_id", "new_row.employee_id"))
+    images = [name for name in ("old_row", "new_row") if name in changes.columns]
+    mentioned = F.explode(F.array(*[f"{image}.employee_id" for image in images]))
     entries = [
         totals,
         states.select("employee_id", line_worth(), F.lit(1)),

@@ -1,3 +1,4 @@
+import json
 from decimal import Decimal
 from uuid import uuid4
 
@@ -80,6 +81,15 @@ def test_changes_are_applied_once_whether_by_batch_or_by_stream(run, awkward, tm
     assert_matches_sql(totals, totals_sql.CURRENT_TOTALS, awkward)
 
 
+def test_rows_go_to_a_database_and_come_back(spark, run, database, tmp_path):
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database.url}))
+    spark.range(10).toDF("ID").write.parquet(str(tmp_path / "rows"))
+    run("to-database", connection, tmp_path / "rows", "item")
+    extracted = run("from-database", connection, "SELECT id FROM item WHERE id > 7", "id")
+    assert tuples(extracted) == [(8,), (9,)]
+
+
 def test_a_ready_made_query_runs_by_name(run, awkward):
     result = run("query", "mart", "orphan_sales_references", awkward)
     assert_matches_sql(result, mart_sql.ORPHAN_IDS, awkward)

@@ -4,7 +4,6 @@ from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,13 +109,6 @@ def test_files_are_written_only_inside_a_new_folder(spark, tmp_path):
     assert not (tmp_path / "outside").exists()
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """An empty Derby database in the session's own memory."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return jdbc.Database(f"jdbc:derby:memory:d{uuid4().hex};create=true", connections=3)
-
-
 @pytest.mark.parametrize("ids", [[], [5], [None, -(2**63), -1, 0, 0, 7, 2**63 - 1]])
 def test_a_divided_extract_reads_each_row_once(spark, database, ids):
     jdbc.execute(spark, database, "CREATE TABLE item (id BIGINT)")

@@ -7,7 +7,12 @@ from tablewright.operators.constraints import ConstraintError
 from tablewright.plans.orders.model import read_order_book
 from tablewright.plans.totals import duckdb_sql, queries
 from tablewright.plans.totals.edits import delete_rows, update_rows
-from tablewright.plans.totals.lines import LINE_STATE, compact_lines, live_lines
+from tablewright.plans.totals.lines import (
+    LINE_STATE,
+    compact_lines,
+    live_lines,
+    with_employee_and_price,
+)
 from tablewright.plans.totals.maintenance import apply_changes, backfill_totals
 from tablewright.sources.inputs import read_input
 from tablewright.sources.table_set import TableSet
@@ -53,6 +58,21 @@ def test_totals_follow_a_line_through_its_life(spark, tmp_path):
     assert totals_after(4, "update", employee=8, quantity=9) == [(7, 0, 0), (8, 0, 0)]
 
 
+def test_bare_line_changes_take_their_orders_employee_and_their_products_price(spark, tmp_path):
+    schema = """change_id bigint, op string, line_id bigint,
+        new_row struct<order_id: bigint, product_id: bigint, quantity: int>"""
+    rows = [(1, "insert", 1, (10, 5, 2)), (2, "insert", 2, (11, 5, 1)), (3, "delete", 2, None)]
+    changes = with_employee_and_price(
+        frame(spark, schema, [*rows, (4, "insert", 3, (404, 5, 1))]),
+        orders=frame(spark, "order_id bigint, employee_id bigint", [(10, 7), (11, 8)]),
+        products=frame(spark, "product_id bigint, price decimal(10,2)", [(5, Decimal("1.25"))]),
+    )
+    tables = TableSet(spark, str(tmp_path))
+    apply_changes(tables, changes)
+    assert tuples(tables["employee_total"]) == [(7, Decimal("2.50"), 1), (8, 0, 0)]
+    assert tuples(live_lines(tables), "line_id", "employee_id") == [(1, 7), (3, None)]
+
+
 def test_batches_in_any_order_and_repeated_equal_a_full_recomputation(spark, awkward, tmp_path):
     feed, tables = read_input(spark, awkward, "order_line_changes"), TableSet(spark, str(tmp_path))
     for batch in ("change_id > 200", "change_id < 100", "change_id BETWEEN 50 AND 250"):
