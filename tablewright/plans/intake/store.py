@@ -44,7 +44,7 @@ class VerificationError(Exception):
 
 
 def run_intake(files: DataFrame, root: str, reset: bool = False) -> TableSet:
-    """Take in a table of file_name and content, and publish the store at ``root``.
+    """Take in a table of unique file_name and content, and publish the store at ``root``.
 
     With ``reset`` the run starts from an empty store. Its earlier versions stay readable.
     """

@@ -14,6 +14,7 @@ from tablewright.plans.mart.model import MONTHLY_REVENUE, SALES_FACTS, Sources
 from tablewright.plans.mart.rollups import add_to_monthly_revenue
 from tablewright.plans.totals.maintenance import apply_changes
 from tablewright.plans.visits.requests import add_visits_by_name
+from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming.sink import into_tables
 
@@ -29,11 +30,14 @@ def store_visits(requests: DataFrame, target: str, checkpoint: str) -> DataStrea
 
 
 def take_in_documents(files: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
-    """Store arriving files. A name that was rejected before is not rejected a second time."""
+    """Store arriving files. However often a file is delivered, it is stored or rejected once."""
 
     def update(store: TableSet, batch: DataFrame) -> None:
         rejected = store.read_or_empty(REJECTED_FILE).select("file_name")
-        take_in(store, look_up(batch, Lookup(rejected, ["file_name"], "anti")))
+        with scratch_scope(store.spark):
+            # Written out, so that the steps which need only names do not read the contents again.
+            arrived = materialize(batch.dropDuplicates(["file_name"]))
+            take_in(store, look_up(arrived, Lookup(rejected, ["file_name"], "anti")))
 
     return into_tables(files, target, checkpoint, update)
 

@@ -130,7 +130,7 @@ def test_no_file_is_stored_or_rejected_twice_across_stops_and_redeliveries(spark
 
     first, smaller = "Acme.030624.100624.xml", "Acme.030624.090624.xml"
     with stopping("after"):
-        drain(arrive(first, "notes.txt"))
+        drain(arrive(first, first, "notes.txt", "notes.txt"))
     drain(arrive(first, "notes.txt", smaller))
     store = TableSet(spark, str(tmp_path / "store"))
     assert tuples(store["document"], "file_name") == [(first,)]
