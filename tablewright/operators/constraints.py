@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tablewright.functions.conditions import present
 from tablewright.functions.text import quoted
@@ -76,18 +77,24 @@ def key_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec])
     """
     scans = defaultdict(list)
     for spec in specs:
-        mentions = defaultdict(list)
-        own = [(spec.key, spec.name, True)] if spec.key else []
-        for columns, owner, holds in [*own, *[(*link, False) for link in spec.foreign_keys]]:
-            parts = ", ".join(f"{quoted(name)} AS part{i}" for i, name in enumerate(columns))
-            types = tuple(spec.schema[name].dataType for name in columns)
-            mentions[types].append(f"struct({holds} AS holds, '{owner}' AS table_name, {parts})")
-        for types, entries in mentions.items():
-            one_row_each = f"inline(array({', '.join(entries)}))"
+        for types, mentions in _key_mentions(spec).items():
+            one_row_each = f"inline(array({', '.join(mentions)}))"
             scans[types].append(tables[spec.name].selectExpr(one_row_each))
     return stack(_unless_held_once(stack(frames)) for frames in scans.values())
 
 
+def _key_mentions(spec: TableSpec) -> dict[tuple[DataType, ...], list[str]]:
+    """SQL for the key that a row holds and for each that it points at, grouped by their types."""
+    held = [(spec.key, spec.name, True)] if spec.key else []
+    pointed_at = [(columns, parent, False) for columns, parent in spec.foreign_keys]
+    mentions = defaultdict(list)
+    for columns, owner, holds in held + pointed_at:
+        parts = ", ".join(f"{quoted(name)} AS part{i}" for i, name in enumerate(columns))
+        types = tuple(spec.schema[name].dataType for name in columns)
+        mentions[types].append(f"struct({holds} AS holds, '{owner}' AS table_name, {parts})")
+    return mentions
+
+
 def _unless_held_once(mentions: DataFrame) -> DataFrame:
     _, table_name, *parts = mentions.columns
     counted = mentions.dropna().groupBy(table_name, *parts).agg(F.count_if("holds").alias("held"))

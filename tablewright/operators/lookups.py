@@ -24,9 +24,8 @@ from tablewright.sources.scratch import materialize
 # A key is hot from this share of the rows, so no lookup has more than 100 hot keys.
 HOT_SHARE = 0.01
 
+# The share of the rows that is searched for hot keys, and the fewest sampled rows that prove one.
 SAMPLE_FRACTION = 0.01
-
-# Fewer sampled rows than this say nothing about a key's share.
 _MIN_SAMPLED_ROWS = 10
 
 
