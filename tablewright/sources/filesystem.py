@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on any path Spark can write to."""
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,14 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which Arrow's file systems, inside tasks, find a Spark path."""
+    system, location = locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    scheme = {"s3a": "s3"}.get(address.getScheme(), address.getScheme())
+    return f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}"
+
+
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     """The file name that sorts last among those matching a glob."""
     system, location = locate(spark, pattern)
@@ -36,12 +45,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file that appears whole or not at all. It must not exist yet."""
     system, location = locate(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):

@@ -6,14 +6,13 @@ HDFS, S3, GCS) inside tasks instead.
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.filesystem import locate
+from tablewright.sources.filesystem import arrow_uri, locate
 from tablewright.sources.scratch import materialize
 
 # A reading task hands its files to Spark whenever it holds this many bytes.
@@ -23,20 +22,13 @@ BATCH_BYTES = 32 << 20
 FILES_PER_TASK = 5_000
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    system, location = locate(spark, folder)
-    address = system.makeQualified(location).toUri()
-    scheme = {"s3a": "s3"}.get(address.getScheme(), address.getScheme())
-    return f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}"
-
-
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of file_name, size_bytes and content per file. Hidden files and subfolders are left.
 
     A folder can only be listed serially, so one task lists the names. They are then spread over
     the cluster, which reads the bytes. ``size_bytes`` is the size at the time of the listing.
     """
-    uri = _uri(spark, folder)
+    uri = arrow_uri(spark, folder)
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(uri)
@@ -75,7 +67,7 @@ def write_folder(files: DataFrame, folder: str) -> None:
     if hadoop.exists(location):
         raise FileExistsError(folder)
     hadoop.mkdirs(location)
-    uri = _uri(spark, folder)
+    uri = arrow_uri(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
