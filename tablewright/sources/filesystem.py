@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on any path Spark can write to."""
 
+import re
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -12,12 +13,46 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def as_arrow_uri(full_path: str) -> str:
+    """The address under which Arrow's file systems, inside tasks, find a ``qualified`` path."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", full_path).groups()
+    return f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}"
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The address under which Arrow's file systems, inside tasks, find a Spark path."""
+    """``as_arrow_uri`` for any Spark path."""
+    return as_arrow_uri(qualified(spark, path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
     system, location = locate(spark, path)
-    address = system.makeQualified(location).toUri()
-    scheme = {"s3a": "s3"}.get(address.getScheme(), address.getScheme())
-    return f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}"
+    return system.getContentSummary(location).getLength()
 
 
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
