@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.runtime import Batches, in_tasks, stage, task_count
+from tablewright.llm.runtime import stage
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.sources.scratch import Passes
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 LINKS_PER_TASK = 1 << 21
 LINK_SCHEMA = "node long, parent long"

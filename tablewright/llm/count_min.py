@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import Batches, in_tasks, stage, task_count
+from tablewright.llm.runtime import stage
 from tablewright.llm.texts import Block, blocks
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 ENTRIES_PER_SHARD = 1 << 20
 

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import Batches, SharedFolder, in_tasks, stage, write_table
+from tablewright.llm.runtime import SharedFolder, stage, write_table
 from tablewright.llm.texts import blocks, texts_of
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.sources.filesystem import create_text, last_name_matching, read_text
 from tablewright.sources.scratch import scratch_path
+from tablewright.sources.tasks import Batches, in_tasks
 
 KEY_BITS = 62
 

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, kneser_ney
-from tablewright.llm.runtime import Batches, in_tasks, stage
+from tablewright.llm.runtime import stage
 from tablewright.llm.texts import blocks, texts_of
 from tablewright.sources.scratch import scratch_scope
+from tablewright.sources.tasks import Batches, in_tasks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import Batches, in_tasks, stage, stage_result, task_count
+from tablewright.llm.runtime import stage, stage_result
 from tablewright.llm.texts import blocks, texts_of
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 MAX_VOCABULARY = (1 << 20) - 2
 

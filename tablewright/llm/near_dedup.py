@@ -22,10 +22,11 @@ from xxhash import xxh3_128_digest
 
 from tablewright.llm import arrays
 from tablewright.llm.components import LINK_SCHEMA, connected_components
-from tablewright.llm.runtime import Batches, in_tasks, stage, stage_result
+from tablewright.llm.runtime import stage, stage_result
 from tablewright.llm.shingles import CirculantMinHash, shingle_sets, similarity_classes
 from tablewright.llm.texts import blocks, texts_of
 from tablewright.operators.lookups import Lookup, among, look_up
+from tablewright.sources.tasks import Batches, in_tasks
 
 TILE_DOCUMENTS = 512
 

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import Batches, in_tasks, write_table
+from tablewright.llm.runtime import write_table
 from tablewright.llm.texts import ALPHANUMERIC, Block, blocks, texts_of, total_bytes
 from tablewright.operators.reshape import stack
+from tablewright.sources.tasks import Batches, in_tasks
 
 SEGMENT_BYTES = 4 << 20
 

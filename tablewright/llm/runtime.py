@@ -1,48 +1,17 @@
-"""How the operators run: Python steps inside tasks, staged results, and files that tasks share."""
+"""Where the operators keep things: staged results, and files that tasks share."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import Context
-from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.filesystem import arrow_uri, create_file, locate
+from tablewright.sources.filesystem import arrow_uri, make_folder
 from tablewright.sources.scratch import scratch_path, scratch_scope
 
-Batches = Iterator[pa.RecordBatch]
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_shipped_to: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors where it is not installed."""
-    if spark.sparkContext.applicationId in _shipped_to:
-        return
-    package = Path(__file__).resolve().parents[1]
-    # A package that is no folder came in an archive, which Spark has distributed already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        # An empty context has no scratch scope: executors that join later still need the file.
-        path = Context().run(scratch_path, spark, "library") + ".zip"
-        create_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext.applicationId)
-
-
-def in_tasks(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Apply ``step`` to the Arrow batches of every partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
 
 
 @contextmanager
@@ -76,11 +45,6 @@ def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return write_table(build(), path)
 
 
-def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
-    """Enough tasks to give each at most ``per_task`` of ``amount`` and to use every core."""
-    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
-
-
 class SharedFolder(NamedTuple):
     """A folder in which tasks read and write whole files.
 
@@ -93,8 +57,7 @@ class SharedFolder(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "SharedFolder":
         """The folder at a Spark path, which is created if need be."""
-        system, location = locate(spark, path)
-        system.mkdirs(location)
+        make_folder(spark, path)
         return cls(arrow_uri(spark, path))
 
     def create(self, name: str) -> pa.NativeFile:

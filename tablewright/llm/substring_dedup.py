@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tablewright.llm import arrays, count_min
-from tablewright.llm.runtime import Batches, in_tasks
 from tablewright.llm.texts import Block, blocks, texts_of, total_bytes
+from tablewright.sources.tasks import Batches, in_tasks
 
 _BYTES_PER_WORD = 6
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablewright.llm import arrays, count_min
-from tablewright.llm.runtime import Batches, in_tasks, stage, stage_result
+from tablewright.llm.runtime import stage, stage_result
 from tablewright.llm.suffix_arrays import SortedStrings, common_prefixes, merge_shards, suffix_array
 from tablewright.llm.texts import Block, blocks, eight_bytes, texts_of, total_bytes
+from tablewright.sources.tasks import Batches, in_tasks
 
 SHARD_BYTES = 1 << 19
 

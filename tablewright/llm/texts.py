@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import Batches
+from tablewright.sources.tasks import Batches
 
 BLOCK_BYTES = 1 << 20
 

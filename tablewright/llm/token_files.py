@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, pfor
-from tablewright.llm.runtime import Batches, SharedFolder, in_tasks, stage, task_count
+from tablewright.llm.runtime import SharedFolder, stage
 from tablewright.llm.texts import blocks, texts_of
 from tablewright.llm.tokenizing import encoder_for
 from tablewright.operators.ordered import running_total
-from tablewright.sources.filesystem import locate
+from tablewright.sources.filesystem import exists
 from tablewright.sources.scratch import scratch_scope
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 MAGIC = b"TWPF0001"
 IDS_PER_FILE = 1 << 22
@@ -74,8 +75,7 @@ def write_token_files(
     columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    system, manifest = locate(spark, f"{folder}/manifest")
-    if system.exists(manifest):
+    if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(folder)
     write = partial(
         _write_files,
