@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack
-from tablewright.sources.scratch import Passes
+from tablewright.sources.scratch import Passes, materialize
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -17,21 +17,19 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     The known distance doubles in each pass. A shortest path longer than ``reach`` starts with a
     shortest path of exactly ``reach`` hops, so only those are extended, and when none is left the
-    closure is complete.
+    closure is complete. A pass writes only the pairs that it finds.
     """
-    passes = Passes()
-    paths = passes.advance(edges.select("source", "target", F.lit(1).alias("hops")))
+    paths = latest = materialize(edges.select("source", "target", F.lit(1).alias("hops")))
     reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+    while not (longest := latest.where(F.col("hops") == reach)).isEmpty():
         starts = longest.select("source", F.col("target").alias("middle"))
         onward = Lookup(paths.withColumnRenamed("source", "middle"), ["middle"], "inner")
         extended = look_up(starts, onward).select(
             "source", "target", (F.col("hops") + reach).alias("hops")
         )
-        paths = passes.advance(
-            paths.unionByName(extended).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        )
-        reach *= 2
+        pairs = paths.unionByName(extended).groupBy("source", "target")
+        latest = materialize(pairs.agg(F.min("hops").alias("hops")).where(F.col("hops") > reach))
+        paths, reach = paths.unionByName(latest), 2 * reach
     return paths
 
 

@@ -6,28 +6,39 @@
 - With small rows, such as one batch of a stream, the table is first cut down to their keys. It
   is then scanned but not shuffled.
 - Otherwise both sides are shuffled, which would send all rows of a hot key to one task. So hot
-  keys are found in a sample and salted: their rows are spread over all partitions, and only their
-  members are copied to each. The sample never affects the result.
+  keys are found in a sample and salted: their rows are spread over as many partitions as their
+  share calls for, and only their members are copied to each. The sample never affects the result.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
 from tablewright.functions.text import quoted
 from tablewright.sources.scratch import materialize
 
-# A key is hot from this share of the rows, so no lookup has more than 100 hot keys.
+# A key is hot from this share of the rows, or from one partition's fair share if that is less.
 HOT_SHARE = 0.01
 
 # The share of the rows that is searched for hot keys, and the fewest sampled rows that prove one.
 SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
+# The keys of a batch are broadcast up to this many rows, at most 16 MB of numbers.
+BROADCAST_KEYS = 2_000_000
+
+# A batch's keys are summed up in stretches of 2^16, and passed to a scan as a few ranges.
+_STRETCH_BITS = 16
+_MAX_STRETCHES = 10_000
+_MAX_RANGES = 32
+
 
 class Lookup(NamedTuple):
     """A join to ``table`` on equally named columns. ``how`` is left, inner, semi or anti."""
@@ -48,11 +59,14 @@ def among(table: DataFrame, *on: str) -> Lookup:
     return Lookup(table.select(*on), on, "semi")
 
 
-def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Apply the lookups in order. ``rows`` must have the keys of all, so one sample serves all."""
+def look_up(rows: DataFrame, *lookups: Lookup, like: DataFrame | None = None) -> DataFrame:
+    """Apply the lookups in order. ``rows`` must have the keys of all, so one sample serves all.
+
+    If ``rows`` are costly, ``like`` names cheaper ones with much the same keys to sample instead.
+    """
     large = {place: lookup.on for place, lookup in enumerate(lookups) if not is_small(lookup.table)}
     few_rows = bool(large) and is_small(rows)
-    hot = _hot_keys(rows, large) if large and not few_rows else {}
+    hot = _hot_keys(rows if like is None else like, large) if large and not few_rows else {}
     # The input partition is a salt that separates even copies, and is the same if a task reruns.
     joined = rows.withColumn("_origin", F.spark_partition_id()) if hot else rows
     for place, (table, on, how, match_nulls) in enumerate(lookups):
@@ -72,10 +86,11 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def _join_salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_hashes: list[int]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Mapping[int, list[int]]
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(hot_hashes), partitions).otherwise(1)
+    key = f"xxhash64({', '.join(map(quoted, on))})"
+    cases = (f"WHEN {key} IN ({', '.join(map(str, hot[count]))}) THEN {count}" for count in hot)
+    salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     # Equal numbers of different types hash differently.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     salted = rows.withColumn("_salt", F.col("_origin") % salts)
@@ -106,15 +121,48 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialize(table)
 
 
-def _hot_keys(rows: DataFrame, keys: Mapping[int, Sequence[str]]) -> dict[int, list[int]]:
-    """The hashes of the hot values of each of the ``keys`` that has any."""
+def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose whole-number ``key`` occurs in a batch.
+
+    The scan gets the ranges that the batch's keys lie in, so a table that is ordered by the key
+    reads little else. The keys of a small batch are broadcast, so the table is not shuffled.
+    """
+    keys = batch.select(key).where(present(key))
+    by_stretch = keys.groupBy(F.shiftright(key, _STRETCH_BITS).alias("stretch"))
+    summaries = by_stretch.agg(F.min(key), F.max(key), F.count("*")).orderBy("stretch")
+    stretches = summaries.take(_MAX_STRETCHES + 1)
+    if len(stretches) > _MAX_STRETCHES:
+        return look_up(table, among(keys.distinct(), key))
+    near = table.where(_covering(key, [stretch[1:3] for stretch in stretches]))
+    if sum(stretch[3] for stretch in stretches) > BROADCAST_KEYS:
+        return look_up(near, among(keys.distinct(), key))
+    return near.join(F.broadcast(keys), key, "semi").select(table.columns)
+
+
+def _covering(key: str, ranges: list[tuple[int, int]]) -> Column:
+    """A short filter that passes all of the ascending ranges, and none of the widest gaps."""
+    if not ranges:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(ranges)]
+    spans = [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(cuts)]
+    return reduce(or_, (F.col(key).between(*span) for span in spans))
+
+
+def _hot_keys(
+    rows: DataFrame, keys: Mapping[int, Sequence[str]]
+) -> dict[int, dict[int, list[int]]]:
+    """For each of the ``keys`` that has hot values, their hashes by the salts that they need."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = min(HOT_SHARE, 1 / partitions)
     hashes = F.array(F.lit(0), *[F.xxhash64(*columns) for columns in keys.values()])
     sampled = rows.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes).alias("key", "hash"))
-    counts = sampled.groupBy("key", "hash").count().orderBy(F.desc("count"), "key")
+    counts = sampled.groupBy("key", "hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
     # The leading constant is in every row, so the first count is the size of the sample.
-    top = counts.take(1 + round(len(keys) / HOT_SHARE))
-    hot = defaultdict(list)
+    top = counts.orderBy(F.desc("count"), "key").take(1 + round(len(keys) / hot_share))
+    hot = defaultdict(lambda: defaultdict(list))
     for key, value, count in top[1:]:
-        if count >= max(_MIN_SAMPLED_ROWS, HOT_SHARE * top[0]["count"]):
-            hot[list(keys)[key - 1]].append(value)
+        if (share := count / top[0]["count"]) >= hot_share:
+            salts = min(2 << int(share / hot_share).bit_length(), partitions)
+            hot[list(keys)[key - 1]][salts].append(value)
     return hot

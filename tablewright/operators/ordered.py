@@ -50,7 +50,9 @@ def number_rows(
     for slice_id, first_position, count in sorted(sizes):
         shifts[slice_id] = last + 1 - first_position
         last += count
-    number = F.col("_position") + F.get(F.lit(shifts), F.col("_slice"))
+    # As one text, since a list would take a call into the JVM for every slice.
+    table = F.split(F.lit(",".join(map(str, shifts))), ",").cast("array<bigint>")
+    number = F.col("_position") + F.get(table, F.col("_slice"))
     return Numbered(sliced.withColumn(name, number).drop("_slice", "_position"), last)
 
 

@@ -54,7 +54,7 @@ CUSTOMER = Member(
         """customer_key bigint NOT NULL, customer_name string, customer_phone string,
         customer_email string, loyalty_member boolean""",
         key=["customer_key"],
-        defaults={"loyalty_member": False},
+        defaults={"customer_phone": None, "customer_email": None, "loyalty_member": False},
     ),
     name="customer_name",
     identifier="customer_name",
@@ -68,6 +68,9 @@ SERVER = Member(
         server_birth_date date, server_tin string, start_date_hired date, end_date_hired date,
         hourly_rate decimal(19,4)""",
         key=["server_key"],
+        defaults=dict.fromkeys(
+            ("server_birth_date", "server_tin", "start_date_hired", "end_date_hired", "hourly_rate")
+        ),
     ),
     name="server_name",
     identifier="server_emp_id",
@@ -87,6 +90,7 @@ VISIT = TableSpec(
     foreign_keys=[
         ([member.key], member.table.name) for member in (RESTAURANT, CUSTOMER, SERVER, MEAL_TYPE)
     ],
+    defaults=dict.fromkeys(("visit_id", "visit_time", "genders")),
 )
 
 # Every visit has exactly one bill, whose billing_key equals its visit_key.

@@ -66,6 +66,27 @@ SCHEMAS = {
     "order_line_changes": f"""
         change_id bigint, op string, line_id bigint, changed_at timestamp_ntz,
         old_row {_ORDER_LINE}, new_row {_ORDER_LINE}""",
+    "product_price_changes": """
+        change_id bigint, op string, product_id bigint, changed_at timestamp_ntz,
+        price decimal(10,2)""",
+    "order_header_changes": """
+        change_id bigint, op string, order_id bigint, changed_at timestamp_ntz,
+        employee_id bigint""",
+    "filmdb_rows": """
+        row_id bigint, source_table string, country string, city string, country_id bigint,
+        address string, city_id bigint, postal_code string, first_name string, last_name string,
+        email string, active int, create_date timestamp_ntz, address_id bigint,
+        language_name string, category string, title string, release_year int, language_id bigint,
+        rental_rate decimal(10,2), length_minutes int, rating string, film_id bigint,
+        category_id bigint, actor_id bigint, inventory_id bigint, customer_id bigint,
+        rental_id bigint, amount decimal(10,2), payment_date timestamp_ntz""",
+    "musicdb_rows": """
+        row_id bigint, source_table string, first_name string, last_name string, email string,
+        address string, city string, state_name string, postal_code string, country string,
+        genre string, media_type string, artist string, artist_id bigint, track_name string,
+        genre_id bigint, album_id bigint, media_type_id bigint, unit_price decimal(10,2),
+        milliseconds int, customer_id bigint, invoice_date timestamp_ntz, billing_country string,
+        invoice_id bigint, track_id bigint, quantity int""",
     "intake_files": "file_name string, arrived_at timestamp_ntz, size_bytes bigint, content binary",
     "patients": """
         record_id bigint, age int, sex int, bmi double, fruits int, veggies int, smoker int,
@@ -86,7 +107,7 @@ SCHEMAS = {
         o_orderdate timestamp_ntz, o_orderpriority string""",
     "lineitem": """
         l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,
-        l_quantity double""",
+        l_quantity double, l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz""",
     "events": "event_id bigint, value double",
 }
 

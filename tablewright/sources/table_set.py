@@ -6,16 +6,24 @@ a stopped job leaves the previous version intact, and nothing is overwritten or
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources import filesystem
 from tablewright.sources.table_spec import TableSpec
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# What ``merge_small_folders`` leaves of a table.
+MAX_FOLDERS = 8
+
 _WRITE_ID = "write_id"
+_FILE = "_file"
 
 
 class TableSet(Mapping[str, DataFrame]):
@@ -30,14 +38,13 @@ class TableSet(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = self._latest_version() if version is None else version
-        self.specs: dict[str, TableSpec] = {}
-        self.counters: dict[str, int] = {}
-        self._folders: dict[str, list[str]] = {}
+        self.clear()
         if self.version:
             listing = json.loads(filesystem.read_text(spark, self._version_file(self.version)))
             self.specs = {spec["name"]: TableSpec(**spec) for spec in listing["tables"]}
             self.counters = listing["counters"]
             self._folders = listing["folders"]
+            self._rewritten_files = listing.get("rewritten_files", {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -65,21 +72,75 @@ class TableSet(Mapping[str, DataFrame]):
         """Add ``rows`` without touching what the table holds, and return them as read back."""
         return self._write(spec, rows, keep=self._folders.get(spec.name, []))
 
+    def append_where(
+        self, spec: TableSpec, rows: DataFrame, accepted: Column, order_by: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the ``accepted`` rows, and return them and the others, all from a single write."""
+        ours, others = _new_write_id(), _new_write_id()
+        typed = rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in spec.schema})
+        labelled = typed.withColumn(_WRITE_ID, F.when(accepted, ours).otherwise(others))
+        layout = [_WRITE_ID, *spec.partition_by]
+        writer = labelled.sortWithinPartitions(*layout, order_by).write.partitionBy(*layout)
+        writer.parquet(f"{self.root}/{spec.name}", mode="append")
+        added, refused = (f"{spec.name}/{_WRITE_ID}={write_id}" for write_id in (ours, others))
+        for folder in (added, refused):
+            filesystem.make_folder(self.spark, self._path(folder))
+        self.specs[spec.name] = spec
+        self._folders[spec.name] = [*self._folders.get(spec.name, []), added]
+        rest = self.spark.read.schema(typed.schema).parquet(self._path(refused))
+        return self._read(spec, [added]), rest
+
+    def rewrite(self, name: str, choose: Transform, change: Transform) -> None:
+        """Replace only the files in which ``choose`` keeps a row, by ``change`` of their rows."""
+        spec, folders = self.specs[name], self._folders[name]
+        located = self._read(spec, folders, F.col("_metadata.file_name").alias(_FILE))
+        chosen = {row[_FILE] for row in choose(located).select(_FILE).distinct().collect()}
+        rewritten = {}
+        for folder in folders:
+            files = {path.rpartition("/")[2] for path in self._read(spec, [folder]).inputFiles()}
+            gone = files & chosen.union(self._rewritten_files.get(folder, []))
+            if gone != files:
+                rewritten[folder] = sorted(gone)
+        rows = located.where(F.col(_FILE).isin(chosen)).drop(_FILE)
+        self._write(spec, change(rows), keep=list(rewritten))
+        self._rewritten_files.update(rewritten)
+
+    def merge_small_folders(self, name: str, arrange: Transform | None = None) -> None:
+        """Keep a table that is appended to again and again within ``MAX_FOLDERS`` folders.
+
+        A folder joins the smallest ones only if it is no larger than they are together, so a row
+        is rewritten a few times in its life, and a small batch never rewrites a large table.
+        """
+        spec, folders = self.specs[name], self._folders[name]
+        if len(folders) <= MAX_FOLDERS:
+            return
+        sizes = {folder: filesystem.size_of(self.spark, self._path(folder)) for folder in folders}
+        rest, merged = sorted(folders, key=sizes.get), []
+        while rest and (len(rest) >= MAX_FOLDERS or sizes[rest[0]] <= sum(map(sizes.get, merged))):
+            merged.append(rest.pop(0))
+        rows = self._read(spec, merged)
+        arranged = arrange(rows) if arrange else rows.hint("rebalance", *spec.partition_by)
+        self._write(spec, arranged, keep=rest)
+
     def attach(self, spec: TableSpec, path: str) -> None:
         """Make existing unpartitioned Parquet data the content of a table, without copying it."""
-        system, location = filesystem.locate(self.spark, path)
         self.specs[spec.name] = spec
-        self._folders[spec.name] = [system.makeQualified(location).toString()]
+        self._folders[spec.name] = [filesystem.qualified(self.spark, path)]
 
     def clear(self) -> None:
         """Start over without tables. Earlier versions stay readable."""
-        self.specs, self.counters, self._folders = {}, {}, {}
+        self.specs: dict[str, TableSpec] = {}
+        self.counters: dict[str, int] = {}
+        self._folders: dict[str, list[str]] = {}
+        self._rewritten_files: dict[str, list[str]] = {}
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
+        rewritten = {folder: self._rewritten_files.get(folder) for folder in self._used_folders()}
         listing = {
             "tables": [asdict(self.specs[name]) for name in self],
             "folders": self._folders,
+            "rewritten_files": {folder: files for folder, files in rewritten.items() if files},
             "counters": self.counters,
         }
         filesystem.create_text(
@@ -92,28 +153,49 @@ class TableSet(Mapping[str, DataFrame]):
 
         They may be deleted once no job is running and no earlier version is wanted.
         """
-        used = {folder for folders in self._folders.values() for folder in folders}
         found = filesystem.names_matching(self.spark, f"{self.root}/*/{_WRITE_ID}=*")
-        return [f"{self.root}/{folder}" for folder in map("/".join, found) if folder not in used]
+        return sorted(map(self._path, set(map("/".join, found)) - self._used_folders()))
+
+    def _used_folders(self) -> set[str]:
+        return {folder for folders in self._folders.values() for folder in folders}
+
+    def _path(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self.root}/{folder}"
 
     def _write(self, spec: TableSpec, rows: DataFrame, keep: list[str]) -> DataFrame:
-        folder = f"{spec.name}/{_WRITE_ID}=w{uuid4().hex}"
-        spec.conform(rows).write.partitionBy(*spec.partition_by).parquet(f"{self.root}/{folder}")
+        folder = f"{spec.name}/{_WRITE_ID}={_new_write_id()}"
+        spec.conform(rows).write.partitionBy(*spec.partition_by).parquet(self._path(folder))
         self.specs[spec.name] = spec
         self._folders[spec.name] = [*keep, folder]
         return self._read(spec, [folder])
 
-    def _read(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
+    def _read(self, spec: TableSpec, folders: Sequence[str], *more: Column) -> DataFrame:
         reader = self.spark.read.schema(spec.schema)
-        if not spec.partition_by:
-            return reader.parquet(*paths)
-        reader = reader.option("basePath", f"{self.root}/{spec.name}")
-        return reader.parquet(*paths).select(spec.schema.names)
+        if spec.partition_by:
+            reader = reader.option("basePath", f"{self.root}/{spec.name}")
+        rows = reader.parquet(*map(self._path, folders))
+        gone = [file for folder in folders for file in self._rewritten_files.get(folder, [])]
+        if gone:
+            # Spark applies this to its list of files, so the rewritten ones are never opened.
+            rows = rows.where(~F.col("_metadata.file_name").isin(gone))
+        if spec.partition_by:
+            return rows.select(*spec.schema.names, *more)
+        return rows.select("*", *more) if more else rows
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:012d}.json"
 
     def _latest_version(self) -> int:
-        name = filesystem.last_name_matching(self.spark, f"{self.root}/_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Versions have no gaps, so a few probes find the last, however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def _new_write_id() -> str:
+    return f"w{uuid4().hex}"

@@ -16,15 +16,15 @@ class TableSpec:
     """What a database would be told in CREATE TABLE.
 
     ``columns`` is Spark DDL and may mark columns NOT NULL. ``foreign_keys`` pairs columns with
-    the name of the table whose ``key`` they must be found in. ``defaults`` fill columns that a
-    load leaves out altogether; a null that is supplied stays null.
+    the name of the table whose ``key`` they must be found in. A load may leave out only the
+    columns that have ``defaults``; a null that is supplied stays null.
     """
 
     name: str
     columns: str
     key: Sequence[str] = ()
     foreign_keys: Sequence[tuple[Sequence[str], str]] = ()
-    defaults: Mapping[str, str | int | bool] = field(default_factory=dict)
+    defaults: Mapping[str, str | int | bool | None] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
 
     @classmethod
@@ -41,8 +41,10 @@ class TableSpec:
         """Pick and cast the declared columns by name. A null in a NOT NULL column fails the job."""
         supplied = {name.lower() for name in rows.columns}
         omitted = [name for name in self.schema.names if name.lower() not in supplied]
+        if missing := [name for name in omitted if name not in self.defaults]:
+            raise ValueError(f"The rows for {self.name} lack {', '.join(missing)}.")
         if omitted:
-            rows = rows.withColumns({name: F.lit(self.defaults.get(name)) for name in omitted})
+            rows = rows.withColumns({name: F.lit(self.defaults[name]) for name in omitted})
         return rows.selectExpr([self._typed(column) for column in self.schema])
 
     def _typed(self, column: StructField) -> str:

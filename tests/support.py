@@ -1,9 +1,11 @@
 """Helpers that the tests share: building small inputs, and comparing results with DuckDB's."""
 
+import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import redirect_stdout
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -19,6 +21,8 @@ from tablewright.sources.inputs import SCHEMAS
 
 def data_folder(name: str) -> str:
     """One folder of input tables under TEST_DATA_DIR."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -74,6 +78,27 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """What the tasks of the block shuffled and wrote, from the session's event log."""
+
+    def settled_log() -> Path:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"))
+
+    start, work = settled_log().stat().st_size, Counter()
+    yield work
+    with settled_log().open("rb") as log:
+        log.seek(start)
+        for line in log:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
+                metrics = json.loads(line).get("Task Metrics", defaultdict(Counter))
+                work["rows shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["bytes shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work["rows written"] += metrics["Output Metrics"]["Records Written"]
+                work["rows read"] += metrics["Input Metrics"]["Records Read"]
+
+
 def name_of(function: Callable) -> str:
     """A function's name, to label a test case."""
     return function.__name__

@@ -1,11 +1,17 @@
+from operator import methodcaller
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 from tests.support import frame, plan_of, tuples
 
 ITEM = TableSpec(
-    "item", "id bigint NOT NULL, active boolean, note string", key=["id"], defaults={"active": True}
+    "item",
+    "id bigint NOT NULL, active boolean, note string",
+    key=["id"],
+    defaults={"active": True, "note": None},
 )
 BY_DAY = TableSpec("by_day", "id bigint, day string", partition_by=["day"])
 
@@ -29,6 +35,22 @@ def test_omitted_columns_take_defaults_and_supplied_nulls_stay(spark, tables):
     assert tuples(tables["item"]) == [(0, True, None), (1, True, None), (2, None, None)]
 
 
+def test_a_column_without_a_default_cannot_be_left_out(spark, tables):
+    with pytest.raises(ValueError, match="lack day"):
+        tables.append(BY_DAY, frame(spark, "id bigint, dya string", [(1, "011224")]))
+
+
+def test_a_rewrite_replaces_only_the_files_that_hold_a_chosen_row(spark, tables):
+    before = set(tables.replace(ITEM, spark.range(8, numPartitions=4)).inputFiles())
+    for gone in (0, 7, 6):
+        chosen = F.col("id") == gone
+        tables.rewrite("item", methodcaller("where", chosen), methodcaller("where", ~chosen))
+        tables.publish()
+    items = reopened(tables)["item"].select("id", "_metadata.file_name")
+    untouched = [row.id for row in items.collect() if any(row.file_name in path for path in before)]
+    assert (sorted(untouched), items.count()) == ([2, 3, 4, 5], 5)
+
+
 def test_a_missing_required_value_fails_the_write(spark, tables):
     with pytest.raises(Exception, match="item.id is required"):
         tables.append(ITEM, frame(spark, "id bigint", [(5,), (None,)]))
