@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from tablewright.functions.text import matches
 
@@ -19,6 +20,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(matches(text, AMOUNT_PATTERN), text).cast("decimal(19,4)")
 
 
+def as_number(value: Column, kind: DataType) -> Column:
+    """Text or any number as ``kind``. For an integer type ``40.0`` is 40, and ``1.9`` is null."""
+    number = value.try_cast("double")
+    if not isinstance(kind, IntegralType):
+        return number.try_cast(kind)
+    return F.when(number % 1 == 0, F.coalesce(value.try_cast(kind), number.try_cast(kind)))
+
+
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above every number."""
     return F.when(F.abs(value) < float("inf"), value)

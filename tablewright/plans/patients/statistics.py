@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.numbers import finite, percent, ratio
+from tablewright.functions.numbers import as_number, finite, percent, ratio
 from tablewright.functions.text import quoted
 from tablewright.operators.reshape import summarize
-from tablewright.sources.csv_files import read_csv
+from tablewright.sources.csv_files import plain_heading, read_csv_lines
 from tablewright.sources.inputs import SCHEMAS
 
 SEX_CODES = {"male": 0, "female": 1}
@@ -28,13 +28,13 @@ def read_patient_file(spark: SparkSession, path: str) -> DataFrame:
     Headings match whatever their case and underscores, so ``HighBP`` is taken for high_bp.
     Columns that the file lacks are left out.
     """
-    rows = read_csv(spark, path, multiline=False)
-    headings = {name.replace("_", "").lower(): name for name in rows.columns}
+    rows = read_csv_lines(spark, path, infer_types=True)
+    headings = {plain_heading(name): name for name in rows.columns}
     return rows.select(
         [
-            F.col(quoted(headings[plain])).try_cast(column.dataType).alias(column.name)
+            as_number(F.col(quoted(headings[plain])), column.dataType).alias(column.name)
             for column in StructType.fromDDL(SCHEMAS["patients"])
-            if (plain := column.name.replace("_", "")) in headings
+            if (plain := plain_heading(column.name)) in headings
         ]
     )
 

@@ -1,6 +1,15 @@
 """CSV with a header, in the RFC 4180 dialect that spreadsheets and databases export."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tablewright.functions.text import quoted
+from tablewright.sources.csv_ranges import read_in_ranges
 
 # A quote inside a field is doubled. Spark's default escapes corrupt backslashes and NULs.
 _DIALECT = {
@@ -12,23 +21,57 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by one task, so files are kept this short.
-ROWS_PER_FILE = 250_000
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files. Null and empty text both become an empty field."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+    """Read the columns of ``schema``, found by ``match_headings``, from a CSV file or folder.
+
+    An empty field is null. A missing heading or a malformed record fails the job. A large file is
+    always read by many tasks. Turn ``multiline`` off when no field holds a line break, which saves
+    a pass over such a file.
+    """
+    columns = StructType.fromDDL(schema)
+    choose = partial(match_headings, columns.names)
+    if multiline:
+        text = read_in_ranges(spark, path, choose, len(columns))
+    else:
+        lines = read_csv_lines(spark, path)
+        text = lines.select(*map(quoted, choose(lines.columns)))
+    typed = {column.name: _parsed(column) for column in columns if column.dataType != StringType()}
+    return text.toDF(*columns.names).withColumns(typed)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True
-) -> DataFrame:
-    """Read a CSV file or folder. A malformed record fails the job instead of being dropped.
+def read_csv_lines(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Read all columns of CSV with one record per line, as text or with an extra pass for types.
 
-    A ``schema`` names and types the columns by position. Without one, names come from the header
-    and types from an extra pass over the data. Turn ``multiline`` off when no field holds a line
-    break: Spark can then split one large file among many tasks.
+    All files must have the same header.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    return reader.csv(path, inferSchema=infer_types)
+
+
+def plain_heading(heading: str) -> str:
+    """A heading without what varies between styles: ``HighBP`` and ``high_bp`` are the same."""
+    return re.sub(r"[\s_]", "", heading).lower()
+
+
+def match_headings(names: Sequence[str], headings: Sequence[str]) -> list[str]:
+    """The heading of each name: the one that equals it, or else the one with its plain form."""
+    found = []
+    for name in names:
+        alike = [each for each in headings if plain_heading(each) == plain_heading(name)]
+        matches = [each for each in alike if each == name] or alike
+        if len(matches) != 1:
+            raise ValueError(f"Expected one heading for {name!r}, but found {len(matches)}.")
+        found += matches
+    return found
+
+
+def _parsed(column: StructField) -> Column:
+    text = F.col(quoted(column.name))
+    malformed = F.raise_error(F.concat(F.lit(f"MALFORMED {column.name}: "), text))
+    return F.coalesce(text.try_cast(column.dataType), F.when(text.isNotNull(), malformed))

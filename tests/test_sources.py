@@ -1,3 +1,4 @@
+import gzip
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,7 +14,7 @@ from tablewright.plans.mart import databases
 from tablewright.session import concurrently
 from tablewright.sources import jdbc
 from tablewright.sources.clustered import write_clustered
-from tablewright.sources.csv_files import read_csv, write_csv
+from tablewright.sources.csv_files import read_csv, read_csv_lines, write_csv
 from tablewright.sources.folders import read_folder, write_folder
 from tablewright.sources.scratch import Passes, scratch_path, scratch_scope
 from tests.support import frame, input_frame, plan_of, tuples
@@ -71,7 +72,27 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_csv_with_windows_line_ends_is_read_and_typed(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'name,size\r\n"Lee, Kim",1.5\r\nMax,2\r\n')
-    assert tuples(read_csv(spark, str(tmp_path / "a.csv"))) == [("Lee, Kim", 1.5), ("Max", 2.0)]
+    inferred = read_csv_lines(spark, str(tmp_path / "a.csv"), infer_types=True)
+    declared = read_csv(spark, str(tmp_path / "a.csv"), "name string, size double")
+    assert tuples(inferred) == tuples(declared) == [("Lee, Kim", 1.5), ("Max", 2.0)]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_columns_are_found_by_heading_and_must_be_there(spark, tmp_path, multiline):
+    (tmp_path / "a b.csv.gz").write_bytes(gzip.compress(b"TipAmount,other,FoodBill\n1,x,37\n"))
+    bills = read_csv(spark, str(tmp_path), "food_bill int, tip_amount int", multiline)
+    assert tuples(bills) == [(37, 1)]
+    with pytest.raises(Exception, match="one heading for 'alcohol_bill'"):
+        read_csv(spark, str(tmp_path), "alcohol_bill int", multiline).collect()
+
+
+def test_one_large_file_with_line_breaks_in_its_fields_is_read_by_several_tasks(spark, tmp_path):
+    lengths = [*range(0, 700), 700_000, 3]
+    rows = [(number, '7,"x\n' * length or None) for number, length in enumerate(lengths)]
+    write_csv(frame(spark, "id int, note string", rows).coalesce(1), str(tmp_path / "csv"))
+    read_back = read_csv(spark, str(tmp_path / "csv"), "id int, note string")
+    assert read_back.select(F.spark_partition_id()).distinct().count() > 1
+    assert tuples(read_back) == rows
 
 
 def test_a_malformed_csv_record_fails_the_read(spark, tmp_path):
