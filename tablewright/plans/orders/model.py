@@ -6,7 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.inputs import read_input
+from tablewright.sources.inputs import input_path, read_input
+
+TRADING_TABLES = (
+    "Customers",
+    "Employees",
+    "OrderDetails",
+    "Orders",
+    "Products",
+    "Shippers",
+    "Suppliers",
+)
 
 
 class OrderBook(NamedTuple):
@@ -17,7 +27,7 @@ class OrderBook(NamedTuple):
     suppliers  supplier_id, supplier_name, country, and any others
     products   product_id, product_name, price
     orders     order_id, customer_id, order_date, shipper_name
-    lines      order_id, product_id, employee_id, quantity
+    lines      order_id, product_id, employee_id, quantity, and any others, such as line_id
     offers     supplier_id, product_id; repeats mean nothing
     """
 
@@ -51,7 +61,8 @@ def read_order_book(spark: SparkSession, folder: str) -> OrderBook:
     sellers = table("supplier", "s_suppkey", "s_name", "s_nationkey", "s_acctbal")
     parts = table("part", "p_partkey", "p_name", "p_retailprice")
     orders = table("orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderpriority")
-    lines = table("lineitem", "l_orderkey", "l_partkey", "l_suppkey", "l_quantity")
+    lines = read_input(spark, folder, "lineitem").drop("l_linenumber")
+    line_details = ("quantity", "return_flag", "line_status", "ship_date")
     return OrderBook(
         customers=with_country(customers.toDF("customer_id", "customer_name", "nation_id")),
         employees=sellers.toDF("employee_id", "employee_name", "nation_id", "account_balance"),
@@ -60,20 +71,27 @@ def read_order_book(spark: SparkSession, folder: str) -> OrderBook:
         ),
         products=parts.toDF("product_id", "product_name", "price"),
         orders=orders.toDF("order_id", "customer_id", "order_date", "shipper_name"),
-        lines=lines.toDF("order_id", "product_id", "employee_id", "quantity"),
+        lines=lines.toDF("order_id", "product_id", "employee_id", *line_details),
         offers=lines.selectExpr("l_suppkey AS supplier_id", "l_partkey AS product_id"),
     )
 
 
+def read_trading_book(spark: SparkSession, folder: str) -> OrderBook:
+    """The ``trading_order_book`` of a folder that has one ``<Table>.parquet`` for each table."""
+    tables = {name: spark.read.parquet(input_path(folder, name)) for name in TRADING_TABLES}
+    return trading_order_book(tables)
+
+
 def trading_order_book(tables: Mapping[str, DataFrame]) -> OrderBook:
     """An order book from a trading company's normalized database.
 
-    The tables are Customers, Employees, Suppliers, Products, Shippers, Orders and OrderDetails.
-    Here an order has one employee and one shipper, and a product has one supplier.
+    Its tables are the ``TRADING_TABLES``. Here an order has one employee and one shipper, and a
+    product has one supplier.
     """
     orders, products = tables["Orders"], tables["Products"]
     shipped = orders.join(tables["Shippers"], "ShipperID", "left")
     sold = tables["OrderDetails"].join(orders, "OrderID", "left")
+    line_id = ["OrderDetailID AS line_id"] if "OrderDetailID" in sold.columns else []
     return OrderBook(
         customers=tables["Customers"].selectExpr(
             "CustomerID AS customer_id", "CustomerName AS customer_name", "Country AS country"
@@ -98,6 +116,7 @@ def trading_order_book(tables: Mapping[str, DataFrame]) -> OrderBook:
             "ProductID AS product_id",
             "EmployeeID AS employee_id",
             "Quantity AS quantity",
+            *line_id,
         ),
         offers=products.selectExpr("SupplierID AS supplier_id", "ProductID AS product_id"),
     )

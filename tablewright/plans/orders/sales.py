@@ -28,14 +28,15 @@ def _sold_lines(book: OrderBook, orders: DataFrame) -> DataFrame:
     return lines.withColumn("value", _exact("quantity") * F.col("price"))
 
 
-def _per_employee(book: OrderBook, *figures: Column) -> DataFrame:
+def priced_lines(book: OrderBook) -> DataFrame:
+    """The lines that count, with their quantity and their product's ``price`` in hundredths."""
     lines = _sold_lines(book, book.orders.select("order_id"))
-    return lines.groupBy("employee_id").agg(_total("total_revenue"), *figures)
+    return lines.withColumn("quantity", _exact("quantity")).drop("value")
 
 
-def revenue_per_employee(book: OrderBook) -> DataFrame:
-    """The total_revenue of each employee_id that has a line; null if no line has a value."""
-    return _per_employee(book)
+def _per_employee(book: OrderBook, *figures: Column) -> DataFrame:
+    lines = _sold_lines(book, book.orders.select("order_id"))
+    return lines.groupBy("employee_id").agg(_total("total_revenue"), *figures)
 
 
 def _named(figures: DataFrame, book: OrderBook) -> DataFrame:
@@ -50,7 +51,7 @@ def employee_sales(book: OrderBook) -> DataFrame:
 
 def top_employee(book: OrderBook) -> DataFrame:
     """The employee with the highest revenue. A tie goes to the lowest id."""
-    named = _named(revenue_per_employee(book), book)
+    named = _named(_per_employee(book), book)
     return named.orderBy(F.desc("total_revenue"), "employee_id").limit(1)
 
 

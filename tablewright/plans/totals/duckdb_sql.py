@@ -32,6 +32,57 @@ FROM employees WHERE id IS NOT NULL"""
 
 CURRENT_TOTALS = f"SELECT * EXCLUDE (total_before) FROM ({TOTALS_BEFORE_AND_AFTER})"
 
+TOTALS_THROUGH_EDITS = """
+WITH filled AS (
+    SELECT l_suppkey, l_returnflag, l_linestatus, l_shipdate,
+           TRY_CAST(CAST(l_quantity AS VARCHAR) AS DECIMAL(12,2)) AS quantity,
+           CAST(TRY_CAST(CAST(p_retailprice AS VARCHAR) AS DECIMAL(12,2)) AS DECIMAL(24,2)) AS price
+    FROM lineitem JOIN orders ON o_orderkey = l_orderkey JOIN part ON p_partkey = l_partkey
+), inserted AS (
+    FROM filled UNION ALL
+    SELECT * REPLACE (1 AS quantity) FROM filled
+    WHERE l_returnflag = 'R' AND l_shipdate >= DATE '2001-01-01'
+), updated AS (
+    SELECT * REPLACE (CASE WHEN quantity = 1 THEN 2 ELSE quantity END AS quantity) FROM inserted
+), remaining AS (FROM updated WHERE (quantity = 2 AND l_linestatus = 'F') IS NOT TRUE)
+SELECT s_suppkey AS employee_id, s_name AS employee_name,
+    (SELECT coalesce(sum(quantity * price), 0) FROM filled WHERE l_suppkey = s_suppkey)
+        AS total_backfilled,
+    (SELECT coalesce(sum(quantity * price), 0) FROM inserted WHERE l_suppkey = s_suppkey)
+        AS total_after_insert,
+    (SELECT coalesce(sum(quantity * price), 0) FROM updated WHERE l_suppkey = s_suppkey)
+        AS total_after_update,
+    (SELECT coalesce(sum(quantity * price), 0) FROM remaining WHERE l_suppkey = s_suppkey)
+        AS total_sold,
+    (SELECT count(*) FROM remaining WHERE l_suppkey = s_suppkey) AS live_lines
+FROM supplier"""
+
+
+def _joined_totals(changed_feeds: int) -> str:
+    """The totals with all rows of the first feeds, and the snapshots of the others."""
+    lines, products, orders = ["true"] * changed_feeds + ["op = 'snapshot'"] * (3 - changed_feeds)
+
+    def live(feed: str, key: str, condition: str) -> str:
+        return f"""(FROM {feed} WHERE {condition} QUALIFY op <> 'delete'
+            AND row_number() OVER (PARTITION BY {key} ORDER BY change_id DESC) = 1)"""
+
+    return f"""(
+    SELECT o.employee_id, sum(quantity * CAST(p.price AS DECIMAL(24,2))) AS total, count(*) AS lines
+    FROM {_live_lines(lines)} l
+    JOIN {live("product_price_changes", "product_id", products)} p USING (product_id)
+    JOIN {live("order_header_changes", "order_id", orders)} o USING (order_id) GROUP BY 1)"""
+
+
+TOTALS_THROUGH_THREE_FEEDS = f"""
+SELECT employee_id, coalesce(a.total, 0) AS total_before, coalesce(b.total, 0) AS total_after_lines,
+       coalesce(c.total, 0) AS total_after_prices, coalesce(d.total, 0) AS total_sold,
+       coalesce(d.lines, 0) AS live_lines
+FROM (SELECT DISTINCT employee_id FROM order_header_changes WHERE employee_id IS NOT NULL)
+LEFT JOIN {_joined_totals(0)} a USING (employee_id)
+LEFT JOIN {_joined_totals(1)} b USING (employee_id)
+LEFT JOIN {_joined_totals(2)} c USING (employee_id)
+LEFT JOIN {_joined_totals(3)} d USING (employee_id)"""
+
 TOTAL_HISTORY = """
 WITH states AS (
     SELECT DISTINCT change_id, op, line_id,

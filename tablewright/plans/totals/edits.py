@@ -1,29 +1,84 @@
-"""UPDATE and DELETE on a stored table. Each publishes the table's next version."""
+"""UPDATE and DELETE on a stored table. Each publishes the table's next version.
+
+An edit rewrites only the files that hold a match. As in a database, it is refused if it would
+break a declared key, and only the key values that it touches are checked. An edit of order lines
+also moves the employees' totals.
+"""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from tablewright.operators.constraints import require_keys
+from tablewright.operators.lookups import BROADCAST_KEYS
 from tablewright.operators.mutations import delete_where, update_where
-from tablewright.sources.table_set import TableSet
+from tablewright.plans.totals.lines import GIVES, LINES, live_lines
+from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL, delete_lines, update_lines
+from tablewright.sources.scratch import materialize, scratch_scope
+from tablewright.sources.table_set import TableSet, Transform
 
 
 def update_rows(
     tables: TableSet, name: str, condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:
     """Assign to the rows that match, and return the table as read back."""
-    return _rewrite(tables, name, update_where(tables[name], condition, assignments))
+    if name == LINES.spec.name:
+        update_lines(tables, condition, assignments)
+    else:
+        change = partial(update_where, condition=condition, assignments=assignments)
+        _rewrite(tables, name, condition, change, set(assignments))
+    return _published(tables, name)
 
 
 def delete_rows(tables: TableSet, name: str, condition: Column) -> DataFrame:
     """Remove the rows that match, and return the table as read back."""
-    return _rewrite(tables, name, delete_where(tables[name], condition))
+    if name == LINES.spec.name:
+        delete_lines(tables, condition)
+    else:
+        change = partial(delete_where, condition=condition)
+        _rewrite(tables, name, condition, change, set(tables[name].columns))
+    return _published(tables, name)
 
 
-def _rewrite(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
-    """As in a database, an edit that would break a declared key is refused."""
-    require_keys({**tables, name: rows}, list(tables.specs.values()))
-    written = tables.replace(tables.specs[name], rows)
+def _published(tables: TableSet, name: str) -> DataFrame:
+    tables.merge_small_folders(name)
     tables.publish()
-    return written
+    return live_lines(tables) if name == LINES.spec.name else tables[name]
+
+
+def _rewrite(
+    tables: TableSet, name: str, condition: Column, change: Transform, columns: set[str]
+) -> None:
+    for kept in (EMPLOYEE_TOTAL, *(parent.spec for parent in GIVES)):
+        if name == kept.name and columns & set(kept.schema.names):
+            raise ValueError(f"This edit of {name} would leave the totals apart from the lines.")
+    spec, matches = tables.specs[name], tables[name].where(condition)
+    touched, edited = matches.unionByName(change(matches)), {**tables, name: change(tables[name])}
+    for key, parent in [(spec.key, name), *spec.foreign_keys]:
+        if columns & set(key):
+            with scratch_scope(tables.spark):
+                values = materialize(touched.select(*key).distinct())
+                _require_key_values(tables, edited, parent, values)
+    tables.rewrite(name, lambda rows: rows.where(condition), change)
+
+
+def _require_key_values(
+    tables: TableSet, edited: Mapping[str, DataFrame], parent: str, values: DataFrame
+) -> None:
+    """Require that ``parent`` holds none of the values twice, and each that is pointed at."""
+    specs = [replace(tables.specs[parent], foreign_keys=())]
+    uses = [(parent, specs[0].key)]
+    for child in tables.specs.values():
+        for columns, target in child.foreign_keys:
+            if target == parent:
+                label = f"{child.name}({', '.join(columns)})"
+                specs.append(replace(child, name=label, key=(), foreign_keys=[(columns, parent)]))
+                uses.append((child.name, columns))
+    wanted = F.broadcast(values) if values.count() <= BROADCAST_KEYS else values
+    rows = {
+        spec.name: edited[table].join(wanted.toDF(*columns), list(columns), "semi")
+        for spec, (table, columns) in zip(specs, uses, strict=True)
+    }
+    require_keys(rows, specs)

@@ -1,48 +1,42 @@
-"""The order-line table, kept current from a feed of inserts, updates and deletes.
-
-A merge appends the new state of the lines it changes and rewrites nothing, so it costs one scan
-of the table however large that is. Readers take each line's latest state, and ``compact_lines``
-drops the older ones. A deleted line stays as a state that is not live, so that an older change
-which arrives late cannot bring it back.
-"""
+"""Order lines, and the products and orders that give them their price and their employee."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.conditions import present
 from tablewright.operators.lookups import Lookup, look_up
-from tablewright.operators.mutations import latest_per_key
+from tablewright.plans.totals.state_logs import STATE_COLUMNS, StateLog
+from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
 LINE_FIELDS = ("order_id", "employee_id", "product_id", "quantity", "price")
 
+# A line is ``counted`` toward its employee's total unless its product or order is gone.
 LINE_STATE = TableSpec(
     "order_line_state",
-    """line_id bigint NOT NULL, order_id bigint, employee_id bigint, product_id bigint,
-    quantity int, price decimal(10,2), last_change_id bigint NOT NULL, live boolean NOT NULL""",
+    f"""line_id bigint NOT NULL, order_id bigint, employee_id bigint, product_id bigint,
+    quantity int, price decimal(10,2), counted boolean NOT NULL, {STATE_COLUMNS}""",
 )
 
+LINES = StateLog(LINE_STATE, "line_id")
 
-def is_snapshot() -> Column:
-    """Whether a row of the feed is a line that was present at the start, and not a change."""
-    return F.col("op") == "snapshot"
+PRODUCTS = StateLog(
+    TableSpec("product_state", f"product_id bigint NOT NULL, price decimal(10,2), {STATE_COLUMNS}"),
+    "product_id",
+)
 
+ORDERS = StateLog(
+    TableSpec("order_state", f"order_id bigint NOT NULL, employee_id bigint, {STATE_COLUMNS}"),
+    "order_id",
+)
 
-def with_employee_and_price(
-    changes: DataFrame, orders: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Complete a feed whose ``new_row`` holds only an order_id, a product_id and a quantity.
+# The column that each parent gives to its lines.
+GIVES = {PRODUCTS: "price", ORDERS: "employee_id"}
 
-    ``orders`` gives each order_id its employee_id, and ``products`` each product_id its price.
-    """
-    completed = look_up(
-        changes.select("*", "new_row.order_id", "new_row.product_id", "new_row.quantity"),
-        Lookup(orders.select("order_id", "employee_id"), ["order_id"]),
-        Lookup(products.select("product_id", "price"), ["product_id"]),
-    )
-    new_row = F.when(present("new_row"), F.struct(*LINE_FIELDS))
-    return completed.withColumn("new_row", new_row).drop("old_row", *LINE_FIELDS)
+
+def is_snapshot() -> Column:
+    """Whether a row of a feed is one that was present at the start, and not a change."""
+    return F.col("op") == "snapshot"
 
 
 def state_after_change() -> list[Column]:
@@ -50,7 +44,7 @@ def state_after_change() -> list[Column]:
     live = (F.col("op") != "delete") & F.col("new_row").isNotNull()
     fields = [F.when(live, F.col("new_row")[name]).alias(name) for name in LINE_FIELDS]
     change = F.col("change_id").alias("last_change_id")
-    return [F.col("line_id"), *fields, change, live.alias("live")]
+    return [F.col("line_id"), *fields, live.alias("counted"), change, live.alias("live")]
 
 
 def line_worth() -> Column:
@@ -58,26 +52,22 @@ def line_worth() -> Column:
     return F.zeroifnull(F.col("quantity") * F.col("price"))
 
 
-def _latest(states: DataFrame) -> DataFrame:
-    return latest_per_key(states, "line_id", "last_change_id")
-
-
-def newer_states(tables: TableSet, changes: DataFrame) -> DataFrame:
-    """The state that the changes give each line, where it is newer than the stored one.
+def with_employee_and_price(tables: TableSet, states: DataFrame) -> DataFrame:
+    """Give lines their product's price and their order's employee, where those tables are kept.
 
-    Each row also has the ``former_employee_id`` and ``former_worth`` of the state it replaces.
+    A line then counts only while its parents in those tables are live.
     """
-    incoming = _latest(changes.select(state_after_change()))
-    stored = tables.read_or_empty(LINE_STATE).join(incoming, "line_id", "semi")
-    former = _latest(stored).select(
-        "line_id",
-        F.col("last_change_id").alias("former_change_id"),
-        F.col("employee_id").alias("former_employee_id"),
-        line_worth().alias("former_worth"),
-    )
-    former_change = F.col("former_change_id")
-    newer = former_change.isNull() | (F.col("last_change_id") > former_change)
-    return incoming.join(former, "line_id", "left").where(newer).drop("former_change_id")
+    parents = [parent for parent in GIVES if parent.spec.name in tables]
+    if not parents:
+        return states
+    bare = materialize(states.drop(*(GIVES[parent] for parent in parents)))
+    lookups, counted = [], F.col("live")
+    for parent in parents:
+        found = F.lit(True).alias(f"_{parent.key}")
+        live = parent.current(tables, among=bare).where("live")
+        lookups.append(Lookup(live.select(parent.key, GIVES[parent], found), [parent.key]))
+        counted &= F.col(f"_{parent.key}").isNotNull()
+    return look_up(bare, *lookups).withColumn("counted", counted).select(states.columns)
 
 
 def merge_lines(tables: TableSet, changes: DataFrame) -> None:
@@ -85,14 +75,16 @@ def merge_lines(tables: TableSet, changes: DataFrame) -> None:
 
     Use ``maintenance.apply_changes`` instead where the employee totals are kept as well.
     """
-    tables.append(LINE_STATE, newer_states(tables, changes))
+    with scratch_scope(tables.spark):
+        LINES.append(tables, materialize(LINES.newer(tables, changes.select(state_after_change()))))
 
 
 def live_lines(tables: TableSet) -> DataFrame:
     """The order lines as they are now."""
-    return _latest(tables[LINE_STATE.name]).where("live").drop("live")
+    return LINES.current(tables).where("live").drop("counted", "live", "revision")
 
 
-def compact_lines(tables: TableSet) -> None:
-    """Rewrite the table with one state per line. The caller publishes."""
-    tables.replace(LINE_STATE, _latest(tables[LINE_STATE.name]))
+def lines_where(tables: TableSet, condition: Column) -> DataFrame:
+    """The current state of the live lines that match. Only lines that ever did are shuffled."""
+    ever = LINES.states(tables).where(condition)
+    return LINES.current(tables, among=ever).where(F.col("live") & condition)

@@ -1,71 +1,219 @@
-"""Each employee's total sold: filled from all orders once, then kept current change by change."""
+"""Each employee's total sold: filled from all orders once, then kept current change by change.
 
+Feeds and edits all end in the same step. It stores the new states of some lines, takes each line's
+former worth from its former employee, and gives its new worth to its new one. So the totals always
+equal a full recomputation, and no employee's other lines are summed again. The caller publishes,
+which makes lines and totals visible together.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
+from tablewright.operators.lookups import rows_with_keys
+from tablewright.operators.mutations import update_where
 from tablewright.operators.reshape import stack
 from tablewright.plans.orders.model import OrderBook
-from tablewright.plans.orders.sales import revenue_per_employee
-from tablewright.plans.totals.lines import LINE_STATE, line_worth, newer_states
+from tablewright.plans.orders.sales import priced_lines
+from tablewright.plans.totals.lines import (
+    GIVES,
+    LINE_FIELDS,
+    LINES,
+    ORDERS,
+    PRODUCTS,
+    line_worth,
+    lines_where,
+    state_after_change,
+    with_employee_and_price,
+)
+from tablewright.plans.totals.state_logs import BEFORE_ANY_CHANGE, StateLog
 from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
-EMPLOYEE = "employee"
-
 EMPLOYEE_TOTAL = TableSpec(
     "employee_total",
-    "employee_id bigint NOT NULL, total_sold decimal(38,2) NOT NULL, live_lines bigint NOT NULL",
+    "employee_id bigint NOT NULL, total_sold decimal(38,4) NOT NULL, live_lines bigint NOT NULL",
     key=["employee_id"],
 )
 
+_BACKFILLED = "backfilled"
+_LEAST_LINE_ID = "least_line_id"
 
-def backfill_totals(book: OrderBook, target: str) -> DataFrame:
-    """Publish the employees with a fresh total_sold column, and return them as read back."""
-    employees = book.employees.drop("total_sold")
-    filled = employees.join(revenue_per_employee(book), "employee_id", "left").select(
-        *employees.columns, F.zeroifnull("total_revenue").alias("total_sold")
+
+def backfill_totals(book: OrderBook, target: str) -> TableSet:
+    """Start ``target`` over with the book's lines, and its employees with fresh totals.
+
+    Both keep their other columns. From then on the book's employees are the only ones with a
+    total; without a backfill, every employee that a feed mentions gets one.
+    """
+    tables = TableSet(book.lines.sparkSession, target)
+    tables.clear()
+    states = _as_new_lines(tables, priced_lines(book)).withColumn("revision", F.lit(0).cast("long"))
+    lines = tables.replace(TableSpec.like(LINES.spec.name, states), states)
+    employees = book.employees.drop("total_sold", "live_lines")
+    filled = employees.join(_per_employee([_worth(lines)]), "employee_id", "left").select(
+        *employees.columns,
+        F.zeroifnull("gained").cast("decimal(38,4)").alias("total_sold"),
+        F.zeroifnull("lines").alias("live_lines"),
     )
-    tables = TableSet(employees.sparkSession, target)
-    written = tables.replace(TableSpec.like(EMPLOYEE, filled), filled)
+    concurrently(
+        tables.spark,
+        partial(tables.replace, TableSpec.like(EMPLOYEE_TOTAL.name, filled), filled),
+        partial(_note_line_ids, tables, lines),
+    )
+    tables.counters[_BACKFILLED] = 1
     tables.publish()
-    return written
+    return tables
 
 
 def apply_changes(tables: TableSet, changes: DataFrame) -> None:
-    """Merge changes into the lines and move the totals by the difference. The caller publishes.
+    """Merge a feed of order-line changes. Repeated, late and replayed changes move nothing.
 
-    A line's former owner loses its former worth and its new owner gains the new one, both taken
-    from the line table and never from a change's ``old_row``. Repeated, late and replayed changes
-    therefore move nothing, and no employee's other lines have to be summed again.
+    Where products or orders are kept, ``new_row`` need not have a price or an employee_id.
     """
+    new_row = F.col("new_row")
+    for parent, name in GIVES.items():
+        if parent.spec.name in tables:
+            new_row = new_row.withField(name, F.lit(None).cast(parent.spec.schema[name].dataType))
+    incoming = changes.withColumn("new_row", new_row).select(state_after_change())
+    mentioned = None
+    if ORDERS.spec.name not in tables:
+        # An employee whose lines came and went within the batch still gets a row.
+        images = [name for name in ("old_row", "new_row") if name in changes.columns]
+        mentioned = changes.select(F.explode(F.array(*(f"{name}.employee_id" for name in images))))
     with scratch_scope(tables.spark):
-        states = materialize(newer_states(tables, changes))
-        totals = _moved(tables.read_or_empty(EMPLOYEE_TOTAL), states, changes)
-        concurrently(
-            tables.spark,
-            partial(tables.append, LINE_STATE, states),
-            partial(tables.replace, EMPLOYEE_TOTAL, totals),
-        )
+        _store(tables, with_employee_and_price(tables, LINES.newer(tables, incoming)), mentioned)
 
 
-def _moved(totals: DataFrame, states: DataFrame, changes: DataFrame) -> DataFrame:
-    images = [name for name in ("old_row", "new_row") if name in changes.columns]
-    mentioned = F.explode(F.array(*[f"{image}.employee_id" for image in images]))
-    entries = [
-        totals,
-        states.select("employee_id", line_worth(), F.lit(1)),
-        states.select("former_employee_id", -F.col("former_worth"), F.lit(-1)),
-        # An employee whose lines came and went within the batch still gets a row.
-        changes.select(mentioned, F.lit(0), F.lit(0)),
-    ]
-    return (
-        stack(entry.toDF(*totals.columns) for entry in entries)
-        .where(present("employee_id"))
-        .groupBy("employee_id")
-        .agg(F.sum("total_sold").alias("total_sold"), F.sum("live_lines").alias("live_lines"))
+def apply_price_changes(tables: TableSet, changes: DataFrame) -> None:
+    """Merge a feed of products, which starts with all of them, and reprice their lines."""
+    _apply_to_parent(tables, PRODUCTS, changes)
+
+
+def apply_order_changes(tables: TableSet, changes: DataFrame) -> None:
+    """Merge a feed of orders, which starts with all of them, and hand their lines on."""
+    _apply_to_parent(tables, ORDERS, changes, mentioned=changes.select("employee_id"))
+
+
+FEEDS = {
+    "order_line_changes": apply_changes,
+    "product_price_changes": apply_price_changes,
+    "order_header_changes": apply_order_changes,
+}
+
+
+def insert_lines(tables: TableSet, lines: DataFrame) -> None:
+    """Add lines that have the line table's own columns, under new, negative ids."""
+    spec = tables.specs.get(LINES.spec.name, LINES.spec)
+    states = _as_new_lines(tables, lines.drop(LINES.key)).withColumn("revision", F.lit(0))
+    with scratch_scope(tables.spark):
+        new = materialize(spec.conform(states))
+        _note_line_ids(tables, new)
+        no_former = F.lit(None).cast(new.schema).alias("former")
+        _store(tables, with_employee_and_price(tables, new.select("*", no_former)))
+
+
+def update_lines(tables: TableSet, condition: Column, assignments: Mapping[str, Column]) -> None:
+    """Assign to the live lines that match."""
+    if fixed := set(assignments) & (set(LINES.spec.schema.names) - set(LINE_FIELDS)):
+        raise ValueError(f"These columns of a line cannot be assigned: {sorted(fixed)}")
+    updated = update_where(_with_former(lines_where(tables, condition)), F.lit(True), assignments)
+    with scratch_scope(tables.spark):
+        _store(tables, with_employee_and_price(tables, updated))
+
+
+def delete_lines(tables: TableSet, condition: Column) -> None:
+    """Remove the live lines that match. Only a later change from the feed brings one back."""
+    gone = dict.fromkeys(("live", "counted"), F.lit(False))
+    with scratch_scope(tables.spark):
+        _store(tables, _with_former(lines_where(tables, condition)).withColumns(gone))
+
+
+def _as_new_lines(tables: TableSet, lines: DataFrame) -> DataFrame:
+    """Lines as live states. Without ids of their own they get negative ones, unlike a feed's."""
+    unused = tables.counters.get(_LEAST_LINE_ID, 0) - 1 - F.monotonically_increasing_id()
+    return lines.withColumns(
+        {
+            LINES.key: F.col(LINES.key).cast("long") if LINES.key in lines.columns else unused,
+            "counted": F.lit(True),
+            "last_change_id": F.lit(BEFORE_ANY_CHANGE),
+            "live": F.lit(True),
+        }
+    )
+
+
+def _note_line_ids(tables: TableSet, stored: DataFrame) -> None:
+    least = stored.agg(F.min(LINES.key)).first()[0] or 0
+    tables.counters[_LEAST_LINE_ID] = min(least, tables.counters.get(_LEAST_LINE_ID, 0))
+
+
+def _with_former(lines: DataFrame) -> DataFrame:
+    return lines.select("*", F.struct("*").alias("former"))
+
+
+def _apply_to_parent(
+    tables: TableSet, parent: StateLog, changes: DataFrame, mentioned: DataFrame | None = None
+) -> None:
+    incoming = changes.select(
+        parent.key,
+        GIVES[parent],
+        F.col("change_id").alias("last_change_id"),
+        (F.col("op") != "delete").alias("live"),
+    )
+    with scratch_scope(tables.spark):
+        changed = materialize(parent.newer(tables, incoming).drop("former"))
+        parent.append(tables, changed)
+        ever = rows_with_keys(LINES.states(tables), changed, parent.key).select(LINES.key)
+        lines = _with_former(LINES.current(tables, among=materialize(ever)).where("live"))
+        effects = ["employee_id", "price", "counted"]
+        same = F.struct(*effects) == F.struct(*(f"former.{name}" for name in effects))
+        _store(tables, with_employee_and_price(tables, lines).where(~same), mentioned)
+
+
+def _store(tables: TableSet, states: DataFrame, mentioned: DataFrame | None = None) -> None:
+    """Store line states that carry their ``former`` one, and move the totals by the difference."""
+    what_counts = ("employee_id", "quantity", "price", "counted")
+    former = F.struct(*(f"former.{name}" for name in what_counts))
+    states = materialize(states.withColumn("former", former))
+    entries = [_worth(states), _worth(states.select("former.*"), sign=-1)]
+    if mentioned is not None:
+        entries.append(mentioned.toDF("employee_id"))
+    concurrently(
+        tables.spark,
+        partial(LINES.append, tables, states),
+        partial(_move_totals, tables, _per_employee(entries)),
     )
+
+
+def _worth(states: DataFrame, sign: int = 1) -> DataFrame:
+    gained, lines = (sign * line_worth()).alias("gained"), F.lit(sign).alias("lines")
+    return states.where("counted").select("employee_id", gained, lines)
+
+
+def _per_employee(entries: list[DataFrame]) -> DataFrame:
+    known = stack(entries).where(present("employee_id")).groupBy("employee_id")
+    return known.agg(F.sum("gained").alias("gained"), F.sum("lines").alias("lines"))
+
+
+def _move_totals(tables: TableSet, moves: DataFrame) -> None:
+    """Rewrite the files of the employee table that hold an affected employee, and no others."""
+
+    def moved(employees: DataFrame) -> DataFrame:
+        how = "left" if _BACKFILLED in tables.counters else "full"
+        return employees.join(moves, "employee_id", how).withColumns(
+            {
+                "total_sold": F.zeroifnull("total_sold") + F.zeroifnull("gained"),
+                "live_lines": F.zeroifnull("live_lines") + F.zeroifnull("lines"),
+            }
+        )
+
+    if EMPLOYEE_TOTAL.name in tables:
+        tables.rewrite(EMPLOYEE_TOTAL.name, lambda rows: rows.join(moves, "employee_id"), moved)
+        tables.merge_small_folders(EMPLOYEE_TOTAL.name)
+    else:
+        tables.append(EMPLOYEE_TOTAL, moved(EMPLOYEE_TOTAL.empty(tables.spark)))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.orders.model import read_order_book
+from tablewright.plans.totals import maintenance
 from tablewright.plans.totals.edits import delete_rows, update_rows
 from tablewright.plans.totals.history import total_history
-from tablewright.plans.totals.lines import is_snapshot, live_lines, merge_lines
-from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL, apply_changes, backfill_totals
+from tablewright.plans.totals.lines import is_snapshot, lines_where, live_lines, merge_lines
+from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL
 from tablewright.sources.inputs import SCHEMAS, input_path, read_input
 from tablewright.sources.scratch import scratch_path
 from tablewright.sources.table_set import TableSet
@@ -16,25 +17,73 @@ from tablewright.sources.table_spec import TableSpec
 _INVOICE_LINES = "music_invoice_lines"
 
 
+def totals_over_versions(tables: TableSet, *earlier: str, kind: str = "decimal(38,2)") -> DataFrame:
+    """The employees with their figures, and their totals in versions 1, 2, ... as ``earlier``."""
+    employees = tables[EMPLOYEE_TOTAL.name]
+    for version, name in enumerate(earlier, start=1):
+        then = TableSet(tables.spark, tables.root, version)[EMPLOYEE_TOTAL.name]
+        total = then.select("employee_id", F.col("total_sold").alias(name))
+        employees = employees.join(total, "employee_id", "left")
+    labels = [name for name in ("employee_id", "employee_name") if name in employees.columns]
+    totals = [F.zeroifnull(name).cast(kind).alias(name) for name in (*earlier, "total_sold")]
+    return employees.select(*labels, *totals, "live_lines")
+
+
+def _backfilled(spark: SparkSession, folder: str) -> TableSet:
+    book = read_order_book(spark, folder)
+    return maintenance.backfill_totals(book, scratch_path(spark, "totals"))
+
+
 def employee_totals_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee with the total of all lines they sold, as written."""
-    employees = backfill_totals(read_order_book(spark, folder), scratch_path(spark, "employees"))
+    employees = _backfilled(spark, folder)[EMPLOYEE_TOTAL.name]
     return employees.select("employee_id", "employee_name", "total_sold")
 
 
+def employee_totals_lifecycle(
+    spark: SparkSession,
+    folder: str,
+    replace: str = "return_flag = 'R' AND ship_date >= TIMESTAMP_NTZ '2001-01-01'",
+    double: str = "quantity = 1",
+    remove: str = "quantity = 2 AND line_status = 'F'",
+) -> DataFrame:
+    """Each total after a backfill and after three edits of the lines, whose conditions are SQL.
+
+    Lines to ``replace`` get a copy of one unit, those to ``double`` get two units, and the last
+    edit deletes those to ``remove``.
+    """
+    tables = _backfilled(spark, folder)
+    replacements = lines_where(tables, F.expr(replace)).withColumn("quantity", F.lit(1))
+    maintenance.insert_lines(tables, replacements)
+    tables.publish()
+    maintenance.update_lines(tables, F.expr(double), {"quantity": F.lit(2)})
+    tables.publish()
+    maintenance.delete_lines(tables, F.expr(remove))
+    tables.publish()
+    steps = ("total_backfilled", "total_after_insert", "total_after_update")
+    return totals_over_versions(tables, *steps, kind="decimal(38,4)")
+
+
 def employee_totals_maintain(spark: SparkSession, folder: str) -> DataFrame:
     """Start from the feed's snapshot and apply its changes: each total before and after."""
     feed = read_input(spark, folder, "order_line_changes")
     tables = TableSet(spark, scratch_path(spark, "totals"))
-    apply_changes(tables, feed.where(is_snapshot()))
-    tables.publish()
-    before = tables[EMPLOYEE_TOTAL.name].select("employee_id", F.col("total_sold").alias("before"))
-    apply_changes(tables, feed.where(~is_snapshot()))
+    for batch in (feed.where(is_snapshot()), feed.where(~is_snapshot())):
+        maintenance.apply_changes(tables, batch)
+        tables.publish()
+    return totals_over_versions(tables, "total_before")
+
+
+def employee_totals_after_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each total at the three feeds' snapshots, and after their line, price and order changes."""
+    tables = TableSet(spark, scratch_path(spark, "totals"))
+    for name, apply in reversed(maintenance.FEEDS.items()):
+        apply(tables, read_input(spark, folder, name).where(is_snapshot()))
     tables.publish()
-    after = tables[EMPLOYEE_TOTAL.name].join(before, "employee_id", "left")
-    return after.select(
-        "employee_id", F.zeroifnull("before").alias("total_before"), "total_sold", "live_lines"
-    )
+    for name, apply in maintenance.FEEDS.items():
+        apply(tables, read_input(spark, folder, name).where(~is_snapshot()))
+        tables.publish()
+    return totals_over_versions(tables, "total_before", "total_after_lines", "total_after_prices")
 
 
 def order_lines_merge(spark: SparkSession, folder: str) -> DataFrame:

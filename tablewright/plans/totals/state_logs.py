@@ -1,0 +1,75 @@
+"""Tables that follow a feed of inserts, updates and deletes, at a cost that follows the batch.
+
+A merge appends the new state of the rows it changes, in files ordered by key. To find what they
+replace, it reads only the key ranges of the batch. Small folders are merged as they pile up, which
+drops the states they have outlived. A deleted row stays as a state that is not live, so that an
+older change which arrives late cannot bring it back.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.lookups import rows_with_keys
+from tablewright.operators.mutations import latest_per_key
+from tablewright.sources.table_set import TableSet
+from tablewright.sources.table_spec import TableSpec
+
+# The feed's last change to a row, and the number of the write that stored the state. An edit makes
+# a later revision of the same change, so the feed's next change still applies.
+STATE_COLUMNS = "last_change_id bigint NOT NULL, live boolean NOT NULL, revision bigint NOT NULL"
+
+# The ``last_change_id`` of a row that no feed has changed yet.
+BEFORE_ANY_CHANGE = -(2**63)
+
+
+class StateLog(NamedTuple):
+    """The states of the rows that ``key`` identifies. ``spec`` is how a new table is declared."""
+
+    spec: TableSpec
+    key: str
+
+    def states(self, tables: TableSet) -> DataFrame:
+        """All stored states, outdated ones too."""
+        return tables.read_or_empty(self.spec)
+
+    def current(self, tables: TableSet, among: DataFrame | None = None) -> DataFrame:
+        """The latest state of every row, or of those whose key occurs ``among`` some others."""
+        states = self.states(tables)
+        if among is not None and self.spec.name in tables:
+            states = rows_with_keys(states, among, self.key)
+        return self._latest(states)
+
+    def newer(self, tables: TableSet, incoming: DataFrame) -> DataFrame:
+        """Each key's last incoming state, if that is newer than the ``former``, stored one.
+
+        Columns that the feed does not carry keep their stored values.
+        """
+        stored = self.current(tables, among=incoming)
+        former = stored.select(self.key, F.struct("*").alias("former"))
+        is_newer = F.col("last_change_id") > F.col("former.last_change_id")
+        carried = [name for name in stored.columns if name not in incoming.columns]
+        return (
+            latest_per_key(incoming, self.key, "last_change_id")
+            .join(former, self.key, "left")
+            .where(F.col("former").isNull() | is_newer)
+            .withColumns({name: F.col("former")[name] for name in carried})
+        )
+
+    def append(self, tables: TableSet, states: DataFrame) -> None:
+        """Store new states, at most one per key. The caller publishes."""
+        revision = tables.counters["revision"] = tables.counters.get("revision", 0) + 1
+        spec = tables.specs.get(self.spec.name, self.spec)
+        tables.append(spec, self._by_key(states.withColumn("revision", F.lit(revision))))
+        tables.merge_small_folders(spec.name, lambda rows: self._by_key(self._latest(rows)))
+
+    def compact(self, tables: TableSet) -> None:
+        """Rewrite the whole table with one state per key. The caller publishes."""
+        tables.replace(tables.specs[self.spec.name], self._by_key(self.current(tables)))
+
+    def _latest(self, states: DataFrame) -> DataFrame:
+        return latest_per_key(states, self.key, "revision")
+
+    def _by_key(self, states: DataFrame) -> DataFrame:
+        return states.repartitionByRange(self.key).sortWithinPartitions(self.key)

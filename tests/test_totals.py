@@ -7,21 +7,33 @@ from tablewright.operators.constraints import ConstraintError
 from tablewright.plans.orders.model import read_order_book
 from tablewright.plans.totals import duckdb_sql, queries
 from tablewright.plans.totals.edits import delete_rows, update_rows
-from tablewright.plans.totals.lines import (
-    LINE_STATE,
-    compact_lines,
-    live_lines,
-    with_employee_and_price,
+from tablewright.plans.totals.lines import LINE_FIELDS, LINE_STATE, LINES, live_lines
+from tablewright.plans.totals.maintenance import (
+    FEEDS,
+    apply_changes,
+    apply_order_changes,
+    apply_price_changes,
+    backfill_totals,
+    insert_lines,
 )
-from tablewright.plans.totals.maintenance import apply_changes, backfill_totals
 from tablewright.sources.inputs import read_input
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
-from tests.support import assert_matches_sql, contents, frame, input_frame, name_of, tuples
+from tests.support import (
+    assert_matches_sql,
+    contents,
+    frame,
+    input_frame,
+    name_of,
+    tuples,
+    work_done,
+)
 
 EXPECTED = {
     queries.employee_totals_backfill: duckdb_sql.BACKFILLED_TOTALS,
     queries.employee_totals_maintain: duckdb_sql.TOTALS_BEFORE_AND_AFTER,
+    queries.employee_totals_lifecycle: duckdb_sql.TOTALS_THROUGH_EDITS,
+    queries.employee_totals_after_price_change: duckdb_sql.TOTALS_THROUGH_THREE_FEEDS,
     queries.order_lines_merge: duckdb_sql.LIVE_LINES,
     queries.employee_total_history: duckdb_sql.TOTAL_HISTORY,
     queries.update_lines_where: duckdb_sql.UPDATED_LINES,
@@ -53,7 +65,7 @@ def test_totals_follow_a_line_through_its_life(spark, tmp_path):
     assert totals_after(2, "update", employee=7, quantity=2) == [(7, 20, 1)]
     assert totals_after(3, "update", employee=8, quantity=2) == [(7, 0, 0), (8, 20, 1)]
     assert totals_after(5, "delete") == [(7, 0, 0), (8, 0, 0)]
-    compact_lines(tables)
+    LINES.compact(tables)
     assert tables[LINE_STATE.name].count() == 1
     assert totals_after(4, "update", employee=8, quantity=9) == [(7, 0, 0), (8, 0, 0)]
 
@@ -62,13 +74,12 @@ def test_bare_line_changes_take_their_orders_employee_and_their_products_price(s
     schema = """change_id bigint, op string, line_id bigint,
         new_row struct<order_id: bigint, product_id: bigint, quantity: int>"""
     rows = [(1, "insert", 1, (10, 5, 2)), (2, "insert", 2, (11, 5, 1)), (3, "delete", 2, None)]
-    changes = with_employee_and_price(
-        frame(spark, schema, [*rows, (4, "insert", 3, (404, 5, 1))]),
-        orders=frame(spark, "order_id bigint, employee_id bigint", [(10, 7), (11, 8)]),
-        products=frame(spark, "product_id bigint, price decimal(10,2)", [(5, Decimal("1.25"))]),
-    )
-    tables = TableSet(spark, str(tmp_path))
-    apply_changes(tables, changes)
+    tables, start = TableSet(spark, str(tmp_path)), {"change_id": 0, "op": "snapshot"}
+    orders = [{**start, "order_id": 10, "employee_id": 7}, {**start, "order_id": 11, "employee_id": 8}]
+    apply_order_changes(tables, input_frame(spark, "order_header_changes", orders))
+    products = [{**start, "product_id": 5, "price": Decimal("1.25")}]
+    apply_price_changes(tables, input_frame(spark, "product_price_changes", products))
+    apply_changes(tables, frame(spark, schema, [*rows, (4, "insert", 3, (404, 5, 1))]))
     assert tuples(tables["employee_total"]) == [(7, Decimal("2.50"), 1), (8, 0, 0)]
     assert tuples(live_lines(tables), "line_id", "employee_id") == [(1, 7), (3, None)]
 
@@ -86,10 +97,68 @@ def test_batches_in_any_order_and_repeated_equal_a_full_recomputation(spark, awk
 
 def test_a_backfill_keeps_other_columns_and_replaces_a_stale_total(spark, awkward, tmp_path):
     book = read_order_book(spark, awkward)
-    first = backfill_totals(book, str(tmp_path))
-    assert first.columns == [*book.employees.columns, "total_sold"]
-    stale = first.withColumn("total_sold", F.lit(-1))
-    assert tuples(backfill_totals(book._replace(employees=stale), str(tmp_path))) == tuples(first)
+    first = backfill_totals(book, str(tmp_path))["employee_total"]
+    assert first.columns == [*book.employees.columns, "total_sold", "live_lines"]
+    stale = book._replace(employees=first.withColumn("total_sold", F.lit(-1)))
+    assert tuples(backfill_totals(stale, str(tmp_path))["employee_total"]) == tuples(first)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_three_feeds_in_any_order_and_repeated_equal_a_recomputation(spark, awkward, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    for name in [*FEEDS, "product_price_changes", "order_header_changes"]:
+        FEEDS[name](tables, read_input(spark, awkward, name))
+    final = f"""SELECT employee_id, total_sold, live_lines
+        FROM ({duckdb_sql.TOTALS_THROUGH_THREE_FEEDS}) WHERE live_lines > 0"""
+    assert_matches_sql(tables["employee_total"].where("live_lines > 0"), final, awkward)
+    assert not tables["employee_total"].where("total_sold <> 0").isEmpty()
+
+
+def test_backfill_feed_and_edits_move_one_total(spark, awkward, tmp_path):
+    tables = backfill_totals(read_order_book(spark, awkward), str(tmp_path))
+
+    def total():
+        return tables["employee_total"].where("employee_id = 3").first().total_sold
+
+    def feed(change_id, quantity):
+        line = {"employee_id": 3, "quantity": quantity, "price": Decimal(10)}
+        change = {"change_id": change_id, "op": "update", "line_id": 1, "new_row": line}
+        apply_changes(tables, input_frame(spark, "order_line_changes", [change]))
+
+    start, ours = total(), F.col("line_id") == 1
+    feed(1, quantity=1)
+    feed(2, quantity=2)
+    assert total() == start + 20
+    update_rows(tables, LINE_STATE.name, ours, {"quantity": F.lit(5)})
+    assert total() == start + 50
+    delete_rows(tables, LINE_STATE.name, ours & (F.col("quantity") == 2))
+    assert total() == start + 50
+    remaining = delete_rows(tables, LINE_STATE.name, ours & (F.col("quantity") == 5))
+    feed(2, quantity=2)
+    assert total() == start and remaining.where(ours).isEmpty()
+    feed(3, quantity=4)
+    assert total() == start + 40
+    with pytest.raises(ValueError, match="apart from the lines"):
+        update_rows(tables, "employee_total", F.lit(True), {"total_sold": F.lit(0)})
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_or_edit_costs_a_fraction_of_the_table(spark, tmp_path):
+    def changes(ids, change_id):
+        line = "named_struct('order_id', id, 'employee_id', id % 4000, 'product_id', id,"
+        line += " 'quantity', 1, 'price', 1.5) AS new_row"
+        return ids.selectExpr(f"{change_id}L AS change_id", "'update' AS op", "id AS line_id", line)
+
+    tables = TableSet(spark, str(tmp_path))
+    apply_changes(tables, changes(spark.range(40_000), 1))
+    tables.replace(TableSpec("item", "id bigint", key=["id"]), spark.range(40_000, numPartitions=40))
+    with work_done(spark) as work:
+        apply_changes(tables, changes(spark.range(7, 9), 2))
+        insert_lines(tables, changes(spark.range(1), 3).select("new_row.*")[[*LINE_FIELDS]])
+        update_rows(tables, "item", F.col("id") == 5, {"id": F.lit(-5)})
+    assert work["rows shuffled"] < 5_000 and work["rows written"] < 5_000
+    assert tables["employee_total"].agg(F.sum("total_sold")).first()[0] == Decimal("1.5") * 40_001
+    assert tuples(tables["item"].where("id < 7")) == [(-5,), *((n,) for n in (0, 1, 2, 3, 4, 6))]
 
 
 @pytest.fixture
@@ -114,3 +183,10 @@ def test_a_delete_that_would_orphan_rows_is_not_published(spark, family):
     with pytest.raises(ConstraintError):
         delete_rows(family, "parent", F.col("id") == 1)
     assert TableSet(spark, family.root)["parent"].count() == family["parent"].count() == 2
+
+
+@pytest.mark.parametrize("table, new_id", [("parent", 2), ("child", 404)])
+def test_an_update_that_would_repeat_or_miss_a_key_is_not_published(spark, family, table, new_id):
+    with pytest.raises(ConstraintError):
+        update_rows(family, table, F.col("id") % 2 == 1, {"id": F.lit(new_id)})
+    assert TableSet(spark, family.root).version == 1
