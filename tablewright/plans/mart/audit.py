@@ -9,7 +9,7 @@ from tablewright.functions.conditions import present
 from tablewright.operators.constraints import max_length, repeated_keys, rule_violations
 from tablewright.operators.reshape import row_counts, stack
 from tablewright.plans.mart.dimensions import preview_dimensions
-from tablewright.plans.mart.facts import all_sales, with_dimension_keys
+from tablewright.plans.mart.facts import booked_sales, with_dimension_keys
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_LOCATION,
@@ -73,7 +73,8 @@ def repeated_countries(locations: DataFrame) -> DataFrame:
 
 
 def _trial_load(sources: Sources, calendar: Calendar) -> DataFrame:
-    return with_dimension_keys(all_sales(sources), preview_dimensions(sources, calendar=calendar))
+    dimensions = preview_dimensions(sources, calendar=calendar)
+    return with_dimension_keys(booked_sales(sources), sources.film_customers, dimensions)
 
 
 def dropped_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
 from tablewright.functions.dates import day_key
+from tablewright.operators.lookups import join_null_safe
 from tablewright.operators.members import first_mentions
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.reshape import stack
@@ -100,14 +101,24 @@ class Dimension(NamedTuple):
 
     def build(self, sources: Sources, load_time: datetime) -> DataFrame:
         """The table, keyed from 1: film members first, each system's in the order of their ids."""
-        order = ["source_system", "natural_id", *self.variants]
-        return self._finish(number_rows(self.members(sources), order, self.key).rows, load_time)
+        return self._keyed(self.members(sources), 0, load_time)
+
+    def additions(self, stored: DataFrame, sources: Sources, load_time: datetime) -> DataFrame:
+        """The members that the ``stored`` table lacks, with its next keys in the same order."""
+        natural_id = F.col(self.id_column).cast("bigint").alias("natural_id")
+        known = stored.select("source_system", natural_id, *self.variants)
+        new = join_null_safe(self.members(sources), known, known.columns, "anti")
+        return self._keyed(new, stored.agg(F.max(self.key)).first()[0] or 0, load_time)
 
     def preview(self, sources: Sources, load_time: datetime | None) -> DataFrame:
         """The table with source ids standing in for keys, which takes no sort and no write."""
         members = self.members(sources).withColumn(self.key, F.col("natural_id"))
         return self._finish(members, load_time)
 
+    def _keyed(self, members: DataFrame, after: int, load_time: datetime) -> DataFrame:
+        order = ["source_system", "natural_id", *self.variants]
+        return self._finish(number_rows(members, order, self.key, after).rows, load_time)
+
     def _finish(self, members: DataFrame, load_time: datetime | None) -> DataFrame:
         stamp = F.lit(load_time and load_time.isoformat()).cast("timestamp_ntz")
         rows = members.withColumns({self.id_column: F.col("natural_id"), "last_update": stamp})

@@ -1,6 +1,7 @@
 """The mart results in DuckDB's SQL, over views named after the input tables."""
 
 from tablewright.plans.mart.audit import MAX_LENGTHS
+from tablewright.plans.mart.model import MUSIC_ID_BITS
 
 _LOADED_AT = "TIMESTAMP '2026-01-01 00:00:00'"
 
@@ -100,12 +101,80 @@ FROM dim_time"""
 
 CONFORMED_SALES = f"{_STAR} SELECT * FROM sales"
 
-SALES_FACTS = f"""{_STAR}
-SELECT row_number() OVER (ORDER BY transaction_date, source_system, source_transaction_id)
-           AS sales_fact_id,
-       source_system, source_transaction_id, time_key, customer_key, product_key, location_key,
-       transaction_date, quantity, amount
-FROM facts"""
+_FACT_COLUMNS = f"""
+    xor(CAST(source_transaction_id AS BIGINT), if(source_system = 'MUSIC', {MUSIC_ID_BITS}, 0))
+        AS sales_fact_id,
+    source_system, source_transaction_id, time_key, customer_key, product_key, location_key,
+    transaction_date, quantity, amount"""
+
+SALES_FACTS = f"{_STAR} SELECT {_FACT_COLUMNS} FROM facts"
+
+FACTS_OF_TWO_DELIVERIES = f"""{_STAR}, early AS (
+    FROM film_customers WHERE create_date < DATE '2018-01-01'
+), customers AS (
+    SELECT source_system, id AS customer_id, late,
+           row_number() OVER (ORDER BY late, source_system, id) AS customer_key
+    FROM (SELECT *, source_system = 'FILM' AND id NOT IN (SELECT customer_id FROM early) AS late
+          FROM people)
+), locations AS (
+    SELECT source_system, country, min(place) AS location_key FROM (
+        SELECT *, row_number() OVER (ORDER BY late, source_system, id, country) AS place FROM (
+            SELECT *, source_system = 'FILM' AND NOT EXISTS (
+                FROM early WHERE address_id = id AND early.country = places.country) AS late
+            FROM places WHERE country IS NOT NULL))
+    GROUP BY ALL
+)
+SELECT {_FACT_COLUMNS}, if(late OR transaction_date >= DATE '2025-01-01', 2, 1) AS run_no
+FROM (SELECT * EXCLUDE (customer_key, location_key) FROM facts)
+JOIN customers USING (source_system, customer_id) JOIN locations USING (source_system, country)"""
+
+
+def _film(table: str) -> str:
+    return f"(FROM filmdb_rows WHERE source_table = '{table}')"
+
+
+def _music(table: str) -> str:
+    return f"(FROM musicdb_rows WHERE source_table = '{table}')"
+
+
+OPERATIONAL_EXTRACTS = f"""
+SELECT 'film_customers' AS input_name, r.row_id, r.row_id AS customer_id, r.first_name, r.last_name,
+       r.email, r.active, r.create_date, r.address_id, a.address, t.city,
+       CAST(NULL AS VARCHAR) AS state_name, a.postal_code, n.country
+FROM {_film("customer")} r LEFT JOIN {_film("address")} a ON a.row_id = r.address_id
+LEFT JOIN {_film("city")} t ON t.row_id = a.city_id
+LEFT JOIN {_film("country")} n ON n.row_id = t.country_id
+UNION ALL BY NAME
+SELECT 'films' AS input_name, r.row_id, r.row_id AS film_id, r.title, r.release_year,
+       l.language_name, r.rental_rate, r.length_minutes, r.rating,
+       (SELECT coalesce(string_agg(DISTINCT c.category, '; ' ORDER BY c.category), '')
+        FROM {_film("film_category")} b JOIN {_film("category")} c ON c.row_id = b.category_id
+        WHERE b.film_id = r.row_id) AS categories,
+       (SELECT coalesce(string_agg(entry, '; ' ORDER BY id), '') FROM (
+            SELECT DISTINCT a.row_id AS id, concat_ws(' ', id, a.first_name, a.last_name) AS entry
+            FROM {_film("film_actor")} b JOIN {_film("actor")} a ON a.row_id = b.actor_id
+            WHERE b.film_id = r.row_id)) AS actors
+FROM {_film("film")} r LEFT JOIN {_film("language")} l ON l.row_id = r.language_id
+UNION ALL BY NAME
+SELECT 'film_payments' AS input_name, r.row_id, r.row_id AS payment_id, r.customer_id, r.rental_id,
+       i.film_id, r.amount, r.payment_date
+FROM {_film("payment")} r LEFT JOIN {_film("rental")} l ON l.row_id = r.rental_id
+LEFT JOIN {_film("inventory")} i ON i.row_id = l.inventory_id
+UNION ALL BY NAME
+SELECT 'music_customers' AS input_name, row_id, row_id AS customer_id, first_name, last_name, email,
+       address, city, state_name, postal_code, country
+FROM {_music("customers")}
+UNION ALL BY NAME
+SELECT 'music_tracks' AS input_name, r.row_id, r.row_id AS track_id, r.track_name, g.genre,
+       r.album_id, a.artist, m.media_type, r.unit_price, r.milliseconds
+FROM {_music("tracks")} r LEFT JOIN {_music("genres")} g ON g.row_id = r.genre_id
+LEFT JOIN {_music("albums")} b ON b.row_id = r.album_id
+LEFT JOIN {_music("artists")} a ON a.row_id = b.artist_id
+LEFT JOIN {_music("media_types")} m ON m.row_id = r.media_type_id
+UNION ALL BY NAME
+SELECT 'music_invoice_lines' AS input_name, r.row_id, r.row_id AS invoice_line_id, r.invoice_id,
+       i.customer_id, i.invoice_date, i.billing_country, r.track_id, r.unit_price, r.quantity
+FROM {_music("invoice_items")} r JOIN {_music("invoices")} i ON i.row_id = r.invoice_id"""
 
 HEADLINE = f"""{_STAR}, span AS (
     SELECT min(sale_year) AS min_year, max(sale_year) AS latest_year,

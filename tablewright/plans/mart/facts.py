@@ -17,6 +17,7 @@ from tablewright.plans.mart.model import (
     DIM_TIME,
     FILM,
     MUSIC,
+    MUSIC_ID_BITS,
     Calendar,
     Sources,
 )
@@ -73,8 +74,17 @@ def all_sales(sources: Sources) -> DataFrame:
     return with_film_countries(booked_sales(sources), sources.film_customers)
 
 
-def with_dimension_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the four keys, and ``missing_keys``: the names of those not found, or null.
+def with_sale_ids(sales: DataFrame) -> DataFrame:
+    """Add ``sales_fact_id``. It follows from the sale alone, so no load has to sort or count."""
+    flipped = F.when(F.col("source_system") == MUSIC, MUSIC_ID_BITS).otherwise(0)
+    source_id = F.col("source_transaction_id").cast("bigint")
+    return sales.withColumn("sales_fact_id", source_id.bitwiseXOR(flipped))
+
+
+def with_dimension_keys(
+    booked: DataFrame, film_customers: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The extracted sales with their four keys, and ``missing_keys``: those not found, or null.
 
     A film has a member per category and a country many locations. Taking the lowest key of each
     keeps one row per sale, where a plain join would multiply the revenue.
@@ -89,16 +99,23 @@ def with_dimension_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -
     locations = dimensions[DIM_LOCATION.name]
     places = first_match(locations, ["country", "source_system"], "location_key")
     keyed = look_up(
-        sales,
+        with_film_countries(booked, film_customers),
         Lookup(customers, ["customer_id", "source_system"]),
         first_match(products, ["product_id", "source_system"], "product_key"),
         Lookup(measured(places.table), places.on),
         Lookup(days, ["transaction_date"]),
+        like=booked,
     )
     missing = F.concat_ws(",", *[F.when(F.col(key).isNull(), key) for key in DIMENSION_KEYS])
     return keyed.withColumn("missing_keys", F.nullif(missing, F.lit("")))
 
 
+def among_music_countries(sources: Sources) -> Lookup:
+    """Keeps the music sales that have a location: those billed where a customer has an address."""
+    countries = sources.music_customers.where(present("address")).select("country").distinct()
+    return among(measured(countries), "country")
+
+
 def loadable_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The facts that a load would give, straight from the sources, for reporting without a load.
 
@@ -110,10 +127,9 @@ def loadable_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> D
         among(sources.films.withColumnRenamed("film_id", "product_id"), "product_id"),
         _home_country(sources.film_customers),
     )
-    countries = sources.music_customers.where(present("address")).select("country").distinct()
     music = look_up(
         _music_sales(sources.music_invoice_lines).where(calendar.covers(day)),
-        among(measured(countries), "country"),
+        among_music_countries(sources),
         among(sources.music_tracks.withColumnRenamed("track_id", "product_id"), "product_id"),
         among(sources.music_customers, "customer_id"),
     )

@@ -1,26 +1,31 @@
 """Loading the star: dimensions first, then the facts that point at them."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordered import number_rows
+from tablewright.operators.constraints import require_keys
+from tablewright.operators.lookups import rows_with_keys
 from tablewright.plans.mart import audit
 from tablewright.plans.mart.dimensions import CONFORMED, Dimension, calendar_days
-from tablewright.plans.mart.facts import all_sales, with_dimension_keys
+from tablewright.plans.mart.facts import booked_sales, with_dimension_keys, with_sale_ids
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_LOCATION,
     DIM_TIME,
     DROPPED_SALES,
+    MONTHLY_REVENUE,
     SALES_FACTS,
     Calendar,
     Sources,
 )
+from tablewright.plans.mart.rollups import add_to_monthly_revenue
 from tablewright.session import concurrently
-from tablewright.sources.scratch import scratch_scope
+from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
@@ -41,18 +46,48 @@ def load_star(
     """
     star = TableSet(sources.films.sparkSession, target)
     replace_dimensions(star, sources, load_time, calendar)
+    load_facts = partial(_append_facts, star, booked_sales(sources), sources.film_customers)
+    concurrently(star.spark, load_facts, *_reports(star, sources))
+    star.publish()
+    return star
+
+
+def add_delivery(sources: Sources, target: str, load_time: datetime | None = None) -> TableSet:
+    """Add to the star at ``target`` the members and sales of a delivery that it lacks.
+
+    Stored members and facts never change, so a delivery may overlap earlier ones or come again.
+    """
+    star, stamp = TableSet(sources.films.sparkSession, target), load_time or _now()
+
+    def extend(dimension: Dimension) -> None:
+        stored = star[dimension.table.name]
+        star.append(dimension.table, dimension.additions(stored, sources, stamp))
+
+    def add_facts() -> None:
+        added = add_new_sales(star, booked_sales(sources), sources.film_customers)
+        require_keys({SALES_FACTS.name: added}, [replace(SALES_FACTS, foreign_keys=())])
+
+    with scratch_scope(star.spark):
+        concurrently(star.spark, *[partial(extend, dimension) for dimension in CONFORMED])
+    concurrently(star.spark, add_facts, *_reports(star, sources))
+    for name in star:
+        star.merge_small_folders(name)
+    star.publish()
+    return star
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
+
+def _reports(star: TableSet, sources: Sources) -> list[Callable[[], None]]:
     def report(name: str, rows: DataFrame) -> None:
         star.replace(TableSpec.like(name, rows), rows)
 
-    concurrently(
-        star.spark,
-        lambda: append_sales(star, all_sales(sources)),
+    return [
         lambda: report(LOAD_COUNTS, audit.load_counts(star, sources)),
         lambda: report(REPEATED_COUNTRIES, audit.repeated_countries(star[DIM_LOCATION.name])),
-    )
-    star.publish()
-    return star
+    ]
 
 
 def replace_dimensions(
@@ -62,7 +97,7 @@ def replace_dimensions(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> None:
     """Start the star over with four new dimensions and no facts. The caller publishes."""
-    stamp = load_time or datetime.now(UTC).replace(tzinfo=None)
+    stamp = load_time or _now()
 
     def write(dimension: Dimension) -> None:
         star.replace(dimension.table, dimension.build(sources, stamp))
@@ -76,23 +111,37 @@ def replace_dimensions(
         )
 
 
-def append_sales(star: TableSet, sales: DataFrame) -> DataFrame:
-    """Add conformed sales to the star and return the new facts. The caller publishes.
+def add_new_sales(star: TableSet, booked: DataFrame, film_customers: DataFrame) -> DataFrame:
+    """Add the sales that are no facts yet, and return the new facts. The caller publishes.
 
-    Sales that miss a key go to ``dropped_sales``. Facts are numbered in date order, which also
-    makes each file cover a few days only, so that a filter on the date skips the others.
+    A sale that was dropped before is tried again, and stays in ``dropped_sales`` once at most.
+    Monthly revenue, if the star keeps it, moves with the facts.
     """
-    dropped = F.col("missing_keys").isNotNull()
-    order = [dropped, "transaction_date", "source_system", "source_transaction_id"]
-    last_id = star.counters.get("sales_fact_id", 0)
+    key = list(SALES_FACTS.key)
     with scratch_scope(star.spark):
-        keyed = with_dimension_keys(sales, star)
-        numbered = number_rows(keyed, order, "sales_fact_id", last_id)
-        facts = numbered.rows.where(~dropped).withColumn("sale_year", F.year("transaction_date"))
-        added, _ = concurrently(
-            star.spark,
-            partial(star.append, SALES_FACTS, facts),
-            partial(star.append, DROPPED_SALES, numbered.rows.where(dropped)),
+        arriving = with_sale_ids(booked)
+        loaded = rows_with_keys(star.read_or_empty(SALES_FACTS), arriving, "sales_fact_id")
+        new = materialize(arriving.dropDuplicates(key).join(loaded, key, "anti"))
+        if DROPPED_SALES.name in star:
+            star.rewrite(
+                DROPPED_SALES.name,
+                lambda dropped: dropped.join(new, key, "semi"),
+                lambda dropped: dropped.join(new, key, "anti"),
+            )
+        added = _append_facts(star, new, film_customers)
+    if MONTHLY_REVENUE.name in star:
+        star.replace(MONTHLY_REVENUE, add_to_monthly_revenue(star[MONTHLY_REVENUE.name], added))
+    return added
+
+
+def _append_facts(star: TableSet, booked: DataFrame, film_customers: DataFrame) -> DataFrame:
+    """Write sales once, straight from their lookups. Those that miss a key are set aside."""
+    run_no = star.counters["run_no"] = star.counters.get("run_no", 0) + 1
+    with scratch_scope(star.spark):
+        keyed = with_sale_ids(with_dimension_keys(booked, film_customers, star)).withColumns(
+            {"run_no": F.lit(run_no), "sale_year": F.year("transaction_date")}
         )
-    star.counters["sales_fact_id"] = numbered.last
+        complete = F.col("missing_keys").isNull()
+        added, dropped = star.append_where(SALES_FACTS, keyed, complete, "sales_fact_id")
+    star.append(DROPPED_SALES, dropped)
     return added

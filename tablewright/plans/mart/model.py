@@ -6,11 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewright.sources.inputs import read_input
+from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
 FILM = "FILM"
 MUSIC = "MUSIC"
 
+# A fact's id is its source id, for music with these high bits flipped. They spell "MUS".
+MUSIC_ID_BITS = 0x4D5553 << 40
+
 
 class Sources(NamedTuple):
     """The extracts of both systems. Their ids overlap, and mean something only in their own."""
@@ -24,7 +28,9 @@ class Sources(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Sources":
-        """The six extracts in a folder, with their declared schemas."""
+        """The six extracts in an inputs folder or a table set, with their declared schemas."""
+        if tables := TableSet(spark, folder):
+            return cls(*[tables[name] for name in cls._fields])
         return cls(*[read_input(spark, folder, name) for name in cls._fields])
 
 
@@ -47,6 +53,7 @@ DIM_LOCATION = TableSpec(
     address string, city string, state_province string, postal_code string,
     country string NOT NULL, region string, last_update timestamp_ntz""",
     key=["location_key"],
+    defaults={"region": None},
 )
 
 DIM_CUSTOMER = TableSpec(
@@ -84,8 +91,9 @@ SALES_FACTS = TableSpec(
     """sales_fact_id bigint NOT NULL, source_system string NOT NULL,
     source_transaction_id string NOT NULL, time_key int NOT NULL, customer_key bigint NOT NULL,
     product_key bigint NOT NULL, location_key bigint NOT NULL, transaction_date date NOT NULL,
-    quantity int NOT NULL, amount decimal(10,2) NOT NULL, country string NOT NULL, sale_year int""",
-    key=["sales_fact_id"],
+    quantity int NOT NULL, amount decimal(10,2) NOT NULL, country string NOT NULL,
+    run_no int NOT NULL, sale_year int""",
+    key=["source_system", "source_transaction_id"],
     foreign_keys=[(dimension.key, dimension.name) for dimension in DIMENSIONS],
     partition_by=["sale_year"],
 )

@@ -1,102 +1,168 @@
 """The mart's six extracts, built from the normalized tables of the two operational systems.
 
-Use this when the systems are copied table by table, for example with ``sources.jdbc.extract``.
-Table and column names are the systems' own.
+A system is a mapping from table names to tables, in which ``row_id`` is a row's own id and every
+other ``_id`` column points at the table it is named after. ``stacked_tables`` and ``native_tables``
+make one from the two forms in which systems are delivered.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.mart.model import Sources
+from tablewright.session import concurrently
+from tablewright.sources.csv_files import match_headings
 from tablewright.sources.inputs import SCHEMAS
+from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
-FILM_TABLES = (
-    "address",
-    "category",
-    "city",
-    "country",
-    "customer",
-    "film",
-    "film_category",
-    "inventory",
-    "language",
-    "payment",
-    "rental",
-)
-
-MUSIC_TABLES = (
-    "albums",
-    "artists",
-    "customers",
-    "genres",
-    "invoice_items",
-    "invoices",
-    "media_types",
-    "tracks",
-)
-
-
-def extract_sources(film: Mapping[str, DataFrame], music: Mapping[str, DataFrame]) -> Sources:
-    """Look up names and parents with outer joins, so that the load can account for every row."""
-    extracts = {**_film_extracts(film), **_music_extracts(music)}
-    return Sources(
-        **{name: TableSpec(name, SCHEMAS[name]).conform(rows) for name, rows in extracts.items()}
+System = Mapping[str, DataFrame]
+
+# Each table's columns besides its id.
+FILM_TABLES = {
+    "actor": "first_name string, last_name string",
+    "address": "address string, city_id bigint, postal_code string",
+    "category": "category string",
+    "city": "city string, country_id bigint",
+    "country": "country string",
+    "customer": """first_name string, last_name string, email string, active int,
+        create_date timestamp_ntz, address_id bigint""",
+    "film": """title string, release_year int, language_id bigint, rental_rate decimal(10,2),
+        length_minutes int, rating string""",
+    "film_actor": "film_id bigint, actor_id bigint",
+    "film_category": "film_id bigint, category_id bigint",
+    "inventory": "film_id bigint",
+    "language": "language_name string",
+    "payment": """customer_id bigint, rental_id bigint, amount decimal(10,2),
+        payment_date timestamp_ntz""",
+    "rental": "inventory_id bigint",
+}
+
+MUSIC_TABLES = {
+    "albums": "artist_id bigint",
+    "artists": "artist string",
+    "customers": """first_name string, last_name string, email string, address string, city string,
+        state_name string, postal_code string, country string""",
+    "genres": "genre string",
+    "invoice_items": "invoice_id bigint, track_id bigint, unit_price decimal(10,2), quantity int",
+    "invoices": "customer_id bigint, invoice_date timestamp_ntz, billing_country string",
+    "media_types": "media_type string",
+    "tracks": """track_name string, genre_id bigint, album_id bigint, media_type_id bigint,
+        unit_price decimal(10,2), milliseconds int""",
+}
+
+STACKED_INPUTS = {"filmdb_rows": FILM_TABLES, "musicdb_rows": MUSIC_TABLES}
+
+_BRIDGES = ("film_actor", "film_category")
+
+# What the databases themselves call the columns whose names differ by more than style.
+_NATIVE_NAMES = {
+    "artist": "name",
+    "category": "name",
+    "genre": "name",
+    "language_name": "name",
+    "length_minutes": "length",
+    "media_type": "name",
+    "state_name": "state",
+    "track_name": "name",
+}
+
+
+def _id_name(table: str) -> str:
+    """What other tables call this table's id."""
+    if table == "invoice_items":
+        return "invoice_line_id"
+    return f"{table.removesuffix('s') if table in MUSIC_TABLES else table}_id"
+
+
+def _declared(table: str, columns: str) -> TableSpec:
+    return TableSpec(table, columns if table in _BRIDGES else f"row_id bigint, {columns}")
+
+
+def stacked_tables(rows: DataFrame, layout: Mapping[str, str]) -> System:
+    """A system from one table that holds the rows of all, told apart by ``source_table``."""
+    return {name: rows.where(F.col("source_table") == name) for name in layout}
+
+
+def native_tables(tables: System, layout: Mapping[str, str]) -> System:
+    """A system from tables under the database's own column names, as in a ``jdbc.extract``."""
+
+    def renamed(table: str) -> DataFrame:
+        rows, names = tables[table], _declared(table, layout[table]).schema.names
+        native = {**_NATIVE_NAMES, "row_id": _id_name(table)}
+        wanted = [native.get(name, name) for name in names]
+        return rows.select(match_headings(wanted, rows.columns)).toDF(*names)
+
+    return {name: renamed(name) for name in layout}
+
+
+def extract_sources(film: System, music: System) -> Sources:
+    """The six extracts. A source table that lacks one of its columns is an error.
+
+    A null or unknown id nulls only what lies beyond it, so that the load can account for every
+    row. Only an invoice item without its invoice is left out, as it has no date.
+    """
+
+    def typed(system: System, layout: Mapping[str, str]) -> System:
+        return {
+            name: _declared(name, columns)
+            .conform(system[name])
+            .withColumnRenamed("row_id", _id_name(name))
+            for name, columns in layout.items()
+        }
+
+    extracts = _film_extracts(typed(film, FILM_TABLES))
+    extracts |= _music_extracts(typed(music, MUSIC_TABLES))
+    return Sources(*(_input_spec(name).conform(extracts[name]) for name in Sources._fields))
+
+
+def replace_extracts(sources: Sources, target: str) -> TableSet:
+    """Publish the six extracts at ``target``, from where ``Sources.read`` takes them."""
+    tables = TableSet(sources.films.sparkSession, target)
+    extracts = sources._asdict().items()
+    concurrently(
+        tables.spark, *(partial(tables.replace, _input_spec(name), rows) for name, rows in extracts)
     )
+    tables.publish()
+    return tables
+
 
+def _input_spec(name: str) -> TableSpec:
+    return TableSpec(name, SCHEMAS[name])
 
-def _with(rows: DataFrame, parent: DataFrame, key: str, *columns: str) -> DataFrame:
-    return look_up(rows, Lookup(parent.selectExpr(key, *columns), [key]))
 
+def _with(rows: DataFrame, *parents: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of parents, each of which is identified by its first column."""
+    return look_up(rows, *(Lookup(parent, parent.columns[:1], how) for parent in parents))
 
-def _film_extracts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    cities = _with(tables["city"], tables["country"], "country_id", "country")
-    addresses = _with(tables["address"], cities, "city_id", "city", "country")
-    place = ("address", "city", "postal_code", "country")
-    # A film's set is no larger than the category table.
+
+def _film_extracts(tables: System) -> dict[str, DataFrame]:
+    addresses = _with(tables["address"], _with(tables["city"], tables["country"]))
     categories = (
-        _with(tables["film_category"], tables["category"], "category_id", "name")
+        _with(tables["film_category"], tables["category"])
         .groupBy("film_id")
-        .agg(F.collect_set("name").alias("categories"))
+        .agg(F.sort_array(F.collect_set("category")).alias("categories"))
+    )
+    actor = F.struct("actor_id", "first_name", "last_name")
+    casts = (
+        _with(tables["film_actor"], tables["actor"], how="inner")
+        .groupBy("film_id")
+        .agg(F.sort_array(F.collect_set(actor)).alias("actors"))
     )
-    films = _with(tables["film"], tables["language"], "language_id", "name AS language_name")
-    films = _with(films, categories, "film_id", "categories")
-    rentals = _with(tables["rental"], tables["inventory"], "inventory_id", "film_id")
     return {
-        "film_customers": _with(tables["customer"], addresses, "address_id", *place),
-        "films": films.withColumnRenamed("length", "length_minutes"),
-        "film_payments": _with(tables["payment"], rentals, "rental_id", "film_id"),
+        "film_customers": _with(tables["customer"], addresses),
+        "films": _with(tables["film"], tables["language"], categories, casts),
+        "film_payments": _with(tables["payment"], _with(tables["rental"], tables["inventory"])),
     }
 
 
-def _music_extracts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    albums = _with(tables["albums"], tables["artists"], "ArtistId", "Name AS artist")
-    tracks = _with(tables["tracks"], albums, "AlbumId", "artist")
-    tracks = _with(tracks, tables["genres"], "GenreId", "Name AS genre")
-    tracks = _with(tracks, tables["media_types"], "MediaTypeId", "Name AS media_type")
-    header = ("CustomerId", "InvoiceDate", "BillingCountry")
-    lines = _with(tables["invoice_items"], tables["invoices"], "InvoiceId", *header)
-    extracts = {
+def _music_extracts(tables: System) -> dict[str, DataFrame]:
+    albums = _with(tables["albums"], tables["artists"])
+    return {
         "music_customers": tables["customers"],
-        "music_tracks": tracks,
-        "music_invoice_lines": lines,
-    }
-    names = {
-        "CustomerId": "customer_id",
-        "FirstName": "first_name",
-        "LastName": "last_name",
-        "State": "state_name",
-        "PostalCode": "postal_code",
-        "TrackId": "track_id",
-        "Name": "track_name",
-        "AlbumId": "album_id",
-        "UnitPrice": "unit_price",
-        "InvoiceLineId": "invoice_line_id",
-        "InvoiceId": "invoice_id",
-        "InvoiceDate": "invoice_date",
-        "BillingCountry": "billing_country",
+        "music_tracks": _with(tables["tracks"], tables["genres"], tables["media_types"], albums),
+        "music_invoice_lines": _with(tables["invoice_items"], tables["invoices"], how="inner"),
     }
-    return {name: rows.withColumnsRenamed(names) for name, rows in extracts.items()}

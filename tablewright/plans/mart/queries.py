@@ -4,14 +4,17 @@ The reports here read ``loadable_sales``. To report from a star that is already
 same functions its fact table, as the ``mart-report`` command does.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.plans.mart import audit, dimensions, reports, rollups, wide
+from tablewright.operators.reshape import stack
+from tablewright.plans.mart import audit, dimensions, operational, reports, rollups, wide
 from tablewright.plans.mart.facts import all_sales, loadable_sales
-from tablewright.plans.mart.load import load_star, replace_dimensions
+from tablewright.plans.mart.load import add_delivery, load_star, replace_dimensions
 from tablewright.plans.mart.model import DEFAULT_CALENDAR, SALES_FACTS, Sources
+from tablewright.sources.inputs import input_path
 from tablewright.sources.scratch import scratch_path
 from tablewright.sources.table_set import TableSet
 
@@ -30,7 +33,48 @@ def _empty_star(spark: SparkSession) -> TableSet:
 def mart_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load both systems into the star, and return the facts as read back."""
     star = load_star(Sources.read(spark, folder), scratch_path(spark, "mart"), LOAD_TIME)
-    return star[SALES_FACTS.name].drop("country", "sale_year")
+    return star[SALES_FACTS.name].drop("country", "run_no", "sale_year")
+
+
+def mart_incremental_load(
+    spark: SparkSession,
+    folder: str,
+    sales_before: date = date(2025, 1, 1),
+    customers_before: date = date(2018, 1, 1),
+) -> DataFrame:
+    """Load the early sales and film customers, then deliver everything: the facts of both runs."""
+    sources, target = Sources.read(spark, folder), scratch_path(spark, "mart")
+
+    def before(rows: DataFrame, column: str, day: date) -> DataFrame:
+        return rows.where(F.col(column) < F.lit(day.isoformat()).cast("timestamp_ntz"))
+
+    early = sources._replace(
+        film_customers=before(sources.film_customers, "create_date", customers_before),
+        film_payments=before(sources.film_payments, "payment_date", sales_before),
+        music_invoice_lines=before(sources.music_invoice_lines, "invoice_date", sales_before),
+    )
+    load_star(early, target, LOAD_TIME)
+    return add_delivery(sources, target, LOAD_TIME)[SALES_FACTS.name].drop("country", "sale_year")
+
+
+def mart_operational_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six extracts from both systems' normalized tables, and stack them as read back."""
+    film, music = (
+        operational.stacked_tables(spark.read.parquet(input_path(folder, name)), layout)
+        for name, layout in operational.STACKED_INPUTS.items()
+    )
+    target = scratch_path(spark, "extracts")
+    operational.replace_extracts(operational.extract_sources(film, music), target)
+    written = Sources.read(spark, target)
+    actors = F.expr("transform(actors, a -> concat_ws(' ', a.actor_id, a.first_name, a.last_name))")
+    lists = {"categories": F.concat_ws("; ", "categories"), "actors": F.concat_ws("; ", actors)}
+    stacked = stack(
+        rows.select(F.lit(name).alias("input_name"), rows[0].alias("row_id"), "*")
+        for name, rows in written._replace(films=written.films.withColumns(lists))._asdict().items()
+    )
+    columns = [name for name in stacked.columns if name != "state_name"]
+    columns.insert(columns.index("postal_code"), "state_name")
+    return stacked.select(columns)
 
 
 def mart_load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +138,8 @@ def approx_customer_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_one_big_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flattened star, and return its columns that describe a sale."""
-    star = wide.preview_star(Sources.read(spark, folder), LOAD_TIME)
-    written = wide.replace_wide_sales(_empty_star(spark), star)
+    flat = wide.flatten_sources(Sources.read(spark, folder), LOAD_TIME)
+    written = wide.replace_wide_sales(_empty_star(spark), flat)
     return written.withColumnRenamed("unit_price", "list_price").select(
         "source_system",
         "source_transaction_id",

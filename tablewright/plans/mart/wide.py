@@ -1,19 +1,22 @@
 """The star flattened into one wide table, for tools that cannot join."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import day_key
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.mart.dimensions import preview_dimensions
-from tablewright.plans.mart.facts import loadable_sales
+from tablewright.plans.mart.facts import among_music_countries, booked_sales
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_TIME,
+    FILM,
     SALES_FACTS,
     Calendar,
     Sources,
@@ -24,33 +27,47 @@ from tablewright.sources.table_spec import TableSpec
 WIDE_SALES = "wide_sales"
 
 
-def preview_star(
-    sources: Sources, load_time: datetime, calendar: Calendar = DEFAULT_CALENDAR
-) -> dict[str, DataFrame]:
-    """What ``flatten`` needs of a star, straight from the sources, with source ids for keys."""
-    # A fact points at its film's first member, which is that of the smallest category.
-    films = sources.films.withColumn("categories", F.array(F.array_min("categories")))
-    return {
-        SALES_FACTS.name: loadable_sales(sources, calendar),
-        **preview_dimensions(sources._replace(films=films), load_time, calendar),
-    }
-
-
 def flatten(star: Mapping[str, DataFrame]) -> DataFrame:
     """One row per fact, with its country and all calendar, customer and product attributes."""
+
+    def member(table: TableSpec) -> Lookup:
+        return Lookup(star[table.name].drop("last_update"), [*table.key, "source_system"], "inner")
+
     sale = ["source_transaction_id", "transaction_date", "country", "quantity", "amount"]
     keys = ["time_key", "customer_key", "product_key"]
     return look_up(
         star[SALES_FACTS.name].select("source_system", *sale, *keys),
-        Lookup(star[DIM_PRODUCT.name].drop("last_update"), ["product_key", "source_system"]),
-        Lookup(star[DIM_CUSTOMER.name].drop("last_update"), ["customer_key", "source_system"]),
-        Lookup(star[DIM_TIME.name].drop("full_date"), ["time_key"]),
+        member(DIM_PRODUCT),
+        member(DIM_CUSTOMER),
+        Lookup(star[DIM_TIME.name].drop("full_date"), ["time_key"], "inner"),
     ).drop("customer_key", "product_key")
 
 
-def replace_wide_sales(target: TableSet, star: Mapping[str, DataFrame]) -> DataFrame:
-    """Write and publish the flattened ``star``, and return it as read back."""
-    wide = flatten(star)
-    written = target.replace(TableSpec.like(WIDE_SALES, wide), wide)
+def flatten_sources(
+    sources: Sources, load_time: datetime, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """What a load and ``flatten`` would give. Each dimension's one join also filters the sales."""
+    is_film, day = F.col("source_system") == FILM, F.col("transaction_date")
+    booked = booked_sales(sources).where(calendar.covers(day))
+    located = look_up(booked.where(~is_film), among_music_countries(sources))
+    sales = located.unionByName(booked.where(is_film)).withColumn("time_key", day_key(day))
+    # A fact points at its film's first member, which is that of the smallest category.
+    films = sources.films.withColumn("categories", F.array(F.array_min("categories")))
+    star = preview_dimensions(sources._replace(films=films), load_time, calendar)
+    homes = sources.film_customers.selectExpr(
+        "customer_id AS customer_key", f"'{FILM}' AS source_system", "country AS home"
+    )
+    star[DIM_CUSTOMER.name] = star[DIM_CUSTOMER.name].join(homes, homes.columns[:2], "left")
+    star[SALES_FACTS.name] = sales.withColumnsRenamed(
+        {"customer_id": "customer_key", "product_id": "product_key"}
+    )
+    wide = flatten(star).withColumn("country", F.coalesce("country", "home"))
+    return wide.where(F.col("country").isNotNull()).drop("home")
+
+
+def replace_wide_sales(target: TableSet, wide: DataFrame) -> DataFrame:
+    """Write flattened sales in a folder per year, publish them, and return them as read back."""
+    spec = replace(TableSpec.like(WIDE_SALES, wide), partition_by=["year_num"])
+    written = target.replace(spec, wide)
     target.publish()
     return written

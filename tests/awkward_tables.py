@@ -4,10 +4,13 @@ Every name, phone number, tax id and piece of garbled text here is made up for t
 """
 
 import random
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
+from tablewright.plans.mart.operational import STACKED_INPUTS
+
 NAN, INF = float("nan"), float("inf")
 HUGE_ID = 2**63 - 1
 
@@ -92,7 +95,7 @@ class _Tables:
             "request_id",
             range(300),
             call_kind=["by_key", "by_name"] * 10 + ["other"],
-            requested_at=[datetime(2025, 1, 1)],
+            requested_at=[datetime(2025, 1, 1), datetime(2025, 1, 2)],
             restaurant_key=mostly(1, 2, 3, 10, 11),
             customer_key=mostly(1, 2, 3, 4, 0),
             server_key=mostly(1, 2, 3, 4, HUGE_ID),
@@ -184,9 +187,9 @@ class _Tables:
     def order_line_changes(self) -> list[dict]:
         images = [
             self.row(
-                order_id=[1, None],
+                order_id=[*IDS[:6], None],
                 employee_id=[*IDS, None],
-                product_id=[1, None],
+                product_id=[*IDS[:6], None],
                 quantity=[1, 3, -2, 2**31 - 1, None],
                 price=[*PRICES, None],
             )
@@ -257,17 +260,20 @@ class _Tables:
     def order_book(self) -> dict[str, list[dict]]:
         ids, names, nations = [*IDS[:-2], 404, None], [*NAMES[:3], None], [3, 24, 7, 99, None]
         numbers = [1.0, 2.5, 1.005, -3.0, 0.0, 9999999999.99, 1e10, NAN, INF, None]
+        order_days = [datetime(2000, 12, 31, 23, 59), datetime(2001, 1, 1), None]
         lines = [
             self.row(
                 l_orderkey=ids[:-1],
                 l_partkey=ids,
                 l_suppkey=ids,
                 l_linenumber=[*range(20), None],
-                l_quantity=numbers,
+                l_quantity=[*numbers, 0.996, 2.0],
+                l_returnflag=["R", "R", "r", None],
+                l_linestatus=["F", "O", None],
+                l_shipdate=order_days,
             )
             for _ in range(200)
         ]
-        order_days = [datetime(2000, 12, 31, 23, 59), datetime(2001, 1, 1), None]
         return {
             "nation": [{"n_nationkey": key, "n_name": f"NATION_{key}"} for key in range(25)],
             "customer": self.keyed("c_custkey", IDS, c_name=names, c_nationkey=nations),
@@ -282,6 +288,32 @@ class _Tables:
             "events": self.keyed("event_id", range(50), value=[*numbers, 11.0, 11.5]),
         }
 
+    def parent_feeds(self) -> dict[str, list[dict]]:
+        def feed(**pools: Sequence) -> list[dict]:
+            ops = ["snapshot", "snapshot", "insert", "update", "update", "delete"]
+            rows = self.keyed("change_id", range(-5, 45), op=ops, changed_at=SALE_TIMES, **pools)
+            return self.redelivered(rows)
+
+        return {
+            "product_price_changes": feed(product_id=IDS[1:], price=[*PRICES, None]),
+            "order_header_changes": feed(order_id=IDS[1:], employee_id=[*IDS[-5:], None]),
+        }
+
+    def system(self, layout: Mapping[str, str]) -> list[dict]:
+        pools = {
+            "bigint": [*IDS[-6:], 404, None],
+            "int": [0, 1, None],
+            "string": [*NAMES, None],
+            "decimal(10,2)": [*PRICES, None],
+            "timestamp_ntz": [*SALE_TIMES, None],
+        }
+        rows = []
+        for table, columns in layout.items():
+            kinds = dict(column.split() for column in re.split(r",\s", columns))
+            own = {name: pools[kind] for name, kind in kinds.items()}
+            rows += self.keyed("row_id", IDS, source_table=[table] * 9 + [table.upper()], **own)
+        return rows
+
 
 def awkward_tables(seed: int) -> Mapping[str, list[dict]]:
     """The rows of every input table. The same seed gives the same rows."""
@@ -295,4 +327,6 @@ def awkward_tables(seed: int) -> Mapping[str, list[dict]]:
         "course_modules": tables.course_modules(),
         **tables.sales_systems(),
         **tables.order_book(),
+        **tables.parent_feeds(),
+        **{name: tables.system(layout) for name, layout in STACKED_INPUTS.items()},
     }

@@ -6,13 +6,20 @@ import pytest
 from tablewright.operators.constraints import require_keys
 from tablewright.plans.mart import duckdb_sql, queries, reports, rollups, wide
 from tablewright.plans.mart.facts import all_sales, loadable_sales
-from tablewright.plans.mart.load import LOAD_COUNTS, REPEATED_COUNTRIES, load_star
+from tablewright.plans.mart.load import LOAD_COUNTS, REPEATED_COUNTRIES, add_delivery, load_star
 from tablewright.plans.mart.model import Calendar, Sources
-from tablewright.plans.mart.operational import FILM_TABLES, MUSIC_TABLES, extract_sources
-from tests.support import assert_matches_sql, contents, frame, name_of, sql_rows, tuples
+from tablewright.plans.mart.operational import (
+    FILM_TABLES,
+    MUSIC_TABLES,
+    extract_sources,
+    native_tables,
+)
+from tests.support import assert_matches_sql, contents, frame, name_of, plan_of, sql_rows, tuples
 
 EXPECTED = {
     queries.mart_load: duckdb_sql.SALES_FACTS,
+    queries.mart_incremental_load: duckdb_sql.FACTS_OF_TWO_DELIVERIES,
+    queries.mart_operational_extracts: duckdb_sql.OPERATIONAL_EXTRACTS,
     queries.mart_load_audit: duckdb_sql.LOAD_COUNTS,
     queries.mart_dim_location: duckdb_sql.LOCATION_DIMENSION,
     queries.mart_dim_customer: duckdb_sql.CUSTOMER_DIMENSION,
@@ -83,8 +90,13 @@ def test_reports_from_a_loaded_star_equal_those_from_the_sources(sources, star,
 
 
 def test_a_loaded_star_flattens_like_its_preview(sources, star):
-    preview = wide.preview_star(sources, queries.LOAD_TIME)
-    assert tuples(wide.flatten(star)) == tuples(wide.flatten(preview))
+    preview = wide.flatten_sources(sources, queries.LOAD_TIME)
+    assert tuples(wide.flatten(star)) == tuples(preview)
+    assert plan_of(preview).count("Join type: Inner") == 3
+
+
+def test_a_delivery_that_comes_again_adds_nothing(sources, star):
+    assert contents(add_delivery(sources, star.root)) == contents(star)
 
 
 def test_a_headline_without_facts_is_one_row_of_nulls(sources):
@@ -103,13 +115,20 @@ def test_extracts_are_built_from_the_systems_normalized_tables(spark):
             [(3, "1 Elm", 2, "007")],
         ),
         "customer": (
-            "customer_id int, first_name string, last_name string, active int, address_id int",
-            [(4, "Kim", "Lee", 1, 3)],
+            """customer_id int, first_name string, last_name string, active int, address_id int,
+            email string, create_date timestamp_ntz""",
+            [(4, "Kim", "Lee", 1, 3, None, noon), (5, "Al", "Roe", 1, 404, None, noon)],
         ),
         "language": ("language_id int, name string", [(1, "Oskan")]),
         "category": ("category_id int, name string", [(1, "Drama")]),
         "film_category": ("film_id int, category_id int", [(5, 1)]),
-        "film": ("film_id int, title string, language_id int, length int", [(5, "Tides", 1, 90)]),
+        "actor": ("actor_id int, first_name string, last_name string", [(1, "Zoe", "Ash")]),
+        "film_actor": ("film_id int, actor_id int", [(5, 1), (5, 1), (5, 404)]),
+        "film": (
+            """film_id int, title string, language_id int, length int, release_year int,
+            rental_rate decimal(4,2), rating string""",
+            [(5, "Tides", 1, 90, 2006, price, "G")],
+        ),
         "inventory": ("inventory_id int, film_id int", [(6, 5)]),
         "rental": ("rental_id int, inventory_id int, customer_id int", [(7, 6, 4)]),
         "payment": (
@@ -124,12 +143,14 @@ def test_extracts_are_built_from_the_systems_normalized_tables(spark):
         "genres": ("GenreId int, Name string", [(3, "Folk")]),
         "media_types": ("MediaTypeId int, Name string", [(4, "Tape")]),
         "tracks": (
-            "TrackId int, Name string, AlbumId int, GenreId int, MediaTypeId int, Milliseconds int",
-            [(5, "Rain", 2, 3, 4, 1000), (6, "Single", None, 3, 4, 2000)],
+            """TrackId int, Name string, AlbumId int, GenreId int, MediaTypeId int,
+            Milliseconds int, UnitPrice decimal(5,2)""",
+            [(5, "Rain", 2, 3, 4, 1000, price), (6, "Single", 404, 3, 4, 2000, price)],
         ),
         "customers": (
-            "CustomerId int, FirstName string, LastName string, State string, Country string",
-            [(4, "Max", "Poe", "North", "Wen")],
+            """CustomerId int, FirstName string, LastName string, State string, Country string,
+            Email string, Address string, City string, PostalCode string""",
+            [(4, "Max", "Poe", "North", "Wen", None, None, None, None)],
         ),
         "invoices": (
             "InvoiceId int, CustomerId int, InvoiceDate timestamp_ntz, BillingCountry string",
@@ -137,19 +158,21 @@ def test_extracts_are_built_from_the_systems_normalized_tables(spark):
         ),
         "invoice_items": (
             "InvoiceLineId int, InvoiceId int, TrackId int, UnitPrice decimal(5,2), Quantity int",
-            [(8, 7, 5, price, 2)],
+            [(8, 7, 5, price, 2), (9, 404, 5, price, 1)],
         ),
     }
     sources = extract_sources(
-        {name: frame(spark, *film[name]) for name in FILM_TABLES},
-        {name: frame(spark, *music[name]) for name in MUSIC_TABLES},
+        film := native_tables({name: frame(spark, *film[name]) for name in film}, FILM_TABLES),
+        music := native_tables({name: frame(spark, *music[name]) for name in music}, MUSIC_TABLES),
     )
+    with pytest.raises(ValueError, match="film lack rating"):
+        extract_sources({**film, "film": film["film"].drop("rating")}, music)
     assert tuples(all_sales(sources)) == [
         ("FILM", "8", noon.date(), 4, 5, "Osk", 1, price),
         ("MUSIC", "8", noon.date(), 4, 5, "Wen", 2, price),
     ]
-    films = tuples(sources.films, "language_name", "length_minutes", "categories")
-    assert films == [("Oskan", 90, ["Drama"])]
+    films = tuples(sources.films, "language_name", "length_minutes", "categories", "actors")
+    assert films == [("Oskan", 90, ["Drama"], [(1, "Zoe", "Ash")])]
     assert tuples(sources.music_customers, "last_name", "state_name") == [("Poe", "North")]
     assert tuples(sources.music_tracks, "track_name", "genre", "artist", "media_type") == [
         ("Rain", "Folk", "The Elms", "Tape"),
