@@ -61,3 +61,9 @@ TWO_RUN_REPORT = f"""{_FILES}, claims AS (
 )
 SELECT run_no, status, count(*) AS files, CAST(sum(file_bytes) AS BIGINT) AS total_bytes
 FROM runs GROUP BY ALL"""
+
+EXPORTED_FILES = rf"""
+SELECT target, first_day, extension, customer, stored_bytes AS file_bytes, stored_sha256 AS sha256
+FROM ({FILE_OUTCOMES})
+WHERE status = 'stored' AND strlen(customer) <= 200
+  AND NOT regexp_matches(customer, '[/:\p{{Cc}}]')"""

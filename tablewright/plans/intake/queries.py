@@ -1,11 +1,20 @@
 """The intake jobs, run on the ``intake_files`` table of a folder."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.intake.store import RUN_REPORT, file_outcomes, run_intake, verify
+from tablewright.plans.intake.store import (
+    DOCUMENT,
+    RUN_REPORT,
+    export_documents,
+    exported_files,
+    file_outcomes,
+    run_intake,
+    verify,
+)
 from tablewright.sources.inputs import read_input
 from tablewright.sources.scratch import scratch_path
 
@@ -29,3 +38,13 @@ def intake_second_run_report(
     files, root = read_input(spark, folder, "intake_files"), scratch_path(spark, "documents")
     run_intake(files.where(F.to_date("arrived_at") < first_run_on.isoformat()), root)
     return run_intake(files, root)[RUN_REPORT.name]
+
+
+def export_stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Take all files into a new store, export it as plain files, and list what lies there."""
+    store = run_intake(read_input(spark, folder, "intake_files"), scratch_path(spark, "documents"))
+    export = scratch_path(spark, "export")
+    skipped = export_documents(store[DOCUMENT.name], export)
+    for reason, count in skipped.groupBy("reason").count().collect():
+        logging.getLogger(__name__).warning("%d documents were not exported: %s", count, reason)
+    return exported_files(spark, export)

@@ -7,15 +7,15 @@ their number of files small, where one file each would swamp any shared file sys
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.conditions import first_label
-from tablewright.operators.lookups import Lookup, is_small, look_up
+from tablewright.functions.conditions import first_label, present
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack
 from tablewright.plans.intake.names import parse_names, target
 from tablewright.session import concurrently
-from tablewright.sources.folders import write_folder
+from tablewright.sources.folders import read_folder, write_folder
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
@@ -38,6 +38,12 @@ RUN_REPORT = TableSpec(
     key=["run_no", "status"],
 )
 
+# A folder gets one new file for every so many bytes that arrive for it.
+BYTES_PER_FILE = 128 << 20
+
+# The longest customer, in UTF-8 bytes, that is safe as a file name on any file system.
+MAX_NAME_BYTES = 200
+
 
 class VerificationError(Exception):
     """Documents read back from the store differ from their input."""
@@ -56,15 +62,16 @@ def run_intake(files: DataFrame, root: str, reset: bool = False) -> TableSet:
     return store
 
 
-def take_in(store: TableSet, files: DataFrame) -> None:
+def take_in(store: TableSet, files: DataFrame, skip: DataFrame | None = None) -> None:
     """Store each valid file whose target is free, and record the rest. The caller publishes.
 
     Among the files of one run that want the same target, the smallest name wins. The new
-    documents are read back and compared with their input before the run counts.
+    documents are read back and compared with their input before the run counts. A name that
+    comes twice counts once, and each ``file_name`` in ``skip`` is passed over.
     """
     run_no = store.counters.get("run_no", 0) + 1
     with scratch_scope(store.spark):
-        judged = materialize(_judge(store, files)).withColumn("run_no", F.lit(run_no))
+        judged = materialize(_judge(store, files, skip)).withColumn("run_no", F.lit(run_no))
         status, reason = F.col("status"), F.coalesce("problem", "status")
         rejected = judged.where(status.isin("invalid", "collision"))
         report = judged.groupBy("run_no", "status").agg(
@@ -72,7 +79,7 @@ def take_in(store: TableSet, files: DataFrame) -> None:
         )
         concurrently(
             store.spark,
-            partial(_add_documents, store, files, judged.where(status == "stored")),
+            partial(_add_documents, store, files, judged),
             partial(store.append, REJECTED_FILE, rejected.withColumn("reason", reason)),
             partial(store.append, RUN_REPORT, report),
         )
@@ -86,9 +93,11 @@ def digests(files: DataFrame) -> DataFrame:
     ).drop("content")
 
 
-def _judge(store: TableSet, files: DataFrame) -> DataFrame:
+def _judge(store: TableSet, files: DataFrame, skip: DataFrame | None) -> DataFrame:
     """Give each file its status. A target's holder is its stored document, or its smallest name."""
-    named = parse_names(files.select("file_name", "content"))
+    named = parse_names(files.select("file_name"))
+    once = digests(files).groupBy("file_name").agg(F.min(F.struct("sha256", "file_bytes")))
+    described = parse_names(once.toDF("file_name", "digest").select("file_name", "digest.*"))
     stored = store.read_or_empty(DOCUMENT).select(
         target().alias("target"), F.struct("file_name", "sha256").alias("holder")
     )
@@ -101,19 +110,36 @@ def _judge(store: TableSet, files: DataFrame) -> DataFrame:
             "collision": F.lit(True),
         }
     )
-    judged = look_up(digests(named), Lookup(smallest, ["target"]), Lookup(stored, ["target"]))
+    lookups = [Lookup(smallest, ["target"]), Lookup(stored, ["target"])]
+    if skip is not None:
+        lookups.insert(0, Lookup(skip, ["file_name"], "anti"))
+    judged = look_up(described, *lookups, like=named)
     return judged.withColumn("status", status).drop("holder", "smallest")
 
 
-def _add_documents(store: TableSet, files: DataFrame, winners: DataFrame) -> None:
-    documents = files.select("file_name", "content").join(winners, "file_name")
-    # Either way a folder gets few files. Rebalancing divides a very busy day among many tasks, but
-    # would leave all the folders of a small run to a single one.
-    if is_small(files):
-        tasks = store.spark.sparkContext.defaultParallelism
-        documents = documents.repartition(tasks, *DOCUMENT.partition_by)
-    else:
-        documents = documents.hint("rebalance", *DOCUMENT.partition_by)
+def _add_documents(store: TableSet, files: DataFrame, judged: DataFrame) -> None:
+    """Move the bytes once: a file meets its verdict in the task that writes its folder's share."""
+    folder, stored = DOCUMENT.partition_by, F.col("status") == "stored"
+    winners = judged.where(stored).select("file_name", "sha256")
+    # Valid names allow 36,525 first days and three extensions, which bounds this broadcast.
+    shares = (
+        judged.where(present(*folder))
+        .groupBy(*folder)
+        .agg(F.sum("file_bytes").alias("bytes"), F.bool_or(stored).alias("grows"))
+        .where("grows")
+        .select(*folder, (F.floor(F.col("bytes") / BYTES_PER_FILE) + 1).alias("shares"))
+    )
+    contents = files.select("file_name", F.sha2("content", 256).alias("sha256"), "content")
+    is_verdict = F.col("content").isNull()
+    same_file = Window.partitionBy(*folder, "share", "file_name", "sha256").orderBy(~is_verdict)
+    documents = (
+        parse_names(stack([contents, winners]))
+        .join(F.broadcast(shares), folder)
+        .withColumn("share", F.pmod(F.xxhash64("file_name"), F.col("shares")))
+        .repartition(int(store.spark.conf.get("spark.sql.shuffle.partitions")), *folder, "share")
+        .withColumn("wins", F.lag(is_verdict).over(same_file))
+        .where("wins")
+    )
     written = digests(store.append(DOCUMENT, documents))
     lost = winners.join(written, ["file_name", "sha256"], "anti").take(5)
     if lost:
@@ -165,6 +191,24 @@ def target_claims(store: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def export_documents(documents: DataFrame, folder: str) -> None:
-    """Write rows of the document table as plain files at first_day/extension/customer."""
-    write_folder(documents.withColumn("path", target()), folder)
+def export_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """Write rows of the document table as plain files at first_day/extension/customer.
+
+    A file that is there already stays as it is, so a stopped export can be run again. A document
+    whose customer is no file name is skipped. Returns their ``target`` and ``reason``.
+    """
+    problems = {
+        "name_too_long": F.octet_length("customer") > MAX_NAME_BYTES,
+        "forbidden_character": F.col("customer").rlike(r"[/:\p{Cc}]"),
+    }
+    judged = documents.withColumns({"path": target(), "reason": first_label(problems)})
+    write_folder(judged.where(F.col("reason").isNull()), folder, resume=True)
+    return judged.where(present("reason")).select(F.col("path").alias("target"), "reason")
+
+
+def exported_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The name fields, length and SHA-256 of each file that lies in an export folder."""
+    pieces = F.split("file_name", "/")
+    fields = (pieces[place].alias(name) for place, name in enumerate(DOCUMENT.key))
+    files = digests(read_folder(spark, folder, depth=2))
+    return files.select(F.col("file_name").alias("target"), *fields, "file_bytes", "sha256")

@@ -5,15 +5,20 @@ underscore, which an intake must account for. These functions use Arrow's file s
 HDFS, S3, GCS) inside tasks instead.
 """
 
+import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.filesystem import arrow_uri, locate
+from tablewright.sources.filesystem import arrow_uri, exists, make_folder
 from tablewright.sources.scratch import materialize
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 # A reading task hands its files to Spark whenever it holds this many bytes.
 BATCH_BYTES = 32 << 20
@@ -21,65 +26,96 @@ BATCH_BYTES = 32 << 20
 # Opening a file costs more than its bytes do, so tasks are sized by their number of files.
 FILES_PER_TASK = 5_000
 
+NAMES_PER_PAGE = 10_000
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of file_name, size_bytes and content per file. Hidden files and subfolders are left.
 
-    A folder can only be listed serially, so one task lists the names. They are then spread over
-    the cluster, which reads the bytes. ``size_bytes`` is the size at the time of the listing.
+def read_folder(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
+    """One row of file_name, size_bytes and content per file ``depth`` subfolders down.
+
+    ``file_name`` is relative to ``folder``. Hidden files and subfolders are left out. One task
+    lists a folder, page by page, and the subfolders of a level are listed side by side. The names
+    are then spread over the cluster, which reads the bytes. ``size_bytes`` is the size at the time
+    of the listing.
     """
-    uri = arrow_uri(spark, folder)
-
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(uri)
-        files = [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file]
-        names = pa.array([entry.base_name for entry in files], pa.string())
-        sizes = pa.array([entry.size for entry in files], pa.int64())
-        yield from pa.table({"file_name": names, "size_bytes": sizes}).to_batches(10_000)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(uri)
-        for batch in batches:
-            contents, held = [], 0
-            for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
-                with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                    contents.append(stream.read())
-                held += len(contents[-1])
-                if held >= BATCH_BYTES or end == len(batch):
-                    done = batch.slice(end - len(contents), len(contents))
-                    yield done.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    listed = "file_name string, size_bytes bigint"
-    names = spark.range(1, numPartitions=1).mapInArrow(list_files, listed)
-    visible = materialize(names.where(~F.col("file_name").startswith(".")))
-    tasks = max(spark.sparkContext.defaultParallelism, visible.count() // FILES_PER_TASK)
-    return visible.repartition(tasks).mapInArrow(read_files, f"{listed}, content binary")
-
-
-def write_folder(files: DataFrame, folder: str) -> None:
+    uri, listed = arrow_uri(spark, folder), "file_name string, size_bytes bigint"
+    names = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name"))
+    for _ in range(depth):
+        subfolders = in_tasks(names, partial(_list_folders, uri=uri, want_files=False), listed)
+        names = subfolders.repartition(spark.sparkContext.defaultParallelism)
+    files = materialize(in_tasks(names, partial(_list_folders, uri=uri, want_files=True), listed))
+    spread = files.repartition(task_count(spark, files.count(), FILES_PER_TASK))
+    return in_tasks(spread, partial(_read_files, uri=uri), f"{listed}, content binary")
+
+
+def write_folder(files: DataFrame, folder: str, resume: bool = False) -> None:
     """Write each row's ``content`` to the file at its relative ``path`` in a new folder.
 
-    Paths must be unique. One that would leave the folder fails the job.
+    Paths must be unique. One that would leave the folder fails the job. A file appears whole or
+    not at all, and is never overwritten. With ``resume`` the folder may exist, so that a stopped
+    job can write the files that it still lacks.
     """
     spark = files.sparkSession
-    hadoop, location = locate(spark, folder)
-    if hadoop.exists(location):
+    if exists(spark, folder) and not resume:
         raise FileExistsError(folder)
-    hadoop.mkdirs(location)
-    uri = arrow_uri(spark, folder)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"Not a plain relative path: {path!r}")
-                if "/" in path:
-                    system.create_dir(f"{root}/{path.rpartition('/')[0]}")
-                with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["path"])
-
-    spread = files.select("path", "content").repartition(spark.sparkContext.defaultParallelism)
-    spread.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    make_folder(spark, folder)
+    spread = files.select("path", "content").repartition(
+        task_count(spark, files.count(), FILES_PER_TASK), "path"
+    )
+    written = in_tasks(spread, partial(_write_files, uri=arrow_uri(spark, folder)), "path string")
+    written.write.format("noop").mode("append").save()
+
+
+def _entries(system: FileSystem, path: str) -> Iterator[tuple[str, bool, int]]:
+    """Each entry's name, whether it is a file, and its size. Arrow lists a remote folder whole."""
+    if isinstance(system, LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                yield entry.name, entry.is_file(), entry.stat().st_size if entry.is_file() else 0
+    else:
+        for entry in system.get_file_info(FileSelector(path)):
+            yield entry.base_name, entry.is_file, entry.size or 0
+
+
+def _list_folders(batches: Batches, uri: str, want_files: bool) -> Batches:
+    system, root = FileSystem.from_uri(uri)
+    found = (
+        {"file_name": parent + name + ("" if is_file else "/"), "size_bytes": size}
+        for batch in batches
+        for parent in batch["file_name"].to_pylist()
+        for name, is_file, size in _entries(system, f"{root}/{parent}")
+        if is_file == want_files and not name.startswith(".")
+    )
+    while page := list(islice(found, NAMES_PER_PAGE)):
+        yield pa.RecordBatch.from_pylist(page)
+
+
+def _read_files(batches: Batches, uri: str) -> Batches:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        contents, held = [], 0
+        for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
+            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+            held += len(contents[-1])
+            if held >= BATCH_BYTES or end == len(batch):
+                done = batch.slice(end - len(contents), len(contents))
+                yield done.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def _write_files(batches: Batches, uri: str) -> Batches:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            if {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"Not a plain relative path: {path!r}")
+            target = f"{root}/{path}"
+            if system.get_file_info(target).is_file:
+                continue
+            parent = target.rpartition("/")[0]
+            system.create_dir(parent)
+            pending = f"{parent}/.{uuid4().hex}.pending"
+            with system.open_output_stream(pending, compression=None) as stream:
+                stream.write(content.as_buffer())
+            system.move(pending, target)
+        yield batch.select(["path"])

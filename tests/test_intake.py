@@ -1,3 +1,4 @@
+import random
 from unittest.mock import patch
 
 import pytest
@@ -5,14 +6,18 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.intake import duckdb_sql, queries
 from tablewright.plans.intake.names import parse_names
-from tablewright.plans.intake.store import DOCUMENT, VerificationError, run_intake
+from tablewright.plans.intake.store import DOCUMENT, VerificationError, export_documents, run_intake
 from tablewright.sources.table_set import TableSet
-from tests.support import assert_matches_sql, frame, name_of, tuples
+from tablewright.streaming.feeds import watch
+from tablewright.streaming.jobs import take_in_documents
+from tablewright.streaming.sink import drain
+from tests.support import assert_matches_sql, deliver, frame, name_of, tuples, work_done
 
 EXPECTED = {
     queries.document_intake: duckdb_sql.FILE_OUTCOMES,
     queries.verify_stored_documents: duckdb_sql.VERIFIED_FILES,
     queries.intake_second_run_report: duckdb_sql.TWO_RUN_REPORT,
+    queries.export_stored_documents: duckdb_sql.EXPORTED_FILES,
 }
 
 EARLIER, LATER = "Acme.030624.090624.xml", "Acme.030624.100624.xml"
@@ -63,3 +68,30 @@ def test_a_document_damaged_in_writing_stops_the_run(spark, tmp_path):
     with patch.object(TableSet, "append", damaging), pytest.raises(VerificationError, match="Acme"):
         run_intake(files(spark, (LATER, b"abc")), str(tmp_path))
     assert list(TableSet(spark, str(tmp_path))) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_contents_are_shuffled_once_by_batch_and_by_stream(spark, tmp_path):
+    draw, size = random.Random(0), 50_000
+    names = [f"c{number}.0{number % 3 + 1}0624.090624.xml" for number in range(40)]
+    deliver(tmp_path, "intake_files", [(name, None, size, draw.randbytes(size)) for name in names])
+    with work_done(spark) as batch:
+        run_intake(spark.read.parquet(f"{tmp_path}/intake_files.parquet"), str(tmp_path / "batch"))
+    with work_done(spark) as stream:
+        arriving = watch(spark, str(tmp_path), "intake_files", 1)
+        drain(take_in_documents(arriving, str(tmp_path / "stream"), str(tmp_path / "checkpoint")))
+    for work in (batch, stream):
+        assert 1 < work["bytes shuffled"] / (len(names) * size) < 1.1
+
+
+def test_an_export_reports_what_it_skips_and_completes_a_stopped_one(spark, tmp_path):
+    customers = ["Acme", "Birch", "a:b", "é" * 101]
+    sent = files(spark, *((f"{customer}.030624.090624.xml", b"new") for customer in customers))
+    folder = tmp_path / "export/030624/xml"
+    folder.mkdir(parents=True)
+    (folder / "Acme").write_bytes(b"exported before")
+    documents = run_intake(sent, str(tmp_path / "store"))["document"]
+    skipped = export_documents(documents, str(tmp_path / "export"))
+    assert tuples(skipped, "reason") == [("forbidden_character",), ("name_too_long",)]
+    exported = {file.name: file.read_bytes() for file in folder.iterdir()}
+    assert exported == {"Acme": b"exported before", "Birch": b"new"}
