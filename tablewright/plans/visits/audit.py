@@ -11,7 +11,7 @@ from tablewright.operators.constraints import max_length, not_negative, required
 from tablewright.operators.dependencies import dependency_violations
 from tablewright.operators.reshape import stack, summarize
 from tablewright.plans.visits.cleaning import REQUIRED, clean, without_blanks
-from tablewright.plans.visits.model import CUSTOMER, RESTAURANT, SERVER, UNKNOWN
+from tablewright.plans.visits.model import BILLING, CUSTOMER, RESTAURANT, SERVER, UNKNOWN
 from tablewright.plans.visits.requests import BY_NAME, distinct_requests, requested_visits
 from tablewright.plans.visits.views import LoadedVisits
 
@@ -126,24 +126,29 @@ def reconcile(
 def compare_with_requests(
     tables: Mapping[str, DataFrame], requests: DataFrame, call_kind: str
 ) -> DataFrame:
-    """Per field, how many stored requests differ from what is read back through their visit."""
+    """Per field, how many stored requests differ from what is read back through their visit.
+
+    The log of stored requests decides what is compared. A visit or bill that is missing differs in
+    every field that it should hold.
+    """
     by_name = call_kind == BY_NAME
     fields = [*(_NAME_FIELDS if by_name else _KEY_FIELDS), *_SHARED_FIELDS]
     members = (RESTAURANT, CUSTOMER, SERVER) if by_name else ()
-    written = LoadedVisits(tables, requested_visits(tables)).details(*members)
+    written = LoadedVisits(tables, requested_visits(tables)).details(*members, unbilled=True)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.withColumn("alcohol_bill", F.zeroifnull("alcohol_bill"))
         return rows.select("request_id", F.struct(*fields).alias(name))
 
+    def differs(name: str) -> Column:
+        on_bill = name in (*BILLING.schema.names, "alcohol_bill")
+        lost = F.col("written.food_bill" if on_bill else "written.visit_date").isNull()
+        return lost | ~F.col(f"asked.{name}").eqNullSafe(F.col(f"written.{name}"))
+
     pairs = side(distinct_requests(requests, call_kind), "asked").join(
         side(written.withColumnRenamed("restaurant", "restaurant_name"), "written"), "request_id"
     )
     lines = {
-        name: {
-            "compared": F.count("*"),
-            "mismatches": F.count_if(~F.col(f"asked.{name}").eqNullSafe(F.col(f"written.{name}"))),
-        }
-        for name in fields
+        name: {"compared": F.count("*"), "mismatches": F.count_if(differs(name))} for name in fields
     }
     return summarize(pairs, "field_name", lines)

@@ -145,6 +145,17 @@ CUSTOMER_TABLE = f"{_DATABASE} SELECT * FROM customers"
 
 SERVER_TABLE = f"{_DATABASE} SELECT * FROM servers"
 
+
+def _staff(table: str, columns: str) -> str:
+    return f"""SELECT '{table}' AS table_name,
+        row_number() OVER (ORDER BY min(visit_id)) AS row_key, server_emp_id, {columns}
+    FROM cleaned WHERE server_emp_id IS NOT NULL GROUP BY server_emp_id, {columns}"""
+
+
+SERVERS_AND_EMPLOYMENTS = f"""{_DATABASE}
+{_staff("server", "server_name, server_birth_date, server_tin")} UNION ALL BY NAME
+{_staff("server_employment", "start_date_hired, end_date_hired, hourly_rate")}"""
+
 LOOKUP_TABLES = f"""{_DATABASE}
 SELECT 'restaurant' AS lookup_name, restaurant_key AS member_key, restaurant AS member_name
 FROM restaurants
@@ -183,7 +194,8 @@ SELECT restaurant, count(*) AS total_visits, count(DISTINCT customer_name) AS un
 FROM visits WHERE loyalty_member GROUP BY restaurant ORDER BY total_revenue DESC, restaurant"""
 
 RESTAURANT_REVENUE_OF_ALL_GUESTS = f"""{_DATABASE}
-SELECT restaurant, count(*) AS total_visits, count(DISTINCT customer_name) AS unique_customers,
+SELECT restaurant, count(*) AS total_visits,
+       count(DISTINCT nullif(customer_name, 'Unknown')) AS unique_customers,
        count(DISTINCT customer_name) FILTER (loyalty_member) AS loyalty_customers,
        sum(food_bill + alcohol_bill) AS total_revenue
 FROM visits GROUP BY restaurant ORDER BY total_revenue DESC, restaurant"""

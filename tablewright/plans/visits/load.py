@@ -32,7 +32,7 @@ from tablewright.sources.table_spec import TableSpec
 
 
 def read_visit_file(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
-    """Read the flat file, or a folder of them. Columns are taken by position, not by heading."""
+    """Read the flat file, or a folder of them. Columns are found by heading, in any order."""
     return read_csv(spark, source, SCHEMAS["visit_rows"], multiline)
 
 

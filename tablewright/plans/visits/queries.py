@@ -12,6 +12,7 @@ from tablewright.operators.profiling import column_profile
 from tablewright.operators.reshape import stack
 from tablewright.plans.visits import audit, reports
 from tablewright.plans.visits.cleaning import clean, collapse_copies, rejected_rows
+from tablewright.plans.visits.employment import split_servers
 from tablewright.plans.visits.load import load_visit_file, load_visits, read_visit_file
 from tablewright.plans.visits.members import (
     all_matches,
@@ -189,6 +190,12 @@ def visit_server_table(spark: SparkSession, folder: str) -> DataFrame:
     return member_table(clean(_rows(spark, folder)), SERVER).rows
 
 
+def server_employment_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the servers and their employments as two keyed tables, and stack them as read back."""
+    staff = split_servers(_rows(spark, folder), scratch_path(spark, "staff"))
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in staff.items())
+
+
 def visit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every flat row's five member keys, the first match winning."""
     cleaned = clean(_rows(spark, folder))

@@ -13,6 +13,7 @@ from tablewright.plans.visits.model import (
     PAYMENT_METHOD,
     RESTAURANT,
     SERVER,
+    UNKNOWN,
     Member,
 )
 from tablewright.plans.visits.requests import requested_visits
@@ -29,19 +30,20 @@ def _with_revenue(view: VisitView, *members: Member) -> DataFrame:
 def restaurant_revenue(view: VisitView, loyalty_only: bool = True) -> DataFrame:
     """Visits, distinct customers and revenue per restaurant, highest revenue first.
 
-    With ``loyalty_only`` off, all anonymous visits count as one customer, the placeholder.
+    With ``loyalty_only`` off, anonymous visits count as visits, but not as a customer.
     """
     visits = _with_revenue(view, RESTAURANT, CUSTOMER)
     if loyalty_only:
         visits = visits.where("loyalty_member")
-    per_customer = visits.groupBy("restaurant", "customer_key", "loyalty_member").agg(
+    customer = F.when(~F.col(CUSTOMER.name).eqNullSafe(UNKNOWN), F.col(CUSTOMER.key))
+    per_customer = visits.groupBy("restaurant", customer.alias("customer"), "loyalty_member").agg(
         F.count("*").alias("visits"), F.sum("revenue").alias("revenue")
     )
     return (
         per_customer.groupBy("restaurant")
         .agg(
             F.sum("visits").alias("total_visits"),
-            F.count("*").alias("unique_customers"),
+            F.count("customer").alias("unique_customers"),
             F.count_if("loyalty_member").alias("loyalty_customers"),
             F.sum("revenue").cast("decimal(38,4)").alias("total_revenue"),
         )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import first_label, present
 from tablewright.functions.text import blank_to_null
-from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.lookups import Lookup, look_up, rows_with_keys
 from tablewright.operators.members import find_or_create, first_mentions
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.reshape import stack
@@ -82,14 +82,26 @@ def distinct_requests(requests: DataFrame, call_kind: str) -> DataFrame:
 
 
 def store_requests(requests: DataFrame, target: str) -> TableSet:
-    """Store all requests by key, then all by name, and publish them as one version."""
+    """Store a batch of requests of any kind, and publish it as one version."""
     database = TableSet(requests.sparkSession, target)
-    add_visits_by_key(database, requests)
-    add_visits_by_name(database, requests)
+    add_visits(database, requests)
     database.publish()
     return database
 
 
+def add_visits(database: TableSet, requests: DataFrame) -> None:
+    """Append all requests by key, then all by name, and reject any others. The caller publishes."""
+    kind = F.when(F.col("call_kind").isin(BY_KEY, BY_NAME), F.col("call_kind"))
+    kinds = {row[0] for row in requests.select(kind).distinct().collect()}
+    if BY_KEY in kinds:
+        add_visits_by_key(database, requests)
+    add_visits_by_name(database, requests)
+    if None in kinds:
+        others = requests.where(kind.isNull()).dropDuplicates(["request_id"])
+        fresh = look_up(others, _unseen(database, requests))
+        database.append(REJECTED_REQUEST, fresh.withColumn("status", F.lit("unknown_kind")))
+
+
 def add_visits_by_key(database: TableSet, requests: DataFrame) -> None:
     """Append the requests that name five existing keys. The caller publishes."""
     with scratch_scope(database.spark):
@@ -125,6 +137,15 @@ def add_visits_by_name(database: TableSet, requests: DataFrame) -> None:
         _append(database, materialize(look_up(visits, *members).withColumns(creates)), rejected)
 
 
+def _unseen(database: TableSet, requests: DataFrame) -> Lookup:
+    """Keeps the requests that neither log has. Only the logs' ids near the batch's are read."""
+    logs = (STORED_REQUEST, REJECTED_REQUEST)
+    seen = stack(database.read_or_empty(log).select("request_id") for log in logs)
+    if any(log.name in database for log in logs):
+        seen = rows_with_keys(seen, requests, "request_id")
+    return Lookup(seen, ["request_id"], "anti")
+
+
 def _validate(
     database: TableSet,
     requests: DataFrame,
@@ -133,10 +154,6 @@ def _validate(
     also_required: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Split the requests not seen before into the accepted and the rejected."""
-    seen = stack(
-        database.read_or_empty(log).select("request_id")
-        for log in (STORED_REQUEST, REJECTED_REQUEST)
-    )
     keys = [member.key for member in keyed]
     found = [f"_{key}" for key in keys]
     known = [
@@ -150,8 +167,7 @@ def _validate(
             "unknown_key": ~present(*found),
         }
     )
-    unseen = Lookup(seen, ["request_id"], "anti")
-    fresh = look_up(distinct_requests(requests, call_kind), unseen, *known)
+    fresh = look_up(distinct_requests(requests, call_kind), _unseen(database, requests), *known)
     judged = materialize(fresh.withColumn("status", status).drop(*found))
     return judged.where(F.col("status").isNull()), judged.where(F.col("status").isNotNull())
 
@@ -192,5 +208,5 @@ def _append(database: TableSet, visits: DataFrame, rejected: DataFrame) -> None:
 
 
 def requested_visits(database: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the visit table that requests added, each with its entry in the request log."""
-    return database[STORED_REQUEST.name].join(database[VISIT.name], "visit_key")
+    """Each entry of the log of stored requests with its visit, which is null if it was lost."""
+    return database[STORED_REQUEST.name].join(database[VISIT.name], "visit_key", "left")

@@ -4,6 +4,7 @@ Both views give the same rows. The file view needs no keys and writes nothing, s
 cheaper way to report on a file that nobody has to load.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -37,19 +38,34 @@ class LoadedVisits:
         """All visits of the database."""
         return cls(tables, tables[VISIT.name])
 
-    def details(self, *members: Member) -> DataFrame:
-        """Each visit with its bill and the given members. Without its row, alcohol_bill is null."""
+    def details(self, *members: Member, unbilled: bool = False) -> DataFrame:
+        """Each visit with its bill and the given members. Without its row, alcohol_bill is null.
+
+        A visit that has lost its bill is left out, unless the ``unbilled`` are asked for.
+        """
         lookups = [Lookup(self.tables[member.table.name], [member.key]) for member in members]
         of_visit = [lookup for lookup in lookups if lookup.on[0] in VISIT.schema.names]
         of_bill = [lookup for lookup in lookups if lookup.on[0] in BILLING.schema.names]
-        billed = look_up(self.visits, *of_visit).join(self.tables[BILLING.name], "visit_key")
+        bills, how = self.tables[BILLING.name], "left" if unbilled else "inner"
+        billed = look_up(self.visits, *of_visit).join(bills, "visit_key", how)
         # A bill has its visit's number, so both joins share one partitioning.
         alcohol = self.tables[ALCOHOL_BILLING.name].withColumnRenamed("billing_key", "visit_key")
         return look_up(billed.join(alcohol, "visit_key", "left"), *of_bill)
 
     def newest(self) -> "LoadedVisits":
-        """Only the visit that was added last."""
-        return LoadedVisits(self.tables, self.visits.orderBy(F.desc("visit_key")).limit(1))
+        """Only the visit that was added last. Its keys are pushed into the large tables' scans."""
+        keys = self.visits.select("visit_key", CUSTOMER.key, SERVER.key)
+        last = keys.orderBy(F.desc("visit_key")).first()
+        if last is None:
+            return self
+        wanted = {
+            BILLING.name: F.col("visit_key") == last["visit_key"],
+            ALCOHOL_BILLING.name: F.col("billing_key") == last["visit_key"],
+            **{each.table.name: F.col(each.key) == last[each.key] for each in (CUSTOMER, SERVER)},
+        }
+        tables = {name: self.tables[name].where(keep).limit(1) for name, keep in wanted.items()}
+        visit = self.visits.where(wanted[BILLING.name]).limit(1)
+        return LoadedVisits(ChainMap(tables, self.tables), visit)
 
 
 @dataclass(frozen=True)

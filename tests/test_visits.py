@@ -33,6 +33,7 @@ EXPECTED = {
     queries.visit_lookup_tables: duckdb_sql.LOOKUP_TABLES,
     queries.visit_customer_table: duckdb_sql.CUSTOMER_TABLE,
     queries.visit_server_table: duckdb_sql.SERVER_TABLE,
+    queries.server_employment_split: duckdb_sql.SERVERS_AND_EMPLOYMENTS,
     queries.visit_foreign_keys: duckdb_sql.FOREIGN_KEYS,
     queries.visit_all_matches: duckdb_sql.ALL_MATCHES,
     queries.visit_rule_violations: duckdb_sql.RULE_VIOLATIONS,
@@ -135,6 +136,24 @@ def test_a_bill_without_an_alcohol_row_still_counts(extended):
     assert sum(year.total_revenue for year in years) == food + alcohol
 
 
+@pytest.mark.parametrize("table, field", [("visit", "wait_time"), ("billing", "alcohol_bill")])
+def test_a_lost_row_is_a_mismatch_and_is_still_compared(spark, awkward, extended, table, field):
+    def figures(tables):
+        report = audit.compare_with_requests(tables, requests, "by_name")
+        return report.where(F.col("field_name") == field).first()
+
+    requests = read_input(spark, awkward, "visit_requests")
+    damaged = extended[table].join(extended["stored_request"], "visit_key", "anti")
+    sound, broken = figures(extended), figures({**extended, table: damaged})
+    assert sound.mismatches < sound.compared == broken.compared == broken.mismatches
+
+
+def test_the_latest_visits_key_reaches_the_scans_of_its_bills(loaded):
+    plan, key = plan_of(reports.latest_visit(LoadedVisits.of(loaded))), loaded.counters["visit_key"]
+    assert plan.count(f"EqualTo(visit_key,{key})") == 2 and f"EqualTo(billing_key,{key})" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_reconciliation_forgives_differences_within_a_tolerance(rows, loaded):
     rejected = loaded["rejected_visit"].count()
     matches = dict(tuples(audit.reconcile(rows, loaded, Decimal(rejected)), "metric", "matches"))
