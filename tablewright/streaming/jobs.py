@@ -6,15 +6,13 @@ Their state is the tables they maintain, so none needs a watermark and no row is
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.operators.lookups import Lookup, look_up
 from tablewright.plans.intake.store import REJECTED_FILE, take_in
-from tablewright.plans.mart.facts import booked_sales, with_film_countries
-from tablewright.plans.mart.load import append_sales
+from tablewright.plans.mart.facts import booked_sales
+from tablewright.plans.mart.load import add_new_sales
 from tablewright.plans.mart.model import MONTHLY_REVENUE, SALES_FACTS, Sources
 from tablewright.plans.mart.rollups import add_to_monthly_revenue
 from tablewright.plans.totals.maintenance import apply_changes
-from tablewright.plans.visits.requests import add_visits_by_name
-from tablewright.sources.scratch import materialize, scratch_scope
+from tablewright.plans.visits.requests import add_visits
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming.sink import into_tables
 
@@ -25,19 +23,15 @@ def maintain_totals(changes: DataFrame, target: str, checkpoint: str) -> DataStr
 
 
 def store_visits(requests: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
-    """Add arriving requests by name to the loaded visit database at ``target``."""
-    return into_tables(requests, target, checkpoint, add_visits_by_name)
+    """Store or reject every arriving request, in the loaded visit database at ``target``."""
+    return into_tables(requests, target, checkpoint, add_visits)
 
 
 def take_in_documents(files: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Store arriving files. However often a file is delivered, it is stored or rejected once."""
 
     def update(store: TableSet, batch: DataFrame) -> None:
-        rejected = store.read_or_empty(REJECTED_FILE).select("file_name")
-        with scratch_scope(store.spark):
-            # Written out, so that the steps which need only names do not read the contents again.
-            arrived = materialize(batch.dropDuplicates(["file_name"]))
-            take_in(store, look_up(arrived, Lookup(rejected, ["file_name"], "anti")))
+        take_in(store, batch, skip=store.read_or_empty(REJECTED_FILE).select("file_name"))
 
     return into_tables(files, target, checkpoint, update)
 
@@ -45,14 +39,15 @@ def take_in_documents(files: DataFrame, target: str, checkpoint: str) -> DataStr
 def feed_mart(sources: Sources, target: str, checkpoint: str) -> DataStreamWriter:
     """Add arriving sales to the star at ``target``, and keep its monthly revenue current.
 
-    The payments and invoice lines of ``sources`` are streams of sales that the star lacks. Its
-    dimensions must be loaded. Facts that it already holds are counted in with the first batch.
+    The payments and invoice lines of ``sources`` are streams. Sales that the star holds already
+    are passed over, whether a load, another stream or this one brought them. Its dimensions must be
+    loaded. Its facts are counted into the monthly revenue with the first batch.
     """
 
     def update(star: TableSet, sales: DataFrame) -> None:
-        added = append_sales(star, with_film_countries(sales, sources.film_customers))
-        uncounted = added if MONTHLY_REVENUE.name in star else star[SALES_FACTS.name]
-        monthly = add_to_monthly_revenue(star.read_or_empty(MONTHLY_REVENUE), uncounted)
-        star.replace(MONTHLY_REVENUE, monthly)
+        add_new_sales(star, sales, sources.film_customers)
+        if MONTHLY_REVENUE.name not in star:
+            nothing = MONTHLY_REVENUE.empty(star.spark)
+            star.replace(MONTHLY_REVENUE, add_to_monthly_revenue(nothing, star[SALES_FACTS.name]))
 
     return into_tables(booked_sales(sources), target, checkpoint, update)

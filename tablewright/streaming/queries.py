@@ -1,32 +1,35 @@
 """The streaming jobs, run to the end on a replay of the input tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.plans.intake.store import target_claims
 from tablewright.plans.mart.load import replace_dimensions
 from tablewright.plans.mart.model import MONTHLY_REVENUE, Sources
-from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL
+from tablewright.plans.totals.queries import totals_over_versions
 from tablewright.plans.visits.queries import scratch_database
 from tablewright.plans.visits.reports import request_listing
+from tablewright.plans.visits.requests import BY_NAME
 from tablewright.session import concurrently
 from tablewright.sources.scratch import scratch_path
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming import jobs
-from tablewright.streaming.feeds import replay
-from tablewright.streaming.sink import drain
+from tablewright.streaming.feeds import play, replay
 
 
 def stream_employee_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's total sold, after all order-line changes have streamed in."""
-    changes, target = replay(spark, folder, "order_line_changes"), scratch_path(spark, "totals")
-    drain(jobs.maintain_totals(changes, target, scratch_path(spark, "checkpoint")))
-    return TableSet(spark, target)[EMPLOYEE_TOTAL.name]
+    changes = replay(spark, folder, "order_line_changes", "changed_at")
+    target = scratch_path(spark, "totals")
+    play(jobs.maintain_totals(changes.stream, target, scratch_path(spark, "checkpoint")), changes)
+    return totals_over_versions(TableSet(spark, target))
 
 
 def stream_document_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's stored file and number of claims, after all files have streamed in."""
-    files, target = replay(spark, folder, "intake_files"), scratch_path(spark, "documents")
-    drain(jobs.take_in_documents(files, target, scratch_path(spark, "checkpoint")))
+    files = replay(spark, folder, "intake_files", "arrived_at")
+    target = scratch_path(spark, "documents")
+    play(jobs.take_in_documents(files.stream, target, scratch_path(spark, "checkpoint")), files)
     return target_claims(TableSet(spark, target))
 
 
@@ -35,9 +38,10 @@ def stream_new_visits(spark: SparkSession, folder: str) -> DataFrame:
     database, requests = concurrently(
         spark,
         lambda: scratch_database(spark, folder),
-        lambda: replay(spark, folder, "visit_requests"),
+        lambda: replay(spark, folder, "visit_requests", "requested_at"),
     )
-    drain(jobs.store_visits(requests, database.root, scratch_path(spark, "checkpoint")))
+    by_name = requests.stream.where(F.col("call_kind") == BY_NAME)
+    play(jobs.store_visits(by_name, database.root, scratch_path(spark, "checkpoint")), requests)
     return request_listing(TableSet(spark, database.root))
 
 
@@ -46,11 +50,11 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     sources, star = Sources.read(spark, folder), TableSet(spark, scratch_path(spark, "mart"))
     payments, lines, _ = concurrently(
         spark,
-        lambda: replay(spark, folder, "film_payments"),
-        lambda: replay(spark, folder, "music_invoice_lines"),
+        lambda: replay(spark, folder, "film_payments", "payment_date"),
+        lambda: replay(spark, folder, "music_invoice_lines", "invoice_date"),
         lambda: replace_dimensions(star, sources),
     )
     star.publish()
-    arriving = sources._replace(film_payments=payments, music_invoice_lines=lines)
-    drain(jobs.feed_mart(arriving, star.root, scratch_path(spark, "checkpoint")))
+    arriving = sources._replace(film_payments=payments.stream, music_invoice_lines=lines.stream)
+    play(jobs.feed_mart(arriving, star.root, scratch_path(spark, "checkpoint")), payments, lines)
     return TableSet(spark, star.root)[MONTHLY_REVENUE.name]

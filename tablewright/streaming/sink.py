@@ -15,7 +15,8 @@ def into_tables(
 
     Spark delivers a batch again if it stopped before noting that the batch was done. The batch's
     number is published together with the tables, so such a batch is recognized and skipped. The
-    number is kept per checkpoint, as a new checkpoint counts from 0 again.
+    number is kept per checkpoint, as a new checkpoint counts from 0 again. The small folders
+    that batches leave are merged on the way, so a stream never has to be paused for that.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -25,6 +26,8 @@ def into_tables(
         if batch_id <= tables.counters.get(applied, -1):
             return
         update(tables, batch)
+        for name in tables:
+            tables.merge_small_folders(name)
         tables.counters[applied] = batch_id
         tables.publish()
 

@@ -1,7 +1,9 @@
 from collections import defaultdict
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from hashlib import sha256
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,11 +15,13 @@ from tablewright.plans.mart.load import load_star
 from tablewright.plans.mart.model import Sources
 from tablewright.plans.totals import duckdb_sql as totals_sql
 from tablewright.plans.visits import duckdb_sql as visits_sql
+from tablewright.plans.visits.load import load_visits
 from tablewright.sources.inputs import read_input
-from tablewright.sources.table_set import TableSet
+from tablewright.sources.table_set import MAX_FOLDERS, TableSet
+from tablewright.sources.table_spec import TableSpec
 from tablewright.streaming import jobs, queries
-from tablewright.streaming.feeds import replay, watch
-from tablewright.streaming.sink import drain
+from tablewright.streaming.feeds import play, replay, watch
+from tablewright.streaming.sink import drain, into_tables
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -73,17 +77,29 @@ def test_streamed_requests_match_the_batch_up_to_the_numbering_of_new_rows(spark
         assert row.revenue == asked.food_bill + max(asked.alcohol_bill or 0, 0)
 
 
-@pytest.mark.parametrize("in_place", [False, True])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, in_place):
-    files = 3 * spark.sparkContext.defaultParallelism if in_place else 1
-    for file in range(files):
-        deliver(tmp_path, "events", [(number, 0.0) for number in range(file, 900, files)])
-    batches = []
-    writer = replay(spark, str(tmp_path), "events").writeStream
-    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
-    drain(writer.foreachBatch(lambda batch, _: batches.append(batch.collect())))
-    assert len(batches) == 3
-    assert sorted(row.event_id for batch in batches for row in batch) == list(range(900))
+def test_a_replay_cuts_the_same_batches_however_the_rows_lie_in_files(spark, tmp_path):
+    def batches(files, **options):
+        folder, seen = tmp_path / uuid4().hex, []
+        for file in range(files):
+            deliver(folder, "intake_files", rows[file::files])
+        feed = replay(spark, str(folder), "intake_files", "arrived_at", **options)
+        writer = feed.stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
+        play(writer.foreachBatch(lambda batch, _: seen.append(batch.collect())), feed)
+        return [sorted(row.size_bytes for row in batch) for batch in seen]
+
+    start = datetime(2024, 1, 1)
+    rows = [("", start + timedelta(minutes=6 * number), number, b"") for number in range(900)]
+    thirds = [list(range(first, first + 300)) for first in (0, 300, 600)]
+    assert batches(files=1) == batches(files=12) == thirds
+    assert list(map(len, batches(files=2, rows_per_batch=200))) == [200, 200, 200, 200, 100]
+
+
+def test_the_same_files_are_kept_however_the_rows_lie_in_files(spark, awkward, tmp_path):
+    rows = awkward_tables(seed=1)["intake_files"]
+    for file in range(12):
+        deliver(tmp_path, "intake_files", rows[file::12])
+    kept = [tuples(queries.stream_document_intake(spark, str(each))) for each in (awkward, tmp_path)]
+    assert kept[0] == kept[1]
 
 
 @contextmanager
@@ -121,6 +137,57 @@ def test_no_sale_counts_twice_when_a_loaded_mart_is_fed_across_stops(spark, awkw
     assert_matches_sql(star["dropped_sales"], mart_sql.DROPPED_SALES, awkward)
     require_keys(star, list(star.specs.values()))
 
+    everything = sources._replace(**{name: watch(spark, awkward, name, 1) for name in sales})
+    drain(jobs.feed_mart(everything, target, str(tmp_path / "new checkpoint")))
+    for name in ("sales_facts", "dropped_sales", "monthly_revenue"):
+        assert tuples(TableSet(spark, target)[name]) == tuples(star[name])
+
+
+def resumed(spark, folder, name, job):
+    """Feed a table in two batches to a job that is stopped around each of them."""
+    rows = awkward_tables(seed=1)[name]
+    for half in (rows[0::2], rows[1::2]):
+        deliver(folder, name, half)
+    stream = watch(spark, str(folder), name, 1)
+    writer = job(stream, str(folder / "target"), str(folder / "checkpoint"))
+    for moment in ("after", "before"):
+        with stopping(moment):
+            drain(writer)
+    drain(writer)
+    return TableSet(spark, str(folder / "target"))
+
+
+def test_totals_resume_after_stops(spark, awkward, tmp_path):
+    tables = resumed(spark, tmp_path, "order_line_changes", jobs.maintain_totals)
+    assert tables.version == 2
+    assert_matches_sql(tables["employee_total"], totals_sql.CURRENT_TOTALS, awkward)
+
+
+def test_every_request_of_any_kind_ends_in_one_log_across_stops(spark, awkward, tmp_path):
+    load_visits(read_input(spark, awkward, "visit_rows"), str(tmp_path / "target"))
+    database = resumed(spark, tmp_path, "visit_requests", jobs.store_visits)
+    sent = read_input(spark, awkward, "visit_requests").select("request_id", "call_kind").distinct()
+    stored, rejected = (database[log] for log in ("stored_request", "rejected_request"))
+    logged = tuples(stored, "request_id") + tuples(rejected, "request_id")
+    assert sorted(logged) == tuples(sent, "request_id")
+    assert set(tuples(sent.join(stored, "request_id"), "call_kind")) == {("by_key",), ("by_name",)}
+    require_keys(database, list(database.specs.values()))
+
+
+def test_fifty_batches_leave_few_folders_and_never_rewrite_the_large_one(spark, tmp_path):
+    spec, target = TableSpec("event", "event_id bigint"), str(tmp_path / "target")
+    tables = TableSet(spark, target)
+    large = set(tables.append(spec, spark.range(50, 90_000).toDF("event_id")).inputFiles())
+    tables.publish()
+    for number in range(50):
+        deliver(tmp_path, "events", [(number, 0.0)])
+    stream, checkpoint = watch(spark, str(tmp_path), "events", 1), str(tmp_path / "checkpoint")
+    drain(into_tables(stream, target, checkpoint, lambda tables, batch: tables.append(spec, batch)))
+    events = TableSet(spark, target, version=51)["event"]
+    assert len({file.rpartition("/")[0] for file in events.inputFiles()}) <= MAX_FOLDERS
+    assert large <= set(events.inputFiles())
+    assert events.count() == events.distinct().count() == 90_000
+
 
 def test_no_file_is_stored_or_rejected_twice_across_stops_and_redeliveries(spark, tmp_path):
     def arrive(*names):
