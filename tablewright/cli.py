@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 from typing import Literal, get_args
@@ -12,6 +13,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import quoted
 from tablewright.operators.adhoc import run_sql
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.profiling import measure_profile
@@ -19,22 +21,24 @@ from tablewright.operators.reshape import row_counts
 from tablewright.plans.courses import catalog
 from tablewright.plans.intake import store as documents
 from tablewright.plans.mart import reports as mart_reports
-from tablewright.plans.mart import rollups, wide
-from tablewright.plans.mart.load import LOAD_COUNTS, load_star
+from tablewright.plans.mart import operational, rollups, wide
+from tablewright.plans.mart.load import LOAD_COUNTS, add_delivery, load_star
 from tablewright.plans.mart.model import DEFAULT_CALENDAR, SALES_FACTS, Calendar, Sources
-from tablewright.plans.orders.model import read_order_book
+from tablewright.plans.orders import customers, sales, suppliers
+from tablewright.plans.orders.model import read_order_book, read_trading_book
 from tablewright.plans.patients import risk, statistics
 from tablewright.plans.totals import edits, lines, maintenance
 from tablewright.plans.visits import reports as visit_reports
 from tablewright.plans.visits import requests as visit_requests
 from tablewright.plans.visits.audit import reconcile
+from tablewright.plans.visits.employment import split_servers
 from tablewright.plans.visits.load import load_visit_file, read_visit_file
 from tablewright.plans.visits.views import LoadedVisits
 from tablewright.session import build_session
 from tablewright.sources import jdbc
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.folders import read_folder
-from tablewright.sources.inputs import read_input
+from tablewright.sources.inputs import input_path, read_input
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming import jobs
 from tablewright.streaming.feeds import watch
@@ -44,6 +48,12 @@ _Area = Literal[
     "visits", "mart", "orders", "totals", "intake", "courses", "patients", "films", "streaming"
 ]
 
+_OrderReport = Literal[
+    *("figures", "customers", "idle-customers", "latest-order", "shippers", "top-country"),
+    *("employees", "top-employee", "spend", "spread", "most-customers", "most-units"),
+    *("suppliers", "supplier-countries", "ranges", "fewest-products"),
+]
+
 _COMMANDS: list[Callable[..., DataFrame | None]] = []
 
 
@@ -68,6 +78,14 @@ def load_visits(
     return reconcile(read_visit_file(spark, source, multiline=not single_line), database)
 
 
+@_command
+def load_staff(
+    spark: SparkSession, source: str, target: str, single_line: bool = False
+) -> DataFrame:
+    """Split the servers of a flat visit CSV into persons and their employments at TARGET."""
+    return row_counts(split_servers(read_visit_file(spark, source, not single_line), target))
+
+
 @_command
 def store_requests(spark: SparkSession, inputs: str, database: str) -> DataFrame:
     """Add the visit_requests of INPUTS to a loaded visit DATABASE."""
@@ -92,6 +110,26 @@ def visit_report(
     return reports[report](LoadedVisits.of(TableSet(spark, database)))
 
 
+@_command
+def extract_sources(
+    spark: SparkSession, film: str, music: str, target: str, native: bool = False, star: str = ""
+) -> DataFrame:
+    """Build the mart's inputs at TARGET from the FILM and MUSIC systems, and load a --star.
+
+    A system is one Parquet table of stacked rows, or with --native a folder of its own tables.
+    """
+
+    def system(path: str, layout: dict[str, str]) -> operational.System:
+        if not native:
+            return operational.stacked_tables(spark.read.parquet(path), layout)
+        tables = {name: spark.read.parquet(input_path(path, name)) for name in layout}
+        return operational.native_tables(tables, layout)
+
+    systems = system(film, operational.FILM_TABLES), system(music, operational.MUSIC_TABLES)
+    extracts = operational.replace_extracts(operational.extract_sources(*systems), target)
+    return load_mart(spark, target, star) if star else row_counts(extracts)
+
+
 @_command
 def load_mart(
     spark: SparkSession,
@@ -107,6 +145,12 @@ def load_mart(
     return load_star(Sources.read(spark, inputs), target, stamp, calendar)[LOAD_COUNTS]
 
 
+@_command
+def add_to_mart(spark: SparkSession, inputs: str, star: str) -> DataFrame:
+    """Add the members and sales of INPUTS that a loaded STAR does not have yet."""
+    return add_delivery(Sources.read(spark, inputs), star)[LOAD_COUNTS]
+
+
 @_command
 def mart_report(
     spark: SparkSession, report: Literal["headline", "years", "quarters", "customers"], star: str
@@ -132,28 +176,76 @@ def roll_up_mart(spark: SparkSession, star: str) -> DataFrame:
 def flatten_mart(spark: SparkSession, star: str) -> DataFrame:
     """Replace the wide sales table of a loaded STAR."""
     loaded = TableSet(spark, star)
-    return wide.replace_wide_sales(loaded, loaded)
+    return wide.replace_wide_sales(loaded, wide.flatten(loaded))
 
 
 @_command
-def backfill_totals(spark: SparkSession, inputs: str, target: str) -> DataFrame:
-    """Write the employees of the order tables in INPUTS to TARGET, each with their total sold."""
-    return maintenance.backfill_totals(read_order_book(spark, inputs), target)
+def order_report(
+    spark: SparkSession,
+    report: _OrderReport,
+    tables: str,
+    prefix: str = "",
+    countries: str = "",
+    since: str = "1900-01-01",
+    threshold: int = 10,
+    sort_by: str = "supplier_name",
+) -> DataFrame:
+    """Report from a folder with the TABLES of a trading database, such as Orders.parquet."""
+    reports = {
+        "figures": partial(customers.key_figures, product_prefix=prefix),
+        "customers": customers.orders_per_customer,
+        "idle-customers": partial(customers.without_orders_since, since=date.fromisoformat(since)),
+        "latest-order": customers.latest_order,
+        "shippers": customers.orders_per_shipper,
+        "top-country": customers.top_country,
+        "employees": sales.employee_sales,
+        "top-employee": sales.top_employee,
+        "spend": partial(sales.spend_in_countries, countries=countries.split(",")),
+        "spread": sales.spending_spread,
+        "most-customers": sales.products_with_most_customers,
+        "most-units": sales.products_with_most_units,
+        "suppliers": partial(suppliers.listing, sort_by=sort_by),
+        "supplier-countries": partial(suppliers.per_country, threshold=threshold),
+        "ranges": suppliers.product_ranges,
+        "fewest-products": suppliers.fewest_products,
+    }
+    return reports[report](read_trading_book(spark, tables))
+
+
+@_command
+def backfill_totals(
+    spark: SparkSession, inputs: str, target: str, trading: bool = False
+) -> DataFrame:
+    """Start the lines and totals at TARGET from the order or --trading tables in INPUTS."""
+    book = (read_trading_book if trading else read_order_book)(spark, inputs)
+    return maintenance.backfill_totals(book, target)[maintenance.EMPLOYEE_TOTAL.name]
 
 
 @_command
 def apply_changes(
-    spark: SparkSession, inputs: str, target: str, compact: bool = False
+    spark: SparkSession,
+    inputs: str,
+    target: str,
+    feed: Literal[*maintenance.FEEDS] = "order_line_changes",
+    compact: bool = False,
 ) -> DataFrame:
-    """Merge the order_line_changes of INPUTS into the lines and totals at TARGET."""
+    """Merge a change feed of INPUTS into the lines and totals at TARGET."""
     tables = TableSet(spark, target)
-    maintenance.apply_changes(tables, read_input(spark, inputs, "order_line_changes"))
+    maintenance.FEEDS[feed](tables, read_input(spark, inputs, feed))
     if compact:
-        lines.compact_lines(tables)
+        lines.LINES.compact(tables)
     tables.publish()
     return tables[maintenance.EMPLOYEE_TOTAL.name]
 
 
+@_command
+def insert_lines(spark: SparkSession, parquet: str, target: str) -> None:
+    """Add the order lines in a PARQUET table to the lines and totals at TARGET."""
+    tables = TableSet(spark, target)
+    maintenance.insert_lines(tables, spark.read.parquet(parquet))
+    tables.publish()
+
+
 @_command
 def intake(spark: SparkSession, folder: str, store: str, reset: bool = False) -> DataFrame:
     """Take the files of FOLDER into a document STORE, and report how many were stored."""
@@ -162,9 +254,12 @@ def intake(spark: SparkSession, folder: str, store: str, reset: bool = False) ->
 
 
 @_command
-def export_documents(spark: SparkSession, store: str, folder: str, where: str = "true") -> None:
-    """Write the documents of a STORE to a new FOLDER as first_day/extension/customer files."""
-    documents.export_documents(TableSet(spark, store)[documents.DOCUMENT.name].where(where), folder)
+def export_documents(
+    spark: SparkSession, store: str, folder: str, where: str = "true"
+) -> DataFrame:
+    """Write a STORE to FOLDER as first_day/extension/customer files, and list those skipped."""
+    chosen = TableSet(spark, store)[documents.DOCUMENT.name].where(where)
+    return documents.export_documents(chosen, folder)
 
 
 @_command
@@ -175,9 +270,12 @@ def load_courses(spark: SparkSession, inputs: str, target: str) -> DataFrame:
 
 
 @_command
-def profile(spark: SparkSession, csv: str, column: str, threshold: float) -> DataFrame:
+def profile(
+    spark: SparkSession, csv: str, column: str, threshold: float, single_line: bool = False
+) -> DataFrame:
     """Count the rows of a CSV file, and give one COLUMN's share above a THRESHOLD and maximum."""
-    return measure_profile(read_csv(spark, csv), column, threshold)
+    values = read_csv(spark, csv, f"{quoted(column)} string", multiline=not single_line)
+    return measure_profile(values, column, threshold)
 
 
 @_command
@@ -220,8 +318,8 @@ def stream(
     elif job == "documents":
         writer = jobs.take_in_documents(arriving("intake_files"), target, checkpoint)
     else:
-        sales = {name: arriving(name) for name in ("film_payments", "music_invoice_lines")}
-        writer = jobs.feed_mart(Sources.read(spark, inputs)._replace(**sales), target, checkpoint)
+        sold = {name: arriving(name) for name in ("film_payments", "music_invoice_lines")}
+        writer = jobs.feed_mart(Sources.read(spark, inputs)._replace(**sold), target, checkpoint)
     if every:
         writer.trigger(processingTime=every).start().awaitTermination()
     else:
@@ -241,10 +339,10 @@ def from_database(spark: SparkSession, connection: str, text: str, split_by: str
 
 @_command
 def to_database(
-    spark: SparkSession, connection: str, parquet: str, table: str, batch_size: int = 500
+    spark: SparkSession, connection: str, root: str, table: str, into: str, batch_size: int = 500
 ) -> None:
-    """Append a PARQUET folder to a database TABLE, by column name."""
-    jdbc.append(spark.read.parquet(parquet), _database(connection), table, batch_size)
+    """Append the current rows of the TABLE at ROOT to the database table INTO, by column name."""
+    jdbc.append(TableSet(spark, root)[table], _database(connection), into, batch_size)
 
 
 @_command
@@ -317,7 +415,7 @@ def _parser() -> argparse.ArgumentParser:
             elif kind is bool:
                 command.add_argument(option, action="store_true")
             else:
-                command.add_argument(option, type=kind, default=parameter.default)
+                command.add_argument(option, type=kind, choices=choices, default=parameter.default)
     return parser
 
 

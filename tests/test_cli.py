@@ -10,7 +10,8 @@ from tablewright.plans.totals import duckdb_sql as totals_sql
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.inputs import VISIT_TEXT_COLUMNS, read_input
 from tablewright.sources.table_set import TableSet
-from tests.support import assert_matches_sql, tuples
+from tablewright.sources.table_spec import TableSpec
+from tests.support import assert_matches_sql, data_folder, tuples
 
 # Two visits. The people, phone number and tax id are made up for the test.
 VISITS = [
@@ -58,6 +59,7 @@ def test_a_mart_is_loaded_reported_on_rolled_up_and_flattened(run, awkward, tmp_
     assert_matches_sql(run("mart-report", "headline", star), mart_sql.HEADLINE, awkward)
     assert_matches_sql(run("roll-up-mart", star), mart_sql.TIME_ROLLUP, awkward)
     wide_rows = run("flatten-mart", star).count()
+    run("add-to-mart", awkward, star)
     assert wide_rows == dict(tuples(run("list-tables", star)))["sales_facts"]
 
 
@@ -84,8 +86,11 @@ def test_changes_are_applied_once_whether_by_batch_or_by_stream(run, awkward, tm
 def test_rows_go_to_a_database_and_come_back(spark, run, database, tmp_path):
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"url": database.url}))
-    spark.range(10).toDF("ID").write.parquet(str(tmp_path / "rows"))
-    run("to-database", connection, tmp_path / "rows", "item")
+    tables = TableSet(spark, str(tmp_path / "tables"))
+    for rows in (spark.range(20), spark.range(10)):
+        tables.replace(TableSpec("numbers", "ID bigint"), rows)
+        tables.publish()
+    run("to-database", connection, tables.root, "numbers", "item")
     extracted = run("from-database", connection, "SELECT id FROM item WHERE id > 7", "id")
     assert tuples(extracted) == [(8,), (9,)]
 
@@ -108,6 +113,21 @@ def test_patient_headings_match_in_any_style(run, tmp_path):
     assert (table["average_age"], table["high_blood_pressure"], table["diabetes"]) == (40, 100, 0)
 
 
+def test_missing_and_fractional_answers_leave_the_rest_of_their_column_alone(run, tmp_path):
+    lines = ["Age,Smoker,Sex,BMI,Fruits,Veggies,PhysActivity"]
+    lines += [f"{answers},0,25,0,0,0" for answers in ("40.0,1.0", "NA,1.9", "50.0,1.0")]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    summary = run("patient-report", "population", tmp_path / "a.csv")
+    assert tuples(summary, "mean_age", "pct_smokers") == [(45, Decimal("66.7"))]
+
+
+def test_normalized_systems_are_extracted_and_loaded(spark, run, tmp_path):
+    systems = [f"{data_folder('sf0.001')}/{name}db_rows.parquet" for name in ("film", "music")]
+    run("extract-sources", *systems, tmp_path / "inputs", "--star", tmp_path / "star")
+    facts = TableSet(spark, str(tmp_path / "star"))["sales_facts"]
+    assert set(tuples(facts, "source_system")) == {("FILM",), ("MUSIC",)}
+
+
 def test_a_saved_risk_model_scores_later_records_alike(spark, run, awkward, tmp_path):
     write_csv(read_input(spark, awkward, "patients"), str(tmp_path / "csv"))
     fitted = run("score-risk", tmp_path / "csv", tmp_path / "model", "--fit")

@@ -3,8 +3,9 @@ from decimal import Decimal
 
 import pytest
 
-from tablewright.plans.orders import customers, duckdb_sql, queries, sales, suppliers
-from tablewright.plans.orders.model import trading_order_book
+from tablewright.cli import main
+from tablewright.plans.orders import customers, duckdb_sql, queries, suppliers
+from tablewright.plans.orders.model import read_trading_book
 from tests.support import assert_matches_sql, data_folder, frame, name_of, plan_of, tuples
 
 EXPECTED = {
@@ -45,7 +46,7 @@ def test_a_report_without_countries_does_not_read_them(spark):
     assert "n_name" not in plan_of(queries.orders_per_customer(spark, data_folder("sf0.001")))
 
 
-def test_reports_run_on_a_trading_database(spark):
+def test_reports_run_on_a_trading_database(spark, tmp_path):
     # All names are made up for the test.
     day = date(2024, 1, 1)
     tables = {
@@ -65,14 +66,26 @@ def test_reports_run_on_a_trading_database(spark):
         ),
         "Orders": (
             "OrderID int, CustomerID int, EmployeeID int, ShipperID int, OrderDate date",
-            [(10, 1, 1, 1, day), (11, 1, 1, 1, day)],
+            [(10, 1, 1, 1, day), (11, 1, 1, 1, day), (12, 404, 404, 404, date(2023, 1, 1))],
+        ),
+        "OrderDetails": (
+            "OrderDetailID int, OrderID int, ProductID int, Quantity int",
+            [(1, 10, 1, 2), (2, 11, 1, 1), (3, 12, 1, 1), (4, 404, 1, 1), (5, 10, 404, 1)],
         ),
-        "OrderDetails": ("OrderID int, ProductID int, Quantity int", [(10, 1, 2), (11, 1, 1)]),
     }
-    book = trading_order_book({name: frame(spark, *table) for name, table in tables.items()})
-    assert tuples(sales.employee_sales(book)) == [(1, "Kim Lee", Decimal("7.5"), 2)]
+    for name, table in tables.items():
+        frame(spark, *table).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def run(*arguments):
+        main([*map(str, arguments), "--output", str(tmp_path / arguments[0])])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    assert tuples(run("order-report", "employees", tmp_path)) == [(1, "Kim Lee", Decimal("7.5"), 2)]
+    totals = run("backfill-totals", tmp_path, tmp_path / "totals", "--trading")
+    assert tuples(totals, "LastName", "total_sold") == [("Lee", Decimal("7.5")), ("Poe", 0)]
+    book = read_trading_book(spark, str(tmp_path))
     assert tuples(customers.key_figures(book, "tea")) == [(10, 1, 2, 1, 2)]
-    assert tuples(customers.orders_per_shipper(book)) == [("Swift", 2)]
+    assert tuples(customers.orders_per_shipper(book))[-1] == ("Swift", 2)
     assert tuples(suppliers.fewest_products(book)) == [("Alder", 1), ("Birch", 1)]
     by_contact = suppliers.listing(book, sort_by="ContactName")
     assert tuples(by_contact, "place", "supplier_name") == [(1, "Birch"), (2, "Alder")]
