@@ -91,14 +91,23 @@ def accepted_documents(docs: DataFrame, languages: list[Language]) -> DataFrame:
 
 def _sample(usable: DataFrame, size: int) -> DataFrame:
     """Each language's distinct texts with the least hashes, and their ``rank`` in that order."""
-    drawn = usable.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # Spark keeps the first rows of each language in every task before it shuffles them.
-    chosen = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = stage(chosen.where(F.col("rank") <= size))
-    if chosen.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
+    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    draws = stage(drawn.select("lang", "draw"))
+    counts = draws.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    known = counts.limit(MAX_LANGUAGES + 1).toArrow()
+    if len(known) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages.")
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"]).drop("draw").distinct()
+    # Hashes are uniform, so this leaves about twice the sample to be ranked, whatever the corpus.
+    likely = F.col("draw") / 2.0**63 * F.col("texts") < 2 * size + 50
+    chosen = (
+        draws.join(F.broadcast(usable.sparkSession.createDataFrame(known)), "lang")
+        .where(likely)
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= size)
+    )
+    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"])
+    return sample.select("lang", "text", "rank").distinct()
 
 
 def _count_grams(batches: Batches, order: int) -> Batches:
@@ -195,4 +204,5 @@ def _predict(languages: list[Language], texts: list[str]) -> tuple[np.ndarray, .
     own, noise, spread = np.array([language[2:] for language in languages])[best].T
     margin = (own + noise) / 2 + _STANDARD_ERRORS * spread / np.sqrt(lengths) - entropy
     in_language = (1 + np.tanh(5 * margin / (noise - own))) / 2
-    return best, in_language / np.exp2((entropy - entropies) * lengths).sum(axis=0), entropy, margin
+    share = 1 / np.exp2((entropy - entropies) * lengths).sum(axis=0)
+    return best, share * in_language, entropy, margin
