@@ -1,9 +1,13 @@
 """From raw documents to token files: identify, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows of ``documents``.
+tables. All but the last return rows of ``documents``. To run them all:
+
+    spark-submit corpus_pipeline.py INPUTS TOKEN_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +18,12 @@ from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.queries import SOURCE_WEIGHTS, written_tokens
 from tablewright.llm.runtime import stage
 from tablewright.llm.tables import read_table
+from tablewright.session import build_session
 from tablewright.sources.scratch import Passes, scratch_path
 
+# The session setting that names a folder for the token files. Without it, they are scratch files.
+TARGET = "spark.tablewright.tokenFolder"
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     # Staged ids have a known size. If they are few enough to broadcast, no text is shuffled.
@@ -49,7 +57,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats too, to token files, and list them as read back."""
-    return written_tokens(docs, scratch_path(spark, "tokens"))
+    return written_tokens(docs, spark.conf.get(TARGET, None) or scratch_path(spark, "tokens"))
 
 
 STAGES = [
@@ -71,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = passes.advance(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and print how many documents and tokens it wrote."""
+    parser = argparse.ArgumentParser(description="Turn documents into token files for training.")
+    parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session(settings={TARGET: arguments.target}), arguments.inputs)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
