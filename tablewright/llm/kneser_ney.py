@@ -31,7 +31,7 @@ class HashArray(NamedTuple):
 
 
 class Level(NamedTuple):
-    """One order: P(c | context) = shares[context c] + backoffs[context] * P(c | shorter context)."""
+    """One order: P(c | context) = shares[context c] + backoffs[context] * P(c | its tail)."""
 
     shares: HashArray
     backoffs: HashArray

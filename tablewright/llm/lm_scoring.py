@@ -153,7 +153,8 @@ def _count_ids(batches: Batches, size: int) -> Batches:
 
 def _word_counts(coded: DataFrame, size: int) -> np.ndarray:
     """For each model, how often each token id occurs."""
-    counted = in_tasks(coded, partial(_count_ids, size=size), "id long, target long, background long")
+    count = partial(_count_ids, size=size)
+    counted = in_tasks(coded, count, "id long, target long, background long")
     totals = counted.groupBy("id").agg(*(F.sum(name).alias(name) for name in _MODELS)).toArrow()
     counts = np.zeros((2, size), np.int64)
     counts[:, totals["id"].to_numpy()] = [totals[name].to_numpy() for name in _MODELS]

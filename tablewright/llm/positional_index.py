@@ -30,6 +30,7 @@ SEGMENT_BYTES = 4 << 20
 ITEM_BLOCK_BYTES = 4 << 20
 
 _CANDIDATES_AT_ONCE = 1 << 20
+_MATCH = "doc_id long, item_id string, start long, end long"
 _SEGMENT = """doc_ids array<long>, n_words array<long>,
     terms binary, term_lengths binary, frequencies binary, gaps binary"""
 
@@ -67,7 +68,7 @@ def find_matches(
     for block in _item_blocks(spread, block_bytes):
         phrases = index.sparkSession.sparkContext.broadcast(_Phrases.of(block, window))
         search = partial(_search_segments, shared=phrases, slop=slop)
-        searches.append(in_tasks(index, search, "doc_id long, item_id string, start long, end long"))
+        searches.append(in_tasks(index, search, _MATCH))
     return stack(searches)
 
 
@@ -139,7 +140,7 @@ def _index_segments(batches: Batches, segment_bytes: int) -> Batches:
 
 
 class _Postings:
-    """One segment's positions of the searched terms, as sorted numbers ``term << 32 | position``."""
+    """One segment's positions of the searched terms, sorted, as ``term << 32 | position``."""
 
     def __init__(self, segment: pa.RecordBatch, searched: pa.BinaryArray) -> None:
         term_lengths, frequencies, gaps = (

@@ -47,8 +47,9 @@ def remove_repeated_passages(
     )
     singles = (
         windows.groupBy("high", "low")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.count("*").alias("n"))
-        .where(F.col("n") == 1)
+        .agg(F.count("*"), F.min("doc_id"), F.min("start"))
+        .toDF("high", "low", "count", "doc_id", "start")
+        .where(F.col("count") == 1)
         .withColumn("length", F.lit(1))
     )
     judged = texts.join(candidates, "doc_id", "left").join(

@@ -52,7 +52,8 @@ def lowered(text: str | None) -> str:
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
     """Random words of an invented language."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 5))) for _ in range(words))
+    syllables = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 5)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

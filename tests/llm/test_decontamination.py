@@ -36,7 +36,7 @@ def test_matches_are_exact_across_segments_and_blocks_of_items(spark, tmp_path,
     index = build_index(texts_frame(spark, rows), str(tmp_path / "index"), segment_bytes=200)
     asked = frame(spark, SCHEMAS["benchmark"], items)
     matches = find_matches(index, asked, window=4, slop=slop, block_bytes=40)
-    hits = {(doc, item, at) for doc, item, start, end in tuples(matches) for at in range(start, end)}
+    hits = {(doc, item, at) for doc, item, *span in tuples(matches) for at in range(*span)}
     assert index.count() > 5
     assert hits == brute_force(rows, items, 4, slop)
 

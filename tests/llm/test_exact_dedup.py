@@ -49,4 +49,5 @@ def test_a_later_delivery_finds_earlier_copies_and_rewrites_only_its_buckets(spa
 
 def test_repeated_rows_count_and_rows_without_an_id_do_not(spark):
     docs = texts_frame(spark, [(1, "a"), (1, "a"), (None, "a"), (2, "A")])
-    assert tuples(exact_groups(docs, ignore_case=False), *GROUP) == [(1, 1, 2), (1, 1, 2), (2, 2, 1)]
+    groups = exact_groups(docs, ignore_case=False)
+    assert tuples(groups, *GROUP) == [(1, 1, 2), (1, 1, 2), (2, 2, 1)]

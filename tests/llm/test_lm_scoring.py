@@ -33,7 +33,7 @@ def brute_force(rows, max_vocabulary):
 
     target = model(words for _, words, in_target in docs if in_target)
     background = model(words for _, words, _ in docs)
-    losses = [(i, len(words) + 1, target(words, own), background(words, 1)) for i, words, own in docs]
+    losses = [(i, len(text) + 1, target(text, own), background(text, 1)) for i, text, own in docs]
     return sorted((*row, row[2] - row[3]) for row in losses)
 
 

@@ -6,7 +6,7 @@ import pytest
 from tablewright.llm import queries
 from tablewright.llm.mixing import fixed_weights, mix_sources, repeat_as_mixed, rotating_weights
 from tests.llm.corpus import documents, texts_frame, words_of
-from tests.support import plan_of, tuples
+from tests.support import plan_of
 
 
 def brute_force_targets(rows):
@@ -40,7 +40,8 @@ def test_sources_come_near_their_capped_targets(spark, odd_texts):
     mix = result.collect()
     sizes = sorted((row[0], len(words_of(row[1]))) for row in documents())
     assert sorted((row.doc_id, row.size) for row in mix) == sizes
-    assert {row.source: row.target for row in mix} == pytest.approx(brute_force_targets(documents()))
+    targets = {row.source: row.target for row in mix}
+    assert targets == pytest.approx(brute_force_targets(documents()))
     assert_near_targets(mix)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 

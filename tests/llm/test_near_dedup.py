@@ -60,5 +60,6 @@ def test_a_long_chain_and_a_star_become_two_components(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:], strict=False)]
     links += [(2000, leaf) for leaf in range(1000, 1050)]
-    parents = dict(tuples(connected_components(frame(spark, LINK_SCHEMA, links), links_per_task=60)))
-    assert parents == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1050), 2000], 1000)
+    parents = connected_components(frame(spark, LINK_SCHEMA, links), links_per_task=60)
+    star = [(node, 1000) for node in [*range(1001, 1050), 2000]]
+    assert tuples(parents) == [(node, 0) for node in range(1, 300)] + star
