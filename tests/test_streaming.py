@@ -98,8 +98,8 @@ def test_the_same_files_are_kept_however_the_rows_lie_in_files(spark, awkward, t
     rows = awkward_tables(seed=1)["intake_files"]
     for file in range(12):
         deliver(tmp_path, "intake_files", rows[file::12])
-    kept = [tuples(queries.stream_document_intake(spark, str(each))) for each in (awkward, tmp_path)]
-    assert kept[0] == kept[1]
+    from_twelve = queries.stream_document_intake(spark, str(tmp_path))
+    assert tuples(from_twelve) == tuples(queries.stream_document_intake(spark, awkward))
 
 
 @contextmanager

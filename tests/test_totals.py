@@ -75,7 +75,7 @@ def test_bare_line_changes_take_their_orders_employee_and_their_products_price(s
         new_row struct<order_id: bigint, product_id: bigint, quantity: int>"""
     rows = [(1, "insert", 1, (10, 5, 2)), (2, "insert", 2, (11, 5, 1)), (3, "delete", 2, None)]
     tables, start = TableSet(spark, str(tmp_path)), {"change_id": 0, "op": "snapshot"}
-    orders = [{**start, "order_id": 10, "employee_id": 7}, {**start, "order_id": 11, "employee_id": 8}]
+    orders = [{**start, "order_id": order, "employee_id": order - 3} for order in (10, 11)]
     apply_order_changes(tables, input_frame(spark, "order_header_changes", orders))
     products = [{**start, "product_id": 5, "price": Decimal("1.25")}]
     apply_price_changes(tables, input_frame(spark, "product_price_changes", products))
@@ -151,7 +151,8 @@ def test_a_small_batch_or_edit_costs_a_fraction_of_the_table(spark, tmp_path):
 
     tables = TableSet(spark, str(tmp_path))
     apply_changes(tables, changes(spark.range(40_000), 1))
-    tables.replace(TableSpec("item", "id bigint", key=["id"]), spark.range(40_000, numPartitions=40))
+    items = spark.range(40_000, numPartitions=40)
+    tables.replace(TableSpec("item", "id bigint", key=["id"]), items)
     with work_done(spark) as work:
         apply_changes(tables, changes(spark.range(7, 9), 2))
         insert_lines(tables, changes(spark.range(1), 3).select("new_row.*")[[*LINE_FIELDS]])
