@@ -98,8 +98,9 @@ def maybe_repeated(
     report more runs that do not repeat.
     """
     shards = task_count(texts.sparkSession, entries, ENTRIES_PER_SHARD)
+    # A run's shard depends on its block, so a task that is rerun must form the same blocks.
     sketches = in_tasks(
-        texts,
+        texts.sortWithinPartitions("doc_id", "text"),
         partial(_sketch_blocks, runs_in=runs_in, shards=shards),
         """shard int, key array<int>, count array<tinyint>,
         doc_id array<long>, start array<int>, length array<int>""",
