@@ -31,15 +31,15 @@ def _exception_places(starts: np.ndarray, headers: np.ndarray) -> np.ndarray:
 
 
 def encode(numbers: np.ndarray, percentile: float = 98) -> tuple[np.ndarray, np.ndarray]:
-    """The coded bytes, and the offsets of the blocks in them. The last number pads the last block."""
+    """The coded bytes, and the blocks' offsets in them. The last number pads the last block."""
     rows = np.pad(numbers.astype(np.uint32), (0, -len(numbers) % BLOCK), "edge").reshape(-1, BLOCK)
     headers = np.zeros(len(rows), _HEADER)
     headers["minimum"] = rows.min(axis=1)
     rows -= headers["minimum"][:, None]
     rank = int(np.ceil(percentile / 100 * (BLOCK - 1)))
-    widths = headers["width"] = np.frexp(np.partition(rows, rank, axis=1)[:, rank])[1]
+    widths = headers["width"] = np.frexp(np.sort(rows, axis=1)[:, rank])[1]
     high = rows >> headers["width"][:, None]
-    block, place = np.nonzero(high)
+    block, place = np.divmod(np.flatnonzero(high > 0), BLOCK)
     counts = headers["exceptions"] = np.bincount(block, minlength=len(rows))
     exceptions = np.zeros(len(block), _EXCEPTION)
     exceptions["place"], exceptions["high"] = place, high[block, place]
@@ -49,8 +49,9 @@ def encode(numbers: np.ndarray, percentile: float = 98) -> tuple[np.ndarray, np.
     data, starts = np.zeros(offsets[-1], np.uint8), offsets[:-1]
     _records(data, _HEADER)[starts] = headers
     _records(data, _EXCEPTION)[_exception_places(starts, headers)] = exceptions
-    for bit in range(int(widths.max())):
-        planes, wide = np.packbits((rows & 1 << bit) > 0).view(_PLANE), widths > bit
+    lanes = [(rows >> shift).astype(np.uint8) for shift in range(0, widths.max(), 8)]
+    for bit in range(widths.max()):
+        planes, wide = np.packbits(lanes[bit // 8] & 1 << bit % 8).view(_PLANE), widths > bit
         at = starts[wide] + _HEADER.itemsize + bit * _PLANE.itemsize
         _records(data, _PLANE)[at] = planes[wide]
     return data, offsets

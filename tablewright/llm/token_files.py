@@ -109,7 +109,7 @@ def _file_contents(
 ) -> Iterator[list[np.ndarray]]:
     """For each file: its documents' ids, their lengths and their token ids."""
     held, count = [], 0
-    for block in blocks(batches, max(ids_per_file // 2, 1)):
+    for block in blocks(batches, ids_per_file):
         ids, offsets = encoder_for(tokenizer_file).encode(block)
         held.append((block.doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
         count += len(held[-1][2])
@@ -129,9 +129,8 @@ def _write_files(
         name = f"{place:016x}-{uuid4().hex}.tokens"
         with files.create(name) as stream:
             _write_file(stream, doc_ids, lengths, ids)
-        yield pa.record_batch(
-            {"file": [name], "place": [place], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]}
-        )
+        listed = {"file": name, "place": place, "n_documents": len(doc_ids), "n_tokens": len(ids)}
+        yield pa.RecordBatch.from_pylist([listed])
 
 
 def _write_file(

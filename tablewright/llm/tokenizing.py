@@ -1,68 +1,125 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library, inside a task."""
 
-from functools import cache
+import re
+from functools import cache, partial
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tablewright.llm import arrays
 from tablewright.llm.texts import Block
 
-_CACHED_WORDS = 1 << 20
-_PROBE = " It's\ta  probe,\r\n\nof 12 3 ? ! wörds\x0b\x0c. New York "
+_CACHED_WORDS = 5 << 18
+_WORDS_PER_CALL = 256
+
+# Latin and Cyrillic letters that no normal form changes, and marks that commonly end a word.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-я]"
+_MARKS = ".,;:!?"
 
 
 class Encoder:
-    """Encodes blocks of texts, without special tokens around them.
+    """Encodes whole texts, without special tokens around them."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets of the texts among them."""
+        return _ids(self._tokenizer, block.texts())
+
 
-    A tokenizer that drops white space gives a text the ids of its words, one after another. Each
-    distinct word is then encoded once and remembered, which is several times faster than encoding
-    whole texts. Any other tokenizer gets whole texts.
+class WordEncoder(Encoder):
+    """The same ids several times faster, for a tokenizer that folds case and marks word ends.
+
+    Such a tokenizer gives a text the ids of its words, one after another. So each distinct word
+    is encoded once and remembered. A plain word, letters and perhaps a mark after them, is
+    remembered by its letters in lower case, and needs only the tokenizer's model.
     """
 
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
         self._known: dict[bytes, bytes] = {}
-        probe = _PROBE.encode()
-        self.word_by_word = np.array_equal(self._ids([probe])[0], self._ids(probe.split())[0])
+        self._model = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._model.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        marks = [chr(byte).encode() if chr(byte) in _MARKS else b"" for byte in range(256)]
+        self._mark_ids = _as_bytes(*_ids(tokenizer, marks))
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets of the texts among them."""
-        if not self.word_by_word:
-            return self._ids(block.texts())
         words = block.words()
         coded = words.values().dictionary_encode()
-        data, byte_offsets = arrays.flat_bytes(self._look_up(coded.dictionary.to_pylist()))
-        numbers, offsets = coded.indices.to_numpy(), byte_offsets // 4
-        lengths = np.diff(offsets)[numbers]
-        ids = data.view(np.uint32)[arrays.ranges(offsets[numbers], lengths)]
-        return ids, arrays.offsets_of(arrays.sums_of(lengths, words.offsets))
-
-    def _ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return flat, arrays.offsets_of(np.fromiter(map(len, ids), np.int64))
-
-    def _look_up(self, words: list[bytes]) -> pa.BinaryArray:
+        per_word = self._encode_words(coded.dictionary).take(coded.indices)
+        data, byte_offsets = arrays.flat_bytes(per_word)
+        return data.view(np.uint32), byte_offsets[words.offsets] // 4
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        text = words.view(pa.string())
+        plain = pc.match_substring_regex(text, f"^{_LETTER}+[{_MARKS}]?$")
+        letters = pc.utf8_lower(pc.ascii_rtrim(pc.if_else(plain, text, ""), _MARKS))
+        stems = pc.if_else(plain, letters.view(pa.binary()), words).dictionary_encode()
+        data, offsets = arrays.flat_bytes(words)
+        marks = data[offsets[1:] - 1] * plain.to_numpy(zero_copy_only=False)
+        stem_ids = self._look_up(stems.dictionary).take(stems.indices)
+        return pc.binary_join_element_wise(stem_ids, self._mark_ids.take(marks), b"")
+
+    def _look_up(self, stems: pa.BinaryArray) -> pa.BinaryArray:
         if len(self._known) > _CACHED_WORDS:
             # Frequent words were met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        ids, offsets = self._ids([words[number] for number in missing])
-        encoded = arrays.as_binary(ids, 4 * offsets).to_pylist()
-        for number, word_ids in zip(missing, encoded, strict=True):
-            found[number] = self._known[words[number]] = word_ids
+        words = stems.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        missing = np.flatnonzero(~found.astype(bool))
+        is_plain = pc.match_substring_regex(stems.take(missing).view(pa.string()), f"^{_LETTER}+$")
+        plain = is_plain.to_numpy(zero_copy_only=False)
+        for chosen, encoded in (
+            (missing[plain], self._plain_ids(words[missing[plain]].tolist())),
+            (missing[~plain], _ids(self._tokenizer, words[missing[~plain]].tolist())),
+        ):
+            found[chosen] = _as_bytes(*encoded).to_numpy(zero_copy_only=False)
+        self._known.update(zip(words[missing], found[missing], strict=True))
         return pa.array(found, pa.binary())
 
+    def _plain_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        ids, _ = _ids(self._model, [b" ".join(words[at : at + _WORDS_PER_CALL]) for at in starts])
+        return ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+
 
 @cache
 def encoder_for(path: str) -> Encoder:
-    """The one encoder that a worker process keeps for a tokenizer file."""
-    return Encoder(path)
+    """The one encoder that a worker keeps for a file: by words if that passes a probe."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole = Encoder(tokenizer)
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return whole
+    letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+    words = [*letters, *("".join(letters) + mark for mark in _MARKS), "It's\t12 ?\r\n\v\f"]
+    probe = " ".join(words).encode()
+    block, by_word = Block(None, probe, np.array([0, len(probe)])), WordEncoder(tokenizer)
+    try:
+        agrees = np.array_equal(by_word.encode(block)[0], whole.encode(block)[0])
+    except ValueError:
+        # The model does not end every word with exactly one marked token.
+        agrees = False
+    return by_word if agrees else whole
+
+
+def _ids(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    # One text per call keeps the library on the task's own thread.
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = [encode([text.decode(errors="replace")])[0].ids for text in texts]
+    flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+    return flat, arrays.offsets_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return arrays.as_binary(ids, 4 * offsets)

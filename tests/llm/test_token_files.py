@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tablewright.llm import pfor, queries
 from tablewright.llm.tables import read_table, tokenizer_file
 from tablewright.llm.token_files import TokenFile, read_token_files, write_token_files
-from tablewright.llm.tokenizing import Encoder
+from tablewright.llm.tokenizing import WordEncoder, encoder_for
 from tests.llm.corpus import documents, texts_frame
 from tests.llm.test_arrays import unhurried
 from tests.support import data_folder, tuples
@@ -48,12 +48,13 @@ def test_an_outlier_is_an_exception_and_does_not_widen_its_block():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_files_hold_every_row_in_order(spark, tmp_path, name):
     tricky = "ΟΔΟΣ Σ é ́e it 's it's İ <|endoftext|>x <|endoftext|> a b 1½ \x1f"
+    tricky += " Öl. öl,, ßß? ЯЙ! a.b, ,a x's. <|ENDOFTEXT|> e\u0301. µ ÿ: ."
     rows = [*documents(), (600, tricky), (601, "b"), (601, "a"), (601, "a")]
     docs = texts_frame(spark, [*rows, (None, "no id")])
     (tmp_path / "left-by-a-lost-task.tokens").write_bytes(b"made up for the test")
     write_token_files(docs, str(tmp_path), tokenizer_file(name), end_id=2, ids_per_file=2000)
     assert tuples(read_token_files(spark, str(tmp_path))) == brute_force(rows, name)
-    assert Encoder(tokenizer_file(name)).word_by_word == name.startswith("word")
+    assert isinstance(encoder_for(tokenizer_file(name)), WordEncoder) == name.startswith("word")
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), tokenizer_file(name), end_id=2)
 
