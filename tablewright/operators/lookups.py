@@ -121,6 +121,11 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialize(table)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Narrow rows that are cheap to count, marked for broadcast up to ``BROADCAST_KEYS`` rows."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose whole-number ``key`` occurs in a batch.
 

@@ -10,10 +10,9 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import require_keys
-from tablewright.operators.lookups import BROADCAST_KEYS
+from tablewright.operators.lookups import broadcast_if_few
 from tablewright.operators.mutations import delete_where, update_where
 from tablewright.plans.totals.lines import GIVES, LINES, live_lines
 from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL, delete_lines, update_lines
@@ -77,7 +76,7 @@ def _require_key_values(
                 label = f"{child.name}({', '.join(columns)})"
                 specs.append(replace(child, name=label, key=(), foreign_keys=[(columns, parent)]))
                 uses.append((child.name, columns))
-    wanted = F.broadcast(values) if values.count() <= BROADCAST_KEYS else values
+    wanted = broadcast_if_few(values)
     rows = {
         spec.name: edited[table].join(wanted.toDF(*columns), list(columns), "semi")
         for spec, (table, columns) in zip(specs, uses, strict=True)

@@ -213,7 +213,8 @@ def _move_totals(tables: TableSet, moves: DataFrame) -> None:
         )
 
     if EMPLOYEE_TOTAL.name in tables:
-        tables.rewrite(EMPLOYEE_TOTAL.name, lambda rows: rows.join(moves, "employee_id"), moved)
+        affected = partial(rows_with_keys, batch=moves, key="employee_id")
+        tables.rewrite(EMPLOYEE_TOTAL.name, affected, moved)
         tables.merge_small_folders(EMPLOYEE_TOTAL.name)
     else:
         tables.append(EMPLOYEE_TOTAL, moved(EMPLOYEE_TOTAL.empty(tables.spark)))
