@@ -66,28 +66,49 @@ def mix_sources(
     returned, and are taken equally often. Other columns are ignored, and an empty table gives an
     empty result. The choice depends on ids and ``seed`` only, not on partitions.
     """
+    sized = _sizes(docs)
+    mix = _with_copies(sized, sized, weights, budgets, max_repeats, seed)
+    return mix.select("budget", "doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as ``mix_sources`` takes it.
+
+    A row's fate follows from its hash and its source's threshold, so no text is shuffled for it.
+    """
+    rows = _identified(docs, F.struct("*").alias("row"))
+    mix = _with_copies(rows, _sizes(docs), weights, [budget], max_repeats, seed)
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return mix.select("row", repeats).select("row.*")
+
+
+def _identified(docs: DataFrame, more: Column) -> DataFrame:
+    known = docs.where(F.col("doc_id").isNotNull())
+    return known.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), more)
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    sized = stage(
-        docs.where(F.col("doc_id").isNotNull()).select(
-            F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")
-        )
-    )
+    return stage(_identified(docs, size.alias("size")))
+
+
+def _with_copies(
+    rows: DataFrame,
+    sized: DataFrame,
+    weights: Weights,
+    budgets: Sequence[float],
+    max_repeats: int,
+    seed: int,
+) -> DataFrame:
+    """Find the thresholds from the ``sized`` documents, and apply them to ``rows``."""
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _HASH_BITS)
-    hashed = sized.withColumn("hash", drawn)
     sources = weights(stage(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     targets = stack([_targets(sources, budget, max_repeats) for budget in budgets])
-    plan = _thresholds(hashed, targets)
-    copies = F.col("passes") + (F.col("hash") < F.col("threshold")).cast("long")
-    return look_up(hashed, Lookup(plan, ["source"], "inner", match_nulls=True)).select(
-        "budget", "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
-    )
-
-
-def repeat_as_mixed(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as a mix of one budget takes its id."""
-    copies = mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(stage(copies), "doc_id")
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    plan = stage(_thresholds(sized.withColumn("hash", drawn), targets))
+    planned = look_up(rows, Lookup(plan, ["source"], "inner", match_nulls=True), like=sized)
+    return planned.withColumn("copies", F.col("passes") + (drawn < F.col("threshold")).cast("long"))
 
 
 def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:

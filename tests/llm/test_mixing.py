@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tablewright.llm import queries
-from tablewright.llm.mixing import fixed_weights, mix_sources, repeat_as_mixed, rotating_weights
+from tablewright.llm.mixing import fixed_weights, mix_sources, mixed_documents, rotating_weights
 from tests.llm.corpus import documents, texts_frame, words_of
 from tests.support import plan_of
 
@@ -62,5 +62,5 @@ def test_smaller_mixes_lie_within_larger_ones_on_any_partitioning(spark, as_if_l
 def test_rows_are_repeated_as_mixed_with_all_their_columns(spark):
     rows = [(1, "w", None, None), (1, "w", None, None), (2, "w " * 9, None, "unwanted")]
     docs = texts_frame(spark, [*rows, (3, None, None, "empty"), (None, "w", None, None)])
-    mixed = repeat_as_mixed(docs, mix_sources(docs, fixed_weights({None: 1, "empty": 5})))
+    mixed = mixed_documents(docs, fixed_weights({None: 1, "empty": 5}))
     assert mixed.collect() == docs.where("doc_id = 1").collect() * 3
