@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import contamination
 from tablewright.llm.language_id import accepted_documents, train_languages
-from tablewright.llm.mixing import mix_sources, repeat_as_mixed
+from tablewright.llm.mixing import mixed_documents
 from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.queries import SOURCE_WEIGHTS, written_tokens
-from tablewright.llm.runtime import stage
 from tablewright.llm.tables import read_table
+from tablewright.operators.lookups import broadcast_if_few
 from tablewright.session import build_session
 from tablewright.sources.scratch import Passes, scratch_path
 
@@ -26,8 +26,8 @@ TARGET = "spark.tablewright.tokenFolder"
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    # Staged ids have a known size. If they are few enough to broadcast, no text is shuffled.
-    return docs.join(stage(dropped.select("doc_id")), "doc_id", "anti").select(*docs.columns)
+    ids = broadcast_if_few(dropped.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, from never to three times."""
-    return repeat_as_mixed(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
