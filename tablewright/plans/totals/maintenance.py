@@ -167,9 +167,13 @@ def _apply_to_parent(
     )
     with scratch_scope(tables.spark):
         changed = materialize(parent.newer(tables, incoming).drop("former"))
+        # A feed's first batch concerns every line, also one whose parent it does not have.
+        affected = None
+        if parent.spec.name in tables:
+            ever = rows_with_keys(LINES.states(tables), changed, parent.key)
+            affected = materialize(ever.select(LINES.key))
         parent.append(tables, changed)
-        ever = rows_with_keys(LINES.states(tables), changed, parent.key).select(LINES.key)
-        lines = _with_former(LINES.current(tables, among=materialize(ever)).where("live"))
+        lines = _with_former(LINES.current(tables, among=affected).where("live"))
         effects = ["employee_id", "price", "counted"]
         same = F.struct(*effects) == F.struct(*(f"former.{name}" for name in effects))
         _store(tables, with_employee_and_price(tables, lines).where(~same), mentioned)
