@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.runtime import stage
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.sources.scratch import Passes
-from tablewright.sources.tasks import Batches, in_tasks, task_count
+from tablewright.sources.tasks import Batches, in_tasks
 
 LINKS_PER_TASK = 1 << 21
 LINK_SCHEMA = "node long, parent long"
@@ -28,14 +28,14 @@ def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` that is not the least of its component, with that least as ``parent``.
 
-    ``links`` are rows of a ``node`` and a lesser ``parent``. In a pass, each task gets all links
-    of some nodes and replaces them by stars around the least nodes they reach. Then every link
-    jumps to its parent's parent. This ends when no node has two parents or is a parent itself.
-    Links are dealt by their greater end, so the centre of a large component is no hot key.
+    ``links`` are stored rows of a ``node`` and a lesser ``parent``. In a pass, each task gets all
+    links of some nodes, ``links_per_task`` at most, and replaces them by stars around the least
+    nodes they reach. Then every link jumps to its parent's parent. This ends when no node has two
+    parents or is a parent itself. Links are dealt by their greater end, so the centre of a large
+    component is no hot key.
     """
     passes = Passes()
-    links = passes.advance(links)
-    tasks = task_count(links.sparkSession, links.count(), links_per_task)
+    tasks = links.count() // links_per_task + 1
     task = F.pmod(F.xxhash64("node"), F.lit(tasks)).cast("int")
     while True:
         stars = passes.advance(in_tasks(links.repartitionById(tasks, task), _stars, LINK_SCHEMA))

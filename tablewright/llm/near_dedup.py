@@ -25,7 +25,7 @@ from tablewright.llm.components import LINK_SCHEMA, connected_components
 from tablewright.llm.runtime import stage, stage_result
 from tablewright.llm.shingles import CirculantMinHash, shingle_sets, similarity_classes
 from tablewright.llm.texts import blocks, texts_of
-from tablewright.operators.lookups import Lookup, among, look_up
+from tablewright.operators.lookups import Lookup, among, broadcast_if_few, look_up
 from tablewright.sources.tasks import Batches, in_tasks
 
 TILE_DOCUMENTS = 512
@@ -59,7 +59,8 @@ def near_duplicate_groups(
         signed = stage(in_tasks(texts, sign, schema))
         copies = _same_sets(signed)
         members = _band_groups(signed.join(copies, F.col("doc_id") == F.col("node"), "anti"))
-        compared = texts.join(stage(members.select("doc_id").distinct()), "doc_id", "semi")
+        ids = broadcast_if_few(members.select("doc_id").distinct())
+        compared = texts.join(ids, "doc_id", "semi")
         encode = partial(_encode_sets, width=shingle_words)
         sets = stage(in_tasks(compared, encode, "doc_id long, shingles array<long>"))
         links = _similar_sets(members, sets, percent, tile_documents)
@@ -71,27 +72,26 @@ def near_duplicate_groups(
     return stage_result(docs.sparkSession, build)
 
 
+def _with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The rows whose ``key`` occurs with different values, and the least of them as ``name``."""
+    ends = rows.groupBy(key).agg(F.min(value).alias(name), F.max(value).alias("greatest"))
+    shared = ends.where(F.col(name) != F.col("greatest")).drop("greatest")
+    return look_up(rows, Lookup(shared, [key], "inner"))
+
+
 def _same_sets(signed: DataFrame) -> DataFrame:
     """Links from each document to the least one with the same, non-empty set."""
     filled = signed.where(F.col("n_shingles") > 0).select("set_id", F.col("doc_id").alias("node"))
-    least = _shared(filled, "set_id", "node", "parent")
-    linked = look_up(filled, Lookup(least, ["set_id"], "inner"))
+    linked = _with_least(filled, "set_id", "node", "parent")
     return stage(linked.where(F.col("node") != F.col("parent")).select("node", "parent"))
 
 
-def _shared(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """The keys that have different values, with the least as ``name``."""
-    ends = rows.groupBy(key).agg(F.min(value).alias(name), F.max(value).alias("greatest"))
-    return stage(ends.where(F.col(name) != F.col("greatest")).drop("greatest"))
-
-
 def _band_groups(signed: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``n_shingles`` of the members of each ``group``."""
     banded = signed.where(F.col("n_shingles") > 0).select(
         "doc_id", "n_shingles", F.explode("bands").alias("band")
     )
-    groups = Lookup(_shared(banded, "band", "doc_id", "group"), ["band"], "inner")
-    return stage(look_up(banded, groups).drop("band").distinct())
+    return stage(_with_least(banded, "band", "doc_id", "group").drop("band").distinct())
 
 
 def _pieces(tile_documents: int, counted: Column | bool = True) -> Column:
@@ -119,14 +119,14 @@ def _similar_sets(
         return links
 
     parents = connected_components(links)
-    placed = stage(
+    placed = (
         look_up(members, among(large, "group"))
         .join(parents, F.col("doc_id") == F.col("node"), "left")
         .select("group", "doc_id", F.coalesce("parent", "doc_id").alias("component"))
     )
-    apart = look_up(placed, among(_shared(placed, "group", "component", "least"), "group"))
-    groups = _prefix_groups(stage(apart.drop("group").distinct()), sets, percent)
-    return parents.unionByName(_verify(_tiles_across(groups, tile_documents), sets, percent))
+    apart = _with_least(placed, "group", "component", "least").select("doc_id", "component")
+    groups = _prefix_groups(stage(apart.distinct()), sets, percent)
+    return parents.unionByName(stage(_verify(_tiles_across(groups, tile_documents), sets, percent)))
 
 
 def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,7 +138,8 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """
     sizes = apart.groupBy("component").agg(F.count("*").alias("members"))
     held = (
-        stage(look_up(apart, Lookup(stage(sizes), ["component"], "inner")).join(sets, "doc_id"))
+        look_up(apart, Lookup(sizes, ["component"], "inner"))
+        .join(sets, "doc_id")
         .withColumn("n_shingles", F.size("shingles"))
         .withColumn("shingle", F.explode("shingles"))
         .drop("shingles")
@@ -177,7 +178,7 @@ def _tiles_across(members: DataFrame, tile_documents: int) -> DataFrame:
     own = F.when(outside, _piece("outer")).otherwise(F.col("outer") + _piece("inner"))
     partners = F.sequence(F.lit(0), F.when(outside, pieces).otherwise(F.col("outer")) - 1)
     return (
-        look_up(members, Lookup(stage(counts.where("apart")), ["group"], "inner"))
+        look_up(members, Lookup(counts.where("apart"), ["group"], "inner"))
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.least(own, "partner") * pieces + F.greatest(own, "partner"))
     )
