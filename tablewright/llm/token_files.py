@@ -109,7 +109,7 @@ def _file_contents(
 ) -> Iterator[list[np.ndarray]]:
     """For each file: its documents' ids, their lengths and their token ids."""
     held, count = [], 0
-    for block in blocks(batches, ids_per_file):
+    for block in blocks(batches, ids_per_file // 2 + 1):
         ids, offsets = encoder_for(tokenizer_file).encode(block)
         held.append((block.doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
         count += len(held[-1][2])
@@ -131,6 +131,8 @@ def _write_files(
             _write_file(stream, doc_ids, lengths, ids)
         listed = {"file": name, "place": place, "n_documents": len(doc_ids), "n_tokens": len(ids)}
         yield pa.RecordBatch.from_pylist([listed])
+    # The worker lives on for other stages, and Arrow would keep what this one needed at its peak.
+    pa.default_memory_pool().release_unused()
 
 
 def _write_file(

@@ -2,7 +2,7 @@
 
 import re
 from functools import cache, partial
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tablewright.llm import arrays
-from tablewright.llm.texts import Block
+from tablewright.llm.texts import Block, Words
 
-_CACHED_WORDS = 5 << 18
+_CACHED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
 
 # Latin and Cyrillic letters that no normal form changes, and marks that commonly end a word.
@@ -31,6 +31,36 @@ class Encoder:
         return _ids(self._tokenizer, block.texts())
 
 
+class _KnownWords:
+    """A bounded cache of words and their ids, in a fifth of the memory that a dict would take."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(4 * _CACHED_WORDS, np.int32)
+        self._words = self.ids = pa.array([b""])
+
+    def find(self, words: pa.BinaryArray) -> np.ndarray:
+        """Each word's place in ``ids``, or 0. Places hold until the next call."""
+        if len(self._words) > _CACHED_WORDS:
+            # Frequent words were met early, so the older half is the one worth keeping.
+            self._words, self.ids = (each[: _CACHED_WORDS // 2] for each in (self._words, self.ids))
+            self._slots[self._slots >= len(self._words)] = 0
+        places = self._slots[self._slots_of(words)]
+        return places * pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+
+    def add(self, words: pa.BinaryArray, ids: pa.BinaryArray) -> np.ndarray:
+        """Remember words, each in place of any other in its slot, and return their places."""
+        if len(ids) != len(words):
+            raise ValueError("The tokenizer does not end every word with one marked token.")
+        places = self._slots[self._slots_of(words)] = len(self._words) + np.arange(len(words))
+        self._words = pa.concat_arrays([self._words, words])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        return places
+
+    def _slots_of(self, words: pa.BinaryArray) -> np.ndarray:
+        data, offsets = arrays.flat_bytes(words)
+        return Words(data.tobytes(), offsets[:-1], offsets[1:], None).hashes() % len(self._slots)
+
+
 class WordEncoder(Encoder):
     """The same ids several times faster, for a tokenizer that folds case and marks word ends.
 
@@ -41,7 +71,7 @@ class WordEncoder(Encoder):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownWords()
         self._model = Tokenizer(tokenizer.model)
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
@@ -70,21 +100,18 @@ class WordEncoder(Encoder):
         return pc.binary_join_element_wise(stem_ids, self._mark_ids.take(marks), b"")
 
     def _look_up(self, stems: pa.BinaryArray) -> pa.BinaryArray:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        words = stems.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        missing = np.flatnonzero(~found.astype(bool))
+        places = self._known.find(stems)
+        missing = np.flatnonzero(places == 0)
         is_plain = pc.match_substring_regex(stems.take(missing).view(pa.string()), f"^{_LETTER}+$")
         plain = is_plain.to_numpy(zero_copy_only=False)
-        for chosen, encoded in (
-            (missing[plain], self._plain_ids(words[missing[plain]].tolist())),
-            (missing[~plain], _ids(self._tokenizer, words[missing[~plain]].tolist())),
+        for chosen, encode in (
+            (missing[plain], self._plain_ids),
+            (missing[~plain], partial(_ids, self._tokenizer)),
         ):
-            found[chosen] = _as_bytes(*encoded).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words[missing], found[missing], strict=True))
-        return pa.array(found, pa.binary())
+            words = stems.take(chosen)
+            ids = _as_bytes(*encode(words.to_numpy(zero_copy_only=False).tolist()))
+            places[chosen] = self._known.add(words, ids)
+        return self._known.ids.take(places)
 
     def _plain_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         starts = range(0, len(words), _WORDS_PER_CALL)
@@ -108,7 +135,6 @@ def encoder_for(path: str) -> Encoder:
     try:
         agrees = np.array_equal(by_word.encode(block)[0], whole.encode(block)[0])
     except ValueError:
-        # The model does not end every word with exactly one marked token.
         agrees = False
     return by_word if agrees else whole
 
