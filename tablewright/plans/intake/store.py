@@ -118,7 +118,7 @@ def _judge(store: TableSet, files: DataFrame, skip: DataFrame | None) -> DataFra
 
 
 def _add_documents(store: TableSet, files: DataFrame, judged: DataFrame) -> None:
-    """Move the bytes once: a file meets its verdict in the task that writes its folder's share."""
+    """Move the bytes once: a file meets its approval in the task that writes it."""
     folder, stored = DOCUMENT.partition_by, F.col("status") == "stored"
     winners = judged.where(stored).select("file_name", "sha256")
     # Valid names allow 36,525 first days and three extensions, which bounds this broadcast.
@@ -130,14 +130,14 @@ def _add_documents(store: TableSet, files: DataFrame, judged: DataFrame) -> None
         .select(*folder, (F.floor(F.col("bytes") / BYTES_PER_FILE) + 1).alias("shares"))
     )
     contents = files.select("file_name", F.sha2("content", 256).alias("sha256"), "content")
-    is_verdict = F.col("content").isNull()
-    same_file = Window.partitionBy(*folder, "share", "file_name", "sha256").orderBy(~is_verdict)
+    is_approval = F.col("content").isNull()
+    same_file = Window.partitionBy(*folder, "share", "file_name", "sha256").orderBy(~is_approval)
     documents = (
         parse_names(stack([contents, winners]))
         .join(F.broadcast(shares), folder)
         .withColumn("share", F.pmod(F.xxhash64("file_name"), F.col("shares")))
         .repartition(int(store.spark.conf.get("spark.sql.shuffle.partitions")), *folder, "share")
-        .withColumn("wins", F.lag(is_verdict).over(same_file))
+        .withColumn("wins", F.lag(is_approval).over(same_file))
         .where("wins")
     )
     written = digests(store.append(DOCUMENT, documents))
