@@ -14,6 +14,7 @@ from tablewright.llm.substring_dedup import remove_repeated_passages
 from tablewright.llm.suffix_dedup import remove_repeated_bytes
 from tablewright.llm.tables import read_table, tokenizer_file
 from tablewright.llm.token_files import read_token_files, write_token_files
+from tablewright.operators.lookups import broadcast_if_few
 from tablewright.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = rotating_weights(1, 2, 3)
@@ -41,7 +42,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", F.lit(True).alias("wanted"))
         .distinct()
     )
-    docs = read_table(spark, folder, "documents").join(wanted, "doc_id", "left")
+    docs = read_table(spark, folder, "documents").join(broadcast_if_few(wanted), "doc_id", "left")
     return cross_entropy_difference(docs, F.col("wanted"))
 
 
