@@ -94,6 +94,7 @@ def maybe_repeated(
 ) -> DataFrame:
     """``doc_id`` and ``candidates``: its runs that are estimated to repeat, if it has any.
 
+    A candidate has a ``start``, a ``length`` and a ``key``, which is 32 bits of its anchor.
     ``entries`` is a rough count of all runs. It sets the number of shards. Fewer counters only
     report more runs that do not repeat.
     """
@@ -106,7 +107,7 @@ def maybe_repeated(
         doc_id array<long>, start array<int>, length array<int>""",
     )
     merge = partial(_merge_and_estimate, counters_per_entry=counters_per_entry)
-    repeated = in_tasks(sketches.repartitionById(shards, "shard"), merge, RUN_SCHEMA)
+    repeated = in_tasks(sketches.repartitionById(shards, "shard"), merge, f"key int, {RUN_SCHEMA}")
     return stage(runs_per_document(repeated, "candidates"))
 
 
@@ -144,7 +145,7 @@ def _merge_and_estimate(batches: Batches, counters_per_entry: float) -> Batches:
     entries = pa.Table.from_batches(sketches)
     width = int(counters_per_entry * len(entries)) + 1
     estimates = estimate_counts(entries["key"].to_numpy(), entries["count"].to_numpy(), width)
-    yield from entries.drop_columns(["key", "count"]).filter(estimates >= 2).to_batches()
+    yield from entries.drop_columns("count").filter(estimates >= 2).to_batches()
 
 
 def estimate_counts(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
@@ -162,19 +163,25 @@ def estimate_counts(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndar
 
 def runs_per_document(runs: DataFrame, name: str) -> DataFrame:
     """Gather rows of ``RUN_SCHEMA`` into the list ``name``, which its document's size bounds."""
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias(name))
+    run = F.struct(*runs.drop("doc_id").columns)
+    return runs.groupBy("doc_id").agg(F.collect_list(run).alias(name))
 
 
-def window_flags(runs: pa.ListArray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """For each unit of a block, whether a window of the listed runs starts there."""
-    rows = pc.list_parent_indices(runs).to_numpy()
-    starts, lengths = (field.to_numpy() for field in runs.flatten().flatten())
+def run_extents(
+    runs: pa.ListArray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a block the windows of each listed run begin to start, and cease to."""
+    rows, listed = pc.list_parent_indices(runs).to_numpy(), runs.flatten()
     # Rows that share an id get each other's runs, which may lie beyond their own end.
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])[rows]
-    starts = offsets[rows] + starts
-    return arrays.covered(
-        np.minimum(starts, limits), np.minimum(starts + lengths, limits), offsets[-1]
-    )
+    starts = offsets[rows] + listed.field("start").to_numpy()
+    ends = starts + listed.field("length").to_numpy()
+    return np.minimum(starts, limits), np.minimum(ends, limits)
+
+
+def window_flags(runs: pa.ListArray, offsets: np.ndarray, window: int) -> np.ndarray:
+    """For each unit of a block, whether a window of the listed runs starts there."""
+    return arrays.covered(*run_extents(runs, offsets, window), offsets[-1])
 
 
 def under_windows(opens_window: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:

@@ -50,7 +50,7 @@ def remove_repeated_passages(
         .agg(F.count("*"), F.min("doc_id"), F.min("start"))
         .toDF("high", "low", "count", "doc_id", "start")
         .where(F.col("count") == 1)
-        .withColumn("length", F.lit(1))
+        .select("doc_id", "start", F.lit(1).alias("length"))
     )
     judged = texts.join(candidates, "doc_id", "left").join(
         count_min.runs_per_document(singles, "singles"), "doc_id", "left"

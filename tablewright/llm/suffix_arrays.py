@@ -7,9 +7,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tablewright.llm import arrays
 
-# Symbols lie between 1 and 511, so that seven of them fit one sort key. 0 is the end of the text.
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 7
+# Two ranks and a position must fit one 64-bit sort key. Symbols are above 0, the end of the text.
+MAX_SYMBOLS = 1 << 21
+
 _SYMBOLS_PER_COMPARISON = 16
 
 
@@ -21,28 +21,38 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     further on doubles the depth. Groups of one are final and never looked at again.
     """
     size = len(symbols)
-    padded = np.append(symbols, np.zeros(_SYMBOLS_PER_KEY, symbols.dtype))
-    keys = np.zeros(size, np.int64)
-    for step in range(_SYMBOLS_PER_KEY):
-        keys <<= _SYMBOL_BITS
-        keys |= padded[step : step + size]
-    order, unsorted = np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32)
-    ranks = np.full(size + 1, -1, np.int32)
-    depth = _SYMBOLS_PER_KEY
+    if size >= MAX_SYMBOLS:
+        raise ValueError(f"A shard must have fewer than {MAX_SYMBOLS} symbols.")
+    # A sort key ends in its suffix's position, as sorting numbers is much faster than an argsort.
+    bits = size.bit_length()
+    keys, depth = _leading_symbols(symbols, 63 - bits)
+    order, ranks = np.empty(size, np.int64), np.full(size + 1, -1, np.int32)
+    suffixes = unsorted = np.arange(size)
     while len(unsorted):
-        by_key = np.argsort(keys)
-        suffixes = order[unsorted][by_key]
-        groups = arrays.group_offsets(keys[by_key])
-        sizes = np.diff(groups)
-        group_ranks = np.repeat(unsorted[groups[1:] - 1], sizes)
+        keys = np.sort((keys << bits) | suffixes)
+        suffixes, groups = keys & (1 << bits) - 1, arrays.group_offsets(keys >> bits)
+        group_ranks = np.repeat(unsorted[groups[1:] - 1], np.diff(groups))
         order[unsorted], ranks[suffixes] = suffixes, group_ranks
-        tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        further = ranks[np.minimum(suffixes[tied].astype(np.int64) + depth, size)]
-        keys = (group_ranks[tied].astype(np.int64) << 32) + further
-        unsorted, depth = unsorted[tied], 2 * depth
+        has_next = group_ranks != unsorted
+        tied = np.flatnonzero(has_next | np.roll(has_next, 1))
+        suffixes, unsorted = suffixes[tied], unsorted[tied]
+        keys = (group_ranks[tied] << bits) + ranks[np.minimum(suffixes + depth, size)] + 1
+        depth *= 2
     return order, ranks[:size]
 
 
+def _leading_symbols(symbols: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
+    """As many of each suffix's first symbols as fit ``bits``, as one number, and how many do."""
+    alphabet = np.cumsum(np.bincount(symbols) > 0)
+    width = int(alphabet[-1]).bit_length()
+    padded = np.append(alphabet[symbols], np.zeros(bits // width, np.int64))
+    keys = np.zeros(len(symbols), np.int64)
+    for step in range(bits // width):
+        keys <<= width
+        keys |= padded[step : step + len(symbols)]
+    return keys, bits // width
+
+
 def common_prefixes(
     symbols: np.ndarray,
     order: np.ndarray,

@@ -26,7 +26,7 @@ from tablewright.llm.suffix_arrays import SortedStrings, common_prefixes, merge_
 from tablewright.llm.texts import Block, blocks, eight_bytes, texts_of, total_bytes
 from tablewright.sources.tasks import Batches, in_tasks
 
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 
 _SEPARATOR = 257
 _SETTLED = -1
@@ -101,18 +101,18 @@ def _byte_runs(block: Block, length: int) -> count_min.Runs:
 
 def _cut_segments(batches: Batches, length: int) -> Batches:
     for block in blocks(batches):
-        runs = _byte_runs(block, length)
-        run_starts = block.offsets[runs.row] + runs.start
-        flags = count_min.window_flags(block.rows["candidates"], block.offsets, length)
-        starts, ends = arrays.true_runs(flags, run_starts)
-        run = np.searchsorted(run_starts, starts, "right") - 1
-        extents = zip(starts.tolist(), (ends + length - 1).tolist(), strict=True)
+        candidates = block.rows["candidates"]
+        starts, ends = count_min.run_extents(candidates, block.offsets, length)
+        filled = starts < ends
+        starts, ends = starts[filled], ends[filled] + length - 1
+        rows = np.searchsorted(block.offsets, starts, "right") - 1
+        extents = zip(starts.tolist(), ends.tolist(), strict=True)
         yield pa.record_batch(
             {
-                "anchor": runs.anchor[run].astype(np.int32),
+                "anchor": candidates.flatten().field("key").filter(filled),
                 "text": pa.array([block.data[start:end] for start, end in extents], pa.binary()),
-                "doc_id": block.doc_ids[runs.row[run]],
-                "start": (starts - block.offsets[runs.row[run]]).astype(np.int32),
+                "doc_id": block.doc_ids[rows],
+                "start": (starts - block.offsets[rows]).astype(np.int32),
             }
         )
 
