@@ -11,24 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.sources.filesystem import arrow_uri, make_folder
 from tablewright.sources.scratch import scratch_path, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Drop a query's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap by both the executor and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+}
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table whose rows may hold megabytes each, and return it."""
     layout = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-    with _shuffles_released(rows.sparkSession):
+    with _settings(rows.sparkSession, _WHILE_WRITING):
         rows.write.options(**layout).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

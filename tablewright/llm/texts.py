@@ -104,6 +104,9 @@ class Block(NamedTuple):
 
 def blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut batches into blocks of at most ``size`` bytes of ``text``, or of one longer text."""
+    # Workers are reused, and their allocators would keep the peak of every earlier step.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         data, offsets = arrays.flat_bytes(batch["text"])
         for first, end in arrays.portions(offsets, size):

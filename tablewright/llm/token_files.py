@@ -131,8 +131,6 @@ def _write_files(
             _write_file(stream, doc_ids, lengths, ids)
         listed = {"file": name, "place": place, "n_documents": len(doc_ids), "n_tokens": len(ids)}
         yield pa.RecordBatch.from_pylist([listed])
-    # The worker lives on for other stages, and Arrow would keep what this one needed at its peak.
-    pa.default_memory_pool().release_unused()
 
 
 def _write_file(
