@@ -1,10 +1,10 @@
 """Row numbers, running totals and previous values that never put a whole group in one task.
 
 A plain window sorts each group in a single task, which fails on one very large group and on a
-table-wide numbering. Here the rows are range-partitioned into slices of similar size, so a large
-group spans many slices. Each slice is worked on alone, and then corrected by what the slices
-before it carry over. The slices are written out first, because their boundaries come from a
-sample and would move if the plan were run again.
+table-wide numbering. Here the rows are cut into ranges of similar size, so a large group spans
+many slices. Each slice is worked on alone, and then corrected by what the slices before it carry
+over. Rows are shuffled once. The slices, or their boundaries, are fixed first, because they come
+from a sample and would move if the plan were run again.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.lookups import join_null_safe
 from tablewright.sources.scratch import materialize
 
+_SAMPLE_SHARE = 0.01
+
 
 class Numbered(NamedTuple):
     """Numbered rows, and the number after which a later batch should continue."""
@@ -56,18 +58,47 @@ def number_rows(
     return Numbered(sliced.withColumn(name, number).drop("_slice", "_position"), last)
 
 
+def _cuts(rows: DataFrame, place: Column, ranges: int) -> Column:
+    """A constant array of the places, ``ranges`` at most, at which ranges of similar size begin."""
+    firsts = (
+        rows.select(place.alias("place"))
+        .sample(_SAMPLE_SHARE, seed=0)
+        .repartitionByRange(ranges, "place")
+        .withColumn("range", F.spark_partition_id())
+        .groupBy("range")
+        .agg(F.min("place").alias("place"))
+        .agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    )
+    # As one text, since a list would take a call into the JVM for every cut.
+    text = firsts.select(F.to_json("cuts")).first()[0]
+    return F.from_json(F.lit(text), firsts.schema["cuts"].dataType)
+
+
+def _cuts_reached(place: Column, cuts: Column, ranges: int) -> Column:
+    """How many of the cuts lie at or before ``place``, by binary search."""
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, reached + step - 1) <= place, reached + step).otherwise(reached)
+
+    steps = [1 << bit for bit in reversed(range(ranges.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _with_carry(
     rows: DataFrame, group: str, order: str, summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:
     """Add ``_slice``, and ``_carry``: the group's ``summary`` of each earlier slice, combined."""
-    sliced = materialize(_ranges(rows, [group, order]).withColumn("_slice", F.spark_partition_id()))
-    # Only a slice's first and last group can reach beyond it. That bounds both broadcasts by two
-    # rows per slice, and keeps every other group out of the shuffles in between.
-    ends = F.array(F.min(F.struct(group)), F.max(F.struct(group))).alias("_ends")
-    outer_groups = sliced.groupBy("_slice").agg(ends).select(F.inline("_ends"))
+    stored = materialize(rows.withColumn("_origin", F.spark_partition_id()))
+    place = F.struct(group, order, "_origin")
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = _cuts(stored, place, ranges)
+    sliced = stored.withColumn("_slice", _cuts_reached(place, cuts, ranges)).drop("_origin")
+    # Only a group that is cut carries anything over. That bounds both broadcasts by two rows per
+    # slice, and keeps every other group out of the shuffles in between.
+    cut_groups = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cuts)).select(group)
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        join_null_safe(sliced, F.broadcast(outer_groups), [group], "semi")
+        join_null_safe(sliced, F.broadcast(cut_groups), [group], "semi")
         .groupBy(group, "_slice")
         .agg(summary.alias("_summary"))
         .select(group, "_slice", combine("_summary").over(earlier).alias("_carry"))

@@ -12,16 +12,17 @@ def total_history(changes: DataFrame) -> DataFrame:
     """Per change and employee, the ``delta`` it caused and the ``total_sold`` just after it.
 
     A line that moves gives a row for both employees. Snapshot rows count toward the totals but
-    are not listed.
+    are not listed. A change that is delivered again follows itself in its line, and is skipped.
     """
     states = changes.select(*state_after_change(), is_snapshot().alias("snapshot")).select(
         "line_id",
         F.col("last_change_id").alias("change_id"),
         "snapshot",
-        F.struct("employee_id", line_worth().alias("worth")).alias("after"),
+        F.struct("last_change_id", "employee_id", line_worth().alias("worth")).alias("after"),
     )
-    steps = previous_value(states.distinct(), "line_id", "change_id", "after", "before")
     before, after = F.col("before"), F.col("after")
+    repeated = before["last_change_id"].eqNullSafe(after["last_change_id"])
+    steps = previous_value(states, "line_id", "change_id", "after", "before").where(~repeated)
     stays = before["employee_id"].eqNullSafe(after["employee_id"])
     gain = F.struct(
         after["employee_id"].alias("employee_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import number_rows, previous_value, running_total
-from tests.support import frame, tuples
+from tests.support import frame, tuples, work_done
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -52,3 +52,29 @@ def test_previous_value_equals_a_plain_window_also_for_null_values(entries):
     plain = F.lag("value").over(Window.partitionBy("team").orderBy("position"))
     previous = previous_value(entries, "team", "position", "value", "previous")
     assert tuples(previous) == tuples(entries.withColumn("previous", plain))
+
+
+@pytest.mark.parametrize("position", ["id", "0"], ids=["ordered", "tied"])
+def test_a_large_group_is_divided_and_shuffled_once(spark, position):
+    rows = spark.range(80_000, numPartitions=16).selectExpr(
+        "if(id % 4 = 0, id, -1) AS team", f"{position} AS position", "1 AS value"
+    )
+    with work_done(spark) as work:
+        totals = running_total(rows, "team", "position", "value", "total")
+        found = totals.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    large = found[found["team"] == -1]
+    assert sorted(large["total"]) == list(range(1, 60_001))
+    assert large["task"].nunique() > 2
+    assert work["rows shuffled"] < 1.05 * len(found)
+
+
+def test_slices_are_found_among_very_many_partitions(entries, configure):
+    plain = F.sum("value").over(Window.partitionBy("team").orderBy("position"))
+    expected = tuples(entries.withColumn("total", plain))
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "20000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        }
+    )
+    assert tuples(running_total(entries, "team", "position", "value", "total")) == expected
