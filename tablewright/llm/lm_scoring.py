@@ -4,51 +4,49 @@ This is Moore and Lewis's cross-entropy difference. Both models are word bigram
 same vocabulary and smoothing. The target model counts the target documents, and the background
 model counts all documents.
 
-The vocabulary is bounded, so it and the word counts are broadcast. Bigram counts grow with the
-corpus and are never in one place. Each block of documents sends its distinct bigrams, with their
-counts, to the shards that own them. A shard adds them up and answers with the totals. A frequent
-bigram is thus one entry per block, and no text is shuffled.
+The vocabulary and all counts grow with the corpus and are never in one place. Each block of
+documents sends its distinct words, with their counts, to the shards that own them. A shard adds
+them up and answers with each word's id and totals. The block's bigrams then go the same way. A
+frequent word or bigram is thus one entry per block, and no text is shuffled.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import stage, stage_result
+from tablewright.llm.runtime import stage, stage_result, write_table
 from tablewright.llm.texts import blocks, texts_of
+from tablewright.sources.scratch import scratch_path, scratch_scope
 from tablewright.sources.tasks import Batches, in_tasks, task_count
 
-MAX_VOCABULARY = (1 << 20) - 2
-
 # Token ids: a word outside the vocabulary, the boundary between texts, and the first real word.
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
-_ID_BITS = 20
-_BIGRAM_BITS = 2 * _ID_BITS
 _BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 21
+_WORDS_PER_SHARD = 1 << 20
 _MODELS = ("target", "background")
 
+_BLOCK = "doc_ids array<long>, in_target array<boolean>, tokens binary"
+_COUNTS = "target binary, background binary"
+_MESSAGE = f"block long, shard int, {_COUNTS}"
+
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    in_target: Column,
-    min_count: int = 2,
-    max_vocabulary: int = MAX_VOCABULARY,
-    smoothing: float = 200.0,
+    docs: DataFrame, in_target: Column, min_count: int = 2, smoothing: float = 200.0
 ) -> DataFrame:
     """Score every document. The lower its ``score``, the more it resembles those ``in_target``.
 
     Returns ``doc_id``, ``n_tokens``, the mean ``target_loss`` and ``background_loss`` in bits per
     token, and their difference ``score``. Tokens are the words between ASCII white space, with A-Z
     as a-z, and the text's end. The vocabulary is the words that the target has ``min_count`` times,
-    or as often as it takes to leave at most ``max_vocabulary``; all others are one unknown word.
+    however many they are; all others are one unknown word.
 
         P(w) = (count(w) + 1) / (tokens + size of the vocabulary)
         P(w | v) = (count(v w) + smoothing * P(w)) / (count(v) + smoothing)
@@ -59,24 +57,16 @@ def cross_entropy_difference(
     left out, and repeated rows are each counted and returned. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    if max_vocabulary > MAX_VOCABULARY:
-        raise ValueError(f"A vocabulary can have {MAX_VOCABULARY} words at most.")
     spark = docs.sparkSession
     texts = texts_of(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
 
     def build() -> DataFrame:
-        vocabulary = _vocabulary(texts.where("in_target"), min_count, max_vocabulary)
-        encode = partial(_encode_blocks, vocabulary=spark.sparkContext.broadcast(vocabulary))
-        schema = "doc_ids array<long>, in_target array<boolean>, tokens binary"
-        coded = stage(
-            in_tasks(texts, encode, schema).withColumn("block", F.monotonically_increasing_id())
-        )
-        word_counts = _word_counts(coded, _FIRST_WORD + len(vocabulary))
-        totals = _bigram_totals(coded, int(word_counts[1].sum()))
-        shared_counts = spark.sparkContext.broadcast(word_counts)
+        coded, size = _coded_blocks(texts, max(min_count, 1))
+        kinds = _kind_totals(coded)
+        totals = _bigram_totals(coded, int(kinds[1].sum()))
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return _score_block(block, answers, shared_counts.value, smoothing)
+            return _score_block(block, answers, kinds, size, smoothing)
 
         return (
             coded.groupBy("block")
@@ -90,120 +80,199 @@ def cross_entropy_difference(
     return stage_result(spark, build)
 
 
-def _count_words(batches: Batches) -> Batches:
-    for block in blocks(batches, _BLOCK_BYTES):
-        words, counts = np.unique(block.lowered().words().hashes(), return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+def _packed(values: np.ndarray) -> pa.BinaryArray:
+    return arrays.pack_varints(values, np.array([0, len(values)]))
+
+
+def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
+    return arrays.unpack_varints(rows[name].combine_chunks())[0]
+
+
+def _each_row(batches: Batches) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The owner of each hash. Ascending hashes have ascending owners."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
-def _vocabulary(target: DataFrame, min_count: int, limit: int) -> pd.Index:
-    """The hashes of the vocabulary's words, the most frequent first."""
-    counts = in_tasks(target, _count_words, "word long, count long")
-    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
-    totals = stage(totals.where(F.col("total") >= min_count))
-    # N tokens have fewer than sqrt(2 N) different word counts.
-    kinds = totals.groupBy("total").count().toArrow().sort_by([("total", "descending")])
-    too_rare = kinds["total"].to_numpy()[np.cumsum(kinds["count"].to_numpy()) > limit]
-    words = totals.where(F.col("total") > int(too_rare.max(initial=0))).toArrow()
-    ranked = words.sort_by([("total", "descending"), ("word", "ascending")])
-    return pd.Index(ranked["word"].to_numpy())
+def _messages(block: pa.Table, shard: np.ndarray, **lists: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the ascending shards, with its part of every list."""
+    offsets = arrays.group_offsets(shard)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block["block"][0], len(offsets) - 1),
+            "shard": shard[offsets[:-1]].astype(np.int32),
+            **{name: arrays.pack_varints(values, offsets) for name, values in lists.items()},
+        }
+    )
 
 
-def _encode_blocks(batches: Batches, vocabulary: Broadcast) -> Batches:
+class _Tokens(NamedTuple):
+    """A block's tokens by its own numbers, its documents' offsets, and which are the target's."""
+
+    numbers: np.ndarray
+    offsets: np.ndarray
+    in_target: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table) -> "_Tokens":
+        numbers = _unpacked(block, "tokens")
+        offsets = np.append(0, np.flatnonzero(numbers == _BOUNDARY) + 1)
+        return cls(numbers, offsets, np.repeat(block["in_target"][0].as_py(), np.diff(offsets)))
+
+    def bigrams(self) -> np.ndarray:
+        """Each token with the one before it. The block's last token is a boundary."""
+        return (np.roll(self.numbers, 1) << 32) | self.numbers
+
+
+def _coded_blocks(texts: DataFrame, min_count: int) -> tuple[DataFrame, int]:
+    """The blocks with the ids and totals of their words, and how many ids there are in all."""
+    spark = texts.sparkSession
+    path = scratch_path(spark, "coded")
+    with scratch_scope(spark):
+        split = in_tasks(texts, _split_blocks, f"{_BLOCK}, hashes binary, n_words long")
+        split = stage(split.withColumn("block", F.monotonically_increasing_id()))
+        shards = task_count(spark, split.agg(F.sum("n_words")).first()[0] or 0, _WORDS_PER_SHARD)
+        asked = in_tasks(split, partial(_ask_words, shards=shards), f"{_MESSAGE}, hashes binary")
+        answer = partial(_answer_words, shards=shards, min_count=min_count)
+        schema = f"{_MESSAGE}, ids binary, new_words long"
+        answers = stage(in_tasks(asked.repartitionById(shards, "shard"), answer, schema))
+        schema = f"block long, {_BLOCK}, ids binary, {_COUNTS}, kinds array<long>"
+        grouped = split.groupBy("block").cogroup(answers.groupBy("block"))
+        coded = write_table(grouped.applyInArrow(_encode_block, schema), path)
+        return coded, _FIRST_WORD + (answers.agg(F.sum("new_words")).first()[0] or 0)
+
+
+def _split_blocks(batches: Batches) -> Batches:
     for block in blocks(batches, _BLOCK_BYTES):
         words = block.lowered().words()
-        ranks = vocabulary.value.get_indexer(words.hashes().view(np.int64))
-        ids = np.where(ranks < 0, _UNKNOWN, ranks + _FIRST_WORD)
-        ids = np.insert(ids, words.offsets[1:], _BOUNDARY)
+        numbers, hashes = pd.factorize(words.hashes())
         yield pa.record_batch(
             {
                 "doc_ids": [block.doc_ids],
                 "in_target": [block.rows["in_target"].to_pylist()],
-                "tokens": arrays.pack_varints(ids, np.array([0, len(ids)])),
+                "tokens": _packed(np.insert(numbers + _FIRST_WORD, words.offsets[1:], _BOUNDARY)),
+                "hashes": [hashes.tobytes()],
+                "n_words": [len(hashes)],
             }
         )
 
 
-class _Tokens(NamedTuple):
-    """A block's token ids, the offsets of its documents, and whether each token is the target's."""
+def _hashes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
 
-    ids: np.ndarray
-    offsets: np.ndarray
-    in_target: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, row: int) -> "_Tokens":
-        ids = arrays.unpack_varints(batch["tokens"].slice(row, 1))[0]
-        offsets = np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
-        return cls(ids, offsets, np.repeat(batch["in_target"][row].as_py(), np.diff(offsets)))
 
-    def bigrams(self) -> np.ndarray:
-        """Each token with the one before it. The block's last token is a boundary."""
-        return (np.roll(self.ids, 1) << _ID_BITS) | self.ids
+def _ask_words(batches: Batches, shards: int) -> Batches:
+    for block in _each_row(batches):
+        tokens, hashes = _Tokens.of(block), _hashes(block)
+        order = np.argsort(hashes)
+        target, background = (
+            np.bincount(numbers, minlength=_FIRST_WORD + len(hashes))[_FIRST_WORD + order]
+            for numbers in (tokens.numbers[tokens.in_target], tokens.numbers)
+        )
+        shard = _shard_of(hashes[order], shards)
+        words = arrays.as_binary(hashes[order], 8 * arrays.group_offsets(shard))
+        asked = _messages(block, shard, target=target, background=background)
+        yield asked.append_column("hashes", words)
 
 
-def _count_ids(batches: Batches, size: int) -> Batches:
-    counts = np.zeros((2, size), np.int64)
-    for tokens in (_Tokens.of(batch, row) for batch in batches for row in range(len(batch))):
-        counts[0] += np.bincount(tokens.ids[tokens.in_target], minlength=size)
-        counts[1] += np.bincount(tokens.ids, minlength=size)
-    seen = np.flatnonzero(counts[1])
-    yield pa.record_batch([seen, *counts[:, seen]], ["id", *_MODELS])
+def _answer_words(batches: Batches, shards: int, min_count: int) -> Batches:
+    """The id of every word asked for, and the totals of those that are in the vocabulary."""
+    if not (held := list(batches)):
+        return
+    asked = pa.concat_batches(held)
+    _, first, word = np.unique(_hashes(pa.table(asked)), return_index=True, return_inverse=True)
+    totals = {}
+    for name in _MODELS:
+        counts, offsets = arrays.unpack_varints(asked[name])
+        totals[name] = np.bincount(word, counts).astype(np.int64)
+    known = np.flatnonzero(totals["target"] >= min_count)
+    # Shards take ids in turn, each for its most frequent words first, as small ids pack best.
+    known = known[np.argsort(-totals["background"][known], kind="stable")]
+    ids = np.full(len(first), _UNKNOWN)
+    ids[known] = _FIRST_WORD + asked["shard"][0].as_py() + shards * np.arange(len(known))
+    places = np.flatnonzero(ids[word] != _UNKNOWN)
+    answers = {"block": asked["block"], "shard": asked["shard"]}
+    for name, total in totals.items():
+        answers[name] = arrays.pack_varints(total[word[places]], np.searchsorted(places, offsets))
+    answers["ids"] = arrays.pack_varints(ids[word], offsets)
+    answers["new_words"] = np.diff(np.searchsorted(np.sort(first[known]), offsets))
+    yield pa.record_batch(answers)
 
 
-def _word_counts(coded: DataFrame, size: int) -> np.ndarray:
-    """For each model, how often each token id occurs."""
-    count = partial(_count_ids, size=size)
-    counted = in_tasks(coded, count, "id long, target long, background long")
-    totals = counted.groupBy("id").agg(*(F.sum(name).alias(name) for name in _MODELS)).toArrow()
-    counts = np.zeros((2, size), np.int64)
-    counts[:, totals["id"].to_numpy()] = [totals[name].to_numpy() for name in _MODELS]
-    return counts
+def _encode_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Renumber the tokens in the order of their ids, which makes all unknown words one."""
+    tokens, answers = _Tokens.of(block), answers.sort_by("shard")
+    answered = _unpacked(answers, "ids")
+    ids = np.arange(_FIRST_WORD + len(answered))
+    ids[_FIRST_WORD + np.argsort(_hashes(block))] = answered
+    ids, renumbered = np.unique(ids, return_inverse=True)
+    numbers, by_id = renumbered[tokens.numbers], np.argsort(answered[answered != _UNKNOWN])
+    kind = np.minimum(numbers, _FIRST_WORD)
+    kinds = [np.bincount(of, minlength=_FIRST_WORD + 1) for of in (kind[tokens.in_target], kind)]
+    return pa.table(
+        {
+            **{name: block[name] for name in ("block", "doc_ids", "in_target")},
+            "tokens": _packed(numbers),
+            "ids": _packed(ids),
+            **{name: _packed(_unpacked(answers, name)[by_id]) for name in _MODELS},
+            "kinds": [np.concatenate(kinds)],
+        }
+    )
+
+
+def _kind_totals(coded: DataFrame) -> np.ndarray:
+    """For each model, how many tokens are unknown words, boundaries and vocabulary words."""
+    places = range(len(_MODELS) * (_FIRST_WORD + 1))
+    totals = coded.agg(*(F.zeroifnull(F.sum(F.col("kinds")[place])) for place in places)).first()
+    return np.array(totals, np.int64).reshape(len(_MODELS), -1)
 
 
 def _bigram_totals(coded: DataFrame, n_tokens: int) -> DataFrame:
     """Per block and shard, each model's total counts of the block's bigrams in ascending order."""
     shards = task_count(coded.sparkSession, n_tokens, _TOKENS_PER_SHARD)
-    answer = "block long, shard int, target binary, background binary"
-    asked = in_tasks(coded, partial(_ask_shards, shards=shards), f"{answer}, gaps binary")
-    answers = in_tasks(asked.repartitionById(shards, "shard"), _answer_blocks, answer)
+    ask = partial(_ask_bigrams, shards=shards)
+    asked = in_tasks(coded, ask, f"{_MESSAGE}, first_gaps binary, seconds binary")
+    answers = in_tasks(asked.repartitionById(shards, "shard"), _answer_bigrams, _MESSAGE)
     return answers.withColumn("shards", F.lit(shards))
 
 
-def _with_shard(bigrams: np.ndarray, shards: int) -> np.ndarray:
-    shard = (arrays.mix(bigrams.view(np.uint64)) >> 32) * np.uint64(shards) >> 32
-    return (shard.view(np.int64) << _BIGRAM_BITS) | bigrams
+def _routes(block: pa.Table, bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+    """The order in which a block asks for its bigrams, and in it their shards and two ids."""
+    ids = _unpacked(block, "ids")
+    firsts, seconds = ids[bigrams >> 32], ids[bigrams & 0xFFFFFFFF]
+    hashes = arrays.mix(firsts.view(np.uint64) * arrays.GOLDEN + seconds.view(np.uint64))
+    shard = _shard_of(hashes, shards)
+    order = np.argsort(shard, kind="stable")
+    return order, shard[order], firsts[order], seconds[order]
 
 
-def _ask_shards(batches: Batches, shards: int) -> Batches:
-    for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-        tokens = _Tokens.of(batch, row)
-        occurrences = _with_shard(tokens.bigrams(), shards)
+def _ask_bigrams(batches: Batches, shards: int) -> Batches:
+    for block in _each_row(batches):
+        tokens = _Tokens.of(block)
+        occurrences = tokens.bigrams()
         keys, background = np.unique(occurrences, return_counts=True)
         target_keys, target_counts = np.unique(occurrences[tokens.in_target], return_counts=True)
         target = np.zeros_like(background)
         target[np.searchsorted(keys, target_keys)] = target_counts
-        shard, bigrams = np.divmod(keys, 1 << _BIGRAM_BITS)
-        offsets = arrays.group_offsets(shard)
-        gaps = np.diff(bigrams, prepend=0)
-        gaps[offsets[:-1]] = bigrams[offsets[:-1]]
-        lists = {"target": target, "background": background, "gaps": gaps}
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(batch["block"][row], len(offsets) - 1),
-                "shard": shard[offsets[:-1]].astype(np.int32),
-                **{name: arrays.pack_varints(values, offsets) for name, values in lists.items()},
-            }
-        )
+        order, shard, firsts, seconds = _routes(block, keys, shards)
+        gaps, opens = np.diff(firsts, prepend=0), arrays.group_offsets(shard)[:-1]
+        gaps[opens] = firsts[opens]
+        counts = {"target": target[order], "background": background[order]}
+        yield _messages(block, shard, **counts, first_gaps=gaps, seconds=seconds)
 
 
-def _answer_blocks(batches: Batches) -> Batches:
+def _answer_bigrams(batches: Batches) -> Batches:
     if not (held := list(batches)):
         return
     asked = pa.concat_batches(held)
-    gaps, offsets = arrays.unpack_varints(asked["gaps"])
+    gaps, offsets = arrays.unpack_varints(asked["first_gaps"])
     sums = arrays.offsets_of(gaps)
-    bigram = pd.factorize(sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)))[0]
+    first = pd.factorize(sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)))[0]
+    second, seconds = pd.factorize(arrays.unpack_varints(asked["seconds"])[0])
+    bigram = pd.factorize(first * len(seconds) + second)[0]
     answers = {"block": asked["block"], "shard": asked["shard"]}
     for name in _MODELS:
         totals = np.bincount(bigram, arrays.unpack_varints(asked[name])[0]).astype(np.int64)
@@ -212,17 +281,18 @@ def _answer_blocks(batches: Batches) -> Batches:
 
 
 def _score_block(
-    block: pa.Table, answers: pa.Table, word_counts: np.ndarray, smoothing: float
+    block: pa.Table, answers: pa.Table, kinds: np.ndarray, size: int, smoothing: float
 ) -> pa.Table:
-    tokens = _Tokens.of(block.to_batches()[0], 0)
-    keys = _with_shard(tokens.bigrams(), answers["shards"][0].as_py())
-    answer = np.unique(keys, return_inverse=True)[1]
-    answers, lengths = answers.sort_by("shard"), np.diff(tokens.offsets)
+    tokens = _Tokens.of(block)
+    keys, key = np.unique(tokens.bigrams(), return_inverse=True)
+    places = np.empty_like(keys)
+    places[_routes(block, keys, answers["shards"][0].as_py())[0]] = np.arange(len(keys))
+    answers, answer, lengths = answers.sort_by("shard"), places[key], np.diff(tokens.offsets)
     scores = {"doc_id": block["doc_ids"][0].values, "n_tokens": lengths}
-    for name, counts, own in zip(_MODELS, word_counts, (tokens.in_target, 1), strict=True):
-        together = arrays.unpack_varints(answers[name].combine_chunks())[0][answer]
-        seen = counts[tokens.ids]
-        alone = (seen - own + 1) / (counts.sum() - own + len(counts))
+    for name, counts, own in zip(_MODELS, kinds, (tokens.in_target, 1), strict=True):
+        together = _unpacked(answers, name)[answer]
+        seen = np.append(counts[:_FIRST_WORD], _unpacked(block, name))[tokens.numbers]
+        alone = (seen - own + 1) / (counts.sum() - own + size)
         chance = (together - own + smoothing * alone) / (np.roll(seen, 1) - own + smoothing)
         scores[f"{name}_loss"] = np.add.reduceat(-np.log2(chance), tokens.offsets[:-1]) / lengths
     return pa.table(scores)

@@ -5,17 +5,14 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.lm_scoring import MAX_VOCABULARY, cross_entropy_difference
+from tablewright.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import documents, lowered, texts_frame, words_of
 from tests.support import tuples
 
 
-def brute_force(rows, max_vocabulary):
+def brute_force(rows, least):
     docs = [(row[0], words_of(lowered(row[1])), row[2] == "bb") for row in rows]
     seen = Counter(word for _, words, in_target in docs if in_target for word in words)
-    least = 2
-    while sum(count >= least for count in seen.values()) > max_vocabulary:
-        least += 1
     size = 2 + sum(count >= least for count in seen.values())
 
     def bigrams(words):
@@ -38,12 +35,29 @@ def brute_force(rows, max_vocabulary):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("max_vocabulary", [MAX_VOCABULARY, 20])
-def test_scores_equal_those_of_plain_counting(spark, max_vocabulary):
+@pytest.mark.parametrize("min_count", [1, 2, 9])
+def test_scores_equal_those_of_plain_counting(spark, min_count):
     rows = [*documents(), documents()[4]]
     docs = texts_frame(spark, [*rows, (None, "no id", "bb")])
-    scores = cross_entropy_difference(docs, F.col("lang") == "bb", max_vocabulary=max_vocabulary)
-    assert tuples(scores) == [pytest.approx(row) for row in brute_force(rows, max_vocabulary)]
+    scores = cross_entropy_difference(docs, F.col("lang") == "bb", min_count=min_count)
+    assert tuples(scores) == [pytest.approx(row) for row in brute_force(rows, min_count)]
+
+
+def test_every_word_of_a_vocabulary_of_over_a_million_is_counted(spark):
+    size = (1 << 20) + 5
+    text = " ".join(f"w{number:x}" for number in range(size))
+    scores = cross_entropy_difference(texts_frame(spark, [(1, text), (2, text)]), F.lit(True))
+    # Every token and every bigram occurs once more than the one being scored.
+    alone = 2 / (2 * (size + 1) - 1 + size + 2)
+    loss = -math.log2((1 + 200 * alone) / (1 + 200))
+    assert tuples(scores) == [pytest.approx((i, size + 1, loss, loss, 0)) for i in (1, 2)]
+
+
+def test_blocks_without_any_word_are_scored(spark):
+    rows = [(1, None, "bb"), (2, " ", "aa"), (3, "a b a b c", "bb")]
+    docs = texts_frame(spark, rows[:2]).union(texts_frame(spark, rows[2:]))
+    scores = cross_entropy_difference(docs, F.col("lang") == "bb")
+    assert tuples(scores) == [pytest.approx(row) for row in brute_force(rows, 2)]
 
 
 def test_unlabelled_documents_of_the_targets_kind_score_lowest(spark):
