@@ -3,10 +3,11 @@
 Each language has an interpolated Kneser-Ney model. A text gets the language with the lowest
 cross-entropy per character. It is rejected if even that is above the language's limit.
 
-Limits are calibrated on labelled texts that the models have not seen. Read backwards, those texts
-have the language's characters but not its words, and stand for what should be rejected. The limit
-lies midway between the typical cross-entropies of the two kinds, and rises for short texts by the
-error that a mean over few characters has.
+Limits are calibrated on labelled texts that the models have not seen. A limit lies midway between
+the typical cross-entropy of the language's own texts and the lowest that stands for foreign text:
+that of another language's texts, of its own read backwards, or of its character frequencies alone.
+The last keeps the limit tight when no similar language is labelled. A limit rises for short texts
+by the error that a mean over few characters has.
 """
 
 from functools import partial
@@ -31,19 +32,23 @@ MAX_LANGUAGES = 1000
 _CALIBRATION_EVERY = 5
 _STANDARD_ERRORS = 3
 
+# Another label sets a language's limit only if this share of its own texts stays below it. A
+# closer one is a variant or a second name of the language, and does not stand for foreign text.
+_OWN_SHARE = 0.99
+
 
 class Language(NamedTuple):
     """A language's model, and its calibration in bits per character.
 
-    ``own`` and ``noise`` are the median cross-entropies of unseen texts read forwards and
-    backwards. ``spread`` is the deviation that one character adds. A language with too few texts
-    to calibrate has no limit.
+    ``own`` is the median cross-entropy of its unseen texts, and ``foreign`` that of the nearest
+    kind of foreign text. ``spread`` is the deviation that one character adds. A language with too
+    few texts to calibrate has no limit.
     """
 
     name: str
     model: list[kneser_ney.Level]
     own: float = 0.0
-    noise: float = 1e6
+    foreign: float = 1e6
     spread: float = 0.0
 
 
@@ -62,8 +67,8 @@ def train_languages(
     with scratch_scope(labelled.sparkSession):
         sample = stage(_sample(usable, texts_per_language))
         calibrates = F.col("rank") % _CALIBRATION_EVERY == 0
-        languages = _fit(sample.where(~calibrates), order, max_ngrams)
-        return _calibrate(languages, sample.where(calibrates))
+        languages, baselines = _fit(sample.where(~calibrates), order, max_ngrams)
+        return _calibrate(languages, baselines, sample.where(calibrates))
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
@@ -125,7 +130,8 @@ def _count_grams(batches: Batches, order: int) -> Batches:
                 )
 
 
-def _fit(sample: DataFrame, order: int, max_ngrams: int) -> list[Language]:
+def _fit(sample: DataFrame, order: int, max_ngrams: int) -> tuple[list[Language], dict[str, float]]:
+    """The languages without limits, and by name the entropy of their character frequencies."""
     names = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
     count = partial(_count_grams, order=order)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
@@ -137,37 +143,56 @@ def _fit(sample: DataFrame, order: int, max_ngrams: int) -> list[Language]:
         .where(F.col("rank") <= max_ngrams // max(len(names), 1))
         .toArrow()
     )
-    languages = []
+    languages, baselines = [], {}
     for name in names:
         own = counts.filter(pc.field("lang") == name)
         grams = arrays.flat_bytes(own["gram"].combine_chunks())[0].view(np.uint32)
         model = kneser_ney.fit(grams.reshape(-1, order), own["count"].to_numpy())
         languages.append(Language(name, model))
-    return languages
+        character = np.unique(grams[order - 1 :: order], return_inverse=True)[1]
+        seen = np.bincount(character, own["count"].to_numpy())
+        baselines[name] = np.average(np.log2(seen.sum() / seen), weights=seen)
+    return languages, baselines
 
 
 def _measure(batches: Batches, shared: Broadcast) -> Batches:
+    """Every text's cross-entropy under every model, and read backwards under its own."""
     for block in blocks(batches):
         texts = np.array([kneser_ney.normalize(text) for text in block.texts()], object)
-        names = block.rows["lang"].to_numpy(zero_copy_only=False)
-        for language in shared.value:
-            if len(own := texts[names == language.name]):
-                both = [*own, *(text[::-1] for text in own)]
-                entropies = kneser_ney.cross_entropies([language.model], both).reshape(2, -1)
-                columns = [pa.repeat(language.name, len(own)), list(map(len, own)), *entropies]
-                yield pa.record_batch(columns, ["lang", "length", "own", "noise"])
-
-
-def _calibrate(languages: list[Language], unseen: DataFrame) -> list[Language]:
+        names, lengths = block.rows["lang"].to_numpy(zero_copy_only=False), list(map(len, texts))
+        forwards = kneser_ney.cross_entropies([language.model for language in shared.value], texts)
+        for language, entropies in zip(shared.value, forwards, strict=True):
+            own, backwards = names == language.name, np.zeros(len(texts))
+            if turned := [text[::-1] for text in texts[own]]:
+                backwards[own] = kneser_ney.cross_entropies([language.model], turned)[0]
+            yield pa.record_batch(
+                {
+                    "model": pa.repeat(language.name, len(texts)),
+                    "lang": block.rows["lang"],
+                    "length": lengths,
+                    "entropy": entropies,
+                    "backwards": pa.array(backwards, mask=~own),
+                }
+            )
+
+
+def _calibrate(
+    languages: list[Language], baselines: dict[str, float], unseen: DataFrame
+) -> list[Language]:
     measure = partial(_measure, shared=unseen.sparkSession.sparkContext.broadcast(languages))
-    measured = in_tasks(unseen, measure, "lang string, length long, own double, noise double")
+    schema = "model string, lang string, length long, entropy double, backwards double"
+    measured, is_own = stage(in_tasks(unseen, measure, schema)), F.col("model") == F.col("lang")
+    medians = measured.where(~is_own).groupBy("model", "lang").agg(F.median("entropy").alias("mid"))
+    others = medians.toArrow().to_pandas()
     by_name = {language.name: language for language in languages}
-    for name, texts in measured.toArrow().to_pandas().groupby("lang"):
-        own, noise = texts["own"].median(), texts["noise"].median()
+    for name, texts in measured.where(is_own).toArrow().to_pandas().groupby("lang"):
+        own, high = texts["entropy"].quantile([0.5, _OWN_SHARE])
         # 1.4826 turns a median absolute deviation into a standard deviation.
-        spread = 1.4826 * ((texts["own"] - own).abs() * np.sqrt(texts["length"])).median()
-        if noise > own:
-            by_name[name] = by_name[name]._replace(own=own, noise=noise, spread=spread)
+        spread = 1.4826 * ((texts["entropy"] - own).abs() * np.sqrt(texts["length"])).median()
+        apart = others["mid"][(others["model"] == name) & ((own + others["mid"]) / 2 > high)]
+        kinds = [*apart, texts["backwards"].median(), baselines[name]]
+        if above := [entropy for entropy in kinds if entropy > own]:
+            by_name[name] = by_name[name]._replace(own=own, foreign=min(above), spread=spread)
     return list(by_name.values())
 
 
@@ -201,8 +226,8 @@ def _predict(languages: list[Language], texts: list[str]) -> tuple[np.ndarray, .
     entropies = kneser_ney.cross_entropies([language.model for language in languages], texts)
     lengths = np.maximum(np.fromiter(map(len, texts), np.int64), 1)
     best, entropy = entropies.argmin(axis=0), entropies.min(axis=0)
-    own, noise, spread = np.array([language[2:] for language in languages])[best].T
-    margin = (own + noise) / 2 + _STANDARD_ERRORS * spread / np.sqrt(lengths) - entropy
-    in_language = (1 + np.tanh(5 * margin / (noise - own))) / 2
+    own, foreign, spread = np.array([language[2:] for language in languages])[best].T
+    margin = (own + foreign) / 2 + _STANDARD_ERRORS * spread / np.sqrt(lengths) - entropy
+    in_language = (1 + np.tanh(5 * margin / (foreign - own))) / 2
     share = 1 / np.exp2((entropy - entropies) * lengths).sum(axis=0)
     return best, share * in_language, entropy, margin

@@ -71,6 +71,28 @@ def test_accepted_rows_keep_all_their_columns(spark, languages):
     assert accepted_documents(docs, languages).collect() == docs.where("doc_id = 1").collect()
 
 
+def accepted_shares(spark, label):
+    """By true language, the share of unseen documents accepted after training on ``label``."""
+    docs = read_table(spark, data_folder("sf0.01"), "documents")
+    unseen = F.col("doc_id") % 3 == 0
+    trained = train_languages(docs.where(~unseen).withColumn("lang", label))
+    found = identify_languages(docs.where(unseen), trained).join(docs, "doc_id")
+    return dict(tuples(found.groupBy("lang").agg(F.avg((~F.col("rejected")).cast("int")))))
+
+
+@pytest.mark.parametrize("left_out", ["en", "de", "es", "fr", "en de fr"])
+def test_unlearned_languages_of_the_same_script_are_rejected(spark, left_out):
+    unlearned = left_out.split()
+    shares = accepted_shares(spark, F.when(~F.col("lang").isin(unlearned), F.col("lang")))
+    assert max(shares.pop(lang) for lang in unlearned) < 0.05
+    assert min(shares.values()) > 0.95
+
+
+def test_two_labels_for_one_language_do_not_reject_it(spark):
+    label = F.concat("lang", (F.col("doc_id") % 2).cast("string"))
+    assert min(accepted_shares(spark, label).values()) > 0.95
+
+
 def test_held_out_documents_are_identified(spark):
     folder = data_folder("sf0.01")
     docs = read_table(spark, folder, "documents")
