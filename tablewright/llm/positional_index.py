@@ -4,29 +4,32 @@ The index is partitioned by document. It is a Parquet table with one row per seg
 megabytes of text, which holds the segment's terms and each term's list of positions. Building and
 searching it need no shuffle, and a frequent word is no hot key.
 
+The searched items are never in one place either. Tasks turn them into blocks of phrases, which they
+store in the shared scratch folder, and a searching task holds one such block at a time.
+
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z counting as a-z.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.runtime import write_table
+from tablewright.llm.runtime import SharedFolder, write_table
 from tablewright.llm.texts import ALPHANUMERIC, Block, blocks, texts_of, total_bytes
-from tablewright.operators.reshape import stack
+from tablewright.sources.scratch import scratch_path
 from tablewright.sources.tasks import Batches, in_tasks
 
 SEGMENT_BYTES = 4 << 20
 
-# The most text of search items, besides one long item, that goes into one broadcast.
+# The most text of search items, besides one long item, that goes into one block of phrases.
 ITEM_BLOCK_BYTES = 4 << 20
 
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -58,34 +61,16 @@ def find_matches(
     An item's phrases are all its ``window`` consecutive words, or all its words if it has fewer.
     A match has a phrase's words in order, with at most ``slop`` other words between them in all.
     Returns ``doc_id``, ``item_id`` as text, and the words from ``start`` up to ``end`` that
-    overlapping matches cover. The items are searched for in blocks of bounded size.
+    overlapping matches cover. The items are searched for in blocks of bounded size, which are
+    scratch files: the result must not outlive the enclosing ``scratch_scope``.
     """
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = items.where(F.col("text").isNotNull())
-    # Partitions are fetched one at a time, so none may be much larger than a block.
     spread = items.repartition(total_bytes(items) // block_bytes + 1)
-    searches = []
-    for block in _item_blocks(spread, block_bytes):
-        phrases = index.sparkSession.sparkContext.broadcast(_Phrases.of(block, window))
-        search = partial(_search_segments, shared=phrases, slop=slop)
-        searches.append(in_tasks(index, search, _MATCH))
-    return stack(searches)
-
-
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[Block]:
-    def block(rows: list[tuple[str | None, bytes]]) -> Block:
-        ids, texts = [row[0] for row in rows], [row[1] for row in rows]
-        offsets = arrays.offsets_of(np.fromiter(map(len, texts), np.int64))
-        return Block(pa.record_batch({"id": pa.array(ids, pa.string())}), b"".join(texts), offsets)
-
-    held, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if size >= block_bytes:
-            yield block(held)
-            held, size = [], 0
-        held.append((item_id, text.encode()))
-        size += len(held[-1][1]) + 1
-    yield block(held)
+    folder = SharedFolder.at(index.sparkSession, scratch_path(index.sparkSession, "phrases"))
+    store = partial(_store_phrases, folder=folder, window=window, block_bytes=block_bytes)
+    files = [row["file"] for row in in_tasks(spread, store, "file string").collect()]
+    return in_tasks(index, partial(_search_blocks, folder=folder, files=files, slop=slop), _MATCH)
 
 
 def _coded_words(block: Block) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
@@ -112,7 +97,34 @@ class _Phrases(NamedTuple):
         counts = np.maximum(sizes - window + 1, sizes > 0)
         items = np.repeat(np.arange(len(sizes)), counts)
         starts = arrays.ranges(offsets[:-1], counts)
-        return cls(block.rows["id"], terms, words, items, starts, np.minimum(sizes, window)[items])
+        lengths = np.minimum(sizes, window)[items]
+        return cls(block.rows["item_id"], terms, words, items, starts, lengths)
+
+    @classmethod
+    def read(cls, folder: SharedFolder, name: str) -> "_Phrases":
+        with folder.open(name) as file:
+            stored = pa.ipc.open_stream(file).read_next_batch()
+        item_ids, terms, *numbers = (column.flatten() for column in stored.columns)
+        return cls(item_ids, terms, *(column.to_numpy() for column in numbers))
+
+    def write(self, folder: SharedFolder, name: str) -> None:
+        lists = [arrays.as_lists(values, np.array([0, len(values)])) for values in self]
+        stored = pa.record_batch(lists, list(self._fields))
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with (
+            folder.create(name) as file,
+            pa.ipc.new_stream(file, stored.schema, options=options) as writer,
+        ):
+            writer.write_batch(stored)
+
+
+def _store_phrases(
+    batches: Batches, folder: SharedFolder, window: int, block_bytes: int
+) -> Batches:
+    for block in blocks(batches, block_bytes):
+        name = f"{uuid4().hex}.arrow"
+        _Phrases.of(block, window).write(folder, name)
+        yield pa.record_batch({"file": [name]})
 
 
 def _index_segments(batches: Batches, segment_bytes: int) -> Batches:
@@ -195,9 +207,14 @@ def _occurrences(
         yield rows, starts, ends
 
 
-def _search_segments(batches: Batches, shared: Broadcast, slop: int) -> Batches:
-    phrases = shared.value
-    for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+def _search_blocks(batches: Batches, folder: SharedFolder, files: list[str], slop: int) -> Batches:
+    for segments in batches:
+        for name in files:
+            yield from _search_segments(segments, _Phrases.read(folder, name), slop)
+
+
+def _search_segments(segments: pa.RecordBatch, phrases: _Phrases, slop: int) -> Batches:
+    for segment in (segments.slice(row, 1) for row in range(len(segments))):
         postings = _Postings(segment, phrases.terms)
         absent = arrays.offsets_of(postings.frequencies[phrases.words] == 0)
         possible = absent[phrases.starts + phrases.lengths] == absent[phrases.starts]

@@ -6,7 +6,7 @@ from tablewright.llm.decontamination import contamination
 from tablewright.llm.positional_index import build_index, find_matches
 from tablewright.llm.tables import SCHEMAS
 from tests.llm.corpus import texts_frame
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 def brute_force(rows, items, window, slop):
@@ -41,6 +41,21 @@ def test_matches_are_exact_across_segments_and_blocks_of_items(spark, tmp_path,
     assert hits == brute_force(rows, items, 4, slop)
 
 
+def test_items_are_neither_fetched_nor_broadcast(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        pytest.fail("The items must stay in the tasks.")
+
+    rows = [(1, "so item7 is here"), (2, "item31 is here item2 is not")]
+    index = build_index(texts_frame(spark, rows), str(tmp_path / "index"))
+    texts = [*(f"item{number} is here" for number in range(40)), "." * 200, ""]
+    items = frame(spark, SCHEMAS["benchmark"], list(enumerate(texts)))
+    monkeypatch.setattr(type(items), "toLocalIterator", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    matches = find_matches(index, items, block_bytes=100)
+    assert plan_of(matches).count("+- Scan parquet") == 1
+    assert tuples(matches) == [(1, "7", 1, 4), (2, "31", 0, 3)]
+
+
 def test_a_twentieth_of_the_words_contaminates_and_odd_ids_are_handled(spark):
     rows = [(1, "hit " + "w " * 19), (2, "hit " + "w " * 20), (3, "x"), (3, "x"), (None, "hit")]
     items = frame(spark, SCHEMAS["benchmark"], [(7, "HIT"), (None, "x")])
