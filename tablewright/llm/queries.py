@@ -10,9 +10,13 @@ from tablewright.llm.language_id import identify_languages, train_languages
 from tablewright.llm.lm_scoring import cross_entropy_difference
 from tablewright.llm.mixing import mix_sources, rotating_weights
 from tablewright.llm.near_dedup import near_duplicate_groups
+from tablewright.llm.packing import pack_documents
+from tablewright.llm.periodic_runs import collapse_periodic_runs
+from tablewright.llm.runtime import stage, stage_result
 from tablewright.llm.substring_dedup import remove_repeated_passages
 from tablewright.llm.suffix_dedup import remove_repeated_bytes
 from tablewright.llm.tables import read_table, tokenizer_file
+from tablewright.llm.token_alignment import align_tokens, link_statistics, written_groups
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.operators.lookups import broadcast_if_few
 from tablewright.sources.scratch import scratch_path
@@ -20,6 +24,10 @@ from tablewright.sources.scratch import scratch_path
 SOURCE_WEIGHTS = rotating_weights(1, 2, 3)
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+PACKED_END_ID = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+_RUN = ("start", "length", "period")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +121,44 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs, its longest one (the earliest of a tie), and what remains."""
+    runs = F.col("runs")
+    place = F.array_position(runs["length"], F.array_max(runs["length"])).cast("int")
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", *(run[n] for n in _RUN)))
+    report = collapse_periodic_runs(docs).withColumn("longest", F.get(runs, place - 1))
+    return stage(
+        report.select(
+            "doc_id",
+            F.size(runs).cast("long").alias("n_runs"),
+            *(f"longest.{name}" for name in _RUN),
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+
+    def build() -> DataFrame:
+        docs = read_table(spark, folder, "documents")
+        aligned = align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))
+        digest = F.when(F.octet_length("groups") > 0, F.sha2("groups", 256)).otherwise("")
+        digests = written_groups(aligned).select("row", digest.alias("groups_sha256"))
+        return link_statistics(aligned).join(digests, "row").drop("row")
+
+    return stage_result(spark, build)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    docs = read_table(spark, folder, "documents")
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), PACKED_END_ID, capacity=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

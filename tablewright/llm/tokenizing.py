@@ -31,7 +31,7 @@ class Encoder:
         return _ids(self._tokenizer, block.texts())
 
 
-class _KnownWords:
+class KnownWords:
     """A bounded cache of words and their ids, in a fifth of the memory that a dict would take."""
 
     def __init__(self) -> None:
@@ -71,7 +71,7 @@ class WordEncoder(Encoder):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        self._known = _KnownWords()
+        self._known = KnownWords()
         self._model = Tokenizer(tokenizer.model)
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]

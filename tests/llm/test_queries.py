@@ -18,6 +18,8 @@ WITHOUT_SQL = [
     queries.repeated_bytes,
     queries.document_languages,
     queries.source_mix,
+    queries.tokenizer_alignment,
+    queries.packed_sequences,
 ]
 
 
