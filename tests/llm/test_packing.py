@@ -76,8 +76,10 @@ def test_many_small_partitions_leave_one_short_sequence_and_few_cuts(spark):
     docs = texts_frame(spark, rows, partitions=24)
     pieces = pack_documents(docs, tokenizer_file(queries.TOKENIZER), 1, capacity=64, slack=0)
     tokens = sum(len(text) // 2 + 1 for _, text in rows)
-    assert pieces.select("sequence_id").distinct().count() == -(-tokens // 64)
-    assert pieces.count() < 1.03 * len(rows)
+    sequences = pieces.select("sequence_id").distinct().count()
+    assert sequences == -(-tokens // 64)
+    # Laying the documents end to end is just as tight, but cuts one for nearly every sequence.
+    assert pieces.count() - len(rows) < sequences / 5
 
 
 def test_sequences_are_their_pieces_in_order_and_padded_unless_a_power_of_two(spark):
