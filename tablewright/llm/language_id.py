@@ -7,7 +7,8 @@ Limits are calibrated on labelled texts that the models have not seen. A limit l
 the typical cross-entropy of the language's own texts and the lowest that stands for foreign text:
 that of another language's texts, of its own read backwards, or of its character frequencies alone.
 The last keeps the limit tight when no similar language is labelled. A limit rises for short texts
-by the error that a mean over few characters has.
+by the error that a mean over few characters has. A language with too few texts to calibrate takes
+the typical limit of the others, so one mistyped label cannot let every unknown text through.
 """
 
 from functools import partial
@@ -27,7 +28,10 @@ from tablewright.sources.scratch import scratch_scope
 from tablewright.sources.tasks import Batches, in_tasks
 
 UNDETERMINED = "und"
+
+# Training fails beyond these, which bound what is collected and broadcast.
 MAX_LANGUAGES = 1000
+MAX_NGRAMS = 1 << 23
 
 _CALIBRATION_EVERY = 5
 _STANDARD_ERRORS = 3
@@ -36,30 +40,32 @@ _STANDARD_ERRORS = 3
 # closer one is a variant or a second name of the language, and does not stand for foreign text.
 _OWN_SHARE = 0.99
 
+# The least that a character costs if a model has never seen it.
+_UNSEEN_BITS = 20.0
+
 
 class Language(NamedTuple):
     """A language's model, and its calibration in bits per character.
 
     ``own`` is the median cross-entropy of its unseen texts, and ``foreign`` that of the nearest
-    kind of foreign text. ``spread`` is the deviation that one character adds. A language with too
-    few texts to calibrate has no limit.
+    kind of foreign text. ``spread`` is the deviation that one character adds.
     """
 
     name: str
     model: list[kneser_ney.Level]
-    own: float = 0.0
-    foreign: float = 1e6
-    spread: float = 0.0
+    own: float
+    foreign: float
+    spread: float
 
 
 def train_languages(
-    labelled: DataFrame, order: int = 4, texts_per_language: int = 1000, max_ngrams: int = 1 << 21
+    labelled: DataFrame, order: int = 4, texts_per_language: int = 1000
 ) -> list[Language]:
     """Learn every non-null ``lang`` from the ``text`` of a bounded sample of its rows.
 
     The sample is at most ``texts_per_language`` distinct whole texts, chosen by their hash, of
-    which a fifth calibrates. The languages share ``max_ngrams`` equally and keep their most
-    frequent n-grams, which bounds what is broadcast. Texts without a letter teach nothing.
+    which a fifth calibrates. Every n-gram of the rest is kept. Texts without a letter teach
+    nothing. If no language has five texts, only texts in an unknown script will be rejected.
     """
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -67,8 +73,7 @@ def train_languages(
     with scratch_scope(labelled.sparkSession):
         sample = stage(_sample(usable, texts_per_language))
         calibrates = F.col("rank") % _CALIBRATION_EVERY == 0
-        languages, baselines = _fit(sample.where(~calibrates), order, max_ngrams)
-        return _calibrate(languages, baselines, sample.where(calibrates))
+        return _calibrate(_fit(sample.where(~calibrates), order), sample.where(calibrates))
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
@@ -130,29 +135,27 @@ def _count_grams(batches: Batches, order: int) -> Batches:
                 )
 
 
-def _fit(sample: DataFrame, order: int, max_ngrams: int) -> tuple[list[Language], dict[str, float]]:
-    """The languages without limits, and by name the entropy of their character frequencies."""
-    names = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
-    count = partial(_count_grams, order=order)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
+def _fit(sample: DataFrame, order: int) -> list[Language]:
+    """The languages, each with the entropy of its character frequencies standing in for ``own``."""
     counts = (
-        in_tasks(sample, count, "lang string, gram binary, count long")
+        in_tasks(sample, partial(_count_grams, order=order), "lang string, gram binary, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= max_ngrams // max(len(names), 1))
+        .limit(MAX_NGRAMS + 1)
         .toArrow()
     )
-    languages, baselines = [], {}
-    for name in names:
+    if len(counts) > MAX_NGRAMS:
+        raise ValueError(f"More than {MAX_NGRAMS} n-grams: lower texts_per_language or the order.")
+    languages = []
+    for name in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.field("lang") == name)
         grams = arrays.flat_bytes(own["gram"].combine_chunks())[0].view(np.uint32)
         model = kneser_ney.fit(grams.reshape(-1, order), own["count"].to_numpy())
-        languages.append(Language(name, model))
         character = np.unique(grams[order - 1 :: order], return_inverse=True)[1]
         seen = np.bincount(character, own["count"].to_numpy())
-        baselines[name] = np.average(np.log2(seen.sum() / seen), weights=seen)
-    return languages, baselines
+        baseline = np.average(np.log2(seen.sum() / seen), weights=seen)
+        languages.append(Language(name, model, baseline, _UNSEEN_BITS, spread=0.0))
+    return languages
 
 
 def _measure(batches: Batches, shared: Broadcast) -> Batches:
@@ -176,24 +179,28 @@ def _measure(batches: Batches, shared: Broadcast) -> Batches:
             )
 
 
-def _calibrate(
-    languages: list[Language], baselines: dict[str, float], unseen: DataFrame
-) -> list[Language]:
-    measure = partial(_measure, shared=unseen.sparkSession.sparkContext.broadcast(languages))
+def _calibrate(languages: list[Language], unseen: DataFrame) -> list[Language]:
+    shared = unseen.sparkSession.sparkContext.broadcast(languages)
     schema = "model string, lang string, length long, entropy double, backwards double"
-    measured, is_own = stage(in_tasks(unseen, measure, schema)), F.col("model") == F.col("lang")
+    measured = stage(in_tasks(unseen, partial(_measure, shared=shared), schema))
+    shared.destroy()
+    is_own = F.col("model") == F.col("lang")
     medians = measured.where(~is_own).groupBy("model", "lang").agg(F.median("entropy").alias("mid"))
     others = medians.toArrow().to_pandas()
-    by_name = {language.name: language for language in languages}
+    baselines, limits = {language.name: language.own for language in languages}, {}
     for name, texts in measured.where(is_own).toArrow().to_pandas().groupby("lang"):
         own, high = texts["entropy"].quantile([0.5, _OWN_SHARE])
         # 1.4826 turns a median absolute deviation into a standard deviation.
         spread = 1.4826 * ((texts["entropy"] - own).abs() * np.sqrt(texts["length"])).median()
         apart = others["mid"][(others["model"] == name) & ((own + others["mid"]) / 2 > high)]
         kinds = [*apart, texts["backwards"].median(), baselines[name]]
-        if above := [entropy for entropy in kinds if entropy > own]:
-            by_name[name] = by_name[name]._replace(own=own, foreign=min(above), spread=spread)
-    return list(by_name.values())
+        # A model that does no better than character frequencies has too few texts to go by.
+        if own < baselines[name]:
+            limits[name] = own, min(entropy for entropy in kinds if entropy > own), spread
+    if not limits:
+        return languages
+    pooled = np.median(list(limits.values()), axis=0)
+    return [Language(name, model, *limits.get(name, pooled)) for name, model, *_ in languages]
 
 
 def _with_predictions(texts: DataFrame, languages: list[Language], keep: list[str]) -> DataFrame:

@@ -1,14 +1,16 @@
+import math
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import kneser_ney, queries
+from tablewright.llm import kneser_ney, language_id, queries
 from tablewright.llm.language_id import accepted_documents, identify_languages, train_languages
 from tablewright.llm.tables import read_table
-from tests.llm.corpus import SYLLABLES, documents, prose, texts_frame
+from tests.llm.corpus import SYLLABLES, documents, prose, texts_frame, write_tables
 from tests.support import data_folder, tuples
 
 
@@ -100,3 +102,42 @@ def test_held_out_documents_are_identified(spark):
     shares = [F.col("lang") == F.col("lang_pred"), ~F.col("rejected")]
     right, accepted = held_out.agg(*(F.avg(flag.cast("int")) for flag in shares)).first()
     assert right > 0.95 and accepted > 0.9
+
+
+@pytest.mark.parametrize("texts", [1, 5])
+@pytest.mark.parametrize("others", [documents(), []], ids=["beside others", "alone"])
+def test_a_rare_label_does_not_let_unknown_scripts_through(spark, others, texts):
+    words = ["ciao a tutti", "grazie", "buona sera", "prego", "xyzzy"][:texts]
+    rare = [(9000 + number, text, "it") for number, text in enumerate(words)]
+    trained = train_languages(texts_frame(spark, [*others, *rare]), texts_per_language=25)
+    unknown = texts_frame(spark, [(1, "Ξεσκεπάζω την ψυχοφθόρα βδελυγμία"), (2, "مرحبا بالعالم")])
+    assert tuples(identify_languages(unknown, trained), "rejected") == [(True,), (True,)]
+
+
+def test_too_many_ngrams_fail_the_training_instead_of_being_dropped(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_NGRAMS", 5)
+    with pytest.raises(ValueError, match="n-grams"):
+        train_languages(texts_frame(spark, [(1, "kalo mine", "aa")]))
+
+
+def test_the_query_picks_the_least_plain_cross_entropy_and_the_first_of_a_tie(spark, tmp_path):
+    def grams(text):
+        return [("\0" * 3 + text)[start : start + 4] for start in range(len(text))]
+
+    rng = random.Random(1)
+    taught = {lang: prose(rng, 12, lang) for lang in SYLLABLES}
+    taught["ab"] = taught["aa"]
+    held_out = [doc_id for doc_id in range(60) if crc32(str(doc_id).encode()) % 5 == 0]
+    teaching = zip(sorted(set(range(60)) - set(held_out)), taught.values(), taught, strict=False)
+    asked = [(doc_id, prose(rng, 3, rng.choice([*SYLLABLES])), "zz") for doc_id in held_out]
+    rows = [(*row, None, None) for row in [*teaching, *asked]]
+    expected = []
+    for doc_id, text, *_ in sorted(rows):
+        losses = {
+            lang: [-math.log2(plain_probability(Counter(grams(own)), g)) for g in grams(text)]
+            for lang, own in taught.items()
+        }
+        loss, lang = min((np.mean(each), lang) for lang, each in losses.items())
+        expected.append((doc_id, doc_id in held_out, lang, pytest.approx(loss, abs=1e-5)))
+    found = queries.document_languages(spark, write_tables(spark, tmp_path, documents=rows))
+    assert tuples(found, "doc_id", "held_out", "lang_pred", "cross_entropy") == expected
