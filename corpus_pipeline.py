@@ -1,12 +1,14 @@
 """From raw documents to token files: identify, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows of ``documents``. To run them all:
+tables. All but the last return rows of ``documents``, with any further columns whatever their
+names. Every stage reads texts of any length whole, and passes an empty table on. To run them all:
 
     spark-submit corpus_pipeline.py INPUTS TOKEN_FOLDER
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,11 @@ from tablewright.operators.lookups import broadcast_if_few
 from tablewright.session import build_session
 from tablewright.sources.scratch import Passes, scratch_path
 
-# The session setting that names a folder for the token files. Without it, they are scratch files.
+# Session settings. Without them, the token files are scratch files in the order of the ids, and the
+# languages are learned from the documents' own labels.
 TARGET = "spark.tablewright.tokenFolder"
+SHUFFLE_SEED = "spark.tablewright.shuffleSeed"
+LANGUAGE_EXAMPLES = "spark.tablewright.languageExamples"
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -31,33 +36,53 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without an id or a letter, and those that fit no labelled language."""
-    return accepted_documents(docs, train_languages(docs))
+    """Drop documents without an id or a letter, and those that fit no labelled language.
+
+    Repeated rows stay or go together, and a tie is judged by the language that sorts first. If no
+    text has a label, none can be told to be foreign: the stage warns, and keeps all with a letter.
+    """
+    examples = spark.conf.get(LANGUAGE_EXAMPLES, None)
+    if languages := train_languages(spark.read.parquet(examples) if examples else docs):
+        return accepted_documents(docs, languages)
+    logging.getLogger(__name__).warning("No language is labelled. Set %s.", LANGUAGE_EXAMPLES)
+    return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. Texts without words all stay.
+    """Keep the least id of each group of near copies. Texts that are null or have no words stay.
 
-    A document is known by its id, so rows that share one stay or go together.
+    A document is known by its id, so rows that share one stay or go together. Rows without one
+    stay.
     """
     groups = near_duplicate_groups(docs)
     return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth of their words in benchmark passages. Null texts stay."""
+    """Drop documents with a twentieth of their words, or more, in benchmark passages.
+
+    Rows with a null text or id stay, and rows that share an id stay or go together.
+    """
     report = contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, report.where("contaminated"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, from never to three times."""
+    """Return each document as often as the mix takes it, from never to three times.
+
+    A null source is a source, and a null text has no words. Repeated rows are taken equally often,
+    and rows without an id never.
+    """
     return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, to token files, and list them as read back."""
-    return written_tokens(docs, spark.conf.get(TARGET, None) or scratch_path(spark, "tokens"))
+    """Write every row that has an id, repeats too, to token files, and list them as read back.
+
+    A null or empty text is just the end id. A shuffle seed puts a document's repeats apart.
+    """
+    target, seed = spark.conf.get(TARGET, None), spark.conf.get(SHUFFLE_SEED, None)
+    return written_tokens(docs, target or scratch_path(spark, "tokens"), seed and int(seed))
 
 
 STAGES = [
@@ -86,8 +111,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into token files for training.")
     parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="a new folder for the token files")
-    arguments = parser.parse_args()
-    written = run(build_session(settings={TARGET: arguments.target}), arguments.inputs)
+    parser.add_argument("--seed", help="write the documents in a random order with this seed")
+    parser.add_argument("--languages", help="a Parquet table of text and lang to learn from")
+    given = parser.parse_args()
+    settings = {TARGET: given.target, SHUFFLE_SEED: given.seed, LANGUAGE_EXAMPLES: given.languages}
+    spark = build_session(settings={name: value for name, value in settings.items() if value})
+    written = run(spark, given.inputs)
     written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 

@@ -5,8 +5,8 @@ beginning of a longer one. Every turn gets a rolling hash of the conversation up
 conversation whose last hash occurs inside another conversation is such a snapshot, and an
 anti-join drops it. Only hashes are shuffled for this; texts move once, to be rendered.
 
-No step holds a whole conversation in one task. Turns are grouped into parts by their number, and
-sums are carried from part to part.
+Hashing never holds a whole conversation in one task. Turns are grouped into stretches by their
+number, and sums are carried from stretch to stretch.
 """
 
 from typing import NamedTuple
@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.runtime import stage, stage_result
+from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.reshape import stack
 
-TURNS_PER_PART = 4096
+_NUMBERS_PER_STRETCH = 4096
 
+_TURN = ["conv_id", "turn", "first_hash", "second_hash"]
+_STRETCH = ["conv_id", "stretch"]
 _PART = ["conv_id", "part"]
 _PREFIX = ["position", "high", "low"]
 
@@ -32,15 +36,18 @@ class Template(NamedTuple):
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: Template = Template(), turns_per_row: int | None = None
 ) -> DataFrame:
     """Render the conversations that are not the beginning of a longer one.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are compared by their
     roles and texts in order, through 128-bit hashes. Of equal ones the least ``conv_id`` stays.
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the start and
-    length, in characters from 0, of each message of the trained role with its closing. ``part`` is
-    ``turn // turns_per_part``, so all but enormous conversations are one row.
+    length, in characters from 0, of each message of the trained role with its closing.
+
+    A conversation is one row, part 0, however its turns are numbered. Give ``turns_per_row`` where
+    one may outgrow a task: a further part then begins after every so many turns, or one turn later
+    if that keeps a message of the trained role with the one before it.
 
     A null text is empty, a null role is "unknown" and a null turn is turn 0. Turns that tie are
     ordered by a hash of their content, and repeated rows count once. Rows without a ``conv_id``
@@ -52,40 +59,48 @@ def format_conversations(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(turn / turns_per_part).alias("part"),
         turn.alias("turn"),
         F.xxhash64(F.lit(1), role, text).alias("first_hash"),
         F.xxhash64(F.lit(2), role, text).alias("second_hash"),
         role.alias("role"),
         text.alias("text"),
     )
-    hashes = messages.drop("role", "text")
-    dropped = stage_result(turns.sparkSession, lambda: _superseded_parts(hashes))
-    return _render(messages.join(dropped, _PART, "anti"), template)
+    hashes = messages.select(*_TURN, (F.col("role") == template.trained_role).alias("trained"))
+    fates = stage_result(turns.sparkSession, lambda: _fates(hashes, turns_per_row))
+    later = stage(fates.where(F.col("turn").isNotNull()))
+    parted = look_up(messages, Lookup(later, _TURN)).fillna(0, ["part"])
+    return _render(parted.join(fates.where(F.col("turn").isNull()), _PART, "anti"), template)
 
 
 def _running_sums(rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
     """Add, for each term, its sum over the conversation up to and including each turn."""
-    earlier = Window.partitionBy("conv_id").orderBy("part")
+    earlier = Window.partitionBy("conv_id").orderBy("stretch")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
     carries = (
-        rows.groupBy(*_PART)
+        rows.groupBy(*_STRETCH)
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .select(*_PART, F.struct(*(F.sum(n).over(earlier).alias(n) for n in terms)).alias("carry"))
+        .select(*_STRETCH, carry.alias("carry"))
     )
-    so_far = Window.partitionBy(*_PART).orderBy("turn", "first_hash", "second_hash")
+    so_far = Window.partitionBy(*_STRETCH).orderBy("turn", "first_hash", "second_hash")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {
         name: F.sum(term).over(so_far) + F.zeroifnull(F.col("carry")[name])
         for name, term in terms.items()
     }
-    return rows.join(carries, _PART).withColumns(sums).drop("carry")
+    return rows.join(carries, _STRETCH).withColumns(sums).drop("carry")
+
 
+def _fates(hashes: DataFrame, turns_per_row: int | None) -> DataFrame:
+    """The turns beyond part 0 with their ``part`` and, without a turn, the parts to leave out.
 
-def _superseded_parts(hashes: DataFrame) -> DataFrame:
-    """The parts of the conversations that begin a longer one or repeat one of a lesser id."""
-    distinct = hashes.repartition(*_PART).distinct()
-    numbered = stage(_running_sums(distinct, {"position": F.lit(1)}))
+    Those are the parts of conversations that begin a longer one or repeat one of a lesser id.
+    """
+    stretches = hashes.withColumn("stretch", F.floor(F.col("turn") / _NUMBERS_PER_STRETCH))
+    before = F.greatest(F.col("position") - 1 - F.col("trained").cast("int"), F.lit(0))
+    part = F.floor(before / turns_per_row) if turns_per_row else F.lit(0).cast("long")
+    counted = _running_sums(stretches.repartition(*_STRETCH).distinct(), {"position": F.lit(1)})
+    numbered = stage(counted.withColumn("part", part))
     terms = {
         name: F.xxhash64("position", content).cast("decimal(20, 0)")
         for name, content in (("high", "first_hash"), ("low", "second_hash"))
@@ -104,7 +119,8 @@ def _superseded_parts(hashes: DataFrame) -> DataFrame:
         .agg(F.min("conv_id").alias("conv_id"))
         .join(continued.where(F.col("position") > 0).distinct(), _PREFIX, "anti")
     )
-    return prefixes.select(*_PART).distinct().join(maximal, "conv_id", "anti")
+    superseded = prefixes.select(*_PART).distinct().join(maximal, "conv_id", "anti")
+    return stack([numbered.where(F.col("part") > 0).select(*_TURN, "part"), superseded])
 
 
 def _render(messages: DataFrame, template: Template) -> DataFrame:

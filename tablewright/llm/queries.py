@@ -38,8 +38,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """The conversations that no longer one continues, rendered for training."""
-    return format_conversations(read_table(spark, folder, "conversations"))
+    """The conversations that no longer one continues, rendered for training.
+
+    One of more than 4,096 turns continues in further rows, as no row or task could hold any length.
+    """
+    return format_conversations(read_table(spark, folder, "conversations"), turns_per_row=4096)
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +62,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return written_tokens(read_table(spark, folder, "documents"), scratch_path(spark, "tokens"))
 
 
-def written_tokens(docs: DataFrame, target: str) -> DataFrame:
+def written_tokens(docs: DataFrame, target: str, seed: int | None = None) -> DataFrame:
     """Write the documents' token files to ``target``, and list what they hold."""
-    write_token_files(docs, target, tokenizer_file(TOKENIZER), END_ID)
+    write_token_files(docs, target, tokenizer_file(TOKENIZER), END_ID, seed=seed)
     stored = read_token_files(docs.sparkSession, target)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

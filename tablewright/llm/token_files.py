@@ -64,10 +64,16 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, ids_per_file: int = IDS_PER_FILE
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    ids_per_file: int = IDS_PER_FILE,
+    seed: int | None = None,
 ) -> None:
     """Encode every text, follow it with ``end_id``, and write all ids in ``doc_id`` order.
 
+    With a ``seed``, the order is random instead, and the same for the same stored ``docs``.
     ``folder`` must not hold a manifest yet, and every executor must see ``tokenizer_file``.
 
     A null or empty text is just the end id. Texts of any length are encoded whole. Rows without an
@@ -84,7 +90,8 @@ def write_token_files(
         end_id=end_id,
         ids_per_file=ids_per_file,
     )
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = texts_of(docs).withColumn("rank", F.col("doc_id") if seed is None else F.rand(seed))
+    ordered = texts.repartitionByRange("rank").sortWithinPartitions("rank", "text")
     schema = "file string, place long, n_documents long, n_tokens long"
     with scratch_scope(spark):
         written = stage(in_tasks(ordered, write, schema)).withColumn("corpus", F.lit(0))

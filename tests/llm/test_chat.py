@@ -1,9 +1,12 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import queries
 from tablewright.llm.chat import Template, format_conversations
 from tablewright.llm.tables import SCHEMAS
-from tests.llm.corpus import CLASHING
+from tests.llm.corpus import CLASHING, write_tables
 from tests.support import frame, tuples
 
 PLAIN = Template("<", ">", ";")
@@ -22,8 +25,8 @@ def turns_of(spark, conversations, *more_rows):
     return turns.withColumns({name: F.lit("clash") for name in CLASHING})
 
 
-@pytest.mark.parametrize("turns_per_part", [4096, 2])
-def test_only_maximal_conversations_are_rendered(spark, as_if_large, turns_per_part):
+@pytest.mark.parametrize("turns_per_row", [None, 2])
+def test_only_maximal_conversations_are_rendered(spark, as_if_large, turns_per_row):
     conversations = {
         1: [HI],
         2: [HI, HELLO],
@@ -37,7 +40,7 @@ def test_only_maximal_conversations_are_rendered(spark, as_if_large, turns_per_p
     numbered_otherwise = [(9, 11, *HI), (9, 20, *HELLO), (9, 21, *WHY)]
     turns = turns_of(spark, conversations, *numbered_otherwise)
     rendered = {}
-    for conv_id, _, _, text, _ in tuples(format_conversations(turns, PLAIN, turns_per_part)):
+    for conv_id, _, _, text, _ in tuples(format_conversations(turns, PLAIN, turns_per_row)):
         rendered[conv_id] = rendered.get(conv_id, "") + text
     assert rendered == {
         conv_id: "".join(f"<{role}>{text};" for role, text in conversations[conv_id])
@@ -59,3 +62,27 @@ def test_nulls_ties_and_repeated_rows_have_defined_results(spark):
     rendered = dict(tuples(format_conversations(turns, PLAIN), "conv_id", "text"))
     assert rendered.pop(3) in ("<user>why;<assistant>héllo;", "<assistant>héllo;<user>why;")
     assert rendered == {1: "<user>hi;<assistant>héllo;", 2: "<unknown>;"}
+
+
+def test_rows_count_turns_and_keep_a_reply_with_its_prompt(spark):
+    messages = [("system", "go"), HI, HELLO, WHY, HELLO, HI]
+    numbers = [0, 4095, 4096, 10_000, 20_000, 2**40]
+    turns = turns_of(spark, {}, *((1, n, *said) for n, said in zip(numbers, messages, strict=True)))
+    assert tuples(format_conversations(turns), "part", "n_turns") == [(0, 6)]
+    split = format_conversations(turns, turns_per_row=2)
+    assert tuples(split, "part", "n_turns") == [(0, 3), (1, 2), (2, 1)]
+
+
+def test_the_query_collapses_snapshots_as_comparing_all_conversations_does(spark, tmp_path):
+    rng = random.Random(5)
+    chats = [rng.choices([HI, HELLO, WHY], k=rng.randint(1, 7)) for _ in range(40)]
+    logged = [chat[:end] for chat in chats for end in range(1, len(chat) + 1)]
+    rng.shuffle(logged)
+    rows = [(i, 3000 * n, *said) for i, chat in enumerate(logged) for n, said in enumerate(chat)]
+    expected = [
+        (i, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in chat))
+        for i, chat in enumerate(logged)
+        if logged.index(chat) == i and not any(o[: len(chat)] == chat != o for o in logged)
+    ]
+    found = queries.maximal_conversations(spark, write_tables(spark, tmp_path, conversations=rows))
+    assert tuples(found, "conv_id", "text") == expected and len(expected) < len(chats)

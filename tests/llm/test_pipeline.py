@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import corpus_pipeline
 from tablewright.sources.scratch import materialize
@@ -37,3 +38,26 @@ def test_every_stage_takes_odd_rows_that_an_earlier_one_would_drop(spark, odd_te
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).collect() == []
+
+
+def test_an_unlabelled_corpus_is_kept_or_judged_by_another_table(spark, odd_texts, caplog):
+    rows = [(1, prose(random.Random(1), 40)), (2, "Ξεσκεπάζω την ψυχοφθόρα βδελυγμία"), (3, "12")]
+    kept = corpus_pipeline.keep_known_languages(spark, texts_frame(spark, rows), odd_texts)
+    assert tuples(kept, "doc_id") == [(1,), (2,)] and "No language is labelled" in caplog.text
+    taught = spark.newSession()
+    taught.conf.set(corpus_pipeline.LANGUAGE_EXAMPLES, f"{odd_texts}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(taught, texts_frame(taught, rows), odd_texts)
+    assert tuples(kept, "doc_id") == [(1,)]
+
+
+def test_a_seed_puts_the_repeats_of_a_document_apart(spark, odd_texts):
+    seeded = spark.newSession()
+    seeded.conf.set(corpus_pipeline.SHUFFLE_SEED, "0")
+    docs = materialize(texts_frame(seeded, [(doc_id // 3, "a") for doc_id in range(300)]))
+    orders = [
+        tuples(corpus_pipeline.write_tokens(seeded, docs, odd_texts), "start", "doc_id")
+        for _ in range(2)
+    ]
+    ids = [doc_id for _, doc_id in orders[0]]
+    assert orders[0] == orders[1] and sorted(ids) == [doc_id // 3 for doc_id in range(300)]
+    assert sum(one == other for one, other in pairwise(ids)) < 20
