@@ -5,13 +5,15 @@ megabytes of text, which holds the segment's terms and each term's list of posit
 searching it need no shuffle, and a frequent word is no hot key.
 
 The searched items are never in one place either. Tasks turn them into blocks of phrases, which they
-store in the shared scratch folder, and a searching task holds one such block at a time.
+store in the shared scratch folder. A searching task decodes a few segments once, and holds one
+block at a time against them, which takes only the lists of its own terms.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z counting as a-z.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -32,6 +34,7 @@ SEGMENT_BYTES = 4 << 20
 # The most text of search items, besides one long item, that goes into one block of phrases.
 ITEM_BLOCK_BYTES = 4 << 20
 
+_SEGMENTS_AT_ONCE = 4
 _CANDIDATES_AT_ONCE = 1 << 20
 _MATCH = "doc_id long, item_id string, start long, end long"
 _SEGMENT = """doc_ids array<long>, n_words array<long>,
@@ -151,22 +154,42 @@ def _index_segments(batches: Batches, segment_bytes: int) -> Batches:
         )
 
 
-class _Postings:
-    """One segment's positions of the searched terms, sorted, as ``term << 32 | position``."""
+class _Segment(NamedTuple):
+    """A decoded segment. The ``positions`` of term i begin at ``lists[i]``."""
+
+    doc_ids: pa.Int64Array
+    offsets: np.ndarray
+    terms: pa.BinaryArray
+    lists: np.ndarray
+    positions: np.ndarray
 
-    def __init__(self, segment: pa.RecordBatch, searched: pa.BinaryArray) -> None:
+    @classmethod
+    def of(cls, stored: pa.RecordBatch) -> "_Segment":
         term_lengths, frequencies, gaps = (
-            arrays.unpack_varints(segment[name])[0]
+            arrays.unpack_varints(stored[name])[0]
             for name in ("term_lengths", "frequencies", "gaps")
         )
-        terms = arrays.as_binary(segment["terms"][0].as_py(), arrays.offsets_of(term_lengths))
-        numbers = pc.index_in(terms, searched).fill_null(-1).to_numpy()
+        lists, sums = arrays.offsets_of(frequencies), np.cumsum(gaps)
+        shifts = np.cumsum(gaps[lists[:-1]]) - sums[lists[:-1]]
+        return cls(
+            stored["doc_ids"].flatten(),
+            arrays.offsets_of(stored["n_words"].flatten().to_numpy()),
+            arrays.as_binary(stored["terms"][0].as_py(), arrays.offsets_of(term_lengths)),
+            lists,
+            (sums + np.repeat(shifts, frequencies)).astype(np.uint32),
+        )
+
+
+class _Postings:
+    """One segment's positions of the searched terms, sorted, as ``term << 32 | position``."""
+
+    def __init__(self, segment: _Segment, searched: pa.BinaryArray) -> None:
+        numbers = pc.index_in(segment.terms, searched).fill_null(-1).to_numpy().astype(np.int64)
         present = np.flatnonzero(numbers >= 0)
         present = present[np.argsort(numbers[present])]
-        lists, sizes = arrays.offsets_of(frequencies)[:-1], frequencies[present]
-        sums = np.cumsum(gaps)
-        shifts = (np.cumsum(gaps[lists]) - sums[lists] + (numbers.astype(np.int64) << 32))[present]
-        entries = sums[arrays.ranges(lists[present], sizes)] + np.repeat(shifts, sizes)
+        sizes = segment.lists[present + 1] - segment.lists[present]
+        positions = segment.positions[arrays.ranges(segment.lists[present], sizes)]
+        entries = positions + np.repeat(numbers[present] << 32, sizes)
         self._entries = np.append(entries, np.iinfo(np.int64).max)
         self.frequencies = np.zeros(len(searched), np.int64)
         self.frequencies[numbers[present]] = sizes
@@ -208,13 +231,14 @@ def _occurrences(
 
 
 def _search_blocks(batches: Batches, folder: SharedFolder, files: list[str], slop: int) -> Batches:
-    for segments in batches:
+    decoded = (_Segment.of(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+    while segments := list(islice(decoded, _SEGMENTS_AT_ONCE)):
         for name in files:
             yield from _search_segments(segments, _Phrases.read(folder, name), slop)
 
 
-def _search_segments(segments: pa.RecordBatch, phrases: _Phrases, slop: int) -> Batches:
-    for segment in (segments.slice(row, 1) for row in range(len(segments))):
+def _search_segments(segments: list[_Segment], phrases: _Phrases, slop: int) -> Batches:
+    for segment in segments:
         postings = _Postings(segment, phrases.terms)
         absent = arrays.offsets_of(postings.frequencies[phrases.words] == 0)
         possible = absent[phrases.starts + phrases.lengths] == absent[phrases.starts]
@@ -226,14 +250,14 @@ def _search_segments(segments: pa.RecordBatch, phrases: _Phrases, slop: int) ->
 
 
 def _spans(
-    segment: pa.RecordBatch,
+    segment: _Segment,
     item_ids: pa.StringArray,
     items: np.ndarray,
     starts: np.ndarray,
     ends: np.ndarray,
 ) -> pa.RecordBatch:
     """The matches that lie within one document, with an item's overlapping ones merged."""
-    offsets = arrays.offsets_of(segment["n_words"].flatten().to_numpy())
+    offsets = segment.offsets
     inside = ends <= offsets[np.searchsorted(offsets, starts, "right")]
     starts, ends = (np.sort((items[inside] << 32) | edge[inside]) for edge in (starts, ends))
     opens = np.ones(len(starts) + 1, bool)
@@ -242,7 +266,7 @@ def _spans(
     rows = np.searchsorted(offsets, starts, "right") - 1
     return pa.record_batch(
         {
-            "doc_id": segment["doc_ids"].flatten().take(rows),
+            "doc_id": segment.doc_ids.take(rows),
             "item_id": item_ids.take(items),
             "start": starts - offsets[rows],
             "end": ends - offsets[rows],
