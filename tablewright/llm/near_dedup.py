@@ -8,7 +8,8 @@
    copies is joined up in linear time.
 4. Large groups whose documents are still apart, typically because they only share boilerplate,
    are finished exactly by prefix filtering. Two similar sets share one of their rarest shingles,
-   so only documents that do are compared, again in tiles.
+   and have enough shingles left after it for both their sizes. Only documents that pass both
+   tests are compared, again in tiles.
 """
 
 from functools import partial
@@ -134,7 +135,9 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
     Shingles are ordered alike in all sets: those that just one component has, then the others by
     rising frequency. A set similar to another shares one of its first ``100 - percent`` percent.
-    It joins, for each of those, the group of the largest component that has the shingle.
+    If that is the first they share, the shingles after it bound their overlap, and so the size of
+    the other set. A set joins a shingle's group only if some other set there is within its
+    ``reach``, and it is within that of some other.
     """
     sizes = apart.groupBy("component").agg(F.count("*").alias("members"))
     held = (
@@ -148,21 +151,33 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         held.groupBy("shingle")
         .agg(
             F.count("*").alias("frequency"),
-            F.max_by("component", "members").alias("group"),
             (F.min("component") != F.max("component")).alias("shared"),
         )
         .where("shared")
     )
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "group")))
+    ordered = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))
     needed = F.expr(f"(n_shingles * {percent:d}L + 99) div 100")
-    prefix = F.slice(F.col("ordered")["group"], 1, (F.size("ordered") - needed + 1).cast("int"))
-    return stage(
+    prefix = F.slice(F.col("ordered")["shingle"], 1, (F.size("ordered") - needed + 1).cast("int"))
+    reach = F.expr(f"(n_shared - place) * {100 + percent:d}L div {percent:d} - n_shingles")
+    firsts = stage(
         look_up(held, Lookup(shared, ["shingle"], "inner"))
-        .groupBy("doc_id", "component", "n_shingles")
-        .agg(ordered.alias("ordered"))
-        .where(F.size("ordered") >= needed)
-        .withColumn("group", F.explode(F.array_distinct(prefix)))
-        .drop("ordered")
+        .groupBy("doc_id", "component", "members", "n_shingles")
+        .agg(ordered.alias("ordered"), F.count("*").alias("n_shared"))
+        .where(F.col("n_shared") >= needed)
+        .select("*", F.posexplode(prefix).alias("place", "shingle"))
+        .select("doc_id", "component", "members", "n_shingles", "shingle", reach.alias("reach"))
+    )
+    extremes = firsts.groupBy("shingle").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        F.max_by("component", F.struct("members", "component")).alias("group"),
+        (F.min("component") != F.max("component")).alias("shared"),
+    )
+    return stage(
+        look_up(firsts, Lookup(extremes.where("shared"), ["shingle"], "inner"))
+        .where((F.col("reach") >= F.col("smallest")) & (F.col("n_shingles") <= F.col("farthest")))
+        .select("doc_id", "component", "n_shingles", "group")
+        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tablewright.llm import near_dedup
 from tablewright.llm.components import LINK_SCHEMA, connected_components
 from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.shingles import UNIVERSE, CirculantMinHash, permutations
@@ -63,3 +64,17 @@ def test_a_long_chain_and_a_star_become_two_components(spark):
     parents = connected_components(frame(spark, LINK_SCHEMA, links), links_per_task=60)
     star = [(node, 1000) for node in [*range(1001, 1050), 2000]]
     assert tuples(parents) == [(node, 0) for node in range(1, 300)] + star
+
+
+def test_template_pages_that_cannot_be_similar_send_no_sets_to_the_second_check(spark, monkeypatch):
+    def counting(tiled, *rest):
+        sent.append(tiled.count())
+        return verify(tiled, *rest)
+
+    template, verify, sent = prose(random.Random(8), 150), near_dedup._verify, []
+    rows = [(i, " ".join([template, *(f"p{i}w{n}" for n in range(20))])) for i in range(600)]
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    docs = texts_frame(spark, [*rows, (600, f"{rows[7][1]} more")])
+    groups = near_duplicate_groups(docs, tile_documents=20)
+    assert tuples(groups.where("doc_id <> component_id"), "doc_id", "component_id") == [(600, 7)]
+    assert sent[1] <= 2
