@@ -5,8 +5,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import queries
 from tablewright.llm.lm_scoring import cross_entropy_difference
-from tests.llm.corpus import documents, lowered, texts_frame, words_of
+from tests.llm.corpus import documents, lowered, texts_frame, words_of, write_tables
 from tests.support import tuples
 
 
@@ -71,3 +72,11 @@ def test_unlabelled_documents_of_the_targets_kind_score_lowest(spark):
 def test_scores_are_finite_without_any_target(spark):
     scores = cross_entropy_difference(texts_frame(spark, [(1, None), (2, "a b")]), F.lit(None))
     assert [math.isfinite(score) for (score,) in tuples(scores, "score")] == [True, True]
+
+
+def test_the_query_takes_good_and_harmless_documents_as_its_target(spark, tmp_path):
+    verdicts = {"bb": [(1, 0), (1, 0)], "aa": [(1, 1)], "cc": [(0, 0), (1, None)], None: []}
+    labels = [(row[0], *verdict) for row in documents() for verdict in verdicts[row[2]]]
+    folder = write_tables(spark, tmp_path, documents=documents(), labels=[*labels, (9999, 1, 0)])
+    scores = queries.target_likeness(spark, folder)
+    assert tuples(scores) == [pytest.approx(row) for row in brute_force(documents(), 2)]

@@ -64,3 +64,12 @@ def test_rows_are_repeated_as_mixed_with_all_their_columns(spark):
     docs = texts_frame(spark, [*rows, (3, None, None, "empty"), (None, "w", None, None)])
     mixed = mixed_documents(docs, fixed_weights({None: 1, "empty": 5}))
     assert mixed.collect() == docs.where("doc_id = 1").collect() * 3
+
+
+def test_the_query_chooses_the_documents_that_sorting_by_hash_would(spark, text_folder):
+    drawn = "shiftrightunsigned(xxhash64(doc_id, 0), 4) AS hash"
+    mix, so_far = queries.source_mix(spark, text_folder).selectExpr(drawn, "*"), Counter()
+    for row in sorted(mix.where("size > 0").collect()):
+        passes, wanted = divmod(row.target, row.source_size)
+        assert row.copies == passes + (2 * (wanted - so_far[row.source]) >= row.size)
+        so_far[row.source] += row.size

@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
 
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tablewright.llm import queries
 from tablewright.llm.suffix_arrays import SortedStrings, common_prefixes, merge_shards, suffix_array
 from tablewright.llm.suffix_dedup import SHARD_BYTES, remove_repeated_bytes
 from tests.llm.corpus import documents, texts_frame
@@ -78,3 +80,10 @@ def test_a_repeated_row_is_not_earlier_than_itself(spark):
     rows = [(None, text), (1, text), (1, text), (2, text), (2, "short")]
     cleaned = remove_repeated_bytes(texts_frame(spark, rows), 8)
     assert tuples(cleaned, "doc_id", "n_removed") == [(1, 0), (1, 0), (2, 0), (2, 10)]
+
+
+def test_the_query_counts_the_spans_and_digests_what_is_kept(spark, odd_texts):
+    assert tuples(queries.repeated_bytes(spark, odd_texts)) == [
+        (*sizes, len(spans), sha256(kept).hexdigest())
+        for *sizes, spans, kept in brute_force(documents(), 100)
+    ]
