@@ -126,7 +126,7 @@ def _seeds(hashes: np.ndarray, window: int, least: int, most: int) -> tuple[np.n
     places = (minima[arrays.group_offsets(minima)[:-1]] & _LOW_HALF).astype(np.int64)
     places = places[np.argsort(hashes[places], kind="stable")]
     distances = np.diff(places)
-    recurs = (hashes[places[1:]] == hashes[places[:-1]]) & (distances >= least) & (distances <= most)
+    recurs = (np.diff(hashes[places]) == 0) & (distances >= least) & (distances <= most)
     places, distances = places[:-1][recurs], distances[recurs]
     order = np.lexsort((places, distances))
     return places[order], distances[order]

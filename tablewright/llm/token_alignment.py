@@ -1,10 +1,11 @@
 """Align the tokens that two tokenizers give a text, and count which ids go together.
 
-The byte offsets at which tokens of both end cut a text into groups, and every A token is linked with
-every B token of its group. Finding the cuts is a merge of two ascending lists. A task merges all
-documents of a block in lockstep: one state array holds their A and B pointers, each step advances
-them all and emits the groups that it completes, and finished documents are compacted away. A long
-document takes several places in the state, split between words, so that it never steps alone.
+The byte offsets at which tokens of both end cut a text into groups, and every A token is linked
+with every B token of its group. Finding the cuts is a merge of two ascending lists. A task merges
+all documents of a block in lockstep: one state array holds their A and B pointers, each step
+advances them all and emits the groups that it completes, and finished documents are compacted away.
+A long document takes several places in the state, split between words, so that it never steps
+alone.
 
 The alignments are stored once. Statistics over the corpus read them twice: to count, per pair of
 ids, the documents that link it, and to look those counts up. The most frequent pairs are broadcast,
@@ -43,7 +44,7 @@ _TOKENS = ["a_ids", "a_cuts", "b_ids", "b_cuts"]
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """Align a byte-level BPE file's tokens of space + text with a SentencePiece model's of the text.
+    """Align a byte-level BPE file's tokens of space + text with a SentencePiece model's of text.
 
     Returns a stored table of a unique ``row`` number, ``doc_id``, the sizes ``n_a``, ``n_b``,
     ``n_groups`` and ``n_links``, the tokens ``a_ids`` and ``b_ids`` as little-endian unsigned
@@ -115,7 +116,7 @@ def link_statistics(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS)
 def merge_in_lockstep(
     a: Tokens, b: Tokens, lanes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which tokens of A and of B end a group, and the links of each stretch of words in ``lanes``."""
+    """Which tokens of A and of B end a group, and the links of each of the ``lanes`` of words."""
     a_ends, b_ends = np.cumsum(a.byte_lengths), np.cumsum(b.byte_lengths)
     a_cuts, b_cuts = np.zeros(len(a.ids), bool), np.zeros(len(b.ids), bool)
     a_firsts, b_firsts = a.offsets[lanes[:-1]], b.offsets[lanes[:-1]]
