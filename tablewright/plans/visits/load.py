@@ -31,17 +31,15 @@ from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
 
-def read_visit_file(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
-    """Read the flat file, or a folder of them. Columns are found by heading, in any order."""
-    return read_csv(spark, source, SCHEMAS["visit_rows"], multiline)
+def read_visit_file(spark: SparkSession, source: str, **options: bool) -> DataFrame:
+    """Read the flat file, or a folder of them, with the ``options`` of ``read_csv``."""
+    return read_csv(spark, source, SCHEMAS["visit_rows"], **options)
 
 
-def load_visit_file(
-    spark: SparkSession, source: str, target: str, multiline: bool = True
-) -> TableSet:
+def load_visit_file(spark: SparkSession, source: str, target: str, **options: bool) -> TableSet:
     """Load CSV. It is copied to Parquet first, so each table's job scans only its own columns."""
     with scratch_scope(spark):
-        return load_visits(materialize(read_visit_file(spark, source, multiline)), target)
+        return load_visits(materialize(read_visit_file(spark, source, **options)), target)
 
 
 def load_visits(rows: DataFrame, target: str) -> TableSet:

@@ -4,12 +4,12 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewright.functions.text import quoted
-from tablewright.sources.csv_ranges import read_in_ranges
+from tablewright.functions.text import matches, quoted
+from tablewright.sources.csv_ranges import RECORD, read_in_ranges
 
 # A quote inside a field is doubled. Spark's default escapes corrupt backslashes and NULs.
 _DIALECT = {
@@ -27,20 +27,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, multiline: bool = True, in_ranges: bool = False
+) -> DataFrame:
     """Read the columns of ``schema``, found by ``match_headings``, from a CSV file or folder.
 
-    An empty field is null. A missing heading or a malformed record fails the job. A large file is
-    always read by many tasks. Turn ``multiline`` off when no field holds a line break, which saves
-    a pass over such a file.
+    An empty field is null, and a quote inside an unquoted field is an ordinary character. A missing
+    heading or a malformed record fails the job. All files must have the same header.
+
+    Spark splits files among tasks only if no field holds a line break, which a first pass finds
+    out; turn ``multiline`` off to save that pass. A few very large files that do hold line breaks
+    can still be split if they are read ``in_ranges``.
     """
     columns = StructType.fromDDL(schema)
     choose = partial(match_headings, columns.names)
-    if multiline:
+    if in_ranges:
         text = read_in_ranges(spark, path, choose, len(columns))
     else:
-        lines = read_csv_lines(spark, path)
-        text = lines.select(*map(quoted, choose(lines.columns)))
+        records = _reader(spark).csv(path, multiLine=multiline and _has_open_line(spark, path))
+        text = records.select(*map(quoted, choose(records.columns)))
     typed = {column.name: _parsed(column) for column in columns if column.dataType != StringType()}
     return text.toDF(*columns.names).withColumns(typed)
 
@@ -50,8 +55,17 @@ def read_csv_lines(spark: SparkSession, path: str, infer_types: bool = False) ->
 
     All files must have the same header.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, inferSchema=infer_types)
+    return _reader(spark).csv(path, inferSchema=infer_types)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+
+
+def _has_open_line(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside a quoted field."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & ~matches(line, RECORD)).isEmpty()
 
 
 def plain_heading(heading: str) -> str:

@@ -1,32 +1,38 @@
 """Reading CSV whose fields may hold line breaks, with many tasks per file.
 
 Spark gives such a file to one task, as a line break in the middle of it may or may not end a
-record. It does if an even number of quotes precedes it. So a first pass counts the quotes in each
-range of bytes, and in the second every task can find the first record of its range.
+record. So a first pass reads the lines of each range of bytes twice, as if they began outside and
+as if they began inside a quoted field. Chaining the outcomes from the file's start tells which is
+true, and in the second pass every task can find the first record of its range.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import partial
+from io import BufferedReader
 from itertools import pairwise
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import csv
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.filesystem import as_arrow_uri
+from tablewright.sources.filesystem import arrow_uri
 from tablewright.sources.tasks import Batches, in_tasks
 
 # Picks the wanted headings from those of a file.
 Chooser = Callable[[Sequence[str]], list[str]]
 
+# Plain characters, quoted fields, and quotes that open nothing as they are not at a field's start.
+RECORD = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+'
+
 MIN_RANGE_BYTES = 1 << 20
 MAX_RANGE_BYTES = 64 << 20
 
 _COMPRESSED = (".gz", ".bz2", ".zst")
-_SEARCH_BYTES = 1 << 16
+_RECORD = re.compile(RECORD.encode())
+_RECORDS = re.compile(rf"{RECORD}(?:\n{RECORD})*+".encode())
 
 
 class _Range(NamedTuple):
@@ -46,13 +52,15 @@ def read_in_ranges(spark: SparkSession, path: str, choose: Chooser, width: int)
     ranges = []
     for file, length in files:
         starts = [0] if file.endswith(_COMPRESSED) else range(0, length, size)
-        ranges += [_Range(file, *extent) for extent in pairwise([*starts, None])]
+        uri = arrow_uri(spark, file)
+        ranges += [_Range(uri, *extent) for extent in pairwise([*starts, None])]
     if inner := [part for part in ranges if part.end]:
-        counted = _per_range(spark, inner, _count_quotes, "path string, start long, odd boolean")
-        odd = {(file, start): is_odd for file, start, is_odd in counted.collect()}
+        schema = "path string, start long, ends_quoted array<boolean>"
+        scanned = _per_range(spark, inner, _outcomes, schema).collect()
+        outcomes = {(file, start): ends_quoted for file, start, ends_quoted in scanned}
         for place, part in enumerate(ranges):
             if part.end:
-                quoted = part.starts_quoted != odd[part.path, part.start]
+                quoted = outcomes[part.path, part.start][part.starts_quoted]
                 ranges[place + 1] = ranges[place + 1]._replace(starts_quoted=quoted)
     schema = ", ".join(f"column{place} string" for place in range(width))
     return _per_range(spark, ranges, partial(_parse, choose=choose), schema)
@@ -71,45 +79,49 @@ def _per_range(
     return in_tasks(spark.range(len(ranges), numPartitions=max(len(ranges), 1)), read_own, schema)
 
 
-def _open(path: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(as_arrow_uri(path))
-    opener = system.open_input_stream if path.endswith(_COMPRESSED) else system.open_input_file
-    return opener(location)
+def _open(uri: str) -> BufferedReader:
+    system, location = FileSystem.from_uri(uri)
+    opener = system.open_input_stream if uri.endswith(_COMPRESSED) else system.open_input_file
+    return BufferedReader(opener(location))
+
+
+def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
+    return not _RECORDS.fullmatch(b'"' * starts_quoted + lines)
 
 
-def _count_quotes(part: _Range) -> Batches:
+def _lines(file: BufferedReader, part: _Range) -> bytes:
+    """The whole lines that begin in a range. The first range has the header too."""
+    file.seek(part.start)
+    skipped = len(file.readline()) if part.start else 0
+    file.seek(part.start)
+    return (file.read(part.end and part.end - part.start) + file.readline())[skipped:]
+
+
+def _outcomes(part: _Range) -> Batches:
     with _open(part.path) as file:
-        odd = file.read_at(part.end - part.start, part.start).count(b'"') % 2 == 1
-    yield pa.record_batch({"path": [part.path], "start": [part.start], "odd": [odd]})
+        lines = _lines(file, part)
+    both = [_ends_quoted(lines, quoted) for quoted in (False, True)]
+    yield pa.record_batch({"path": [part.path], "start": [part.start], "ends_quoted": [both]})
 
 
-def _rest_of_record(file: pa.NativeFile, quoted: bool) -> Iterator[bytes]:
-    """The bytes from the file's position through the next line break outside quotes."""
-    while piece := file.read(_SEARCH_BYTES):
-        data = np.frombuffer(piece, np.uint8)
-        inside = (np.cumsum(data == ord('"')) + quoted) % 2 == 1
-        ends = np.flatnonzero((data == ord("\n")) & ~inside)
-        if len(ends):
-            yield piece[: ends[0] + 1]
-            return
-        yield piece
-        quoted = inside[-1]
+def _completed(file: BufferedReader, lines: bytes, quoted: bool) -> bytes:
+    """The lines, and those that follow up to the end of their last record."""
+    pieces = [lines]
+    while pieces[-1] and (quoted := _ends_quoted(pieces[-1], quoted)):
+        pieces.append(file.readline())
+    return b"".join(pieces)
 
 
-def _records(file: pa.NativeFile, part: _Range) -> bytes:
-    file.seek(part.start)
-    skipped = sum(map(len, _rest_of_record(file, part.starts_quoted)))
-    file.seek(part.start)
-    data = file.read(part.end and part.end - part.start)
-    ends_quoted = part.starts_quoted != data.count(b'"') % 2
-    return b"".join([data, *_rest_of_record(file, ends_quoted)])[skipped:]
+def _records(file: BufferedReader, part: _Range) -> bytes:
+    data = _completed(file, _lines(file, part), part.starts_quoted)
+    return data[_RECORD.match(b'"' + data).end() :] if part.starts_quoted else data
 
 
 def _parse(part: _Range, choose: Chooser) -> Batches:
     reading = csv.ReadOptions(use_threads=False, block_size=16 << 20)
     parsing = csv.ParseOptions(newlines_in_values=True)
     with _open(part.path) as file:
-        header = b"".join([*_rest_of_record(file, quoted=False), b"\n"])
+        header = _completed(file, file.readline(), quoted=False) + b"\n"
     chosen = choose(csv.read_csv(pa.BufferReader(header), reading, parsing).column_names)
     as_text = csv.ConvertOptions(
         include_columns=chosen,
@@ -119,6 +131,7 @@ def _parse(part: _Range, choose: Chooser) -> Batches:
     )
     with _open(part.path) as file:
         whole = part.path.endswith(_COMPRESSED)
-        source = file if whole else pa.BufferReader(header + _records(file, part))
+        lacking = header if part.start else b""
+        source = file if whole else pa.BufferReader(lacking + _records(file, part) + b"\n")
         for records in csv.open_csv(source, reading, parsing, as_text):
             yield records.rename_columns([f"column{place}" for place in range(len(chosen))])
