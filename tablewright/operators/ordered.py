@@ -1,4 +1,4 @@
-"""Row numbers, running totals and previous values that never put a whole group in one task.
+"""Row numbers, running totals and neighbours that never put a whole group in one task.
 
 A plain window sorts each group in a single task, which fails on one very large group and on a
 table-wide numbering. Here the rows are cut into ranges of similar size, so a large group spans
@@ -8,6 +8,7 @@ from a sample and would move if the plan were run again.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,7 +75,7 @@ def _cuts(rows: DataFrame, place: Column, ranges: int) -> Column:
     return F.from_json(F.lit(text), firsts.schema["cuts"].dataType)
 
 
-def _cuts_reached(place: Column, cuts: Column, ranges: int) -> Column:
+def cuts_reached(place: Column, cuts: Column, ranges: int) -> Column:
     """How many of the cuts lie at or before ``place``, by binary search."""
 
     def advance(reached: Column, step: Column) -> Column:
@@ -85,18 +86,24 @@ def _cuts_reached(place: Column, cuts: Column, ranges: int) -> Column:
 
 
 def _with_carry(
-    rows: DataFrame, group: str, order: str, summary: Column, combine: Callable[[str], Column]
+    rows: DataFrame,
+    group: str,
+    order: str,
+    summary: Column,
+    combine: Callable[[str], Column],
+    direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
     """Add ``_slice``, and ``_carry``: the group's ``summary`` of each earlier slice, combined."""
     stored = materialize(rows.withColumn("_origin", F.spark_partition_id()))
     place = F.struct(group, order, "_origin")
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = _cuts(stored, place, ranges)
-    sliced = stored.withColumn("_slice", _cuts_reached(place, cuts, ranges)).drop("_origin")
+    sliced = stored.withColumn("_slice", cuts_reached(place, cuts, ranges)).drop("_origin")
     # Only a group that is cut carries anything over. That bounds both broadcasts by two rows per
     # slice, and keeps every other group out of the shuffles in between.
     cut_groups = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cuts)).select(group)
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group).orderBy(direction("_slice"))
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         join_null_safe(sliced, F.broadcast(cut_groups), [group], "semi")
         .groupBy(group, "_slice")
@@ -117,8 +124,38 @@ def running_total(rows: DataFrame, group: str, order: str, value: str, name: str
 
 def previous_value(rows: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
     """Add the column ``name``: the ``value`` of the group's preceding row, null for its first."""
-    carried = _with_carry(rows, group, order, F.max_by(value, order), F.last)
-    in_slice = Window.partitionBy(group, "_slice").orderBy(order)
+    return _neighbour(rows, group, order, value, name, F.max_by(value, order), F.asc)
+
+
+def next_value(rows: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the ``value`` of the group's following row, null for its last."""
+    return _neighbour(rows, group, order, value, name, F.min_by(value, order), F.desc)
+
+
+def latest_value(rows: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the last non-null ``value`` in the group up to this row."""
+    last_filled = partial(F.last, ignorenulls=True)
+    summary = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    carried = _with_carry(rows, group, order, summary, last_filled)
+    carried = carried.repartitionById(slices, "_slice")
+    so_far = Window.partitionBy(group, "_slice").orderBy(order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.coalesce(last_filled(value).over(so_far), "_carry")
+    return carried.withColumn(name, latest).drop("_slice", "_carry")
+
+
+def _neighbour(
+    rows: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    name: str,
+    at_edge: Column,
+    direction: Callable[[str], Column],
+) -> DataFrame:
+    carried = _with_carry(rows, group, order, at_edge, F.last, direction)
+    in_slice = Window.partitionBy(group, "_slice").orderBy(direction(order))
     opens_slice = F.row_number().over(in_slice) == 1
-    previous = F.when(opens_slice, F.col("_carry")).otherwise(F.lag(value).over(in_slice))
-    return carried.withColumn(name, previous).drop("_slice", "_carry")
+    neighbour = F.when(opens_slice, F.col("_carry")).otherwise(F.lag(value).over(in_slice))
+    return carried.withColumn(name, neighbour).drop("_slice", "_carry")
