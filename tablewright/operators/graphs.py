@@ -1,4 +1,4 @@
-"""Reachability and depth in a directed graph with cycles, as repeated joins.
+"""Reachability, depth and components in a graph with cycles, as repeated joins.
 
 Edges are distinct rows of ``source`` and ``target``, of any type. Each pass is written to the
 shared scratch folder, so plans stay short and a lost executor costs one pass at most.
@@ -57,6 +57,36 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return terms.groupBy("node").agg(depth.alias("depth"))
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that undirected edges connect with a lesser one, and the least as ``root``.
+
+    This alternates the large-star and small-star steps of Kiveris et al., which need a number of
+    passes that is logarithmic in practice even for one long chain, and never add edges.
+    """
+    ends = F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
+    passes = Passes()
+    links = passes.advance(edges.select(*ends).where("node <> root").distinct())
+    while not _unsettled(links).isEmpty():
+        above = Lookup(_least_roots(links).withColumnRenamed("node", "root"), ["root"])
+        jumped = look_up(links, above).select("node", F.coalesce("least", "root").alias("root"))
+        links = passes.advance(jumped.distinct())
+        beside = look_up(links, Lookup(_least_roots(links), ["node"], "inner"))
+        moved = beside.selectExpr("if(root = least, node, root) AS node", "least AS root")
+        links = passes.advance(moved.distinct())
+    return links
+
+
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have a root, and also a second one or nodes of their own."""
+    ends = links.selectExpr("posexplode(array(root, node)) AS (roots, node)")
+    counted = ends.groupBy("node").agg(F.max("roots").alias("roots"), F.count("*").alias("links"))
+    return counted.where("roots > 0 AND links > 1")
+
+
 def _substitute(terms: DataFrame) -> DataFrame:
     def term(target: Column, steps: Column) -> Column:
         return F.struct(target.alias("target"), steps.alias("steps"))

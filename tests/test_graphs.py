@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tablewright.operators.graphs import depths, transitive_closure
+from tablewright.operators.graphs import component_roots, depths, transitive_closure
 from tests.support import frame, tuples
 
 
@@ -54,3 +54,11 @@ def test_depths_equal_peeling_leaves_one_by_one(spark, edges):
         frame(spark, "source int, target int", edges),
     )
     assert tuples(found) == longest_paths(nodes, edges)
+
+
+def test_a_long_chain_in_any_order_and_a_star_become_two_components(spark):
+    chain = random.Random(4).sample(range(200), 200)
+    edges = [*zip(chain, chain[1:], strict=False), *((2000, n) for n in range(1000, 1050)), (7, 7)]
+    roots = component_roots(frame(spark, "source long, target long", edges))
+    star = [(node, 1000) for node in [*range(1001, 1050), 2000]]
+    assert tuples(roots) == [(node, 0) for node in range(1, 200)] + star
