@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import has_prefix
-from tablewright.sources.clustered import write_clustered
+from tablewright.sources.clustered import write_clustered, write_z_ordered
+
+_DETAILS = ("film_id", "title", "length_minutes", "rental_rate", "release_year")
 
 
 def per_rating(films: DataFrame) -> DataFrame:
@@ -29,7 +31,16 @@ def lay_out_by_title(films: DataFrame, path: str) -> DataFrame:
     return write_clustered(films, path, ["title", "film_id"])
 
 
+def lay_out_by_title_and_id(films: DataFrame, path: str) -> DataFrame:
+    """Write one copy of the films in which both ``with_title`` and ``with_id`` read little."""
+    return write_z_ordered(films, path, ["title", "film_id"])
+
+
+def with_id(films: DataFrame, film_id: int) -> DataFrame:
+    """Title, length, rental rate and year of one film."""
+    return films.where(F.col("film_id") == film_id).select(*_DETAILS)
+
+
 def with_title(films: DataFrame, title: str) -> DataFrame:
     """Length, rental rate and year of every film with exactly this title."""
-    found = films.where(F.col("title") == title)
-    return found.select("film_id", "title", "length_minutes", "rental_rate", "release_year")
+    return films.where(F.col("title") == title).select(*_DETAILS)

@@ -12,3 +12,8 @@ GROUP BY ALL ORDER BY 3, 2 NULLS FIRST, 1"""
 FILMS_WITH_TITLE = """
 SELECT film_id, title, length_minutes, rental_rate, release_year
 FROM films WHERE title = 'VELVET KESTREL OF ORMUNE'"""
+
+FILMS_WITH_TITLE_OR_ID = f"""
+SELECT 'title' AS found_by, * FROM ({FILMS_WITH_TITLE}) UNION ALL
+SELECT 'film_id', film_id, title, length_minutes, rental_rate, release_year
+FROM films WHERE film_id = 20"""

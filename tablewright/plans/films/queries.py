@@ -1,7 +1,9 @@
 """The catalogue lookups, run on the ``films`` table of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.operators.reshape import stack
 from tablewright.plans.films import catalogue
 from tablewright.sources.inputs import read_input
 from tablewright.sources.scratch import scratch_path
@@ -30,3 +32,16 @@ def film_title_lookup(
     films = read_input(spark, folder, "films")
     laid_out = catalogue.lay_out_by_title(films, scratch_path(spark, "films-by-title"))
     return catalogue.with_title(laid_out, title)
+
+
+def film_title_and_id_lookup(
+    spark: SparkSession, folder: str, title: str = "VELVET KESTREL OF ORMUNE", film_id: int = 20
+) -> DataFrame:
+    """Lay the films out once for both kinds of lookup, then fetch a title and an id."""
+    films = read_input(spark, folder, "films")
+    copy = catalogue.lay_out_by_title_and_id(films, scratch_path(spark, "films-by-title-and-id"))
+    found = {
+        "title": catalogue.with_title(copy, title),
+        "film_id": catalogue.with_id(copy, film_id),
+    }
+    return stack(rows.select(F.lit(name).alias("found_by"), "*") for name, rows in found.items())

@@ -1,12 +1,25 @@
-"""A Parquet layout for point lookups, which does the work of a database index."""
+"""Parquet layouts for point lookups, which do the work of database indexes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tablewright.functions.text import quoted
+from tablewright.operators.ordered import cuts_reached
 
 # The unit a lookup has to decode. Parquet's default is 20,000 rows.
 ROWS_PER_PAGE = 1_000
 
+# The unit that a Bloom filter can rule out.
+ROWS_PER_GROUP = 100_000
+
+# A Z-order key takes so many bits from each column's rank, which a sample of this size estimates.
+_RANK_BITS = 12
+_SAMPLED_ROWS = 16 << _RANK_BITS
+_RANKED_CHARACTERS = 32
+
 
 def write_clustered(rows: DataFrame, path: str, cluster_by: Sequence[str]) -> DataFrame:
     """Write a sorted copy of ``rows`` to a new folder and return it as read back.
@@ -18,3 +31,54 @@ def write_clustered(rows: DataFrame, path: str, cluster_by: Sequence[str]) -> Da
     ordered = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_z_ordered(
+    rows: DataFrame, path: str, columns: Sequence[str], rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
+    """Write one copy of ``rows`` that serves lookups by any of up to five columns, and return it.
+
+    A sorted copy helps only its first column. Here the rows are sorted by a key that takes its bits
+    in turn from the rank of each column, so that files, row groups and pages cover narrow ranges of
+    all of them: with two columns, a value lies within the range of about the square root of the row
+    groups. Each column's Bloom filter then rules out nearly all of those that lack it.
+    """
+    if not 0 < len(columns) * _RANK_BITS < 64:
+        raise ValueError("A Z-order takes one to five columns.")
+    ranks = {f"_rank{place}": rank for place, rank in enumerate(_ranks(rows, columns))}
+    bits = [
+        f"((bigint({name}) >> {bit} & 1) << {bit * len(ranks) + place})"
+        for bit in range(_RANK_BITS)
+        for place, name in enumerate(reversed(ranks))
+    ]
+    # The input partition divides even the copies of one row among several files.
+    order = {"_z": F.expr(" | ".join(bits)), "_origin": F.spark_partition_id()}
+    keyed = rows.withColumns(ranks).withColumns(order).drop(*ranks)
+    options = {
+        "parquet.page.row.count.limit": min(ROWS_PER_PAGE, rows_per_group),
+        "parquet.block.row.count.limit": rows_per_group,
+        **{f"parquet.bloom.filter.expected.ndv#{name}": rows_per_group for name in columns},
+    }
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions("_z").drop(*order)
+    ordered.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _ranks(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Each column as a number that rises with it, and is evenly spread however its values are."""
+
+    def place(name: str) -> Column:
+        value, is_text = F.col(quoted(name)), isinstance(rows.schema[name].dataType, StringType)
+        return F.struct((value.substr(1, _RANKED_CHARACTERS) if is_text else value).alias("value"))
+
+    count = (1 << _RANK_BITS) - 1
+    sample = rows.sample(min(1.0, _SAMPLED_ROWS / max(rows.count(), 1)), seed=0)
+    names = [f"values{number}" for number in range(len(columns))]
+    in_order = sample.agg(*(F.sort_array(F.collect_list(place(name))) for name in columns))
+    evenly = f"transform(sequence(1, {count}), n -> get({{0}}, n * size({{0}}) >> {_RANK_BITS}))"
+    cuts = in_order.toDF(*names).selectExpr(*(f"{evenly.format(name)} AS {name}" for name in names))
+    texts = cuts.select(*map(F.to_json, names)).first()
+    return [
+        cuts_reached(place(name), F.from_json(F.lit(text), field.dataType), count)
+        for name, text, field in zip(columns, texts, cuts.schema, strict=True)
+    ]

@@ -8,6 +8,7 @@ EXPECTED = {
     queries.films_per_rating: duckdb_sql.FILMS_PER_RATING,
     queries.actor_film_counts: duckdb_sql.FILMS_PER_ACTOR,
     queries.film_title_lookup: duckdb_sql.FILMS_WITH_TITLE,
+    queries.film_title_and_id_lookup: duckdb_sql.FILMS_WITH_TITLE_OR_ID,
 }
 SORTED = {queries.films_per_rating, queries.actor_film_counts}
 
