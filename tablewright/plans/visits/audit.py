@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import parse_integer
 from tablewright.operators.constraints import max_length, not_negative, required, rule_violations
 from tablewright.operators.dependencies import dependency_violations
+from tablewright.operators.differences import key_differences
 from tablewright.operators.reshape import stack, summarize
-from tablewright.plans.visits.cleaning import REQUIRED, clean, without_blanks
+from tablewright.plans.visits.cleaning import REQUIRED, clean, with_defaults, without_blanks
 from tablewright.plans.visits.model import BILLING, CUSTOMER, RESTAURANT, SERVER, UNKNOWN
 from tablewright.plans.visits.requests import BY_NAME, distinct_requests, requested_visits
 from tablewright.plans.visits.views import LoadedVisits
+from tablewright.session import concurrently
+from tablewright.sources.scratch import materialize
 
 # The widths of the text columns in a relational copy of the database. Parquet stores longer
 # values whole, so these are reported and not enforced.
@@ -30,6 +34,9 @@ MAX_LENGTHS = {
     "server_tin": 20,
 }
 
+_AMOUNTS = {"food_bill": "food_gap", "alcohol_bill": "alcohol_gap", "tip_amount": "tip_gap"}
+_NAMES = ("restaurant", "customer_name", "customer_email", "server_name", "server_emp_id")
+
 _SHARED_FIELDS = (
     "visit_date",
     "meal_type_key",
@@ -69,11 +76,7 @@ def broken_dependencies(rows: DataFrame) -> DataFrame:
     """The employee ids and customer names that fail to determine the rest of their member."""
     text = without_blanks(rows)
     return stack(
-        dependency_violations(
-            text,
-            member.identifier,
-            [name for name in member.attributes if name != member.identifier],
-        )
+        dependency_violations(text, member.identifier, member.dependency.dependents)
         for member in (SERVER, CUSTOMER)
     )
 
@@ -123,6 +126,37 @@ def reconcile(
     return both.withColumn("matches", difference <= tolerance)
 
 
+def row_differences(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The visits that make the flat file and the tables differ, and the money each accounts for.
+
+    A visit_id is "lost" if only the file has it, and "changed" if its names, amounts or number of
+    rows differ. A stored visit that is not the file's is "added", under its visit_key. A gap is the
+    tables' sum minus the file's. The file's rows get the load's defaults first.
+    """
+    columns = ["visit_id", *_NAMES, *_AMOUNTS]
+    filed = with_defaults(clean(rows)).fillna({CUSTOMER.name: UNKNOWN, **SERVER.placeholder})
+    joined = LoadedVisits.of(tables).details(RESTAURANT, CUSTOMER, SERVER, unbilled=True)
+    filed, stored = concurrently(
+        rows.sparkSession,
+        partial(materialize, filed.select(columns)),
+        partial(materialize, joined.fillna(0, list(_AMOUNTS)).select("visit_key", *columns)),
+    )
+    with_id = stored.where(F.col("visit_id").isNotNull()).select(columns)
+    found = materialize(key_differences(filed, with_id, "visit_id", list(_AMOUNTS)))
+    strangers = stored.join(found.where("our_rows = 0"), "visit_id", "semi")
+    added = stack([stored.where(F.col("visit_id").isNull()), strangers])
+    gaps = [f"CAST({name} AS decimal(38,4)) AS {gap}" for name, gap in _AMOUNTS.items()]
+    of_file = found.where("our_rows > 0").selectExpr(
+        "if(their_rows = 0, 'lost', 'changed') AS difference",
+        "visit_id AS row_id",
+        "our_rows AS file_rows",
+        "their_rows AS table_rows",
+        "array_join(changed_columns, ',') AS changed_columns",
+        *gaps,
+    )
+    return of_file.union(added.selectExpr("'added'", "visit_key", "0", "1", "NULL", *gaps))
+
+
 def compare_with_requests(
     tables: Mapping[str, DataFrame], requests: DataFrame, call_kind: str
 ) -> DataFrame:

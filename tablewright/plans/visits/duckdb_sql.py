@@ -312,6 +312,57 @@ SELECT request_id, status,
 FROM judged WHERE status = 'stored'
 UNION ALL SELECT request_id, status, NULL, NULL, NULL, NULL FROM judged WHERE status <> 'stored'"""
 
+_COMPARED = """restaurant customer_name customer_email server_name server_emp_id
+    food_bill alcohol_bill tip_amount""".split()
+
+ROW_DIFFERENCES = f"""{_DATABASE}, filed AS (
+    SELECT visit_id, restaurant, coalesce(customer_name, 'Unknown') AS customer_name,
+           customer_email, coalesce(server_name, 'Unknown') AS server_name,
+           coalesce(server_emp_id, '0') AS server_emp_id,
+           coalesce(COLUMNS('food_bill|alcohol_bill|tip_amount'), 0), count(*) AS copies
+    FROM cleaned GROUP BY ALL
+), loaded AS (SELECT visit_id, {", ".join(_COMPARED)}, count(*) AS copies FROM visits GROUP BY ALL)
+SELECT if(l.copies IS NULL, 'lost', 'changed') AS difference, visit_id AS row_id,
+       f.copies AS file_rows, coalesce(l.copies, 0) AS table_rows,
+       CASE WHEN table_rows > 0 THEN concat_ws(',', {
+    ", ".join(f"if(f.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)" for name in _COMPARED)
+}) END AS changed_columns,
+       coalesce(l.food_bill * table_rows, 0) - f.food_bill * file_rows AS food_gap,
+       coalesce(l.alcohol_bill * table_rows, 0) - f.alcohol_bill * file_rows AS alcohol_gap,
+       coalesce(l.tip_amount * table_rows, 0) - f.tip_amount * file_rows AS tip_gap
+FROM filed f LEFT JOIN loaded l USING (visit_id) WHERE changed_columns IS DISTINCT FROM ''
+UNION ALL
+SELECT DISTINCT 'added', visit_key, 0, 1, NULL, s.food_bill, coalesce(s.alcohol_bill, 0), tip_amount
+FROM ({STORED_BY_KEY}) s JOIN visit_requests USING (request_id) WHERE status = 'stored'"""
+
+SERVICE_TOTALS = f"""{_DATABASE}
+SELECT restaurant, meal_type, payment_method, count(*) AS visits,
+       count(DISTINCT customer_name) AS customers, count(DISTINCT server_name) AS servers,
+       sum(food_bill) AS food_total, sum(alcohol_bill) AS alcohol_total,
+       sum(tip_amount) AS tip_total
+FROM visits GROUP BY ALL"""
+
+_OF_SERVER = """server_name, start_date_hired, end_date_hired, hourly_rate, server_birth_date,
+    server_tin"""
+_OF_CUSTOMER = "customer_phone, customer_email, loyalty_member"
+
+DERIVED_TABLES = f"""{_DATABASE}, judged AS (
+    SELECT *, [{_OF_SERVER}] IS NOT DISTINCT FROM first([{_OF_SERVER}])
+                  OVER (PARTITION BY server_emp_id ORDER BY visit_id)
+          AND [{_OF_CUSTOMER}] IS NOT DISTINCT FROM first([{_OF_CUSTOMER}])
+                  OVER (PARTITION BY customer_name ORDER BY visit_id) AS sound
+    FROM (SELECT DISTINCT * FROM text_rows)
+)
+SELECT 'quarantine' AS table_name, * EXCLUDE (sound) FROM judged WHERE NOT sound
+UNION ALL BY NAME
+SELECT 'visit_id' AS table_name, * EXCLUDE (sound, {_OF_SERVER}, {_OF_CUSTOMER})
+FROM judged WHERE sound
+UNION ALL BY NAME
+SELECT DISTINCT 'server_emp_id' AS table_name, server_emp_id, {_OF_SERVER} FROM judged WHERE sound
+UNION ALL BY NAME
+SELECT DISTINCT 'customer_name' AS table_name, customer_name, {_OF_CUSTOMER}
+FROM judged WHERE sound"""
+
 KEYED_REQUEST_MISMATCHES = f"""
 WITH counts AS (
     SELECT count(DISTINCT request_id) AS compared,

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from tablewright.operators.normal_forms import Dependency
 from tablewright.sources.inputs import SCHEMAS
 from tablewright.sources.table_spec import TableSpec
 
@@ -38,6 +39,12 @@ class Member:
         """All columns but the key and the name."""
         return [name for name in self.attributes if name != self.name]
 
+    @property
+    def dependency(self) -> Dependency:
+        """What the design says of the flat file: the identifier determines the other attributes."""
+        others = tuple(name for name in self.attributes if name != self.identifier)
+        return Dependency((self.identifier,), others)
+
 
 def _lookup(name: str) -> Member:
     columns = f"{name}_key bigint NOT NULL, {name} string NOT NULL"

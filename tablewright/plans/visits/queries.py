@@ -4,14 +4,20 @@ The reports here read the flat rows through ``FileVisits``. To report from a dat
 already loaded, give the same functions ``LoadedVisits``, as the ``visit-report`` command does.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.dependencies import discover_dependencies
+from tablewright.operators.lattice import minimal_dependencies
+from tablewright.operators.normal_forms import Dependency
 from tablewright.operators.profiling import column_profile
 from tablewright.operators.reshape import stack
+from tablewright.plans.decomposition import DESIGN, decompose
+from tablewright.plans.publishing import publish_load
 from tablewright.plans.visits import audit, reports
-from tablewright.plans.visits.cleaning import clean, collapse_copies, rejected_rows
+from tablewright.plans.visits.cleaning import clean, collapse_copies, rejected_rows, without_blanks
 from tablewright.plans.visits.employment import split_servers
 from tablewright.plans.visits.load import load_visit_file, load_visits, read_visit_file
 from tablewright.plans.visits.members import (
@@ -25,6 +31,7 @@ from tablewright.plans.visits.model import (
     LOOKUPS,
     MEAL_TYPE,
     MEMBERS,
+    NORMALIZED_TABLES,
     REJECTED_REQUEST,
     RESTAURANT,
     SERVER,
@@ -78,6 +85,32 @@ def visits_load_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reconcile(_rows(spark, folder), scratch_database(spark, folder))
 
 
+def visits_row_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the flat rows and store the requests by key: the visits that differ from the file."""
+    database = scratch_database(spark, folder)
+    add_visits_by_key(database, _requests(spark, folder))
+    database.publish()
+    return audit.row_differences(_rows(spark, folder), database)
+
+
+def visits_catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, publish the eight tables in a new database and again over those, and report by name."""
+    loaded, database = scratch_database(spark, folder), f"restaurants_{uuid4().hex}"
+    names = [table.name for table in NORMALIZED_TABLES]
+    publish_load(loaded, database, names)
+    return reports.service_totals(publish_load(loaded, database, names).tables())
+
+
+def visits_derived_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the unparsed rows by the design's dependencies: all tables, stacked as read back."""
+    rows = without_blanks(_rows(spark, folder))
+    rules = [Dependency(("visit_id",), VISIT_TEXT_COLUMNS), SERVER.dependency, CUSTOMER.dependency]
+    tables = decompose(rows, rules, "visit_id", scratch_path(spark, "derived"))
+    filled = (name for name in tables if name != DESIGN.name)
+    stacked = stack(tables[name].withColumn("table_name", F.lit(name)) for name in filled)
+    return stacked.select("table_name", *rows.columns)
+
+
 def store_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Store the requests that give keys: each one's status and, if stored, its bill as written."""
     database = scratch_database(spark, folder)
@@ -224,6 +257,11 @@ def visit_dependency_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return discover_dependencies(_rows(spark, folder), VISIT_TEXT_COLUMNS)
 
 
+def visit_minimal_dependencies(spark: SparkSession, folder: str, max_size: int = 3) -> DataFrame:
+    """The smallest sets of the flat file's columns that determine another, and which are keys."""
+    return minimal_dependencies(without_blanks(_rows(spark, folder)), max_size)
+
+
 def approx_visit_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Blanks, greatest length and estimated distinct values of each column of the flat file."""
     return column_profile(_rows(spark, folder), VISIT_TEXT_COLUMNS)

@@ -17,7 +17,7 @@ from tablewright.plans.visits.model import (
     Member,
 )
 from tablewright.plans.visits.requests import requested_visits
-from tablewright.plans.visits.views import LoadedVisits, VisitView
+from tablewright.plans.visits.views import LoadedVisits, VisitView, published_details
 
 BILL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -135,6 +135,21 @@ def visit_listing(view: LoadedVisits) -> DataFrame:
     )
 
 
+def service_totals(published: Mapping[str, DataFrame]) -> DataFrame:
+    """Visits, people and money per restaurant, meal type and payment method, from named tables."""
+    sums = {"food_total": "food_bill", "alcohol_total": "alcohol_bill", "tip_total": "tip_amount"}
+    return (
+        published_details(published, *MEMBERS)
+        .groupBy("restaurant", "meal_type", "payment_method")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_distinct("customer_name").alias("customers"),
+            F.count_distinct("server_name").alias("servers"),
+            *(F.zeroifnull(F.sum(of)).cast("decimal(38,4)").alias(n) for n, of in sums.items()),
+        )
+    )
+
+
 def request_listing(database: Mapping[str, DataFrame]) -> DataFrame:
     """The visits that requests added, with their members' keys and names and their revenue."""
     view = LoadedVisits(database, requested_visits(database))

@@ -68,6 +68,14 @@ class LoadedVisits:
         return LoadedVisits(ChainMap(tables, self.tables), visit)
 
 
+def published_details(tables: Mapping[str, DataFrame], *members: Member) -> DataFrame:
+    """``LoadedVisits.details`` for published tables, with the bucketed joins first."""
+    alcohol = tables[ALCOHOL_BILLING.name].drop("billing_key")
+    billed = tables[VISIT.name].join(tables[BILLING.name], "visit_key")
+    lookups = [Lookup(tables[member.table.name], [member.key]) for member in members]
+    return look_up(billed.join(alcohol, "visit_key", "left"), *lookups, like=billed)
+
+
 @dataclass(frozen=True)
 class FileVisits:
     """Some or all ``visits`` that loading the ``cleaned`` rows would give."""

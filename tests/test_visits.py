@@ -15,6 +15,9 @@ from tablewright.sources.table_set import TableSet
 from tests.support import assert_matches_sql, contents, name_of, plan_of, sql_rows, tuples
 
 EXPECTED = {
+    queries.visits_row_differences: duckdb_sql.ROW_DIFFERENCES,
+    queries.visits_catalog_publish: duckdb_sql.SERVICE_TOTALS,
+    queries.visits_derived_schema: duckdb_sql.DERIVED_TABLES,
     queries.visits_csv_scan: duckdb_sql.CSV_ROUND_TRIP,
     queries.visits_normalize_load: duckdb_sql.VISIT_LISTING,
     queries.visits_load_reconcile: duckdb_sql.RECONCILIATION,
