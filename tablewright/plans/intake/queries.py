@@ -22,7 +22,7 @@ from tablewright.sources.scratch import scratch_path
 def document_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Take all files into a new store: what became of each, and what is stored for it."""
     files = read_input(spark, folder, "intake_files")
-    return file_outcomes(run_intake(files, scratch_path(spark, "documents")))
+    return file_outcomes(run_intake(files, scratch_path(spark, "documents"))).drop("run_no")
 
 
 def verify_stored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.reshape import stack
 from tablewright.plans.intake.names import parse_names, target
 from tablewright.session import concurrently
-from tablewright.sources.folders import read_folder, write_folder
+from tablewright.sources.folders import read_folder, with_contents, write_folder
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
@@ -23,7 +23,7 @@ from tablewright.sources.table_spec import TableSpec
 DOCUMENT = TableSpec(
     "document",
     """customer string NOT NULL, file_name string NOT NULL, sha256 string NOT NULL,
-    content binary NOT NULL, first_day string, extension string""",
+    content binary NOT NULL, run_no int NOT NULL, first_day string, extension string""",
     key=["first_day", "extension", "customer"],
     partition_by=["first_day", "extension"],
 )
@@ -79,13 +79,26 @@ def take_in(store: TableSet, files: DataFrame, skip: DataFrame | None = None) ->
         )
         concurrently(
             store.spark,
-            partial(_add_documents, store, files, judged),
+            partial(_add_documents, store, files, judged, run_no),
             partial(store.append, REJECTED_FILE, rejected.withColumn("reason", reason)),
             partial(store.append, RUN_REPORT, report),
         )
     store.counters["run_no"] = run_no
 
 
+def take_in_listed(store: TableSet, listing: DataFrame, folder: str) -> None:
+    """Take in the listed files of a folder that were never stored or rejected.
+
+    Only their bytes are read. A file whose size has changed since the listing is still being
+    written, and is left for a later one. The caller publishes.
+    """
+    logs = (store.read_or_empty(log).select("file_name") for log in (DOCUMENT, REJECTED_FILE))
+    with scratch_scope(store.spark):
+        new = look_up(materialize(listing), Lookup(stack(logs), ["file_name"], "anti"))
+        files = with_contents(new, folder).where(F.length("content") == F.col("size_bytes"))
+        take_in(store, materialize(files))
+
+
 def digests(files: DataFrame) -> DataFrame:
     """Files with their content's length and SHA-256 in its place, which is all that joins need."""
     return files.withColumns(
@@ -117,7 +130,7 @@ def _judge(store: TableSet, files: DataFrame, skip: DataFrame | None) -> DataFra
     return judged.withColumn("status", status).drop("holder", "smallest")
 
 
-def _add_documents(store: TableSet, files: DataFrame, judged: DataFrame) -> None:
+def _add_documents(store: TableSet, files: DataFrame, judged: DataFrame, run_no: int) -> None:
     """Move the bytes once: a file meets its approval in the task that writes it."""
     folder, stored = DOCUMENT.partition_by, F.col("status") == "stored"
     winners = judged.where(stored).select("file_name", "sha256")
@@ -139,6 +152,7 @@ def _add_documents(store: TableSet, files: DataFrame, judged: DataFrame) -> None
         .repartition(int(store.spark.conf.get("spark.sql.shuffle.partitions")), *folder, "share")
         .withColumn("wins", F.lag(is_approval).over(same_file))
         .where("wins")
+        .withColumn("run_no", F.lit(run_no))
     )
     written = digests(store.append(DOCUMENT, documents))
     lost = winners.join(written, ["file_name", "sha256"], "anti").take(5)
@@ -156,8 +170,8 @@ def stored_documents(store: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def file_outcomes(store: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per stored document and per rejection, with the fields of the file's name."""
-    rejected = store[REJECTED_FILE.name].select("file_name", F.col("reason").alias("status"))
+    """One row per stored document and per rejection, with its run and the fields of its name."""
+    rejected = store[REJECTED_FILE.name].selectExpr("run_no", "file_name", "reason AS status")
     stored = stored_documents(store).withColumn("status", F.lit("stored"))
     return stack([parse_names(rejected).drop("problem"), stored])
 

@@ -6,9 +6,11 @@ HDFS, S3, GCS) inside tasks instead.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -28,6 +30,17 @@ FILES_PER_TASK = 5_000
 
 NAMES_PER_PAGE = 10_000
 
+LISTING = "file_name string, size_bytes bigint"
+
+
+class Entry(NamedTuple):
+    """A file or subfolder. ``modified`` is in nanoseconds since 1970."""
+
+    name: str
+    is_file: bool
+    size: int
+    modified: int
+
 
 def read_folder(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
     """One row of file_name, size_bytes and content per file ``depth`` subfolders down.
@@ -37,14 +50,21 @@ def read_folder(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
     are then spread over the cluster, which reads the bytes. ``size_bytes`` is the size at the time
     of the listing.
     """
-    uri, listed = arrow_uri(spark, folder), "file_name string, size_bytes bigint"
+    uri = arrow_uri(spark, folder)
     names = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name"))
     for _ in range(depth):
-        subfolders = in_tasks(names, partial(_list_folders, uri=uri, want_files=False), listed)
+        subfolders = in_tasks(names, partial(_list_folders, uri=uri, want_files=False), LISTING)
         names = subfolders.repartition(spark.sparkContext.defaultParallelism)
-    files = materialize(in_tasks(names, partial(_list_folders, uri=uri, want_files=True), listed))
+    files = in_tasks(names, partial(_list_folders, uri=uri, want_files=True), LISTING)
+    return with_contents(files, folder)
+
+
+def with_contents(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` to the listing of some of a folder's files, read by the whole cluster."""
+    spark, files = listing.sparkSession, materialize(listing)
     spread = files.repartition(task_count(spark, files.count(), FILES_PER_TASK))
-    return in_tasks(spread, partial(_read_files, uri=uri), f"{listed}, content binary")
+    read = partial(_read_files, uri=arrow_uri(spark, folder))
+    return in_tasks(spread, read, f"{LISTING}, content binary")
 
 
 def write_folder(files: DataFrame, folder: str, resume: bool = False) -> None:
@@ -65,28 +85,38 @@ def write_folder(files: DataFrame, folder: str, resume: bool = False) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _entries(system: FileSystem, path: str) -> Iterator[tuple[str, bool, int]]:
-    """Each entry's name, whether it is a file, and its size. Arrow lists a remote folder whole."""
-    if isinstance(system, LocalFileSystem):
-        with os.scandir(path) as entries:
-            for entry in entries:
-                yield entry.name, entry.is_file(), entry.stat().st_size if entry.is_file() else 0
-    else:
-        for entry in system.get_file_info(FileSelector(path)):
-            yield entry.base_name, entry.is_file, entry.size or 0
+def entries(uri: str, subfolder: str = "") -> Iterator[Entry]:
+    """What a folder holds, but for hidden names. Arrow lists a remote folder whole."""
+    system, root = FileSystem.from_uri(uri)
+    path = f"{root}/{subfolder}"
+    found = _local(path) if isinstance(system, LocalFileSystem) else _remote(system, path)
+    return (each._replace(name=subfolder + each.name) for each in found if each.name[0] != ".")
+
+
+def as_pages(found: Iterable[Entry]) -> Batches:
+    """Entries as a listing, a bounded number at a time. A subfolder's name ends in a slash."""
+    rows = ((each.name if each.is_file else f"{each.name}/", each.size) for each in found)
+    while page := list(islice(rows, NAMES_PER_PAGE)):
+        yield pa.record_batch(list(map(list, zip(*page, strict=True))), ["file_name", "size_bytes"])
+
+
+def _local(path: str) -> Iterator[Entry]:
+    with os.scandir(path) as listing:
+        for each in listing:
+            # A file that is being delivered may be renamed between the listing and this look.
+            with suppress(FileNotFoundError):
+                yield Entry(each.name, each.is_file(), each.stat().st_size, each.stat().st_mtime_ns)
+
+
+def _remote(system: FileSystem, path: str) -> Iterator[Entry]:
+    for each in system.get_file_info(FileSelector(path)):
+        yield Entry(each.base_name, each.is_file, each.size or 0, each.mtime_ns or 0)
 
 
 def _list_folders(batches: Batches, uri: str, want_files: bool) -> Batches:
-    system, root = FileSystem.from_uri(uri)
-    found = (
-        {"file_name": parent + name + ("" if is_file else "/"), "size_bytes": size}
-        for batch in batches
-        for parent in batch["file_name"].to_pylist()
-        for name, is_file, size in _entries(system, f"{root}/{parent}")
-        if is_file == want_files and not name.startswith(".")
-    )
-    while page := list(islice(found, NAMES_PER_PAGE)):
-        yield pa.RecordBatch.from_pylist(page)
+    parents = (parent for batch in batches for parent in batch["file_name"].to_pylist())
+    found = (each for parent in parents for each in entries(uri, parent))
+    return as_pages(each for each in found if each.is_file == want_files)
 
 
 def _read_files(batches: Batches, uri: str) -> Batches:
