@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from fractions import Fraction
 from functools import partial
 from importlib import import_module
 from pathlib import Path
@@ -16,33 +17,49 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import quoted
 from tablewright.operators.adhoc import run_sql
 from tablewright.operators.constraints import require_keys
+from tablewright.operators.inclusion import cells_of, inclusion_dependencies
+from tablewright.operators.lattice import minimal_dependencies
+from tablewright.operators.normal_forms import Dependency
 from tablewright.operators.profiling import measure_profile
-from tablewright.operators.reshape import row_counts
+from tablewright.operators.reshape import row_counts, stack
+from tablewright.operators.spelling import spelling_groups
+from tablewright.plans import decomposition, edits
 from tablewright.plans.courses import catalog
 from tablewright.plans.intake import store as documents
 from tablewright.plans.mart import reports as mart_reports
-from tablewright.plans.mart import operational, rollups, wide
-from tablewright.plans.mart.load import LOAD_COUNTS, add_delivery, load_star
-from tablewright.plans.mart.model import DEFAULT_CALENDAR, SALES_FACTS, Calendar, Sources
+from tablewright.plans.mart import derived, operational, rollups, wide
+from tablewright.plans.mart.corrections import correct_sales
+from tablewright.plans.mart.load import LOAD_COUNTS, add_delivery, add_sales, load_star
+from tablewright.plans.mart.model import (
+    DEFAULT_CALENDAR,
+    SALES_FACTS,
+    TIME_ROLLUP,
+    Calendar,
+    Sources,
+)
+from tablewright.plans.mart.refresh import refresh_dimensions
 from tablewright.plans.orders import customers, sales, suppliers
 from tablewright.plans.orders.model import read_order_book, read_trading_book
 from tablewright.plans.patients import risk, statistics
-from tablewright.plans.totals import edits, lines, maintenance
+from tablewright.plans.publishing import publish_load
+from tablewright.plans.totals import maintenance, prices
 from tablewright.plans.visits import reports as visit_reports
 from tablewright.plans.visits import requests as visit_requests
-from tablewright.plans.visits.audit import reconcile
+from tablewright.plans.visits.audit import reconcile, row_differences
 from tablewright.plans.visits.employment import split_servers
 from tablewright.plans.visits.load import load_visit_file, read_visit_file
 from tablewright.plans.visits.views import LoadedVisits
 from tablewright.session import build_session
 from tablewright.sources import jdbc
+from tablewright.sources.catalog import Database
+from tablewright.sources.clustered import write_z_ordered
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.folders import read_folder
 from tablewright.sources.inputs import input_path, read_input
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming import jobs
 from tablewright.streaming.feeds import watch
-from tablewright.streaming.sink import drain
+from tablewright.streaming.sink import catch_up, drain
 
 _Area = Literal[
     "visits", "mart", "orders", "totals", "intake", "courses", "patients", "films", "streaming"
@@ -54,6 +71,8 @@ _OrderReport = Literal[
     *("suppliers", "supplier-countries", "ranges", "fewest-products"),
 ]
 
+_SALES = ("film_payments", "music_invoice_lines")
+
 _COMMANDS: list[Callable[..., DataFrame | None]] = []
 
 
@@ -71,11 +90,22 @@ def query(spark: SparkSession, area: _Area, name: str, inputs: str) -> DataFrame
 
 @_command
 def load_visits(
-    spark: SparkSession, source: str, target: str, single_line: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    single_line: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Normalize a flat visit CSV into TARGET, and reconcile the tables with the file."""
-    database = load_visit_file(spark, source, target, multiline=not single_line)
-    return reconcile(read_visit_file(spark, source, multiline=not single_line), database)
+    options = {"multiline": not single_line, "in_ranges": in_ranges}
+    database = load_visit_file(spark, source, target, **options)
+    return reconcile(read_visit_file(spark, source, **options), database)
+
+
+@_command
+def compare_visits(spark: SparkSession, source: str, database: str) -> DataFrame:
+    """Name the visits that are lost, added or changed between a flat CSV and a loaded DATABASE."""
+    return row_differences(read_visit_file(spark, source), TableSet(spark, database))
 
 
 @_command
@@ -83,7 +113,8 @@ def load_staff(
     spark: SparkSession, source: str, target: str, single_line: bool = False
 ) -> DataFrame:
     """Split the servers of a flat visit CSV into persons and their employments at TARGET."""
-    return row_counts(split_servers(read_visit_file(spark, source, not single_line), target))
+    rows = read_visit_file(spark, source, multiline=not single_line)
+    return row_counts(split_servers(rows, target))
 
 
 @_command
@@ -138,19 +169,39 @@ def load_mart(
     load_time: str = "",
     first_day: str = DEFAULT_CALENDAR.first_day.isoformat(),
     last_day: str = DEFAULT_CALENDAR.last_day.isoformat(),
+    aggregates: bool = False,
 ) -> DataFrame:
     """Load the film and music extracts of INPUTS into a star schema at TARGET."""
     calendar = Calendar(date.fromisoformat(first_day), date.fromisoformat(last_day))
     stamp = datetime.fromisoformat(load_time) if load_time else None
-    return load_star(Sources.read(spark, inputs), target, stamp, calendar)[LOAD_COUNTS]
+    return load_star(Sources.read(spark, inputs), target, stamp, calendar, aggregates)[LOAD_COUNTS]
 
 
 @_command
-def add_to_mart(spark: SparkSession, inputs: str, star: str) -> DataFrame:
+def add_to_mart(spark: SparkSession, inputs: str, star: str, sales_only: bool = False) -> DataFrame:
     """Add the members and sales of INPUTS that a loaded STAR does not have yet."""
+    if sales_only:
+        return row_counts(add_sales(*(read_input(spark, inputs, name) for name in _SALES), star))
     return add_delivery(Sources.read(spark, inputs), star)[LOAD_COUNTS]
 
 
+@_command
+def correct_mart(spark: SparkSession, inputs: str, star: str) -> DataFrame:
+    """Apply the sales of INPUTS, which also have an entry_no and a withdrawn flag, to a STAR."""
+    entries = (spark.read.parquet(input_path(inputs, name)) for name in _SALES)
+    return row_counts(correct_sales(*entries, star))
+
+
+@_command
+def refresh_mart(spark: SparkSession, inputs: str, star: str, delivered_at: str = "") -> DataFrame:
+    """Give the members of a STAR the attributes in INPUTS, and stamp those that change."""
+    members = (
+        None if name in _SALES else read_input(spark, inputs, name) for name in Sources._fields
+    )
+    stamp = datetime.fromisoformat(delivered_at) if delivered_at else None
+    return row_counts(refresh_dimensions(Sources(*members), star, stamp))
+
+
 @_command
 def mart_report(
     spark: SparkSession, report: Literal["headline", "years", "quarters", "customers"], star: str
@@ -167,9 +218,11 @@ def mart_report(
 
 @_command
 def roll_up_mart(spark: SparkSession, star: str) -> DataFrame:
-    """Replace the aggregate fact table of a loaded STAR."""
+    """Fill the aggregate fact table of a loaded STAR, which all later changes keep current."""
     loaded = TableSet(spark, star)
-    return rollups.replace_time_rollup(loaded, loaded[SALES_FACTS.name])
+    derived.keep_time_rollup(loaded)
+    loaded.publish()
+    return loaded[TIME_ROLLUP.name]
 
 
 @_command
@@ -227,17 +280,22 @@ def apply_changes(
     inputs: str,
     target: str,
     feed: Literal[*maintenance.FEEDS] = "order_line_changes",
-    compact: bool = False,
 ) -> DataFrame:
     """Merge a change feed of INPUTS into the lines and totals at TARGET."""
     tables = TableSet(spark, target)
-    maintenance.FEEDS[feed](tables, read_input(spark, inputs, feed))
-    if compact:
-        lines.LINES.compact(tables)
+    maintenance.apply_feeds(tables, {feed: read_input(spark, inputs, feed)})
     tables.publish()
     return tables[maintenance.EMPLOYEE_TOTAL.name]
 
 
+@_command
+def value_lines(spark: SparkSession, inputs: str, target: str) -> DataFrame:
+    """Write the price periods of INPUTS to TARGET, and value each line change by them."""
+    feed = read_input(spark, inputs, "product_price_changes")
+    periods = prices.replace_price_periods(TableSet(spark, target), feed)
+    return prices.valued_changes(read_input(spark, inputs, "order_line_changes"), periods)
+
+
 @_command
 def insert_lines(spark: SparkSession, parquet: str, target: str) -> None:
     """Add the order lines in a PARQUET table to the lines and totals at TARGET."""
@@ -299,31 +357,40 @@ def score_risk(spark: SparkSession, csv: str, model: str, fit: bool = False) ->
 @_command
 def stream(
     spark: SparkSession,
-    job: Literal["totals", "visits", "documents", "sales"],
+    job: Literal["totals", "feeds", "visits", "documents", "folder", "sales"],
     inputs: str,
     target: str,
     checkpoint: str,
     files_per_batch: int = 1000,
     every: str = "",
+    quiet_seconds: float = 0,
 ) -> None:
-    """Feed the Parquet files that arrive under INPUTS into TARGET, once or at an interval."""
+    """Feed the Parquet files that arrive under INPUTS into TARGET, once or at an interval.
+
+    The job "totals" follows the line changes, and "feeds" the price and order changes too. The job
+    "folder" takes the plain files that land in INPUTS itself into a document store.
+    """
 
     def arriving(name: str) -> DataFrame:
         return watch(spark, inputs, name, files_per_batch)
 
     if job == "totals":
         writer = jobs.maintain_totals(arriving("order_line_changes"), target, checkpoint)
+    elif job == "feeds":
+        feeds = {name: arriving(name) for name in maintenance.FEEDS}
+        writer = jobs.follow_feeds(feeds, target, checkpoint)
+    elif job == "folder":
+        writer = jobs.take_in_folder(spark, inputs, target, checkpoint, quiet_seconds)
     elif job == "visits":
         writer = jobs.store_visits(arriving("visit_requests"), target, checkpoint)
     elif job == "documents":
         writer = jobs.take_in_documents(arriving("intake_files"), target, checkpoint)
     else:
-        sold = {name: arriving(name) for name in ("film_payments", "music_invoice_lines")}
-        writer = jobs.feed_mart(Sources.read(spark, inputs)._replace(**sold), target, checkpoint)
+        writer = jobs.feed_mart(*map(arriving, _SALES), target, checkpoint)
     if every:
         writer.trigger(processingTime=every).start().awaitTermination()
     else:
-        drain(writer)
+        (catch_up if job == "folder" else drain)(writer)
 
 
 def _database(connection: str) -> jdbc.Database:
@@ -345,6 +412,63 @@ def to_database(
     jdbc.append(TableSet(spark, root)[table], _database(connection), into, batch_size)
 
 
+@_command
+def find_dependencies(spark: SparkSession, parquet: str, max_size: int = 3) -> DataFrame:
+    """List the minimal dependencies and the candidate keys of a PARQUET table."""
+    return minimal_dependencies(spark.read.parquet(parquet), max_size)
+
+
+@_command
+def decompose(
+    spark: SparkSession, parquet: str, dependencies: str, order: str, target: str
+) -> DataFrame:
+    """Split a PARQUET table by DEPENDENCIES like "a, b -> c; c -> d"; ORDER settles conflicts."""
+    declared = list(map(Dependency.parse, dependencies.split(";")))
+    tables = decomposition.decompose(spark.read.parquet(parquet), declared, order, target)
+    return tables[decomposition.DESIGN.name]
+
+
+@_command
+def find_foreign_keys(spark: SparkSession, root: str, orphan_share: str = "0.05") -> DataFrame:
+    """List the columns of the tables at ROOT that share values with a key, and their orphans."""
+    named = (rows.withColumn("_table", F.lit(name)) for name, rows in TableSet(spark, root).items())
+    cells = stack(cells_of(rows, "_table") for rows in named)
+    return inclusion_dependencies(cells, Fraction(orphan_share))
+
+
+@_command
+def find_spellings(spark: SparkSession, parquet: str, column: str, edits: int = 1) -> DataFrame:
+    """Group the values of a COLUMN in a PARQUET table that are spelled nearly alike."""
+    texts = spark.read.parquet(parquet).select(F.lit(column), quoted(column))
+    return spelling_groups(texts.toDF("scope", "spelling"), edits).drop("scope")
+
+
+@_command
+def z_order(spark: SparkSession, parquet: str, columns: str, target: str) -> None:
+    """Copy a PARQUET table to TARGET, laid out for lookups by any of COLUMNS, such as "a,b"."""
+    write_z_ordered(spark.read.parquet(parquet), target, columns.split(","))
+
+
+@_command
+def publish(spark: SparkSession, root: str, database: str) -> DataFrame | None:
+    """Show the current tables at ROOT under their names in a DATABASE of the catalog."""
+    publish_load(TableSet(spark, root), database)
+    return list_published(spark, database)
+
+
+@_command
+def list_published(spark: SparkSession, database: str) -> DataFrame | None:
+    """Count the rows of each table that is published in a DATABASE."""
+    tables = Database(spark, database).tables()
+    return row_counts(tables) if tables else None
+
+
+@_command
+def drop_published(spark: SparkSession, database: str) -> None:
+    """Take the published tables out of a DATABASE. No file is deleted."""
+    Database(spark, database).drop()
+
+
 @_command
 def sql(spark: SparkSession, root: str, text: str, parameters: str = "{}") -> DataFrame:
     """Run SQL over the tables at ROOT, binding markers like :name from a JSON object."""
@@ -374,10 +498,9 @@ def list_tables(spark: SparkSession, root: str, check_keys: bool = False) -> Dat
 
 @_command
 def compact(spark: SparkSession, root: str, table: str) -> None:
-    """Rewrite a TABLE that many appends have left in small files."""
+    """Rewrite a TABLE that many appends have left in small files, or in uneven key ranges."""
     tables = TableSet(spark, root)
-    spec = tables.specs[table]
-    tables.replace(spec, tables[table].hint("rebalance", *spec.partition_by))
+    tables.compact(table)
     tables.publish()
 
 

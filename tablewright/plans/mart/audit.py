@@ -9,7 +9,7 @@ from tablewright.functions.conditions import present
 from tablewright.operators.constraints import max_length, repeated_keys, rule_violations
 from tablewright.operators.reshape import row_counts, stack
 from tablewright.plans.mart.dimensions import preview_dimensions
-from tablewright.plans.mart.facts import booked_sales, with_dimension_keys
+from tablewright.plans.mart.facts import delivered_sales, with_dimension_keys
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_LOCATION,
@@ -73,12 +73,12 @@ def repeated_countries(locations: DataFrame) -> DataFrame:
 
 
 def _trial_load(sources: Sources, calendar: Calendar) -> DataFrame:
-    dimensions = preview_dimensions(sources, calendar=calendar)
-    return with_dimension_keys(booked_sales(sources), sources.film_customers, dimensions)
+    delivered = delivered_sales(sources.film_payments, sources.music_invoice_lines)
+    return with_dimension_keys(delivered, preview_dimensions(sources, calendar=calendar))
 
 
 def dropped_sales(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The sales that a load would drop, with the keys they miss."""
+    """The payments and invoice lines that a load would drop, with the keys they miss."""
     dropped = _trial_load(sources, calendar).where(F.col("missing_keys").isNotNull())
     return DROPPED_SALES.conform(dropped)
 
@@ -94,8 +94,10 @@ def missing_key_counts(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR)
         "dropped": F.count("missing_keys"),
         "loaded": F.count_if(F.col("missing_keys").isNull()),
     }
+    traceable = ~F.col("is_fee") & present("product_id", "country")
     outcomes = (
         _trial_load(sources, calendar)
+        .where((F.col("source_system") == MUSIC) | traceable)
         .groupBy("source_system")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )

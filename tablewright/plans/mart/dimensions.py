@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
 from tablewright.functions.dates import day_key
-from tablewright.operators.lookups import join_null_safe
 from tablewright.operators.members import first_mentions
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.reshape import stack
@@ -20,6 +19,7 @@ from tablewright.plans.mart.model import (
     DIM_PRODUCT,
     DIM_TIME,
     FILM,
+    HOME_COUNTRY,
     MUSIC,
     Calendar,
     Sources,
@@ -58,6 +58,11 @@ def customer_members(sources: Sources) -> DataFrame:
     )
 
 
+def home_countries(sources: Sources) -> DataFrame:
+    """The country, or null, of each film customer."""
+    return HOME_COUNTRY.conform(sources.film_customers)
+
+
 def product_members(sources: Sources) -> DataFrame:
     """Tracks, and each film once per category. Durations keep their units: ms and minutes."""
     films = sources.films.select(
@@ -86,7 +91,8 @@ def product_members(sources: Sources) -> DataFrame:
 class Dimension(NamedTuple):
     """A dimension that is filled from both systems.
 
-    ``id_column`` holds a member's id in its system, and ``variants`` order members that share one.
+    ``id_column`` holds a member's id in its system, and ``variants`` are SQL expressions that tell
+    apart and order the members that share one.
     """
 
     table: TableSpec
@@ -105,18 +111,36 @@ class Dimension(NamedTuple):
 
     def additions(self, stored: DataFrame, sources: Sources, load_time: datetime) -> DataFrame:
         """The members that the ``stored`` table lacks, with its next keys in the same order."""
-        natural_id = F.col(self.id_column).cast("bigint").alias("natural_id")
-        known = stored.select("source_system", natural_id, *self.variants)
-        new = join_null_safe(self.members(sources), known, known.columns, "anti")
+        delivered = self.members(sources).withColumn("member", self._identity("natural_id"))
+        known = stored.select(self._identity(self.id_column).alias("member"))
+        new = delivered.join(known, "member", "anti").drop("member")
         return self._keyed(new, stored.agg(F.max(self.key)).first()[0] or 0, load_time)
 
+    def changes(self, stored: DataFrame, sources: Sources, load_time: datetime) -> DataFrame:
+        """The next rows of the ``stored`` members that are delivered with any other attribute."""
+        member = self._identity(self.id_column).alias("member")
+        delivered = self.preview(sources, load_time).select("*", member)
+        paired = delivered.join(stored.select(member, F.struct("*").alias("former")), "member")
+        former, is_music = F.col("former"), F.col("source_system") == MUSIC
+        kept = {self.key: former[self.key]}
+        if "create_date" in stored.columns:
+            created = F.when(is_music, former["create_date"])
+            kept["create_date"] = created.otherwise(F.col("create_date"))
+        attributes = [name for name in stored.columns if name != "last_update"]
+        differs = F.struct(*attributes) != former.dropFields("last_update")
+        return paired.withColumns(kept).where(differs).select(stored.columns)
+
     def preview(self, sources: Sources, load_time: datetime | None) -> DataFrame:
         """The table with source ids standing in for keys, which takes no sort and no write."""
         members = self.members(sources).withColumn(self.key, F.col("natural_id"))
         return self._finish(members, load_time)
 
+    def _identity(self, id_column: str) -> Column:
+        natural_id = F.col(id_column).cast("bigint").alias("natural_id")
+        return F.struct("source_system", natural_id, *map(F.expr, self.variants))
+
     def _keyed(self, members: DataFrame, after: int, load_time: datetime) -> DataFrame:
-        order = ["source_system", "natural_id", *self.variants]
+        order = ["source_system", "natural_id", *map(F.expr, self.variants)]
         return self._finish(number_rows(members, order, self.key, after).rows, load_time)
 
     def _finish(self, members: DataFrame, load_time: datetime | None) -> DataFrame:
@@ -131,15 +155,18 @@ class Dimension(NamedTuple):
 
 LOCATION = Dimension(DIM_LOCATION, location_members, "source_id", ["country"])
 CUSTOMER = Dimension(DIM_CUSTOMER, customer_members, "source_customer_id")
-PRODUCT = Dimension(DIM_PRODUCT, product_members, "source_product_id", ["category_genre"])
+# A film is a member per category, but a track stays the same member in another genre.
+_FILM_CATEGORY = f"CASE WHEN source_system = '{FILM}' THEN category_genre END"
+PRODUCT = Dimension(DIM_PRODUCT, product_members, "source_product_id", [_FILM_CATEGORY])
 CONFORMED = (LOCATION, CUSTOMER, PRODUCT)
 
 
 def preview_dimensions(
     sources: Sources, load_time: datetime | None = None, calendar: Calendar = DEFAULT_CALENDAR
 ) -> dict[str, DataFrame]:
-    """The calendar and the ``preview`` of each conformed dimension, by table name."""
+    """The calendar, the home countries and each conformed dimension's ``preview``, by name."""
     previews = {each.table.name: each.preview(sources, load_time) for each in CONFORMED}
+    previews[HOME_COUNTRY.name] = home_countries(sources)
     return {**previews, DIM_TIME.name: calendar_days(sources.films.sparkSession, calendar)}
 
 

@@ -1,7 +1,11 @@
 """The mart results in DuckDB's SQL, over views named after the input tables."""
 
+import re
+from string import ascii_lowercase, ascii_uppercase
+
 from tablewright.plans.mart.audit import MAX_LENGTHS
 from tablewright.plans.mart.model import MUSIC_ID_BITS
+from tablewright.sources.inputs import SCHEMAS
 
 _LOADED_AT = "TIMESTAMP '2026-01-01 00:00:00'"
 
@@ -62,17 +66,19 @@ WITH places AS (
            strftime(d, '%b') AS month_name, CAST(quarter(d) AS INT) AS quarter_num,
            CAST(year(d) AS INT) AS year_num, isodow(d) > 5 AS weekend_flag, false AS holiday_flag
     FROM generate_series(DATE '2000-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS days(d)
-), sales AS (
+), delivered AS (
     SELECT 'FILM' AS source_system, CAST(payment_id AS VARCHAR) AS source_transaction_id,
            CAST(payment_date AS DATE) AS transaction_date, customer_id, film_id AS product_id,
-           country, 1 AS quantity, amount
-    FROM film_payments JOIN film_customers USING (customer_id)
-    WHERE rental_id IS NOT NULL AND film_id IS NOT NULL AND country IS NOT NULL
+           country, 1 AS quantity, amount, rental_id IS NULL AS is_fee,
+           rental_id IS NOT NULL AND film_id IS NOT NULL AND country IS NOT NULL AS is_sale
+    FROM film_payments LEFT JOIN film_customers USING (customer_id)
     UNION ALL
     SELECT 'MUSIC', CAST(invoice_line_id AS VARCHAR), CAST(invoice_date AS DATE), customer_id,
-           track_id, billing_country, quantity, unit_price
+           track_id, billing_country, quantity, unit_price, false, true
     FROM music_invoice_lines
-), keyed AS (
+), sales AS (
+    SELECT * EXCLUDE (is_fee, is_sale) FROM delivered WHERE is_sale
+), judged AS (
     SELECT s.*,
         (SELECT time_key FROM dim_time WHERE full_date = s.transaction_date) AS time_key,
         (SELECT min(customer_key) FROM dim_customer d WHERE d.source_system = s.source_system
@@ -81,7 +87,9 @@ WITH places AS (
             AND source_product_id = CAST(s.product_id AS VARCHAR)) AS product_key,
         (SELECT min(location_key) FROM dim_location d WHERE d.source_system = s.source_system
             AND d.country = s.country) AS location_key
-    FROM sales s
+    FROM delivered s
+), keyed AS (
+    SELECT * EXCLUDE (is_fee, is_sale) FROM judged WHERE is_sale
 ), facts AS (
     SELECT *, CAST(year(transaction_date) AS INT) AS sale_year
     FROM keyed WHERE time_key + customer_key + product_key + location_key IS NOT NULL
@@ -253,12 +261,14 @@ SELECT source_system, source_rows, count(source_transaction_id) AS extracted,
 FROM arrived LEFT JOIN keyed USING (source_system) GROUP BY source_system, source_rows"""
 
 DROPPED_SALES = f"""{_STAR}
-SELECT * EXCLUDE (time_key, customer_key, product_key, location_key),
-       concat_ws(',', CASE WHEN customer_key IS NULL THEN 'customer_key' END,
+SELECT * EXCLUDE (time_key, customer_key, product_key, location_key, is_fee, is_sale),
+       concat_ws(',', CASE WHEN is_fee THEN 'rental_id' END,
+                      CASE WHEN customer_key IS NULL THEN 'customer_key' END,
                       CASE WHEN product_key IS NULL THEN 'product_key' END,
                       CASE WHEN location_key IS NULL THEN 'location_key' END,
-                      CASE WHEN time_key IS NULL THEN 'time_key' END) AS missing_keys
-FROM keyed WHERE missing_keys <> ''"""
+                      CASE WHEN time_key IS NULL THEN 'time_key' END) AS missing_keys,
+       CAST(year(transaction_date) AS INT) AS sale_year
+FROM judged WHERE missing_keys <> ''"""
 
 OVERLONG_VALUES = _STAR + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS violations
@@ -291,3 +301,59 @@ FROM (
     FROM music_invoice_lines ANTI JOIN music_tracks USING (track_id)
 )
 WHERE missing_id IS NOT NULL GROUP BY ALL"""
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{system}' AS source_system, source_table, '{name}' AS name, '{kind}' AS kind,
+        CAST({name} AS VARCHAR) AS cell FROM {system.lower()}db_rows"""
+    for system in ("FILM", "MUSIC")
+    for name, kind in re.findall(r"(\w+) (bigint|string)", SCHEMAS[f"{system.lower()}db_rows"])
+    if name != "source_table"
+)
+
+FOREIGN_KEY_CANDIDATES = f"""
+WITH cells AS ({_CELLS}), figures AS (
+    SELECT source_system, source_table, name, count(cell) AS filled, count(DISTINCT cell) AS kinds,
+           count(*) AS total
+    FROM cells GROUP BY ALL
+), described AS (FROM cells JOIN figures USING (source_system, source_table, name))
+SELECT source_system, c.source_table AS child_table, c.name AS child_column,
+       p.source_table AS parent_table, p.name AS parent_column, c.filled AS child_rows,
+       c.kinds AS child_values, c.filled - count(*) AS orphan_rows,
+       c.kinds - count(DISTINCT cell) AS orphan_values, p.kinds AS parent_values,
+       20 * orphan_rows <= c.filled AS is_candidate
+FROM described c JOIN described p USING (source_system, kind, cell)
+WHERE p.kinds = p.total AND (c.source_table <> p.source_table OR c.name <> p.name)
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 10"""
+
+# Two texts are one edit apart if their common beginning and common end leave one character over.
+SPELLING_GROUPS = f"""
+WITH RECURSIVE spellings AS (
+    SELECT *, count(*) AS occurrences,
+           translate(trim(spelling, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS form
+    FROM (
+        SELECT 'country' AS lookup_name, country AS spelling FROM film_customers
+        UNION ALL SELECT 'country', country FROM music_customers
+        UNION ALL SELECT 'country', billing_country FROM music_invoice_lines
+        UNION ALL SELECT 'restaurant', restaurant FROM visit_rows
+        UNION ALL SELECT 'server_name', server_name FROM visit_rows
+        UNION ALL SELECT 'customer_name', customer_name FROM visit_rows)
+    WHERE spelling <> '' GROUP BY lookup_name, spelling
+), close AS MATERIALIZED (
+    SELECT lookup_name, a.spelling AS one, b.spelling AS other
+    FROM spellings a JOIN spellings b USING (lookup_name)
+    WHERE abs(length(a.form) - length(b.form)) <= 1 AND levenshtein(a.form, b.form) <= 4
+      AND list_bool_or([
+          a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:])
+                                       OR a.form[i + 1:] = b.form[i + 2:])
+          FOR i IN range(length(a.form) + 1)])
+), reached AS (
+    FROM close UNION
+    SELECT r.lookup_name, r.one, c.other
+    FROM reached r JOIN close c ON c.lookup_name = r.lookup_name AND c.one = r.other
+)
+SELECT s.lookup_name, s.spelling, s.occurrences,
+       first(o.spelling ORDER BY o.occurrences DESC, o.spelling) AS main_spelling,
+       count(*) AS group_size
+FROM reached r JOIN spellings s ON s.lookup_name = r.lookup_name AND s.spelling = r.one
+JOIN spellings o ON o.lookup_name = r.lookup_name AND o.spelling = r.other
+GROUP BY 1, 2, 3 HAVING count(*) > 1"""

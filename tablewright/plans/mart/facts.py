@@ -16,6 +16,7 @@ from tablewright.plans.mart.model import (
     DIM_PRODUCT,
     DIM_TIME,
     FILM,
+    HOME_COUNTRY,
     MUSIC,
     MUSIC_ID_BITS,
     Calendar,
@@ -27,7 +28,11 @@ DIMENSION_KEYS = ("customer_key", "product_key", "location_key", "time_key")
 
 def _film_sales(payments: DataFrame) -> DataFrame:
     """One unit per payment for a traceable rental. Fees are no sales."""
-    return payments.where(present("rental_id", "film_id")).selectExpr(
+    return _film_payments(payments.where(present("rental_id", "film_id")))
+
+
+def _film_payments(payments: DataFrame, *more: str) -> DataFrame:
+    return payments.selectExpr(
         f"'{FILM}' AS source_system",
         "CAST(payment_id AS string) AS source_transaction_id",
         "CAST(payment_date AS date) AS transaction_date",
@@ -35,10 +40,11 @@ def _film_sales(payments: DataFrame) -> DataFrame:
         "film_id AS product_id",
         "1 AS quantity",
         "amount",
+        *more,
     )
 
 
-def _music_sales(invoice_lines: DataFrame) -> DataFrame:
+def _music_sales(invoice_lines: DataFrame, *more: str) -> DataFrame:
     """Every invoice line, in its billing country. Its amount is one unit's price, not the total."""
     return invoice_lines.selectExpr(
         f"'{MUSIC}' AS source_system",
@@ -49,29 +55,35 @@ def _music_sales(invoice_lines: DataFrame) -> DataFrame:
         "billing_country AS country",
         "quantity",
         "unit_price AS amount",
+        *more,
     )
 
 
-def _home_country(film_customers: DataFrame) -> Lookup:
+def _home_country(film_customers: DataFrame, how: str = "inner") -> Lookup:
     located = film_customers.select("customer_id", "country").where(present("country"))
-    return Lookup(located, ["customer_id"], "inner")
+    return Lookup(located, ["customer_id"], how)
 
 
 def booked_sales(sources: Sources) -> DataFrame:
-    """The sales of both systems, those of films still without a country. Works on streams too."""
+    """The sales of both systems, those of films still without a country."""
     return stack([_music_sales(sources.music_invoice_lines), _film_sales(sources.film_payments)])
 
 
-def with_film_countries(booked: DataFrame, film_customers: DataFrame) -> DataFrame:
-    """Give each film sale its customer's country. One that gets none is not extracted."""
+def delivered_sales(payments: DataFrame, invoice_lines: DataFrame, *more: str) -> DataFrame:
+    """Every source row, sale or not, with ``is_fee`` and ``more`` columns. Works on streams too."""
+    film = _film_payments(payments, "rental_id IS NULL AS is_fee", *more)
+    return stack([_music_sales(invoice_lines, "false AS is_fee", *more), film])
+
+
+def _with_film_countries(booked: DataFrame, homes: Lookup) -> DataFrame:
     is_film = F.col("source_system") == FILM
-    film = look_up(booked.where(is_film).drop("country"), _home_country(film_customers))
+    film = look_up(booked.where(is_film).drop("country"), homes)
     return booked.where(~is_film).unionByName(film)
 
 
 def all_sales(sources: Sources) -> DataFrame:
-    """The sales of both systems in one layout, before any dimension is looked up."""
-    return with_film_countries(booked_sales(sources), sources.film_customers)
+    """The sales of both systems in one layout. A film sale without a country is not extracted."""
+    return _with_film_countries(booked_sales(sources), _home_country(sources.film_customers))
 
 
 def with_sale_ids(sales: DataFrame) -> DataFrame:
@@ -81,10 +93,8 @@ def with_sale_ids(sales: DataFrame) -> DataFrame:
     return sales.withColumn("sales_fact_id", source_id.bitwiseXOR(flipped))
 
 
-def with_dimension_keys(
-    booked: DataFrame, film_customers: DataFrame, dimensions: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The extracted sales with their four keys, and ``missing_keys``: those not found, or null.
+def with_dimension_keys(delivered: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Delivered rows with their country, year and four keys, and their ``missing_keys`` if any.
 
     A film has a member per category and a country many locations. Taking the lowest key of each
     keeps one row per sale, where a plain join would multiply the revenue.
@@ -99,15 +109,16 @@ def with_dimension_keys(
     locations = dimensions[DIM_LOCATION.name]
     places = first_match(locations, ["country", "source_system"], "location_key")
     keyed = look_up(
-        with_film_countries(booked, film_customers),
+        _with_film_countries(delivered, _home_country(dimensions[HOME_COUNTRY.name], "left")),
         Lookup(customers, ["customer_id", "source_system"]),
         first_match(products, ["product_id", "source_system"], "product_key"),
         Lookup(measured(places.table), places.on),
         Lookup(days, ["transaction_date"]),
-        like=booked,
+        like=delivered,
     )
-    missing = F.concat_ws(",", *[F.when(F.col(key).isNull(), key) for key in DIMENSION_KEYS])
-    return keyed.withColumn("missing_keys", F.nullif(missing, F.lit("")))
+    lacking = [F.when(F.col(key).isNull(), key) for key in DIMENSION_KEYS]
+    missing = F.nullif(F.concat_ws(",", F.when(F.col("is_fee"), "rental_id"), *lacking), F.lit(""))
+    return keyed.withColumns({"missing_keys": missing, "sale_year": F.year("transaction_date")})
 
 
 def among_music_countries(sources: Sources) -> Lookup:

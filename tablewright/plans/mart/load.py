@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import require_keys
-from tablewright.operators.lookups import rows_with_keys
-from tablewright.plans.mart import audit
-from tablewright.plans.mart.dimensions import CONFORMED, Dimension, calendar_days
-from tablewright.plans.mart.facts import booked_sales, with_dimension_keys, with_sale_ids
+from tablewright.operators.lookups import join_null_safe, rows_with_keys
+from tablewright.plans.mart import audit, derived
+from tablewright.plans.mart.dimensions import CONFORMED, Dimension, calendar_days, home_countries
+from tablewright.plans.mart.facts import delivered_sales, with_dimension_keys, with_sale_ids
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
     DIM_LOCATION,
     DIM_TIME,
     DROPPED_SALES,
-    MONTHLY_REVENUE,
+    HOME_COUNTRY,
     SALES_FACTS,
+    WITHDRAWN,
     Calendar,
     Sources,
 )
-from tablewright.plans.mart.rollups import add_to_monthly_revenue
 from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
@@ -38,16 +38,21 @@ def load_star(
     target: str,
     load_time: datetime | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    aggregates: bool = False,
 ) -> TableSet:
     """Replace the star at ``target``, and publish it together with two reports on the load.
 
     ``load_time``, by default now in UTC, stamps the dimensions. All keys follow from the data
-    alone, so loading the same sources again gives the same star.
+    alone, so loading the same sources again gives the same star. With ``aggregates`` it also gets
+    its monthly revenue and its rollup, which every later change then keeps current.
     """
     star = TableSet(sources.films.sparkSession, target)
     replace_dimensions(star, sources, load_time, calendar)
-    load_facts = partial(_append_facts, star, booked_sales(sources), sources.film_customers)
-    concurrently(star.spark, load_facts, *_reports(star, sources))
+    load_facts = partial(_append_facts, star, _sales_of(sources))
+    concurrently(star.spark, load_facts, *report_jobs(star, sources))
+    if aggregates:
+        keep = (derived.keep_monthly_revenue, derived.keep_time_rollup)
+        concurrently(star.spark, *[partial(job, star) for job in keep])
     star.publish()
     return star
 
@@ -57,30 +62,64 @@ def add_delivery(sources: Sources, target: str, load_time: datetime | None = Non
 
     Stored members and facts never change, so a delivery may overlap earlier ones or come again.
     """
-    star, stamp = TableSet(sources.films.sparkSession, target), load_time or _now()
+    star, stamp = TableSet(sources.films.sparkSession, target), load_time or utc_now()
 
     def extend(dimension: Dimension) -> None:
         stored = star[dimension.table.name]
         star.append(dimension.table, dimension.additions(stored, sources, stamp))
 
     def add_facts() -> None:
-        added = add_new_sales(star, booked_sales(sources), sources.film_customers)
+        added = add_new_sales(star, _sales_of(sources))
         require_keys({SALES_FACTS.name: added}, [replace(SALES_FACTS, foreign_keys=())])
 
     with scratch_scope(star.spark):
-        concurrently(star.spark, *[partial(extend, dimension) for dimension in CONFORMED])
-    concurrently(star.spark, add_facts, *_reports(star, sources))
-    for name in star:
-        star.merge_small_folders(name)
+        extensions = [partial(extend, dimension) for dimension in CONFORMED]
+        concurrently(star.spark, *extensions, partial(note_home_countries, star, sources))
+    concurrently(star.spark, add_facts, *report_jobs(star, sources))
     star.publish()
     return star
 
 
-def _now() -> datetime:
+def add_sales(payments: DataFrame, invoice_lines: DataFrame, target: str) -> TableSet:
+    """Add a delivery of sales alone. Their keys and countries come from the star at ``target``."""
+    star = TableSet(payments.sparkSession, target)
+    add_new_sales(star, delivered_sales(payments, invoice_lines))
+    star.publish()
+    return star
+
+
+def note_home_countries(star: TableSet, sources: Sources) -> None:
+    """Record where the delivered film customers live now, for their sales from here on."""
+    stored = star[HOME_COUNTRY.name]
+    moved = materialize(join_null_safe(home_countries(sources), stored, stored.columns, "anti"))
+    remove_keys(star, HOME_COUNTRY.name, moved.select(*HOME_COUNTRY.key))
+    star.append(HOME_COUNTRY, moved)
+
+
+def remove_keys(star: TableSet, name: str, keys: DataFrame) -> None:
+    """Take the rows with certain stored keys out of a table. Other partitions stay untouched."""
+    leaving = star[name].join(keys, keys.columns, "semi")
+    star.rewrite(name, leaving, lambda rows: rows.join(keys, keys.columns, "anti"))
+
+
+def next_run(star: TableSet) -> int:
+    """Take the number under which a run's facts are written."""
+    star.counters["run_no"] = star.counters.get("run_no", 0) + 1
+    return star.counters["run_no"]
+
+
+def utc_now() -> datetime:
+    """The present time in UTC, as the dimensions' stamps hold it."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _reports(star: TableSet, sources: Sources) -> list[Callable[[], None]]:
+def _sales_of(sources: Sources) -> DataFrame:
+    return delivered_sales(sources.film_payments, sources.music_invoice_lines)
+
+
+def report_jobs(star: TableSet, sources: Sources) -> list[Callable[[], None]]:
+    """The jobs that replace the star's two reports on its dimensions."""
+
     def report(name: str, rows: DataFrame) -> None:
         star.replace(TableSpec.like(name, rows), rows)
 
@@ -97,7 +136,7 @@ def replace_dimensions(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> None:
     """Start the star over with four new dimensions and no facts. The caller publishes."""
-    stamp = load_time or _now()
+    stamp = load_time or utc_now()
 
     def write(dimension: Dimension) -> None:
         star.replace(dimension.table, dimension.build(sources, stamp))
@@ -108,40 +147,36 @@ def replace_dimensions(
             star.spark,
             *[partial(write, dimension) for dimension in CONFORMED],
             lambda: star.replace(DIM_TIME, calendar_days(star.spark, calendar)),
+            lambda: star.replace(HOME_COUNTRY, home_countries(sources)),
         )
 
 
-def add_new_sales(star: TableSet, booked: DataFrame, film_customers: DataFrame) -> DataFrame:
+def add_new_sales(star: TableSet, delivered: DataFrame) -> DataFrame:
     """Add the sales that are no facts yet, and return the new facts. The caller publishes.
 
-    A sale that was dropped before is tried again, and stays in ``dropped_sales`` once at most.
-    Monthly revenue, if the star keeps it, moves with the facts.
+    A sale that was dropped before is tried again, unless it was withdrawn, and stays in
+    ``dropped_sales`` once at most. The tables that derive from the facts move with them.
     """
     key = list(SALES_FACTS.key)
     with scratch_scope(star.spark):
-        arriving = with_sale_ids(booked)
+        arriving = with_sale_ids(delivered)
         loaded = rows_with_keys(star.read_or_empty(SALES_FACTS), arriving, "sales_fact_id")
-        new = materialize(arriving.dropDuplicates(key).join(loaded, key, "anti"))
+        withdrawn = star.read_or_empty(DROPPED_SALES).where(F.col("missing_keys") == WITHDRAWN)
+        settled = loaded.select(key).unionByName(withdrawn.select(key))
+        new = materialize(arriving.dropDuplicates(key).join(settled, key, "anti"))
         if DROPPED_SALES.name in star:
-            star.rewrite(
-                DROPPED_SALES.name,
-                lambda dropped: dropped.join(new, key, "semi"),
-                lambda dropped: dropped.join(new, key, "anti"),
-            )
-        added = _append_facts(star, new, film_customers)
-    if MONTHLY_REVENUE.name in star:
-        star.replace(MONTHLY_REVENUE, add_to_monthly_revenue(star[MONTHLY_REVENUE.name], added))
+            remove_keys(star, DROPPED_SALES.name, new.select(key))
+        added = _append_facts(star, new)
+    derived.count_in(star, added)
     return added
 
 
-def _append_facts(star: TableSet, booked: DataFrame, film_customers: DataFrame) -> DataFrame:
+def _append_facts(star: TableSet, delivered: DataFrame) -> DataFrame:
     """Write sales once, straight from their lookups. Those that miss a key are set aside."""
-    run_no = star.counters["run_no"] = star.counters.get("run_no", 0) + 1
     with scratch_scope(star.spark):
-        keyed = with_sale_ids(with_dimension_keys(booked, film_customers, star)).withColumns(
-            {"run_no": F.lit(run_no), "sale_year": F.year("transaction_date")}
-        )
+        keyed = with_sale_ids(with_dimension_keys(delivered, star))
+        numbered = keyed.withColumn("run_no", F.lit(next_run(star)))
         complete = F.col("missing_keys").isNull()
-        added, dropped = star.append_where(SALES_FACTS, keyed, complete, "sales_fact_id")
+        added, dropped = star.append_where(SALES_FACTS, numbered, complete)
     star.append(DROPPED_SALES, dropped)
     return added

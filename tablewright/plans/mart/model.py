@@ -12,6 +12,8 @@ from tablewright.sources.table_spec import TableSpec
 FILM = "FILM"
 MUSIC = "MUSIC"
 
+WITHDRAWN = "withdrawn"
+
 # A fact's id is its source id, for music with these high bits flipped. They spell "MUS".
 MUSIC_ID_BITS = 0x4D5553 << 40
 
@@ -84,6 +86,11 @@ DIM_TIME = TableSpec(
 
 DIMENSIONS = (DIM_LOCATION, DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME)
 
+# A film sale takes place in its customer's country, which no dimension records.
+HOME_COUNTRY = TableSpec(
+    "film_customer_country", "customer_id bigint NOT NULL, country string", key=["customer_id"]
+)
+
 # A sale is located only as far as its country: location_key is that country's first location.
 # The country is stored beside it, which takes almost no space and spares every report a join.
 SALES_FACTS = TableSpec(
@@ -96,13 +103,16 @@ SALES_FACTS = TableSpec(
     key=["source_system", "source_transaction_id"],
     foreign_keys=[(dimension.key, dimension.name) for dimension in DIMENSIONS],
     partition_by=["sale_year"],
+    sort_by=["sales_fact_id"],
 )
 
+# Every delivered row that is no fact. ``missing_keys`` lists what it lacks, or says "withdrawn".
 DROPPED_SALES = TableSpec(
     "dropped_sales",
     """source_system string, source_transaction_id string, transaction_date date,
     customer_id bigint, product_id bigint, country string, quantity int, amount decimal(10,2),
-    missing_keys string NOT NULL""",
+    missing_keys string NOT NULL, sale_year int""",
+    partition_by=["sale_year"],
 )
 
 TIME_ROLLUP = TableSpec(
@@ -115,6 +125,17 @@ TIME_ROLLUP = TableSpec(
     key=["time_level", "time_key", "country", "source_system"],
 )
 
+# The customers of each row of the rollup. Bit i of ``customers`` stands for key 64 * block + i. A
+# delivery adds only bits that are not yet set, so a row's set bits add up to its customer count.
+ROLLUP_CUSTOMERS = TableSpec(
+    "time_agg_customers",
+    """time_level string NOT NULL, time_key int NOT NULL, country string NOT NULL,
+    source_system string NOT NULL, block bigint NOT NULL, customers bigint NOT NULL,
+    sale_year int""",
+    partition_by=["sale_year"],
+    sort_by=["time_level", "time_key"],
+)
+
 MONTHLY_REVENUE = TableSpec(
     "monthly_revenue",
     """month_start date NOT NULL, country string NOT NULL, source_system string NOT NULL,

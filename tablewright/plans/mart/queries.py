@@ -5,16 +5,21 @@ same functions its fact table, as the ``mart-report`` command does.
 """
 
 from datetime import date, datetime
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.inclusion import cells_of, inclusion_dependencies
 from tablewright.operators.reshape import stack
+from tablewright.operators.spelling import spelling_groups
 from tablewright.plans.mart import audit, dimensions, operational, reports, rollups, wide
 from tablewright.plans.mart.facts import all_sales, loadable_sales
 from tablewright.plans.mart.load import add_delivery, load_star, replace_dimensions
-from tablewright.plans.mart.model import DEFAULT_CALENDAR, SALES_FACTS, Sources
-from tablewright.sources.inputs import input_path
+from tablewright.plans.mart.model import DEFAULT_CALENDAR, FILM, MUSIC, SALES_FACTS, Sources
+from tablewright.session import concurrently
+from tablewright.sources.inputs import input_path, read_input
 from tablewright.sources.scratch import scratch_path
 from tablewright.sources.table_set import TableSet
 
@@ -170,7 +175,7 @@ def mart_missing_key_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales that do not load, each with the keys it misses."""
+    """The payments and invoice lines that do not load, each with the keys it misses."""
     return audit.dropped_sales(Sources.read(spark, folder))
 
 
@@ -187,3 +192,32 @@ def mart_ambiguous_countries(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_sales_references(spark: SparkSession, folder: str) -> DataFrame:
     """The customer, film and track ids that sales point at in vain."""
     return audit.orphan_ids(Sources.read(spark, folder))
+
+
+def foreign_key_discovery(
+    spark: SparkSession, folder: str, orphan_share: Fraction = Fraction(5, 100)
+) -> DataFrame:
+    """The pairs of columns in each system's own tables that may be a foreign key and its key."""
+
+    def examined(system: str, name: str) -> DataFrame:
+        cells = cells_of(read_input(spark, folder, name), "source_table")
+        found = inclusion_dependencies(cells, orphan_share)
+        return found.select(F.lit(system).alias("source_system"), "*")
+
+    systems = {FILM: "filmdb_rows", MUSIC: "musicdb_rows"}
+    return stack(concurrently(spark, *(partial(examined, *each) for each in systems.items())))
+
+
+def lookup_spelling_groups(spark: SparkSession, folder: str, edits: int = 1) -> DataFrame:
+    """The countries and names, which the loads look up by text, that are spelled nearly alike."""
+    looked_up = [
+        ("country", "film_customers", "country"),
+        ("country", "music_customers", "country"),
+        ("country", "music_invoice_lines", "billing_country"),
+        *((name, "visit_rows", name) for name in ("restaurant", "server_name", "customer_name")),
+    ]
+    texts = stack(
+        read_input(spark, folder, table).selectExpr(f"'{scope}' AS scope", f"{name} AS spelling")
+        for scope, table, name in looked_up
+    )
+    return spelling_groups(texts, edits).withColumnRenamed("scope", "lookup_name")

@@ -9,6 +9,7 @@ from tablewright.functions.dates import day_key
 from tablewright.functions.numbers import ratio
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.profiling import SKETCH_BITS
+from tablewright.operators.reshape import stack
 from tablewright.plans.mart.model import MONTHLY_REVENUE, TIME_ROLLUP
 from tablewright.sources.table_set import TableSet
 
@@ -33,15 +34,18 @@ def _at_levels(rows: DataFrame, day: str, levels: Iterable[str]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*periods)))
 
 
-def time_rollup(facts: DataFrame) -> DataFrame:
-    """Revenue, units, exact distinct customers and transactions per day, month, quarter and year.
+def _single_sales(facts: DataFrame) -> DataFrame:
+    return facts.withColumns(
+        {
+            **dict.fromkeys(["total_revenue", "min_revenue", "max_revenue"], F.col("amount")),
+            **dict.fromkeys(["total_units", "min_units", "max_units"], F.col("quantity")),
+            "transaction_count": F.lit(1),
+        }
+    )
 
-    Distinct counts do not add up, and grouping sets would shuffle every fact once per level.
-    Instead each customer is counted on their first day in a period, which does add up, so the
-    levels are built from daily totals. The window that finds those days holds one customer's
-    days of one year: 366 rows at most.
-    """
-    combined = [
+
+def _combined() -> list[Column]:
+    return [
         F.sum("total_revenue").alias("total_revenue"),
         F.min("min_revenue").alias("min_revenue"),
         F.max("max_revenue").alias("max_revenue"),
@@ -50,15 +54,30 @@ def time_rollup(facts: DataFrame) -> DataFrame:
         F.max("max_units").alias("max_units"),
         F.sum("transaction_count").alias("transaction_count"),
     ]
-    single_sales = facts.withColumns(
-        {
-            **dict.fromkeys(["total_revenue", "min_revenue", "max_revenue"], F.col("amount")),
-            **dict.fromkeys(["total_units", "min_units", "max_units"], F.col("quantity")),
-            "transaction_count": F.lit(1),
-        }
-    )
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """Rollup rows from parts of them, of which no two count the same sale or customer."""
+    customers, sales = F.sum("customer_count").alias("customer_count"), F.col("transaction_count")
+    periods = parts.groupBy(*TIME_ROLLUP.key).agg(*_combined(), customers)
+    means = {
+        "avg_revenue": ratio(F.col("total_revenue"), sales, 2),
+        "avg_units": ratio(F.col("total_units"), sales, 2),
+    }
+    return TIME_ROLLUP.conform(periods.withColumns(means))
+
+
+def time_rollup(facts: DataFrame) -> DataFrame:
+    """Revenue, units, exact distinct customers and transactions per day, month, quarter and year.
+
+    Distinct counts do not add up, and grouping sets would shuffle every fact once per level.
+    Instead each customer is counted on their first day in a period, which does add up, so the
+    levels are built from daily totals. The window that finds those days holds one customer's
+    days of one year: 366 rows at most.
+    """
+    combined = _combined()
     day = F.col("transaction_date")
-    customer_days = single_sales.groupBy("customer_key", day, *_MARKET).agg(*combined)
+    customer_days = _single_sales(facts).groupBy("customer_key", day, *_MARKET).agg(*combined)
     customer_year = Window.partitionBy("customer_key", F.year(day), *_MARKET).orderBy(day)
 
     def first_in(level: str) -> Column:
@@ -70,17 +89,42 @@ def time_rollup(facts: DataFrame) -> DataFrame:
         .agg(*combined, F.array(*[F.count_if(first_in(level)) for level in LEVELS]).alias("firsts"))
     )
     newcomers = F.map_from_arrays(F.lit(list(LEVELS)), "firsts")[F.col("time_level")]
-    periods = (
-        _at_levels(days, "transaction_date", LEVELS)
-        .groupBy(*TIME_ROLLUP.key)
-        .agg(*combined, F.sum(newcomers).alias("customer_count"))
+    parts = _at_levels(days, "transaction_date", LEVELS)
+    return _merged(parts.withColumn("customer_count", newcomers))
+
+
+def new_customers(known: DataFrame, facts: DataFrame) -> DataFrame:
+    """Bitmaps of the customers whom further facts add to the ``known`` ones of each rollup row.
+
+    Only the bitmaps of the facts' own periods are read. A bitmap is one 64-bit number: most days in
+    a country have few customers, for whom Spark's bitmaps of 4 KB would be nearly all zeros.
+    """
+    # The calendar bounds the number of periods.
+    days = _at_levels(facts.select("transaction_date").distinct(), "transaction_date", LEVELS)
+    periods = days.groupBy("time_level").agg(F.collect_set("time_key")).collect()
+    tests = [f"time_level = '{name}' AND time_key IN ({str(keys)[1:-1]})" for name, keys in periods]
+    years = {key // 10_000 for _, keys in periods for key in keys}
+    seen = known.where(F.col("sale_year").isin(years)).where(" OR ".join(tests) or "false")
+    bits = facts.withColumns(
+        {
+            "block": F.shiftright("customer_key", 6),
+            "arriving": F.expr("shiftleft(1L, int(customer_key & 63))"),
+        }
     )
-    sales = F.col("transaction_count")
-    means = {
-        "avg_revenue": ratio(F.col("total_revenue"), sales, 2),
-        "avg_units": ratio(F.col("total_units"), sales, 2),
-    }
-    return TIME_ROLLUP.conform(periods.withColumns(means))
+    unseen = F.bit_or("arriving").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("customers"))))
+    return (
+        stack([_at_levels(bits.drop("time_key"), "transaction_date", LEVELS), seen])
+        .groupBy("sale_year", *TIME_ROLLUP.key, "block")
+        .agg(unseen.alias("customers"))
+        .where(F.col("customers") != 0)
+    )
+
+
+def add_to_time_rollup(rollup: DataFrame, facts: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The rollup with further facts and their ``new_customers`` counted in, at all four levels."""
+    days = _single_sales(facts).groupBy("transaction_date", *_MARKET).agg(*_combined())
+    counted = newcomers.withColumn("customer_count", F.bit_count("customers"))
+    return _merged(stack([rollup, _at_levels(days, "transaction_date", LEVELS), counted]))
 
 
 def replace_time_rollup(star: TableSet, facts: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class OrderBook(NamedTuple):
     employees  employee_id, employee_name, and any others
     suppliers  supplier_id, supplier_name, country, and any others
     products   product_id, product_name, price
-    orders     order_id, customer_id, order_date, shipper_name
+    orders     order_id, customer_id, order_date, shipper_name, and employee_id if an order has one
     lines      order_id, product_id, employee_id, quantity, and any others, such as line_id
     offers     supplier_id, product_id; repeats mean nothing
     """
@@ -110,6 +110,7 @@ def trading_order_book(tables: Mapping[str, DataFrame]) -> OrderBook:
             "CustomerID AS customer_id",
             "OrderDate AS order_date",
             "ShipperName AS shipper_name",
+            "EmployeeID AS employee_id",
         ),
         lines=sold.selectExpr(
             "OrderID AS order_id",

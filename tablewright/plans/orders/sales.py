@@ -10,7 +10,7 @@ from tablewright.operators.ranking import tied_for
 from tablewright.plans.orders.model import OrderBook
 
 
-def _exact(name: str) -> Column:
+def in_hundredths(name: str) -> Column:
     """A quantity or price in hundredths, so that sums are exact. NaN or too large is null."""
     return F.col(name).try_cast("decimal(12,2)")
 
@@ -21,17 +21,17 @@ def _total(name: str) -> Column:
 
 def _sold_lines(book: OrderBook, orders: DataFrame) -> DataFrame:
     """The lines of the given orders, each with their columns and its own ``value``."""
-    prices = book.products.select("product_id", _exact("price").alias("price"))
+    prices = book.products.select("product_id", in_hundredths("price").alias("price"))
     lines = look_up(
         book.lines, Lookup(orders, ["order_id"], "inner"), Lookup(prices, ["product_id"], "inner")
     )
-    return lines.withColumn("value", _exact("quantity") * F.col("price"))
+    return lines.withColumn("value", in_hundredths("quantity") * F.col("price"))
 
 
 def priced_lines(book: OrderBook) -> DataFrame:
     """The lines that count, with their quantity and their product's ``price`` in hundredths."""
     lines = _sold_lines(book, book.orders.select("order_id"))
-    return lines.withColumn("quantity", _exact("quantity")).drop("value")
+    return lines.withColumn("quantity", in_hundredths("quantity")).drop("value")
 
 
 def _per_employee(book: OrderBook, *figures: Column) -> DataFrame:
@@ -89,7 +89,7 @@ def products_with_most_customers(book: OrderBook) -> DataFrame:
 
 def products_with_most_units(book: OrderBook) -> DataFrame:
     """All product names tied for the most units sold, on any line, even one without an order."""
-    units = book.lines.groupBy("product_id").agg(F.sum(_exact("quantity")).alias("units"))
+    units = book.lines.groupBy("product_id").agg(F.sum(in_hundredths("quantity")).alias("units"))
     totals = (
         units.join(book.products, "product_id")
         .groupBy("product_name")

@@ -83,6 +83,28 @@ LEFT JOIN {_joined_totals(1)} b USING (employee_id)
 LEFT JOIN {_joined_totals(2)} c USING (employee_id)
 LEFT JOIN {_joined_totals(3)} d USING (employee_id)"""
 
+TOTALS_AFTER_THREE_FEEDS = f"""
+SELECT employee_id, total_sold, live_lines FROM ({TOTALS_THROUGH_THREE_FEEDS})"""
+
+LINES_AT_THEIR_PRICES = """
+WITH states AS (
+    SELECT product_id, changed_at, op <> 'delete' AS listed, if(listed, price, NULL) AS price
+    FROM product_price_changes
+    QUALIFY row_number() OVER (PARTITION BY product_id, changed_at ORDER BY change_id DESC) = 1
+), turns AS (
+    FROM states WINDOW w AS (PARTITION BY product_id ORDER BY changed_at)
+    QUALIFY listed IS DISTINCT FROM lag(listed) OVER w OR price IS DISTINCT FROM lag(price) OVER w
+), periods AS (
+    SELECT product_id AS id, price, changed_at AS valid_from,
+           lead(changed_at) OVER (PARTITION BY product_id ORDER BY changed_at) AS valid_to
+    FROM turns QUALIFY listed
+)
+SELECT DISTINCT change_id, line_id, changed_at, new_row.product_id, new_row.quantity, price,
+       valid_from, valid_to, new_row.quantity * CAST(price AS DECIMAL(24,2)) AS line_value
+FROM order_line_changes LEFT JOIN periods
+ON id = new_row.product_id AND valid_from <= changed_at AND (changed_at < valid_to) IS NOT FALSE
+WHERE op <> 'delete' AND new_row IS NOT NULL"""
+
 TOTAL_HISTORY = """
 WITH states AS (
     SELECT DISTINCT change_id, op, line_id,

@@ -1,34 +1,24 @@
 """Order lines, and the products and orders that give them their price and their employee."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import Lookup, look_up
-from tablewright.plans.totals.state_logs import STATE_COLUMNS, StateLog
-from tablewright.sources.scratch import materialize, scratch_scope
+from tablewright.operators.lookups import Lookup, is_small, look_up, rows_with_keys
+from tablewright.plans.totals.fed_tables import BEFORE_ANY_CHANGE, FedTable
+from tablewright.sources.scratch import scratch_scope
 from tablewright.sources.table_set import TableSet
-from tablewright.sources.table_spec import TableSpec
 
 LINE_FIELDS = ("order_id", "employee_id", "product_id", "quantity", "price")
 
-# A line is ``counted`` toward its employee's total unless its product or order is gone.
-LINE_STATE = TableSpec(
+LINES = FedTable.of(
     "order_line_state",
-    f"""line_id bigint NOT NULL, order_id bigint, employee_id bigint, product_id bigint,
-    quantity int, price decimal(10,2), counted boolean NOT NULL, {STATE_COLUMNS}""",
-)
-
-LINES = StateLog(LINE_STATE, "line_id")
-
-PRODUCTS = StateLog(
-    TableSpec("product_state", f"product_id bigint NOT NULL, price decimal(10,2), {STATE_COLUMNS}"),
-    "product_id",
-)
-
-ORDERS = StateLog(
-    TableSpec("order_state", f"order_id bigint NOT NULL, employee_id bigint, {STATE_COLUMNS}"),
-    "order_id",
+    "line_id",
+    "order_id bigint, employee_id bigint, product_id bigint, quantity int, price decimal(10,2)",
 )
+PRODUCTS = FedTable.of("product_state", "product_id", "price decimal(12,2)")
+ORDERS = FedTable.of("order_state", "order_id", "employee_id bigint")
 
 # The column that each parent gives to its lines.
 GIVES = {PRODUCTS: "price", ORDERS: "employee_id"}
@@ -39,12 +29,12 @@ def is_snapshot() -> Column:
     return F.col("op") == "snapshot"
 
 
-def state_after_change() -> list[Column]:
+def state_after_change(sent: Sequence[str] = LINE_FIELDS) -> list[Column]:
     """The state that a change leaves its line in, as columns. All fields are null unless live."""
     live = (F.col("op") != "delete") & F.col("new_row").isNotNull()
-    fields = [F.when(live, F.col("new_row")[name]).alias(name) for name in LINE_FIELDS]
+    fields = [F.when(live, F.col("new_row")[name]).alias(name) for name in sent]
     change = F.col("change_id").alias("last_change_id")
-    return [F.col("line_id"), *fields, live.alias("counted"), change, live.alias("live")]
+    return [F.col("line_id"), *fields, change, live.alias("live")]
 
 
 def line_worth() -> Column:
@@ -52,22 +42,37 @@ def line_worth() -> Column:
     return F.zeroifnull(F.col("quantity") * F.col("price"))
 
 
-def with_employee_and_price(tables: TableSet, states: DataFrame) -> DataFrame:
+def states_after(table: FedTable, changes: DataFrame) -> DataFrame:
+    """The state that each change of a table's feed leaves its row in."""
+    if table is LINES:
+        sent = changes.schema["new_row"].dataType.names
+        lacking = {name: F.lit(None).cast("int") for name in LINE_FIELDS if name not in sent}
+        states = changes.select(state_after_change([name for name in LINE_FIELDS if name in sent]))
+        return states.withColumns(lacking)
+    live = (F.col("op") != "delete").alias("live")
+    return changes.select(table.key, GIVES[table], F.col("change_id").alias("last_change_id"), live)
+
+
+def with_employee_and_price(tables: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
     """Give lines their product's price and their order's employee, where those tables are kept.
 
-    A line then counts only while its parents in those tables are live.
+    A line is ``counted`` only while its parents in those tables are live. A parent that has had no
+    value since the backfill leaves the line its own.
     """
-    parents = [parent for parent in GIVES if parent.spec.name in tables]
-    if not parents:
-        return states
-    bare = materialize(states.drop(*(GIVES[parent] for parent in parents)))
-    lookups, counted = [], F.col("live")
-    for parent in parents:
-        found = F.lit(True).alias(f"_{parent.key}")
-        live = parent.current(tables, among=bare).where("live")
-        lookups.append(Lookup(live.select(parent.key, GIVES[parent], found), [parent.key]))
-        counted &= F.col(f"_{parent.key}").isNotNull()
-    return look_up(bare, *lookups).withColumn("counted", counted).select(states.columns)
+    lookups, values, counted = [], {}, F.lit(True)
+    for parent, name in GIVES.items():
+        if parent.name not in tables:
+            continue
+        live = tables[parent.name].where("live")
+        near = live if is_small(live) else rows_with_keys(live, lines, parent.key)
+        fed = (F.col("last_change_id") > BEFORE_ANY_CHANGE).alias("fed")
+        state = near.select(parent.key, F.struct(name, fed).alias(parent.name))
+        lookups.append(Lookup(state, [parent.key]))
+        found = F.col(parent.name)
+        values[name] = F.coalesce(found[name], F.when(~found["fed"], F.col(name)))
+        counted &= found.isNotNull()
+    joined = look_up(lines, *lookups).withColumns({**values, "counted": counted})
+    return joined.select(*lines.columns, "counted")
 
 
 def merge_lines(tables: TableSet, changes: DataFrame) -> None:
@@ -76,15 +81,18 @@ def merge_lines(tables: TableSet, changes: DataFrame) -> None:
     Use ``maintenance.apply_changes`` instead where the employee totals are kept as well.
     """
     with scratch_scope(tables.spark):
-        LINES.append(tables, materialize(LINES.newer(tables, changes.select(state_after_change()))))
+        LINES.merge(tables, states_after(LINES, changes))
 
 
 def live_lines(tables: TableSet) -> DataFrame:
-    """The order lines as they are now."""
-    return LINES.current(tables).where("live").drop("counted", "live", "revision")
+    """The order lines as they are now, with their current employee and price."""
+    lines = tables.read_or_empty(LINES.spec).where("live")
+    return with_employee_and_price(tables, lines).drop("counted", "live")
 
 
 def lines_where(tables: TableSet, condition: Column) -> DataFrame:
-    """The current state of the live lines that match. Only lines that ever did are shuffled."""
-    ever = LINES.states(tables).where(condition)
-    return LINES.current(tables, among=ever).where(F.col("live") & condition)
+    """The live lines that match. Parents are looked up only if the condition may need them."""
+    lines = tables.read_or_empty(LINES.spec).where("live")
+    if any(name in str(condition).lower() for name in GIVES.values()):
+        lines = with_employee_and_price(tables, lines).drop("counted")
+    return lines.where(condition)

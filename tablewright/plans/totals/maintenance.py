@@ -1,9 +1,10 @@
 """Each employee's total sold: filled from all orders once, then kept current change by change.
 
-Feeds and edits all end in the same step. It stores the new states of some lines, takes each line's
-former worth from its former employee, and gives its new worth to its new one. So the totals always
-equal a full recomputation, and no employee's other lines are summed again. The caller publishes,
-which makes lines and totals visible together.
+Feeds and edits all end in the same step. It takes the affected lines' former worth from their
+former employees, and gives their new worth to their new ones. So the totals always equal a full
+recomputation, and no employee's other lines are summed again. A line's price and employee are
+looked up and not stored, so a change of a product or an order rewrites no line. The caller
+publishes, which makes all tables visible together.
 """
 
 from collections.abc import Mapping
@@ -13,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
-from tablewright.operators.lookups import rows_with_keys
+from tablewright.operators.lookups import Lookup, look_up
 from tablewright.operators.mutations import update_where
 from tablewright.operators.reshape import stack
 from tablewright.plans.orders.model import OrderBook
-from tablewright.plans.orders.sales import priced_lines
+from tablewright.plans.orders.sales import in_hundredths, priced_lines
+from tablewright.plans.totals.fed_tables import Change, FedTable, as_found
 from tablewright.plans.totals.lines import (
     GIVES,
     LINE_FIELDS,
@@ -26,10 +28,9 @@ from tablewright.plans.totals.lines import (
     PRODUCTS,
     line_worth,
     lines_where,
-    state_after_change,
+    states_after,
     with_employee_and_price,
 )
-from tablewright.plans.totals.state_logs import BEFORE_ANY_CHANGE, StateLog
 from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.table_set import TableSet
@@ -39,112 +40,122 @@ EMPLOYEE_TOTAL = TableSpec(
     "employee_total",
     "employee_id bigint NOT NULL, total_sold decimal(38,4) NOT NULL, live_lines bigint NOT NULL",
     key=["employee_id"],
+    range_by="employee_id",
 )
 
+FEEDS = {
+    "order_line_changes": LINES,
+    "product_price_changes": PRODUCTS,
+    "order_header_changes": ORDERS,
+}
+
 _BACKFILLED = "backfilled"
 _LEAST_LINE_ID = "least_line_id"
 
 
 def backfill_totals(book: OrderBook, target: str) -> TableSet:
-    """Start ``target`` over with the book's lines, and its employees with fresh totals.
+    """Start ``target`` over with the book's lines, products and orders, and fresh totals.
 
-    Both keep their other columns. From then on the book's employees are the only ones with a
-    total; without a backfill, every employee that a feed mentions gets one.
+    Lines and employees keep their other columns. All three feeds can continue from here, and a line
+    whose order or product is missing counts once that arrives. From then on the book's employees
+    are the only ones with a total; without a backfill, every employee that a feed mentions gets
+    one.
     """
     tables = TableSet(book.lines.sparkSession, target)
     tables.clear()
-    states = _as_new_lines(tables, priced_lines(book)).withColumn("revision", F.lit(0).cast("long"))
-    lines = tables.replace(TableSpec.like(LINES.spec.name, states), states)
+    lines = _as_new_lines(book.lines.withColumn("quantity", in_hundredths("quantity")), below=0)
+    products = as_found(book.products.withColumn("price", in_hundredths("price")))
+    orders = as_found(_with_all_fields(book.orders, ORDERS))
     employees = book.employees.drop("total_sold", "live_lines")
-    filled = employees.join(_per_employee([_worth(lines)]), "employee_id", "left").select(
+    sold = _per_employee([_worth(priced_lines(book).withColumn("sign", F.lit(1)))])
+    filled = employees.join(sold, "employee_id", "left").select(
         *employees.columns,
         F.zeroifnull("gained").cast("decimal(38,4)").alias("total_sold"),
         F.zeroifnull("lines").alias("live_lines"),
     )
+    numbered_here = LINES.key not in book.lines.columns
     concurrently(
         tables.spark,
-        partial(tables.replace, TableSpec.like(EMPLOYEE_TOTAL.name, filled), filled),
-        partial(_note_line_ids, tables, lines),
+        lambda: tables.replace(EMPLOYEE_TOTAL.with_columns_of(filled).fitted_to(employees), filled),
+        partial(tables.replace, LINES.spec.with_columns_of(lines), lines, in_order=numbered_here),
+        partial(tables.replace, PRODUCTS.spec, products),
+        partial(tables.replace, ORDERS.spec, orders),
     )
     tables.counters[_BACKFILLED] = 1
     tables.publish()
     return tables
 
 
-def apply_changes(tables: TableSet, changes: DataFrame) -> None:
-    """Merge a feed of order-line changes. Repeated, late and replayed changes move nothing.
+def apply_feeds(tables: TableSet, feeds: Mapping[str, DataFrame]) -> None:
+    """Merge a batch of any of the ``FEEDS``. Repeated, late and replayed changes move nothing.
 
-    Where products or orders are kept, ``new_row`` need not have a price or an employee_id.
+    Without a backfill, lines have their own price and employee until the first batch of products or
+    orders. From then on, only the lines of the products or orders in that feed count.
     """
-    new_row = F.col("new_row")
-    for parent, name in GIVES.items():
-        if parent.spec.name in tables:
-            new_row = new_row.withField(name, F.lit(None).cast(parent.spec.schema[name].dataType))
-    incoming = changes.withColumn("new_row", new_row).select(state_after_change())
-    mentioned = None
-    if ORDERS.spec.name not in tables:
-        # An employee whose lines came and went within the batch still gets a row.
-        images = [name for name in ("old_row", "new_row") if name in changes.columns]
-        mentioned = changes.select(F.explode(F.array(*(f"{name}.employee_id" for name in images))))
+    changes = {FEEDS[name]: rows for name, rows in feeds.items()}
+    before = {table.name: tables[table.name] for table in FEEDS.values() if table.name in tables}
+    merges = [partial(fed.merge, tables, states_after(fed, rows)) for fed, rows in changes.items()]
     with scratch_scope(tables.spark):
-        _store(tables, with_employee_and_price(tables, LINES.newer(tables, incoming)), mentioned)
-
-
-def apply_price_changes(tables: TableSet, changes: DataFrame) -> None:
-    """Merge a feed of products, which starts with all of them, and reprice their lines."""
-    _apply_to_parent(tables, PRODUCTS, changes)
+        merged = dict(zip(changes, concurrently(tables.spark, *merges), strict=True))
+        entries, signed = _mentioned(tables, changes), []
+        if LINES in merged:
+            signed.append(_signed(merged.pop(LINES)))
+        if merged and LINES.name in before:
+            affected = materialize(_lines_under(before, merged).select(*LINE_FIELDS))
+            entries.append(_counted_worth(before, affected.withColumn("sign", F.lit(-1))))
+            signed.append(affected.withColumn("sign", F.lit(1)))
+        if signed:
+            entries.append(_counted_worth(tables, stack(signed)))
+        _move_totals(tables, entries)
 
 
-def apply_order_changes(tables: TableSet, changes: DataFrame) -> None:
-    """Merge a feed of orders, which starts with all of them, and hand their lines on."""
-    _apply_to_parent(tables, ORDERS, changes, mentioned=changes.select("employee_id"))
-
-
-FEEDS = {
-    "order_line_changes": apply_changes,
-    "product_price_changes": apply_price_changes,
-    "order_header_changes": apply_order_changes,
-}
+def apply_changes(tables: TableSet, changes: DataFrame) -> None:
+    """Merge order-line changes. Where parents are kept, they need no price or employee_id."""
+    apply_feeds(tables, {"order_line_changes": changes})
 
 
 def insert_lines(tables: TableSet, lines: DataFrame) -> None:
     """Add lines that have the line table's own columns, under new, negative ids."""
-    spec = tables.specs.get(LINES.spec.name, LINES.spec)
-    states = _as_new_lines(tables, lines.drop(LINES.key)).withColumn("revision", F.lit(0))
+    if _LEAST_LINE_ID not in tables.counters:
+        _note_line_ids(tables, tables.read_or_empty(LINES.spec))
     with scratch_scope(tables.spark):
-        new = materialize(spec.conform(states))
-        _note_line_ids(tables, new)
-        no_former = F.lit(None).cast(new.schema).alias("former")
-        _store(tables, with_employee_and_price(tables, new.select("*", no_former)))
+        new = materialize(_as_new_lines(lines.drop(LINES.key), tables.counters[_LEAST_LINE_ID]))
+        added = tables.append(LINES.spec, new)
+        _note_line_ids(tables, added)
+        _move_totals(tables, [_counted_worth(tables, _signed(Change(added.limit(0), added)))])
 
 
 def update_lines(tables: TableSet, condition: Column, assignments: Mapping[str, Column]) -> None:
-    """Assign to the live lines that match."""
-    if fixed := set(assignments) & (set(LINES.spec.schema.names) - set(LINE_FIELDS)):
+    """Assign to the live lines that match. What a kept parent gives is changed through its feed."""
+    given = {name for parent, name in GIVES.items() if parent.name in tables}
+    if fixed := set(assignments) & (set(LINES.spec.schema.names) - set(LINE_FIELDS) | given):
         raise ValueError(f"These columns of a line cannot be assigned: {sorted(fixed)}")
-    updated = update_where(_with_former(lines_where(tables, condition)), F.lit(True), assignments)
-    with scratch_scope(tables.spark):
-        _store(tables, with_employee_and_price(tables, updated))
+    _edit(tables, condition, assignments)
 
 
 def delete_lines(tables: TableSet, condition: Column) -> None:
     """Remove the live lines that match. Only a later change from the feed brings one back."""
-    gone = dict.fromkeys(("live", "counted"), F.lit(False))
+    _edit(tables, condition, {"live": F.lit(False)})
+
+
+def _edit(tables: TableSet, condition: Column, assignments: Mapping[str, Column]) -> None:
+    matches = lines_where(tables, condition).select("*", F.struct("*").alias("former"))
     with scratch_scope(tables.spark):
-        _store(tables, _with_former(lines_where(tables, condition)).withColumns(gone))
+        change = LINES.store(tables, update_where(matches, F.lit(True), assignments))
+        _move_totals(tables, [_counted_worth(tables, _signed(change))])
+
 
+def _with_all_fields(rows: DataFrame, table: FedTable) -> DataFrame:
+    optional = set(GIVES.values()) - set(rows.columns)
+    lacking = [field for field in table.spec.schema if field.name in optional]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
-def _as_new_lines(tables: TableSet, lines: DataFrame) -> DataFrame:
+
+def _as_new_lines(lines: DataFrame, below: int) -> DataFrame:
     """Lines as live states. Without ids of their own they get negative ones, unlike a feed's."""
-    unused = tables.counters.get(_LEAST_LINE_ID, 0) - 1 - F.monotonically_increasing_id()
-    return lines.withColumns(
-        {
-            LINES.key: F.col(LINES.key).cast("long") if LINES.key in lines.columns else unused,
-            "counted": F.lit(True),
-            "last_change_id": F.lit(BEFORE_ANY_CHANGE),
-            "live": F.lit(True),
-        }
-    )
+    unused = below - 1 - F.monotonically_increasing_id()
+    line_id = F.col(LINES.key).cast("long") if LINES.key in lines.columns else unused
+    return as_found(_with_all_fields(lines, LINES).withColumn(LINES.key, line_id))
 
 
 def _note_line_ids(tables: TableSet, stored: DataFrame) -> None:
@@ -152,51 +163,43 @@ def _note_line_ids(tables: TableSet, stored: DataFrame) -> None:
     tables.counters[_LEAST_LINE_ID] = min(least, tables.counters.get(_LEAST_LINE_ID, 0))
 
 
-def _with_former(lines: DataFrame) -> DataFrame:
-    return lines.select("*", F.struct("*").alias("former"))
+def _mentioned(tables: TableSet, changes: Mapping[FedTable, DataFrame]) -> list[DataFrame]:
+    """An employee whose lines or orders came and went within a batch still gets a row."""
+    if ORDERS in changes:
+        return [changes[ORDERS].select("employee_id")]
+    if LINES not in changes or ORDERS.name in tables:
+        return []
+    images = [name for name in ("old_row", "new_row") if name in changes[LINES].columns]
+    ids = F.explode(F.array(*(f"{name}.employee_id" for name in images)))
+    return [changes[LINES].select(ids.alias("employee_id"))]
+
+
+def _lines_under(before: Mapping[str, DataFrame], parents: Mapping[FedTable, Change]) -> DataFrame:
+    """The live lines of changed parents. A feed's first batch concerns every line."""
+    lines = before[LINES.name].where("live")
+    if any(parent.name not in before for parent in parents):
+        return lines
+    marks = [
+        Lookup(change.current.select(parent.key, F.lit(True).alias(parent.name)), [parent.key])
+        for parent, change in parents.items()
+    ]
+    return look_up(lines, *marks).where(F.coalesce(*(parent.name for parent in parents)))
+
+
+def _signed(change: Change) -> DataFrame:
+    return stack(
+        lines.where("live").select(*LINE_FIELDS, F.lit(sign).alias("sign"))
+        for lines, sign in zip(change, (-1, 1), strict=True)
+    )
 
 
-def _apply_to_parent(
-    tables: TableSet, parent: StateLog, changes: DataFrame, mentioned: DataFrame | None = None
-) -> None:
-    incoming = changes.select(
-        parent.key,
-        GIVES[parent],
-        F.col("change_id").alias("last_change_id"),
-        (F.col("op") != "delete").alias("live"),
-    )
-    with scratch_scope(tables.spark):
-        changed = materialize(parent.newer(tables, incoming).drop("former"))
-        # A feed's first batch concerns every line, also one whose parent it does not have.
-        affected = None
-        if parent.spec.name in tables:
-            ever = rows_with_keys(LINES.states(tables), changed, parent.key)
-            affected = materialize(ever.select(LINES.key))
-        parent.append(tables, changed)
-        lines = _with_former(LINES.current(tables, among=affected).where("live"))
-        effects = ["employee_id", "price", "counted"]
-        same = F.struct(*effects) == F.struct(*(f"former.{name}" for name in effects))
-        _store(tables, with_employee_and_price(tables, lines).where(~same), mentioned)
-
-
-def _store(tables: TableSet, states: DataFrame, mentioned: DataFrame | None = None) -> None:
-    """Store line states that carry their ``former`` one, and move the totals by the difference."""
-    what_counts = ("employee_id", "quantity", "price", "counted")
-    former = F.struct(*(f"former.{name}" for name in what_counts))
-    states = materialize(states.withColumn("former", former))
-    entries = [_worth(states), _worth(states.select("former.*"), sign=-1)]
-    if mentioned is not None:
-        entries.append(mentioned.toDF("employee_id"))
-    concurrently(
-        tables.spark,
-        partial(LINES.append, tables, states),
-        partial(_move_totals, tables, _per_employee(entries)),
-    )
+def _counted_worth(tables: Mapping[str, DataFrame], signed: DataFrame) -> DataFrame:
+    return _worth(with_employee_and_price(tables, signed).where("counted"))
 
 
-def _worth(states: DataFrame, sign: int = 1) -> DataFrame:
-    gained, lines = (sign * line_worth()).alias("gained"), F.lit(sign).alias("lines")
-    return states.where("counted").select("employee_id", gained, lines)
+def _worth(signed: DataFrame) -> DataFrame:
+    gained = F.when(F.col("sign") > 0, line_worth()).otherwise(-line_worth())
+    return signed.select("employee_id", gained.alias("gained"), F.col("sign").alias("lines"))
 
 
 def _per_employee(entries: list[DataFrame]) -> DataFrame:
@@ -204,21 +207,17 @@ def _per_employee(entries: list[DataFrame]) -> DataFrame:
     return known.agg(F.sum("gained").alias("gained"), F.sum("lines").alias("lines"))
 
 
-def _move_totals(tables: TableSet, moves: DataFrame) -> None:
-    """Rewrite the files of the employee table that hold an affected employee, and no others."""
-
-    def moved(employees: DataFrame) -> DataFrame:
-        how = "left" if _BACKFILLED in tables.counters else "full"
-        return employees.join(moves, "employee_id", how).withColumns(
-            {
-                "total_sold": F.zeroifnull("total_sold") + F.zeroifnull("gained"),
-                "live_lines": F.zeroifnull("live_lines") + F.zeroifnull("lines"),
-            }
-        )
-
-    if EMPLOYEE_TOTAL.name in tables:
-        affected = partial(rows_with_keys, batch=moves, key="employee_id")
-        tables.rewrite(EMPLOYEE_TOTAL.name, affected, moved)
-        tables.merge_small_folders(EMPLOYEE_TOTAL.name)
-    else:
-        tables.append(EMPLOYEE_TOTAL, moved(EMPLOYEE_TOTAL.empty(tables.spark)))
+def _move_totals(tables: TableSet, entries: list[DataFrame]) -> None:
+    """Rewrite the ranges of the employee table that hold an affected employee, and no others."""
+    nothing = EMPLOYEE_TOTAL.empty(tables.spark).toDF("employee_id", "gained", "lines")
+    moves = materialize(_per_employee([nothing, *entries]))
+    if EMPLOYEE_TOTAL.name not in tables:
+        tables.replace(EMPLOYEE_TOTAL, moves.fillna(0).toDF(*EMPLOYEE_TOTAL.schema.names))
+        return
+    touched = tables.partitions_of(EMPLOYEE_TOTAL.name, moves)
+    how = "left" if _BACKFILLED in tables.counters else "full"
+    moved = {
+        "total_sold": F.zeroifnull("total_sold") + F.zeroifnull("gained"),
+        "live_lines": F.zeroifnull("live_lines") + F.zeroifnull("lines"),
+    }
+    touched.replace(touched.rows.join(moves, "employee_id", how).withColumns(moved))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.plans.edits import delete_rows, update_rows
 from tablewright.plans.orders.model import read_order_book
-from tablewright.plans.totals import maintenance
-from tablewright.plans.totals.edits import delete_rows, update_rows
+from tablewright.plans.totals import maintenance, prices
 from tablewright.plans.totals.history import total_history
 from tablewright.plans.totals.lines import is_snapshot, lines_where, live_lines, merge_lines
 from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL
@@ -77,11 +77,10 @@ def employee_totals_maintain(spark: SparkSession, folder: str) -> DataFrame:
 def employee_totals_after_price_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each total at the three feeds' snapshots, and after their line, price and order changes."""
     tables = TableSet(spark, scratch_path(spark, "totals"))
-    for name, apply in reversed(maintenance.FEEDS.items()):
-        apply(tables, read_input(spark, folder, name).where(is_snapshot()))
-    tables.publish()
-    for name, apply in maintenance.FEEDS.items():
-        apply(tables, read_input(spark, folder, name).where(~is_snapshot()))
+    feeds = {name: read_input(spark, folder, name) for name in maintenance.FEEDS}
+    snapshots = {name: feed.where(is_snapshot()) for name, feed in feeds.items()}
+    for batch in (snapshots, *({name: feed.where(~is_snapshot())} for name, feed in feeds.items())):
+        maintenance.apply_feeds(tables, batch)
         tables.publish()
     return totals_over_versions(tables, "total_before", "total_after_lines", "total_after_prices")
 
@@ -101,9 +100,16 @@ def employee_total_history(spark: SparkSession, folder: str) -> DataFrame:
     return total_history(read_input(spark, folder, "order_line_changes"))
 
 
+def line_prices_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each product's price periods, and value every line change at the price of its time."""
+    feed = read_input(spark, folder, "product_price_changes")
+    periods = prices.replace_price_periods(TableSet(spark, scratch_path(spark, "prices")), feed)
+    return prices.valued_changes(read_input(spark, folder, "order_line_changes"), periods)
+
+
 def _stored_invoice_lines(spark: SparkSession, folder: str) -> TableSet:
     tables = TableSet(spark, scratch_path(spark, "invoice-lines"))
-    spec = TableSpec(_INVOICE_LINES, SCHEMAS[_INVOICE_LINES])
+    spec = TableSpec(_INVOICE_LINES, SCHEMAS[_INVOICE_LINES], key=["invoice_line_id"])
     tables.attach(spec, input_path(folder, _INVOICE_LINES))
     tables.publish()
     return tables

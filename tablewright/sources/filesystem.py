@@ -4,6 +4,8 @@ import re
 from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -19,15 +21,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def as_arrow_uri(full_path: str) -> str:
-    """The address under which Arrow's file systems, inside tasks, find a ``qualified`` path."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", full_path).groups()
-    return f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}"
-
-
 def arrow_uri(spark: SparkSession, path: str) -> str:
-    """``as_arrow_uri`` for any Spark path."""
-    return as_arrow_uri(qualified(spark, path))
+    """The address under which tasks open an existing Spark path with Arrow's file systems.
+
+    Mount tables such as viewfs are resolved. Arrow knows mounted folders, HDFS, S3 and GCS, and
+    takes its credentials from the environment. A path that it cannot see is refused here, before
+    any task starts.
+    """
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    real = system.resolvePath(location).toString()
+    scheme, authority, rest = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", real).groups()
+    uri = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(rest)}"
+    try:
+        arrow, inner = FileSystem.from_uri(uri)
+        if arrow.get_file_info(inner).type == FileType.NotFound:
+            raise FileNotFoundError(uri)
+    except (OSError, ArrowException) as error:
+        raise ValueError(
+            f"Tasks cannot open {path} directly. Use a mounted folder, HDFS, S3 or GCS, with "
+            "credentials in the environment and not only in Hadoop's settings."
+        ) from error
+    return uri
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,10 +65,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under a path."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly under a path; none if it does not exist."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    listed = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listed if status.isDirectory())
 
 
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
@@ -62,13 +79,6 @@ def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
-    """The parent's name and own name of everything that matches a glob."""
-    system, location = locate(spark, pattern)
-    paths = [status.getPath() for status in system.globStatus(location) or []]
-    return [(path.getParent().getName(), path.getName()) for path in paths]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     system, location = locate(spark, path)

@@ -3,27 +3,40 @@
 Every write goes to a new subfolder, and a version is one small JSON file that lists the
 subfolders of each table. That file is written last, so readers see all of a load or none of it,
 a stopped job leaves the previous version intact, and nothing is overwritten or deleted.
+
+A write appends to a table, replaces it, or replaces some of its partitions.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import quoted
 from tablewright.sources import filesystem
-from tablewright.sources.table_spec import TableSpec
+from tablewright.sources.table_spec import KEY_RANGE, TableSpec
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# What ``merge_small_folders`` leaves of a table.
-MAX_FOLDERS = 8
-
 _WRITE_ID = "write_id"
-_FILE = "_file"
+
+# Spark's name for the partition of null and of empty text.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Partitions(NamedTuple):
+    """The ``rows`` of some partitions of a table, and a function to ``replace`` them by others."""
+
+    rows: DataFrame
+    replace: Transform
+    count: int
 
 
 class TableSet(Mapping[str, DataFrame]):
@@ -44,7 +57,6 @@ class TableSet(Mapping[str, DataFrame]):
             self.specs = {spec["name"]: TableSpec(**spec) for spec in listing["tables"]}
             self.counters = listing["counters"]
             self._folders = listing["folders"]
-            self._rewritten_files = listing.get("rewritten_files", {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -64,23 +76,27 @@ class TableSet(Mapping[str, DataFrame]):
         """A table that has no rows until it is first written."""
         return self[spec.name] if spec.name in self else spec.empty(self.spark)
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as read back."""
-        return self._write(spec, rows, keep=[])
+    def replace(self, spec: TableSpec, rows: DataFrame, in_order: bool = False) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as read back.
+
+        Rows for key ranges are shuffled to their range, unless they are ``in_order`` already.
+        """
+        return self._write(spec, rows, keep=[], in_order=in_order)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching what the table holds, and return them as read back."""
-        return self._write(spec, rows, keep=self._folders.get(spec.name, []))
+        stored = self.specs.get(spec.name, spec)
+        return self._write(stored, rows, keep=self._folders.get(spec.name, []))
 
     def append_where(
-        self, spec: TableSpec, rows: DataFrame, accepted: Column, order_by: str
+        self, spec: TableSpec, rows: DataFrame, accepted: Column
     ) -> tuple[DataFrame, DataFrame]:
         """Add the ``accepted`` rows, and return them and the others, all from a single write."""
         ours, others = _new_write_id(), _new_write_id()
         typed = rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in spec.schema})
         labelled = typed.withColumn(_WRITE_ID, F.when(accepted, ours).otherwise(others))
         layout = [_WRITE_ID, *spec.partition_by]
-        writer = labelled.sortWithinPartitions(*layout, order_by).write.partitionBy(*layout)
+        writer = labelled.sortWithinPartitions(*layout, *spec.sort_by).write.partitionBy(*layout)
         writer.parquet(f"{self.root}/{spec.name}", mode="append")
         added, refused = (f"{spec.name}/{_WRITE_ID}={write_id}" for write_id in (ours, others))
         for folder in (added, refused):
@@ -90,57 +106,51 @@ class TableSet(Mapping[str, DataFrame]):
         rest = self.spark.read.schema(typed.schema).parquet(self._path(refused))
         return self._read(spec, [added]), rest
 
-    def rewrite(self, name: str, choose: Transform, change: Transform) -> None:
-        """Replace only the files in which ``choose`` keeps a row, by ``change`` of their rows."""
-        spec, folders = self.specs[name], self._folders[name]
-        located = self._read(spec, folders, F.col("_metadata.file_name").alias(_FILE))
-        chosen = {row[_FILE] for row in choose(located).select(_FILE).distinct().collect()}
-        rewritten = {}
-        for folder in folders:
-            files = {path.rpartition("/")[2] for path in self._read(spec, [folder]).inputFiles()}
-            gone = files & chosen.union(self._rewritten_files.get(folder, []))
-            if gone != files:
-                rewritten[folder] = sorted(gone)
-        rows = located.where(F.col(_FILE).isin(chosen)).drop(_FILE)
-        self._write(spec, change(rows), keep=list(rewritten))
-        self._rewritten_files.update(rewritten)
-
-    def merge_small_folders(self, name: str, arrange: Transform | None = None) -> None:
-        """Keep a table that is appended to again and again within ``MAX_FOLDERS`` folders.
-
-        A folder joins the smallest ones only if it is no larger than they are together, so a row
-        is rewritten a few times in its life, and a small batch never rewrites a large table.
-        """
-        spec, folders = self.specs[name], self._folders[name]
-        if len(folders) <= MAX_FOLDERS:
-            return
-        sizes = {folder: filesystem.size_of(self.spark, self._path(folder)) for folder in folders}
-        rest, merged = sorted(folders, key=sizes.get), []
-        while rest and (len(rest) >= MAX_FOLDERS or sizes[rest[0]] <= sum(map(sizes.get, merged))):
-            merged.append(rest.pop(0))
-        rows = self._read(spec, merged)
-        arranged = arrange(rows) if arrange else rows.hint("rebalance", *spec.partition_by)
-        self._write(spec, arranged, keep=rest)
+    def partitions_of(self, name: str, touched: DataFrame) -> Partitions:
+        """The stored partitions of a table in which the ``touched`` rows belong."""
+        spec, values = self.specs[name], self._partition_values(name)
+        wanted = set(values.values())
+        # A single range is small enough to take without looking.
+        if not spec.range_by or len(wanted) > 1:
+            found = touched.select(spec.partition().cast("string")).distinct().collect()
+            wanted = {value or _NO_VALUE for (value,) in found}
+        chosen = [folder for folder, value in values.items() if value in wanted]
+        others = [folder for folder, value in values.items() if value not in wanted]
+        write = partial(self._write, spec, keep=others)
+        return Partitions(self._read(spec, chosen), write, len(chosen))
+
+    def rewrite(self, name: str, touched: DataFrame, change: Transform) -> None:
+        """Replace the ``partitions_of`` the touched rows, if any, by ``change`` of their rows."""
+        partitions = self.partitions_of(name, touched)
+        if partitions.count:
+            partitions.replace(change(partitions.rows))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table into one folder of well-sized files, with key ranges that fit it now."""
+        spec, rows = replace(self.specs[name], range_bits=None), self[name]
+        self.replace(spec, rows if spec.range_by else rows.hint("rebalance", *spec.partition_by))
 
     def attach(self, spec: TableSpec, path: str) -> None:
         """Make existing unpartitioned Parquet data the content of a table, without copying it."""
         self.specs[spec.name] = spec
         self._folders[spec.name] = [filesystem.qualified(self.spark, path)]
 
+    def drop(self, name: str) -> None:
+        """Go on without a table, if there is one. Earlier versions stay readable."""
+        self.specs.pop(name, None)
+        self._folders.pop(name, None)
+
     def clear(self) -> None:
         """Start over without tables. Earlier versions stay readable."""
         self.specs: dict[str, TableSpec] = {}
         self.counters: dict[str, int] = {}
         self._folders: dict[str, list[str]] = {}
-        self._rewritten_files: dict[str, list[str]] = {}
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
-        rewritten = {folder: self._rewritten_files.get(folder) for folder in self._used_folders()}
         listing = {
             "tables": [asdict(self.specs[name]) for name in self],
             "folders": self._folders,
-            "rewritten_files": {folder: files for folder, files in rewritten.items() if files},
             "counters": self.counters,
         }
         filesystem.create_text(
@@ -153,34 +163,59 @@ class TableSet(Mapping[str, DataFrame]):
 
         They may be deleted once no job is running and no earlier version is wanted.
         """
-        found = filesystem.names_matching(self.spark, f"{self.root}/*/{_WRITE_ID}=*")
-        return sorted(map(self._path, set(map("/".join, found)) - self._used_folders()))
-
-    def _used_folders(self) -> set[str]:
-        return {folder for folders in self._folders.values() for folder in folders}
+        used = {folder for folders in self._folders.values() for folder in folders}
+        in_part = {folder.rpartition("/")[0] for folder in used}
+        found = []
+        for table in filesystem.subfolders(self.spark, self.root):
+            for write in self._subfolders(table, _WRITE_ID):
+                if write in in_part:
+                    found += self._subfolders(write, self.specs[table].layout[0])
+                else:
+                    found.append(write)
+        return sorted(map(self._path, set(found) - used))
+
+    def _subfolders(self, folder: str, level: str) -> list[str]:
+        names = filesystem.subfolders(self.spark, self._path(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{level}=")]
+
+    def _partition_values(self, name: str) -> dict[str, str]:
+        """The table's folders, split into their outermost partitions, and the value of each."""
+        if not (layout := self.specs[name].layout):
+            return dict.fromkeys(self._folders[name], _NO_VALUE)
+        split = []
+        for folder in self._folders[name]:
+            is_whole = folder.rpartition("/")[2].startswith(f"{_WRITE_ID}=")
+            split += self._subfolders(folder, layout[0]) if is_whole else [folder]
+        return {folder: unquote(folder.rpartition("=")[2]) for folder in split}
 
     def _path(self, folder: str) -> str:
         return folder if ":" in folder else f"{self.root}/{folder}"
 
-    def _write(self, spec: TableSpec, rows: DataFrame, keep: list[str]) -> DataFrame:
-        folder = f"{spec.name}/{_WRITE_ID}={_new_write_id()}"
-        spec.conform(rows).write.partitionBy(*spec.partition_by).parquet(self._path(folder))
+    def _write(
+        self, spec: TableSpec, rows: DataFrame, keep: list[str], in_order: bool = False
+    ) -> DataFrame:
+        folder, rows = f"{spec.name}/{_WRITE_ID}={_new_write_id()}", spec.conform(rows)
+        if spec.range_by:
+            spec = spec.fitted_to(rows) if spec.range_bits is None else spec
+            rows = rows.withColumn(KEY_RANGE, spec.partition())
+            if not in_order:
+                together = rows.hint("rebalance", KEY_RANGE)
+                rows = together.sortWithinPartitions(KEY_RANGE, spec.range_by)
+        elif spec.sort_by:
+            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+        rows.write.partitionBy(*spec.layout).parquet(self._path(folder))
         self.specs[spec.name] = spec
         self._folders[spec.name] = [*keep, folder]
         return self._read(spec, [folder])
 
-    def _read(self, spec: TableSpec, folders: Sequence[str], *more: Column) -> DataFrame:
+    def _read(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return spec.empty(self.spark)
         reader = self.spark.read.schema(spec.schema)
-        if spec.partition_by:
-            reader = reader.option("basePath", f"{self.root}/{spec.name}")
-        rows = reader.parquet(*map(self._path, folders))
-        gone = [file for folder in folders for file in self._rewritten_files.get(folder, [])]
-        if gone:
-            # Spark applies this to its list of files, so the rewritten ones are never opened.
-            rows = rows.where(~F.col("_metadata.file_name").isin(gone))
-        if spec.partition_by:
-            return rows.select(*spec.schema.names, *more)
-        return rows.select("*", *more) if more else rows
+        if not spec.layout:
+            return reader.parquet(*map(self._path, folders))
+        reader = reader.option("basePath", f"{self.root}/{spec.name}")
+        return reader.parquet(*map(self._path, folders)).select(*map(quoted, spec.schema.names))
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:012d}.json"

@@ -1,15 +1,21 @@
 """Declarations of stored tables: their columns, keys, defaults and layout."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.text import quoted
 
+KEY_RANGE = "key_range"
+ROWS_PER_RANGE = 1 << 22
+
+# Ranges are numbered in a circle of this size, so no spread of keys can flood a table with folders.
+MAX_RANGES = 1 << 14
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -18,6 +24,10 @@ class TableSpec:
     ``columns`` is Spark DDL and may mark columns NOT NULL. ``foreign_keys`` pairs columns with
     the name of the table whose ``key`` they must be found in. A load may leave out only the
     columns that have ``defaults``; a null that is supplied stays null.
+
+    A table is partitioned by the columns ``partition_by``, or by ranges of the whole numbers in its
+    column ``range_by``. A range is ``2 ** range_bits`` wide, which the first write decides. Files
+    are sorted by that column or by ``sort_by``, so that filters can skip most of them.
     """
 
     name: str
@@ -26,6 +36,9 @@ class TableSpec:
     foreign_keys: Sequence[tuple[Sequence[str], str]] = ()
     defaults: Mapping[str, str | int | bool | None] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    range_by: str | None = None
+    range_bits: int | None = None
+    sort_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> "TableSpec":
@@ -37,6 +50,29 @@ class TableSpec:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
+    def with_columns_of(self, rows: DataFrame) -> "TableSpec":
+        """The same name, keys and layout for a table with the columns of ``rows``."""
+        return replace(self, columns=self.like(self.name, rows).columns)
+
+    def fitted_to(self, rows: DataFrame) -> "TableSpec":
+        """With ranges that hold about ``ROWS_PER_RANGE`` rows whose keys are spread like these."""
+        key = F.col(self.range_by)
+        least, most, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        spread = (most - least) // (count // ROWS_PER_RANGE + 1) if count else 0
+        return replace(self, range_bits=min(max(spread, ROWS_PER_RANGE - 1).bit_length(), 63))
+
+    @property
+    def layout(self) -> list[str]:
+        """The names of the levels of partition folders."""
+        return [KEY_RANGE] if self.range_by else list(self.partition_by)
+
+    def partition(self) -> Column:
+        """The outermost partition of a row. A table without partitions is a single one."""
+        if not self.range_by:
+            return F.col(self.partition_by[0]) if self.partition_by else F.lit("")
+        key = F.col(self.range_by).cast("bigint")
+        return F.pmod(F.shiftright(key, self.range_bits), F.lit(MAX_RANGES))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick and cast the declared columns by name. A null in a NOT NULL column fails the job."""
         supplied = {name.lower() for name in rows.columns}

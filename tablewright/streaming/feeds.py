@@ -1,9 +1,8 @@
 """Input tables as streams of Parquet files."""
 
-from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,9 +10,6 @@ from tablewright.sources import filesystem
 from tablewright.sources.inputs import SCHEMAS, input_path, read_input
 from tablewright.sources.scratch import scratch_path
 
-ROWS_PER_BATCH = 100_000_000
-MIN_BATCHES = 3
-
 
 def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The files that arrive in an input's own subfolder, read with the input's declared schema."""
@@ -25,45 +21,35 @@ class Replay(NamedTuple):
     """A ``stream`` that is empty until ``play`` moves each batch from its folder to its place."""
 
     stream: DataFrame
-    batches: list[tuple[str, str]]
+    batches: dict[int, tuple[str, str]]
 
 
-def replay(
-    spark: SparkSession, folder: str, name: str, arrival: str, rows_per_batch: int = ROWS_PER_BATCH
-) -> Replay:
+def replay(spark: SparkSession, folder: str, name: str, arrival: str, months: int = 1) -> Replay:
     """A stored input table, cut into batches by its ``arrival`` time, to backfill a streaming job.
 
-    A batch is whole hours, and ends once it has ``rows_per_batch`` rows or a third of the table.
-    So the rows alone decide the batches, and neither files nor cluster do.
+    A batch is so many calendar ``months``, counted from 1970, where rows without a time belong. So
+    a row's own time decides its batch, and neither other rows nor files nor the cluster do.
     """
-    hour = F.expr(f"zeroifnull(timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', {arrival}))")
     table = read_input(spark, folder, name)
-    timed = table.withColumn("_hour", hour)
-    by_hour = Window.orderBy("_hour")
-    whole = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.least(F.lit(rows_per_batch), F.ceil(F.sum("count").over(whole) / MIN_BATCHES))
-    batch = F.floor((F.sum("count").over(by_hour) - F.col("count")) / size).alias("batch")
-    # One row per hour: the table's time span bounds this, however many rows the table has.
-    hours = F.broadcast(timed.groupBy("_hour").count().select("_hour", batch))
+    month = F.zeroifnull(12 * (F.year(arrival) - 1970) + F.month(arrival) - 1)
     waiting, arrived = scratch_path(spark, "waiting"), scratch_path(spark, "arrived")
-    timed.join(hours, "_hour").drop("_hour").write.partitionBy("batch").parquet(waiting)
-    folders = filesystem.names_matching(spark, f"{waiting}/batch=*")
-    numbers = sorted(int(each.removeprefix("batch=")) for _, each in folders)
+    table.withColumn("batch", F.floor(month / months)).write.partitionBy("batch").parquet(waiting)
+    numbers = [int(each.removeprefix("batch=")) for each in filesystem.subfolders(spark, waiting)]
     if not numbers:
         table.limit(0).write.parquet(f"{waiting}/batch=0")
     filesystem.make_folder(spark, arrived)
     return Replay(
         spark.readStream.schema(SCHEMAS[name]).parquet(f"{arrived}/*"),
-        [(f"{waiting}/batch={number}", f"{arrived}/{number}") for number in numbers or [0]],
+        {number: (f"{waiting}/batch={number}", f"{arrived}/{number}") for number in numbers or [0]},
     )
 
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
-    """Run a job on replayed streams. Each batch arrives once the one before it is stored."""
+    """Run a job on replayed streams. Each interval arrives once the one before it is stored."""
     spark, query = replays[0].stream.sparkSession, writer.start()
     try:
-        for arriving in zip_longest(*(each.batches for each in replays)):
-            for source, target in filter(None, arriving):
+        for number in sorted({number for each in replays for number in each.batches}):
+            for source, target in filter(None, (each.batches.get(number) for each in replays)):
                 filesystem.move(spark, source, target)
             query.processAllAvailable()
     finally:

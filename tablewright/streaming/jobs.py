@@ -3,16 +3,23 @@
 Their state is the tables they maintain, so none needs a watermark and no row is ever too late.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.plans.intake.store import REJECTED_FILE, take_in
-from tablewright.plans.mart.facts import booked_sales
+from tablewright.functions.conditions import present
+from tablewright.operators.reshape import stack
+from tablewright.plans.intake.store import REJECTED_FILE, take_in, take_in_listed
+from tablewright.plans.mart.derived import keep_monthly_revenue
+from tablewright.plans.mart.facts import delivered_sales
 from tablewright.plans.mart.load import add_new_sales
-from tablewright.plans.mart.model import MONTHLY_REVENUE, SALES_FACTS, Sources
-from tablewright.plans.mart.rollups import add_to_monthly_revenue
-from tablewright.plans.totals.maintenance import apply_changes
+from tablewright.plans.mart.model import MONTHLY_REVENUE
+from tablewright.plans.totals.maintenance import apply_changes, apply_feeds
 from tablewright.plans.visits.requests import add_visits
+from tablewright.sources.folder_stream import watch_folder
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming.sink import into_tables
 
@@ -22,6 +29,21 @@ def maintain_totals(changes: DataFrame, target: str, checkpoint: str) -> DataStr
     return into_tables(changes, target, checkpoint, apply_changes)
 
 
+def follow_feeds(feeds: Mapping[str, DataFrame], target: str, checkpoint: str) -> DataStreamWriter:
+    """Keep lines, products, orders and totals current from streams named as in ``FEEDS``.
+
+    The streams share one query, so the target has one writer, and a batch of all is one version.
+    The target may be empty or hold a backfill.
+    """
+
+    def update(tables: TableSet, batch: DataFrame) -> None:
+        apart = {name: batch.where(present(name)).select(f"{name}.*") for name in feeds}
+        apply_feeds(tables, apart)
+
+    together = stack(stream.select(F.struct("*").alias(name)) for name, stream in feeds.items())
+    return into_tables(together, target, checkpoint, update)
+
+
 def store_visits(requests: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Store or reject every arriving request, in the loaded visit database at ``target``."""
     return into_tables(requests, target, checkpoint, add_visits)
@@ -36,18 +58,30 @@ def take_in_documents(files: DataFrame, target: str, checkpoint: str) -> DataStr
     return into_tables(files, target, checkpoint, update)
 
 
-def feed_mart(sources: Sources, target: str, checkpoint: str) -> DataStreamWriter:
+def take_in_folder(
+    spark: SparkSession, folder: str, target: str, checkpoint: str, quiet_seconds: float = 0
+) -> DataStreamWriter:
+    """Store or reject, once, every plain file that lands in ``folder``. The folder is only read.
+
+    The store itself knows which names it has handled, so even a lost checkpoint repeats nothing.
+    """
+    arrivals = watch_folder(spark, folder, quiet_seconds)
+    return into_tables(arrivals, target, checkpoint, partial(take_in_listed, folder=folder))
+
+
+def feed_mart(
+    payments: DataFrame, invoice_lines: DataFrame, target: str, checkpoint: str
+) -> DataStreamWriter:
     """Add arriving sales to the star at ``target``, and keep its monthly revenue current.
 
-    The payments and invoice lines of ``sources`` are streams. Sales that the star holds already
-    are passed over, whether a load, another stream or this one brought them. Its dimensions must be
-    loaded. Its facts are counted into the monthly revenue with the first batch.
+    Sales that the star holds already are passed over, whether a load, another stream or this one
+    brought them. Its dimensions must be loaded. Its facts are counted into the monthly revenue with
+    the first batch. A rollup or wide table that it has moves with every batch too.
     """
 
     def update(star: TableSet, sales: DataFrame) -> None:
-        add_new_sales(star, sales, sources.film_customers)
+        add_new_sales(star, sales)
         if MONTHLY_REVENUE.name not in star:
-            nothing = MONTHLY_REVENUE.empty(star.spark)
-            star.replace(MONTHLY_REVENUE, add_to_monthly_revenue(nothing, star[SALES_FACTS.name]))
+            keep_monthly_revenue(star)
 
-    return into_tables(booked_sales(sources), target, checkpoint, update)
+    return into_tables(delivered_sales(payments, invoice_lines), target, checkpoint, update)

@@ -1,11 +1,14 @@
 """The streaming jobs, run to the end on a replay of the input tables in a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.intake.store import target_claims
 from tablewright.plans.mart.load import replace_dimensions
 from tablewright.plans.mart.model import MONTHLY_REVENUE, Sources
+from tablewright.plans.totals.maintenance import FEEDS
 from tablewright.plans.totals.queries import totals_over_versions
 from tablewright.plans.visits.queries import scratch_database
 from tablewright.plans.visits.reports import request_listing
@@ -25,9 +28,18 @@ def stream_employee_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals_over_versions(TableSet(spark, target))
 
 
+def stream_totals_three_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's total sold, after line, price and order changes have streamed in together."""
+    cut = (partial(replay, spark, folder, name, "changed_at") for name in FEEDS)
+    feeds, target = concurrently(spark, *cut), scratch_path(spark, "totals")
+    streams = {name: feed.stream for name, feed in zip(FEEDS, feeds, strict=True)}
+    play(jobs.follow_feeds(streams, target, scratch_path(spark, "checkpoint")), *feeds)
+    return totals_over_versions(TableSet(spark, target))
+
+
 def stream_document_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's stored file and number of claims, after all files have streamed in."""
-    files = replay(spark, folder, "intake_files", "arrived_at")
+    files = replay(spark, folder, "intake_files", "arrived_at", months=6)
     target = scratch_path(spark, "documents")
     play(jobs.take_in_documents(files.stream, target, scratch_path(spark, "checkpoint")), files)
     return target_claims(TableSet(spark, target))
@@ -38,7 +50,7 @@ def stream_new_visits(spark: SparkSession, folder: str) -> DataFrame:
     database, requests = concurrently(
         spark,
         lambda: scratch_database(spark, folder),
-        lambda: replay(spark, folder, "visit_requests", "requested_at"),
+        lambda: replay(spark, folder, "visit_requests", "requested_at", months=2),
     )
     by_name = requests.stream.where(F.col("call_kind") == BY_NAME)
     play(jobs.store_visits(by_name, database.root, scratch_path(spark, "checkpoint")), requests)
@@ -50,11 +62,11 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     sources, star = Sources.read(spark, folder), TableSet(spark, scratch_path(spark, "mart"))
     payments, lines, _ = concurrently(
         spark,
-        lambda: replay(spark, folder, "film_payments", "payment_date"),
-        lambda: replay(spark, folder, "music_invoice_lines", "invoice_date"),
+        lambda: replay(spark, folder, "film_payments", "payment_date", months=36),
+        lambda: replay(spark, folder, "music_invoice_lines", "invoice_date", months=36),
         lambda: replace_dimensions(star, sources),
     )
     star.publish()
-    arriving = sources._replace(film_payments=payments.stream, music_invoice_lines=lines.stream)
-    play(jobs.feed_mart(arriving, star.root, scratch_path(spark, "checkpoint")), payments, lines)
+    checkpoint = scratch_path(spark, "checkpoint")
+    play(jobs.feed_mart(payments.stream, lines.stream, star.root, checkpoint), payments, lines)
     return TableSet(spark, star.root)[MONTHLY_REVENUE.name]

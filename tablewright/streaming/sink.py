@@ -15,8 +15,7 @@ def into_tables(
 
     Spark delivers a batch again if it stopped before noting that the batch was done. The batch's
     number is published together with the tables, so such a batch is recognized and skipped. The
-    number is kept per checkpoint, as a new checkpoint counts from 0 again. The small folders
-    that batches leave are merged on the way, so a stream never has to be paused for that.
+    number is kept per checkpoint, as a new checkpoint counts from 0 again.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -26,8 +25,6 @@ def into_tables(
         if batch_id <= tables.counters.get(applied, -1):
             return
         update(tables, batch)
-        for name in tables:
-            tables.merge_small_folders(name)
         tables.counters[applied] = batch_id
         tables.publish()
 
@@ -37,3 +34,12 @@ def into_tables(
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, in the source's usual batches, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run until the source has nothing new, and stop. For sources that cannot be drained."""
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -3,7 +3,7 @@ from uuid import uuid4
 import pytest
 
 from tablewright.session import build_session
-from tablewright.sources import jdbc
+from tablewright.sources import jdbc, table_spec
 from tests.awkward_tables import awkward_tables
 from tests.support import data_folder, deliver
 
@@ -80,3 +80,17 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def narrow_ranges(monkeypatch):
+    """Make small tables span many key ranges."""
+    monkeypatch.setattr(table_spec, "ROWS_PER_RANGE", 512)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a viewfs path, which only Hadoop can make sense of."""
+    table = f"m{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./a", tmp_path.as_uri())
+    return f"viewfs://{table}/a"

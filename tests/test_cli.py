@@ -45,6 +45,11 @@ def test_a_visit_file_is_loaded_queried_edited_and_dropped(spark, run, tmp_path,
     run("delete", database, "alcohol_billing", "alcohol_bill = 0")
     latest = run("visit-report", "latest", database)
     assert tuples(latest, "server_name", "food_bill", "alcohol_bill") == [("Unknown", 20, None)]
+    differences = run("compare-visits", source, database)
+    assert tuples(differences) == [("changed", 2, 1, 1, "food_bill", 10, 0, 0)]
+    assert ("visit", 2) in tuples(run("publish", database, "dining"))
+    run("drop-published", "dining")
+    assert run("list-published", "dining") is None
     born = "SELECT year(server_birth_date) AS born FROM server WHERE server_emp_id = :id"
     assert tuples(run("sql", database, born, "--parameters", '{"id": "7"}')) == [(1965,)]
     main(["list-tables", str(database), "--check-keys"])
@@ -60,7 +65,11 @@ def test_a_mart_is_loaded_reported_on_rolled_up_and_flattened(run, awkward, tmp_
     assert_matches_sql(run("roll-up-mart", star), mart_sql.TIME_ROLLUP, awkward)
     wide_rows = run("flatten-mart", star).count()
     run("add-to-mart", awkward, star)
-    assert wide_rows == dict(tuples(run("list-tables", star)))["sales_facts"]
+    run("add-to-mart", awkward, star, "--sales-only")
+    counts = dict(tuples(run("refresh-mart", awkward, star)))
+    assert wide_rows == counts["sales_facts"] == counts["wide_sales"]
+    found = run("find-foreign-keys", star).where("is_candidate AND child_table = 'sales_facts'")
+    assert ("product_key", "dim_product") in tuples(found, "child_column", "parent_table")
 
 
 def test_a_folder_is_taken_in_unchanged_and_exported_as_plain_files(run, tmp_path):
@@ -71,6 +80,8 @@ def test_a_folder_is_taken_in_unchanged_and_exported_as_plain_files(run, tmp_pat
         (folder / name).write_bytes(content)
     report = run("intake", folder, tmp_path / "store")
     assert tuples(report) == [(1, "invalid", 1, 1), (1, "stored", 2, 1)]
+    run("stream", "folder", folder, tmp_path / "streamed", tmp_path / "checkpoint")
+    assert tuples(run("sql", tmp_path / "streamed", "FROM run_report")) == tuples(report)
     assert {file.name: file.read_bytes() for file in folder.iterdir()} == files
     run("export-documents", tmp_path / "store", tmp_path / "export")
     assert (tmp_path / "export/030624/xml/_Acme").read_bytes() == b""
@@ -79,7 +90,8 @@ def test_a_folder_is_taken_in_unchanged_and_exported_as_plain_files(run, tmp_pat
 
 def test_changes_are_applied_once_whether_by_batch_or_by_stream(run, awkward, tmp_path):
     run("stream", "totals", awkward, tmp_path / "totals", tmp_path / "checkpoint")
-    totals = run("apply-changes", awkward, tmp_path / "totals", "--compact")
+    run("compact", tmp_path / "totals", "order_line_state")
+    totals = run("apply-changes", awkward, tmp_path / "totals")
     assert_matches_sql(totals, totals_sql.CURRENT_TOTALS, awkward)
 
 
@@ -133,3 +145,16 @@ def test_a_saved_risk_model_scores_later_records_alike(spark, run, awkward, tmp_
     fitted = run("score-risk", tmp_path / "csv", tmp_path / "model", "--fit")
     later = run("score-risk", tmp_path / "csv", tmp_path / "model")
     assert tuples(later, "record_id", "risk") == tuples(fitted, "record_id", "risk")
+
+
+def test_any_table_is_examined_split_and_laid_out(spark, run, tmp_path):
+    table = tmp_path / "table"
+    columns = ["id", "element_at(array('Osk', 'osk ', 'Vel'), int(id % 3 + 1)) AS city"]
+    spark.range(9).selectExpr(*columns, "id % 3 = 2 AS north").write.parquet(str(table))
+    found = tuples(run("find-dependencies", table), "determinant", "dependent")
+    assert found == [("city", "north"), ("id", "city"), ("id", "north")]
+    design = run("decompose", table, ";".join(map("->".join, found)), "id", tmp_path / "split")
+    assert tuples(design) == [("city", "city", "north"), ("id", "id", "city")]
+    assert tuples(run("find-spellings", table, "city"), "spelling") == [("Osk",), ("osk ",)]
+    run("z-order", table, "city,id", tmp_path / "copy")
+    assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == tuples(spark.read.parquet(str(table)))

@@ -36,6 +36,8 @@ EXPECTED = {
     queries.mart_overlong_values: duckdb_sql.OVERLONG_VALUES,
     queries.mart_ambiguous_countries: duckdb_sql.REPEATED_COUNTRIES,
     queries.orphan_sales_references: duckdb_sql.ORPHAN_IDS,
+    queries.foreign_key_discovery: duckdb_sql.FOREIGN_KEY_CANDIDATES,
+    queries.lookup_spelling_groups: duckdb_sql.SPELLING_GROUPS,
 }
 SORTED = {queries.country_revenue_by_year, queries.country_revenue_by_quarter}
 
@@ -65,7 +67,8 @@ def star(sources, tmp_path_factory):
 
 
 def test_a_load_accounts_for_every_sale_and_its_keys_hold(awkward, sources, star):
-    assert star["sales_facts"].count() + star["dropped_sales"].count() == all_sales(sources).count()
+    delivered = sources.film_payments.count() + sources.music_invoice_lines.count()
+    assert star["sales_facts"].count() + star["dropped_sales"].count() == delivered
     assert_matches_sql(star["dropped_sales"], duckdb_sql.DROPPED_SALES, awkward)
     assert_matches_sql(star[LOAD_COUNTS], duckdb_sql.LOAD_COUNTS, awkward)
     assert_matches_sql(star[REPEATED_COUNTRIES], duckdb_sql.REPEATED_COUNTRIES, awkward)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.mart import databases
 from tablewright.session import concurrently
-from tablewright.sources import jdbc
-from tablewright.sources.clustered import write_clustered
+from tablewright.sources import csv_ranges, jdbc
+from tablewright.sources.clustered import write_clustered, write_z_ordered
 from tablewright.sources.csv_files import read_csv, read_csv_lines, write_csv
+from tablewright.sources.filesystem import arrow_uri
 from tablewright.sources.folders import read_folder, write_folder
 from tablewright.sources.scratch import Passes, scratch_path, scratch_scope
-from tests.support import frame, input_frame, plan_of, tuples
+from tests.support import frame, input_frame, plan_of, tuples, work_done
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
@@ -58,7 +59,8 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark):
         scratch_path(session, "test")
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_any_text_survives_csv(spark, tmp_path, in_ranges):
     # Made-up garbled text, built from the characters that CSV treats specially.
     draw = random.Random(0)
     pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "'", "NA", "é", "\U0001f600"]
@@ -66,7 +68,8 @@ def test_any_text_survives_csv(spark, tmp_path):
     rows = [(text, position, texts[position - 1]) for position, text in enumerate(texts)]
     schema = "first string, position int, last string"
     write_csv(frame(spark, schema, rows), str(tmp_path / "csv"))
-    read_back = read_csv(spark, str(tmp_path / "csv"), schema).orderBy("position").collect()
+    records = read_csv(spark, str(tmp_path / "csv"), schema, in_ranges=in_ranges)
+    read_back = records.orderBy("position").collect()
     assert [tuple(row) for row in read_back] == [(a or None, n, b or None) for a, n, b in rows]
 
 
@@ -90,11 +93,53 @@ def test_one_large_file_with_line_breaks_in_its_fields_is_read_by_several_tasks(
     lengths = [*range(0, 700), 700_000, 3]
     rows = [(number, '7,"x\n' * length or None) for number, length in enumerate(lengths)]
     write_csv(frame(spark, "id int, note string", rows).coalesce(1), str(tmp_path / "csv"))
-    read_back = read_csv(spark, str(tmp_path / "csv"), "id int, note string")
+    read_back = read_csv(spark, str(tmp_path / "csv"), "id int, note string", in_ranges=True)
     assert read_back.select(F.spark_partition_id()).distinct().count() > 1
     assert tuples(read_back) == rows
 
 
+@pytest.mark.parametrize("in_ranges", [False, True])
+@pytest.mark.parametrize("records", [3, 200_000])
+def test_a_stray_quote_reads_alike_at_any_size(spark, tmp_path, configure, records, in_ranges):
+    rows = [(n, '12" pizza' if n == 1 else "plain") for n in range(records)]
+    (tmp_path / "a.csv").write_text("".join(f"{n},{dish}\n" for n, dish in [("id", "dish"), *rows]))
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    read_back = read_csv(spark, str(tmp_path), "id int, dish string", in_ranges=in_ranges)
+    assert tuples(read_back) == rows
+    assert (read_back.select(F.spark_partition_id()).distinct().count() > 1) == (records > 3)
+
+
+@pytest.mark.parametrize("range_bytes", [37, 101])
+def test_ranges_may_begin_anywhere_among_quotes(spark, tmp_path, monkeypatch, range_bytes):
+    # Made-up fields as they stand in the file, and their values.
+    fields = {'1" x': '1" x', '"a\n""b"",\n"': 'a\n"b",\n', '"\n"': "\n", 'x""': 'x""', "y": "y"}
+    fields['"' + "z," * 40 + '\n' * 80 + '"'] = "z," * 40 + "\n" * 80
+    drawn = list(enumerate(random.Random(1).choices(list(fields), [9, 9, 9, 9, 9, 1], k=90)))
+    (tmp_path / "a.csv").write_text("\n".join(f"{text},{n}" for n, text in [("id", "a"), *drawn]))
+    monkeypatch.setattr(csv_ranges, "MAX_RANGE_BYTES", range_bytes)
+    for in_ranges in (False, True):
+        read_back = read_csv(spark, str(tmp_path), "id int, a string", in_ranges=in_ranges)
+        assert tuples(read_back) == [(n, fields[text]) for n, text in drawn]
+
+
+def test_csv_and_folders_work_behind_a_mount_table(spark, mounted):
+    files = frame(spark, "path string, content binary", [("a.csv", b'id,a\n1,"x\ny"\n')])
+    write_folder(files, f"{mounted}/new")
+    assert tuples(read_folder(spark, f"{mounted}/new"), "file_name", "content") == tuples(files)
+    for in_ranges in (False, True):
+        read_back = read_csv(spark, f"{mounted}/new", "id int, a string", in_ranges=in_ranges)
+        assert tuples(read_back) == [(1, "x\ny")]
+
+
+def test_a_path_that_tasks_cannot_open_is_refused_before_they_start(spark, tmp_path):
+    with (
+        patch("tablewright.sources.filesystem.FileSystem") as arrow,
+        pytest.raises(ValueError, match="Tasks cannot open"),
+    ):
+        arrow.from_uri.side_effect = OSError("no credentials")
+        arrow_uri(spark, str(tmp_path))
+
+
 def test_a_malformed_csv_record_fails_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,a\nx,b\n")
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
@@ -111,6 +156,24 @@ def test_clustered_files_cover_separate_ranges_and_lookups_reach_them(spark, tmp
     assert "EqualTo(title,x)" in plan_of(clustered.where("title = 'x'"))
 
 
+def test_one_z_ordered_copy_reads_little_for_either_column(spark, tmp_path):
+    def rows_read(copy, condition):
+        with work_done(spark) as work:
+            found = tuples(copy.where(condition))
+        assert found == tuples(rows.where(condition))
+        return work["rows read"]
+
+    rows = spark.range(128_000).selectExpr("id * id AS id", "md5(string(nullif(id, 5))) AS title")
+    by_title = write_clustered(rows, str(tmp_path / "sorted"), ["title", "id"])
+    by_both = write_z_ordered(rows, str(tmp_path / "z"), ["title", "id"], rows_per_group=1_000)
+    assert by_both.exceptAll(rows).isEmpty() and by_both.count() == 128_000
+    assert rows_read(by_title, "id = 60000L * 60000") == 128_000
+    for point in ("id = 60000L * 60000", "title = md5('777')", "id = 60000L * 60000 + 1"):
+        assert rows_read(by_both, point) <= 3_000
+    for narrow_range in ("id BETWEEN 1000000 AND 2000000", "title BETWEEN 'a0' AND 'a08'"):
+        assert rows_read(by_both, narrow_range) < 32_000
+
+
 def test_a_folder_is_read_whole_except_for_hidden_files_and_subfolders(spark, tmp_path):
     visible = {"_under": b"1", "empty": b"", "a b%20+é": b"\xff\x00", "plain.gz": b"not gzip"}
     files = [*visible.items(), (".hidden", b"x"), ("sub/inner", b"y")]

@@ -14,10 +14,11 @@ from tablewright.plans.mart import duckdb_sql as mart_sql
 from tablewright.plans.mart.load import load_star
 from tablewright.plans.mart.model import Sources
 from tablewright.plans.totals import duckdb_sql as totals_sql
+from tablewright.plans.totals.maintenance import FEEDS
 from tablewright.plans.visits import duckdb_sql as visits_sql
 from tablewright.plans.visits.load import load_visits
 from tablewright.sources.inputs import read_input
-from tablewright.sources.table_set import MAX_FOLDERS, TableSet
+from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 from tablewright.streaming import jobs, queries
 from tablewright.streaming.feeds import play, replay, watch
@@ -35,6 +36,7 @@ from tests.support import (
 
 EXPECTED = {
     queries.stream_employee_totals: totals_sql.CURRENT_TOTALS,
+    queries.stream_totals_three_feeds: totals_sql.TOTALS_AFTER_THREE_FEEDS,
     queries.stream_monthly_revenue: mart_sql.MONTHLY_REVENUE,
 }
 
@@ -77,7 +79,7 @@ def test_streamed_requests_match_the_batch_up_to_the_numbering_of_new_rows(spark
         assert row.revenue == asked.food_bill + max(asked.alcohol_bill or 0, 0)
 
 
-def test_a_replay_cuts_the_same_batches_however_the_rows_lie_in_files(spark, tmp_path):
+def test_a_replay_cuts_the_same_batches_whatever_the_files_and_the_other_rows(spark, tmp_path):
     def batches(files, **options):
         folder, seen = tmp_path / uuid4().hex, []
         for file in range(files):
@@ -88,10 +90,11 @@ def test_a_replay_cuts_the_same_batches_however_the_rows_lie_in_files(spark, tmp
         return [sorted(row.size_bytes for row in batch) for batch in seen]
 
     start = datetime(2024, 1, 1)
-    rows = [("", start + timedelta(minutes=6 * number), number, b"") for number in range(900)]
-    thirds = [list(range(first, first + 300)) for first in (0, 300, 600)]
-    assert batches(files=1) == batches(files=12) == thirds
-    assert list(map(len, batches(files=2, rows_per_batch=200))) == [200, 200, 200, 200, 100]
+    rows = [("", start + timedelta(days=number), number, b"") for number in range(91)]
+    months = [list(range(*days)) for days in [(0, 31), (31, 60), (60, 91)]]
+    assert batches(files=1) == batches(files=12) == months
+    rows += [rows[-1]] * 1000
+    assert batches(files=2, months=2) == [months[0] + months[1], months[2] + [90] * 1000]
 
 
 def test_the_same_files_are_kept_however_the_rows_lie_in_files(spark, awkward, tmp_path):
@@ -122,23 +125,24 @@ def test_no_sale_counts_twice_when_a_loaded_mart_is_fed_across_stops(spark, awkw
     sales = ("film_payments", "music_invoice_lines")
     target, checkpoint = str(tmp_path / "star"), str(tmp_path / "checkpoint")
     early = {name: input_frame(spark, name, rows[name][:100]) for name in sales}
-    load_star(sources._replace(**early), target)
+    load_star(sources._replace(**early), target, aggregates=True)
     for name in sales:
         deliver(tmp_path, name, rows[name][100:200])
         deliver(tmp_path, name, rows[name][200:])
-    arriving = sources._replace(**{name: watch(spark, str(tmp_path), name, 1) for name in sales})
+    arriving = [watch(spark, str(tmp_path), name, 1) for name in sales]
     for moment in ("after", "before"):
         with stopping(moment):
-            drain(jobs.feed_mart(arriving, target, checkpoint))
-    drain(jobs.feed_mart(arriving, target, checkpoint))
+            drain(jobs.feed_mart(*arriving, target, checkpoint))
+    drain(jobs.feed_mart(*arriving, target, checkpoint))
     star = TableSet(spark, target)
     assert star.version == 3
     assert_matches_sql(star["monthly_revenue"], mart_sql.MONTHLY_REVENUE, awkward)
+    assert_matches_sql(star["time_agg_facts"], mart_sql.TIME_ROLLUP, awkward)
     assert_matches_sql(star["dropped_sales"], mart_sql.DROPPED_SALES, awkward)
     require_keys(star, list(star.specs.values()))
 
-    everything = sources._replace(**{name: watch(spark, awkward, name, 1) for name in sales})
-    drain(jobs.feed_mart(everything, target, str(tmp_path / "new checkpoint")))
+    everything = [watch(spark, awkward, name, 1) for name in sales]
+    drain(jobs.feed_mart(*everything, target, str(tmp_path / "new checkpoint")))
     for name in ("sales_facts", "dropped_sales", "monthly_revenue"):
         assert tuples(TableSet(spark, target)[name]) == tuples(star[name])
 
@@ -163,6 +167,22 @@ def test_totals_resume_after_stops(spark, awkward, tmp_path):
     assert_matches_sql(tables["employee_total"], totals_sql.CURRENT_TOTALS, awkward)
 
 
+def test_three_feeds_out_of_step_resume_after_stops(spark, awkward, tmp_path):
+    rows, target = awkward_tables(seed=1), str(tmp_path / "target")
+    for files, name in enumerate(FEEDS, start=1):
+        for file in range(files):
+            deliver(tmp_path, name, rows[name][file::files])
+    feeds = {name: watch(spark, str(tmp_path), name, 1) for name in FEEDS}
+    writer = jobs.follow_feeds(feeds, target, str(tmp_path / "checkpoint"))
+    for moment in ("after", "before"):
+        with stopping(moment):
+            drain(writer)
+    drain(writer)
+    tables = TableSet(spark, target)
+    assert tables.version == 3
+    assert_matches_sql(tables["employee_total"], totals_sql.TOTALS_AFTER_THREE_FEEDS, awkward)
+
+
 def test_every_request_of_any_kind_ends_in_one_log_across_stops(spark, awkward, tmp_path):
     load_visits(read_input(spark, awkward, "visit_rows"), str(tmp_path / "target"))
     database = resumed(spark, tmp_path, "visit_requests", jobs.store_visits)
@@ -174,7 +194,7 @@ def test_every_request_of_any_kind_ends_in_one_log_across_stops(spark, awkward,
     require_keys(database, list(database.specs.values()))
 
 
-def test_fifty_batches_leave_few_folders_and_never_rewrite_the_large_one(spark, tmp_path):
+def test_fifty_batches_only_append_and_compacting_leaves_one_folder(spark, tmp_path):
     spec, target = TableSpec("event", "event_id bigint"), str(tmp_path / "target")
     tables = TableSet(spark, target)
     large = set(tables.append(spec, spark.range(50, 90_000).toDF("event_id")).inputFiles())
@@ -183,9 +203,11 @@ def test_fifty_batches_leave_few_folders_and_never_rewrite_the_large_one(spark,
         deliver(tmp_path, "events", [(number, 0.0)])
     stream, checkpoint = watch(spark, str(tmp_path), "events", 1), str(tmp_path / "checkpoint")
     drain(into_tables(stream, target, checkpoint, lambda tables, batch: tables.append(spec, batch)))
-    events = TableSet(spark, target, version=51)["event"]
-    assert len({file.rpartition("/")[0] for file in events.inputFiles()}) <= MAX_FOLDERS
-    assert large <= set(events.inputFiles())
+    tables = TableSet(spark, target, version=51)
+    assert large <= set(tables["event"].inputFiles())
+    tables.compact("event")
+    events = tables["event"]
+    assert len({file.rpartition("/")[0] for file in events.inputFiles()}) == 1
     assert events.count() == events.distinct().count() == 90_000
 
 

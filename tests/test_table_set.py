@@ -1,4 +1,6 @@
+from dataclasses import replace
 from operator import methodcaller
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,15 +42,37 @@ def test_a_column_without_a_default_cannot_be_left_out(spark, tables):
         tables.append(BY_DAY, frame(spark, "id bigint, dya string", [(1, "011224")]))
 
 
-def test_a_rewrite_replaces_only_the_files_that_hold_a_chosen_row(spark, tables):
-    before = set(tables.replace(ITEM, spark.range(8, numPartitions=4)).inputFiles())
-    for gone in (0, 7, 6):
+@pytest.mark.usefixtures("narrow_ranges")
+def test_a_rewrite_replaces_only_the_key_ranges_that_it_touches(spark, tables):
+    ranged = replace(ITEM, range_by="id")
+    before = set(tables.replace(ranged, spark.range(-2048, 2048)).inputFiles())
+    for gone in (-2048, 2047, 2046, 9999):
         chosen = F.col("id") == gone
-        tables.rewrite("item", methodcaller("where", chosen), methodcaller("where", ~chosen))
+        tables.rewrite("item", tables["item"].where(chosen), methodcaller("where", ~chosen))
         tables.publish()
-    items = reopened(tables)["item"].select("id", "_metadata.file_name")
-    untouched = [row.id for row in items.collect() if any(row.file_name in path for path in before)]
-    assert (sorted(untouched), items.count()) == ([2, 3, 4, 5], 5)
+    items = reopened(tables)["item"]
+    untouched = spark.read.parquet(*map(unquote, before & set(items.inputFiles())))
+    assert tuples(untouched, "id") == [(n,) for n in range(-1536, 1536)]
+    assert (items.columns, items.count()) == (ITEM.schema.names, 4093)
+    assert sum("key_range=" in folder for folder in tables.unused_folders()) == 2
+
+
+def test_ranges_are_as_wide_as_sparse_keys_need_and_compacting_fits_them_anew(spark, tables):
+    def folders():
+        return len({file.rpartition("/")[0] for file in tables["item"].inputFiles()})
+
+    tables.replace(replace(ITEM, range_by="id"), spark.range(1))
+    tables.append(ITEM, spark.range(20).select(F.xxhash64("id").alias("id")))
+    assert folders() > 10
+    tables.compact("item")
+    assert (folders(), tables["item"].count()) == (2, 21)
+
+
+def test_a_rewrite_finds_partitions_with_odd_values(spark, tables):
+    rows = list(enumerate([None, "a=b/c:%41", "plain"]))
+    tables.replace(BY_DAY, frame(spark, BY_DAY.columns, rows))
+    tables.rewrite("by_day", tables["by_day"].where("id < 2"), methodcaller("limit", 0))
+    assert tuples(tables["by_day"]) == rows[2:]
 
 
 def test_a_missing_required_value_fails_the_write(spark, tables):

@@ -4,15 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import ConstraintError
-from tablewright.plans.orders.model import read_order_book
+from tablewright.plans.edits import delete_rows, update_rows
+from tablewright.plans.orders.model import OrderBook, read_order_book
 from tablewright.plans.totals import duckdb_sql, queries
-from tablewright.plans.totals.edits import delete_rows, update_rows
-from tablewright.plans.totals.lines import LINE_FIELDS, LINE_STATE, LINES, live_lines
+from tablewright.plans.totals.lines import LINE_FIELDS, LINES, live_lines
 from tablewright.plans.totals.maintenance import (
     FEEDS,
     apply_changes,
-    apply_order_changes,
-    apply_price_changes,
+    apply_feeds,
     backfill_totals,
     insert_lines,
 )
@@ -36,6 +35,7 @@ EXPECTED = {
     queries.employee_totals_after_price_change: duckdb_sql.TOTALS_THROUGH_THREE_FEEDS,
     queries.order_lines_merge: duckdb_sql.LIVE_LINES,
     queries.employee_total_history: duckdb_sql.TOTAL_HISTORY,
+    queries.line_prices_as_of: duckdb_sql.LINES_AT_THEIR_PRICES,
     queries.update_lines_where: duckdb_sql.UPDATED_LINES,
     queries.delete_lines_where: duckdb_sql.REMAINING_LINES,
 }
@@ -52,6 +52,52 @@ def test_history_is_the_same_when_employees_and_lines_span_slices(spark, awkward
     assert_matches_sql(history, duckdb_sql.TOTAL_HISTORY, awkward)
 
 
+def send(tables, feed, *changes):
+    apply_feeds(tables, {feed: input_frame(tables.spark, feed, changes)})
+
+
+def small_book(spark, prices, sellers, lines):
+    return OrderBook(*[None] * len(OrderBook._fields))._replace(
+        employees=frame(spark, "employee_id long", [(3,), (4,)]),
+        products=frame(spark, "product_id long, price decimal(10,2)", prices.items()),
+        orders=frame(spark, "order_id long, employee_id long", sellers.items()),
+        lines=frame(
+            spark,
+            "line_id long, order_id long, product_id long, quantity int, employee_id long",
+            [(line_id, *line, sellers.get(line[0])) for line_id, line in lines.items()],
+        ),
+    )
+
+
+def test_all_three_feeds_continue_from_a_backfill(spark, tmp_path):
+    prices, sellers = {1: Decimal(10), 2: Decimal("0.5"), 3: None}, {1: 3, 2: 4, 3: None}
+    lines = {n: (n % 4 + 1, n // 4 + 1, n + 1) for n in range(16)}
+    tables = backfill_totals(small_book(spark, prices, sellers, lines), str(tmp_path))
+    steps = [
+        ("order_header_changes", sellers, 1, 4),
+        ("product_price_changes", prices, 2, Decimal(7)),
+        ("order_line_changes", lines, 0, (2, 2, 50)),
+        ("order_header_changes", sellers, 4, 3),
+        ("product_price_changes", prices, 4, Decimal(1)),
+        ("order_header_changes", sellers, 2, None),
+        ("product_price_changes", prices, 1, "delete"),
+    ]
+    for feed, state, key, value in steps:
+        op, state[key] = "update", value
+        if value == "delete":
+            op, value = state.pop(key), None
+        fields = [None, (value[0], None, *value[1:], None)] if state is lines else [value]
+        line_files = tables[LINES.name].inputFiles()
+        send(tables, feed, (1, op, key, None, *fields))
+        worths = {3: [], 4: [], None: []}
+        for order, product, quantity in lines.values():
+            if order in sellers and product in prices:
+                worths[sellers[order]].append(quantity * (prices[product] or 0))
+        expected = [(who, sum(worths[who]), len(worths[who])) for who in (3, 4)]
+        assert tuples(tables["employee_total"]) == expected
+        assert (tables[LINES.name].inputFiles() == line_files) == (state is not lines)
+
+
 def test_totals_follow_a_line_through_its_life(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
 
@@ -65,8 +111,8 @@ def test_totals_follow_a_line_through_its_life(spark, tmp_path):
     assert totals_after(2, "update", employee=7, quantity=2) == [(7, 20, 1)]
     assert totals_after(3, "update", employee=8, quantity=2) == [(7, 0, 0), (8, 20, 1)]
     assert totals_after(5, "delete") == [(7, 0, 0), (8, 0, 0)]
-    LINES.compact(tables)
-    assert tables[LINE_STATE.name].count() == 1
+    tables.compact(LINES.name)
+    assert tables[LINES.name].count() == 1
     assert totals_after(4, "update", employee=8, quantity=9) == [(7, 0, 0), (8, 0, 0)]
 
 
@@ -76,9 +122,9 @@ def test_bare_line_changes_take_their_orders_employee_and_their_products_price(s
     rows = [(1, "insert", 1, (10, 5, 2)), (2, "insert", 2, (11, 5, 1)), (3, "delete", 2, None)]
     tables, start = TableSet(spark, str(tmp_path)), {"change_id": 0, "op": "snapshot"}
     orders = [{**start, "order_id": order, "employee_id": order - 3} for order in (10, 11)]
-    apply_order_changes(tables, input_frame(spark, "order_header_changes", orders))
+    send(tables, "order_header_changes", *orders)
     products = [{**start, "product_id": 5, "price": Decimal("1.25")}]
-    apply_price_changes(tables, input_frame(spark, "product_price_changes", products))
+    send(tables, "product_price_changes", *products)
     apply_changes(tables, frame(spark, schema, [*rows, (4, "insert", 3, (404, 5, 1))]))
     assert tuples(tables["employee_total"]) == [(7, Decimal("2.50"), 1), (8, 0, 0)]
     assert tuples(live_lines(tables), "line_id", "employee_id") == [(1, 7), (3, None)]
@@ -107,21 +153,22 @@ def test_a_backfill_keeps_other_columns_and_replaces_a_stale_total(spark, awkwar
 def test_three_feeds_in_any_order_and_repeated_equal_a_recomputation(spark, awkward, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     for name in [*FEEDS, "product_price_changes", "order_header_changes"]:
-        FEEDS[name](tables, read_input(spark, awkward, name))
+        apply_feeds(tables, {name: read_input(spark, awkward, name)})
     final = f"""SELECT employee_id, total_sold, live_lines
         FROM ({duckdb_sql.TOTALS_THROUGH_THREE_FEEDS}) WHERE live_lines > 0"""
     assert_matches_sql(tables["employee_total"].where("live_lines > 0"), final, awkward)
     assert not tables["employee_total"].where("total_sold <> 0").isEmpty()
 
 
-def test_backfill_feed_and_edits_move_one_total(spark, awkward, tmp_path):
-    tables = backfill_totals(read_order_book(spark, awkward), str(tmp_path))
+def test_backfill_feed_and_edits_move_one_total(spark, tmp_path):
+    book = small_book(spark, {5: Decimal(10)}, {6: 3, 7: 4}, {8: (6, 5, 9), 9: (7, 5, 1)})
+    tables = backfill_totals(book, str(tmp_path))
 
     def total():
         return tables["employee_total"].where("employee_id = 3").first().total_sold
 
     def feed(change_id, quantity):
-        line = {"employee_id": 3, "quantity": quantity, "price": Decimal(10)}
+        line = {"order_id": 6, "product_id": 5, "quantity": quantity}
         change = {"change_id": change_id, "op": "update", "line_id": 1, "new_row": line}
         apply_changes(tables, input_frame(spark, "order_line_changes", [change]))
 
@@ -129,20 +176,22 @@ def test_backfill_feed_and_edits_move_one_total(spark, awkward, tmp_path):
     feed(1, quantity=1)
     feed(2, quantity=2)
     assert total() == start + 20
-    update_rows(tables, LINE_STATE.name, ours, {"quantity": F.lit(5)})
+    update_rows(tables, LINES.name, ours, {"quantity": F.lit(5)})
     assert total() == start + 50
-    delete_rows(tables, LINE_STATE.name, ours & (F.col("quantity") == 2))
+    delete_rows(tables, LINES.name, ours & (F.col("quantity") == 2))
     assert total() == start + 50
-    remaining = delete_rows(tables, LINE_STATE.name, ours & (F.col("quantity") == 5))
+    remaining = delete_rows(tables, LINES.name, ours & (F.col("quantity") == 5))
     feed(2, quantity=2)
     assert total() == start and remaining.where(ours).isEmpty()
     feed(3, quantity=4)
     assert total() == start + 40
+    assert tuples(delete_rows(tables, LINES.name, F.col("employee_id") == 3), "line_id") == [(9,)]
+    assert total() == 0
     with pytest.raises(ValueError, match="apart from the lines"):
         update_rows(tables, "employee_total", F.lit(True), {"total_sold": F.lit(0)})
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("as_if_large", "narrow_ranges")
 def test_a_small_batch_or_edit_costs_a_fraction_of_the_table(spark, tmp_path):
     def changes(ids, change_id):
         line = "named_struct('order_id', id, 'employee_id', id % 4000, 'product_id', id,"
@@ -152,7 +201,7 @@ def test_a_small_batch_or_edit_costs_a_fraction_of_the_table(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     apply_changes(tables, changes(spark.range(40_000), 1))
     items = spark.range(40_000, numPartitions=40)
-    tables.replace(TableSpec("item", "id bigint", key=["id"]), items)
+    tables.replace(TableSpec("item", "id bigint", key=["id"], range_by="id"), items)
     with work_done(spark) as work:
         apply_changes(tables, changes(spark.range(7, 9), 2))
         insert_lines(tables, changes(spark.range(1), 3).select("new_row.*")[[*LINE_FIELDS]])
