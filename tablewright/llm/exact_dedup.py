@@ -6,8 +6,9 @@ overfill is split in two, and the directory doubles when a bucket has a single s
 bucket, a range of keys, then has one owner task. It chains the texts of one key and tells them
 apart by their bytes. Buckets that get nothing keep their file.
 
-Files are never changed. A version of the index is a table of its buckets that is written last, so
-a stopped job leaves the previous version intact.
+Files are never changed. A version of the index is a table of its buckets that is written last, so a
+stopped job leaves the previous version intact. That table stays distributed: tasks plan the splits
+of one region of the directory each, and only the buckets' depths are gathered, to route the texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,13 +31,17 @@ from tablewright.llm.texts import blocks, texts_of
 from tablewright.operators.lookups import Lookup, look_up
 from tablewright.sources.filesystem import create_text, last_name_matching, read_text
 from tablewright.sources.scratch import scratch_path
-from tablewright.sources.tasks import Batches, in_tasks
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 KEY_BITS = 62
 
 # The directory takes one byte per slot, so this bounds its broadcast by 16 MB.
 MAX_DEPTH = 24
 
+# A task plans the splits of up to 2 to the power of so many slots.
+REGION_BITS = 12
+
+_BUCKETS_PER_TASK = 4
 _ENTRY_OVERHEAD = 200
 _COMBINED_BYTES = 16 << 20
 _BUCKETS = "first_key long, depth int, size long, file string"
@@ -129,20 +134,20 @@ class TextIndex:
     keys: TextKeys = TextKeys()
     bucket_bytes: int = 8 << 20
 
-    def buckets(self) -> pa.Table:
-        """The least key, depth, size and file of each bucket: at most ``2 ** MAX_DEPTH`` rows."""
+    def buckets(self) -> DataFrame:
+        """The least key, depth, size and file of each bucket."""
         if version := self._version():
             table = read_text(self.spark, f"{self.folder}/version-{version:08d}.txt")
-            listed = self.spark.read.schema(_BUCKETS).parquet(f"{self.folder}/{table}")
-            return listed.toArrow().sort_by("first_key")
-        depth, no_file = pa.array([0], pa.int32()), pa.nulls(1, pa.string())
-        return pa.table({"first_key": [0], "depth": depth, "size": [0], "file": no_file})
+            return self.spark.read.schema(_BUCKETS).parquet(f"{self.folder}/{table}")
+        return self.spark.sql("SELECT 0L first_key, 0 depth, 0L size, string(NULL) file")
 
-    def entries(self) -> DataFrame:
+    def entries(self, with_text: bool = True) -> DataFrame:
         """Each distinct ``text`` with its ``key``, ``keep_id``, ``group_size`` and ``digest``."""
-        names = self.buckets()["file"].drop_null().to_pylist()
-        reader = self.spark.read.schema(f"{_ENTRIES}, digest binary")
-        return reader.parquet(*(f"{self.folder}/buckets/{name}" for name in names))
+        fields = [*_ENTRIES.split(", "), "digest binary"]
+        fields = [field for field in fields if with_text or not field.startswith("text")]
+        names = self.buckets().select("file").dropna()
+        read = partial(_read_buckets, files=self._files(), columns=[f.split()[0] for f in fields])
+        return stage(in_tasks(names.repartition(self._tasks(names)), read, ", ".join(fields)))
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Add documents, and return each one's group among all that were ever added.
@@ -157,51 +162,56 @@ class TextIndex:
             _combine, keys=self.keys, directory=self.spark.sparkContext.broadcast(directory)
         )
         self._publish(in_tasks(texts, combine, f"{_ENTRIES}, first_key long"), buckets)
-        groups = Lookup(self.entries().drop("text"), ["key", "digest"], "inner")
+        groups = Lookup(self.entries(with_text=False), ["key", "digest"], "inner")
         return look_up(added, groups).select("doc_id", "keep_id", "group_size", "digest")
 
     def _version(self) -> int:
         name = last_name_matching(self.spark, f"{self.folder}/version-*.txt")
         return int(name.removeprefix("version-").removesuffix(".txt")) if name else 0
 
+    def _files(self) -> SharedFolder:
+        return SharedFolder.at(self.spark, f"{self.folder}/buckets")
+
+    def _tasks(self, buckets: DataFrame) -> int:
+        return task_count(self.spark, buckets.count(), _BUCKETS_PER_TASK)
+
     def _make_room(self, added: DataFrame) -> tuple[Directory, DataFrame]:
         """The next directory, and its buckets with the files they come from."""
         before = self.buckets()
-        old_keys, old_depths, old_sizes = (before[name].to_numpy() for name in range(3))
-        directory = Directory(old_depths)
-        total = int(old_sizes.sum()) + (added.agg(F.sum("size")).first()[0] or 0)
-        finest = min(MAX_DEPTH, max(directory.depth, (total // self.bucket_bytes).bit_length() + 2))
-        histogram = (
+        both = before.unionByName(added.select("size"), allowMissingColumns=True)
+        total, depth = both.agg(F.sum("size"), F.max("depth")).first()
+        finest = min(MAX_DEPTH, max(depth, (total // self.bucket_bytes).bit_length() + 2))
+        arriving = (
             added.dropDuplicates(["key", "size"])
-            .groupBy(F.shiftright("key", KEY_BITS - finest))
-            .agg(F.sum("size"))
-            .toArrow()
+            .groupBy(F.shiftright("key", KEY_BITS - finest).alias("slot"))
+            .agg(F.sum("size").alias("arriving"))
         )
-        arriving = np.zeros(1 << finest, np.int64)
-        arriving[histogram[0].to_numpy()] = histogram[1].to_numpy()
-        spans = 1 << (finest - old_depths)
-        directory.split_overfull(arriving + np.repeat(old_sizes // spans, spans), self.bucket_bytes)
-
-        keys, depths = directory.buckets()
-        parents = np.searchsorted(old_keys, keys, "right") - 1
-        gains = np.add.reduceat(arriving, keys >> (KEY_BITS - finest)) > 0
-        buckets = {
-            "first_key": keys,
-            "depth": depths,
-            "size": old_sizes[parents],
-            "file": before["file"].take(parents),
-            "changes": gains | (depths > old_depths[parents]),
-        }
-        return directory, self.spark.createDataFrame(pa.table(buckets))
+        first_slot, capacity = F.shiftright("first_key", KEY_BITS - finest), self.bucket_bytes
+        spanned = F.sequence(first_slot, first_slot + F.expr(f"(1 << ({finest} - depth)) - 1"))
+
+        def split(region: pa.Table) -> pa.Table:
+            return _split_region(region.sort_by("slot"), finest, capacity)
+
+        buckets = stage(
+            before.withColumn("slot", F.explode(spanned))
+            .join(arriving, "slot", "left")
+            .groupBy(F.shiftright("slot", REGION_BITS))
+            .applyInArrow(split, f"{_BUCKETS}, changes boolean")
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("first_key", "depth")))["depth"]
+        regions = buckets.groupBy(F.shiftright(first_slot, REGION_BITS).alias("region"))
+        depths = regions.agg(in_order.cast("array<byte>")).toArrow().sort_by("region")[1]
+        return Directory(depths.combine_chunks().flatten().to_numpy().astype(np.int32)), buckets
 
     def _publish(self, entries: DataFrame, buckets: DataFrame) -> None:
-        files = SharedFolder.at(self.spark, f"{self.folder}/buckets")
+        files, changing = self._files(), buckets.where("changes")
 
         def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _rewrite_bucket(batches, files)
 
         rewritten = (
-            entries.unionByName(buckets.where("changes"), allowMissingColumns=True)
+            entries.unionByName(changing, allowMissingColumns=True)
+            .repartition(self._tasks(changing), "first_key")
             .groupBy("first_key")
             .applyInArrow(own, _BUCKETS)
         )
@@ -235,6 +245,33 @@ def _describe(batches: Batches, keys: TextKeys) -> Batches:
         )
 
 
+def _split_region(slots: pa.Table, finest: int, capacity: int) -> pa.Table:
+    """The next buckets of a power of two of neighbouring slots, each given with its old bucket."""
+    bits = len(slots).bit_length() - 1
+    old_depths, old_sizes = slots["depth"].to_numpy(), slots["size"].to_numpy()
+    arriving = slots["arriving"].fill_null(0).to_numpy()
+    inner_depths = np.maximum(old_depths - (finest - bits), 0)
+    directory = Directory(inner_depths[arrays.group_offsets(slots["first_key"].to_numpy())[:-1]])
+    directory.split_overfull(arriving + (old_sizes >> (finest - old_depths)), capacity)
+    keys, depths = directory.buckets()
+    firsts, depths = keys >> (KEY_BITS - bits), depths + (finest - bits)
+    return pa.table(
+        {
+            "first_key": slots["slot"].to_numpy()[firsts] << (KEY_BITS - finest),
+            "depth": depths,
+            "size": old_sizes[firsts],
+            "file": slots["file"].take(firsts),
+            "changes": (np.add.reduceat(arriving, firsts) > 0) | (depths > old_depths[firsts]),
+        }
+    )
+
+
+def _read_buckets(batches: Batches, files: SharedFolder, columns: list[str]) -> Batches:
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        with files.open(name) as stream:
+            yield from pq.ParquetFile(stream).iter_batches(columns=columns, use_threads=False)
+
+
 def _combine(batches: Batches, keys: TextKeys, directory: Broadcast) -> Batches:
     """Merge a task's copies before the shuffle, so that a common text reaches its owner rarely."""
 

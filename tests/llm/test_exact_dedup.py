@@ -1,7 +1,9 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from tablewright.llm import exact_dedup
 from tablewright.llm.exact_dedup import KEY_BITS, Directory, TextIndex, TextKeys, exact_groups
 from tests.llm.corpus import documents, lowered, texts_frame
 from tests.support import tuples
@@ -31,20 +33,24 @@ def test_texts_whose_keys_collide_are_told_apart(spark, tmp_path, as_if_large):
     assert index.entries().select("key").distinct().count() == 8
 
 
-def test_a_later_delivery_finds_earlier_copies_and_rewrites_only_its_buckets(spark, tmp_path):
+@pytest.mark.parametrize("region_bits", [exact_dedup.REGION_BITS, 4])
+def test_a_later_delivery_finds_earlier_copies_and_rewrites_only_its_buckets(
+    spark, tmp_path, monkeypatch, region_bits
+):
     def add(rows):
         return tuples(index.add(texts_frame(spark, rows)), *GROUP)
 
+    monkeypatch.setattr(exact_dedup, "REGION_BITS", region_bits)
     index = TextIndex(spark, str(tmp_path), bucket_bytes=8_000)
     first, second = documents()[::3], documents()[1::3] + documents()[2::3]
     assert add(first) == brute_force(first)
-    few = len(index.buckets())
+    few = index.buckets().count()
     later_ids = {row[0] for row in second}
     assert add(second) == [row for row in brute_force(documents()) if row[0] in later_ids]
-    files = set(index.buckets()["file"].to_pylist())
+    files = set(tuples(index.buckets(), "file"))
     assert len(files) > few
     assert add([(1000, "One")]) == [(1000, 1000, 3)]
-    assert len(files & set(index.buckets()["file"].to_pylist())) > len(files) // 2
+    assert len(files & set(tuples(index.buckets(), "file"))) > len(files) // 2
 
 
 def test_repeated_rows_count_and_rows_without_an_id_do_not(spark):

@@ -1,8 +1,9 @@
 import pytest
 
 from tablewright.llm import duckdb_sql, queries
+from tablewright.sources import scratch
 from tests.llm.corpus import write_tables
-from tests.support import assert_matches_sql, name_of
+from tests.support import assert_matches_sql, name_of, tuples
 
 EXPECTED = {
     queries.repeated_passages: duckdb_sql.WITHOUT_REPEATED_PASSAGES,
@@ -36,3 +37,16 @@ def empty_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("query", [*EXPECTED, *WITHOUT_SQL], ids=name_of)
 def test_empty_tables_give_an_empty_result(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.exact_duplicates, queries.benchmark_overlap, queries.token_round_trip],
+    ids=name_of,
+)
+def test_files_that_tasks_open_may_lie_behind_a_mount_table(
+    spark, odd_texts, mounted, monkeypatch, query
+):
+    expected = tuples(query(spark, odd_texts))
+    monkeypatch.setattr(scratch, "_own_folders", dict.fromkeys(scratch._own_folders, mounted))
+    assert tuples(query(spark, odd_texts)) == expected
