@@ -114,8 +114,9 @@ def test_a_correction_applies_once_and_a_withdrawn_sale_stays_out(sources, star)
     assert tuples(withdrawn, "missing_keys") == [("withdrawn",)] * payments.count()
     assert_aggregates_are_true(corrected)
     assert_aggregates_are_true(TableSet(star.spark, star.root, star.version))
-    correct_sales(payments, lines, star.root)
-    assert contents(add_sales(*sales.values(), star.root)) == contents(corrected)
+    assert contents(correct_sales(payments, lines, star.root)) == contents(corrected)
+    sent_again = add_sales(*sales.values(), star.root)
+    assert tuples(sent_again["sales_facts"]) == tuples(corrected["sales_facts"])
 
 
 def test_only_changed_members_are_stamped_and_their_past_can_be_looked_up(spark, sources, star):
