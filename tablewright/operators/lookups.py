@@ -116,6 +116,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def gathered_if_small(rows: DataFrame) -> DataFrame:
+    """Rows that are few enough to broadcast in one partition, where they need no shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def measured(table: DataFrame) -> DataFrame:
     """A table that may be far smaller than Spark estimates, written out so its size is known."""
     return table if is_small(table) else materialize(table)

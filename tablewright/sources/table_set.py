@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import quoted
+from tablewright.operators.lookups import is_small
 from tablewright.sources import filesystem
 from tablewright.sources.table_spec import KEY_RANGE, TableSpec
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_FORMAT = 2
 _WRITE_ID = "write_id"
 
 # Spark's name for the partition of null and of empty text.
@@ -54,6 +56,8 @@ class TableSet(Mapping[str, DataFrame]):
         self.clear()
         if self.version:
             listing = json.loads(filesystem.read_text(spark, self._version_file(self.version)))
+            if listing.get("format") != _FORMAT:
+                raise ValueError(f"{root} has an older format. Load its tables into a new folder.")
             self.specs = {spec["name"]: TableSpec(**spec) for spec in listing["tables"]}
             self.counters = listing["counters"]
             self._folders = listing["folders"]
@@ -149,6 +153,7 @@ class TableSet(Mapping[str, DataFrame]):
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
         listing = {
+            "format": _FORMAT,
             "tables": [asdict(self.specs[name]) for name in self],
             "folders": self._folders,
             "counters": self.counters,
@@ -199,7 +204,7 @@ class TableSet(Mapping[str, DataFrame]):
             spec = spec.fitted_to(rows) if spec.range_bits is None else spec
             rows = rows.withColumn(KEY_RANGE, spec.partition())
             if not in_order:
-                together = rows.hint("rebalance", KEY_RANGE)
+                together = rows.coalesce(1) if is_small(rows) else rows.hint("rebalance", KEY_RANGE)
                 rows = together.sortWithinPartitions(KEY_RANGE, spec.range_by)
         elif spec.sort_by:
             rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)

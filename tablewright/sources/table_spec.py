@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.text import quoted
+from tablewright.operators.lookups import gathered_if_small
 
 KEY_RANGE = "key_range"
 ROWS_PER_RANGE = 1 << 22
@@ -57,7 +58,8 @@ class TableSpec:
     def fitted_to(self, rows: DataFrame) -> "TableSpec":
         """With ranges that hold about ``ROWS_PER_RANGE`` rows whose keys are spread like these."""
         key = F.col(self.range_by)
-        least, most, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        figures = gathered_if_small(rows.select(key)).agg(F.min(key), F.max(key), F.count(key))
+        least, most, count = figures.first()
         spread = (most - least) // (count // ROWS_PER_RANGE + 1) if count else 0
         return replace(self, range_bits=min(max(spread, ROWS_PER_RANGE - 1).bit_length(), 63))
 
