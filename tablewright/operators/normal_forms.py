@@ -93,7 +93,11 @@ def with_broken_dependencies(
     def disputed(rule: Dependency) -> Lookup:
         stated = F.struct(*map(quoted, rule.dependents))
         first = F.min(F.struct(quoted(order), stated.alias("stated")))["stated"]
-        values = rows.groupBy(*map(quoted, rule.determinant)).agg(
+        key = list(map(quoted, rule.determinant))
+        # A determinant that never repeats is found out without shuffling its dependents.
+        unique = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").isEmpty()
+        examined = rows.limit(0) if unique else rows
+        values = examined.groupBy(key).agg(
             first.alias(f"_{rule.name}"), (F.min(stated) != F.max(stated)).alias("_disputed")
         )
         right = materialize(values.where("_disputed").drop("_disputed"))

@@ -329,7 +329,8 @@ GROUP BY 1, 2, 3, 4, 5, 6, 7, 10"""
 SPELLING_GROUPS = f"""
 WITH RECURSIVE spellings AS (
     SELECT *, count(*) AS occurrences,
-           translate(trim(spelling, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS form
+           translate(trim(spelling, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS form,
+           form[:length(form) // 2] AS head, form[length(form) // 2 + 1:] AS tail
     FROM (
         SELECT 'country' AS lookup_name, country AS spelling FROM film_customers
         UNION ALL SELECT 'country', country FROM music_customers
@@ -341,11 +342,11 @@ WITH RECURSIVE spellings AS (
 ), close AS MATERIALIZED (
     SELECT lookup_name, a.spelling AS one, b.spelling AS other
     FROM spellings a JOIN spellings b USING (lookup_name)
-    WHERE abs(length(a.form) - length(b.form)) <= 1 AND levenshtein(a.form, b.form) <= 4
-      AND list_bool_or([
-          a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:])
-                                       OR a.form[i + 1:] = b.form[i + 2:])
-          FOR i IN range(length(a.form) + 1)])
+    WHERE CASE WHEN abs(length(a.form) - length(b.form)) <= 1
+                AND (starts_with(b.form, a.head) OR ends_with(b.form, a.tail)) THEN list_bool_or([
+        a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:])
+                                     OR a.form[i + 1:] = b.form[i + 2:])
+        FOR i IN range(length(a.form) + 1)]) END
 ), reached AS (
     FROM close UNION
     SELECT r.lookup_name, r.one, c.other
