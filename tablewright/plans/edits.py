@@ -116,14 +116,14 @@ def _edit(
             with scratch_scope(tables.spark):
                 values = materialize(touched.select(*key).distinct())
                 _require_key_values(tables, edited, parent, values)
+    if name in _STAMPED:
+        supersede(tables, name, matches, at)
     numbered = len(spec.key) == 1 and isinstance(spec.schema[spec.key[0]].dataType, IntegralType)
     if numbered and not spec.layout:
         tables.replace(replace(spec, range_by=spec.key[0]), edited[name])
     else:
         tables.rewrite(name, matches, change)
-    if name in _STAMPED:
-        supersede(tables, name, matches, at)
-    elif name == SALES_FACTS.name:
+    if name == SALES_FACTS.name:
         derived.count_again(tables, touched)
     elif name == DIM_TIME.name:
         tables.drop(WIDE_SALES)

@@ -3,11 +3,11 @@
 from tablewright.plans.orders.duckdb_sql import EMPLOYEE_SALES
 
 
-def _live_lines(condition: str) -> str:
+def _live_lines(condition: str, newest_first: str = "change_id DESC") -> str:
     return f"""(
     SELECT line_id, new_row.*, change_id AS last_change_id
     FROM (SELECT * FROM order_line_changes WHERE {condition}
-          QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY change_id DESC) = 1)
+          QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY {newest_first}) = 1)
     WHERE op <> 'delete' AND new_row IS NOT NULL)"""
 
 
@@ -58,17 +58,17 @@ SELECT s_suppkey AS employee_id, s_name AS employee_name,
 FROM supplier"""
 
 
-def _joined_totals(changed_feeds: int) -> str:
+def _joined_totals(changed_feeds: int, newest_first: str = "change_id DESC") -> str:
     """The totals with all rows of the first feeds, and the snapshots of the others."""
     lines, products, orders = ["true"] * changed_feeds + ["op = 'snapshot'"] * (3 - changed_feeds)
 
     def live(feed: str, key: str, condition: str) -> str:
         return f"""(FROM {feed} WHERE {condition} QUALIFY op <> 'delete'
-            AND row_number() OVER (PARTITION BY {key} ORDER BY change_id DESC) = 1)"""
+            AND row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) = 1)"""
 
     return f"""(
     SELECT o.employee_id, sum(quantity * CAST(p.price AS DECIMAL(24,2))) AS total, count(*) AS lines
-    FROM {_live_lines(lines)} l
+    FROM {_live_lines(lines, newest_first)} l
     JOIN {live("product_price_changes", "product_id", products)} p USING (product_id)
     JOIN {live("order_header_changes", "order_id", orders)} o USING (order_id) GROUP BY 1)"""
 
@@ -86,6 +86,13 @@ LEFT JOIN {_joined_totals(3)} d USING (employee_id)"""
 TOTALS_AFTER_THREE_FEEDS = f"""
 SELECT employee_id, total_sold, live_lines FROM ({TOTALS_THROUGH_THREE_FEEDS})"""
 
+TOTALS_FED_AFTER_BACKFILL = f"""
+SELECT employee_id, coalesce(a.total, 0) AS total_before, coalesce(b.total, 0) AS total_sold,
+       coalesce(b.lines, 0) AS live_lines
+FROM (SELECT DISTINCT employee_id FROM order_header_changes WHERE employee_id IS NOT NULL)
+LEFT JOIN {_joined_totals(0)} a USING (employee_id)
+LEFT JOIN {_joined_totals(3, "op = 'snapshot', change_id DESC")} b USING (employee_id)"""
+
 LINES_AT_THEIR_PRICES = """
 WITH states AS (
     SELECT product_id, changed_at, op <> 'delete' AS listed, if(listed, price, NULL) AS price

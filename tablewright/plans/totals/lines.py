@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.lookups import Lookup, is_small, look_up, rows_with_keys
-from tablewright.plans.totals.fed_tables import BEFORE_ANY_CHANGE, FedTable
+from tablewright.plans.totals.fed_tables import FedTable
 from tablewright.sources.scratch import scratch_scope
 from tablewright.sources.table_set import TableSet
 
@@ -17,8 +17,8 @@ LINES = FedTable.of(
     "line_id",
     "order_id bigint, employee_id bigint, product_id bigint, quantity int, price decimal(10,2)",
 )
-PRODUCTS = FedTable.of("product_state", "product_id", "price decimal(12,2)")
-ORDERS = FedTable.of("order_state", "order_id", "employee_id bigint")
+PRODUCTS = FedTable.of("product_state", "product_id", "price decimal(12,2), stated boolean")
+ORDERS = FedTable.of("order_state", "order_id", "employee_id bigint, stated boolean")
 
 # The column that each parent gives to its lines.
 GIVES = {PRODUCTS: "price", ORDERS: "employee_id"}
@@ -49,15 +49,15 @@ def states_after(table: FedTable, changes: DataFrame) -> DataFrame:
         lacking = {name: F.lit(None).cast("int") for name in LINE_FIELDS if name not in sent}
         states = changes.select(state_after_change([name for name in LINE_FIELDS if name in sent]))
         return states.withColumns(lacking)
-    live = (F.col("op") != "delete").alias("live")
-    return changes.select(table.key, GIVES[table], F.col("change_id").alias("last_change_id"), live)
+    state = ["true AS stated", "change_id AS last_change_id", "op <> 'delete' AS live"]
+    return changes.selectExpr(table.key, GIVES[table], *state)
 
 
 def with_employee_and_price(tables: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
     """Give lines their product's price and their order's employee, where those tables are kept.
 
-    A line is ``counted`` only while its parents in those tables are live. A parent that has had no
-    value since the backfill leaves the line its own.
+    A line is ``counted`` only while its parents in those tables are live. A parent whose value has
+    never been stated leaves the line its own.
     """
     lookups, values, counted = [], {}, F.lit(True)
     for parent, name in GIVES.items():
@@ -65,11 +65,10 @@ def with_employee_and_price(tables: Mapping[str, DataFrame], lines: DataFrame) -
             continue
         live = tables[parent.name].where("live")
         near = live if is_small(live) else rows_with_keys(live, lines, parent.key)
-        fed = (F.col("last_change_id") > BEFORE_ANY_CHANGE).alias("fed")
-        state = near.select(parent.key, F.struct(name, fed).alias(parent.name))
+        state = near.select(parent.key, F.struct(name, "stated").alias(parent.name))
         lookups.append(Lookup(state, [parent.key]))
         found = F.col(parent.name)
-        values[name] = F.coalesce(found[name], F.when(~found["fed"], F.col(name)))
+        values[name] = F.when(~found["stated"], F.col(name)).otherwise(found[name])
         counted &= found.isNotNull()
     joined = look_up(lines, *lookups).withColumns({**values, "counted": counted})
     return joined.select(*lines.columns, "counted")
@@ -93,6 +92,7 @@ def live_lines(tables: TableSet) -> DataFrame:
 def lines_where(tables: TableSet, condition: Column) -> DataFrame:
     """The live lines that match. Parents are looked up only if the condition may need them."""
     lines = tables.read_or_empty(LINES.spec).where("live")
-    if any(name in str(condition).lower() for name in GIVES.values()):
-        lines = with_employee_and_price(tables, lines).drop("counted")
-    return lines.where(condition)
+    if not any(name in str(condition).lower() for name in GIVES.values()):
+        return lines.where(condition)
+    current = with_employee_and_price(tables, lines.select("*", F.struct("*").alias("_stored")))
+    return current.where(condition).select("_stored.*")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
-from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.lookups import Lookup, gathered_if_small, look_up
 from tablewright.operators.mutations import update_where
 from tablewright.operators.reshape import stack
 from tablewright.plans.orders.model import OrderBook
@@ -64,8 +64,10 @@ def backfill_totals(book: OrderBook, target: str) -> TableSet:
     tables = TableSet(book.lines.sparkSession, target)
     tables.clear()
     lines = _as_new_lines(book.lines.withColumn("quantity", in_hundredths("quantity")), below=0)
-    products = as_found(book.products.withColumn("price", in_hundredths("price")))
-    orders = as_found(_with_all_fields(book.orders, ORDERS))
+    products = book.products.withColumns({"price": in_hundredths("price"), "stated": F.lit(True)})
+    # In some books, each line of an order has an employee of its own.
+    assigned = F.lit("employee_id" in book.orders.columns)
+    orders = _with_all_fields(book.orders, ORDERS).withColumn("stated", assigned)
     employees = book.employees.drop("total_sold", "live_lines")
     sold = _per_employee([_worth(priced_lines(book).withColumn("sign", F.lit(1)))])
     filled = employees.join(sold, "employee_id", "left").select(
@@ -78,8 +80,8 @@ def backfill_totals(book: OrderBook, target: str) -> TableSet:
         tables.spark,
         lambda: tables.replace(EMPLOYEE_TOTAL.with_columns_of(filled).fitted_to(employees), filled),
         partial(tables.replace, LINES.spec.with_columns_of(lines), lines, in_order=numbered_here),
-        partial(tables.replace, PRODUCTS.spec, products),
-        partial(tables.replace, ORDERS.spec, orders),
+        partial(tables.replace, PRODUCTS.spec, as_found(products)),
+        partial(tables.replace, ORDERS.spec, as_found(orders)),
     )
     tables.counters[_BACKFILLED] = 1
     tables.publish()
@@ -210,14 +212,18 @@ def _per_employee(entries: list[DataFrame]) -> DataFrame:
 def _move_totals(tables: TableSet, entries: list[DataFrame]) -> None:
     """Rewrite the ranges of the employee table that hold an affected employee, and no others."""
     nothing = EMPLOYEE_TOTAL.empty(tables.spark).toDF("employee_id", "gained", "lines")
-    moves = materialize(_per_employee([nothing, *entries]))
+    figures = EMPLOYEE_TOTAL.schema.names
+    moves = materialize(_per_employee([nothing, *entries]).fillna(0).toDF(*figures))
     if EMPLOYEE_TOTAL.name not in tables:
-        tables.replace(EMPLOYEE_TOTAL, moves.fillna(0).toDF(*EMPLOYEE_TOTAL.schema.names))
+        tables.replace(EMPLOYEE_TOTAL, moves)
         return
     touched = tables.partitions_of(EMPLOYEE_TOTAL.name, moves)
-    how = "left" if _BACKFILLED in tables.counters else "full"
-    moved = {
-        "total_sold": F.zeroifnull("total_sold") + F.zeroifnull("gained"),
-        "live_lines": F.zeroifnull("live_lines") + F.zeroifnull("lines"),
-    }
-    touched.replace(touched.rows.join(moves, "employee_id", how).withColumns(moved))
+    stored = touched.rows.select(*figures, F.struct("*").alias("stored"))
+    summed = (
+        gathered_if_small(stack([stored, moves]))
+        .groupBy("employee_id")
+        .agg(*(F.sum(n).alias(n) for n in figures[1:]), F.any_value("stored", True).alias("stored"))
+    )
+    listed = summed.where(present("stored")) if _BACKFILLED in tables.counters else summed
+    others = [F.col("stored")[n].alias(n) for n in touched.rows.columns if n not in figures]
+    touched.replace(listed.select(*figures, *others))

@@ -1,16 +1,27 @@
 """The jobs on changing tables, run on the inputs in a folder."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.mutations import latest_per_key
 from tablewright.plans.edits import delete_rows, update_rows
-from tablewright.plans.orders.model import read_order_book
+from tablewright.plans.orders.model import OrderBook, read_order_book
 from tablewright.plans.totals import maintenance, prices
+from tablewright.plans.totals.fed_tables import FedTable
 from tablewright.plans.totals.history import total_history
-from tablewright.plans.totals.lines import is_snapshot, lines_where, live_lines, merge_lines
+from tablewright.plans.totals.lines import (
+    is_snapshot,
+    lines_where,
+    live_lines,
+    merge_lines,
+    states_after,
+)
 from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL
 from tablewright.sources.inputs import SCHEMAS, input_path, read_input
-from tablewright.sources.scratch import scratch_path
+from tablewright.sources.scratch import materialize, scratch_path
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
 
@@ -85,6 +96,25 @@ def employee_totals_after_price_change(spark: SparkSession, folder: str) -> Data
     return totals_over_versions(tables, "total_before", "total_after_lines", "total_after_prices")
 
 
+def employee_totals_fed_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill from the tables in the feeds' snapshots, then apply all changes: both totals."""
+    feeds = {name: read_input(spark, folder, name) for name in maintenance.FEEDS}
+
+    def at_start(name: str, table: FedTable) -> DataFrame:
+        states = states_after(table, feeds[name].where(is_snapshot()))
+        latest = latest_per_key(states, table.key, "last_change_id")
+        return latest.where("live").drop("live", "last_change_id")
+
+    lines, products, orders = starmap(at_start, maintenance.FEEDS.items())
+    sold = look_up(lines.drop("employee_id", "price"), Lookup(orders, ["order_id"]))
+    employees = feeds["order_header_changes"].select("employee_id").dropna().distinct()
+    book = OrderBook(None, employees, None, products, orders, materialize(sold), None)
+    tables = maintenance.backfill_totals(book, scratch_path(spark, "totals"))
+    maintenance.apply_feeds(tables, {name: feeds[name].where(~is_snapshot()) for name in feeds})
+    tables.publish()
+    return totals_over_versions(tables, "total_before")
+
+
 def order_lines_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Start from the feed's snapshot and merge its changes: the lines that are live afterwards."""
     feed = read_input(spark, folder, "order_line_changes")
