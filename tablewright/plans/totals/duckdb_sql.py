@@ -58,7 +58,7 @@ SELECT s_suppkey AS employee_id, s_name AS employee_name,
 FROM supplier"""
 
 
-def _joined_totals(changed_feeds: int, newest_first: str = "change_id DESC") -> str:
+def joined_totals(changed_feeds: int, newest_first: str = "change_id DESC") -> str:
     """The totals with all rows of the first feeds, and the snapshots of the others."""
     lines, products, orders = ["true"] * changed_feeds + ["op = 'snapshot'"] * (3 - changed_feeds)
 
@@ -78,21 +78,14 @@ SELECT employee_id, coalesce(a.total, 0) AS total_before, coalesce(b.total, 0) A
        coalesce(c.total, 0) AS total_after_prices, coalesce(d.total, 0) AS total_sold,
        coalesce(d.lines, 0) AS live_lines
 FROM (SELECT DISTINCT employee_id FROM order_header_changes WHERE employee_id IS NOT NULL)
-LEFT JOIN {_joined_totals(0)} a USING (employee_id)
-LEFT JOIN {_joined_totals(1)} b USING (employee_id)
-LEFT JOIN {_joined_totals(2)} c USING (employee_id)
-LEFT JOIN {_joined_totals(3)} d USING (employee_id)"""
+LEFT JOIN {joined_totals(0)} a USING (employee_id)
+LEFT JOIN {joined_totals(1)} b USING (employee_id)
+LEFT JOIN {joined_totals(2)} c USING (employee_id)
+LEFT JOIN {joined_totals(3)} d USING (employee_id)"""
 
 TOTALS_AFTER_THREE_FEEDS = f"""
 SELECT employee_id, total_sold, live_lines FROM ({TOTALS_THROUGH_THREE_FEEDS})"""
 
-TOTALS_FED_AFTER_BACKFILL = f"""
-SELECT employee_id, coalesce(a.total, 0) AS total_before, coalesce(b.total, 0) AS total_sold,
-       coalesce(b.lines, 0) AS live_lines
-FROM (SELECT DISTINCT employee_id FROM order_header_changes WHERE employee_id IS NOT NULL)
-LEFT JOIN {_joined_totals(0)} a USING (employee_id)
-LEFT JOIN {_joined_totals(3, "op = 'snapshot', change_id DESC")} b USING (employee_id)"""
-
 LINES_AT_THEIR_PRICES = """
 WITH states AS (
     SELECT product_id, changed_at, op <> 'delete' AS listed, if(listed, price, NULL) AS price

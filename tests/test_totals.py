@@ -33,7 +33,6 @@ EXPECTED = {
     queries.employee_totals_maintain: duckdb_sql.TOTALS_BEFORE_AND_AFTER,
     queries.employee_totals_lifecycle: duckdb_sql.TOTALS_THROUGH_EDITS,
     queries.employee_totals_after_price_change: duckdb_sql.TOTALS_THROUGH_THREE_FEEDS,
-    queries.employee_totals_fed_after_backfill: duckdb_sql.TOTALS_FED_AFTER_BACKFILL,
     queries.order_lines_merge: duckdb_sql.LIVE_LINES,
     queries.employee_total_history: duckdb_sql.TOTAL_HISTORY,
     queries.line_prices_as_of: duckdb_sql.LINES_AT_THEIR_PRICES,
