@@ -1,8 +1,10 @@
+from hashlib import sha256
+
 import pytest
 
 from tablewright.llm import duckdb_sql, queries
 from tablewright.sources import scratch
-from tests.llm.corpus import write_tables
+from tests.llm.corpus import texts_frame, write_tables
 from tests.support import assert_matches_sql, name_of, tuples
 
 EXPECTED = {
@@ -50,3 +52,14 @@ def test_files_that_tasks_open_may_lie_behind_a_mount_table(
     expected = tuples(query(spark, odd_texts))
     monkeypatch.setattr(scratch, "_own_folders", dict.fromkeys(scratch._own_folders, mounted))
     assert tuples(query(spark, odd_texts)) == expected
+
+
+def test_a_corpus_without_any_word_has_defined_results(spark, tmp_path):
+    rows = [(1, None, None, None, None), (2, "", None, None, None)]
+    folder, nothing = write_tables(spark, tmp_path, documents=rows), sha256().hexdigest()
+    runs = queries.periodic_run_report(texts_frame(spark, rows))
+    assert tuples(runs) == [(doc_id, 0, *[None] * 4, nothing, nothing) for doc_id in (1, 2)]
+    aligned = queries.tokenizer_alignment(spark, folder)
+    assert tuples(aligned) == [(doc_id, *[0] * 6, "") for doc_id in (1, 2)]
+    packed = queries.packed_sequences(spark, folder)
+    assert tuples(packed, "doc_id", "length", "offset") == [(1, 1, 0), (2, 1, 1)]
