@@ -27,13 +27,15 @@ from tablewright.llm.runtime import stage, stage_result
 from tablewright.llm.shingles import CirculantMinHash, shingle_sets, similarity_classes
 from tablewright.llm.texts import blocks, texts_of
 from tablewright.operators.lookups import Lookup, among, broadcast_if_few, look_up
-from tablewright.sources.tasks import Batches, in_tasks
+from tablewright.sources.tasks import Batches, in_tasks, task_count
 
 TILE_DOCUMENTS = 512
 
 # In a tile, a long document counts as one document for every so many shingles.
 _SHINGLES_PER_DOCUMENT = 2048
 
+_DOCUMENTS_PER_FILE = 1 << 18
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -73,6 +75,12 @@ def near_duplicate_groups(
     return stage_result(docs.sparkSession, build)
 
 
+def _stage_ids(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Stage narrow rows in as many files as their stored ``documents`` call for."""
+    files = task_count(rows.sparkSession, documents.count(), _DOCUMENTS_PER_FILE)
+    return stage(rows.repartition(files))
+
+
 def _with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """The rows whose ``key`` occurs with different values, and the least of them as ``name``."""
     ends = rows.groupBy(key).agg(F.min(value).alias(name), F.max(value).alias("greatest"))
@@ -84,7 +92,7 @@ def _same_sets(signed: DataFrame) -> DataFrame:
     """Links from each document to the least one with the same, non-empty set."""
     filled = signed.where(F.col("n_shingles") > 0).select("set_id", F.col("doc_id").alias("node"))
     linked = _with_least(filled, "set_id", "node", "parent")
-    return stage(linked.where(F.col("node") != F.col("parent")).select("node", "parent"))
+    return _stage_ids(linked.where("node <> parent").select("node", "parent"), signed)
 
 
 def _band_groups(signed: DataFrame) -> DataFrame:
@@ -92,7 +100,8 @@ def _band_groups(signed: DataFrame) -> DataFrame:
     banded = signed.where(F.col("n_shingles") > 0).select(
         "doc_id", "n_shingles", F.explode("bands").alias("band")
     )
-    return stage(_with_least(banded, "band", "doc_id", "group").drop("band").distinct())
+    members = _with_least(banded, "band", "doc_id", "group").drop("band").distinct()
+    return _stage_ids(members, signed)
 
 
 def _pieces(tile_documents: int, counted: Column | bool = True) -> Column:
@@ -126,7 +135,7 @@ def _similar_sets(
         .select("group", "doc_id", F.coalesce("parent", "doc_id").alias("component"))
     )
     apart = _with_least(placed, "group", "component", "least").select("doc_id", "component")
-    groups = _prefix_groups(stage(apart.distinct()), sets, percent)
+    groups = _prefix_groups(_stage_ids(apart.distinct(), members), sets, percent)
     return parents.unionByName(stage(_verify(_tiles_across(groups, tile_documents), sets, percent)))
 
 
@@ -159,13 +168,14 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     needed = F.expr(f"(n_shingles * {percent:d}L + 99) div 100")
     prefix = F.slice(F.col("ordered")["shingle"], 1, (F.size("ordered") - needed + 1).cast("int"))
     reach = F.expr(f"(n_shared - place) * {100 + percent:d}L div {percent:d} - n_shingles")
-    firsts = stage(
+    firsts = _stage_ids(
         look_up(held, Lookup(shared, ["shingle"], "inner"))
         .groupBy("doc_id", "component", "members", "n_shingles")
         .agg(ordered.alias("ordered"), F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= needed)
         .select("*", F.posexplode(prefix).alias("place", "shingle"))
-        .select("doc_id", "component", "members", "n_shingles", "shingle", reach.alias("reach"))
+        .select("doc_id", "component", "members", "n_shingles", "shingle", reach.alias("reach")),
+        apart,
     )
     extremes = firsts.groupBy("shingle").agg(
         F.min("n_shingles").alias("smallest"),
@@ -173,11 +183,12 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         F.max_by("component", F.struct("members", "component")).alias("group"),
         (F.min("component") != F.max("component")).alias("shared"),
     )
-    return stage(
+    return _stage_ids(
         look_up(firsts, Lookup(extremes.where("shared"), ["shingle"], "inner"))
         .where((F.col("reach") >= F.col("smallest")) & (F.col("n_shingles") <= F.col("farthest")))
         .select("doc_id", "component", "n_shingles", "group")
-        .distinct()
+        .distinct(),
+        apart,
     )
 
 
