@@ -57,9 +57,8 @@ def backfill_totals(book: OrderBook, target: str) -> TableSet:
     """Start ``target`` over with the book's lines, products and orders, and fresh totals.
 
     Lines and employees keep their other columns. All three feeds can continue from here, and a line
-    whose order or product is missing counts once that arrives. From then on the book's employees
-    are the only ones with a total; without a backfill, every employee that a feed mentions gets
-    one.
+    whose order or product is missing counts once that arrives. From then on, only the order feed
+    can bring further employees; without a backfill, the line feed can too.
     """
     tables = TableSet(book.lines.sparkSession, target)
     tables.clear()
@@ -109,6 +108,8 @@ def apply_feeds(tables: TableSet, feeds: Mapping[str, DataFrame]) -> None:
         if signed:
             entries.append(_counted_worth(tables, stack(signed)))
         _move_totals(tables, entries)
+        if ORDERS in changes and _BACKFILLED in tables.counters:
+            _add_new_hires(tables, changes[ORDERS])
 
 
 def apply_changes(tables: TableSet, changes: DataFrame) -> None:
@@ -181,11 +182,28 @@ def _lines_under(before: Mapping[str, DataFrame], parents: Mapping[FedTable, Cha
     lines = before[LINES.name].where("live")
     if any(parent.name not in before for parent in parents):
         return lines
-    marks = [
-        Lookup(change.current.select(parent.key, F.lit(True).alias(parent.name)), [parent.key])
-        for parent, change in parents.items()
-    ]
-    return look_up(lines, *marks).where(F.coalesce(*(parent.name for parent in parents)))
+    return _with_any_key(lines, [parents[each].current.select(each.key) for each in parents])
+
+
+def _with_any_key(lines: DataFrame, keys: list[DataFrame]) -> DataFrame:
+    """The lines that have one of the distinct values in any of these one-column tables."""
+    marked = {f"_has_{each.columns[0]}": each for each in keys}
+    marks = (Lookup(each.withColumn(n, F.lit(True)), each.columns) for n, each in marked.items())
+    return look_up(lines, *marks).where(F.coalesce(*marked)).drop(*marked)
+
+
+def _add_new_hires(tables: TableSet, order_changes: DataFrame) -> None:
+    """Give a total to the employees whom the backfill did not list, from all of their lines."""
+    named = order_changes.select("employee_id").where(present("employee_id")).distinct()
+    hires = materialize(named.join(tables[EMPLOYEE_TOTAL.name], "employee_id", "anti"))
+    if hires.isEmpty():
+        return
+    orders = tables[ORDERS.name].join(hires, "employee_id", "semi").select(ORDERS.key)
+    lines = _with_any_key(tables[LINES.name].where("live"), [hires, materialize(orders)])
+    theirs = materialize(lines.select(*LINE_FIELDS, F.lit(1).alias("sign")))
+    sold = hires.join(_per_employee([_counted_worth(tables, theirs)]), "employee_id", "left")
+    totals = sold.fillna(0).toDF(*EMPLOYEE_TOTAL.schema.names)
+    tables.append(EMPLOYEE_TOTAL, stack([tables[EMPLOYEE_TOTAL.name].limit(0), totals]))
 
 
 def _signed(change: Change) -> DataFrame:

@@ -70,7 +70,7 @@ def small_book(spark, prices, sellers, lines):
 
 
 def test_all_three_feeds_continue_from_a_backfill(spark, tmp_path):
-    prices, sellers = {1: Decimal(10), 2: Decimal("0.5"), 3: None}, {1: 3, 2: 4, 3: None}
+    prices, sellers = {1: Decimal(10), 2: Decimal("0.5"), 3: None}, {1: 3, 2: 4, 3: 5}
     lines = {n: (n % 4 + 1, n // 4 + 1, n + 1) for n in range(16)}
     tables = backfill_totals(small_book(spark, prices, sellers, lines), str(tmp_path))
     steps = [
@@ -80,20 +80,22 @@ def test_all_three_feeds_continue_from_a_backfill(spark, tmp_path):
         ("order_header_changes", sellers, 4, 3),
         ("product_price_changes", prices, 4, Decimal(1)),
         ("order_header_changes", sellers, 2, None),
+        ("order_header_changes", sellers, 1, 5),
         ("product_price_changes", prices, 1, "delete"),
     ]
-    for feed, state, key, value in steps:
+    for change_id, (feed, state, key, value) in enumerate(steps):
         op, state[key] = "update", value
         if value == "delete":
             op, value = state.pop(key), None
         fields = [None, (value[0], None, *value[1:], None)] if state is lines else [value]
         line_files = tables[LINES.name].inputFiles()
-        send(tables, feed, (1, op, key, None, *fields))
-        worths = {3: [], 4: [], None: []}
+        send(tables, feed, (change_id, op, key, None, *fields))
+        worths = {3: [], 4: [], 5: [], None: []}
         for order, product, quantity in lines.values():
             if order in sellers and product in prices:
                 worths[sellers[order]].append(quantity * (prices[product] or 0))
-        expected = [(who, sum(worths[who]), len(worths[who])) for who in (3, 4)]
+        listed = sorted({3, 4, sellers[1]})
+        expected = [(who, sum(worths[who]), len(worths[who])) for who in listed]
         assert tuples(tables["employee_total"]) == expected
         assert (tables[LINES.name].inputFiles() == line_files) == (state is not lines)
 
