@@ -143,10 +143,10 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """Groups in which any two similar documents of different components meet.
 
     Shingles are ordered alike in all sets: those that just one component has, then the others by
-    rising frequency. A set similar to another shares one of its first ``100 - percent`` percent.
-    If that is the first they share, the shingles after it bound their overlap, and so the size of
-    the other set. A set joins a shingle's group only if some other set there is within its
-    ``reach``, and it is within that of some other.
+    rising frequency. A set similar to another shares one of its first ``100 - percent`` percent. If
+    that is the first they share, the shingles after it bound their overlap, and so the size of the
+    other set. A set joins a shingle's group, that of the largest component which has it, only if
+    some other set there is within its ``reach``, and it is within that of some other.
     """
     sizes = apart.groupBy("component").agg(F.count("*").alias("members"))
     held = (
@@ -160,27 +160,27 @@ def _prefix_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         held.groupBy("shingle")
         .agg(
             F.count("*").alias("frequency"),
+            F.max_by("component", "members").alias("group"),
             (F.min("component") != F.max("component")).alias("shared"),
         )
         .where("shared")
     )
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))
+    ordered = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "group")))
     needed = F.expr(f"(n_shingles * {percent:d}L + 99) div 100")
-    prefix = F.slice(F.col("ordered")["shingle"], 1, (F.size("ordered") - needed + 1).cast("int"))
+    prefix = F.slice("ordered", 1, (F.size("ordered") - needed + 1).cast("int"))
     reach = F.expr(f"(n_shared - place) * {100 + percent:d}L div {percent:d} - n_shingles")
     firsts = _stage_ids(
         look_up(held, Lookup(shared, ["shingle"], "inner"))
-        .groupBy("doc_id", "component", "members", "n_shingles")
+        .groupBy("doc_id", "component", "n_shingles")
         .agg(ordered.alias("ordered"), F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= needed)
-        .select("*", F.posexplode(prefix).alias("place", "shingle"))
-        .select("doc_id", "component", "members", "n_shingles", "shingle", reach.alias("reach")),
+        .select("*", F.posexplode(prefix).alias("place", "first"))
+        .select("doc_id", "component", "n_shingles", "first.*", reach.alias("reach")),
         apart,
     )
     extremes = firsts.groupBy("shingle").agg(
         F.min("n_shingles").alias("smallest"),
         F.max("reach").alias("farthest"),
-        F.max_by("component", F.struct("members", "component")).alias("group"),
         (F.min("component") != F.max("component")).alias("shared"),
     )
     return _stage_ids(
