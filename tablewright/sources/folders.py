@@ -14,7 +14,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +60,10 @@ def read_folder(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
 
 
 def with_contents(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` to the listing of some of a folder's files, read by the whole cluster."""
+    """Add the ``content`` to the listing of some of a folder's files, read by the whole cluster.
+
+    A file that was renamed or taken away after the listing is left out.
+    """
     spark, files = listing.sparkSession, materialize(listing)
     spread = files.repartition(task_count(spark, files.count(), FILES_PER_TASK))
     read = partial(_read_files, uri=arrow_uri(spark, folder))
@@ -124,15 +127,25 @@ def _read_files(batches: Batches, uri: str) -> Batches:
     for batch in batches:
         contents, held = [], 0
         for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
-            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                contents.append(stream.read())
-            held += len(contents[-1])
+            contents.append(_content(system, root, name))
+            held += len(contents[-1] or b"")
             if held >= BATCH_BYTES or end == len(batch):
                 done = batch.slice(end - len(contents), len(contents))
-                yield done.append_column("content", pa.array(contents, pa.binary()))
+                yield done.append_column("content", pa.array(contents, pa.binary())).drop_null()
                 contents, held = [], 0
 
 
+def _content(system: FileSystem, root: str, name: str) -> bytes | None:
+    """A file's bytes, or None if it is gone. A folder that this task cannot see is an error."""
+    try:
+        with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        if system.get_file_info(root).type == FileType.NotFound:
+            raise
+        return None
+
+
 def _write_files(batches: Batches, uri: str) -> Batches:
     system, root = FileSystem.from_uri(uri)
     for batch in batches:

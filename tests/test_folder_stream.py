@@ -1,9 +1,11 @@
 import os
 import time
 
+import pytest
+
 from tablewright.plans.intake.store import file_outcomes, take_in_listed
 from tablewright.sources.folder_stream import FolderReader
-from tablewright.sources.folders import LISTING
+from tablewright.sources.folders import LISTING, with_contents
 from tablewright.sources.table_set import TableSet
 from tablewright.streaming.jobs import take_in_folder
 from tablewright.streaming.sink import catch_up
@@ -80,3 +82,24 @@ def test_each_file_is_handled_once_across_stops_and_a_lost_checkpoint(spark, tmp
             (2, "_é %41+.030624.090624.xml", "collision", None),
         ]
     assert {file.name: file.read_bytes() for file in folder.iterdir()} == first | second
+
+
+def test_a_file_that_is_taken_away_after_its_listing_stops_nothing(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path / "store"))
+    staying, gone = "Acme.030624.090624.xml", "Birch.030624.090624.xml"
+    listing = frame(spark, LISTING, [(staying, 0), (gone, 0)])
+    land(tmp_path, staying)
+    take_in_listed(store, listing, str(tmp_path))
+    assert tuples(file_outcomes(store), "file_name", "status") == [(staying, "stored")]
+    land(tmp_path, gone)
+    take_in_listed(store, listing, str(tmp_path))
+    assert tuples(store["document"], "file_name", "run_no") == [(staying, 1), (gone, 2)]
+
+
+def test_a_folder_that_tasks_cannot_see_is_not_taken_for_an_empty_one(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    files = with_contents(frame(spark, LISTING, [("a", 0)]), str(folder))
+    folder.rmdir()
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        files.collect()
