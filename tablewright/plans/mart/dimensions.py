@@ -1,6 +1,6 @@
 """The four dimensions. Members of the two systems are stacked, never matched with each other."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -105,16 +105,39 @@ class Dimension(NamedTuple):
         """The surrogate key column."""
         return self.table.key[0]
 
+    @property
+    def role(self) -> str:
+        """What a member is to a sale, such as its "customer"."""
+        return self.table.name.removeprefix("dim_")
+
+    @property
+    def history(self) -> str:
+        """The table of former rows, which a star has from the first change of a member on."""
+        return f"{self.table.name}_history"
+
+    @property
+    def attributes(self) -> list[str]:
+        """The columns that describe a member, without those that identify or stamp it."""
+        others = (self.key, "source_system", self.id_column, "last_update")
+        return [name for name in self.table.schema.names if name not in others]
+
     def build(self, sources: Sources, load_time: datetime) -> DataFrame:
         """The table, keyed from 1: film members first, each system's in the order of their ids."""
         return self._keyed(self.members(sources), 0, load_time)
 
-    def additions(self, stored: DataFrame, sources: Sources, load_time: datetime) -> DataFrame:
-        """The members that the ``stored`` table lacks, with its next keys in the same order."""
+    def additions(
+        self, star: Mapping[str, DataFrame], sources: Sources, load_time: datetime
+    ) -> DataFrame:
+        """The members that a star lacks, with its next keys in the same order.
+
+        The key of a deleted member is not given out again, since its history stays under that key.
+        """
         delivered = self.members(sources).withColumn("member", self._identity("natural_id"))
-        known = stored.select(self._identity(self.id_column).alias("member"))
+        known = star[self.table.name].select(self._identity(self.id_column).alias("member"))
         new = delivered.join(known, "member", "anti").drop("member")
-        return self._keyed(new, stored.agg(F.max(self.key)).first()[0] or 0, load_time)
+        tables = (star[name] for name in (self.table.name, self.history) if name in star)
+        taken = stack(table.select(self.key) for table in tables)
+        return self._keyed(new, taken.agg(F.max(self.key)).first()[0] or 0, load_time)
 
     def changes(self, stored: DataFrame, sources: Sources, load_time: datetime) -> DataFrame:
         """The next rows of the ``stored`` members that are delivered with any other attribute."""

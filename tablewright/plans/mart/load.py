@@ -65,8 +65,7 @@ def add_delivery(sources: Sources, target: str, load_time: datetime | None = Non
     star, stamp = TableSet(sources.films.sparkSession, target), load_time or utc_now()
 
     def extend(dimension: Dimension) -> None:
-        stored = star[dimension.table.name]
-        star.append(dimension.table, dimension.additions(stored, sources, stamp))
+        star.append(dimension.table, dimension.additions(star, sources, stamp))
 
     def add_facts() -> None:
         added = add_new_sales(star, _sales_of(sources))

@@ -4,6 +4,7 @@ A member's ``last_update`` is the time from which its row is valid. When it chan
 moves to the dimension's history table, valid up to the new stamp.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -41,7 +42,7 @@ def refresh_dimensions(
             supersede(star, dimension.table.name, former, stamp)
             touched = star.partitions_of(dimension.table.name, changed)
             touched.replace(touched.rows.join(changed, dimension.key, "anti").unionByName(changed))
-        star.append(dimension.table, dimension.additions(stored, sources, stamp))
+        star.append(dimension.table, dimension.additions(star, sources, stamp))
 
     with scratch_scope(star.spark):
         jobs = [partial(refresh, dimension) for dimension in CONFORMED]
@@ -61,7 +62,7 @@ def supersede(star: TableSet, name: str, former: DataFrame, at: datetime) -> Non
     star.drop(WIDE_SALES)
 
 
-def member_periods(star: TableSet, name: str) -> DataFrame:
+def member_periods(star: Mapping[str, DataFrame], name: str) -> DataFrame:
     """A dimension's present and former rows with valid_from and valid_to, for an as-of join."""
     current = star[name].withColumnRenamed("last_update", "valid_from")
     past = [star[f"{name}_history"]] if f"{name}_history" in star else []
