@@ -1,11 +1,13 @@
 """Showing the current version of a load, such as the visit database or the star, in the catalog."""
 
 from collections.abc import Iterable
+from hashlib import sha256
+from itertools import chain
 
 from pyspark.sql import functions as F
 
 from tablewright.plans.visits.model import ALCOHOL_BILLING, BILLING, VISIT
-from tablewright.sources.catalog import Content, Database
+from tablewright.sources.catalog import WHOLE_TABLE, Content, Database
 from tablewright.sources.filesystem import qualified
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.tasks import task_count
@@ -13,11 +15,16 @@ from tablewright.sources.tasks import task_count
 VISITS_PER_BUCKET = 1 << 23
 
 
-def publish_load(tables: TableSet, database: str, names: Iterable[str] | None = None) -> Database:
+def publish_load(
+    tables: TableSet, database: str, names: Iterable[str] | None = None, only_changed: bool = False
+) -> Database:
     """Copy the tables with these ``names``, by default all, to named tables of a ``database``.
 
     Partitioned tables stay so. Visits, their bills and their alcohol rows all get a visit_key and
     the same buckets of it, so that joining them ``USING (visit_key)`` moves no row.
+
+    With ``only_changed``, what the set has not written since it was last published is not copied
+    again. After a delivery of this year's sales, the facts of all other years stay where they are.
     """
     spark, chosen = tables.spark, tables if names is None else names
     contents = {name: Content(tables[name], tables.specs[name].partition_by) for name in chosen}
@@ -29,6 +36,19 @@ def publish_load(tables: TableSet, database: str, names: Iterable[str] | None =
             if name == ALCOHOL_BILLING.name:
                 rows = rows.withColumn("visit_key", F.col("billing_key"))
             contents[name] = Content(rows, bucket_by="visit_key", buckets=buckets)
+    for name, content in contents.items():
+        contents[name] = content._replace(revisions=_revisions(tables, name, content))
     published = Database(spark, database)
-    published.publish(contents, qualified(spark, f"{tables.root}/published"))
+    published.publish(contents, qualified(spark, f"{tables.root}/published"), only_changed)
     return published
+
+
+def _revisions(tables: TableSet, name: str, content: Content) -> dict[str, str]:
+    """A set never changes a folder that it has written, so their names stand for their rows."""
+    if tables.has_attached_data(name):
+        return {}
+    parts, layout = tables.folders_by_partition(name), tables.specs[name].layout
+    if not len(layout) == len(content.partition_by) == 1:
+        parts = {WHOLE_TABLE: chain.from_iterable(parts.values())}
+    described = {part: repr((sorted(folders), content.buckets)) for part, folders in parts.items()}
+    return {part: sha256(text.encode()).hexdigest() for part, text in described.items()}

@@ -4,12 +4,13 @@ They are external Parquet tables. Publishing writes new files and then moves the
 dropping only forgets the names, so neither deletes anything.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.text import quoted
 from tablewright.session import concurrently
@@ -17,14 +18,24 @@ from tablewright.session import concurrently
 # The comment by which published tables are told from any others in their database.
 _MARK = "Published by tablewright"
 
+# A published table has a property with this prefix for each of its parts.
+_REVISION = "tablewright.revision."
+
+WHOLE_TABLE = "all"
+
 
 class Content(NamedTuple):
-    """A table's rows and layout. Tables that are bucketed alike join without a shuffle."""
+    """A table's rows and layout. Tables that are bucketed alike join without a shuffle.
+
+    ``revisions`` has a text for each part that differs whenever its rows or layout do. The parts
+    are the ``WHOLE_TABLE``, or the values of its only partition column.
+    """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     bucket_by: str | None = None
     buckets: int = 1
+    revisions: Mapping[str, str] = {}
 
 
 class Database(NamedTuple):
@@ -33,29 +44,37 @@ class Database(NamedTuple):
     spark: SparkSession
     name: str
 
-    def publish(self, contents: Mapping[str, Content], location: str) -> None:
+    def publish(
+        self, contents: Mapping[str, Content], location: str, only_changed: bool = False
+    ) -> None:
         """Make ``contents`` the published tables, in place of all that were published before.
 
         All files are written, under ``location``, before the first name moves. The names then move
         one by one, as a catalog has no transactions. A table of any other origin is never replaced.
+        With ``only_changed``, tables and numbered partitions whose revision is published already
+        keep their files.
         """
         spark, edition = self.spark, uuid4().hex
         create = f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION :location"
         spark.sql(create, {"location": location})
         if foreign := sorted(set(self._names(ours=False)) & set(map(str.lower, contents))):
             raise ValueError(f"{self.name} has tables of its own named {', '.join(foreign)}.")
-        staged = {name: f"{name}_{edition}" for name in contents}
-        writes = [
-            partial(self._write, staged[name], content, f"{location}/{edition}/{name}")
-            for name, content in contents.items()
-        ]
+        reusable, staged, writes = self._names(ours=True) if only_changed else [], {}, []
+        for name, content in contents.items():
+            shown = self._revisions(name) if name.lower() in reusable else {}
+            if shown and shown == content.revisions:
+                continue
+            same = [part for part, _ in shown.items() & content.revisions.items()]
+            staged[name], path = f"{name}_{edition}", f"{location}/{edition}/{name}"
+            numbered = filter(str.isdecimal, same)
+            writes.append(partial(self._write, staged[name], content, path, name, numbered))
         try:
             concurrently(spark, *writes)
         except Exception:
             for name in staged.values():
                 spark.sql(f"DROP TABLE IF EXISTS {self._full(name)}")
             raise
-        for name in contents:
+        for name in staged:
             spark.sql(f"DROP TABLE IF EXISTS {self._full(name)}")
             spark.sql(f"ALTER TABLE {self._full(staged[name])} RENAME TO {self._full(name)}")
         self.drop(keep=list(contents))
@@ -78,11 +97,34 @@ class Database(NamedTuple):
         lasting = (table for table in listed if not table.isTemporary)
         return sorted(table.name for table in lasting if (table.description == _MARK) == ours)
 
-    def _write(self, table: str, content: Content, path: str) -> None:
-        rows, partition_by, key, buckets = content
+    def _revisions(self, table: str) -> dict[str, str]:
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self._full(table)}").collect()
+        ours = (row for row in listed if row.key.startswith(_REVISION))
+        return {key.removeprefix(_REVISION): revision for key, revision in ours}
+
+    def _folder(self, table: str, partition: str) -> str:
+        described = self.spark.sql(f"DESCRIBE FORMATTED {self._full(table)} {partition}").collect()
+        return next(row.data_type for row in described if row[::2] == ("Location", ""))
+
+    def _write(
+        self, table: str, content: Content, path: str, former: str, unchanged: Iterable[str]
+    ) -> None:
+        """Write a new table, which takes over the ``unchanged`` partitions of a ``former`` one."""
+        rows, partition_by, key, buckets, revisions = content
+        kept = {n: f"PARTITION ({quoted(partition_by[0])} = '{n}')" for n in unchanged}
+        if kept:
+            is_kept = F.col(quoted(partition_by[0])).cast("string").isin(list(kept))
+            rows = rows.where(~is_kept.eqNullSafe(True))
         # Spark's shuffle and its buckets hash alike, so each bucket becomes one sorted file.
         writer = (rows.repartition(buckets, key) if key else rows).write.partitionBy(*partition_by)
         if key:
             writer = writer.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(self._full(table), format="parquet", path=path)
         self.spark.sql(f"COMMENT ON TABLE {self._full(table)} IS '{_MARK}'")
+        alter = f"ALTER TABLE {self._full(table)}"
+        for partition in kept.values():
+            folder = self._folder(former, partition)
+            self.spark.sql(f"{alter} ADD {partition} LOCATION :folder", {"folder": folder})
+        for part, revision in revisions.items():
+            noted = {"name": _REVISION + part, "revision": revision}
+            self.spark.sql(f"{alter} SET TBLPROPERTIES (:name = :revision)", noted)

@@ -9,6 +9,7 @@ A write appends to a table, replaces it, or replaces some of its partitions.
 
 import json
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
@@ -129,6 +130,13 @@ class TableSet(Mapping[str, DataFrame]):
         if partitions.count:
             partitions.replace(change(partitions.rows))
 
+    def folders_by_partition(self, name: str) -> dict[str, list[str]]:
+        """The folders of each of a table's outermost partitions. Any write changes its list."""
+        found = defaultdict(list)
+        for folder, value in self._partition_values(name).items():
+            found[value].append(folder)
+        return found
+
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder of well-sized files, with key ranges that fit it now."""
         spec, rows = replace(self.specs[name], range_bits=None), self[name]
@@ -139,6 +147,10 @@ class TableSet(Mapping[str, DataFrame]):
         self.specs[spec.name] = spec
         self._folders[spec.name] = [filesystem.qualified(self.spark, path)]
 
+    def has_attached_data(self, name: str) -> bool:
+        """Whether a table reads files that the set did not write, and that others may change."""
+        return any(self._path(folder) == folder for folder in self._folders[name])
+
     def drop(self, name: str) -> None:
         """Go on without a table, if there is one. Earlier versions stay readable."""
         self.specs.pop(name, None)

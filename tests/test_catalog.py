@@ -12,7 +12,7 @@ from tablewright.sources.catalog import Content, Database
 from tablewright.sources.inputs import read_input
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
-from tests.support import plan_of, tuples, work_done
+from tests.support import contents, frame, plan_of, tuples, work_done
 
 
 @pytest.fixture
@@ -67,3 +67,32 @@ def test_a_failed_write_and_a_foreign_table_leave_the_names_as_they_were(spark,
     assert {table: rows.count() for table, rows in database.tables().items()} == {"item": 2}
     database.drop()
     assert spark.table(f"{name}.theirs").count() == 3
+
+
+def test_publishing_changes_copies_only_the_partitions_that_were_written(spark, tmp_path, name):
+    def rows_copied():
+        with work_done(spark) as work:
+            published = publish_load(tables, name, only_changed=True)
+        assert contents(published.tables()) == contents(tables)
+        return work["rows written"]
+
+    tables = TableSet(spark, str(tmp_path / "o'clock token 100%"))
+    sale = TableSpec("sale", "id long, year int", partition_by=["year"])
+    tables.replace(sale, spark.range(40).selectExpr("id", "nullif(2020 + id % 4, 2023) AS year"))
+    tables.replace(TableSpec("member", "id long"), spark.range(100))
+    assert (rows_copied(), rows_copied()) == (140, 0)
+    tables.append(sale, frame(spark, "id long, year int", [(40, 2022), (41, 2030)]))
+    without_year = 10
+    assert rows_copied() == 11 + 1 + without_year
+    assert spark.table(f"{name}.sale").where("year = 2020").count() == 10
+    tables.rewrite("sale", tables["sale"].where("year = 2021"), lambda rows: rows.limit(0))
+    tables.append(tables.specs["member"], spark.range(100, 101))
+    assert rows_copied() == 101 + without_year
+
+
+def test_attached_data_is_always_published_again(spark, tmp_path, name):
+    tables, path = TableSet(spark, str(tmp_path / "set")), str(tmp_path / "theirs")
+    tables.attach(TableSpec("item", "id long"), path)
+    for rows in (2, 4):
+        spark.range(2).write.parquet(path, mode="append")
+        assert publish_load(tables, name, only_changed=True).tables()["item"].count() == rows
