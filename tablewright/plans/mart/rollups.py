@@ -1,6 +1,6 @@
 """Aggregates of the sales facts by period, country and system."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tablewright.sources.table_set import TableSet
 
 LEVELS = ("DAY", "MONTH", "QUARTER", "YEAR")
 
-_MARKET = ("country", "source_system")
+MARKET = ("country", "source_system")
 
 
 def _period_start(day: Column, level: str) -> Column:
@@ -56,15 +56,17 @@ def _combined() -> list[Column]:
     ]
 
 
-def _merged(parts: DataFrame) -> DataFrame:
-    """Rollup rows from parts of them, of which no two count the same sale or customer."""
+def merge_parts(parts: DataFrame, key: Sequence[str] = TIME_ROLLUP.key) -> DataFrame:
+    """The rollup's measures per key, from parts of which no two count the same sale or customer."""
     customers, sales = F.sum("customer_count").alias("customer_count"), F.col("transaction_count")
-    periods = parts.groupBy(*TIME_ROLLUP.key).agg(*_combined(), customers)
+    periods = parts.groupBy(*key).agg(*_combined(), customers)
     means = {
         "avg_revenue": ratio(F.col("total_revenue"), sales, 2),
         "avg_units": ratio(F.col("total_units"), sales, 2),
     }
-    return TIME_ROLLUP.conform(periods.withColumns(means))
+    measures = [field for field in TIME_ROLLUP.schema if field.name not in TIME_ROLLUP.key]
+    typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in measures)
+    return periods.withColumns(means).select(*key, *typed)
 
 
 def time_rollup(facts: DataFrame) -> DataFrame:
@@ -77,20 +79,20 @@ def time_rollup(facts: DataFrame) -> DataFrame:
     """
     combined = _combined()
     day = F.col("transaction_date")
-    customer_days = _single_sales(facts).groupBy("customer_key", day, *_MARKET).agg(*combined)
-    customer_year = Window.partitionBy("customer_key", F.year(day), *_MARKET).orderBy(day)
+    customer_days = _single_sales(facts).groupBy("customer_key", day, *MARKET).agg(*combined)
+    customer_year = Window.partitionBy("customer_key", F.year(day), *MARKET).orderBy(day)
 
     def first_in(level: str) -> Column:
         return ~_period_start(F.col("day_before"), level).eqNullSafe(_period_start(day, level))
 
     days = (
         customer_days.withColumn("day_before", F.lag(day).over(customer_year))
-        .groupBy(day, *_MARKET)
+        .groupBy(day, *MARKET)
         .agg(*combined, F.array(*[F.count_if(first_in(level)) for level in LEVELS]).alias("firsts"))
     )
     newcomers = F.map_from_arrays(F.lit(list(LEVELS)), "firsts")[F.col("time_level")]
     parts = _at_levels(days, "transaction_date", LEVELS)
-    return _merged(parts.withColumn("customer_count", newcomers))
+    return merge_parts(parts.withColumn("customer_count", newcomers))
 
 
 def new_customers(known: DataFrame, facts: DataFrame) -> DataFrame:
@@ -122,9 +124,9 @@ def new_customers(known: DataFrame, facts: DataFrame) -> DataFrame:
 
 def add_to_time_rollup(rollup: DataFrame, facts: DataFrame, newcomers: DataFrame) -> DataFrame:
     """The rollup with further facts and their ``new_customers`` counted in, at all four levels."""
-    days = _single_sales(facts).groupBy("transaction_date", *_MARKET).agg(*_combined())
+    days = _single_sales(facts).groupBy("transaction_date", *MARKET).agg(*_combined())
     counted = newcomers.withColumn("customer_count", F.bit_count("customers"))
-    return _merged(stack([rollup, _at_levels(days, "transaction_date", LEVELS), counted]))
+    return merge_parts(stack([rollup, _at_levels(days, "transaction_date", LEVELS), counted]))
 
 
 def replace_time_rollup(star: TableSet, facts: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def estimated_customers(facts: DataFrame) -> DataFrame:
 
     Only one sketch per month and market leaves each task, and the longer periods merge those.
     """
-    months = facts.groupBy(F.trunc("transaction_date", "MONTH").alias("month"), *_MARKET).agg(
+    months = facts.groupBy(F.trunc("transaction_date", "MONTH").alias("month"), *MARKET).agg(
         F.count("*").alias("sales"), F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("sketch")
     )
     return (
@@ -156,7 +158,7 @@ def estimated_customers(facts: DataFrame) -> DataFrame:
 def add_to_monthly_revenue(monthly: DataFrame, facts: DataFrame) -> DataFrame:
     """The monthly table with further facts counted in, each in its own month however late."""
     month = F.trunc("transaction_date", "MONTH").alias("month_start")
-    additions = facts.groupBy(month, *_MARKET).agg(
+    additions = facts.groupBy(month, *MARKET).agg(
         F.sum("amount").alias("total_revenue"),
         F.sum("quantity").alias("total_units"),
         F.count("*").alias("transaction_count"),
