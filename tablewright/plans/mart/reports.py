@@ -1,16 +1,30 @@
-"""Country revenue reports over sales facts: a loaded star's fact table, or ``loadable_sales``.
+"""Revenue reports over sales facts: ``loadable_sales``, or the ``reported_sales`` of a star.
 
 Country spellings are not unified, and a tie goes to the country that sorts first.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import format_currency
 from tablewright.operators.ranking import top_places
+from tablewright.plans.mart.model import DIM_PRODUCT, MONTHLY_REVENUE, SALES_FACTS
 from tablewright.sources.scratch import materialize
 
 
+def reported_sales(star: Mapping[str, DataFrame]) -> DataFrame:
+    """What the country reports read of a star: its monthly revenue if it keeps one, or its facts.
+
+    A month stands in as one sale on its first day, with the ``transaction_count`` that it sums up.
+    """
+    if MONTHLY_REVENUE.name not in star:
+        return star[SALES_FACTS.name]
+    months = star[MONTHLY_REVENUE.name].withColumn("sale_year", F.year("month_start"))
+    return months.withColumnsRenamed({"month_start": "transaction_date", "total_revenue": "amount"})
+
+
 def _revenue_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("amount")).otherwise(0)).cast("decimal(38,2)")
 
@@ -71,8 +85,9 @@ def revenue_by_year(facts: DataFrame, places: int = 5) -> DataFrame:
 def revenue_by_quarter(facts: DataFrame, places: int = 5) -> DataFrame:
     """The top countries, with each calendar quarter's revenue over all years and the mean sale."""
     quarter = F.quarter("transaction_date")
+    sales = F.sum("transaction_count") if "transaction_count" in facts.columns else F.count("*")
     quarterly = facts.groupBy("country", quarter.alias("quarter")).agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("sales")
+        F.sum("amount").alias("amount"), sales.alias("sales")
     )
     countries = quarterly.groupBy("country").agg(
         *[_revenue_where(F.col("quarter") == n).alias(f"q{n}_revenue") for n in (1, 2, 3, 4)],
@@ -80,3 +95,21 @@ def revenue_by_quarter(facts: DataFrame, places: int = 5) -> DataFrame:
         F.sum("amount").alias("total"),
     )
     return top_places(countries, [F.desc("total"), "country"], places).drop("total")
+
+
+def revenue_by_category(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Per year, system and category or genre: revenue, units, sales and the products sold.
+
+    A film counts under its first category. The facts are summed up before they meet their products,
+    so a best seller has one row a year in the join, and a filter on the year reaches the scan.
+    """
+    totals = {"total_revenue": "amount", "total_units": "quantity", "transaction_count": F.lit(1)}
+    yearly = star[SALES_FACTS.name].groupBy("sale_year", "product_key")
+    products = star[DIM_PRODUCT.name].select("product_key", "source_system", "category_genre")
+    return (
+        yearly.agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .join(products, "product_key")
+        .groupBy("sale_year", "source_system", "category_genre")
+        .agg(*(F.sum(name).alias(name) for name in totals), F.count("*").alias("products"))
+        .withColumn("total_revenue", F.col("total_revenue").cast("decimal(38,2)"))
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.temporal import as_of_join
 from tablewright.plans.edits import delete_rows, update_rows
-from tablewright.plans.mart import derived, duckdb_sql, rollups, wide
+from tablewright.plans.mart import derived, duckdb_sql, reports, rollups, wide
 from tablewright.plans.mart.corrections import correct_sales
+from tablewright.plans.mart.dimensions import CUSTOMER
 from tablewright.plans.mart.load import add_sales, load_star
 from tablewright.plans.mart.model import MONTHLY_REVENUE, SALES_FACTS, Sources
 from tablewright.plans.mart.queries import LOAD_TIME
@@ -64,6 +65,10 @@ def test_deliveries_of_sales_alone_add_up_to_a_full_load(awkward, sources, star)
     assert_matches_sql(star["monthly_revenue"], duckdb_sql.MONTHLY_REVENUE, awkward)
     assert_matches_sql(star["time_agg_facts"], duckdb_sql.TIME_ROLLUP, awkward)
     assert tuples(star["wide_sales"]) == tuples(wide.flatten(star))
+    months = reports.reported_sales({"monthly_revenue": star["monthly_revenue"]})
+    assert_matches_sql(reports.headline(months), duckdb_sql.HEADLINE, awkward)
+    assert_matches_sql(reports.revenue_by_year(months), duckdb_sql.REVENUE_BY_YEAR, awkward)
+    assert_matches_sql(reports.revenue_by_quarter(months), duckdb_sql.REVENUE_BY_QUARTER, awkward)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -159,3 +164,10 @@ def test_an_update_stamps_the_members_that_it_really_changes(star):
     assert [(key,) for key in stamps if stamps[key] == LATER] == tuples(changing, "product_key")
     assert 0 < changing.count() < products.where(is_film).count()
     assert tuples(star["dim_product_history"]) == [(*row, LATER) for row in tuples(changing)]
+
+
+def test_the_key_of_a_deleted_member_is_never_given_out_again(sources, star):
+    last_key = star["dim_customer"].count()
+    delete_rows(star, "sales_facts", F.col("customer_key") == last_key)
+    delete_rows(star, "dim_customer", F.col("customer_key") == last_key, at=LATER)
+    assert tuples(CUSTOMER.additions(star, sources, LATEST), "customer_key") == [(last_key + 1,)]
