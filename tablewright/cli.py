@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import quoted
 from tablewright.operators.adhoc import run_sql
 from tablewright.operators.constraints import require_keys
+from tablewright.operators.differences import key_differences
 from tablewright.operators.inclusion import cells_of, inclusion_dependencies
 from tablewright.operators.lattice import minimal_dependencies
 from tablewright.operators.normal_forms import Dependency
@@ -27,8 +28,9 @@ from tablewright.plans import decomposition, edits
 from tablewright.plans.courses import catalog
 from tablewright.plans.intake import store as documents
 from tablewright.plans.mart import reports as mart_reports
-from tablewright.plans.mart import derived, operational, rollups, wide
+from tablewright.plans.mart import derived, history, operational, rollups, spans, wide
 from tablewright.plans.mart.corrections import correct_sales
+from tablewright.plans.mart.dimensions import CONFORMED
 from tablewright.plans.mart.load import LOAD_COUNTS, add_delivery, add_sales, load_star
 from tablewright.plans.mart.model import (
     DEFAULT_CALENDAR,
@@ -206,14 +208,53 @@ def refresh_mart(spark: SparkSession, inputs: str, star: str, delivered_at: str
 def mart_report(
     spark: SparkSession, report: Literal["headline", "years", "quarters", "customers"], star: str
 ) -> DataFrame:
-    """Report from a loaded STAR."""
+    """Report from a loaded STAR: from its monthly revenue, if it keeps one and that is enough."""
+    loaded = TableSet(spark, star)
+    if report == "customers":
+        return rollups.estimated_customers(loaded[SALES_FACTS.name])
     reports = {
         "headline": mart_reports.headline,
         "years": mart_reports.revenue_by_year,
         "quarters": mart_reports.revenue_by_quarter,
-        "customers": rollups.estimated_customers,
     }
-    return reports[report](TableSet(spark, star)[SALES_FACTS.name])
+    return reports[report](mart_reports.reported_sales(loaded))
+
+
+@_command
+def mart_span(
+    spark: SparkSession, star: str, first_day: str, last_day: str, by: str = ""
+) -> DataFrame:
+    """Sum up some days from the rollup of a STAR, in all or --by "country,source_system"."""
+    span = Calendar(date.fromisoformat(first_day), date.fromisoformat(last_day))
+    return spans.span_summary(TableSet(spark, star), {f"{first_day}/{last_day}": span}, _listed(by))
+
+
+@_command
+def mart_retention(
+    spark: SparkSession, level: Literal["month", "quarter", "year"], star: str, by: str = ""
+) -> DataFrame:
+    """Count the new, retained, returned and lost customers of each period in a STAR's rollup."""
+    return spans.customer_retention(TableSet(spark, star), level.upper(), _listed(by))
+
+
+def _listed(names: str) -> list[str]:
+    return names.replace(",", " ").split()
+
+
+@_command
+def mart_history(spark: SparkSession, report: Literal["sales", "changes"], star: str) -> DataFrame:
+    """List the sales of a STAR with their members as they were then, or its members' changes."""
+    reports = {"sales": history.sales_with_members, "changes": history.member_changes}
+    return reports[report](TableSet(spark, star))
+
+
+@_command
+def mart_members(
+    spark: SparkSession, role: Literal["customer", "product", "location"], star: str, at: str
+) -> DataFrame:
+    """Show a dimension of a STAR as it stood AT a time."""
+    dimension = next(each for each in CONFORMED if each.role == role)
+    return history.members_at(TableSet(spark, star), dimension, datetime.fromisoformat(at))
 
 
 @_command
@@ -450,9 +491,17 @@ def z_order(spark: SparkSession, parquet: str, columns: str, target: str) -> Non
 
 
 @_command
-def publish(spark: SparkSession, root: str, database: str) -> DataFrame | None:
+def compare_tables(spark: SparkSession, ours: str, theirs: str, key: str) -> DataFrame:
+    """List the values of the whole-number KEY in whose rows two Parquet tables differ."""
+    return key_differences(spark.read.parquet(ours), spark.read.parquet(theirs), key)
+
+
+@_command
+def publish(
+    spark: SparkSession, root: str, database: str, only_changed: bool = False
+) -> DataFrame | None:
     """Show the current tables at ROOT under their names in a DATABASE of the catalog."""
-    publish_load(TableSet(spark, root), database)
+    publish_load(TableSet(spark, root), database, only_changed=only_changed)
     return list_published(spark, database)
 
 

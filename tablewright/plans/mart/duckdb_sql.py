@@ -239,6 +239,41 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, count
        count(*) AS transaction_count
 FROM facts GROUP BY ALL"""
 
+FISCAL_YEARS = f"""{_STAR}, dated AS (
+    SELECT *, sale_year - CAST(transaction_date < make_date(sale_year, 4, 6) AS INT) AS began
+    FROM facts
+)
+SELECT concat(began, '/', began + 1) AS fiscal_year, country, sum(amount) AS total_revenue,
+       {_mean("amount")} AS avg_revenue, min(amount) AS min_revenue, max(amount) AS max_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_units, {_mean("quantity")} AS avg_units,
+       min(quantity) AS min_units, max(quantity) AS max_units,
+       count(DISTINCT customer_key) AS customer_count, count(*) AS transaction_count
+FROM dated GROUP BY 1, 2"""
+
+CUSTOMER_RETENTION = f"""{_STAR}, bought AS (
+    SELECT *, min(period_start) OVER (PARTITION BY customer_key) AS first_start FROM (
+        SELECT DISTINCT CAST(date_trunc('quarter', transaction_date) AS DATE) AS period_start,
+               source_system, customer_key
+        FROM facts)
+), expected AS (
+    SELECT CAST(period_start + INTERVAL 3 MONTH AS DATE) AS period_start, source_system,
+           customer_key, true AS was_there
+    FROM bought
+)
+SELECT period_start, source_system, count(first_start) AS customers,
+       count(*) FILTER (first_start = period_start) AS new_customers,
+       count(first_start) FILTER (was_there) AS retained,
+       count(*) FILTER (first_start < period_start AND was_there IS NULL) AS returned,
+       count(*) FILTER (first_start IS NULL) AS lost
+FROM bought FULL JOIN expected USING (period_start, source_system, customer_key)
+WHERE period_start <= (SELECT max(period_start) FROM bought) GROUP BY 1, 2"""
+
+REVENUE_BY_CATEGORY = f"""{_STAR}
+SELECT sale_year, f.source_system, category_genre, sum(amount) AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_units, count(*) AS transaction_count,
+       count(DISTINCT product_key) AS products
+FROM facts f JOIN dim_product USING (product_key) GROUP BY ALL"""
+
 WIDE_SALES = f"""{_STAR}
 SELECT f.source_system, source_transaction_id, transaction_date, year_num, quarter_num, month_name,
        day_of_week, weekend_flag, first_name, last_name, email, product_type, title,

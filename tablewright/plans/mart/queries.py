@@ -1,12 +1,14 @@
 """The mart jobs, run on the film and music extracts in a folder.
 
 The reports here read ``loadable_sales``. To report from a star that is already loaded, give the
-same functions its fact table, as the ``mart-report`` command does.
+same functions its ``reported_sales``, as the ``mart-report`` command does.
 """
 
+from collections.abc import Mapping
 from datetime import date, datetime
 from fractions import Fraction
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,18 @@ from pyspark.sql import functions as F
 from tablewright.operators.inclusion import cells_of, inclusion_dependencies
 from tablewright.operators.reshape import stack
 from tablewright.operators.spelling import spelling_groups
-from tablewright.plans.mart import audit, dimensions, operational, reports, rollups, wide
+from tablewright.plans.mart import audit, dimensions, operational, reports, rollups, spans, wide
 from tablewright.plans.mart.facts import all_sales, loadable_sales
 from tablewright.plans.mart.load import add_delivery, load_star, replace_dimensions
-from tablewright.plans.mart.model import DEFAULT_CALENDAR, FILM, MUSIC, SALES_FACTS, Sources
+from tablewright.plans.mart.model import (
+    DEFAULT_CALENDAR,
+    FILM,
+    MUSIC,
+    SALES_FACTS,
+    Calendar,
+    Sources,
+)
+from tablewright.plans.publishing import publish_load
 from tablewright.session import concurrently
 from tablewright.sources.inputs import input_path, read_input
 from tablewright.sources.scratch import scratch_path
@@ -26,6 +36,12 @@ from tablewright.sources.table_set import TableSet
 # A fixed stamp, so that the same inputs always give the same rows.
 LOAD_TIME = datetime(2026, 1, 1)
 
+# Years from 6 April to 5 April, which cut across all periods of the rollup but its days.
+FISCAL_YEARS = {
+    f"{year}/{year + 1}": Calendar(date(year, 4, 6), date(year + 1, 4, 5))
+    for year in range(DEFAULT_CALENDAR.first_day.year - 1, DEFAULT_CALENDAR.last_day.year + 1)
+}
+
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
     return loadable_sales(Sources.read(spark, folder))
@@ -35,6 +51,11 @@ def _empty_star(spark: SparkSession) -> TableSet:
     return TableSet(spark, scratch_path(spark, "mart"))
 
 
+def _star_with_aggregates(spark: SparkSession, folder: str) -> TableSet:
+    target = scratch_path(spark, "mart")
+    return load_star(Sources.read(spark, folder), target, LOAD_TIME, aggregates=True)
+
+
 def mart_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load both systems into the star, and return the facts as read back."""
     star = load_star(Sources.read(spark, folder), scratch_path(spark, "mart"), LOAD_TIME)
@@ -136,6 +157,25 @@ def mart_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.replace_time_rollup(_empty_star(spark), _facts(spark, folder))
 
 
+def mart_fiscal_years(
+    spark: SparkSession, folder: str, years: Mapping[str, Calendar] = FISCAL_YEARS
+) -> DataFrame:
+    """Load the star, and give each fiscal year's figures per country from its rollup alone."""
+    summary = spans.span_summary(_star_with_aggregates(spark, folder), years, by=["country"])
+    return summary.withColumnRenamed("span", "fiscal_year")
+
+
+def mart_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, and count each system's new, retained, returned and lost by quarter."""
+    return spans.customer_retention(_star_with_aggregates(spark, folder), by=["source_system"])
+
+
+def mart_catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and publish the star, and report revenue by year and category from the named tables."""
+    star = load_star(Sources.read(spark, folder), scratch_path(spark, "mart"), LOAD_TIME)
+    return reports.revenue_by_category(publish_load(star, f"mart_{uuid4().hex}").tables())
+
+
 def approx_customer_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per month, quarter and year, by country and system."""
     return rollups.estimated_customers(_facts(spark, folder))

@@ -68,6 +68,13 @@ def test_a_mart_is_loaded_reported_on_rolled_up_and_flattened(run, awkward, tmp_
     run("add-to-mart", awkward, star, "--sales-only")
     counts = dict(tuples(run("refresh-mart", awkward, star)))
     assert wide_rows == counts["sales_facts"] == counts["wide_sales"]
+    assert run("mart-history", "sales", star).count() == wide_rows
+    assert run("mart-history", "changes", star).isEmpty()
+    assert run("mart-members", "product", star, "2999-01-01").count() == counts["dim_product"]
+    in_all = run("mart-span", star, "2000-01-01", "2025-12-31").first()
+    years = run("mart-retention", "year", star, "--by", "source_system")
+    assert in_all.transaction_count == wide_rows
+    assert in_all.customer_count == sum(row.new_customers for row in years.collect())
     found = run("find-foreign-keys", star).where("is_candidate AND child_table = 'sales_facts'")
     assert ("product_key", "dim_product") in tuples(found, "child_column", "parent_table")
 
@@ -158,3 +165,5 @@ def test_any_table_is_examined_split_and_laid_out(spark, run, tmp_path):
     assert tuples(run("find-spellings", table, "city"), "spelling") == [("Osk",), ("osk ",)]
     run("z-order", table, "city,id", tmp_path / "copy")
     assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == tuples(spark.read.parquet(str(table)))
+    spark.read.parquet(str(table)).where("id <> 4").write.parquet(str(tmp_path / "fewer"))
+    assert tuples(run("compare-tables", table, tmp_path / "fewer", "id")) == [(4, 1, 0, None)]

@@ -30,6 +30,9 @@ EXPECTED = {
     queries.country_revenue_by_year: duckdb_sql.REVENUE_BY_YEAR,
     queries.country_revenue_by_quarter: duckdb_sql.REVENUE_BY_QUARTER,
     queries.mart_time_rollup: duckdb_sql.TIME_ROLLUP,
+    queries.mart_fiscal_years: duckdb_sql.FISCAL_YEARS,
+    queries.mart_customer_retention: duckdb_sql.CUSTOMER_RETENTION,
+    queries.mart_catalog_publish: duckdb_sql.REVENUE_BY_CATEGORY,
     queries.mart_one_big_table: duckdb_sql.WIDE_SALES,
     queries.mart_missing_key_counts: duckdb_sql.MISSING_KEY_COUNTS,
     queries.mart_dropped_sales: duckdb_sql.DROPPED_SALES,
