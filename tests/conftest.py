@@ -15,6 +15,9 @@ PLAN_EVENTS = [
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """One session for the whole run. Building it a second time would move its folders."""
+    if running := SparkSession.getActiveSession():
+        return running
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
