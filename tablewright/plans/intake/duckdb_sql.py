@@ -62,6 +62,17 @@ TWO_RUN_REPORT = f"""{_FILES}, claims AS (
 SELECT run_no, status, count(*) AS files, CAST(sum(file_bytes) AS BIGINT) AS total_bytes
 FROM runs GROUP BY ALL"""
 
+CLEARANCE = f"""{_FILES}, holders AS (
+    FROM files WHERE problem IS NULL AND arrived_at < DATE '2024-09-01'
+    QUALIFY row_number() OVER (PARTITION BY target ORDER BY file_name) = 1
+)
+SELECT f.file_name, sha256(f.content) AS sha256,
+       CASE WHEN f.problem IS NOT NULL THEN 'invalid' WHEN h.file_name IS NULL THEN 'waiting'
+            WHEN h.file_name = f.file_name THEN 'stored' WHEN h.content = f.content THEN 'duplicate'
+            ELSE 'collision' END AS status,
+       h.file_name AS stored_file, (h.content = f.content) IS TRUE AS removable
+FROM files f LEFT JOIN holders h USING (target)"""
+
 EXPORTED_FILES = rf"""
 SELECT target, first_day, extension, customer, stored_bytes AS file_bytes, stored_sha256 AS sha256
 FROM ({FILE_OUTCOMES})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.plans.intake.store import (
     DOCUMENT,
     RUN_REPORT,
+    clearance,
     export_documents,
     exported_files,
     file_outcomes,
@@ -40,6 +41,15 @@ def intake_second_run_report(
     return run_intake(files, root)[RUN_REPORT.name]
 
 
+def intake_clearance(
+    spark: SparkSession, folder: str, last_run_on: date = date(2024, 9, 1)
+) -> DataFrame:
+    """Run on the files that had arrived before a day: which of all files may now be cleared."""
+    files, root = read_input(spark, folder, "intake_files"), scratch_path(spark, "documents")
+    store = run_intake(files.where(F.to_date("arrived_at") < last_run_on.isoformat()), root)
+    return clearance(store, files)
+
+
 def export_stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Take all files into a new store, export it as plain files, and list what lies there."""
     store = run_intake(read_input(spark, folder, "intake_files"), scratch_path(spark, "documents"))

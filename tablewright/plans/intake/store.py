@@ -189,6 +189,40 @@ def verify(store: Mapping[str, DataFrame], files: DataFrame) -> DataFrame:
     )
 
 
+def clearance(store: TableSet, files: DataFrame) -> DataFrame:
+    """Each file's ``status`` against the store, and whether it is ``removable`` without a loss.
+
+    An intake never empties its folder, and a stream passes over names that it knows. This tells the
+    folder's owner what is safe to clear. A file is removable if its target holds its bytes: it is
+    "stored", or a "duplicate" under another name. It is not if it is "invalid", "waiting" for a
+    run, "changed" since its name was stored, or in "collision" with another file.
+
+    Only the store's folders that the files belong in are read, and their bytes are hashed afresh.
+    """
+    described = materialize(digests(parse_names(files.select("file_name", "content"))))
+    # Valid names allow 36,525 first days, which bounds what is collected.
+    days = described.where(present("target")).select("first_day").distinct().collect()
+    near = store.read_or_empty(DOCUMENT).where(F.col("first_day").isin([day for (day,) in days]))
+    holders = stored_documents({DOCUMENT.name: near}).select(
+        "target", F.col("file_name").alias("stored_file"), "stored_sha256"
+    )
+    same_name = F.col("stored_file") == F.col("file_name")
+    same_bytes = (F.col("stored_sha256") == F.col("sha256")).eqNullSafe(True)
+    status = first_label(
+        {
+            "invalid": F.col("problem").isNotNull(),
+            "waiting": F.col("stored_file").isNull(),
+            "stored": same_name & same_bytes,
+            "duplicate": same_bytes,
+            "changed": same_name,
+            "collision": F.lit(True),
+        }
+    )
+    return look_up(described, Lookup(holders, ["target"])).select(
+        "file_name", "sha256", status.alias("status"), "stored_file", same_bytes.alias("removable")
+    )
+
+
 def target_claims(store: Mapping[str, DataFrame]) -> DataFrame:
     """Per target, the file that it holds and the number of different files that wanted it."""
     losers = store[REJECTED_FILE.name].where(F.col("reason") == "collision")

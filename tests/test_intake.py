@@ -17,6 +17,7 @@ EXPECTED = {
     queries.document_intake: duckdb_sql.FILE_OUTCOMES,
     queries.verify_stored_documents: duckdb_sql.VERIFIED_FILES,
     queries.intake_second_run_report: duckdb_sql.TWO_RUN_REPORT,
+    queries.intake_clearance: duckdb_sql.CLEARANCE,
     queries.export_stored_documents: duckdb_sql.EXPORTED_FILES,
 }
 
