@@ -1,4 +1,4 @@
-"""Validity intervals from a feed of changes, and the join that finds the one in force at a time.
+"""Validity intervals from a feed of changes, and the joins and sums that follow them through time.
 
 A join on the key with a BETWEEN filter compares each row with all periods of its key, which is
 quadratic for a much-changed, much-used key. Here rows and periods are sorted into one timeline
@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
-from tablewright.operators.ordered import latest_value, next_value, previous_value
+from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.ordered import latest_value, next_value, previous_value, running_total
 from tablewright.operators.reshape import stack
+from tablewright.sources.scratch import materialize
+
+_BOUNDS = ("valid_from", "valid_to")
 
 
 def validity_periods(
@@ -59,3 +63,82 @@ def as_of_join(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFr
     ended = (F.col("latest.valid_to") <= F.col("place.time")).eqNullSafe(True)
     in_force = (F.when(~ended, F.col("latest")[name]).alias(name) for name in added)
     return matched.select("row.*", *in_force)
+
+
+def overlap_join(rows: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+    """Pair each row with every period of its key that it overlaps, valid as long as both are.
+
+    Both sides hold from valid_from up to valid_to, which is null for no end. The ``periods`` of one
+    key must not overlap; the rows may. Whatever has no key, no start or no length meets nothing.
+
+    The periods that a row overlaps are consecutive. Counting the periods' starts and ends along the
+    timeline numbers them, and tells each row its first and last number. So only pairs that are in
+    the result are ever formed.
+    """
+    added = [name for name in periods.columns if name not in (key, *_BOUNDS)]
+    if clashing := sorted(set(added) & set(rows.columns)):
+        raise ValueError(f"Both the rows and the periods have {', '.join(clashing)}.")
+    # At one instant, a row's end comes before the periods' ends and starts, and its start after.
+    timeline = stack(
+        [
+            _both_ends(periods, key, "period", turns=(2, 1)).withColumn("step", F.lit(1)),
+            _both_ends(rows, key, "row", turns=(3, 0)).withColumn("step", F.lit(0)),
+        ]
+    )
+    counted = materialize(running_total(timeline, "key", "place", "step", "passed").drop("place"))
+    numbered = counted.where(present("period")).selectExpr("key", "passed >> 1 AS number", "period")
+    wanted = (
+        counted.where("step = 0")
+        .groupBy("key", "id")
+        .agg(
+            F.any_value("row", True).alias("row"),
+            F.expr("min(passed) >> 1 AS first"),
+            F.expr("(max(passed) - 1) >> 1 AS last"),
+        )
+        .where(F.col("first") <= F.col("last"))
+        .select("key", "row", F.explode(F.sequence("first", "last")).alias("number"))
+    )
+    return look_up(wanted, Lookup(numbered, ["key", "number"], "inner")).select(
+        *(F.col("row")[name].alias(name) for name in rows.columns if name not in _BOUNDS),
+        *(F.col("period")[name].alias(name) for name in added),
+        F.greatest("row.valid_from", "period.valid_from").alias("valid_from"),
+        F.least("row.valid_to", "period.valid_to").alias("valid_to"),
+    )
+
+
+def sum_over_time(periods: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group, each time ``at`` which the sum of ``value`` over its periods in force changes.
+
+    Returns that ``change`` and the ``total`` from then on. Periods may overlap. A null value counts
+    as 0, and periods without a group, a start or a length do not count.
+    """
+    gain = F.struct(F.col("valid_from").alias("at"), F.col(value).alias("change"))
+    loss = F.struct(F.col("valid_to").alias("at"), (-F.col(value)).alias("change"))
+    changes = (
+        periods.where(_is_lasting(group))
+        .select(group, F.inline(F.array(gain, loss)))
+        .where(present("at"))
+        .groupBy(group, "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    return running_total(changes.where(F.col("change") != 0), group, "at", "change", "total")
+
+
+def _is_lasting(key: str) -> Column:
+    is_empty = (F.col("valid_to") <= F.col("valid_from")).eqNullSafe(True)
+    return present(key, "valid_from") & ~is_empty
+
+
+def _both_ends(table: DataFrame, key: str, name: str, turns: tuple[int, int]) -> DataFrame:
+    """Each row's start and end as two places with one ``id``. The start has the row as ``name``."""
+
+    def place(bound: str, turn: int) -> Column:
+        time = F.col("whole")[bound]
+        return F.struct(time.isNull().alias("never"), time.alias("time"), F.lit(turn).alias("turn"))
+
+    lasting = table.where(_is_lasting(key))
+    numbered = lasting.select(key, F.monotonically_increasing_id(), F.struct("*"))
+    places = F.explode(F.array(*map(place, _BOUNDS, turns)))
+    ends = numbered.toDF("key", "id", "whole").withColumn("place", places)
+    at_start = F.when(F.col("place.turn") == turns[0], F.col("whole"))
+    return ends.select("key", "id", "place", at_start.alias(name))

@@ -3,7 +3,7 @@
 from tablewright.plans.orders.duckdb_sql import EMPLOYEE_SALES
 
 
-def _live_lines(condition: str, newest_first: str = "change_id DESC") -> str:
+def live_lines_after(condition: str, newest_first: str = "change_id DESC") -> str:
     return f"""(
     SELECT line_id, new_row.*, change_id AS last_change_id
     FROM (SELECT * FROM order_line_changes WHERE {condition}
@@ -11,7 +11,7 @@ def _live_lines(condition: str, newest_first: str = "change_id DESC") -> str:
     WHERE op <> 'delete' AND new_row IS NOT NULL)"""
 
 
-LIVE_LINES = f"SELECT * FROM {_live_lines('true')}"
+LIVE_LINES = f"SELECT * FROM {live_lines_after('true')}"
 
 BACKFILLED_TOTALS = f"""
 SELECT s_suppkey AS employee_id, s_name AS employee_name, coalesce(total_revenue, 0) AS total_sold
@@ -21,7 +21,7 @@ TOTALS_BEFORE_AND_AFTER = f"""
 WITH employees AS (
     SELECT old_row.employee_id AS id FROM order_line_changes
     UNION SELECT new_row.employee_id FROM order_line_changes
-), at_start AS {_live_lines("op = 'snapshot'")}, at_end AS {_live_lines("true")}
+), at_start AS {live_lines_after("op = 'snapshot'")}, at_end AS {live_lines_after("true")}
 SELECT id AS employee_id,
     (SELECT coalesce(sum(quantity * CAST(price AS DECIMAL(24,2))), 0) FROM at_start
      WHERE employee_id = id) AS total_before,
@@ -68,7 +68,7 @@ def joined_totals(changed_feeds: int, newest_first: str = "change_id DESC") -> s
 
     return f"""(
     SELECT o.employee_id, sum(quantity * CAST(p.price AS DECIMAL(24,2))) AS total, count(*) AS lines
-    FROM {_live_lines(lines, newest_first)} l
+    FROM {live_lines_after(lines, newest_first)} l
     JOIN {live("product_price_changes", "product_id", products)} p USING (product_id)
     JOIN {live("order_header_changes", "order_id", orders)} o USING (order_id) GROUP BY 1)"""
 
@@ -105,6 +105,34 @@ FROM order_line_changes LEFT JOIN periods
 ON id = new_row.product_id AND valid_from <= changed_at AND (changed_at < valid_to) IS NOT FALSE
 WHERE op <> 'delete' AND new_row IS NOT NULL"""
 
+
+def _at_each_close(feed: str, key: str) -> str:
+    return f"""(FROM {feed} JOIN days ON CAST(changed_at AS DATE) <= day QUALIFY op <> 'delete' AND
+        row_number() OVER (PARTITION BY day, {key} ORDER BY changed_at DESC, change_id DESC) = 1)"""
+
+
+CLOSING_TOTALS = f"""
+WITH days AS (
+    SELECT CAST(changed_at AS DATE) AS day FROM order_line_changes
+    UNION SELECT CAST(changed_at AS DATE) FROM product_price_changes
+    UNION SELECT CAST(changed_at AS DATE) FROM order_header_changes
+), sold AS (
+    SELECT day, employee_id, sum(quantity * CAST(price AS DECIMAL(24,2))) AS total
+    FROM (SELECT day, new_row.order_id, new_row.product_id, new_row.quantity
+          FROM {_at_each_close("order_line_changes", "line_id")})
+    JOIN {_at_each_close("product_price_changes", "product_id")} USING (day, product_id)
+    JOIN {_at_each_close("order_header_changes", "order_id")} USING (day, order_id) GROUP BY ALL
+), totals AS (
+    SELECT employee_id, day, coalesce(total, 0) AS total_sold
+    FROM (SELECT employee_id, unnest((SELECT list(day) FROM days)) AS day
+          FROM (SELECT DISTINCT employee_id FROM sold WHERE employee_id IS NOT NULL))
+    LEFT JOIN sold USING (employee_id, day)
+)
+SELECT employee_id, day,
+       total_sold - lag(total_sold, 1, 0) OVER (PARTITION BY employee_id ORDER BY day) AS change,
+       total_sold
+FROM totals QUALIFY change <> 0"""
+
 TOTAL_HISTORY = """
 WITH states AS (
     SELECT DISTINCT change_id, op, line_id,

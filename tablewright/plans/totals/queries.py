@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.edits import delete_rows, update_rows
 from tablewright.plans.orders.model import read_order_book
-from tablewright.plans.totals import maintenance, prices
+from tablewright.plans.totals import closing, maintenance, prices
 from tablewright.plans.totals.history import total_history
 from tablewright.plans.totals.lines import is_snapshot, lines_where, live_lines, merge_lines
 from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL
@@ -107,6 +107,12 @@ def line_prices_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return prices.valued_changes(read_input(spark, folder, "order_line_changes"), periods)
 
 
+def employee_closing_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each total at the close of every day on which lines, prices or orders moved it."""
+    feeds = (read_input(spark, folder, name) for name in maintenance.FEEDS)
+    return closing.replace_closing_totals(TableSet(spark, scratch_path(spark, "closing")), *feeds)
+
+
 def _stored_invoice_lines(spark: SparkSession, folder: str) -> TableSet:
     tables = TableSet(spark, scratch_path(spark, "invoice-lines"))
     spec = TableSpec(_INVOICE_LINES, SCHEMAS[_INVOICE_LINES], key=["invoice_line_id"])

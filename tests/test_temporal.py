@@ -1,12 +1,14 @@
 import random
 from bisect import bisect_right
-from itertools import groupby
+from collections import Counter
+from itertools import groupby, pairwise
+from math import inf
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.temporal import as_of_join, validity_periods
-from tests.support import frame, plan_of, tuples
+from tablewright.operators.temporal import as_of_join, overlap_join, sum_over_time, validity_periods
+from tests.support import frame, plan_of, tuples, work_done
 
 CHANGES = "id int, at int, number int, price int, listed boolean"
 PERIODS = "id int, price int, valid_from int, valid_to int"
@@ -61,3 +63,57 @@ def test_a_period_holds_its_start_but_not_its_end_and_odd_rows_stay(spark):
     assert [row[2] for row in tuples(joined)] == [None, None, None, 7, 7, 7, None, None]
     with pytest.raises(ValueError, match="price"):
         as_of_join(joined, periods, "id", "at")
+
+
+def random_spans(rng, count):
+    """Rows of a key, a number and a span, which may be endless, empty, reversed or incomplete."""
+    for number in range(count):
+        start = rng.randrange(-5, 65)
+        end = rng.choice([None, start + rng.randrange(-1, 20)])
+        yield rng.choice([1, 1, 1, 2, 3, None]), number, rng.choice([start] * 30 + [None]), end
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_overlaps_equal_a_comparison_of_all_pairs(spark):
+    rng, periods = random.Random(4), [(None, 1, 0, None), (1, 1, 7, 7), (1, 1, None, 9)]
+    for key, last in ((1, None), (2, 60)):
+        spans = pairwise([*sorted(rng.sample(range(60), 20)), last])
+        periods += [(key, rng.choice([5, None]), *span) for span in spans if rng.random() < 0.8]
+    rows = list(random_spans(rng, 1500))
+    rows += rows[:40]
+    expected = Counter()
+    for key, number, start, end in rows:
+        for other, price, since, until in periods:
+            if None not in (key, start, since) and key == other:
+                first, beyond = max(start, since), min({end, until, inf} - {None})
+                if first < beyond:
+                    expected[key, number, price, first, None if beyond == inf else beyond] += 1
+    spread = frame(spark, PERIODS.replace("price", "n"), rows).repartition(3)
+    joined = overlap_join(spread, frame(spark, PERIODS, periods), "id")
+    assert Counter(map(tuple, joined.collect())) == expected
+    with pytest.raises(ValueError, match="price"):
+        overlap_join(joined, frame(spark, PERIODS, periods), "id")
+
+
+def test_the_overlaps_of_a_single_key_cost_no_more_than_their_number(spark):
+    size = 20_000
+    periods = spark.range(size).selectExpr("1 AS k", "2 * id AS valid_from", "2 * id + 2 valid_to")
+    rows = periods.selectExpr("k", "valid_from + 1 AS valid_from", "valid_to + 1 AS valid_to")
+    with work_done(spark) as work:
+        assert overlap_join(rows, periods, "k").count() == 2 * size - 1
+    assert work["rows shuffled"] < 12 * size
+
+
+def test_sums_over_time_equal_a_sum_at_every_instant(spark):
+    rng = random.Random(5)
+    spans = random_spans(rng, 400)
+    periods = [(key, rng.choice([-1, 1, 2, None]), start, end) for key, _, start, end in spans]
+
+    def total(key, at):
+        begun = [p for p in periods if p[0] == key and p[2] is not None and p[2] <= at]
+        return sum(price or 0 for _, price, _, end in begun if end is None or at < end)
+
+    instants = [(key, at) for key in (1, 2, 3) for at in range(-6, 90)]
+    steps = [(key, at, total(key, at) - total(key, at - 1), total(key, at)) for key, at in instants]
+    summed = sum_over_time(frame(spark, PERIODS, periods), "id", "price")
+    assert tuples(summed) == [step for step in steps if step[2]]

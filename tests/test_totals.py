@@ -36,6 +36,7 @@ EXPECTED = {
     queries.order_lines_merge: duckdb_sql.LIVE_LINES,
     queries.employee_total_history: duckdb_sql.TOTAL_HISTORY,
     queries.line_prices_as_of: duckdb_sql.LINES_AT_THEIR_PRICES,
+    queries.employee_closing_totals: duckdb_sql.CLOSING_TOTALS,
     queries.update_lines_where: duckdb_sql.UPDATED_LINES,
     queries.delete_lines_where: duckdb_sql.REMAINING_LINES,
 }
