@@ -5,6 +5,9 @@ row count and the sum of its rows' hashes. Sums need no order and add up inside
 level shuffles a few numbers per range. The search descends only into the nodes that differ, and
 only the rows under differing leaves are shuffled and compared.
 
+A key of any other type is first hashed to about as many numbers as there are rows. That scatters
+neighbouring keys, so less adds up inside a task, but whole rows still move only near a difference.
+
 A reported difference is always real. A real one goes unseen with probability about 2^-63 a level.
 """
 
@@ -12,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.text import quoted
 from tablewright.operators.lookups import Lookup, look_up
@@ -30,8 +34,8 @@ def surplus_rows(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     return both.agg(F.sum("_sign").alias("surplus")).where(F.col("surplus") != 0)
 
 
-def differing_nodes(ours: DataFrame, theirs: DataFrame, key: str, bits: int) -> DataFrame:
-    """Each ``_node``, a key without its low ``bits``, under which the tables' rows differ."""
+def differing_nodes(ours: DataFrame, theirs: DataFrame, node: Column) -> DataFrame:
+    """Each ``_node`` under which the tables' rows differ."""
     columns = [F.col(quoted(name)) for name in ours.columns]
     # A hash skips nulls, so where they stand is hashed as well.
     digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
@@ -40,7 +44,7 @@ def differing_nodes(ours: DataFrame, theirs: DataFrame, key: str, bits: int) ->
     balances = F.array(*(F.sum(F.col("_sign") * part) for part in [F.lit(1), *parts]))
     return (
         _signed(ours, theirs)
-        .select(_node(key, bits), "_sign", digest.alias("_digest"))
+        .select(node.alias("_node"), "_sign", digest.alias("_digest"))
         .groupBy("_node")
         .agg(balances.alias("balances"))
         .where(F.exists("balances", lambda balance: balance != 0))
@@ -52,13 +56,14 @@ def rows_near_differences(
     ours: DataFrame, theirs: DataFrame, key: str, level_bits: Sequence[int] = LEVEL_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables, cut down to the leaves that differ. Each level scans them again."""
-    sides = ours, theirs
+    sides, number = (ours, theirs), _key_number(ours, key)
     for bits in level_bits:
-        nodes = materialize(differing_nodes(*sides, key, bits))
+        node = F.shiftright(number, bits)
+        nodes = materialize(differing_nodes(*sides, node))
         if nodes.isEmpty():
             return ours.limit(0), theirs.limit(0)
         under = Lookup(nodes, ["_node"], "semi", match_nulls=True)
-        placed = (rows.select("*", _node(key, bits)) for rows in (ours, theirs))
+        placed = (rows.withColumn("_node", node) for rows in (ours, theirs))
         sides = tuple(look_up(rows, under).drop("_node") for rows in placed)
     return sides
 
@@ -100,9 +105,34 @@ def key_differences(
     return keys.where("_differs").drop("_differs")
 
 
+def changes_between(
+    old: DataFrame, new: DataFrame, key: str, level_bits: Sequence[int] = LEVEL_BITS
+) -> DataFrame:
+    """The change feed that turns ``old`` into ``new``, two tables of the same columns and types.
+
+    Each differing key gets an ``op`` (insert, update or delete), and its other columns as the
+    structs ``old_row`` and ``new_row``. Copies of a row count once. A key whose rows differ within
+    one table has no single change, so it fails the job if it lies near a difference.
+    """
+    row = F.struct(*(quoted(name) for name in old.columns if name != key))
+    problem = F.format_string("Rows that differ share the key %s.", F.col(key).cast("string"))
+
+    def only_row(sign: int) -> Column:
+        own = F.when(F.col("_sign") == sign, row)
+        return F.when(F.min(own) != F.max(own), F.raise_error(problem)).otherwise(F.min(own))
+
+    near = _signed(*rows_near_differences(old, new, key, level_bits))
+    images = near.groupBy(key).agg(only_row(1).alias("old_row"), only_row(-1).alias("new_row"))
+    before, after = F.col("old_row"), F.col("new_row")
+    op = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    return images.where(~before.eqNullSafe(after)).select(op.alias("op"), key, before, after)
+
+
 def _signed(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     return ours.withColumn("_sign", F.lit(1)).unionByName(theirs.withColumn("_sign", F.lit(-1)))
 
 
-def _node(key: str, bits: int) -> Column:
-    return F.shiftright(F.col(key).cast("bigint"), bits).alias("_node")
+def _key_number(rows: DataFrame, key: str) -> Column:
+    if isinstance(rows.select(key).schema[0].dataType, IntegralType):
+        return F.col(key).cast("bigint")
+    return F.pmod(F.xxhash64(key), F.lit(rows.count() + 1))

@@ -41,11 +41,19 @@ class FedTable(NamedTuple):
         columns = f"{key} bigint NOT NULL, {fields}, {state}"
         return cls(name, key, TableSpec(name, columns, key=[key], range_by=key))
 
+    @property
+    def extract_counter(self) -> str:
+        """The counter that holds the last change which a full extract of the table included."""
+        return f"{self.name} extracted through"
+
     def merge(self, tables: TableSet, incoming: DataFrame) -> Change:
         """Store each key's last incoming state, if newer than the stored one. The caller publishes.
 
-        Columns that the feed does not carry keep their stored values.
+        Columns that the feed does not carry keep their stored values. States from before the last
+        full extract are passed over.
         """
+        if (through := tables.counters.get(self.extract_counter)) is not None:
+            incoming = incoming.where(F.col("last_change_id") >= through)
         latest = latest_per_key(incoming, self.key, "last_change_id")
         if self.name not in tables:
             written = tables.replace(self.spec.fitted_to(incoming), latest)

@@ -3,7 +3,11 @@ from collections import Counter
 
 import pytest
 
-from tablewright.operators.differences import key_differences, rows_near_differences
+from tablewright.operators.differences import (
+    changes_between,
+    key_differences,
+    rows_near_differences,
+)
 from tests.support import frame, tuples, work_done
 
 ROWS = "id long, a string, b string, amount int"
@@ -35,3 +39,21 @@ def test_differences_equal_a_comparison_of_all_rows(spark):
     sizes = [Counter(row[0] for row in side) for side in (ours, theirs)]
     expected = {key: (sizes[0][key], sizes[1][key]) for key, *_ in unequal}
     assert {row.id: (row.our_rows, row.their_rows) for row in found.collect()} == expected
+
+
+def test_changes_are_found_by_a_text_key_and_a_key_with_two_rows_is_refused(spark):
+    same = spark.range(50_000).selectExpr("concat('k', id) AS code", "1 AS amount")
+    old = [("gone", 1), ("changed", None), ("copied", 2), (None, 3)]
+    new = [("new", None), ("changed", 5), ("copied", 2), ("copied", 2), (None, 4)]
+    old, new = (same.union(frame(spark, "code string, amount int", rows)) for rows in (old, new))
+    with work_done(spark) as work:
+        found = tuples(changes_between(old, new, "code", level_bits=(10, 4)))
+    assert found == [
+        ("delete", "gone", (1,), None),
+        ("insert", "new", None, (None,)),
+        ("update", None, (3,), (4,)),
+        ("update", "changed", (None,), (5,)),
+    ]
+    assert work["rows shuffled"] < 10_000
+    with pytest.raises(Exception, match="share the key k7"):
+        changes_between(same, same.union(spark.sql("SELECT 'k7', 2")), "code", [6]).collect()
