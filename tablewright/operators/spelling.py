@@ -48,6 +48,33 @@ def spelling_groups(texts: DataFrame, edits: int = 1) -> DataFrame:
     return shared.select("scope", "spelling", "occurrences", "main_spelling", "group_size")
 
 
+def spelling_corrections(texts: DataFrame, edits: int = 1, dominance: int = 10) -> DataFrame:
+    """The members of ``spelling_groups`` that are safely taken for their ``main_spelling``.
+
+    A group may hold several real names, as Iran and Iraq, or chain distant ones. So a spelling is
+    corrected only if it equals the main one but for case and outer spaces, or lies within ``edits``
+    of it directly while the main one is at least ``dominance`` times as frequent.
+    """
+    groups = materialize(spelling_groups(texts, edits))
+    is_main = F.col("spelling") == F.col("main_spelling")
+    mains = groups.where(is_main).selectExpr("scope", "main_spelling", "occurrences AS main_count")
+    others = look_up(groups.where(~is_main), Lookup(mains, ["scope", "main_spelling"], "inner"))
+    distance = F.levenshtein(_folded(F.col("spelling")), _folded(F.col("main_spelling")), edits)
+    is_rare = F.col("occurrences") * dominance <= F.col("main_count")
+    safe = others.where((distance == 0) | ((distance > 0) & is_rare))
+    return safe.select("scope", "spelling", "occurrences", "main_spelling")
+
+
+def respelled(rows: DataFrame, column: str, corrections: DataFrame) -> DataFrame:
+    """Replace each ``spelling`` in a column by its ``main_spelling``, and keep all other values.
+
+    Of several corrections for one spelling the smallest counts, so that rows never multiply.
+    """
+    chosen = corrections.groupBy(F.col("spelling").alias(column))
+    found = look_up(rows, Lookup(chosen.agg(F.min("main_spelling").alias("_main")), [column]))
+    return found.withColumn(column, F.coalesce("_main", column)).drop("_main")
+
+
 def close_links(forms: DataFrame, edits: int) -> DataFrame:
     """Edges between close texts, enough to connect all that are close.
 

@@ -4,6 +4,7 @@ import re
 from string import ascii_lowercase, ascii_uppercase
 
 from tablewright.plans.mart.audit import MAX_LENGTHS
+from tablewright.plans.mart.countries import COUNTRY_COLUMNS
 from tablewright.plans.mart.model import MUSIC_ID_BITS
 from tablewright.sources.inputs import SCHEMAS
 
@@ -360,28 +361,34 @@ FROM described c JOIN described p USING (source_system, kind, cell)
 WHERE p.kinds = p.total AND (c.source_table <> p.source_table OR c.name <> p.name)
 GROUP BY 1, 2, 3, 4, 5, 6, 7, 10"""
 
+_VISIT_NAMES = """UNION ALL SELECT 'restaurant', restaurant FROM visit_rows
+        UNION ALL SELECT 'server_name', server_name FROM visit_rows
+        UNION ALL SELECT 'customer_name', customer_name FROM visit_rows"""
+
 # Two texts are one edit apart if their common beginning and common end leave one character over.
+_WITHIN_ONE_EDIT = """list_bool_or([
+    a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:])
+                                 OR a.form[i + 1:] = b.form[i + 2:])
+    FOR i IN range(length(a.form) + 1)])"""
+
+_FORM = f"translate(trim(spelling, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS form"
+
 SPELLING_GROUPS = f"""
 WITH RECURSIVE spellings AS (
-    SELECT *, count(*) AS occurrences,
-           translate(trim(spelling, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS form,
+    SELECT *, count(*) AS occurrences, {_FORM},
            form[:length(form) // 2] AS head, form[length(form) // 2 + 1:] AS tail
     FROM (
         SELECT 'country' AS lookup_name, country AS spelling FROM film_customers
         UNION ALL SELECT 'country', country FROM music_customers
         UNION ALL SELECT 'country', billing_country FROM music_invoice_lines
-        UNION ALL SELECT 'restaurant', restaurant FROM visit_rows
-        UNION ALL SELECT 'server_name', server_name FROM visit_rows
-        UNION ALL SELECT 'customer_name', customer_name FROM visit_rows)
+        {_VISIT_NAMES})
     WHERE spelling <> '' GROUP BY lookup_name, spelling
 ), close AS MATERIALIZED (
     SELECT lookup_name, a.spelling AS one, b.spelling AS other
     FROM spellings a JOIN spellings b USING (lookup_name)
     WHERE CASE WHEN abs(length(a.form) - length(b.form)) <= 1
-                AND (starts_with(b.form, a.head) OR ends_with(b.form, a.tail)) THEN list_bool_or([
-        a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:])
-                                     OR a.form[i + 1:] = b.form[i + 2:])
-        FOR i IN range(length(a.form) + 1)]) END
+                AND (starts_with(b.form, a.head) OR ends_with(b.form, a.tail))
+               THEN {_WITHIN_ONE_EDIT} END
 ), reached AS (
     FROM close UNION
     SELECT r.lookup_name, r.one, c.other
@@ -393,3 +400,26 @@ SELECT s.lookup_name, s.spelling, s.occurrences,
 FROM reached r JOIN spellings s ON s.lookup_name = r.lookup_name AND s.spelling = r.one
 JOIN spellings o ON o.lookup_name = r.lookup_name AND o.spelling = r.other
 GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+_CORRECTED_TABLES = ", ".join(
+    f"""corrected_{table} AS (
+    SELECT t.* REPLACE (coalesce(corrected_to, {column}) AS {column})
+    FROM {table} t LEFT JOIN corrections ON spelling = {column})"""
+    for table, column in COUNTRY_COLUMNS.items()
+)
+
+_PER_COUNTRY = f"{_STAR} SELECT country, count(*) AS n, sum(amount) AS total FROM facts GROUP BY 1"
+
+CORRECTED_COUNTRIES = f"""
+WITH grouped AS MATERIALIZED (
+    SELECT *, {_FORM} FROM ({SPELLING_GROUPS.replace(_VISIT_NAMES, "")})
+), corrections AS MATERIALIZED (
+    SELECT a.spelling, b.spelling AS corrected_to
+    FROM grouped a JOIN grouped b ON b.spelling = a.main_spelling AND b.spelling <> a.spelling
+    WHERE a.form = b.form OR 10 * a.occurrences <= b.occurrences AND {_WITHIN_ONE_EDIT}
+), {_CORRECTED_TABLES}
+SELECT country, coalesce(s.n, 0) AS sales_as_spelled, coalesce(s.total, 0) AS revenue_as_spelled,
+       coalesce(c.n, 0) AS sales_corrected, coalesce(c.total, 0) AS revenue_corrected, corrected_to
+FROM ({_PER_COUNTRY}) s
+FULL JOIN ({re.sub("|".join(COUNTRY_COLUMNS), lambda name: "corrected_" + name[0], _PER_COUNTRY)}) c
+USING (country) LEFT JOIN corrections ON spelling = country"""

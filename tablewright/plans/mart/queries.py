@@ -17,6 +17,7 @@ from tablewright.operators.inclusion import cells_of, inclusion_dependencies
 from tablewright.operators.reshape import stack
 from tablewright.operators.spelling import spelling_groups
 from tablewright.plans.mart import audit, dimensions, operational, reports, rollups, spans, wide
+from tablewright.plans.mart.countries import country_corrections, with_corrected_countries
 from tablewright.plans.mart.facts import all_sales, loadable_sales
 from tablewright.plans.mart.load import add_delivery, load_star, replace_dimensions
 from tablewright.plans.mart.model import (
@@ -261,3 +262,17 @@ def lookup_spelling_groups(spark: SparkSession, folder: str, edits: int = 1) ->
         for scope, table, name in looked_up
     )
     return spelling_groups(texts, edits).withColumnRenamed("scope", "lookup_name")
+
+
+def mart_corrected_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales and revenue that load per country, as spelled and once its slips are corrected."""
+    sources = Sources.read(spark, folder)
+    corrections = country_corrections(sources)
+    versions = {"as_spelled": sources, "corrected": with_corrected_countries(sources, corrections)}
+    sales = stack(
+        loadable_sales(extracts).selectExpr("country", f"1 sales_{name}", f"amount revenue_{name}")
+        for name, extracts in versions.items()
+    )
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in sales.columns[1:])
+    renamed = corrections.selectExpr("spelling AS country", "main_spelling AS corrected_to")
+    return sales.groupBy("country").agg(*sums).join(renamed, "country", "left")

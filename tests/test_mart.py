@@ -41,6 +41,7 @@ EXPECTED = {
     queries.orphan_sales_references: duckdb_sql.ORPHAN_IDS,
     queries.foreign_key_discovery: duckdb_sql.FOREIGN_KEY_CANDIDATES,
     queries.lookup_spelling_groups: duckdb_sql.SPELLING_GROUPS,
+    queries.mart_corrected_countries: duckdb_sql.CORRECTED_COUNTRIES,
 }
 SORTED = {queries.country_revenue_by_year, queries.country_revenue_by_quarter}
 
