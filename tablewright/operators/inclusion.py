@@ -4,18 +4,31 @@ No two columns are ever joined. An index lists, for each value, the columns that
 pre-aggregated shuffle serves all pairs, and a value costs the same however many rows have it.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
+from itertools import combinations, product
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.conditions import present
 from tablewright.functions.text import quoted
+from tablewright.operators.reshape import stack
 from tablewright.sources.scratch import materialize
 
 KEY_TYPES = ("bigint", "string")
 
+# The search for composite keys fails rather than index more tuples of columns than this.
+MAX_TUPLES = 2_000
+
 _COLUMN = ["table", "column"]
+_CELLS = "array<struct<column: string, kind: string, value: string>>"
+
+_Names = tuple[str, ...]
+_Figures = Mapping[tuple[str, str], Row]
 
 
 def cells_of(rows: DataFrame, table: str) -> DataFrame:
@@ -25,7 +38,7 @@ def cells_of(rows: DataFrame, table: str) -> DataFrame:
         for name, kind in rows.dtypes
         if kind in KEY_TYPES and name != table
     ]
-    typed = F.array(*cells).cast("array<struct<column: string, kind: string, value: string>>")
+    typed = F.array(*cells).cast(_CELLS)
     return rows.select(F.col(quoted(table)).alias("table"), F.inline(typed))
 
 
@@ -36,17 +49,105 @@ def inclusion_dependencies(cells: DataFrame, orphan_share: Fraction = Fraction(0
     are compared exactly. The counts leave out the child's nulls; its orphans are what the parent
     lacks. A pair ``is_candidate`` if at most ``orphan_share`` of the child's rows are orphans.
     """
+    index, columns = _indexed(cells)
+    orphans, rows = F.col("orphan_rows"), F.col("child_rows")
+    few = orphans * orphan_share.denominator <= rows * orphan_share.numerator
+    return _overlaps(index, columns, columns.where("is_key")).withColumn("is_candidate", few)
+
+
+def composite_foreign_keys(
+    tables: Mapping[str, DataFrame], width: int = 2, orphan_share: Fraction = Fraction(0)
+) -> DataFrame:
+    """The candidates of ``inclusion_dependencies`` among tuples of ``width`` columns.
+
+    A parent is a tuple that is never null and never repeats, though each of its columns repeats.
+    A child is any other tuple of one table, in any order; its rows with a null are left out. Both
+    are named by their columns, joined by commas. Text and whole numbers of any size are examined.
+
+    The single columns are indexed first. An orphan of a column is an orphan of its tuple, unless
+    another column is null there. That rules out nearly all tuples, and never a candidate. What is
+    left is indexed in a second pass. Only figures per column and pair of columns are collected.
+    """
+    typed = {name: _with_wide_numbers(rows) for name, rows in tables.items()}
+    named = (rows.withColumn("_table", F.lit(name)) for name, rows in typed.items())
+    cells = stack(cells_of(rows, "_table") for rows in named)
+    index, columns = _indexed(cells)
+    parts = columns.where((F.col("rows") == F.col("total")) & ~F.col("is_key"))
+    figures = {(row.table, row.column): row for row in columns.collect()}
+    orphans = {row[:4]: row.orphan_rows for row in _overlaps(index, columns, parts).collect()}
+    wanted = defaultdict(set)
+    for parent, key in _possible_keys(typed, figures, width):
+        for child in typed:
+            for chosen in _possible_children(child, parent, key, figures, orphans, orphan_share):
+                wanted[child].add(chosen)
+                wanted[parent].add(key)
+                if sum(map(len, wanted.values())) > MAX_TUPLES:
+                    raise ValueError(f"More than {MAX_TUPLES} tuples of columns may be keys.")
+    tuples = [_tuple_cells(name, typed[name], sorted(chosen)) for name, chosen in wanted.items()]
+    found = inclusion_dependencies(stack([cells.limit(0), *tuples]), orphan_share)
+    keys = [",".join([parent, *key]) for parent, key in _possible_keys(typed, figures, width)]
+    is_listed = F.concat_ws(",", "parent_table", "parent_column").isin(keys)
+    return found.where(F.col("is_candidate") & is_listed).drop("is_candidate")
+
+
+def _with_wide_numbers(rows: DataFrame) -> DataFrame:
+    whole = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return rows.withColumns({name: F.col(quoted(name)).cast("bigint") for name in whole})
+
+
+def _possible_keys(
+    tables: Mapping[str, DataFrame], figures: _Figures, width: int
+) -> Iterator[tuple[str, _Names]]:
+    """Each table's tuples of filled, repeating columns with enough values to tell rows apart."""
+    for table, rows in tables.items():
+        own = [figures[table, name] for name in rows.columns if (table, name) in figures]
+        for key in combinations([c for c in own if c.rows == c.total and not c.is_key], width):
+            if prod(column.values for column in key) >= key[0].total:
+                yield table, tuple(column.column for column in key)
+
+
+def _possible_children(
+    child: str,
+    parent: str,
+    key: _Names,
+    figures: _Figures,
+    orphans: Mapping[_Names, int],
+    share: Fraction,
+) -> Iterator[_Names]:
+    """The tuples of a table whose single columns do not show too many orphans already."""
+    own = [column for (table, _), column in figures.items() if table == child]
+    links = [[(c, orphans.get((child, c.column, parent, part))) for c in own] for part in key]
+    for chosen in product(*([link for link in part if link[1] is not None] for part in links)):
+        names = tuple(column.column for column, _ in chosen)
+        nulls = sum(column.total - column.rows for column, _ in chosen)
+        few = all(count - nulls <= share * column.rows for column, count in chosen)
+        if few and len(set(names)) == len(key) and (child, names) != (parent, key):
+            yield names
+
+
+def _tuple_cells(table: str, rows: DataFrame, tuples: Iterable[_Names]) -> DataFrame:
+    def cell(names: _Names) -> Column:
+        kind = ",".join(rows.schema[name].dataType.simpleString() for name in names)
+        text = F.to_json(F.array(*(F.col(quoted(name)).cast("string") for name in names)))
+        return F.struct(F.lit(",".join(names)), F.lit(kind), F.when(present(*names), text))
+
+    cells = F.array(*map(cell, tuples)).cast(_CELLS)
+    return rows.select(F.lit(table).alias("table"), F.inline(cells))
+
+
+def _indexed(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that each column has of each value, and each column's figures."""
     index = materialize(cells.groupBy(*_COLUMN, "kind", "value").agg(F.count("*").alias("rows")))
-    filled = index.where(present("value"))
-    columns = materialize(
-        index.groupBy(*_COLUMN).agg(
-            F.sum(F.when(present("value"), F.col("rows"))).alias("rows"),
-            F.count("value").alias("values"),
-            (F.sum("rows") == F.count("value")).alias("is_key"),
-        )
+    columns = index.groupBy(*_COLUMN).agg(
+        F.sum("rows").alias("total"),
+        F.sum(F.when(present("value"), F.col("rows"))).alias("rows"),
+        F.count("value").alias("values"),
+        (F.sum("rows") == F.count("value")).alias("is_key"),
     )
-    keys = columns.where("is_key")
+    return index.where(present("value")), materialize(columns)
+
 
+def _overlaps(index: DataFrame, columns: DataFrame, parents: DataFrame) -> DataFrame:
     def as_role(rows: DataFrame, role: str, *figures: str) -> DataFrame:
         shared = [name for name in ("kind", "value") if name in rows.columns]
         return rows.select(*shared, *(F.col(n).alias(f"{role}_{n}") for n in (*_COLUMN, *figures)))
@@ -54,25 +155,22 @@ def inclusion_dependencies(cells: DataFrame, orphan_share: Fraction = Fraction(0
     child, parent = ([f"{role}_{name}" for name in _COLUMN] for role in ("child", "parent"))
     # A value has one row per column that holds it, so the schema bounds this join's fan-out.
     matched = (
-        as_role(filled, "child", "rows")
-        .join(as_role(filled.join(keys, _COLUMN, "semi"), "parent"), ["kind", "value"])
+        as_role(index, "child", "rows")
+        .join(as_role(index.join(parents, _COLUMN, "semi"), "parent"), ["kind", "value"])
         .where(F.array(*child) != F.array(*parent))
         .groupBy(*child, *parent)
         .agg(F.sum("child_rows").alias("found_rows"), F.count("*").alias("found_values"))
     )
-    orphans = F.col("child_rows") - F.col("found_rows")
-    few = orphans * orphan_share.denominator <= F.col("child_rows") * orphan_share.numerator
     return (
         matched.join(as_role(columns, "child", "rows", "values"), child)
-        .join(as_role(keys, "parent", "values"), parent)
+        .join(as_role(parents, "parent", "values"), parent)
         .select(
             *child,
             *parent,
             "child_rows",
             "child_values",
-            orphans.alias("orphan_rows"),
+            (F.col("child_rows") - F.col("found_rows")).alias("orphan_rows"),
             (F.col("child_values") - F.col("found_values")).alias("orphan_values"),
             "parent_values",
-            few.alias("is_candidate"),
         )
     )

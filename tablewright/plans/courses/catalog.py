@@ -87,6 +87,15 @@ def listed_prerequisites(modules: DataFrame) -> DataFrame:
     return _entries(modules, "prerequisites").toDF(*MODULE_KEY, *PREREQUISITE_KEY).distinct()
 
 
+def unchecked_tables(modules: DataFrame) -> dict[str, DataFrame]:
+    """The catalogue as three flat tables, before any rule has turned a row away."""
+    return {
+        "module": modules.select(*MODULE.schema.names),
+        "listed_prerequisite": listed_prerequisites(modules),
+        "listed_author": _entries(modules, "authors"),
+    }
+
+
 def author_candidates(modules: DataFrame, chosen: DataFrame) -> DataFrame:
     """All entries of the author lists, of which only those ``chosen`` by ``authors`` load."""
     fields = AUTHOR.schema.names

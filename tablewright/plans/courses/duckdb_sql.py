@@ -1,5 +1,7 @@
 """The course results in DuckDB's SQL, over a view named after the input table."""
 
+from itertools import permutations
+
 _CATALOG = """
 WITH RECURSIVE author_entries AS (
     SELECT subject, module_number, entry.*
@@ -84,3 +86,37 @@ STUDY_LEVELS = f"""{_PATHS}, blocked AS (
 )
 SELECT subject, module_number, max(level) AS study_level, max(level) IS NULL AS blocked
 FROM course_modules LEFT JOIN chains USING (subject, module_number) GROUP BY ALL"""
+
+# Each unchecked table's source and columns.
+_UNCHECKED = {
+    "module": ("course_modules", "subject module_number title"),
+    "listed_prerequisite": ("listed", "subject module_number prereq_subject prereq_number"),
+    "listed_author": (
+        "author_entries",
+        "subject module_number aid author_name per_diem_rate exp_id",
+    ),
+}
+
+_COLUMN_PAIRS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source, '{a},{b}' AS name, {i < j} AS in_order,
+        typeof({a}) || typeof({b}) AS kind, CAST({a} AS VARCHAR) AS a, CAST({b} AS VARCHAR) AS b
+    FROM {source}"""
+    for table, (source, names) in _UNCHECKED.items()
+    for (i, a), (j, b) in permutations(enumerate(names.split()), 2)
+)
+
+COMPOSITE_FOREIGN_KEYS = f"""{_CATALOG}, pairs AS MATERIALIZED (FROM ({_COLUMN_PAIRS})
+), figures AS (
+    SELECT source, name, count(a || b) AS filled,
+           count(DISTINCT (a, b)) FILTER (a || b IS NOT NULL) AS kinds,
+           in_order AND kinds = count(*) AND kinds > greatest(count(DISTINCT a), count(DISTINCT b))
+               AS is_key
+    FROM pairs GROUP BY source, name, in_order
+), described AS (FROM pairs JOIN figures USING (source, name))
+SELECT c.source AS child_table, c.name AS child_column, p.source AS parent_table,
+       p.name AS parent_column, c.filled AS child_rows, c.kinds AS child_values,
+       c.filled - count(*) AS orphan_rows, c.kinds - count(DISTINCT (a, b)) AS orphan_values,
+       p.kinds AS parent_values
+FROM described c JOIN described p USING (kind, a, b)
+WHERE p.is_key AND (c.source <> p.source OR c.name <> p.name)
+GROUP BY 1, 2, 3, 4, 5, 6, 9 HAVING 10 * orphan_rows <= c.filled"""

@@ -1,8 +1,11 @@
 """The course jobs, run on the ``course_modules`` table of a folder."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.constraints import orphans
+from tablewright.operators.inclusion import composite_foreign_keys
 from tablewright.plans.courses import catalog, reports
 from tablewright.sources.inputs import read_input
 from tablewright.sources.scratch import scratch_path
@@ -35,6 +38,14 @@ def dangling_prerequisites(spark: SparkSession, folder: str) -> DataFrame:
     return orphans(listed, catalog.PREREQUISITE_KEY, modules, catalog.MODULE_KEY)
 
 
+def composite_key_discovery(
+    spark: SparkSession, folder: str, orphan_share: Fraction = Fraction(1, 10)
+) -> DataFrame:
+    """The pairs of columns in the unchecked catalogue that may point to a key of two columns."""
+    tables = catalog.unchecked_tables(_modules(spark, folder))
+    return composite_foreign_keys(tables, width=2, orphan_share=orphan_share)
+
+
 def advanced_authors(spark: SparkSession, folder: str, level: str = "advanced") -> DataFrame:
     """The authors at one experience level."""
     authors = catalog.authors(_modules(spark, folder))

@@ -9,6 +9,7 @@ EXPECTED = {
     queries.course_catalog_load: duckdb_sql.LOAD_COUNTS,
     queries.course_authorships: duckdb_sql.AUTHORSHIPS,
     queries.dangling_prerequisites: duckdb_sql.DANGLING_PREREQUISITES,
+    queries.composite_key_discovery: duckdb_sql.COMPOSITE_FOREIGN_KEYS,
     queries.advanced_authors: duckdb_sql.ADVANCED_AUTHORS,
     queries.dearest_author: duckdb_sql.DEAREST_AUTHOR,
     queries.direct_prerequisites: duckdb_sql.PREREQUISITES_BY_SUBJECT,

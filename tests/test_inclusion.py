@@ -1,6 +1,6 @@
 from fractions import Fraction
 
-from tablewright.operators.inclusion import cells_of, inclusion_dependencies
+from tablewright.operators.inclusion import cells_of, composite_foreign_keys, inclusion_dependencies
 from tests.support import frame, tuples
 
 
@@ -15,3 +15,26 @@ def test_only_whole_unique_columns_are_parents_and_the_share_is_exact(spark):
         ("holed", "id", "parent", "id", 1, 1, 0, 0, 2, True),
         ("worse", "id", "parent", "id", 19, 2, 1, 1, 2, False),
     ]
+
+
+def test_a_tuple_must_match_as_a_whole_in_any_order_and_its_null_rows_do_not_count(spark):
+    pairs = [("a", 1), ("a", 2), ("b", 1)]
+    tables = {
+        "parent": frame(spark, "code string, n int", pairs),
+        "swapped": frame(spark, "m long, `a.b` string", [pair[::-1] for pair in pairs * 2]),
+        "mixed": frame(spark, "code string, n int", [("b", 2), ("b", 2), ("a", 1)]),
+        "holed": frame(spark, "code string, n int", [("a", 2), *[("unknown", None)] * 9]),
+        "empty": frame(spark, "code string, n int", []),
+    }
+    assert tuples(composite_foreign_keys(tables)) == [
+        ("holed", "code,n", "parent", "code,n", 1, 1, 0, 0, 3),
+        ("swapped", "a.b,m", "parent", "code,n", 6, 3, 0, 0, 3),
+    ]
+
+
+def test_a_key_of_three_columns_is_found_only_at_its_width(spark):
+    cube = spark.range(8).selectExpr("id % 2 AS x", "10 + id div 2 % 2 AS y", "20 + id div 4 AS z")
+    tables = {"cube": cube, "uses": cube.union(cube).select("z", "x", "y")}
+    assert composite_foreign_keys(tables, width=2).isEmpty()
+    found = tuples(composite_foreign_keys(tables, width=3))
+    assert found == [("uses", "x,y,z", "cube", "x,y,z", 16, 8, 0, 0, 8)]
