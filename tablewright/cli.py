@@ -18,7 +18,7 @@ from tablewright.functions.text import quoted
 from tablewright.operators.adhoc import run_sql
 from tablewright.operators.constraints import require_keys
 from tablewright.operators.differences import key_differences
-from tablewright.operators.inclusion import cells_of, inclusion_dependencies
+from tablewright.operators.inclusion import cells_of, composite_foreign_keys, inclusion_dependencies
 from tablewright.operators.lattice import minimal_dependencies
 from tablewright.operators.normal_forms import Dependency
 from tablewright.operators.profiling import measure_profile
@@ -30,6 +30,7 @@ from tablewright.plans.intake import store as documents
 from tablewright.plans.mart import reports as mart_reports
 from tablewright.plans.mart import derived, history, operational, rollups, spans, wide
 from tablewright.plans.mart.corrections import correct_sales
+from tablewright.plans.mart.countries import country_corrections, with_corrected_countries
 from tablewright.plans.mart.dimensions import CONFORMED
 from tablewright.plans.mart.load import LOAD_COUNTS, add_delivery, add_sales, load_star
 from tablewright.plans.mart.model import (
@@ -44,7 +45,8 @@ from tablewright.plans.orders import customers, sales, suppliers
 from tablewright.plans.orders.model import read_order_book, read_trading_book
 from tablewright.plans.patients import risk, statistics
 from tablewright.plans.publishing import publish_load
-from tablewright.plans.totals import maintenance, prices
+from tablewright.plans.totals import closing, maintenance, prices
+from tablewright.plans.totals.resync import resync
 from tablewright.plans.visits import reports as visit_reports
 from tablewright.plans.visits import requests as visit_requests
 from tablewright.plans.visits.audit import reconcile, row_differences
@@ -163,6 +165,20 @@ def extract_sources(
     return load_mart(spark, target, star) if star else row_counts(extracts)
 
 
+@_command
+def correct_countries(
+    spark: SparkSession, inputs: str, target: str, corrections: str = ""
+) -> DataFrame:
+    """Copy the mart's INPUTS to TARGET with one spelling per country, and list the corrections.
+
+    They are found in the data, or read from --corrections: Parquet with spelling and main_spelling.
+    """
+    sources = Sources.read(spark, inputs)
+    listed = spark.read.parquet(corrections) if corrections else country_corrections(sources)
+    operational.replace_extracts(with_corrected_countries(sources, listed), target)
+    return listed
+
+
 @_command
 def load_mart(
     spark: SparkSession,
@@ -329,6 +345,35 @@ def apply_changes(
     return tables[maintenance.EMPLOYEE_TOTAL.name]
 
 
+@_command
+def resync_totals(
+    spark: SparkSession,
+    extract: str,
+    through: int,
+    target: str,
+    feed: Literal[*maintenance.FEEDS] = "order_line_changes",
+) -> DataFrame:
+    """Mend TARGET from a full Parquet EXTRACT that includes a feed's changes THROUGH an id."""
+    tables = TableSet(spark, target)
+    corrections = resync(tables, feed, spark.read.parquet(extract), through)
+    tables.publish()
+    return corrections
+
+
+@_command
+def close_totals(spark: SparkSession, inputs: str, target: str) -> DataFrame:
+    """Write to TARGET how the three feeds of INPUTS moved each employee's total, day by day."""
+    feeds = (read_input(spark, inputs, name) for name in maintenance.FEEDS)
+    return closing.replace_closing_totals(TableSet(spark, target), *feeds)
+
+
+@_command
+def totals_on(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """Show each employee's total at the close of a DAY, from the closing totals at ROOT."""
+    closed = TableSet(spark, root)[closing.CLOSING_TOTAL.name]
+    return closing.totals_on(closed, date.fromisoformat(day))
+
+
 @_command
 def value_lines(spark: SparkSession, inputs: str, target: str) -> DataFrame:
     """Write the price periods of INPUTS to TARGET, and value each line change by them."""
@@ -352,6 +397,12 @@ def intake(spark: SparkSession, folder: str, store: str, reset: bool = False) ->
     return updated[documents.RUN_REPORT.name].where(F.col("run_no") == updated.counters["run_no"])
 
 
+@_command
+def check_intake(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Say which files of FOLDER are safe in a document STORE, and why the others are not."""
+    return documents.clearance(TableSet(spark, store), read_folder(spark, folder))
+
+
 @_command
 def export_documents(
     spark: SparkSession, store: str, folder: str, where: str = "true"
@@ -477,6 +528,14 @@ def find_foreign_keys(spark: SparkSession, root: str, orphan_share: str = "0.05"
     return inclusion_dependencies(cells, Fraction(orphan_share))
 
 
+@_command
+def find_composite_keys(
+    spark: SparkSession, root: str, width: int = 2, orphan_share: str = "0.05"
+) -> DataFrame:
+    """List the foreign keys of --width columns that the tables at ROOT may have."""
+    return composite_foreign_keys(TableSet(spark, root), width, Fraction(orphan_share))
+
+
 @_command
 def find_spellings(spark: SparkSession, parquet: str, column: str, edits: int = 1) -> DataFrame:
     """Group the values of a COLUMN in a PARQUET table that are spelled nearly alike."""
@@ -492,7 +551,7 @@ def z_order(spark: SparkSession, parquet: str, columns: str, target: str) -> Non
 
 @_command
 def compare_tables(spark: SparkSession, ours: str, theirs: str, key: str) -> DataFrame:
-    """List the values of the whole-number KEY in whose rows two Parquet tables differ."""
+    """List the values of the KEY in whose rows two Parquet tables differ."""
     return key_differences(spark.read.parquet(ours), spark.read.parquet(theirs), key)
 
 

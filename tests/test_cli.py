@@ -167,3 +167,24 @@ def test_any_table_is_examined_split_and_laid_out(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == tuples(spark.read.parquet(str(table)))
     spark.read.parquet(str(table)).where("id <> 4").write.parquet(str(tmp_path / "fewer"))
     assert tuples(run("compare-tables", table, tmp_path / "fewer", "id")) == [(4, 1, 0, None)]
+
+
+def test_only_files_whose_bytes_are_stored_may_be_cleared(run, tmp_path):
+    folder, store = tmp_path / "incoming", tmp_path / "store"
+    folder.mkdir()
+    for name in ("A.030624.090624.xml", "B.030624.090624.xml"):
+        (folder / name).write_bytes(b"one")
+    run("intake", folder, store)
+    landed = {
+        "A.030624.090624.xml": (b"one", "stored", True),
+        "A.030624.100624.xml": (b"one", "duplicate", True),
+        "A.030624.110624.xml": (b"", "collision", False),
+        "B.030624.090624.xml": (b"two", "changed", False),
+        "C.030624.090624.xml": (b"one", "waiting", False),
+        "_notes": (b"one", "invalid", False),
+    }
+    for name, (content, *_) in landed.items():
+        (folder / name).write_bytes(content)
+    found = tuples(run("check-intake", folder, store), "file_name", "status", "removable")
+    assert found == [(name, *outcome) for name, (_, *outcome) in landed.items()]
+    assert sorted(file.name for file in folder.iterdir()) == list(landed)
