@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import quoted
 from tablewright.operators.adhoc import run_sql
 from tablewright.operators.constraints import require_keys
+from tablewright.operators.dependencies import near_dependencies
 from tablewright.operators.differences import key_differences
 from tablewright.operators.inclusion import cells_of, composite_foreign_keys, inclusion_dependencies
 from tablewright.operators.lattice import minimal_dependencies
@@ -510,6 +511,13 @@ def find_dependencies(spark: SparkSession, parquet: str, max_size: int = 3) -> D
     return minimal_dependencies(spark.read.parquet(parquet), max_size)
 
 
+@_command
+def find_near_dependencies(spark: SparkSession, parquet: str, error: str = "0.1") -> DataFrame:
+    """List the dependencies of a PARQUET table that hold but for a few stray rows."""
+    rows = spark.read.parquet(parquet)
+    return near_dependencies(rows, rows.columns, Fraction(error))
+
+
 @_command
 def decompose(
     spark: SparkSession, parquet: str, dependencies: str, order: str, target: str

@@ -1,6 +1,8 @@
 """Functional dependencies: which columns determine which others."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +64,52 @@ def discover_dependencies(
         "violating_values",
         (F.col("violating_values") == 0).alias("holds"),
     )
+
+
+def near_dependencies(
+    rows: DataFrame, columns: Sequence[str], error: Fraction = Fraction(1, 10)
+) -> DataFrame:
+    """The pairs of columns whose first would determine the second, but for a few ``stray_rows``.
+
+    One slip refutes an exact dependency, so dirty data hide the very rules that a design needs. The
+    stray rows are the fewest that must go: for each value of the determinant, all but those with
+    its most frequent dependent. Only a row that ``repeats`` a value can be stray, and a pair is
+    listed if at most the share ``error`` of those are. So no column qualifies by being nearly
+    unique. Values are compared exactly, as text; nulls count as in ``discover_dependencies``.
+
+    A first scan rules out the pairs whose determinant has too few values to explain the dependent.
+    The second counts the others' pairs of values, which adds up inside each task.
+    """
+    cells = F.array(*(F.coalesce(F.col(quoted(n)).cast("string"), F.lit("")) for n in columns))
+    dealt = rows.select(cells.alias("cells")).select("*", F.posexplode("cells").alias("x", "value"))
+    is_filled = F.col("value") != ""
+    frequencies = dealt.groupBy("x", "value").count()
+    figures = frequencies.groupBy("x").agg(
+        F.count_if(is_filled).alias("values"),
+        F.sum(F.when(is_filled, F.col("count") - 1)).alias("repeats"),
+        F.max("count").alias("most"),
+    )
+    possible = [
+        (one.x, other.x, columns[one.x], columns[other.x], one.repeats)
+        for one, other in permutations(figures.collect(), 2)
+        if one.repeats and one.values * (other.most - 1) >= (1 - error) * one.repeats
+    ]
+    schema = "x int, y int, determinant string, dependent string, repeats bigint"
+    # There is at most one row per pair of columns.
+    asked = F.broadcast(rows.sparkSession.createDataFrame(possible, schema))
+    strays = (
+        dealt.where(is_filled)
+        .join(asked, "x")
+        .groupBy("x", "y", "value", F.get("cells", F.col("y")))
+        .count()
+        .groupBy("x", "y", "value")
+        .agg((F.sum("count") - F.max("count")).alias("stray"))
+        .groupBy("x", "y")
+        .agg(
+            F.sum("stray").alias("stray_rows"),
+            F.count_if(F.col("stray") > 0).alias("violating_values"),
+        )
+    )
+    few = F.col("stray_rows") * error.denominator <= F.col("repeats") * error.numerator
+    found = strays.join(asked, ["x", "y"]).where(few)
+    return found.select("determinant", "dependent", "repeats", "stray_rows", "violating_values")

@@ -291,6 +291,22 @@ FROM names x JOIN names y ON x.name <> y.name
 LEFT JOIN spread ON spread.determinant = x.name AND spread.dependent = y.name
 GROUP BY x.name, y.name"""
 
+NEAR_DEPENDENCIES = """
+WITH cells AS (
+    UNPIVOT (SELECT DISTINCT visit_id, coalesce(COLUMNS(* EXCLUDE (visit_id)), '') FROM visit_rows)
+    ON COLUMNS(* EXCLUDE (visit_id)) INTO NAME name VALUE text
+), variants AS (
+    SELECT x.name AS determinant, y.name AS dependent, x.text, count(*) AS n
+    FROM cells x JOIN cells y USING (visit_id) WHERE x.text <> '' AND x.name <> y.name
+    GROUP BY x.name, y.name, x.text, y.text
+), spread AS (
+    SELECT determinant, dependent, sum(n) AS total, max(n) AS kept FROM variants GROUP BY 1, 2, text
+)
+SELECT determinant, dependent, CAST(sum(total - 1) AS BIGINT) AS repeats,
+       CAST(sum(total - kept) AS BIGINT) AS stray_rows,
+       count(*) FILTER (total > kept) AS violating_values
+FROM spread GROUP BY 1, 2 HAVING repeats > 0 AND 10 * stray_rows <= repeats"""
+
 STORED_BY_KEY = f"""{_DATABASE}, judged AS (
     SELECT DISTINCT *, CASE
         WHEN NOT ({_VALUES_GIVEN}) OR restaurant_key IS NULL OR customer_key IS NULL

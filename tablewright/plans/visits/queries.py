@@ -9,7 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.dependencies import discover_dependencies
+from tablewright.operators.dependencies import (
+    discover_dependencies,
+    near_dependencies,
+)
 from tablewright.operators.lattice import minimal_dependencies
 from tablewright.operators.normal_forms import Dependency
 from tablewright.operators.profiling import column_profile
@@ -257,6 +260,11 @@ def visit_dependency_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return discover_dependencies(_rows(spark, folder), VISIT_TEXT_COLUMNS)
 
 
+def visit_near_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The dependencies between the flat file's columns that only a few dirty visits break."""
+    return near_dependencies(_rows(spark, folder).distinct(), VISIT_TEXT_COLUMNS)
+
+
 def visit_minimal_dependencies(spark: SparkSession, folder: str, max_size: int = 3) -> DataFrame:
     """The smallest sets of the flat file's columns that determine another, and which are keys."""
     return minimal_dependencies(without_blanks(_rows(spark, folder)), max_size)

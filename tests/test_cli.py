@@ -11,7 +11,7 @@ from tablewright.sources.csv_files import write_csv
 from tablewright.sources.inputs import VISIT_TEXT_COLUMNS, read_input
 from tablewright.sources.table_set import TableSet
 from tablewright.sources.table_spec import TableSpec
-from tests.support import assert_matches_sql, data_folder, tuples
+from tests.support import assert_matches_sql, data_folder, frame, tuples
 
 # Two visits. The people, phone number and tax id are made up for the test.
 VISITS = [
@@ -188,3 +188,14 @@ def test_only_files_whose_bytes_are_stored_may_be_cleared(run, tmp_path):
     found = tuples(run("check-intake", folder, store), "file_name", "status", "removable")
     assert found == [(name, *outcome) for name, (_, *outcome) in landed.items()]
     assert sorted(file.name for file in folder.iterdir()) == list(landed)
+
+
+def test_reviewed_corrections_are_applied_to_every_country(spark, run, tmp_path):
+    inputs, listed = data_folder("sf0.001"), str(tmp_path / "listed")
+    before = dict(tuples(read_input(spark, inputs, "film_customers").groupBy("country").count()))
+    country = max(filter(None, before))
+    frame(spark, "spelling string, main_spelling string", [(country, "Nod")]).write.parquet(listed)
+    run("correct-countries", inputs, tmp_path / "corrected", "--corrections", listed)
+    counts = "SELECT country, count(*) AS n FROM film_customers GROUP BY 1"
+    before["Nod"] = before.pop(country)
+    assert dict(tuples(run("sql", tmp_path / "corrected", counts))) == before

@@ -42,6 +42,7 @@ EXPECTED = {
     queries.visit_rule_violations: duckdb_sql.RULE_VIOLATIONS,
     queries.visit_dependency_violations: duckdb_sql.DEPENDENCY_VIOLATIONS,
     queries.visit_dependency_discovery: duckdb_sql.DEPENDENCY_DISCOVERY,
+    queries.visit_near_dependencies: duckdb_sql.NEAR_DEPENDENCIES,
 }
 SORTED = {queries.restaurant_revenue_report, queries.annual_revenue_report}
 
