@@ -28,8 +28,7 @@ def resync(tables: TableSet, feed: str, extract: DataFrame, through: int) -> Dat
     table = FEEDS[feed]
     if through < tables.counters.get(table.extract_counter, through):
         raise ValueError(f"{table.name} has already been brought in line with a later extract.")
-    given = {name for parent, name in GIVES.items() if parent.name in tables} - set(extract.columns)
-    fields = [n for n in LINE_FIELDS if n not in given] if table is LINES else [GIVES[table]]
+    fields = _line_fields(tables, extract) if table is LINES else [GIVES[table]]
     stored = tables[table.name]
     ours = stored.where("live").select(table.key, *fields)
     theirs = extract.select(*(F.col(field.name).cast(field.dataType) for field in ours.schema))
@@ -40,3 +39,12 @@ def resync(tables: TableSet, feed: str, extract: DataFrame, through: int) -> Dat
     apply_feeds(tables, {feed: corrections.select("*", "new_row.*", change_id)})
     tables.counters[table.extract_counter] = through
     return corrections
+
+
+def _line_fields(tables: TableSet, extract: DataFrame) -> list[str]:
+    """The fields to compare. A corrected line loses the others, so parents must state them all."""
+    kept = {name: tables[parent.name] for parent, name in GIVES.items() if parent.name in tables}
+    for name in sorted(set(LINE_FIELDS) - set(extract.columns)):
+        if name not in kept or not kept[name].where("NOT stated").isEmpty():
+            raise ValueError(f"The extract of the lines needs a column {name}.")
+    return [name for name in LINE_FIELDS if name in extract.columns]

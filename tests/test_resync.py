@@ -2,6 +2,7 @@ from decimal import Decimal
 
 import pytest
 
+from tablewright.plans.totals.lines import ORDERS
 from tablewright.plans.totals.maintenance import EMPLOYEE_TOTAL, apply_changes, apply_feeds
 from tablewright.plans.totals.resync import resync
 from tablewright.sources.table_set import TableSet
@@ -46,3 +47,16 @@ def test_an_extract_of_the_products_moves_the_totals_of_their_lines(spark, tmp_p
     apply_feeds(tables, {LINE_FEED: line_changes(spark, (1, 1, 3)), PRICE_FEED: prices})
     resync(tables, PRICE_FEED, frame(spark, "product_id int, price int", [(1, 10)]), through=5)
     assert totals(tables) == {1: 30}
+
+
+def test_an_extract_of_the_lines_may_lack_only_what_their_parents_state(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    prices = input_frame(spark, PRICE_FEED, [(1, "snapshot", 1, None, Decimal(2))])
+    apply_feeds(tables, {LINE_FEED: line_changes(spark, (1, 1, 3)), PRICE_FEED: prices})
+    unassigned = frame(spark, ORDERS.spec.schema.toDDL(), [(1, None, False, 0, True)])
+    tables.replace(ORDERS.spec, unassigned)
+    extract = frame(spark, EXTRACT, [(1, 1, 1, 1, 4, None)]).drop("price")
+    with pytest.raises(ValueError, match="employee_id"):
+        resync(tables, LINE_FEED, extract.drop("employee_id"), through=5)
+    resync(tables, LINE_FEED, extract, through=5)
+    assert totals(tables) == {1: 8}
