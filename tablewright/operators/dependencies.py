@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
@@ -77,29 +76,41 @@ def near_dependencies(
     listed if at most the share ``error`` of those are. So no column qualifies by being nearly
     unique. Values are compared exactly, as text; nulls count as in ``discover_dependencies``.
 
-    A first scan rules out the pairs whose determinant has too few values to explain the dependent.
-    The second counts the others' pairs of values, which adds up inside each task.
+    A first scan splits each value's rows in two by a bit of the dependent's hash. At least as many
+    as the smaller part are stray, which rules out most pairs and never a listed one. The second
+    scan counts the remaining pairs exactly. Both add up inside each task, so no value is a hot key.
     """
-    cells = F.array(*(F.coalesce(F.col(quoted(n)).cast("string"), F.lit("")) for n in columns))
-    dealt = rows.select(cells.alias("cells")).select("*", F.posexplode("cells").alias("x", "value"))
-    is_filled = F.col("value") != ""
-    frequencies = dealt.groupBy("x", "value").count()
-    figures = frequencies.groupBy("x").agg(
-        F.count_if(is_filled).alias("values"),
-        F.sum(F.when(is_filled, F.col("count") - 1)).alias("repeats"),
-        F.max("count").alias("most"),
+    texts = [F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in columns]
+    hashes = {f"hash{y}": F.xxhash64(text) for y, text in enumerate(texts)}
+    dealt = (
+        rows.select(F.array(*texts), *hashes.values())
+        .toDF("cells", *hashes)
+        .select("*", F.posexplode("cells").alias("x", "value"))
+        .where(F.col("value") != "")
+    )
+
+    def surely_stray(name: str) -> Column:
+        ones = (F.expr(f"sum(shiftright({name}, bit + {step}) & 1)") for step in (0, 1))
+        return F.greatest(*(F.least(half, F.count("*") - half) for half in ones)).alias(name)
+
+    figures = (
+        dealt.withColumn("bit", F.pmod(F.hash("value"), F.lit(63)))
+        .groupBy("x", "value")
+        .agg((F.count("*") - 1).alias("repeats"), *map(surely_stray, hashes))
+        .groupBy("x")
+        .agg(F.sum("repeats"), F.array(*map(F.sum, hashes)))
     )
     possible = [
-        (one.x, other.x, columns[one.x], columns[other.x], one.repeats)
-        for one, other in permutations(figures.collect(), 2)
-        if one.repeats and one.values * (other.most - 1) >= (1 - error) * one.repeats
+        (x, y, columns[x], columns[y], repeats)
+        for x, repeats, least_strays in figures.collect()
+        for y, least in enumerate(least_strays)
+        if x != y and repeats and least <= error * repeats
     ]
     schema = "x int, y int, determinant string, dependent string, repeats bigint"
     # There is at most one row per pair of columns.
     asked = F.broadcast(rows.sparkSession.createDataFrame(possible, schema))
     strays = (
-        dealt.where(is_filled)
-        .join(asked, "x")
+        dealt.join(asked, "x")
         .groupBy("x", "y", "value", F.get("cells", F.col("y")))
         .count()
         .groupBy("x", "y", "value")
