@@ -1,22 +1,26 @@
 """Validity intervals from a feed of changes, and the joins and sums that follow them through time.
 
 A join on the key with a BETWEEN filter compares each row with all periods of its key, which is
-quadratic for a much-changed, much-used key. Here rows and periods are sorted into one timeline
-instead, and each row takes the last period that began before it. The timeline is cut into slices of
-similar size, so one key may span any number of tasks.
+quadratic for a much-changed, much-used key. The rows and periods of much-changed keys are sorted
+into one timeline instead, and each row takes the last period that began before it. The timeline is
+cut into slices of similar size, so one key may span any number of tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
-from tablewright.operators.lookups import Lookup, look_up
+from tablewright.functions.text import quoted
+from tablewright.operators.lookups import Lookup, broadcast_if_few, look_up, measured
 from tablewright.operators.ordered import latest_value, next_value, previous_value, running_total
 from tablewright.operators.reshape import stack
 from tablewright.sources.scratch import materialize
 
+# A row is compared with each period of its key if there are at most so many.
+FEW_PERIODS = 8
+
 _BOUNDS = ("valid_from", "valid_to")
 
 
@@ -41,23 +45,62 @@ def validity_periods(
     return spans.where(present("_state")).select(key, "_state.*", "valid_from", "valid_to")
 
 
-def as_of_join(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, periods: DataFrame, key: str, at: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the other columns of its key's period that holds its time ``at``.
 
     A period holds its valid_from but not its valid_to, and those of one key must not overlap. The
     columns are null for a row that has no such period, no key or no time. No row is lost or
-    doubled.
+    doubled. The rows of a key with ``FEW_PERIODS`` take a single lookup, whose hot keys are sought
+    in ``like`` if that is given. Only the other rows enter the timeline.
     """
     added = [name for name in periods.columns if name != key]
     if clashing := sorted(set(added) & set(rows.columns)):
         raise ValueError(f"Both the rows and the periods have {', '.join(clashing)}.")
+    is_instant = F.col("valid_to").eqNullSafe(F.col("valid_from"))
+    lasting = periods.where(present(key, "valid_from") & ~is_instant)
+    counts = lasting.groupBy(key).agg(F.count("*").alias("_periods"))
+    much_changed = materialize(counts.where(F.col("_periods") > FEW_PERIODS).select(key))
+    if much_changed.isEmpty():
+        return _by_lookup(rows, lasting, key, at, added, like)
+    sides, keys = (measured(rows), lasting), broadcast_if_few(much_changed)
+    few = (look_up(side, Lookup(keys, [key], "anti")) for side in sides)
+    many = (look_up(side, Lookup(keys, [key], "semi")) for side in sides)
+    return stack([_by_lookup(*few, key, at, added), _by_timeline(*many, key, at, added)])
+
+
+def _by_lookup(
+    rows: DataFrame,
+    periods: DataFrame,
+    key: str,
+    at: str,
+    added: Sequence[str],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Each row keeps one of its key's periods: the last that has begun, or else the first."""
+
+    def reached(bound: str) -> Column:
+        return (F.col(bound) <= F.col(at)).eqNullSafe(True)
 
+    by_start = Window.partitionBy(key).orderBy("valid_from")
+    neighbours = {"_previous": F.lag("valid_from"), "_next": F.lead("valid_from")}
+    chained = periods.withColumns({name: each.over(by_start) for name, each in neighbours.items()})
+    paired = look_up(rows, Lookup(chained, [key]), like=like)
+    kept = paired.where((reached("valid_from") | ~present("_previous")) & ~reached("_next"))
+    holds = reached("valid_from") & ~reached("valid_to")
+    in_force = (F.when(holds, F.col(quoted(name))).alias(name) for name in added)
+    return kept.select(*map(quoted, rows.columns), *in_force)
+
+
+def _by_timeline(
+    rows: DataFrame, periods: DataFrame, key: str, at: str, added: Sequence[str]
+) -> DataFrame:
     def on_timeline(table: DataFrame, time: str, turn: int, name: str) -> DataFrame:
         place = F.struct(F.col(time).alias("time"), F.lit(turn).alias("turn"))
         return table.select(key, place.alias("place"), F.struct("*").alias(name))
 
-    lasting = present(key, "valid_from") & ~F.col("valid_to").eqNullSafe(F.col("valid_from"))
-    beginnings = on_timeline(periods.where(lasting), "valid_from", 0, "period")
+    beginnings = on_timeline(periods, "valid_from", 0, "period")
     timeline = stack([beginnings, on_timeline(rows, at, 1, "row")])
     matched = latest_value(timeline, key, "place", "period", "latest").where(present("row"))
     ended = (F.col("latest.valid_to") <= F.col("place.time")).eqNullSafe(True)

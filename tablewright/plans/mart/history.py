@@ -6,18 +6,15 @@ was never in force, and is passed over.
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lookups import Lookup, among, look_up
 from tablewright.operators.reshape import stack
 from tablewright.operators.temporal import as_of_join
 from tablewright.plans.mart.dimensions import CONFORMED, CUSTOMER, PRODUCT, Dimension
 from tablewright.plans.mart.model import SALES_FACTS
 from tablewright.plans.mart.refresh import member_periods
-from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
 
 Star = Mapping[str, DataFrame]
@@ -47,18 +44,15 @@ def sales_with_members(star: Star) -> DataFrame:
 
     A sale from before a member was loaded gets its first row, as the star knows no earlier one.
     ``customer_valid_to`` and ``product_valid_to`` say when the rows were replaced, and are null for
-    present ones. The facts themselves take no part in the as-of join. Only the distinct days on
-    which a changed member had sales do, so the calendar bounds the rows of even the busiest one.
+    present ones. The facts are shuffled at most once per dimension.
     """
     dimensions = (CUSTOMER, PRODUCT)
     facts = star[SALES_FACTS.name].select(*_SALE, *(each.key for each in dimensions))
-    changed = [each for each in dimensions if each.history in star]
-    formers = concurrently(
-        facts.sparkSession, *(partial(_former_rows, star, each, facts) for each in changed)
-    )
-    sales = look_up(facts, *(_present_rows(star, each) for each in dimensions), *formers)
-    then = {each.role: F.coalesce(f"former_{each.role}", each.role) for each in changed}
-    return sales.withColumns(then).select(*facts.columns, *(f"{d.role}.*" for d in dimensions))
+    sales = facts.withColumn("at", F.col(_DAY).cast("timestamp_ntz"))
+    for dimension in dimensions:
+        met = as_of_join(sales, _from_the_outset(star, dimension), dimension.key, "at", like=facts)
+        sales = met.drop("valid_from").withColumnRenamed("valid_to", f"{dimension.role}_valid_to")
+    return sales.drop("at")
 
 
 def _periods(star: Star, dimension: Dimension) -> DataFrame:
@@ -90,25 +84,12 @@ def _changes(star: Star, dimension: Dimension) -> DataFrame:
     )
 
 
-def _described(dimension: Dimension, valid_to: Column) -> Column:
-    end = valid_to.cast("timestamp_ntz").alias(f"{dimension.role}_valid_to")
-    return F.struct(*dimension.attributes, end)
-
-
-def _present_rows(star: Star, dimension: Dimension) -> Lookup:
-    member = _described(dimension, F.lit(None)).alias(dimension.role)
-    return Lookup(star[dimension.table.name].select(dimension.key, member), [dimension.key])
-
-
-def _former_rows(star: Star, dimension: Dimension, facts: DataFrame) -> Lookup:
-    """Per member and day of its sales, the row in force then, unless that is its present row."""
-    key = dimension.key
-    past = _periods(star, dimension).where(F.col("valid_to").isNotNull())
+def _from_the_outset(star: Star, dimension: Dimension) -> DataFrame:
+    """The members' attributes by period. Each one's first period reaches back to before any day."""
+    key, periods = dimension.key, _periods(star, dimension)
+    past = periods.where(F.col("valid_to").isNotNull())
     firsts = materialize(past.groupBy(key).agg(F.min("valid_from").alias("first")))
-    days = look_up(facts.select(key, _DAY), among(firsts, key)).distinct()
-    asked = days.join(firsts, key).select(
-        key, _DAY, F.greatest(F.col(_DAY).cast("timestamp_ntz"), "first").alias("at")
-    )
-    found = as_of_join(asked, past, key, "at").where(F.col("valid_to").isNotNull())
-    member = _described(dimension, F.col("valid_to")).alias(f"former_{dimension.role}")
-    return Lookup(materialize(found.select(key, _DAY, member)), [key, _DAY])
+    outset = F.lit(datetime.min.isoformat()).cast("timestamp_ntz")
+    start = F.when(F.col("valid_from") > F.col("first"), F.col("valid_from")).otherwise(outset)
+    dated = periods.join(firsts, key, "left")
+    return dated.select(key, *dimension.attributes, start.alias("valid_from"), "valid_to")

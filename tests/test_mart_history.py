@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.plans.mart.dimensions import CUSTOMER, LOCATION, PRODUCT
 from tablewright.plans.mart.history import member_changes, members_at, sales_with_members
-from tests.support import frame, tuples
+from tests.support import frame, tuples, work_done
 
 START = datetime(2024, 1, 10)
 KEYS = range(1, 25)
@@ -76,6 +76,19 @@ def test_each_sale_meets_the_rows_that_were_in_force_when_its_day_began(star):
     assert tuples(sales_with_members(star), "source_transaction_id", *shown) == sorted(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_sales_of_seldom_changed_members_move_once_per_dimension(spark, star):
+    keys = [f"2 + pmod(hash(id, '{role}'), 23) AS {role}_key" for role in TRACKED]
+    day = "date_add(DATE '2020-01-01', int(id % 3000)) AS transaction_date"
+    rest = ["'FILM' AS source_system", "'Vel' AS country", "1 AS quantity", "2 AS amount"]
+    facts = spark.range(20_000).selectExpr("string(id) AS source_transaction_id", day, *keys, *rest)
+    pasts = {d.history: star[d.history].where(f"{d.key} <> 1") for d in (CUSTOMER, PRODUCT)}
+    with work_done(spark) as work:
+        met = sales_with_members({**star, **pasts, "sales_facts": facts}).collect()
+    assert len(met) == 20_000
+    assert work["rows shuffled"] + work["rows written"] < 2.2 * len(met)
+
+
 @pytest.mark.parametrize("days", [-1, 0, 3, 10.5, 99])
 def test_a_dimension_is_shown_as_it_stood(star, days):
     at = START + timedelta(days)
