@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import present
 from tablewright.functions.text import quoted
+from tablewright.operators.reshape import stack
+from tablewright.sources.scratch import materialize
+
+# A value is frequent if a sample of so many rows has it so often.
+_SAMPLED_ROWS = 40_000
+_FREQUENT_IN_SAMPLE = 5
 
 
 def dependency_violations(
@@ -78,49 +84,98 @@ def near_dependencies(
 
     A first scan splits each value's rows in two by a bit of the dependent's hash. At least as many
     as the smaller part are stray, which rules out most pairs and never a listed one. The second
-    scan counts the remaining pairs exactly. Both add up inside each task, so no value is a hot key.
+    scan counts the remaining pairs exactly. Frequent values add up inside each task in both, so
+    none is a hot key. ``rows`` are also counted and sampled, so they should be cheap to read.
     """
     texts = [F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in columns]
-    hashes = {f"hash{y}": F.xxhash64(text) for y, text in enumerate(texts)}
-    dealt = (
-        rows.select(F.array(*texts), *hashes.values())
-        .toDF("cells", *hashes)
-        .select("*", F.posexplode("cells").alias("x", "value"))
-        .where(F.col("value") != "")
-    )
-
-    def surely_stray(name: str) -> Column:
-        ones = (F.expr(f"sum(shiftright({name}, bit + {step}) & 1)") for step in (0, 1))
-        return F.greatest(*(F.least(half, F.count("*") - half) for half in ones)).alias(name)
-
-    figures = (
-        dealt.withColumn("bit", F.pmod(F.hash("value"), F.lit(63)))
-        .groupBy("x", "value")
-        .agg((F.count("*") - 1).alias("repeats"), *map(surely_stray, hashes))
-        .groupBy("x")
-        .agg(F.sum("repeats"), F.array(*map(F.sum, hashes)))
-    )
+    cells = rows.select(*(text.alias(f"c{y}") for y, text in enumerate(texts)))
     possible = [
-        (x, y, columns[x], columns[y], repeats)
-        for x, repeats, least_strays in figures.collect()
+        (x, y, repeats)
+        for x, repeats, least_strays in _least_strays(cells)
         for y, least in enumerate(least_strays)
         if x != y and repeats and least <= error * repeats
     ]
-    schema = "x int, y int, determinant string, dependent string, repeats bigint"
+    family_of = _families([(x, y) for x, y, _ in possible])
+    families = sorted(set(family_of.values()))
+    listed = [
+        (families.index(own), own.index(x), own.index(y), columns[x], columns[y], repeats)
+        for x, y, repeats in possible
+        for own in [family_of[x]]
+    ]
+    schema = "family int, x int, y int, determinant string, dependent string, repeats bigint"
     # There is at most one row per pair of columns.
-    asked = F.broadcast(rows.sparkSession.createDataFrame(possible, schema))
+    asked = F.broadcast(rows.sparkSession.createDataFrame(listed, schema))
+    pair = ["family", "x", "y"]
+    tuples = F.array(*(F.array(*(f"c{y}" for y in family)) for family in families))
     strays = (
-        dealt.join(asked, "x")
-        .groupBy("x", "y", "value", F.get("cells", F.col("y")))
+        cells.select(F.posexplode(tuples.cast("array<array<string>>")).alias("family", "cells"))
+        .groupBy("family", "cells")
         .count()
-        .groupBy("x", "y", "value")
+        .join(asked, "family")
+        .withColumn("value", F.get("cells", F.col("x")))
+        .where(F.col("value") != "")
+        .groupBy(*pair, "value", F.get("cells", F.col("y")))
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*pair, "value")
         .agg((F.sum("count") - F.max("count")).alias("stray"))
-        .groupBy("x", "y")
+        .groupBy(*pair)
         .agg(
             F.sum("stray").alias("stray_rows"),
             F.count_if(F.col("stray") > 0).alias("violating_values"),
         )
     )
     few = F.col("stray_rows") * error.denominator <= F.col("repeats") * error.numerator
-    found = strays.join(asked, ["x", "y"]).where(few)
+    found = strays.join(asked, pair).where(few)
     return found.select("determinant", "dependent", "repeats", "stray_rows", "violating_values")
+
+
+def _least_strays(cells: DataFrame) -> list[Row]:
+    """Per column: its place, its repeats, and a lower bound of its stray rows for each dependent.
+
+    A task meets a rare value too seldom to add much up, and would send two counters per dependent
+    for it. So those rows are shuffled before they are counted, with two bits per dependent.
+    """
+    places = range(len(cells.columns))
+    hashes = [F.xxhash64(f"c{y}").alias(f"hash{y}") for y in places]
+
+    def by_value(rows: DataFrame) -> DataFrame:
+        values = F.posexplode(F.array(*cells.columns)).alias("x", "value")
+        dealt = rows.select("*", *hashes).select("*", values).where(F.col("value") != "")
+        return dealt.withColumn("hash", F.xxhash64("x", "value"))
+
+    def word(first: int) -> str:
+        bits = (f"((hash{y} >> bit & 3) << {y % 32 * 2})" for y in places[first : first + 32])
+        return f"{' | '.join(bits)} AS word{first // 32}"
+
+    def marked(how: str) -> DataFrame:
+        chosen = by_value(cells).join(F.broadcast(frequent), "hash", how)
+        with_bit = chosen.withColumn("bit", F.pmod(F.hash("value"), F.lit(63)))
+        return with_bit.selectExpr("x", "value", *map(word, places[::32]))
+
+    def surely_stray(y: int) -> Column:
+        ones = (F.expr(f"sum(word{y // 32} >> {y % 32 * 2 + step} & 1)") for step in (0, 1))
+        return F.greatest(*(F.least(half, F.count("*") - half) for half in ones)).alias(f"stray{y}")
+
+    sampled = by_value(cells.sample(_SAMPLED_ROWS / max(cells.count(), _SAMPLED_ROWS), seed=0))
+    often = sampled.groupBy("hash").count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
+    frequent = materialize(often.select("hash"))
+    figures = [(F.count("*") - 1).alias("repeats"), *map(surely_stray, places)]
+    parts = marked("semi"), marked("anti").repartition("x", "value")
+    values = stack(part.groupBy("x", "value").agg(*figures) for part in parts)
+    strays = F.array(*(F.sum(f"stray{y}") for y in places))
+    return values.groupBy("x").agg(F.sum("repeats"), strays).collect()
+
+
+def _families(pairs: Sequence[tuple[int, int]]) -> dict[int, tuple[int, ...]]:
+    """Per determinant, columns that include it and its dependents, shared with others if it can be.
+
+    Columns that nearly determine each other have few distinct tuples. Counting those first moves a
+    row once per family instead of once per pair.
+    """
+    reach = {}
+    for x, y in pairs:
+        reach.setdefault(x, {x}).add(y)
+    return {
+        x: tuple(sorted(max((other for other in reach.values() if own <= other), key=len)))
+        for x, own in reach.items()
+    }

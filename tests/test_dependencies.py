@@ -1,7 +1,8 @@
 from fractions import Fraction
+from itertools import permutations
 
 from tablewright.operators.dependencies import near_dependencies
-from tests.support import frame, tuples
+from tests.support import frame, tuples, work_done
 
 
 def test_stray_rows_are_counted_among_the_repeats_and_the_share_is_exact(spark):
@@ -10,3 +11,14 @@ def test_stray_rows_are_counted_among_the_repeats_and_the_share_is_exact(spark):
     assert tuples(near_dependencies(rows, rows.columns)) == [("a.b", "n", 10, 1, 1)]
     assert near_dependencies(rows, rows.columns, Fraction(1, 11)).isEmpty()
     assert near_dependencies(rows.limit(0), rows.columns).isEmpty()
+
+
+def test_columns_that_determine_each_other_are_not_shuffled_once_per_row_and_pair(spark):
+    # Each task meets each of the values once, so nothing adds up inside it.
+    names = [f"detail{n}" for n in range(8)]
+    details = (f"hash(id % 2000, {n}) AS {name}" for n, name in enumerate(names))
+    rows = spark.range(32_000, numPartitions=16).selectExpr(*details)
+    with work_done(spark) as work:
+        found = tuples(near_dependencies(rows, names))
+    assert found == [(*pair, 30_000, 0, 0) for pair in permutations(names, 2)]
+    assert work["rows shuffled"] < 32_000 * len(found) / 2
