@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import quoted
-from tablewright.operators.lookups import Lookup, look_up
+from tablewright.operators.lookups import Lookup, is_small, look_up, split_by_keys
+from tablewright.operators.reshape import stack
 from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
 
@@ -87,7 +88,8 @@ def with_broken_dependencies(
     """Add ``name``: the list of dependencies that a row breaks, which is empty for most.
 
     Among the rows of one determinant value, the first by ``order`` is right, and a row breaks the
-    dependency if its dependents differ from that row's. Only disputed values are joined back.
+    dependency if its dependents differ from that row's. Only disputed values are joined back,
+    and only the rows that may have one are shuffled for it.
     """
 
     def disputed(rule: Dependency) -> Lookup:
@@ -109,7 +111,13 @@ def with_broken_dependencies(
 
     lookups = concurrently(rows.sparkSession, *(partial(disputed, rule) for rule in dependencies))
     broken = F.array_compact(F.array(*map(if_broken, dependencies))).cast("array<string>")
-    return look_up(rows, *lookups).select(*map(quoted, rows.columns), broken.alias(name))
+    small, large, joined = [], [], rows
+    for lookup in lookups:
+        (small if is_small(lookup.table) else large).append(lookup)
+    if large:
+        near, others = split_by_keys(rows, *large)
+        joined = stack([look_up(near, *large), others])
+    return look_up(joined, *small).select(*map(quoted, rows.columns), broken.alias(name))
 
 
 def rejoin(design: Sequence[Dependency], tables: Mapping[str, DataFrame]) -> DataFrame:

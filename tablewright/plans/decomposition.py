@@ -1,14 +1,17 @@
 """Splitting any flat table into the third-normal-form tables that its dependencies call for."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tablewright.functions.text import quoted
 from tablewright.operators.constraints import ConstraintError
+from tablewright.operators.copies import distinct_rows
 from tablewright.operators.differences import surplus_rows
 from tablewright.operators.normal_forms import (
     Dependency,
@@ -43,7 +46,7 @@ def decompose(
         raise ValueError(f"Rename a column, as two of these tables share a name: {names}")
     tables.clear()
     with scratch_scope(tables.spark):
-        distinct = materialize(rows.distinct())
+        distinct = distinct_rows(rows)
         judged = with_broken_dependencies(distinct, minimal_cover(dependencies), order, BROKEN)
         judged = materialize(judged)
         sound, unsound = judged.where(F.size(BROKEN) == 0), judged.where(F.size(BROKEN) > 0)
@@ -54,13 +57,38 @@ def decompose(
             partial(tables.replace, TableSpec.like(QUARANTINE, unsound), unsound),
             partial(tables.replace, DESIGN, report),
         )
-        restored = rejoin(design, tables).unionByName(tables[QUARANTINE].drop(BROKEN))
-        if not surplus_rows(distinct, restored).isEmpty():
+        if not _rejoins_to(distinct, design, tables):
             raise ConstraintError("The written tables do not rejoin to the rows they came from.")
     tables.publish()
     return tables
 
 
+def _rejoins_to(rows: DataFrame, design: Sequence[Dependency], tables: TableSet) -> bool:
+    """Whether the rejoined tables and the quarantine together are the rows.
+
+    The plain columns that only one table has, outside its key, play no part in a join, and travel
+    as one 64-bit hash. Keys and row counts are compared exactly. A reported difference is always
+    real, and a changed value goes unseen with probability about 2^-64.
+    """
+    uses = Counter(name for table in design for name in table.columns)
+    plain = {field.name for field in rows.schema if isinstance(field.dataType, AtomicType)}
+    hashed = {name for table in design for name in table.dependents if uses[name] == 1} & plain
+
+    def abridged(wide: DataFrame, *parts: Dependency) -> DataFrame:
+        for table in parts:
+            if own := [name for name in table.dependents if name in hashed]:
+                values = [F.col(quoted(name)) for name in own]
+                # A hash skips nulls, so where they stand is hashed as well.
+                digest = F.xxhash64(*values, *(value.isNull() for value in values))
+                wide = wide.withColumn(f"_{table.name}_digest", digest).drop(*own)
+        return wide
+
+    narrow = {table.name: abridged(tables[table.name], table) for table in design}
+    set_aside = abridged(tables[QUARANTINE].drop(BROKEN), *design)
+    restored = rejoin(design, narrow).unionByName(set_aside)
+    return surplus_rows(abridged(rows, *design), restored).isEmpty()
+
+
 def _listed(table: Dependency) -> dict[str, str]:
     return dict(zip(DESIGN.schema.names, (table.name, *map(",".join, table)), strict=True))
 

@@ -9,7 +9,7 @@ from tablewright.operators.constraints import ConstraintError, require_keys
 from tablewright.operators.normal_forms import Dependency, closure, minimal_cover, synthesize
 from tablewright.plans.decomposition import decompose
 from tablewright.sources.table_set import TableSet
-from tests.support import contents, frame
+from tests.support import contents, frame, work_done
 
 COLUMNS = "abcdef"
 SUBSETS = [set(part) for size in range(1, 7) for part in combinations(COLUMNS, size)]
@@ -89,3 +89,26 @@ def test_tables_that_lose_or_repeat_a_row_are_not_published(spark, tmp_path, dam
     with patch.object(TableSet, "replace", damaging), pytest.raises(ConstraintError):
         split(spark, tmp_path)
     assert list(TableSet(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("value", ["east", None])
+def test_tables_with_a_changed_value_are_not_published(spark, tmp_path, value):
+    def damaging(tables, spec, rows):
+        return replace(tables, spec, rows.replace("north", value) if spec.name == "city" else rows)
+
+    replace = TableSet.replace
+    with patch.object(TableSet, "replace", damaging), pytest.raises(ConstraintError):
+        split(spark, tmp_path)
+    assert list(TableSet(spark, str(tmp_path))) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_wide_rows_are_split_and_checked_without_being_shuffled_whole(spark, tmp_path):
+    note = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 256)), '') AS note"
+    columns = ["id", "id % 100 AS city", "if(id = 4321, -1, id % 10) AS region", note]
+    rows = spark.range(5000, numPartitions=2).selectExpr(*columns)
+    rules = list(map(Dependency.parse, ["id -> city, note", "city -> region"]))
+    with work_done(spark) as work:
+        tables = decompose(rows, rules, "id", str(tmp_path))
+    assert [tables[name].count() for name in ("id", "city", "quarantine")] == [4999, 100, 1]
+    assert work["bytes shuffled"] < 5000 * 1024 / 2
